@@ -9,7 +9,7 @@ from tierline.functions.money import TOTAL, money_in
 from tierline.functions.text import equals
 from tierline.functions.times import HOUR, calendar_days, period_of
 from tierline.operators.candidates import all_sponsors, referred_orders
-from tierline.operators.joins import skew_join, union_all
+from tierline.operators.joins import skew_join
 from tierline.operators.ordered import after, with_running
 from tierline.operators.renewals import good_payments, with_order_renewal
 from tierline.rules import BONUS_RULES, BonusRules
@@ -48,7 +48,8 @@ def _members(sources: Sources, rules: BonusRules) -> DataFrame:
     """One row per sponsor and user with an order that reaches them."""
     refunds = sources.transactions.where(F.col("success") & (F.col("amount") < 0))
     refunded = refunds.select("order_id", F.lit(True).alias("was_refunded")).distinct()
-    orders = with_order_renewal(sources.orders, good_payments(sources.payments), rules).join(refunded, "order_id", "left")
+    judged = with_order_renewal(sources.orders, good_payments(sources.payments), rules)
+    orders = judged.join(refunded, "order_id", "left")
     cancelled_early = (
         equals("status", "Cancelled")
         & ~F.col("has_renewal")
@@ -87,7 +88,7 @@ def abuse_ranking(sources: Sources, rules: BonusRules = BONUS_RULES) -> DataFram
     )
     whole_score = F.floor(F.col("points") / 10**SCORE_DECIMALS)
     ranks = with_running(scored.groupBy("points").count(), [], ["points"], whole_score, ahead=after(F.sum, "count"))
-    earnings = sources.ledger.groupBy(F.col("promoter_id").alias("sponsor_id")).agg(money_in("amount").alias("earnings"))
+    earnings = sources.ledger.groupBy("promoter_id").agg(money_in("amount")).toDF("sponsor_id", "earnings")
     return skew_join(scored, ranks, "points").join(earnings, "sponsor_id", "left").select(
         "sponsor_id",
         (F.col("ahead") + 1).alias("review_rank"),

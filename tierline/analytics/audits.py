@@ -1,14 +1,15 @@
-"""Finding awards that deserve a second look."""
+"""Finding awards, reversals and charges that deserve a second look."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.columns import first_match, is_true
-from tierline.functions.money import total
+from tierline.functions.money import TOTAL, total
+from tierline.operators.attribution import attribute
 from tierline.operators.awards import earned_awards, level_of
 from tierline.operators.candidates import CYCLE
 from tierline.operators.joins import skew_join, union_all
-from tierline.operators.ledger import half_of_entry, net_bonuses
+from tierline.operators.ledger import UNLINKED, bonus_movements, half_of_entry, judged_bonuses, net_bonuses
 from tierline.operators.ordered import first_rows, number_rows
 from tierline.operators.renewals import good_payments
 from tierline.operators.tiers import classify
@@ -17,6 +18,7 @@ from tierline.plans.standings import Standings
 from tierline.plans.state import AWARDS, in_scope
 from tierline.sources.scratch import materialize
 from tierline.sources.store import Snapshot
+from tierline.sources.tables import Sources
 
 # Tickets are ranked in slices that share this many leading hexadecimal digits.
 TICKET_PREFIX = 4
@@ -24,13 +26,13 @@ TICKET_PREFIX = 4
 
 def reconcile_with_ledger(standings: Standings) -> DataFrame:
     """Per sponsor, tier and half: whether today's rules award it, against the bonus money standing for it."""
-    awards = standings.awards.select("sponsor_id", level_of("award_tier").alias("tier"), "half", F.lit(True).alias("award"))
+    awards = standings.awards.withColumn("tier", level_of("award_tier"))
     entries = net_bonuses(standings.sources).dropna(subset="tier").select(
         F.col("promoter_id").alias("sponsor_id"), "tier", half_of_entry().alias("half"), "entry_id", "amount"
     )
     posted = F.count("entry_id")
     outcome = first_match(
-        [(F.count("award") == 0, "POSTED_WITHOUT_AWARD"), (posted == 0, "NOT_POSTED"), (posted == 1, "MATCHED")]
+        [(F.count("award_tier") == 0, "POSTED_WITHOUT_AWARD"), (posted == 0, "NOT_POSTED"), (posted == 1, "MATCHED")]
     ).otherwise("POSTED_REPEATEDLY")
     return (
         union_all([awards, entries])
@@ -69,7 +71,8 @@ def double_counted(standings: Standings) -> DataFrame:
     surplus = repeats.groupBy("sponsor_id").agg(F.sum(F.col("count") - 1).alias("surplus_rows"))
     stated = skew_join(everyone, surplus, "sponsor_id")
     once = first_rows(stated, ["sponsor_id", "user_id"], ["order_ts", "order_id", F.desc("candidate_key")], 1)
-    both = materialize(stated.withColumn("effect", F.lit("LOST")).unionByName(once.withColumn("effect", F.lit("GAINED"))))
+    readings = {"LOST": stated, "GAINED": once}
+    both = materialize(union_all(rows.withColumn("effect", F.lit(effect)) for effect, rows in readings.items()))
     cycle = [*CYCLE, "effect", "surplus_rows"]
     good = good_payments(standings.sources.payments)
     return (
@@ -95,3 +98,39 @@ def audit_sample(awards: DataFrame, one_in: int = 20) -> DataFrame:
         .where((F.col("draw_number") - 1) * one_in < F.col("stratum_size"))
         .select("sponsor_id", *stratum, "stratum_size", F.col("draw_number").cast("int"), "ticket")
     )
+
+
+def sweeping_reversals(sources: Sources) -> DataFrame:
+    """Users whose unlinked reversals void more bonus money than they took back.
+
+    Such a reversal undoes all of its user's earlier bonuses whatever its amount, and with them any
+    claim to their second halves. `excess` is the difference, which was never really withdrawn.
+    """
+    movements = materialize(bonus_movements(sources))
+    unlinked = movements.where(F.col("is_reversal") & (F.col("reverses_id") == UNLINKED))
+    swept = judged_bonuses(movements).where(F.col("is_reversed") & ~F.col("is_named"))
+    return (
+        union_all([unlinked.select("user_id", (-F.col("amount")).alias("taken")), swept.select("user_id", "amount")])
+        .groupBy("user_id")
+        .agg(
+            F.count("taken").alias("reversals"),
+            total("taken").alias("taken_back"),
+            F.count("amount").alias("voided_entries"),
+            total("amount").alias("voided_amount"),
+        )
+        .withColumn("excess", (F.col("voided_amount") - F.col("taken_back")).cast(TOTAL))
+        .where(F.col("excess") > 0)
+    )
+
+
+def moved_charges(sources: Sources) -> DataFrame:
+    """Subscription charges that attribution gives to another order than the one they were made for.
+
+    A fee that moves can no longer be the enrolment or renewal of its own order.
+    """
+    feed = sources.transactions.withColumn("charged_order_id", F.col("order_id"))
+    return (
+        attribute(sources.replacing(card_transactions=feed))
+        .where((F.col("link_path") == "SUBSCRIPTION") & (F.col("order_id") != F.col("charged_order_id")))
+        .select("transaction_id", "user_id", "created_ts", "amount", "charged_order_id", "order_id", "service")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tierline.functions.columns import is_true, record
 from tierline.functions.times import HOUR, MICROS_PER_SECOND, calendar_days, micros_of
 from tierline.operators.joins import skew_join, union_all
-from tierline.operators.ordered import after, as_of
+from tierline.operators.ordered import Timelines, after
 from tierline.operators.renewals import good_deliveries, good_payments, is_renewal_day, succeeded
 from tierline.rules import BONUS_RULES, PAIR, BonusRules
 
@@ -39,9 +39,10 @@ def retry_episodes(orders: DataFrame, payments: DataFrame, rules: BonusRules = B
     """
     order = ["created_ts", "payment_id"]
     failures = payments.where(~succeeded()).select("order_id", *order).distinct()
-    successes = payments.where(succeeded()).select("order_id", *order).distinct().withColumn("success", F.struct(*order))
+    successes = payments.where(succeeded()).withColumn("success", F.struct(*order))
     episodes = (
-        as_of(failures, successes, "order_id", order, recovery=after(F.min, "success"))
+        Timelines(successes, "order_id", order, recovery=after(F.min, "success"))
+        .look_up(failures)
         .groupBy("order_id", "recovery")
         .agg(F.min(F.struct(*order)).alias("first"), F.count("*").alias("failures"))
     )

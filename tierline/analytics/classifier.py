@@ -33,7 +33,8 @@ def train_and_score(examples: DataFrame, features: Sequence[str], label: str, lo
         draft.notes.update(model=model_folder, features=list(features))
         held_out = examples.where(~F.col("is_training")).drop("is_training")
         predictions = draft.replace(PREDICTIONS, score(held_out, draft).drop(*features))
-        rows, error = predictions.agg(F.count("*"), F.avg((F.col("probability") - F.col(label).cast("int")) ** 2)).first()
+        miss = F.col("probability") - F.col(label).cast("int")
+        rows, error = predictions.agg(F.count("*"), F.avg(miss * miss)).first()
         draft.notes.update(held_out_rows=rows, mean_squared_error=error)
     return predictions
 
@@ -56,7 +57,8 @@ def _fit(training: DataFrame, features: Sequence[str], label: str) -> LogisticRe
 
     Half an example of each outcome, without features, keeps the fit defined when an outcome never occurs.
     """
-    combinations = training.groupBy(*features, F.col(label).cast("double").alias("label")).agg(F.count("*").alias("weight"))
+    outcome = F.col(label).cast("double").alias("label")
+    combinations = training.groupBy(*features, outcome).agg(F.count("*").alias("weight"))
     blanks = training.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), F.lit(0.5).alias("weight"), F.lit(None).cast("string").alias("blank")
     )

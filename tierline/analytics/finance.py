@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierline.functions.columns import record
 from tierline.functions.money import TOTAL, money_in, money_out, total
 from tierline.functions.text import folded
 from tierline.functions.times import calendar_days, month_of
 from tierline.operators.awards import LEVELS
-from tierline.operators.joins import union_all
+from tierline.operators.joins import constant_rows, union_all
 from tierline.operators.ordered import first_rows
 from tierline.sources.store import publishing
 
@@ -76,7 +77,7 @@ def cost_forecast(bonuses: DataFrame, first_week: date, history_weeks: int, week
         raise ValueError("a trend needs at least two weeks of history")
     week, last = F.col("week"), history_weeks - 1
     costs = bonuses.withColumn("week", F.floor(calendar_days(F.lit(first_week), "earned_ts") / DAYS_PER_WEEK))
-    every_tier = bonuses.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(LEVELS))).alias("tier"))
+    every_tier = constant_rows(bonuses.sparkSession, (record(tier=F.lit(level)) for level in LEVELS))
     spread = history_weeks * (history_weeks**2 - 1) / 12
     lines = union_all([costs.where(week.between(0, last)).dropna(subset="tier"), every_tier]).groupBy("tier").agg(
         (total(F.col("amount") * (2 * week - last).cast("int")).cast("double") / (2 * spread)).alias("slope"),

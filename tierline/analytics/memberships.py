@@ -23,7 +23,8 @@ def product_periods(orders: DataFrame, changes: DataFrame) -> DataFrame:
     switches = changes.groupBy("order_id", F.col("created_ts").alias("valid_from")).agg(
         F.max_by("new_product_code", "change_id").alias("product_code")
     )
-    points = materialize(skew_join(union_all([switches, originals]), orders.select("order_id"), "order_id", "left_semi"))
+    known = orders.select("order_id")
+    points = materialize(skew_join(union_all([switches, originals]), known, "order_id", "left_semi"))
     hour = F.coalesce(period_of("valid_from", HOUR), F.lit(-1))
     stated = points.withColumn("state", F.struct("valid_from", "product_code"))
     starts = materialize(

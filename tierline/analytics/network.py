@@ -40,7 +40,8 @@ def sponsor_tree(promoters: DataFrame) -> DataFrame:
     entered = skew_join(climb(cut_at(looping, loops)), loops.withColumnRenamed("node", "target"), "target")
     loop_state = F.when(F.col("steps") == 0, "IN_LOOP").otherwise("BELOW_LOOP")
     depth = F.col("steps").cast("int")
-    placed = rooted.select("node", "target", depth, "link_state").union(entered.select("node", "loop_id", depth, loop_state))
+    below_loops = entered.select("node", "loop_id", depth, loop_state)
+    placed = rooted.select("node", "target", depth, "link_state").union(below_loops)
     return placed.toDF("promoter_id", "root_id", "depth", "link_state")
 
 
@@ -59,14 +60,15 @@ def nearest_qualified_upline(promoters: DataFrame) -> DataFrame:
 
 
 def downline_totals(promoters: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Size, depth and ledger earnings of everyone below each promoter. On a loop that is everyone else attached to it."""
+    """Size, depth and ledger earnings of everyone below each promoter; on a loop, of all others attached to it."""
     earnings = ledger.groupBy(F.col("promoter_id").alias("node")).agg(total("amount").alias("earned"))
     shares = {
         "downline_size": F.lit(1).cast("long"),
         "qualified_members": is_true(F.col("active") == 1).cast("long"),
         "downline_earnings": F.coalesce("earned", F.lit(0)).cast(TOTAL),
     }
-    own = materialize(_links(promoters).join(earnings, "node", "left").withColumns(shares).select("node", "parent", *shares))
+    nodes = _links(promoters).join(earnings, "node", "left")
+    own = materialize(nodes.withColumns(shares).select("node", "parent", *shares))
     loops = materialize(loop_members(climb(own)))
     trees = subtree_totals(cut_at(own, loops), list(shares))
     on_loops = _around_loops(trees.join(loops, "node"), list(shares))
@@ -114,9 +116,9 @@ def login_groups(users: DataFrame) -> DataFrame:
 
     def mark(name: str) -> Column:
         value = F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
-        return F.when(value != "", record(mark_hash=F.xxhash64(value), field=F.lit(name), value=value))
+        return F.when(value != "", record(field=F.lit(name), value=value))
 
-    key = ["mark_hash", "field", "value"]
+    key = ["value", "field"]
     marks = users.select("user_id", one_row_each([mark("email"), mark("user_name")]))
     holders = marks.groupBy(*key).agg(F.min("user_id").alias("first_holder"), F.count("*").alias("holders"))
     shared = skew_join(marks, holders.where(F.col("holders").between(2, MOST_HOLDERS)), key)

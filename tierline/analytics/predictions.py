@@ -9,7 +9,7 @@ from tierline.analytics.classifier import train_and_score
 from tierline.functions.columns import is_true
 from tierline.functions.text import folded
 from tierline.functions.times import calendar_days, date_of, moment, plus_days
-from tierline.operators.candidates import candidate_orders, rejection_reason, sponsor_cycles
+from tierline.operators.candidates import ELIGIBILITY_FLAGS, candidate_orders, rejection_reason, sponsor_cycles
 from tierline.operators.joins import skew_join
 from tierline.operators.renewals import good_payments, with_order_renewal
 from tierline.plans.standings import Standings
@@ -26,11 +26,11 @@ STATUS_RULES = ("PROMOTER_INACTIVE", "PROMOTER_FREETYPE", "PROMOTER_SPECIALCODE"
 def renewal_propensity(sources: Sources, location: str, cutoff: datetime, rules: BonusRules = BONUS_RULES) -> DataFrame:
     """The probability that an order renews, from what is known when it is placed and its referrer's record."""
     sellers = sources.promoters.select("user_id", F.lit(True).alias("is_seller")).distinct()
-    buyers = skew_join(sources.accounts, sellers, "user_id", "left").select("customer_id", "sponsor_user_id", "is_seller")
-    flags = ("turbo", "is_elite", "promo_coupon", "permanent_promo_coupon", "free_commission", "dag_customer", "promo_price")
-    dated = sources.orders.dropna(subset="order_ts")
+    buyers = skew_join(sources.accounts, sellers, "user_id", "left")
+    flags = ("turbo", *ELIGIBILITY_FLAGS)
+    judged = with_order_renewal(sources.orders.dropna(subset="order_ts"), good_payments(sources.payments), rules)
     orders = materialize(
-        skew_join(with_order_renewal(dated, good_payments(sources.payments), rules), buyers, "customer_id", "left").select(
+        skew_join(judged, buyers, "customer_id", "left").select(
             *("order_id", "product_code", "coupon_code", *flags, "sponsor_user_id", "is_seller"),
             F.col("has_renewal").alias("renewed"),
             (F.col("order_ts") < moment(cutoff)).alias("is_training"),
@@ -106,7 +106,8 @@ def charge_declines(transactions: DataFrame, location: str, cutoff: datetime) ->
         "payer_record": _track_record(F.col("hits"), F.col("trials")),
         "follows_decline": F.col("last_failed"),
     }
-    return _predict(skew_join(charges, records, ["payer", "day"], "left"), ["transaction_id"], "declined", features, location)
+    with_records = skew_join(charges, records, ["payer", "day"], "left")
+    return _predict(with_records, ["transaction_id"], "declined", features, location)
 
 
 def _track_record(hits: Column, trials: Column) -> Column:

@@ -12,7 +12,7 @@ from tierline.functions.times import moment, month_of, plus_days
 from tierline.operators import legacy
 from tierline.operators.awards import earned_awards, has_pair, levels_earned
 from tierline.operators.candidates import CYCLE, participants, sponsor_cycles
-from tierline.operators.joins import union_all
+from tierline.operators.joins import constant_rows, union_all
 from tierline.operators.renewals import good_payments
 from tierline.operators.static_windows import static_tiers
 from tierline.operators.tiers import classify
@@ -76,7 +76,8 @@ def rejections(candidates: DataFrame) -> DataFrame:
 def near_next_tier(sources: Sources, campaign: int | str, time: datetime, rules: BonusRules = BONUS_RULES) -> DataFrame:
     """Sponsors with a window open at `time`: the tier they can still reach, participants needed and the deadline."""
     now, days = moment(time), rules.window_days
-    running = sponsor_cycles(sources.promoters).where(F.col("cycle_start").between(plus_days(now, -rules.cycle_days), now))
+    is_running = F.col("cycle_start").between(plus_days(now, -rules.cycle_days), now)
+    running = sponsor_cycles(sources.promoters).where(is_running)
     progress = (
         Standings(sources, campaign, rules, running)
         .tiers.groupBy("sponsor_id")
@@ -122,13 +123,16 @@ def window_sensitivity(
     awards = earned_awards(classify(admitted, days, cycle), good_payments(sources.payments), rules, cycle)
     earned_under = awards.groupBy("sponsor_id", "award_tier", "half").agg(F.collect_set(days).alias("lengths"))
     every_award = [record(award_tier=F.lit(tier), half=F.lit(half)) for tier in AWARD_TIERS for half in HALVES]
-    headings = sources.spark.range(1, numPartitions=1).select(F.inline(F.array(*every_award)))
     then, now = F.array_contains("lengths", days), F.array_contains("lengths", rules.window_days)
     return (
-        union_all([earned_under, headings])
+        union_all([earned_under, constant_rows(sources.spark, every_award)])
         .withColumn("window_days", F.explode(F.lit(sorted(set(lengths)))))
         .groupBy("window_days", "award_tier", "half")
-        .agg(F.count_if(then).alias("awards"), F.count_if(then & ~now).alias("gained"), F.count_if(now & ~then).alias("lost"))
+        .agg(
+            F.count_if(then).alias("awards"),
+            F.count_if(then & ~now).alias("gained"),
+            F.count_if(now & ~then).alias("lost"),
+        )
     )
 
 

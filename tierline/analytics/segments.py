@@ -25,9 +25,13 @@ def sponsor_measures(sources: Sources) -> DataFrame:
         F.col("sponsor_id").alias("promoter_id"), F.col("promoter_id").alias("recruit_id")
     )
     promoters = (
-        union_all([sources.promoters.select("promoter_id", "user_id"), recruits, sources.ledger.select("promoter_id", "amount")])
+        union_all([sources.promoters.select("promoter_id", "user_id"), recruits, sources.ledger])
         .groupBy("promoter_id")
-        .agg(F.max("user_id").alias("user_id"), F.count("recruit_id").alias("recruits"), money_in("amount").alias("earnings"))
+        .agg(
+            F.max("user_id").alias("user_id"),
+            F.count("recruit_id").alias("recruits"),
+            money_in("amount").alias("earnings"),
+        )
         .dropna(subset="user_id")
     )
     referrals = sources.accounts.where(F.col("sponsor_user_id") != F.col("user_id"))
@@ -50,7 +54,8 @@ def publish_segments(sources: Sources, location: str, segments: int = 5) -> Data
     count, means, spreads = sponsors.agg(
         F.count("*"), F.array(*map(F.avg, logs)), F.array(*(F.when(F.min(x) < F.max(x), F.stddev_pop(x)) for x in logs))
     ).first()
-    point = [(x - mean) / spread if spread else F.lit(0.0) for x, mean, spread in zip(logs, means, spreads, strict=True)]
+    scales = zip(logs, means, spreads, strict=True)
+    point = [(value - mean) / spread if spread else F.lit(0.0) for value, mean, spread in scales]
     centres = _centres(sponsors, point, count, segments) if count else [[0.0] * len(MEASURES)]
     distances = F.array(*(sum((x - value) ** 2 for x, value in zip(point, centre, strict=True)) for centre in centres))
     nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
@@ -74,5 +79,5 @@ def _centres(sponsors: DataFrame, point: list[Column], count: int, segments: int
         .sortWithinPartitions(*MEASURES)
         .select(array_to_vector(F.array(*point)).alias("features"), "weight")
     )
-    model = KMeans(k=segments, weightCol="weight", seed=SEED, maxIter=100, tol=2e-3).fit(weighted)
+    model = KMeans(k=segments, weightCol="weight", solver="row", seed=SEED, maxIter=100, tol=2e-3).fit(weighted)
     return sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)

@@ -14,7 +14,7 @@ from tierline.functions.columns import ColumnOrName, is_true
 
 def folded(text: ColumnOrName) -> Column:
     """The form in which texts are compared and grouped."""
-    return F.lower(F.rtrim(text))
+    return F.rtrim(F.lower(text))
 
 
 def equals(text: ColumnOrName, *values: str) -> Column:

@@ -1,277 +1,133 @@
-"""Finding the order and the service that each member's card transaction paid for.
+"""Deciding which order and service each member's card transaction paid for.
 
-Many transactions name no order, and orders change product over time. Five steps each refine the
-columns `order_id` and `service` that the step before left; `attribute` runs the first four in turn.
-Whatever a rule needs to know about an order or a customer is reduced to one row per key before it
-meets the transactions, so no step pairs a customer's transactions with all of their orders.
+Many transactions name no order, and orders change product over time. Starting from the transaction's
+own order, each step takes one of the matches found in `order_matches` where its rule applies. A
+transaction is open while it has no service.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierline.functions.columns import ColumnOrName, column, first_match, is_true, record
-from tierline.functions.text import contains, equals, folded
-from tierline.functions.times import SECOND, moment, period_of
-from tierline.operators.joins import skew_join, union_all
-from tierline.operators.ordered import after, as_of, before
+from tierline.functions.columns import first_match, record
+from tierline.functions.text import folded
+from tierline.functions.times import SECOND, period_of
+from tierline.operators.joins import skew_join
+from tierline.operators.order_matches import transactions_with_matches
 from tierline.operators.products import is_membership, is_subscription, named_orders, service_name
-from tierline.rules import (
-    APP_FAMILY,
-    APP_FEE_TYPE,
-    ELITE,
-    ELITE_ENROLLMENT_TYPE,
-    ENROLLMENT_TYPE,
-    PRO,
-    TERMS_TYPE,
-    TURBO_TYPE,
-)
-from tierline.sources.scratch import materialize
+from tierline.rules import APP_FEE_TYPE, ELITE, ELITE_ENROLLMENT_TYPE, ENROLLMENT_TYPE, TERMS_TYPE, TURBO_TYPE
 from tierline.sources.tables import Sources
 
 ORDER_FLAGS = ("turbo", "promo_coupon", "permanent_promo_coupon", "promo_price", "free_commission")
 
-# An order or a change may be recorded this long after the charge that caused it.
-RECORDING_DELAY = "INTERVAL 500 MILLISECONDS"
-
 # Prices and coupon endings by which special enrolments are recognised.
 COMMISSION_FREE_ELITE_PRICE = Decimal(99)
 ENTRY_LEVEL_PRICE = Decimal("19.97")
 COMMISSION_FREE_COUPON_ENDING = "99"
 
-
-@dataclass(frozen=True)
-class OrderBook:
-    """Orders and their product changes, with product names in place of codes."""
-
-    orders: DataFrame
-    changes: DataFrame
-    products: DataFrame
-
-    @classmethod
-    def of(cls, sources: Sources) -> "OrderBook":
-        """Prepare both tables once; every step reads them."""
-        changed = sources.product_changes.select("order_id", F.lit(True).alias("was_changed")).distinct()
-        orders = materialize(
-            named_orders(sources.orders, sources.products)
-            .join(changed, "order_id", "left")
-            .select(
-                *("order_id", "customer_id", "order_ts", "created_ts", "product_name", "label", "is_elite"),
-                is_true("was_changed").alias("was_changed"),
-            )
-        )
-        catalogue = sources.products.select("product_code", "name", F.lit(True))
-        changes = (
-            skew_join(sources.product_changes, orders.drop("created_ts"), "order_id")
-            .join(catalogue.toDF("new_product_code", "new_name", "new_is_known"), "new_product_code", "left")
-            .join(catalogue.toDF("previous_product_code", "old_name", "old_is_known"), "previous_product_code", "left")
-        )
-        return cls(orders, changes, sources.products)
-
-
-def attribute(transactions: DataFrame, book: OrderBook, last_step: Callable | None = None) -> DataFrame:
-    """Settle `order_id` and add `service` for member transactions; either may stay null.
-
-    To see which rule decided a transaction, stop after an earlier step.
-    """
-    for step in (with_service_at_charge_time, link_enrollments, link_by_type, link_by_history):
-        transactions = step(transactions, book)
-        if step is last_step:
-            break
-    return transactions
-
-
-def with_service_at_charge_time(transactions: DataFrame, book: OrderBook) -> DataFrame:
-    """Add the `service` that a transaction's own order had at that moment, as far as the change log tells."""
-    always = book.orders.where(~F.col("was_changed")).select("order_id", F.col("label").alias("service"))
-    changes = book.changes.where("new_is_known").withColumn(
-        "state", record(ts="created_ts", id="change_id", service=service_name("new_name", "is_elite_upgrade"))
-    )
-    changed = as_of(transactions, changes, "order_id", ["created_ts"], latest=before(F.max, "state"))
-    return skew_join(changed, always, "order_id", "left").select(
-        *transactions.columns, F.coalesce("service", "latest.service").alias("service")
-    )
+_MATCHES_IF_OPEN = ("app_order", "namesake", "only_membership", "latest_change", "latest_order")
 
 
-def link_enrollments(transactions: DataFrame, book: OrderBook) -> DataFrame:
+def link_enrollments(rows: DataFrame) -> DataFrame:
     """Find the order behind enrolment charges, and pass it on to the terms acceptance made with them."""
-    probes = transactions.withColumn("known_by", _recorded_by())
-    rows = as_of(
-        probes,
-        _membership_events(book),
-        "customer_id",
-        ["known_by"],
-        newest_membership=before(F.max, "membership"),
-        premium_before=before(F.max, "premium_since"),
-        premium_after=after(F.max, "premium_until"),
-    )
-    is_enrollment = contains("type_name", ENROLLMENT_TYPE)
-    rows = _assign(rows, F.when(is_enrollment & F.col("order_id").isNull(), F.col("newest_membership")))
-    premium = _pick(F.greatest("premium_before", "premium_after"), F.lit(ELITE))
-    rows = _assign(rows, F.when(equals("type_name", ELITE_ENROLLMENT_TYPE) & _is_open(), premium))
+    is_enrollment = _type_has(ENROLLMENT_TYPE)
+    rows = _take(rows, F.when(is_enrollment & F.col("order_id").isNull(), F.col("newest_membership")))
+    rows = _take(rows, F.when(_type_is(ELITE_ENROLLMENT_TYPE) & _is_open(), F.col("elite_order")))
+    lighter = rows.withColumns({name: F.when(_is_open(), F.col(name)) for name in _MATCHES_IF_OPEN})
     return _copy_from_enrollment(
-        rows.select(*transactions.columns),
-        takes=equals("type_name", TERMS_TYPE) & _is_open(),
+        lighter.drop("newest_membership", "elite_order"),
+        takes=_type_is(TERMS_TYPE) & _is_open(),
         gives=is_enrollment & ~_is_open(),
-        same=["user_id", "created_ts"],
+        same="created_ts",
         copied=["order_id", "service"],
     )
 
 
-def _membership_events(book: OrderBook) -> DataFrame:
-    """What becomes known about a customer's memberships, and when.
+def link_by_type(rows: DataFrame) -> DataFrame:
+    """Attribute what is still open from its type name, or to the customer's only unchanged membership."""
+    namesake = record(order_id=F.coalesce("order_id", "first_order_id"), service="namesake")
+    choice = F.coalesce(
+        F.when(_type_is(APP_FEE_TYPE), F.col("app_order")),
+        F.when(F.col("namesake").isNotNull(), namesake),
+        "only_membership",
+    )
+    return _take(rows, F.when(_is_open(), choice)).drop("app_order", "namesake", "first_order_id", "only_membership")
 
-    The greatest `membership` so far is the order with the latest change or else the highest unchanged
-    order. An order was Pro or Elite at a time if it is `premium_since` earlier or `premium_until` later.
-    """
 
-    def membership(ts: Column, tie_break: str, name: ColumnOrName) -> Column:
-        ranked = record(ts=ts, id=tie_break, order_id="order_id", service=service_name(name, F.lit(True)))
-        return F.when(is_membership("product_name"), ranked).alias("membership")
+def link_by_history(rows: DataFrame) -> DataFrame:
+    """Settle each transaction by the customer's latest product change, or else by their latest order.
 
-    def if_premium(name: str) -> Column:
-        return F.when(equals(name, PRO, ELITE), F.col("order_id"))
+    The latest change of a membership overrides even an order that the transaction names itself, and
+    a service that is no subscription gives way to the customer's main one.
+    """
+    by_history = F.when(_is_open(), F.coalesce("latest_change", "latest_order")).otherwise(F.col("membership_change"))
+    rows = _take(_take(rows, by_history), F.when(~_is_open() & ~is_subscription("service"), F.col("main_order")))
+    return rows.drop("membership_change", "latest_change", "latest_order", "main_order")
 
-    place = ["customer_id", F.col("created_ts").alias("known_by")]
-    unchanged = book.orders.where(~F.col("was_changed") & is_membership("product_name")).select(
-        *place, membership(moment(None), "order_id", "product_name"), if_premium("product_name").alias("premium_since")
-    )
-    changes = book.changes.select(
-        *place,
-        membership(F.col("created_ts"), "change_id", F.coalesce("new_name", "product_name")),
-        if_premium("new_name").alias("premium_since"),
-        if_premium("old_name").alias("premium_until"),
-    )
-    return union_all([changes, unchanged])
 
+STEPS = (link_enrollments, link_by_type, link_by_history)
 
-def link_by_type(transactions: DataFrame, book: OrderBook) -> DataFrame:
-    """Attribute what is still open from its type name, or to the customer's only unchanged membership."""
-    plain_membership = F.when(is_membership("product_name") & ~F.col("was_changed"), _pick("order_id", "label"))
-    customers = book.orders.groupBy("customer_id").agg(
-        F.min(F.when(contains("product_name", APP_FAMILY), _pick("order_id", "product_name"))).alias("app_order"),
-        F.min("order_id").alias("first_order_id"),
-        F.when(F.count(plain_membership) == 1, F.min(plain_membership)).alias("only_membership"),
-    )
-    namesakes = book.products.groupBy(folded("name").alias("plain_name")).agg(
-        F.min_by("name", "product_code").alias("namesake")
-    )
-    rows = skew_join(transactions, customers, "customer_id", "left")
-    rows = rows.join(namesakes, folded(_type_without_mark()) == F.col("plain_name"), "left")
-    choice = F.coalesce(
-        F.when(equals("type_name", APP_FEE_TYPE), F.col("app_order")),
-        F.when(
-            F.col("namesake").isNotNull(), record(order_id=F.coalesce("order_id", "first_order_id"), service="namesake")
-        ),
-        F.col("only_membership"),
-    )
-    return _assign(rows, F.when(_is_open(), choice)).select(*transactions.columns)
 
+def attribute(sources: Sources, steps: Sequence[Callable[[DataFrame], DataFrame]] = STEPS) -> DataFrame:
+    """Member transactions with `order_id` and `service`, either of which may stay null.
 
-def link_by_history(transactions: DataFrame, book: OrderBook) -> DataFrame:
-    """Settle each transaction by the customer's latest product change, or else by their latest order.
-
-    The latest change of a membership overrides even an order that the transaction names itself.
+    To see which rule decided a transaction, pass only the first few `STEPS`.
     """
-    by_order, by_customer = _latest_changes(book)
-    subscriptions = book.orders.where(is_subscription("product_name")).withColumns(
-        {
-            "known_by": F.col("created_ts"),
-            "by_date": record(ts="order_ts", order_id="order_id", service="label"),
-            "by_name": record(name=folded("product_name"), ts="created_ts", order_id="order_id", service="label"),
-        }
-    )
-    preferred = subscriptions.groupBy("customer_id").agg(
-        F.max("by_date").alias("latest_order"), F.max("by_name").alias("main_order")
-    )
-    rows = transactions.withColumn("known_by", _recorded_by())
-    rows = as_of(rows, subscriptions, "customer_id", ["known_by"], latest_known_order=before(F.max, "by_date"))
-    rows = skew_join(rows, by_order, "order_id", "left")
-    rows = skew_join(rows, preferred.join(by_customer, "customer_id", "left"), "customer_id", "left")
-
-    change = F.when(_is_open(), F.coalesce("own_change", "any_change")).otherwise(F.col("membership_change"))
-    service_then = F.when(change["ts"] <= F.col("known_by"), change["after"]).otherwise(change["before"])
-    rows = _assign(rows, _pick(change["order_id"], service_then))
-    rows = _assign(rows, F.when(_is_open(), F.coalesce("latest_known_order", "latest_order")))
-    rows = _assign(rows, F.when(~_is_open() & ~is_subscription("service"), F.col("main_order")))
-    return rows.select(*transactions.columns)
-
-
-def _latest_changes(book: OrderBook) -> tuple[DataFrame, DataFrame]:
-    """The latest change between named products: per subscription order, and per customer."""
-    is_flagged_elite = equals("product_name", PRO) & F.col("is_elite")
-    change = record(
-        ts="created_ts",
-        id="change_id",
-        order_id="order_id",
-        before="old_name",
-        after=F.when(is_flagged_elite, ELITE).otherwise(service_name("new_name", "is_elite_upgrade")),
-    )
-    by_order = (
-        book.changes.dropna(subset=["old_name", "new_name"])
-        .where(is_subscription("product_name"))
-        .groupBy("order_id", "customer_id", is_membership("product_name").alias("is_membership"))
-        .agg(F.max(change).alias("own_change"))
-    )
-    by_customer = by_order.groupBy("customer_id").agg(
-        F.max("own_change").alias("any_change"),
-        F.max(F.when(F.col("is_membership"), F.col("own_change"))).alias("membership_change"),
+    namesakes = sources.products.groupBy(folded("name").alias("plain_name")).agg(
+        F.min_by("name", "product_code").alias("namesake")
     )
-    return by_order.select("order_id", "own_change"), by_customer
+    is_sign_up = _type_has(ENROLLMENT_TYPE) | _type_has(TERMS_TYPE)
+    working_columns = {
+        "second": period_of("created_ts", SECOND),
+        "apart": F.when(is_sign_up, 0).otherwise(F.col("transaction_id")),
+        "plain_name": _type_without_mark(),
+    }
+    rows = transactions_with_matches(sources).withColumn("folded_type", folded("type_name"))
+    rows = skew_join(rows.withColumns(working_columns), namesakes, "plain_name", "left").drop("plain_name")
+    for step in steps:
+        rows = step(rows)
+    return rows
 
 
 def with_order_flags(attributed: DataFrame, sources: Sources) -> DataFrame:
-    """Add the `ORDER_FLAGS` of each transaction's order, and correct service and flags where the charge says better."""
-    orders = named_orders(sources.orders, sources.products).select(
-        "order_id", "label", "is_elite", "coupon_code", *ORDER_FLAGS
-    )
+    """Add each order's `ORDER_FLAGS` and `coupon_code`, and correct service and flags where the charge says better."""
     entry_level = (
         sources.products.where(is_membership("name") & (F.col("price") == ENTRY_LEVEL_PRICE))
         .groupBy(F.col("price").alias("amount"))
         .agg(F.min_by("name", "product_code").alias("entry_level_name"))
     )
-    has_order, service, is_free = F.col("order_id").isNotNull(), F.col("service"), F.col("free_commission")
-    is_enrollment = has_order & contains("type_name", ENROLLMENT_TYPE)
-    is_elite_enrollment = has_order & equals("type_name", ELITE_ENROLLMENT_TYPE)
-    priced = (
-        skew_join(attributed, orders, "order_id", "left")
-        .join(entry_level, "amount", "left")
-        .withColumns(
-            {
-                "service": F.coalesce(
-                    first_match([(is_elite_enrollment, ELITE), (is_enrollment, F.col("entry_level_name"))]), service
-                ),
-                "free_commission": F.when(is_elite_enrollment, F.col("amount") == COMMISSION_FREE_ELITE_PRICE).otherwise(
-                    is_free
-                ),
-                "second": period_of("created_ts", SECOND),
-            }
-        )
+    has_order, service = F.col("order_id").isNotNull(), F.col("service")
+    is_enrollment = has_order & _type_has(ENROLLMENT_TYPE)
+    is_elite_enrollment = has_order & _type_is(ELITE_ENROLLMENT_TYPE)
+    by_price = first_match([(is_elite_enrollment, ELITE), (is_enrollment, F.col("entry_level_name"))])
+    priced = skew_join(attributed, entry_level, "amount", "left").withColumns(
+        {
+            "service": F.coalesce(by_price, service),
+            "free_by_price": F.when(is_elite_enrollment, F.col("amount") == COMMISSION_FREE_ELITE_PRICE),
+        }
     )
     synced = _copy_from_enrollment(
-        priced,
-        takes=has_order & contains("type_name", TERMS_TYPE),
-        gives=is_enrollment,
-        same=["user_id", "order_id", "second"],
-        copied=["service", "free_commission"],
+        priced, takes=_type_has(TERMS_TYPE), gives=is_enrollment, same="order_id", copied=["service", "free_by_price"]
     )
     by_type = first_match(
         [
-            (contains("type_name", TURBO_TYPE) & F.col("turbo"), F.col("label")),
-            (has_order & equals(_type_without_mark(), ELITE) & service.isNotNull(), ELITE),
+            (_type_has(TURBO_TYPE) & F.col("turbo"), F.col("label")),
+            (has_order & (_type_without_mark() == ELITE.lower()) & service.isNotNull(), ELITE),
         ]
     ).otherwise(service)
-    waives_commission = folded("coupon_code").endswith(COMMISSION_FREE_COUPON_ENDING) & (
-        F.col("created_ts") >= F.col("enroll_ts")
+    has_free_coupon = folded("coupon_code").endswith(COMMISSION_FREE_COUPON_ENDING)
+    free_by_coupon = F.when(has_free_coupon & (F.col("created_ts") >= F.col("promoter_since")), True)
+    orders = named_orders(sources.orders, sources.products).select(
+        "order_id", "label", "is_elite", "coupon_code", *ORDER_FLAGS
     )
     return (
-        skew_join(synced, sources.promoters.select("promoter_id", "enroll_ts"), "promoter_id", "left")
+        skew_join(synced, orders, "order_id", "left")
         .withColumn("service", service_name(by_type, "is_elite"))
-        .withColumn("free_commission", F.when(waives_commission, True).otherwise(is_free))
-        .select(*attributed.columns, *ORDER_FLAGS)
+        .withColumn("free_commission", F.coalesce(free_by_coupon, "free_by_price", "free_commission"))
+        .select(*attributed.columns, *ORDER_FLAGS, "coupon_code")
+        .drop("folded_type", "second", "apart")
     )
 
 
@@ -279,31 +135,33 @@ def _is_open() -> Column:
     return F.col("service").isNull()
 
 
-def _recorded_by() -> Column:
-    return F.col("created_ts") + F.expr(RECORDING_DELAY)
+def _type_is(name: str) -> Column:
+    return F.col("folded_type") == name.lower()
 
 
-def _type_without_mark() -> Column:
-    return F.replace("type_name", F.lit("™"))
+def _type_has(part: str) -> Column:
+    return F.col("folded_type").contains(part.lower())
 
 
-def _pick(order_id: ColumnOrName, service: ColumnOrName) -> Column:
-    """An order with a service, or null if there is no order."""
-    return F.when(column(order_id).isNotNull(), record(order_id=order_id, service=service))
+def _type_without_mark() -> Column:
+    return F.rtrim(F.replace("folded_type", F.lit("™")))
 
 
-def _assign(rows: DataFrame, pick: Column) -> DataFrame:
-    """Take order and service from a struct with these fields, wherever it is not null."""
-    chosen = {name: F.coalesce(F.col("pick")[name], name) for name in ("order_id", "service")}
-    return rows.withColumn("pick", pick).withColumns(chosen).drop("pick")
+def _take(rows: DataFrame, match: Column) -> DataFrame:
+    """Take order and service from a match, wherever it is not null."""
+    taken = {name: F.coalesce(f"match.{name}", name) for name in ("order_id", "service")}
+    return rows.withColumn("match", match).withColumns(taken).drop("match")
 
 
-def _copy_from_enrollment(rows: DataFrame, takes: Column, gives: Column, same: list[str], copied: list[str]) -> DataFrame:
-    """Overwrite columns of the rows that take with those of the lowest giving transaction that is the `same`."""
-    rows = materialize(rows)
-    donors = rows.where(gives).groupBy(*same).agg(F.min(F.struct("transaction_id", *copied)).alias("donor"))
-    donor = F.col("donor")
-    taken = skew_join(rows.where(takes), donors, same, "left").withColumns(
-        {name: F.when(donor.isNotNull(), donor[name]).otherwise(F.col(name)) for name in copied}
-    )
-    return rows.where(~takes).unionByName(taken.drop("donor"))
+def _copy_from_enrollment(rows: DataFrame, takes: Column, gives: Column, same: str, copied: list[str]) -> DataFrame:
+    """Copy columns to the rows that take from the lowest transaction that gives and agrees in `same`.
+
+    A group is one user's enrolments and terms acceptances within one clock second; `apart` keeps every
+    other transaction on its own. Both rules that copy share this partitioning, and so one shuffle.
+    """
+    sign_up = Window.partitionBy("user_id", "second", "apart").orderBy(same)
+    peers = sign_up.rangeBetween(Window.currentRow, Window.currentRow)
+    donor = F.min(F.when(gives, F.struct("transaction_id", *copied))).over(peers)
+    receives = takes & F.col("donor").isNotNull()
+    received = {name: F.when(receives, F.col(f"donor.{name}")).otherwise(F.col(name)) for name in copied}
+    return rows.withColumn("donor", donor).withColumns(received).drop("donor")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierline.functions.columns import ColumnOrName, column, first_match, is_true, one_row_each, record, stable_id
 from tierline.operators.candidates import CYCLE
 from tierline.operators.joins import skew_join
-from tierline.operators.renewals import with_linked_renewal, with_order_renewal
+from tierline.operators.renewals import linked_payment_times, with_linked_renewal, with_order_renewal, with_order_time
 from tierline.rules import AWARD_TIERS, BONUS_RULES, FIRST, PAIR, SECOND, TIER1, TIER1_EXT, TIER2, TIER3, BonusRules
 from tierline.sources.scratch import materialize
 
@@ -71,7 +71,7 @@ def award_details(
     trackings: DataFrame,
     stored_details: DataFrame | None,
     orders: DataFrame,
-    good: DataFrame,
+    payments: DataFrame,
     rules: BonusRules = BONUS_RULES,
 ) -> DataFrame:
     """Every pairing of an award with a tracking that justifies it, given the details stored so far.
@@ -80,10 +80,9 @@ def award_details(
     earn the second, after it has been retired. A second half rests on the renewed trackings of its
     own tier and of all lower ones.
     """
-    supporting = _first_half_evidence(trackings, stored_details)
-    dated = skew_join(supporting, orders.select("order_id", "order_ts"), "order_id", "left")
+    supporting = with_order_time(_first_half_evidence(trackings, stored_details), orders)
     evidence = materialize(
-        with_linked_renewal(dated, good, rules).select(
+        with_linked_renewal(supporting, linked_payment_times(trackings, payments), rules).select(
             *CAMPAIGN_CYCLE, "tracking_id", "candidate_key", "level", "has_renewal"
         )
     )

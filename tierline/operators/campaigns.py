@@ -11,7 +11,7 @@ from tierline.errors import UnknownCampaign
 from tierline.functions.columns import is_true, record
 from tierline.functions.text import equals, folded
 from tierline.functions.times import moment, month_of
-from tierline.operators.joins import union_all
+from tierline.operators.joins import constant_rows, union_all
 
 BONUS_TYPE = "BONUS"
 
@@ -89,8 +89,7 @@ def with_campaigns(promotions: DataFrame, campaigns: Sequence[NewCampaign], run_
         raise ValueError("each campaign may be registered only once in a run")
     if not campaigns:
         return promotions
-    requested = promotions.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*map(_request, campaigns))))
-    requested = requested.withColumn("folded_code", folded("code"))
+    requested = constant_rows(promotions.sparkSession, map(_request, campaigns))
     stored = promotions.withColumn("folded_code", folded("code"))
     highest_id = promotions.agg(F.max("promotion_id")).first()[0] or 0
     added = requested.join(stored, "folded_code", "left_anti").withColumns(
@@ -101,7 +100,8 @@ def with_campaigns(promotions: DataFrame, campaigns: Sequence[NewCampaign], run_
     )
     settings = F.coalesce("product_settings", F.array())
     lacking = F.array_except("excluded", settings["product_code"])
-    completed = F.concat(settings, F.transform(lacking, lambda code: record(product_code=code, is_excluded=F.lit(True))))
+    exclusions = F.transform(lacking, lambda code: record(product_code=code, is_excluded=F.lit(True)))
+    completed = F.concat(settings, exclusions)
     return (
         union_all([stored, added.drop("excluded")])
         .join(requested.select("folded_code", "excluded"), "folded_code", "left")
@@ -113,6 +113,7 @@ def with_campaigns(promotions: DataFrame, campaigns: Sequence[NewCampaign], run_
 def _request(campaign: NewCampaign) -> Column:
     return record(
         code=F.lit(campaign.code),
+        folded_code=folded(F.lit(campaign.code)),
         promo_type=F.lit(BONUS_TYPE),
         name=F.lit(campaign.name),
         start_ts=moment(campaign.start),

@@ -27,8 +27,16 @@ class Constraints:
 
 def violations(rows: DataFrame, rules: Constraints, open_table: OpenTable) -> DataFrame:
     """One row per offending row, `violation` and `column_name`. In the natural key two nulls are equal."""
-    broken_links = dangling(rows, rules, open_table).withColumn("violation", F.lit("FOREIGN_KEY")).drop("missing_value")
-    return union_all([_bad_values(rows, rules), _repeated_keys(rows, rules), broken_links])
+    key = F.struct(*rules.natural_key).alias("natural_key")
+    repeated = _repeated_keys(rows, rules).select(key)
+    twins = skew_join(rows.select(rules.row_id, key), repeated, "natural_key", "left_semi")
+    return union_all(
+        [
+            _bad_values(rows, rules),
+            twins.select(rules.row_id, F.lit("UNIQUE").alias("violation"), F.lit("natural_key").alias("column_name")),
+            dangling(rows, rules, open_table).withColumn("violation", F.lit("FOREIGN_KEY")).drop("missing_value"),
+        ]
+    )
 
 
 def dangling(rows: DataFrame, rules: Constraints, open_table: OpenTable) -> DataFrame:
@@ -36,25 +44,21 @@ def dangling(rows: DataFrame, rules: Constraints, open_table: OpenTable) -> Data
 
     def unmatched(name: str, table: str, target: str) -> DataFrame:
         pointers = rows.select(rules.row_id, F.lit(name).alias("column_name"), F.col(name).alias("missing_value"))
-        targets = open_table(table).select(F.col(target).alias("target"))
-        return pointers.dropna(subset="missing_value").join(
-            targets, F.col("missing_value") == F.col("target"), "left_anti"
-        )
+        targets = open_table(table).select(F.col(target).alias("missing_value"))
+        return skew_join(pointers.where(F.col("missing_value").isNotNull()), targets, "missing_value", "left_anti")
 
     return union_all(unmatched(name, *target) for name, target in rules.foreign_keys.items())
 
 
 def require_clean(name: str, rows: DataFrame, rules: Constraints, open_table: OpenTable) -> None:
     """Raise `BrokenConstraint`, with a count and an example per broken rule, unless the rows are clean."""
-    broken = (
-        violations(rows, rules, open_table)
-        .groupBy("violation", "column_name")
-        .agg(F.count("*").alias("rows"), F.min(rules.row_id).alias("example"))
-        .collect()
-    )
-    if broken:
-        lines = sorted(f"{r.violation} {r.column_name} in {r.rows} row(s), such as {r.example}" for r in broken)
-        raise BrokenConstraint(f"{name}: {'; '.join(lines)}")
+    signs = [_bad_values(rows, rules), _repeated_keys(rows, rules), dangling(rows, rules, open_table)]
+    if union_all(signs).count() == 0:
+        return
+    broken = violations(rows, rules, open_table).groupBy("violation", "column_name")
+    summary = broken.agg(F.count("*").alias("rows"), F.min(rules.row_id).alias("example")).collect()
+    lines = sorted(f"{r.violation} {r.column_name} in {r.rows} row(s), such as {r.example}" for r in summary)
+    raise BrokenConstraint(f"{name}: {'; '.join(lines)}")
 
 
 def _finding(violation: str, name: str) -> Column:
@@ -71,10 +75,4 @@ def _bad_values(rows: DataFrame, rules: Constraints) -> DataFrame:
 
 
 def _repeated_keys(rows: DataFrame, rules: Constraints) -> DataFrame:
-    keyed = rows.select(
-        rules.row_id, F.xxhash64(*rules.natural_key).alias("key_hash"), F.struct(*rules.natural_key).alias("key")
-    )
-    repeated = keyed.groupBy("key_hash", "key").count().where(F.col("count") > 1)
-    return skew_join(keyed, repeated, ["key_hash", "key"], "left_semi").select(
-        rules.row_id, F.lit("UNIQUE").alias("violation"), F.lit("natural_key").alias("column_name")
-    )
+    return rows.groupBy(*rules.natural_key).count().where(F.col("count") > 1)

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tierline.functions.columns import first_match
 from tierline.functions.text import contains, equals, folded
 from tierline.functions.times import DAY, period_of, plus_days, plus_months
-from tierline.operators.attribution import OrderBook, attribute
+from tierline.operators.attribution import attribute
 from tierline.operators.joins import skew_join
-from tierline.operators.members import member_transactions
 from tierline.rules import ELITE_ENROLLMENT_TYPE, ELITE_RENEWAL_TYPE, ENROLLMENT_TYPE, PAYOUT_RULES, PayoutRules
 from tierline.sources.scratch import materialize
 from tierline.sources.tables import Sources
@@ -47,11 +46,9 @@ def net_fees(sources: Sources, rules: PayoutRules = PAYOUT_RULES) -> DataFrame:
         sources.transactions.withColumn("fee_kind", fee_kind(rules))
         .where(is_fee | is_refund | contains("type_name", ENROLLMENT_TYPE))
         .withColumn("wording", F.when(F.col("fee_kind") == ENROLLMENT, wording))
-        .drop("description", "gateway", "external_id")
     )
-    members = member_transactions(sources.replacing(card_transactions=relevant))
     attributed = materialize(
-        attribute(members, OrderBook.of(sources))
+        attribute(sources.replacing(card_transactions=relevant))
         .where(is_fee | is_refund)
         .select("transaction_id", "user_id", "order_id", "fee_kind", "created_ts", "amount", "wording")
     )

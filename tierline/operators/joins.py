@@ -4,8 +4,9 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from zlib import crc32
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 
 def skew_join(
@@ -15,21 +16,24 @@ def skew_join(
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle and no later step counts on the join's partitioning. Joining rows to their own totals, or
-    grouping by the key afterwards, breaks those conditions silently. Comparing the first key, which
-    must be an integer, under a bit mask matches the same rows but gives the join shuffles of its own.
-    Spark still broadcasts a side that it finds to be small.
+    grouping by the key afterwards, breaks those conditions silently. Comparing the first key under a
+    bit mask matches the same rows but gives the join shuffles of its own. Spark still broadcasts a
+    side that it finds to be small.
 
     Unless the join is inner only `left` can be split, so `right` should have few rows per key.
     `where` is a further join condition.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    theirs = {key: f"_right_{key}" for key in keys}
+    theirs = {key: f"_right_{key}" for key in ([on] if isinstance(on, str) else on)}
+    first = next(iter(theirs))
     mask = crc32(" ".join([how, *left.columns, *right.columns]).encode())
-    conditions = [F.expr(f"(`{keys[0]}` ^ {mask}) = (`{theirs[keys[0]]}` ^ {mask})")]
-    conditions += [F.col(key) == F.col(theirs[key]) for key in keys[1:]]
-    if where is not None:
-        conditions.append(where)
-    return left.join(right.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
+    equalities = [f"`{key}` = `{other}`" for key, other in theirs.items()]
+    if isinstance(left.schema[first].dataType, IntegralType):
+        equalities[0] = f"(`{first}` ^ {mask}) = (`{theirs[first]}` ^ {mask})"
+    else:
+        equalities.append(f"(xxhash64(`{first}`) ^ {mask}) = (xxhash64(`{theirs[first]}`) ^ {mask})")
+    same_key = F.expr(" AND ".join(equalities))
+    joined = left.join(right.withColumnsRenamed(theirs), same_key if where is None else same_key & where, how)
+    return joined.drop(*theirs.values())
 
 
 def restrict(rows: DataFrame, wanted: DataFrame | None, key: str) -> DataFrame:
@@ -45,3 +49,8 @@ def absent_from(rows: DataFrame, stored: DataFrame | None, key: str | Sequence[s
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a part lacks is null there."""
     return reduce(lambda stacked, part: stacked.unionByName(part, allowMissingColumns=True), parts)
+
+
+def constant_rows(spark: SparkSession, records: Iterable[Column]) -> DataFrame:
+    """A table of a few literal structs, such as the headings that a report must show even when empty."""
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))

@@ -102,8 +102,8 @@ def bonus_movements(sources: Sources) -> DataFrame:
 def judged_bonuses(movements: DataFrame, reversals: DataFrame | None = None) -> DataFrame:
     """The bonuses among `movements`, with `is_reversed` by the reversals among them or among `reversals`.
 
-    A reversal undoes the entry that it names. One that names none undoes every bonus that its user
-    had earned by then, of whatever tier or amount.
+    A reversal undoes the entry that it names, which then `is_named`. One that names none undoes every
+    bonus that its user had earned by then, of whatever tier or amount.
     """
     reversals = (movements if reversals is None else reversals).where("is_reversal")
     named = reversals.select(F.col("reverses_id").alias("entry_id"), F.lit(True).alias("is_named")).distinct()
@@ -111,7 +111,9 @@ def judged_bonuses(movements: DataFrame, reversals: DataFrame | None = None) ->
     sweeps = unlinked.groupBy("user_id").agg(F.max("earned_ts").alias("swept_until"))
     bonuses = movements.where("is_bonus").join(named, "entry_id", "left")
     return skew_join(bonuses, sweeps, "user_id", "left").select(
-        *movements.columns, is_true(F.col("is_named") | (F.col("earned_ts") <= F.col("swept_until"))).alias("is_reversed")
+        *movements.columns,
+        is_true("is_named").alias("is_named"),
+        is_true(F.col("is_named") | (F.col("earned_ts") <= F.col("swept_until"))).alias("is_reversed"),
     )
 
 

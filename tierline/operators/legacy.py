@@ -82,7 +82,10 @@ def window_members(sponsors: DataFrame, candidates: DataFrame, rules: LegacyRule
         inside.where("is_recruit"), ["sponsor_id", "window_name"], ["joined_ts", "qualifier_id"], PAIR * len(LEVELS)
     )
     queues = leading.groupBy("sponsor_id").agg(
-        *(F.sort_array(F.collect_list(F.when(F.col("window_name") == name, recruit))).alias(name) for name in WINDOW_NAMES)
+        *(
+            F.sort_array(F.collect_list(F.when(F.col("window_name") == name, recruit))).alias(name)
+            for name in WINDOW_NAMES
+        )
     )
     picks = {name: F.slice(name, 1, PAIR) for name in (TIER1, TIER1_EXT)}
     picks[TIER2] = F.slice(F.array_except(TIER2, picks[TIER1]), 1, PAIR)
@@ -90,7 +93,8 @@ def window_members(sponsors: DataFrame, candidates: DataFrame, rules: LegacyRule
     picked = queues.select(
         "sponsor_id", one_row_each(record(window_name=F.lit(name), picks=chosen) for name, chosen in picks.items())
     )
-    return union_all([picked.select("sponsor_id", "window_name", F.inline("picks")), inside.where(~F.col("is_recruit"))])
+    recruits = picked.select("sponsor_id", "window_name", F.inline("picks"))
+    return recruits.unionByName(inside.where(~F.col("is_recruit")))
 
 
 def count_members(members: DataFrame, *extra_keys: str) -> DataFrame:
@@ -160,9 +164,10 @@ def due_entries(
 
 def _posted_so_far(sponsors: DataFrame, ledger: DataFrame, rules: LegacyRules) -> DataFrame:
     """Per sponsor and tier, how many first halves were entered since its window began, and when the first was."""
-    entries = ledger.where(F.col("type_code").isin(*rules.first_half_types)).withColumnRenamed("promoter_id", "sponsor_id")
+    first_halves = ledger.where(F.col("type_code").isin(*rules.first_half_types))
+    entries, created = first_halves.withColumnRenamed("promoter_id", "sponsor_id"), F.col("created_ts")
     entered = {
-        level: F.when((F.col("type_code") == code) & (F.col("created_ts") >= F.col(f"tier{level}_start")), F.col("created_ts"))
+        level: F.when((F.col("type_code") == code) & (created >= F.col(f"tier{level}_start")), created)
         for level, code in enumerate(rules.first_half_types, start=1)
     }
     return (

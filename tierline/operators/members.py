@@ -1,9 +1,11 @@
 """Tying card transactions to members."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.columns import one_row_each, record
+from tierline.functions.columns import record
 from tierline.functions.text import equals
 from tierline.operators.joins import skew_join, union_all
 from tierline.operators.ordered import first_rows
@@ -17,19 +19,20 @@ def member_accounts(sources: Sources) -> DataFrame:
     return skew_join(sources.accounts, members, "user_id", "left_semi")
 
 
-def member_transactions(sources: Sources) -> DataFrame:
+def member_transactions(sources: Sources, order_columns: Sequence[str] = ()) -> DataFrame:
     """Each successful transaction that reaches a member, once, with that member's user, account and promoter.
 
     A transaction reaches a member through the order of its subscription or, failing that, through the
-    promoter who owns its billing record; `link_path` says which, and `order_id` is null in the second
-    case. Both ways are tried in one join, and the step that prefers the first also drops redelivered rows.
+    promoter who owns its billing record; `link_path` says which. In the second case `order_id` is
+    null, as are the `order_columns` brought along from the order. Both ways are tried in one join, and
+    the step that prefers the first also drops redelivered rows.
     """
-    ways = [
-        F.when(F.col(link).isNotNull(), record(link_id=link, by_billing=F.lit(by_billing)))
-        for link, by_billing in (("order_id", False), ("promoter_id", True))
-    ]
-    attempts = sources.transactions.where("success").select("*", one_row_each(ways)).drop("order_id", "promoter_id")
-    reached = skew_join(attempts, _routes(sources), ["link_id", "by_billing"])
+    ways = F.array(
+        record(link_id="order_id", by_billing=F.lit(False)), record(link_id="promoter_id", by_billing=F.lit(True))
+    )
+    settled = sources.transactions.where("success")
+    attempts = settled.select("*", F.inline(ways)).drop("order_id", "promoter_id", "success")
+    reached = skew_join(attempts, _routes(sources, order_columns), ["link_id", "by_billing"])
     return (
         first_rows(reached, ["transaction_id"], ["by_billing"], 1)
         .withColumn("link_path", F.when(F.col("by_billing"), "BILLING").otherwise("SUBSCRIPTION"))
@@ -38,13 +41,17 @@ def member_transactions(sources: Sources) -> DataFrame:
     )
 
 
-def _routes(sources: Sources) -> DataFrame:
+def _routes(sources: Sources, order_columns: Sequence[str]) -> DataFrame:
     """The member behind each order and each promoter. Of a user's several positions or accounts, the lowest."""
     accounts = member_accounts(sources).select("customer_id", "user_id")
-    positions = sources.promoters.select("promoter_id", "user_id")
-    first_positions = positions.groupBy("user_id").agg(F.min("promoter_id").alias("promoter_id"))
+    positions = sources.promoters.select("promoter_id", "user_id", F.col("enroll_ts").alias("promoter_since"))
+    first_positions = positions.groupBy("user_id").agg(
+        F.min("promoter_id").alias("promoter_id"), F.min_by("promoter_since", "promoter_id").alias("promoter_since")
+    )
     first_accounts = accounts.groupBy("user_id").agg(F.min("customer_id").alias("customer_id"))
-    orders = sources.orders.select(F.col("order_id").alias("link_id"), F.lit(False).alias("by_billing"), "customer_id")
+    orders = sources.orders.select(
+        F.col("order_id").alias("link_id"), F.lit(False).alias("by_billing"), "customer_id", *order_columns
+    )
     owners = positions.withColumns({"link_id": F.col("promoter_id"), "by_billing": F.lit(True)})
     return union_all(
         [

@@ -102,41 +102,58 @@ def number_rows(
     return numbered.withColumn(size, F.col(size) + F.col(number)) if size else numbered
 
 
-def as_of(probes: DataFrame, events: DataFrame, key: str, order: Sequence[str], **lookups: Running) -> DataFrame:
-    """Give each probe the greatest or least values among the events of its key, up to or after its place.
+class Timelines:
+    """The events of each key, for as-of lookups: the greatest or least value up to, or after, a probe's place.
 
-    Both tables have the `order` columns, the first being a timestamp. An event in the very place of a
-    probe counts as before it. Nearly all keys have a few events, which reach their probes as one small
-    array however many probes there are. Keys with longer timelines are merged with their probes and
-    scanned hour by hour, so probes are never paired with every event.
+    Events and probes both have the `order` columns, the first being a timestamp. An event in the very
+    place of a probe counts as before it. The events of each key are counted first. Nearly all keys
+    have a few, which reach their probes as one small array, however many probes there are. Longer
+    timelines are merged with their probes and scanned hour by hour, so that no probe meets them whole.
     """
-    values = list(dict.fromkeys(lookup.source for lookup in lookups.values()))
-    events = events.select(key, *order, *values)
-    timelines = materialize(
-        first_rows(events, [key], order, SHORT_TIMELINE + 1)
-        .groupBy(key)
-        .agg(F.collect_list(F.struct(F.struct(*order).alias("place"), *values)).alias("_timeline"))
-        .withColumn("_is_long", F.size("_timeline") > SHORT_TIMELINE)
-        .withColumn("_timeline", F.when(~F.col("_is_long"), F.col("_timeline")))
-    )
-    answers = {name: _from_timeline(lookup, F.struct(*order)) for name, lookup in lookups.items()}
-    answered = skew_join(probes, timelines, key, "left").withColumns(answers).drop("_timeline")
-    long_keys = timelines.where("_is_long").select(key)
-    if long_keys.isEmpty():
-        return answered.drop("_is_long")
-
-    answered = materialize(answered)
-    waiting = answered.where("_is_long").select(key, *order, F.struct(*probes.columns).alias("_probe"))
-    merged = union_all([skew_join(events, long_keys, key, "left_semi"), waiting])
-    merged = merged.withColumn("_is_probe", F.col("_probe").isNotNull())
-    scanned = with_running(merged, [key], [*order, "_is_probe"], period_of(order[0], HOUR), **lookups)
-    short = answered.where(~F.col("_is_long").eqNullSafe(True)).drop("_is_long")
-    return short.unionByName(scanned.where("_is_probe").select("_probe.*", *lookups))
-
-
-def _from_timeline(lookup: Running, place: Column) -> Column:
-    def in_reach(event: Column) -> Column:
-        return event["place"] > place if lookup.looks_ahead else event["place"] <= place
-
-    pick = {F.max: F.array_max, F.min: F.array_min}[lookup.aggregate]
-    return pick(F.filter("_timeline", in_reach)[lookup.source])
+
+    def __init__(self, events: DataFrame, key: str, order: Sequence[str], **lookups: Running):
+        self._events, self._key, self._order, self._lookups = events, key, list(order), lookups
+        self._values = list(dict.fromkeys(lookup.source for lookup in lookups.values()))
+        self._array, self._is_long = f"_{key}_timeline", f"_{key}_is_long"
+        long_keys = events.groupBy(key).count().where(F.col("count") > SHORT_TIMELINE)
+        self._long_keys = None if long_keys.isEmpty() else materialize(long_keys.select(key))
+
+    def per_key(self, *facts: Column) -> DataFrame:
+        """One row per key, with any further aggregates of its events, to be joined to probes before `answer`."""
+        entry = F.struct(F.struct(*self._order).alias("place"), *self._values)
+        if self._long_keys is None:
+            return self._events.groupBy(self._key).agg(F.collect_list(entry).alias(self._array), *facts)
+        marked = skew_join(self._events, self._long_keys.withColumn(self._is_long, F.lit(True)), self._key, "left")
+        if_short = F.when(F.col(self._is_long).isNull(), entry)
+        return marked.groupBy(self._key, self._is_long).agg(F.collect_list(if_short).alias(self._array), *facts)
+
+    def answer(self, joined: DataFrame) -> DataFrame:
+        """Add one column per lookup to probes that have been joined with `per_key`."""
+        answers = {name: self._from_array(lookup) for name, lookup in self._lookups.items()}
+        answered = joined.withColumns(answers).drop(self._array)
+        if self._long_keys is None:
+            return answered
+        answered = materialize(answered)
+        scanned = self._by_scan(answered.where(self._is_long).drop(*answers))
+        return answered.where(F.col(self._is_long).isNull()).unionByName(scanned).drop(self._is_long)
+
+    def look_up(self, probes: DataFrame, *facts: Column) -> DataFrame:
+        """Add the lookups, and any further aggregates of their key's events, to probes."""
+        return self.answer(skew_join(probes, self.per_key(*facts), self._key, "left"))
+
+    def _from_array(self, lookup: Running) -> Column:
+        place = F.struct(*self._order)
+
+        def in_reach(event: Column) -> Column:
+            return event["place"] > place if lookup.looks_ahead else event["place"] <= place
+
+        pick = {F.max: F.array_max, F.min: F.array_min}[lookup.aggregate]
+        return pick(F.filter(self._array, in_reach)[lookup.source])
+
+    def _by_scan(self, probes: DataFrame) -> DataFrame:
+        key, order = self._key, self._order
+        events = skew_join(self._events.select(key, *order, *self._values), self._long_keys, key, "left_semi")
+        merged = union_all([events, probes.select(key, *order, F.struct("*").alias("_probe"))])
+        merged = merged.withColumn("_is_probe", F.col("_probe").isNotNull())
+        scanned = with_running(merged, [key], [*order, "_is_probe"], period_of(order[0], HOUR), **self._lookups)
+        return scanned.where("_is_probe").select("_probe.*", *self._lookups)

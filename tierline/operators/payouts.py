@@ -133,7 +133,7 @@ def member_pairs(members: DataFrame, first_halves: DataFrame) -> DataFrame:
     of the first half. The two members are the structs `member1` and `member2`.
     """
     leading = first_rows(members, WINDOW, MEMBER_ORDER, PAIR * len(AWARD_TIERS), rank="member_seq")
-    member = record(user_id="member_user_id", order_id="order_id", service="service", fee_ts="fee_ts", renewal_ts="renewal_ts")
+    member = F.struct(F.col("member_user_id").alias("user_id"), "order_id", "service", "fee_ts", "renewal_ts")
     is_odd = F.col("member_seq") % PAIR == 1
     pairs = (
         leading.groupBy(*WINDOW, F.ceil(F.col("member_seq") / PAIR).cast("int").alias("pair"))
@@ -171,7 +171,7 @@ def claims(pairs: DataFrame, ledger_types: DataFrame, rules: PayoutRules = PAYOU
     earliest_date = F.date_add(date_of("earned_ts"), rules.earliest_payout_days)
     code = F.coalesce("active", F.lit(0))
     payout_types = ledger.type_per_tier(ledger_types, ledger.EARNING, second_half=True)
-    claimed = materialize(
+    claimed = (
         own_pairs(pairs)
         .where(F.col("renewed_members") == PAIR)
         .join(payout_types, "tier", "left")
@@ -206,19 +206,33 @@ def duplicate_claims(all_claims: DataFrame) -> DataFrame:
     )
 
 
-def payable_claims(all_claims: DataFrame, sources: Sources, rules: PayoutRules = PAYOUT_RULES) -> DataFrame:
-    """The sole claims of active sponsors whose renewal came late enough and that were not paid before.
+def with_hold_reason(all_claims: DataFrame, sources: Sources, rules: PayoutRules = PAYOUT_RULES) -> DataFrame:
+    """Add `hold_reason`, the first guard that keeps a claim from being paid; null if it is payable.
 
-    The last test looks at the raw ledger, so a second half that was paid and then reversed is not paid again.
+    The last guard looks at the raw ledger, so a second half that was paid and then reversed is not paid again.
     """
-    is_late_enough = midnight("renewal_date") > plus_days("first_half_ts", rules.earliest_renewal_days)
-    eligible = all_claims.where((F.col("standing") == ACTIVE) & is_late_enough)
-    sole = skew_join(eligible, duplicate_claims(all_claims).select("user_id", "tier"), ["user_id", "tier"], "left_anti")
+    duplicates = duplicate_claims(all_claims).select("user_id", "tier", F.lit(True).alias("is_duplicate"))
+    paid = _paid_claims(all_claims, sources, rules).select("entry_id", F.lit(True).alias("was_paid"))
+    reason = first_match(
+        [
+            (F.col("standing") != ACTIVE, "SPONSOR_INACTIVE"),
+            (F.col("is_duplicate"), "DUPLICATE_CLAIM"),
+            (midnight("renewal_date") <= plus_days("first_half_ts", rules.earliest_renewal_days), "RENEWED_TOO_SOON"),
+            (F.col("was_paid"), "ALREADY_PAID"),
+        ]
+    )
+    return (
+        skew_join(all_claims, duplicates, ["user_id", "tier"], "left")
+        .join(paid, "entry_id", "left")
+        .select(*all_claims.columns, reason.alias("hold_reason"))
+    )
+
 
+def _paid_claims(all_claims: DataFrame, sources: Sources, rules: PayoutRules) -> DataFrame:
     payout_types = ledger.type_per_tier(sources.ledger_types, ledger.EARNING, second_half=True)
     payouts = sources.ledger.join(payout_types, "type_code", "left_semi")
     paid = skew_join(payouts, sources.promoters.select("promoter_id", "user_id"), "promoter_id").select(
         "user_id", F.col("type_code").alias("payout_type_code"), "amount", date_of("earned_ts").alias("paid_date")
     )
     settles = calendar_days("first_half_ts", "paid_date").between(*rules.already_paid_days)
-    return skew_join(sole, paid.distinct(), ["user_id", "payout_type_code", "amount"], "left_anti", settles)
+    return skew_join(all_claims, paid.distinct(), ["user_id", "payout_type_code", "amount"], "left_semi", settles)

@@ -32,7 +32,8 @@ def with_standing_entries(awards: DataFrame, linked_entries: DataFrame, sources:
         F.col("promoter_id").alias("sponsor_id"), "tier", ledger.half_of_entry().alias("half"), "earned_ts", "entry_id"
     )
     earned = F.col("earned_ts")
-    in_span = (F.col("is_first_cycle") | (earned >= F.col("cycle_start"))) & ~is_true(earned >= F.col("next_cycle_start"))
+    has_begun = F.col("is_first_cycle") | (earned >= F.col("cycle_start"))
+    in_span = has_begun & ~is_true(earned >= F.col("next_cycle_start"))
     matches = (
         skew_join(entries, spans, AWARDED_HALF, where=in_span)
         .groupBy("commission_id")

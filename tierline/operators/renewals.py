@@ -86,13 +86,29 @@ def with_order_renewal(rows: DataFrame, good: DataFrame, rules: BonusRules = BON
     return with_renewal(skew_join(rows, first_two_payments(good), "order_id", "left"), rules)
 
 
-def with_linked_renewal(trackings: DataFrame, good: DataFrame, rules: BonusRules = BONUS_RULES) -> DataFrame:
-    """Judge trackings by the two payments stored on them. One that is no longer good keeps only its id."""
-    for slot in SLOTS:
-        link = f"{slot}_payment_id"
-        times = good.select(F.col("payment_id").alias(link), F.col("payment_ts").alias(f"{slot}_payment_ts"))
-        trackings = skew_join(trackings, times, link, "left")
-    return with_renewal(trackings, rules)
+def linked_payment_times(trackings: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per `tracking_id`, the times of those of its two stored payments that are still good."""
+    links = trackings.select("tracking_id", F.posexplode(F.array(*PAYMENT_LINKS)).alias("position", "payment_id"))
+    return (
+        skew_join(good_deliveries(payments), links, "payment_id")
+        .groupBy("tracking_id")
+        .agg(
+            *(
+                F.max(F.when(F.col("position") == position, F.col("payment_ts"))).alias(f"{slot}_payment_ts")
+                for position, slot in enumerate(SLOTS)
+            )
+        )
+    )
+
+
+def with_linked_renewal(rows: DataFrame, times: DataFrame, rules: BonusRules = BONUS_RULES) -> DataFrame:
+    """Judge trackings by their `linked_payment_times`. A payment that is no longer good keeps only its id."""
+    return with_renewal(rows.join(times, "tracking_id", "left"), rules)
+
+
+def with_order_time(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add each row's `order_ts`; null for an unknown order."""
+    return skew_join(rows, orders.select("order_id", "order_ts"), "order_id", "left")
 
 
 def order_renewals(orders: DataFrame, payments: DataFrame, rules: BonusRules = BONUS_RULES) -> DataFrame:

@@ -35,7 +35,8 @@ def static_tiers(sources: Sources, rules: LegacyRules = LEGACY_RULES) -> DataFra
     orders = sources.orders.where(is_active_order() & ~F.col("product_code").isin(list(rules.static_excluded_products)))
     return (
         skew_join(orders, recruit_accounts(sources, sponsor_cycles(windows, *BOUNDARIES)), "customer_id")
-        .select(*CYCLE, "candidate_key", "candidate_type", "customer_id", "user_id", "order_id", tier.alias("tier"), *BOUNDARIES)
+        .withColumn("tier", tier)
+        .select(*CYCLE, "candidate_key", "candidate_type", "customer_id", "user_id", "order_id", "tier", *BOUNDARIES)
         .dropna(subset="tier")
     )
 

@@ -8,18 +8,14 @@ from pyspark.sql import functions as F
 from tierline.functions.text import contains, equals, folded
 from tierline.operators.joins import skew_join
 
-VOUCHER_COLUMNS = ("guest_pass", "token", "token_type", "coupon_used", "coupon_type")
-
 # How the gateways' free-text id shows a guest pass or a token.
 GUEST_PASS_MARK = " - CODE: "
 TOKEN_MARK = "Token: "
 BARE_TOKEN_LENGTH = 7
 
 
-def with_vouchers(
-    transactions: DataFrame, orders: DataFrame, promotions: DataFrame, order_column: str = "order_id"
-) -> DataFrame:
-    """Add `VOUCHER_COLUMNS`, from each transaction's `external_id` and the coupon of the order that it names."""
+def with_passes_and_tokens(transactions: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Add the `guest_pass` and `token` found in `external_id`, and the `token_type`: the campaign that issued it."""
     external_id = F.col("external_id")
     is_token = contains(external_id, TOKEN_MARK) | (F.length(F.rtrim(external_id)) == BARE_TOKEN_LENGTH)
     parsed = transactions.withColumns(
@@ -28,27 +24,34 @@ def with_vouchers(
             "token": F.when(is_token, F.regexp_replace(external_id, f"(?i){re.escape(TOKEN_MARK)}", "")),
         }
     )
-    tokens = _with_listing(parsed, "token", promotions, "TOKEN").withColumn("token_type", F.col("listing.name"))
-    coupons = _with_listing(orders.dropna(subset="coupon_code"), "coupon_code", promotions, "COUPON").select(
-        F.col("order_id").alias(order_column),
+    listed = _with_listing(parsed, "token", promotions, "TOKEN")
+    return listed.select(*parsed.columns, F.col("listing.name").alias("token_type"))
+
+
+def with_coupons(rows: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Replace `coupon_code` by `coupon_used`, spelt as issued where known, and the `coupon_type`: its campaign."""
+    return _with_listing(rows, "coupon_code", promotions, "COUPON").select(
+        *(name for name in rows.columns if name != "coupon_code"),
         F.coalesce("listing.spelling", "coupon_code").alias("coupon_used"),
         F.col("listing.name").alias("coupon_type"),
     )
-    return skew_join(tokens, coupons, order_column, "left").select(*transactions.columns, *VOUCHER_COLUMNS)
 
 
-def _with_listing(rows: DataFrame, code: str, promotions: DataFrame, promo_type: str) -> DataFrame:
-    """Add where a code is first listed, by the lowest campaign of a type: that campaign's name and its spelling."""
+def vouchers_used(transactions: DataFrame, orders: DataFrame, promotions: DataFrame) -> DataFrame:
+    """One row per card transaction, successful or not: its guest pass, its token and the coupon of its order."""
+    distinct = transactions.select("transaction_id", "order_id", "external_id").distinct()
+    coupons = with_coupons(orders.select("order_id", "coupon_code").where(F.col("coupon_code").isNotNull()), promotions)
+    return skew_join(with_passes_and_tokens(distinct, promotions), coupons, "order_id", "left").drop(
+        "order_id", "external_id"
+    )
 
-    def keyed(table: DataFrame, text: str) -> DataFrame:
-        return table.withColumns({"voucher_hash": F.xxhash64(folded(text)), "voucher": folded(text)})
 
-    listed = promotions.where(equals("promo_type", promo_type)).select(
-        "promotion_id", "name", F.posexplode("voucher_codes").alias("position", "spelling")
-    )
+def _with_listing(rows: DataFrame, code: str, promotions: DataFrame, promo_type: str) -> DataFrame:
+    """Add where a code is first listed, by the lowest campaign of a type: that campaign's name and its spelling."""
     first_listings = (
-        keyed(listed, "spelling")
-        .groupBy("voucher_hash", "voucher")
+        promotions.where(equals("promo_type", promo_type))
+        .select("promotion_id", "name", F.posexplode("voucher_codes").alias("position", "spelling"))
+        .groupBy(folded("spelling").alias("voucher"))
         .agg(F.min(F.struct("promotion_id", "position", "name", "spelling")).alias("listing"))
     )
-    return skew_join(keyed(rows, code), first_listings, ["voucher_hash", "voucher"], "left")
+    return skew_join(rows.withColumn("voucher", folded(code)), first_listings, "voucher", "left")

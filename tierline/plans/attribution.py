@@ -1,31 +1,26 @@
 """The job that publishes every member's card transaction with what it paid for."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tierline.operators.attribution import OrderBook, attribute, with_order_flags
-from tierline.operators.members import member_transactions
-from tierline.operators.vouchers import with_vouchers
+from tierline.operators.attribution import ORDER_FLAGS, attribute, with_order_flags
+from tierline.operators.vouchers import with_coupons, with_passes_and_tokens
 from tierline.sources.store import publishing
 from tierline.sources.tables import Sources
 
 ATTRIBUTED = "attributed_transactions"
+PUBLISHED_COLUMNS = (
+    *("transaction_id", "user_id", "customer_id", "type_name", "created_ts", "amount", "order_id", "service"),
+    *(*ORDER_FLAGS, "guest_pass", "token", "token_type", "coupon_used", "coupon_type"),
+)
 
 
-def attributed_transactions(sources: Sources, *carried: str) -> DataFrame:
-    """Member transactions with their order, service and order flags, and the `carried` columns of the feed."""
-    needed = ("transaction_id", "type_name", "order_id", "promoter_id", "created_ts", "amount", "success")
-    narrow = sources.replacing(card_transactions=sources.transactions.select(*needed, *carried))
-    return with_order_flags(attribute(member_transactions(narrow).drop("success"), OrderBook.of(sources)), sources)
+def attributed_transactions(sources: Sources) -> DataFrame:
+    """Member transactions with their order, service and order flags."""
+    return with_order_flags(attribute(sources), sources)
 
 
 def publish_attribution(sources: Sources, location: str) -> DataFrame:
-    """Replace the attributed table, and return it. Transactions left without order or service are kept.
-
-    The coupon is that of the order which the transaction names itself, not of the attributed one.
-    """
-    feed = sources.transactions.withColumn("named_order_id", F.col("order_id"))
-    attributed = attributed_transactions(sources.replacing(card_transactions=feed), "named_order_id", "external_id")
+    """Replace the attributed table, and return it. Transactions left without order or service are kept."""
+    paid_with = with_passes_and_tokens(attributed_transactions(sources), sources.promotions)
     with publishing(sources.spark, location) as draft:
-        draft.replace(ATTRIBUTED, with_vouchers(attributed, sources.orders, sources.promotions, "named_order_id"))
-    return draft.table(ATTRIBUTED)
+        return draft.replace(ATTRIBUTED, with_coupons(paid_with, sources.promotions).select(*PUBLISHED_COLUMNS))

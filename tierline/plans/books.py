@@ -37,7 +37,13 @@ def post(draft: Draft, journal: str, entries: DataFrame, key: list[str]) -> Data
     Entries are earnings that reverse nothing, unless they say otherwise. They are returned with their ids.
     """
     posted = draft.append(journal, with_unused_ids(entries, draft.table(LEDGER), key))
-    implied = {"paid": F.lit(False), "kind": F.lit(EARNING), "created_ts": F.col("earned_ts"), "reverses_id": F.lit(UNLINKED)}
+    implied = {
+        "paid": F.lit(False),
+        "kind": F.lit(EARNING),
+        "created_ts": F.col("earned_ts"),
+        "reverses_id": F.lit(UNLINKED),
+    }
     values = implied | {name: F.col(name) for name in posted.columns}
-    draft.append(LEDGER, posted.select(*(values[each.name].cast(each.dataType).alias(each.name) for each in SCHEMAS[LEDGER])))
+    typed = [values[field.name].cast(field.dataType).alias(field.name) for field in SCHEMAS[LEDGER]]
+    draft.append(LEDGER, posted.select(*typed))
     return posted

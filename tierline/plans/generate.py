@@ -9,9 +9,9 @@ from tierline.functions.times import moment
 from tierline.operators.awards import AWARD_KEY, award_details
 from tierline.operators.campaigns import Campaign, find_campaign
 from tierline.operators.joins import absent_from
-from tierline.operators.renewals import good_payments
 from tierline.plans.state import AWARDS, DETAILS, TRACKINGS, in_scope
 from tierline.rules import BONUS_RULES, BonusRules
+from tierline.sources.scratch import scratch_scope
 from tierline.sources.store import Draft, Snapshot, publishing
 from tierline.sources.tables import Sources
 
@@ -31,17 +31,16 @@ def generate_awards(
     Nothing is changed or withdrawn, so a second run adds nothing.
     """
     chosen = None if campaign is None else find_campaign(sources.promotions, campaign)
-    with publishing(sources.spark, state_location) as draft:
+    with publishing(sources.spark, state_location) as draft, scratch_scope(sources.spark):
         judged = in_scope(draft.table(TRACKINGS) if trackings is None else trackings, chosen, sponsors)
-        grant_awards(draft, judged, sources.orders, good_payments(sources.payments), run_time, chosen, sponsors, rules)
+        grant_awards(draft, judged, sources, run_time, chosen, sponsors, rules)
     return draft
 
 
 def grant_awards(
     draft: Draft,
     trackings: DataFrame,
-    orders: DataFrame,
-    good: DataFrame,
+    sources: Sources,
     run_time: datetime,
     campaign: Campaign | None,
     sponsors: DataFrame | None,
@@ -53,8 +52,9 @@ def grant_awards(
     """
     stored_details = in_scope(draft.get(DETAILS), campaign, sponsors)
     stored_awards = in_scope(draft.get(AWARDS), campaign, sponsors)
-    due = award_details(trackings, stored_details, orders, good, rules).withColumn("created_at", moment(run_time))
-    details = draft.append(DETAILS, absent_from(due, stored_details, ["commission_id", "tracking_id"]))
+    due = award_details(trackings, stored_details, sources.orders, sources.payments, rules)
+    missing = absent_from(due, stored_details, ["commission_id", "tracking_id"])
+    details = draft.append(DETAILS, missing.withColumn("created_at", moment(run_time)))
     headers = details.select("commission_id", *AWARD_KEY, "created_at").distinct()
     unposted = headers.withColumn("ledger_entry_id", F.lit(None).cast("long"))
     return {DETAILS: details, AWARDS: draft.append(AWARDS, absent_from(unposted, stored_awards, "commission_id"))}

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.errors import BadSource
+from tierline.functions.columns import record
 from tierline.operators.constraints import Constraints, dangling
-from tierline.operators.joins import union_all
+from tierline.operators.joins import constant_rows, union_all
 from tierline.session import in_parallel
 from tierline.sources.schemas import SCHEMAS, foreign_keys, id_column
 from tierline.sources.store import Draft, Snapshot, publishing
@@ -66,8 +67,9 @@ def _orphans(landed: Snapshot) -> DataFrame:
 
 
 def _summary(rows_read: Sequence[int], rows_written: Sequence[int], orphans: DataFrame) -> DataFrame:
-    counts = orphans.sparkSession.createDataFrame(
-        zip(INGESTED_TABLES, rows_read, rows_written, strict=True), "table_name string, rows_read long, rows_written long"
+    counts = (
+        record(table_name=F.lit(name), rows_read=F.lit(read).cast("long"), rows_written=F.lit(written).cast("long"))
+        for name, read, written in zip(INGESTED_TABLES, rows_read, rows_written, strict=True)
     )
     orphaned = orphans.groupBy("table_name").agg(F.count_distinct("row_id").alias("orphan_rows"))
-    return counts.coalesce(1).join(orphaned, "table_name", "left").fillna({"orphan_rows": 0})
+    return constant_rows(orphans.sparkSession, counts).join(orphaned, "table_name", "left").fillna({"orphan_rows": 0})

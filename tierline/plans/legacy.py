@@ -90,7 +90,8 @@ def _resume(draft: Draft, sources: Sources, rules: LegacyRules) -> Sources:
     books, earlier = open_books(draft, sources), draft.get(LEGACY_POSTINGS)
     if earlier is None:
         return books
-    return books.replacing(promoters=materialize(legacy.advance_windows(sources.promoters, earlier, rules).drop("advanced")))
+    moved = legacy.advance_windows(sources.promoters, earlier, rules).drop("advanced")
+    return books.replacing(promoters=materialize(moved))
 
 
 def _post_and_advance(draft: Draft, sources: Sources, due: DataFrame, rules: LegacyRules) -> DataFrame:
@@ -116,7 +117,8 @@ def _next_postings(
     At most two members of a window don't count, so its first five tell when it holds exactly two.
     """
     members = legacy.window_members(sponsors, candidates, rules)
-    deciding = first_rows(members, ["sponsor_id", "window_name"], ["joined_ts", "is_recruit", "qualifier_id"], 2 * PAIR + 1)
+    arrival = ["joined_ts", "is_recruit", "qualifier_id"]
+    deciding = first_rows(members, ["sponsor_id", "window_name"], arrival, 2 * PAIR + 1)
     progress = sponsors.select(F.col("promoter_id").alias("sponsor_id"), "last_posting_ts")
     is_pending = F.col("last_posting_ts").isNull() | (F.col("run_ts") > F.col("last_posting_ts"))
     pending = skew_join(calls, progress, "sponsor_id", "left_semi", is_pending).distinct()

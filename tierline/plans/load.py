@@ -16,15 +16,15 @@ from tierline.functions.columns import stable_id
 from tierline.functions.times import moment
 from tierline.operators.campaigns import Campaign, find_campaign
 from tierline.operators.candidates import candidate_orders, judged_candidates, participants, sponsor_cycles
-from tierline.operators.history import CANDIDATE_KEY, TRACKING_KEY, merge_run, transitions
+from tierline.operators.history import merge_run, transitions
 from tierline.operators.joins import absent_from, restrict, skew_join
 from tierline.operators.renewals import PAYMENT_LINKS, first_two_payments, good_payments
 from tierline.operators.tiers import classify
 from tierline.plans.generate import grant_awards
 from tierline.plans.state import CANDIDATES, CONSTRAINTS, TRACKINGS, TRANSITIONS, in_scope, require_consistent
 from tierline.rules import BONUS_RULES, BonusRules
-from tierline.session import in_parallel
-from tierline.sources.scratch import materialize
+from tierline.session import background
+from tierline.sources.scratch import materialize, scratch_scope
 from tierline.sources.store import Draft, Snapshot, publishing
 from tierline.sources.tables import Sources
 
@@ -123,26 +123,26 @@ class LoadRun:
             raise StaleRun(f"{self.campaign.code} has been loaded at {last_run}, which is after {self.run_time}")
 
         cycles = restrict(sponsor_cycles(self.sources.promoters), self.sponsors, "sponsor_id")
-        found = judged_candidates(self.sources, cycles, self.campaign.excluded_products, self.rules)
-        written = {CANDIDATES: self._merge(draft, CANDIDATES, found, CANDIDATE_KEY, cycles)}
-        if through >= Step.TRACKINGS:
-            seen = written[CANDIDATES].where(F.col("is_current") & (F.col("last_seen_at") == moment(self.run_time)))
-            good = self._good_payments(written[CANDIDATES])
-            trackings = self._merge(draft, TRACKINGS, tracked(seen, good, self.rules), TRACKING_KEY, cycles)
-            written[TRACKINGS] = trackings
-            followers = [lambda: self._log_transitions(draft, trackings)]
+        with scratch_scope(draft.spark), background(draft.spark) as meanwhile:
+            found = judged_candidates(self.sources, cycles, self.campaign.excluded_products, self.rules)
+            candidates = self._merge(draft, CANDIDATES, found, cycles)
+            meanwhile(require_consistent, CANDIDATES, candidates, draft, self.sources)
+            if through >= Step.TRACKINGS:
+                trackings = self._merge(draft, TRACKINGS, self._track(candidates), cycles)
+                meanwhile(require_consistent, TRACKINGS, trackings, draft, self.sources)
+                meanwhile(self._log_transitions, draft, trackings)
             if through >= Step.AWARDS:
-                followers.append(lambda: self._grant_awards(draft, trackings, good))
-            for added in in_parallel(draft.spark, followers):
-                written |= added
-        require_consistent(written, draft, self.sources)
+                scope = (self.campaign, self.sponsors)
+                granted = grant_awards(draft, trackings, self.sources, self.run_time, *scope, self.rules)
+                for name, added in granted.items():
+                    meanwhile(require_consistent, name, added, draft, self.sources)
         _note(draft, LAST_RUN, self.campaign, self.run_time)
 
-    def _merge(self, draft: Draft, name: str, found: DataFrame, key: tuple[str, ...], cycles: DataFrame) -> DataFrame:
+    def _merge(self, draft: Draft, name: str, found: DataFrame, cycles: DataFrame) -> DataFrame:
         """Merge found rows into a stored table and return the scope's rows, retired ones included."""
         row_id, stored = CONSTRAINTS[name].row_id, draft.get(name)
         of_campaign = found.select(F.lit(self.campaign.promotion_id).cast("long").alias("promotion_id"), "*")
-        identified = of_campaign.select(stable_id(*key).alias(row_id), "*")
+        identified = of_campaign.select(stable_id(*CONSTRAINTS[name].natural_key).alias(row_id), "*")
         merged = merge_run(in_scope(stored, self.campaign, self.sponsors), identified, cycles, row_id, self.run_time)
         if self.sponsors is not None:
             return draft.upsert(name, merged, key=[row_id])
@@ -150,19 +150,17 @@ class LoadRun:
             merged = merged.unionByName(stored.where(F.col("promotion_id") != self.campaign.promotion_id))
         return in_scope(draft.replace(name, merged), self.campaign, None)
 
-    def _good_payments(self, candidates: DataFrame) -> DataFrame:
-        """Good payments; a run for some sponsors drops those of other orders before it removes repeats."""
-        return good_payments(restrict(self.sources.payments, None if self.sponsors is None else candidates, "order_id"))
+    def _track(self, candidates: DataFrame) -> DataFrame:
+        """Track the candidates that this run saw. A run for some sponsors first drops other orders' payments."""
+        seen = candidates.where(F.col("is_current") & (F.col("last_seen_at") == moment(self.run_time)))
+        payments = restrict(self.sources.payments, None if self.sponsors is None else seen, "order_id")
+        return tracked(seen, good_payments(payments), self.rules)
 
-    def _log_transitions(self, draft: Draft, trackings: DataFrame) -> dict[str, DataFrame]:
+    def _log_transitions(self, draft: Draft, trackings: DataFrame) -> None:
         log = draft.get(TRANSITIONS)
         logged = None if log is None else log.where(F.col("created_at") == moment(self.run_time))
         unlogged = absent_from(transitions(trackings, self.run_time), logged, "transition_id")
-        return {TRANSITIONS: draft.append(TRANSITIONS, unlogged)}
-
-    def _grant_awards(self, draft: Draft, trackings: DataFrame, good: DataFrame) -> dict[str, DataFrame]:
-        orders = self.sources.orders
-        return grant_awards(draft, trackings, orders, good, self.run_time, self.campaign, self.sponsors, self.rules)
+        require_consistent(TRANSITIONS, draft.append(TRANSITIONS, unlogged), draft, self.sources)
 
 
 def _noted(state: Snapshot, note: str, campaign: Campaign) -> datetime | None:

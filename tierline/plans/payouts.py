@@ -11,15 +11,13 @@ from tierline.functions.money import total
 from tierline.functions.text import full_name
 from tierline.functions.times import calendar_days
 from tierline.operators import fees, payouts
-from tierline.operators.joins import skew_join, union_all
 from tierline.operators.ledger import net_bonuses
 from tierline.rules import PAIR, PAYOUT_RULES, PayoutRules
 from tierline.session import in_parallel
 from tierline.sources.scratch import materialize
 from tierline.sources.tables import Sources
 
-# How far an open first half has come, and the upper limits of its age in days.
-STAGES = ("NO_PAIR", "NOT_RENEWED", "HELD", "PAYABLE")
+# Upper limits of an open first half's age in days.
 AGE_BANDS = {60: "up to 60", 90: "61-90", 180: "91-180"}
 OLDEST_BAND = "over 180"
 
@@ -71,20 +69,33 @@ class SecondHalves:
     @cached_property
     def claims(self) -> DataFrame:
         """The first halves whose own pair has renewed, before the final guards."""
-        return payouts.claims(self._pairs, self._sources.ledger_types, self._rules)
+        return materialize(payouts.claims(self._pairs, self._sources.ledger_types, self._rules))
 
     def duplicates(self) -> DataFrame:
         """The sponsors and tiers that are held back for having several claims."""
         names = self._sources.users.select("user_id", "user_name")
         return payouts.duplicate_claims(self.claims).join(names, "user_id")
 
+    @cached_property
+    def _guarded_claims(self) -> DataFrame:
+        return payouts.with_hold_reason(self.claims, self._sources, self._rules)
+
+    def held(self) -> DataFrame:
+        """The claims that are not paid, each with the reason and a link to the sponsor's payment page."""
+        link = F.concat(F.lit(self._rules.payment_page), F.coalesce("user_name", F.lit("")))
+        return (
+            self._guarded_claims.where(F.col("hold_reason").isNotNull())
+            .join(self._sources.users, "user_id")
+            .select("entry_id", "user_id", "user_name", "tier", "amount", "hold_reason", link.alias("payment_link"))
+        )
+
     def payout_list(self) -> DataFrame:
         """The claims to pay, newest first."""
         rule = F.when(F.col("is_standard"), "Normal").otherwise(
             f"Promotion / Outside {self._rules.standard_window_days} days"
         )
         return (
-            payouts.payable_claims(self.claims, self._sources, self._rules)
+            self._guarded_claims.where(F.col("hold_reason").isNull())
             .join(self._sources.users, "user_id")
             .select(
                 *("entry_id", "user_id", full_name("first_name", "last_name").alias("sponsor_name"), "user_name"),
@@ -97,18 +108,20 @@ class SecondHalves:
 
     def liability(self) -> DataFrame:
         """What the open first halves may still cost, by tier, by how far they have come and by age."""
-        reached = [
-            payouts.own_pairs(self._pairs).where(F.col("members") == PAIR),
-            self.claims,
-            payouts.payable_claims(self.claims, self._sources, self._rules),
-        ]
-        marks = union_all(rows.select("entry_id", F.lit(step).alias("step")) for step, rows in enumerate(reached, 1))
-        progress = marks.groupBy("entry_id").agg(F.max("step").alias("step"))
-        stage = F.get(F.lit(list(STAGES)), F.coalesce("step", F.lit(0)))
+        pairs = payouts.own_pairs(self._pairs).select("entry_id", "members")
+        claims = self._guarded_claims.select("entry_id", F.col("hold_reason").isNull().alias("is_payable"))
+        stage = first_match(
+            [
+                (F.col("is_payable"), "PAYABLE"),
+                (~F.col("is_payable"), "HELD"),
+                (F.col("members") == PAIR, "NOT_RENEWED"),
+            ]
+        ).otherwise("NO_PAIR")
         age = calendar_days("earned_ts", F.lit(self._today))
         age_band = first_match((age <= limit, band) for limit, band in AGE_BANDS.items()).otherwise(OLDEST_BAND)
         return (
-            self.first_halves.join(progress, "entry_id", "left")
+            self.first_halves.join(pairs, "entry_id", "left")
+            .join(claims, "entry_id", "left")
             .groupBy("tier", stage.alias("stage"), age_band.alias("age_band"))
             .agg(
                 F.count("*").alias("entries"),

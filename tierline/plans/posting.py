@@ -49,15 +49,19 @@ def post_awards(
             plus_days(now, rules.payment_delay_days).alias("payment_ts"),
         )
         posted = post(draft, AWARD_POSTINGS, entries, ["commission_id"]).select("commission_id", "entry_id")
-        settled = waiting.join(posted, "commission_id", "left").withColumn("ledger_entry_id", F.coalesce("paid_by", "entry_id"))
+        settled = waiting.join(posted, "commission_id", "left")
+        settled = settled.withColumn("ledger_entry_id", F.coalesce("paid_by", "entry_id"))
         draft.upsert(AWARDS, settled.dropna(subset="ledger_entry_id").select(*stored.columns), key=["commission_id"])
     outcome = first_match([(F.col("entry_id").isNotNull(), "POSTED"), (F.col("paid_by").isNotNull(), "LINKED")])
     return settled.select(
-        "commission_id", *AWARD_KEY, "ledger_entry_id", "type_code", "amount", outcome.otherwise("NO_RATE").alias("outcome")
+        *("commission_id", *AWARD_KEY, "ledger_entry_id", "type_code", "amount"),
+        outcome.otherwise("NO_RATE").alias("outcome"),
     )
 
 
-def reverse_cancelled(sources: Sources, location: str, run_time: datetime, rules: LegacyRules = LEGACY_RULES) -> DataFrame:
+def reverse_cancelled(
+    sources: Sources, location: str, run_time: datetime, rules: LegacyRules = LEGACY_RULES
+) -> DataFrame:
     """Post a linked reversal for each bonus that cancellations have forfeited, and return the reversals.
 
     A reversed bonus no longer stands, so a second run finds nothing to do. A tier without an active

@@ -24,8 +24,10 @@ from tierline.operators.renewals import (
     PAYMENT_COLUMNS,
     RENEWAL_COLUMNS,
     good_payments,
+    linked_payment_times,
     with_linked_renewal,
     with_order_renewal,
+    with_order_time,
     with_payment_totals,
 )
 from tierline.operators.tiers import BOUNDARIES, classify
@@ -78,13 +80,13 @@ def award_audit(
 ) -> DataFrame:
     """Every award of the campaign in force, with its evidence and whether each renewal still holds."""
     campaign = campaign_in_force(sources.promotions, report_time)
-    evidence = award_evidence(Snapshot(sources.spark, state_location), campaign, sponsors)
+    evidence = _judged_evidence(sources, Snapshot(sources.spark, state_location), campaign, sponsors, rules)
     verdict = first_match(
         [(F.col("half") == FIRST, "USED_FOR_FIRST_HALF"), (F.col("has_renewal"), "USED_FOR_SECOND_HALF")]
     ).otherwise("SECOND_HALF_DETAIL_WITHOUT_VALID_RENEWAL")
     return (
-        _with_present_renewal(evidence, sources, rules)
-        .withColumns({"granted_ts": F.when(F.col("half") == SECOND, F.col("renewal_ts")), "audit_status": verdict})
+        evidence.withColumn("granted_ts", F.when(F.col("half") == SECOND, F.col("renewal_ts")))
+        .withColumn("audit_status", verdict)
         .select(*AUDIT_REPORT_COLUMNS)
         .orderBy(*CYCLE, "award_tier", "half", "tier", "order_ts", "order_id", "candidate_key")
     )
@@ -92,21 +94,22 @@ def award_audit(
 
 def renewed_first_tier(sources: Sources, state_location: str, rules: BonusRules = BONUS_RULES) -> DataFrame:
     """The regular first-tier participants who renewed, in all campaigns, under their sponsor's user name."""
-    evidence = award_evidence(Snapshot(sources.spark, state_location))
-    first_tier = evidence.where((F.col("half") == FIRST) & (F.col("tier") == TIER1))
+    evidence = _judged_evidence(sources, Snapshot(sources.spark, state_location), None, None, rules)
+    renewed = evidence.where((F.col("half") == FIRST) & (F.col("tier") == TIER1) & F.col("has_renewal"))
     names = skew_join(sources.promoters, sources.users, "user_id").select(
         F.col("promoter_id").alias("sponsor_id"), F.col("user_name").alias("sponsor_user_name")
     )
-    renewed = _with_present_renewal(first_tier, sources, rules).where("has_renewal")
     listed = skew_join(renewed, names, "sponsor_id")
     return listed.select("sponsor_user_name", *CYCLE, "candidate_key", "order_id", "order_ts", *RENEWAL_COLUMNS).drop(
         "has_renewal"
     )
 
 
-def _with_present_renewal(trackings: DataFrame, sources: Sources, rules: BonusRules) -> DataFrame:
-    dated = skew_join(trackings, sources.orders.select("order_id", "order_ts"), "order_id", "left")
-    return with_linked_renewal(dated, good_payments(sources.payments), rules)
+def _judged_evidence(
+    sources: Sources, state: Snapshot, campaign: Campaign | None, sponsors: DataFrame | None, rules: BonusRules
+) -> DataFrame:
+    times = linked_payment_times(in_scope(state.table(TRACKINGS), campaign, sponsors), sources.payments)
+    return with_linked_renewal(with_order_time(award_evidence(state, campaign, sponsors), sources.orders), times, rules)
 
 
 class StatusScreen:
@@ -132,9 +135,9 @@ class StatusScreen:
 
     def statuses(self) -> DataFrame:
         """`rows`, judged by the orders and payments as they are now."""
-        good = good_payments(self._sources.payments)
-        paid = with_payment_totals(with_linked_renewal(self.rows(), good, self._rules), good)
-        return screen.with_status(paid, self._today)
+        payments = self._sources.payments
+        judged = with_linked_renewal(self.rows(), linked_payment_times(self._stored[TRACKINGS], payments), self._rules)
+        return screen.with_status(with_payment_totals(judged, good_payments(payments)), self._today)
 
     def report(self, all_columns: bool = False) -> DataFrame:
         """The sorted screen: what a sponsor sees or, with `all_columns`, what support staff need to trace it."""

@@ -1,8 +1,5 @@
 """The five tables that the bonus jobs keep between runs, and the rules that they must obey."""
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +9,6 @@ from tierline.operators.constraints import Constraints, require_clean
 from tierline.operators.history import CANDIDATE_KEY, TRACKING_KEY
 from tierline.operators.joins import restrict
 from tierline.rules import AWARD_TIERS, CANDIDATE_TYPES, CHANGE_TYPES, HALVES, TIER_LABELS
-from tierline.session import in_parallel
 from tierline.sources.store import Snapshot
 from tierline.sources.tables import Sources
 
@@ -74,11 +70,10 @@ def in_scope(rows: DataFrame | None, campaign: Campaign | None, sponsors: DataFr
     return restrict(rows, sponsors, "sponsor_id")
 
 
-def require_consistent(written: Mapping[str, DataFrame], state: Snapshot, sources: Sources) -> None:
-    """Raise `BrokenConstraint` if rows that were just written to the state break a rule."""
+def require_consistent(name: str, written: DataFrame, state: Snapshot, sources: Sources) -> None:
+    """Raise `BrokenConstraint` if rows that were just written to a state table break one of its rules."""
 
-    def open_table(name: str) -> DataFrame:
-        return state.table(name) if name in CONSTRAINTS else sources.table(name)
+    def open_table(other: str) -> DataFrame:
+        return state.table(other) if other in CONSTRAINTS else sources.table(other)
 
-    checks = [partial(require_clean, name, rows, CONSTRAINTS[name], open_table) for name, rows in written.items()]
-    in_parallel(state.spark, checks)
+    require_clean(name, written, CONSTRAINTS[name], open_table)

@@ -99,7 +99,8 @@ def _sides(
 ) -> tuple[Side, Side]:
     chosen = find_campaign(sources.promotions, campaign)
     state = Snapshot(sources.spark, state_location)
-    stored = Side(*(in_scope(state.table(name), chosen, sponsors).where("is_current") for name in (CANDIDATES, TRACKINGS)))
+    current = (state.table(name).where("is_current") for name in (CANDIDATES, TRACKINGS))
+    stored = Side(*(in_scope(rows, chosen, sponsors) for rows in current))
     cycles = restrict(sponsor_cycles(sources.promoters), sponsors, "sponsor_id")
     candidates = materialize(judged_candidates(sources, cycles, chosen.excluded_products, rules))
     return Side(candidates, tracked(candidates, good_payments(sources.payments), rules)), stored

@@ -4,53 +4,49 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.operators import attribution, members
-from tierline.operators.attribution import ORDER_FLAGS, OrderBook
-from tierline.operators.vouchers import VOUCHER_COLUMNS, with_vouchers
+from tierline.operators import members
+from tierline.operators.attribution import ORDER_FLAGS, attribute, link_by_history, link_by_type, link_enrollments
+from tierline.operators.vouchers import vouchers_used
 from tierline.plans.attribution import publish_attribution
 from tierline.sources.scratch import scratch_location
 from tierline.sources.tables import Sources
 
-_MEMBER_CHARGE = ("user_id", "customer_id", "promoter_id", "order_id", "type_name", "created_ts")
 
-
-def _attributed_until(spark: SparkSession, extract: str, last_step: Callable) -> DataFrame:
-    sources = Sources.from_folder(spark, extract)
-    charges = members.member_transactions(sources).select("transaction_id", *_MEMBER_CHARGE)
-    return attribution.attribute(charges, OrderBook.of(sources), last_step).select("transaction_id", "order_id", "service")
+def _attributed_by(spark: SparkSession, extract: str, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return attribute(Sources.from_folder(spark, extract), steps).select("transaction_id", "order_id", "service")
 
 
 def member_transactions(spark: SparkSession, extract: str) -> DataFrame:
     """Each successful card transaction with the member whom it reaches, by subscription or by billing record."""
     reached = members.member_transactions(Sources.from_folder(spark, extract))
-    return reached.select("transaction_id", "link_path", *_MEMBER_CHARGE, "amount", "description")
+    member = ("link_path", "user_id", "customer_id", "promoter_id", "order_id")
+    return reached.select("transaction_id", *member, "type_name", "created_ts", "amount", "description")
 
 
 def service_at_charge_time(spark: SparkSession, extract: str) -> DataFrame:
     """The product that each transaction's own order had at the moment of the charge."""
-    return _attributed_until(spark, extract, attribution.with_service_at_charge_time)
+    return _attributed_by(spark, extract)
 
 
 def link_enrollment_charges(spark: SparkSession, extract: str) -> DataFrame:
     """Order and service once enrolment charges and their terms acceptances have been linked."""
-    return _attributed_until(spark, extract, attribution.link_enrollments)
+    return _attributed_by(spark, extract, link_enrollments)
 
 
 def link_charges_by_type(spark: SparkSession, extract: str) -> DataFrame:
     """Order and service once type names and sole memberships have been used too."""
-    return _attributed_until(spark, extract, attribution.link_by_type)
+    return _attributed_by(spark, extract, link_enrollments, link_by_type)
 
 
 def link_charges_by_history(spark: SparkSession, extract: str) -> DataFrame:
     """Order and service as settled by the customer's latest change or latest order."""
-    return _attributed_until(spark, extract, attribution.link_by_history)
+    return _attributed_by(spark, extract, link_enrollments, link_by_type, link_by_history)
 
 
 def payment_references(spark: SparkSession, extract: str) -> DataFrame:
     """The guest pass, token and coupon behind each card transaction."""
     sources = Sources.from_folder(spark, extract)
-    transactions = sources.transactions.select("transaction_id", "order_id", "external_id").distinct()
-    return with_vouchers(transactions, sources.orders, sources.promotions).select("transaction_id", *VOUCHER_COLUMNS)
+    return vouchers_used(sources.transactions, sources.orders, sources.promotions)
 
 
 def transaction_attribution(spark: SparkSession, extract: str) -> DataFrame:

@@ -5,7 +5,9 @@ from tierline.queries.sql import using
 MEMBER_TRANSACTIONS = using(
     "FROM subscribed UNION ALL FROM billed WHERE transaction_id NOT IN (SELECT transaction_id FROM subscribed)",
     settled="SELECT DISTINCT * FROM card_transactions WHERE success",
-    accounts="SELECT a.* FROM customer_accounts a JOIN user_profiles USING (user_id) WHERE lower(rtrim(tenant)) = 'main'",
+    accounts="""
+    SELECT a.* FROM customer_accounts a JOIN user_profiles USING (user_id) WHERE lower(rtrim(tenant)) = 'main'
+    """,
     subscribed="""
     SELECT transaction_id, 'SUBSCRIPTION' AS link_path, a.user_id, a.customer_id,
            (SELECT min(promoter_id) FROM promoters p WHERE p.user_id = a.user_id) AS promoter_id,
@@ -13,7 +15,8 @@ MEMBER_TRANSACTIONS = using(
     FROM settled t JOIN member_orders USING (order_id) JOIN accounts a USING (customer_id)
     """,
     billed="""
-    SELECT transaction_id, 'BILLING', user_id, customer_id, promoter_id, NULL, type_name, created_ts, amount, description
+    SELECT transaction_id, 'BILLING', user_id, customer_id, promoter_id, NULL,
+           type_name, created_ts, amount, description
     FROM settled JOIN promoters USING (promoter_id) JOIN accounts USING (user_id)
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY customer_id) = 1
     """,
@@ -85,7 +88,8 @@ _BY_ENROLLMENT = _AT_CHARGE_TIME | {
         "elite",
         "e.order_id, e.service",
         """elite e ON e.user_id = t.user_id AND e.created_ts = t.created_ts
-        WHERE t.kind = 'terms accepted' AND t.service IS NULL AND contains(e.kind, 'enrollment') AND e.service IS NOT NULL""",
+        WHERE t.kind = 'terms accepted' AND t.service IS NULL
+          AND contains(e.kind, 'enrollment') AND e.service IS NOT NULL""",
         "e.transaction_id",
     ),
 }
@@ -99,7 +103,8 @@ _BY_TYPE = _BY_ENROLLMENT | {
     "namesakes": _best(
         "app_fees",
         "coalesce(t.order_id, o.order_id), p.name",
-        f"products p ON lower(rtrim(p.name)) = rtrim(replace(kind, '™', '')) LEFT JOIN {_OWN_ORDERS} WHERE service IS NULL",
+        f"""products p ON lower(rtrim(p.name)) = rtrim(replace(kind, '™', ''))
+        LEFT JOIN {_OWN_ORDERS} WHERE service IS NULL""",
         "p.product_code, o.order_id",
     ),
     "by_type": _best(

@@ -83,7 +83,8 @@ def participants(window_days: int) -> str:
 
 def tiers(of_participants: str, window_days: int) -> str:
     """Tiers worked out one after the other, each from the closing row of the one before."""
-    numbered = "row_number() OVER (PARTITION BY p.sponsor_id ORDER BY p.order_ts, p.order_id, p.candidate_key DESC) AS n"
+    in_order = "p.order_ts, p.order_id, p.candidate_key DESC"
+    numbered = f"row_number() OVER (PARTITION BY p.sponsor_id ORDER BY {in_order}) AS n"
 
     def window_after(previous: str) -> str:
         return f"""
@@ -129,7 +130,8 @@ FROM (SELECT DISTINCT payment_id, order_id, created_ts FROM recurring_payments
 """
 
 PAYMENT_LINKS = f"""
-SELECT order_id, max(payment_id) FILTER (n = 1) AS first_payment_id, max(payment_id) FILTER (n = 2) AS second_payment_id,
+SELECT order_id, max(payment_id) FILTER (n = 1) AS first_payment_id,
+       max(payment_id) FILTER (n = 2) AS second_payment_id,
        count(*) AS good_payments, max(created_ts) AS last_good_ts
 FROM ({GOOD_PAYMENTS}) GROUP BY order_id
 """

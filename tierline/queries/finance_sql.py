@@ -17,7 +17,8 @@ SPONSOR_LEADERBOARD = using(
 )
 
 SERVICE_REVENUE = f"""
-SELECT date_trunc('month', created_ts)::DATE AS charge_month, coalesce(lower(rtrim(service)), 'unattributed') AS service,
+SELECT date_trunc('month', created_ts)::DATE AS charge_month,
+       coalesce(lower(rtrim(service)), 'unattributed') AS service,
        count(*) FILTER (amount > 0) AS charges, sum(greatest(amount, 0)) AS charged,
        count(*) FILTER (amount < 0) AS refunds, sum(greatest(-amount, 0)) AS refunded, charged - refunded AS net,
        count(DISTINCT user_id) FILTER (amount > 0) AS payers

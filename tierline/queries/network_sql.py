@@ -60,7 +60,8 @@ LINKED_ACCOUNT_GROUPS = using(
     """,
     links="SELECT DISTINCT a.user_id, b.user_id AS other FROM marks a JOIN marks b USING (field, mark)",
     grouped="""
-    WITH RECURSIVE reach AS (FROM links UNION SELECT r.user_id, l.other FROM reach r JOIN links l ON l.user_id = r.other)
+    WITH RECURSIVE reach AS (
+        FROM links UNION SELECT r.user_id, l.other FROM reach r JOIN links l ON l.user_id = r.other)
     SELECT user_id, min(other) AS group_id FROM reach GROUP BY user_id
     """,
     positions="FROM promoters JOIN grouped USING (user_id)",

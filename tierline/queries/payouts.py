@@ -73,3 +73,8 @@ def pending_second_halves(spark: SparkSession, extract: str) -> DataFrame:
 def second_half_liability(spark: SparkSession, extract: str) -> DataFrame:
     """What open first halves may still cost, by tier, by where they are stuck and by age."""
     return _second_halves(spark, extract).liability()
+
+
+def held_second_halves(spark: SparkSession, extract: str) -> DataFrame:
+    """The claims that the payout list leaves out, with the first guard that each fails."""
+    return _second_halves(spark, extract).held()

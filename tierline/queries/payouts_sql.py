@@ -3,26 +3,31 @@
 from tierline.queries.attribution_sql import LINKED_TRANSACTIONS
 from tierline.queries.sql import using
 
+EARNERS_ENTRIES = """
+SELECT l.* EXCLUDE (kind), user_id, type_name, t.kind, t.active AND type_name ILIKE '%launch bonus%' AS is_bonus_type
+FROM commission_ledger l JOIN ledger_types t USING (type_code) JOIN promoters USING (promoter_id)
+JOIN user_profiles USING (user_id)
+"""
+
+REVERSAL_ENTRIES = f"""
+FROM ({EARNERS_ENTRIES}) WHERE is_bonus_type AND kind = 1 OR type_name ILIKE '%admin%' AND amount < 0
+    AND regexp_matches(lower(description), 'launch|lnb') AND description NOT ILIKE '%token%'
+"""
+
 JUDGED_BONUSES = using(
     """
     SELECT *,
            CASE WHEN type_name ILIKE '%launch bonus 1%' THEN 1 WHEN type_name ILIKE '%launch bonus 2%' THEN 2
                 WHEN type_name ILIKE '%launch bonus 3%' THEN 3 END AS tier,
-           (type_name ILIKE '%2nd half%' OR regexp_matches(lower(description), 'econd|2nd|part 2')) IS TRUE AS is_second,
+           (type_name ILIKE '%2nd half%' OR regexp_matches(lower(description), 'econd|2nd|part 2')) IS TRUE
+               AS is_second,
            EXISTS (FROM reversals r WHERE r.reverses_id = b.entry_id) OR EXISTS (
                FROM reversals r WHERE r.reverses_id = 0 AND r.user_id = b.user_id AND r.earned_ts >= b.earned_ts
            ) AS is_reversed
     FROM entries b WHERE is_bonus_type AND kind = 0
     """,
-    entries="""
-    SELECT l.* EXCLUDE (kind), user_id, type_name, t.kind, t.active AND type_name ILIKE '%launch bonus%' AS is_bonus_type
-    FROM commission_ledger l JOIN ledger_types t USING (type_code) JOIN promoters USING (promoter_id)
-    JOIN user_profiles USING (user_id)
-    """,
-    reversals="""
-    FROM entries WHERE is_bonus_type AND kind = 1 OR type_name ILIKE '%admin%' AND amount < 0
-        AND regexp_matches(lower(description), 'launch|lnb') AND description NOT ILIKE '%token%'
-    """,
+    entries=EARNERS_ENTRIES,
+    reversals=REVERSAL_ENTRIES,
 )
 
 LEDGER_NET_BONUSES = f"""
@@ -33,7 +38,8 @@ OPEN_FIRST_HALVES = using(
     """
     SELECT entry_id, f.user_id, promoter_id, tier, amount, earned_ts,
            earned_ts::DATE <= enroll_ts::DATE + 21 AS is_standard,
-           if(is_standard, NULL, earned_ts::DATE - 7) AS promo_start, if(is_standard, NULL, earned_ts::DATE) AS promo_end
+           if(is_standard, NULL, earned_ts::DATE - 7) AS promo_start,
+           if(is_standard, NULL, earned_ts::DATE) AS promo_end
     FROM standing f JOIN promoters USING (promoter_id)
     WHERE tier IS NOT NULL AND type_name NOT ILIKE '%2nd half%'
       AND earned_ts BETWEEN TIMESTAMP '2026-01-01' AND TIMESTAMP '2026-09-01'
@@ -91,7 +97,8 @@ _MEMBERS = _ENROLLMENTS | {
     "joining_fees": """
     SELECT user_id AS member_user_id, order_id, min(transaction_id) AS transaction_id, created_ts AS fee_ts,
            created_ts::DATE + INTERVAL 1 MONTH + INTERVAL 15 DAY AS deadline_ts
-    FROM fees WHERE fee_kind = 'ENROLLMENT' GROUP BY user_id, order_id, created_ts, amount, kind, lower(rtrim(description))
+    FROM fees WHERE fee_kind = 'ENROLLMENT'
+    GROUP BY user_id, order_id, created_ts, amount, kind, lower(rtrim(description))
     """,
     "payers": """
     SELECT entry_id,
@@ -141,7 +148,8 @@ _CLAIMS = _PAIRS | {
     """,
     "claims": """
     SELECT *, count(*) OVER (PARTITION BY user_id, tier) AS claim_count,
-           row_number() OVER (PARTITION BY user_id, tier ORDER BY earned_date, first_half_ts, entry_id)::INT AS claim_seq
+           row_number() OVER (PARTITION BY user_id, tier ORDER BY earned_date, first_half_ts, entry_id)::INT
+               AS claim_seq
     FROM renewed
     """,
 }
@@ -195,3 +203,16 @@ SECOND_HALF_LIABILITY = using(
     """,
     **_PAYABLE,
 )
+
+HELD_SECOND_HALVES = using(
+    """
+    SELECT entry_id, user_id, user_name, tier, amount,
+           CASE WHEN standing = 'Inactive' THEN 'SPONSOR_INACTIVE'
+                WHEN count(*) FILTER (standing = 'Active') OVER (PARTITION BY user_id, tier) > 1 THEN 'DUPLICATE_CLAIM'
+                WHEN renewal_date <= first_half_ts::DATE + 25 THEN 'RENEWED_TOO_SOON'
+                ELSE 'ALREADY_PAID' END AS hold_reason,
+           concat('/payments/', user_name) AS payment_link
+    FROM claims ANTI JOIN payable USING (entry_id) JOIN user_profiles USING (user_id)
+    """,
+    **_PAYABLE,
+)

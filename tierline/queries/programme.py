@@ -45,3 +45,13 @@ def double_counted_awards(spark: SparkSession, extract: str) -> DataFrame:
 def award_audit_sample(spark: SparkSession, extract: str) -> DataFrame:
     """A repeatable 5 percent sample of the awards of every tier and half."""
     return audits.audit_sample(standings(spark, extract).awards)
+
+
+def sweeping_reversals(spark: SparkSession, extract: str) -> DataFrame:
+    """Users whose unlinked reversals void more bonus money than they took back."""
+    return audits.sweeping_reversals(Sources.from_folder(spark, extract))
+
+
+def moved_charges(spark: SparkSession, extract: str) -> DataFrame:
+    """Subscription charges that attribution gives to another order than the one they were made for."""
+    return audits.moved_charges(Sources.from_folder(spark, extract))

@@ -1,5 +1,6 @@
 """The studies and audits of the programme in DuckDB SQL."""
 
+from tierline.queries.attribution_sql import CHARGES_LINKED_BY_HISTORY, MEMBER_TRANSACTIONS
 from tierline.queries.bonus_sql import (
     BONUS_AWARDS,
     CYCLES,
@@ -10,11 +11,12 @@ from tierline.queries.bonus_sql import (
     tiers,
 )
 from tierline.queries.legacy_sql import LEGACY_WINDOW_COUNTS, STATIC_TRACKINGS
-from tierline.queries.payouts_sql import JUDGED_BONUSES
+from tierline.queries.payouts_sql import JUDGED_BONUSES, REVERSAL_ENTRIES
 from tierline.queries.sql import using
 
 _PER_AWARD = ", ".join(
-    f"""count(*) FILTER (sponsor_id IN (SELECT sponsor_id FROM granted WHERE half = '{half}' AND award_tier = 'TIER{n}'))
+    f"""count(*) FILTER (sponsor_id IN (
+            SELECT sponsor_id FROM granted WHERE half = '{half}' AND award_tier = 'TIER{n}'))
         AS {half.lower()}_half_{n}"""
     for half in ("FIRST", "SECOND")
     for n in (1, 2, 3)
@@ -92,8 +94,10 @@ RULE_SET_COMPARISON = using(
     """,
     granted=BONUS_AWARDS,
     met=f"""
-    SELECT 'static' AS rules, sponsor_id, tier FROM ({STATIC_TRACKINGS}) GROUP BY ALL HAVING count(DISTINCT promoter_id) >= 2
-    UNION ALL SELECT 'legacy', sponsor_id, window_name FROM ({LEGACY_WINDOW_COUNTS}) WHERE active_promoters + elite_orders = 2
+    SELECT 'static' AS rules, sponsor_id, tier FROM ({STATIC_TRACKINGS})
+    GROUP BY ALL HAVING count(DISTINCT promoter_id) >= 2
+    UNION ALL
+    SELECT 'legacy', sponsor_id, window_name FROM ({LEGACY_WINDOW_COUNTS}) WHERE active_promoters + elite_orders = 2
     """,
     earned="""
     SELECT rules, sponsor_id, CASE WHEN list_has_all(list(tier), ['TIER1', 'TIER2', 'TIER3']) THEN 3
@@ -112,7 +116,8 @@ AWARD_LEDGER_RECONCILIATION = using(
     """,
     granted=f"SELECT *, right(award_tier, 1)::INT AS tier FROM ({BONUS_AWARDS})",
     posted=f"""
-    SELECT promoter_id AS sponsor_id, tier, if(is_second, 'SECOND', 'FIRST') AS half, count(*) AS n, sum(amount) AS total
+    SELECT promoter_id AS sponsor_id, tier, if(is_second, 'SECOND', 'FIRST') AS half,
+           count(*) AS n, sum(amount) AS total
     FROM ({JUDGED_BONUSES}) WHERE NOT is_reversed AND tier IS NOT NULL GROUP BY ALL
     """,
 )
@@ -139,3 +144,22 @@ SELECT sponsor_id, award_tier, half, count(*) OVER (PARTITION BY award_tier, hal
 FROM (SELECT *, sha256(sponsor_id || '|' || award_tier || '|' || half) AS ticket FROM ({BONUS_AWARDS}))
 QUALIFY draw_number <= ceil(stratum_size / 20)
 """
+
+SWEEPING_REVERSALS = using(
+    """
+    SELECT user_id, reversals, taken_back, count(entry_id) AS voided_entries, coalesce(sum(amount), 0) AS voided_amount,
+           voided_amount - taken_back AS excess
+    FROM taken LEFT JOIN voided USING (user_id) GROUP BY user_id, reversals, taken_back HAVING excess > 0
+    """,
+    undoing=REVERSAL_ENTRIES,
+    taken="""
+    SELECT user_id, count(*) AS reversals, -sum(amount) AS taken_back FROM undoing WHERE reverses_id = 0 GROUP BY ALL
+    """,
+    voided=f"FROM ({JUDGED_BONUSES}) b ANTI JOIN undoing u ON u.reverses_id = b.entry_id WHERE is_reversed",
+)
+
+MOVED_CHARGES = f"""
+SELECT transaction_id, user_id, created_ts, amount, m.order_id AS charged_order_id, l.order_id, service
+FROM ({MEMBER_TRANSACTIONS}) m JOIN ({CHARGES_LINKED_BY_HISTORY}) l USING (transaction_id)
+WHERE m.order_id <> l.order_id
+"""

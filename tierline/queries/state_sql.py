@@ -108,7 +108,7 @@ BONUS_REFRESH_CHANGED_SPONSORS = using(
         SELECT unnest([sponsor_id, previous_sponsor_id]) AS sponsor_id, moved_ts AS ts FROM promoters
         UNION ALL SELECT sponsor_id, unnest([created_ts, status_ts]) FROM visible
         UNION ALL SELECT sponsor_id, unnest([received_ts, reverted_ts])
-                  FROM visible JOIN recurring_payments USING (order_id))
+                  FROM visible JOIN recurring_payments USING (order_id) WHERE received_ts <= TIMESTAMP '2026-10-01')
     WHERE ts > TIMESTAMP '2026-09-24' AND ts <= TIMESTAMP '2026-10-01'
     """,
 )

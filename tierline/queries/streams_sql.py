@@ -16,7 +16,8 @@ FROM ({ORDER_RENEWALS}) WHERE good_payments > 0
 """
 
 USER_NET_BONUSES = f"""
-SELECT user_id, count(*) FILTER (NOT is_reversed) AS standing_entries, sum(if(is_reversed, 0, amount)) AS standing_amount,
+SELECT user_id,
+       count(*) FILTER (NOT is_reversed) AS standing_entries, sum(if(is_reversed, 0, amount)) AS standing_amount,
        count(*) FILTER (is_reversed) AS reversed_entries, sum(if(is_reversed, amount, 0)) AS reversed_amount
 FROM ({JUDGED_BONUSES}) GROUP BY user_id
 """

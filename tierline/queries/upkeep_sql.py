@@ -41,11 +41,13 @@ CAMPAIGN_CONFIGURATION = using(
     UNION ALL
     SELECT (SELECT coalesce(max(promotion_id), 0) FROM promotions) + row_number() OVER (ORDER BY code), code, 'BONUS',
            TIMESTAMP '2027-02-01', TIMESTAMP '2027-12-31 23:59:59'
-    FROM (VALUES ('LAUNCH_25B'), ('LAUNCH_27')) wanted(code) WHERE code NOT IN (SELECT upper(rtrim(code)) FROM promotions)
+    FROM (VALUES ('LAUNCH_25B'), ('LAUNCH_27')) wanted(code)
+    WHERE code NOT IN (SELECT upper(rtrim(code)) FROM promotions)
     """,
     settings="""
     SELECT promotion_id, s.product_code, bool_or(s.is_excluded IS TRUE) AS is_excluded
-    FROM (SELECT promotion_id, unnest(product_settings) AS s FROM promotions) WHERE s.product_code IS NOT NULL GROUP BY ALL
+    FROM (SELECT promotion_id, unnest(product_settings) AS s FROM promotions)
+    WHERE s.product_code IS NOT NULL GROUP BY ALL
     """,
     exclusions="""
     SELECT promotion_id, unnest([4, 19, 22]) AS product_code, true AS is_excluded
@@ -82,14 +84,16 @@ GENERATED_COMMISSIONS = using(
     """,
     judged=with_renewal("SELECT firsts.*, order_ts FROM firsts JOIN member_orders USING (order_id)"),
     earned="""
-    FROM (SELECT cycle_number, award_tier FROM judged WHERE has_renewal GROUP BY ALL HAVING count(DISTINCT participant) >= 2)
+    FROM (SELECT cycle_number, award_tier FROM judged WHERE has_renewal
+          GROUP BY ALL HAVING count(DISTINCT participant) >= 2)
     QUALIFY award_tier = 'TIER' || row_number() OVER (PARTITION BY cycle_number ORDER BY award_tier)
     """,
 )
 
 UPGRADED_TRACKINGS = using(
     """
-    SELECT tracking_id, coalesce(t.customer_id, o.customer_id) AS customer_id, coalesce(t.user_id, o.user_id) AS user_id,
+    SELECT tracking_id, coalesce(t.customer_id, o.customer_id) AS customer_id,
+           coalesce(t.user_id, o.user_id) AS user_id,
            coalesce(candidate_type, if(o.user_id IS NOT NULL, 'PROMOTER', NULL)) AS candidate_type,
            is_current IS NOT FALSE AS is_current, coalesce(first_seen_at, created_at) AS first_seen_at,
            coalesce(last_seen_at, created_at) AS last_seen_at,

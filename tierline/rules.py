@@ -67,6 +67,7 @@ class PayoutRules:
     earliest_payout_days: int = 20
     earliest_renewal_days: int = 25
     already_paid_days: tuple[int, int] = (30, 50)
+    payment_page: str = "/payments/"
 
 
 @dataclass(frozen=True)

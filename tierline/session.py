@@ -1,7 +1,8 @@
 """A Spark session with the settings that the jobs are designed for."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -33,8 +34,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side and return their results once all have ended."""
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a function that starts an action beside the caller. The block waits for all, and fails if one did."""
+    started: list[Future] = []
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+
+        def start(action: Callable, *arguments: object) -> Future:
+            started.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments))
+            return started[-1]
+
+        yield start
+    for future in started:
+        future.result()
+
+
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side and return their results."""
+    with background(spark) as start:
+        futures = [start(action) for action in actions]
     return [future.result() for future in futures]

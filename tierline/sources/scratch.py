@@ -40,7 +40,7 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate tables made in a block at its end, so that a long-lived application doesn't pile them up."""
+    """Remove the intermediate tables made in a block at its end, so that they don't pile up in a long run."""
     folder = TemporaryFolder(spark, shared_folder(spark))
     outer = _scope.set(folder)
     try:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierline.errors import MissingState, StaleRun
+from tierline.errors import BrokenConstraint, MissingState, StaleRun
 from tierline.sources.files import Folder
 
 # Folders of upserted rows that a table may have before they are rewritten as one.
@@ -38,6 +38,10 @@ class Snapshot:
         self.notes: dict = listing.get("notes", {})
         self._tables: dict[str, dict] = listing.get("tables", {})
 
+    def folders(self) -> dict[str, list[str]]:
+        """The folders that make up each table. Once no job reads an older version, no other is needed."""
+        return {name: list(table["folders"]) for name, table in self._tables.items()}
+
     def get(self, name: str) -> DataFrame | None:
         """A table, or None if it has never been written."""
         return self.table(name) if name in self._tables else None
@@ -91,6 +95,8 @@ class Draft(Snapshot):
     def _write(
         self, name: str, rows: DataFrame, kept: list[str], key: Sequence[str] = (), partition_by: Sequence[str] = ()
     ) -> DataFrame:
+        if kept and dict(rows.dtypes) != (held := dict(self._read(name, kept[-1:]).dtypes)):
+            raise BrokenConstraint(f"{name} has the columns {held}, not {dict(rows.dtypes)}")
         folder = f"data/{self.version + 1:010d}-{uuid4().hex}/{name}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{folder}")
         self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*kept, folder], "key": list(key)}
@@ -103,3 +109,12 @@ def publishing(spark: SparkSession, location: str) -> Iterator[Draft]:
     draft = Draft(spark, location)
     yield draft
     draft.publish()
+
+
+def compact(spark: SparkSession, location: str) -> Snapshot:
+    """Publish the same tables again, each in a single folder, after many runs have added one each."""
+    with publishing(spark, location) as draft:
+        for name, folders in draft.folders().items():
+            if len(folders) > 1:
+                draft.replace(name, draft.table(name))
+    return draft

@@ -51,7 +51,7 @@ def follow_orders_and_payments(
         latest_orders = first_rows(new_orders, ["order_id"], [F.desc("status_ts")], 1)
         arrived = in_parallel(
             draft.spark,
-            [lambda: draft.upsert(ORDERS, latest_orders, key=["order_id"]), lambda: draft.append(PAYMENTS, new_payments)],
+            [lambda: draft.upsert(ORDERS, latest_orders, ["order_id"]), lambda: draft.append(PAYMENTS, new_payments)],
         )
         landed = sources.replacing(**{name: draft.table(name) for name in (ORDERS, PAYMENTS)})
         touched = union_all(rows.select("order_id") for rows in arrived)
@@ -72,7 +72,8 @@ def follow_ledger(entries: DataFrame, sources: Sources, location: str, every: st
         relevant = bonus_movements(sources.replacing(commission_ledger=batch)).drop("description").distinct()
         arrived = draft.append(MOVEMENTS, absent_from(relevant, draft.get(MOVEMENTS), "entry_id"))
         movements = draft.table(MOVEMENTS)
-        named = restrict(movements, arrived.where("is_reversal").select(F.col("reverses_id").alias("entry_id")), "entry_id")
+        targets = arrived.where("is_reversal").select(F.col("reverses_id").alias("entry_id"))
+        named = restrict(movements, targets, "entry_id")
         touched = restrict(movements, arrived.unionByName(named), "user_id")
         is_reversed = F.col("is_reversed")
         totals = judged_bonuses(touched, reversals=movements).groupBy("user_id").agg(

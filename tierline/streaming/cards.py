@@ -65,9 +65,10 @@ def follow_refunds(
     charges = side(settled.where(F.col("amount") > rules.renewal_fee_above), "charge")
     refunds = side(settled.where(F.col("amount") < rules.refund_below), "refund")
     refund_day = period_of("refund_ts", DAY)
+    reachable_days = F.sequence(refund_day - LONGEST_MONTH_DAYS, refund_day)
     matches = (
         charges.withColumn("day", period_of("charge_ts", DAY))
-        .join(refunds.withColumn("day", F.explode(F.sequence(refund_day - LONGEST_MONTH_DAYS, refund_day))), ["order_id", "day"])
+        .join(refunds.withColumn("day", F.explode(reachable_days)), ["order_id", "day"])
         .where(F.col("refund_ts").between(F.col("charge_ts"), plus_months("charge_ts", 1)))
         .where(F.col("charge_amount") + F.col("refund_amount") <= 0)
         .select("charge_id", "refund_id", "order_id", "charge_ts", "refund_ts", F.col("charge_amount").alias("amount"))

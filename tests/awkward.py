@@ -182,6 +182,7 @@ class Awkward(Extract):
             changed = self.mostly(order_id, MISSING, odds=0.97)
             changed_at = self.near(time, -1, 0, 0, 10, 30)
             self.change(changed, changed_at, *products, is_elite_upgrade=self.one_of(True, False, None))
+        stranger = self.random.choice(self.rows["promoters"])["promoter_id"]
         signed_up = self.near(time, 0, 0, 0, -1)
         charges = [(*self.mostly(CHARGES[0], *CHARGES, odds=0.7), signed_up) for _ in range(self.one_of(1, 1, 1, 2))]
         charges.append((self.mostly("Terms Accepted", "Enrollment Terms Accepted"), 0, self.near(signed_up, 0)))
@@ -195,7 +196,7 @@ class Awkward(Extract):
                 charged,
                 amount,
                 order_id=self.mostly(order_id, None, None, None, MISSING, odds=0.65 if owners[0] else 0.95),
-                promoter_id=self.one_of(*owners),
+                promoter_id=self.mostly(self.one_of(*owners), stranger),
                 description=self.mostly(
                     None, "Moved TO ELITE", "moved to elite ", 'a "note"\non two lines', "", odds=0.6
                 ),

@@ -99,7 +99,7 @@ def test_as_of_lookups_equal_a_search_through_all_events(spark, longest):
 
 def test_sponsors_and_orders_are_cut_to_their_first_rows_before_the_shuffle(spark, sample_extracts):
     sources = Sources.from_folder(spark, sample_extracts / "sf0.001")
-    assert "6, Partial" in plan_of(Standings(sources, CAMPAIGN).tiers)
+    assert "12, Partial" in plan_of(Standings(sources, CAMPAIGN).tiers)
     assert "2, Partial" in plan_of(first_two_payments(good_payments(sources.payments)))
 
 

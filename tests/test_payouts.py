@@ -35,6 +35,12 @@ class Case:
     def refund(self, time, amount):
         self.extract.charge("Refund", time, amount, order_id=self.order)
 
+    def pay_for_a_stranger(self):
+        """The second member's card pays the renewal, but for the order of someone whom nobody enrolled."""
+        member = self.extract[self.extract[self.order]["customer_id"]]["user_id"]
+        card_owner = self.extract.promoter(self.sponsor, user_id=member, enroll_ts=on(1, 5))
+        self.edit(self.renewal, promoter_id=card_owner, order_id=self.extract.order(self.extract.account(), on(1, 1)))
+
     def post(self, type_code, time, amount, **values):
         return self.extract.entry(self.sponsor, type_code, time, amount, **values)
 
@@ -46,6 +52,7 @@ CASES = {
     "renewal at the deadline": (lambda c: c.edit(c.renewal, created_ts=on(2, 20)), None),
     "renewal on day 25": (lambda c: c.edit(c.first_half, earned_ts=on(1, 11)), "RENEWED_TOO_SOON"),
     "renewal of exactly 200": (lambda c: c.edit(c.renewal, amount=Decimal(200)), None),
+    "renewal of another's order": (Case.pay_for_a_stranger, None),
     "full refund after a month": (lambda c: c.refund(on(3, 5), "-119.97"), None),
     "full refund just too late": (lambda c: c.refund(on(3, 5, 0, 0, 1), "-119.97"), date(2026, 2, 5)),
     "partial refunds": (lambda c: [c.refund(on(2, day), -110) for day in (10, 11)], date(2026, 2, 5)),

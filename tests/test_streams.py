@@ -1,5 +1,6 @@
 """Streams take rows late, repeated and out of order, and resume after a stop without losing or doubling one."""
 
+import shutil
 from itertools import count
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from tests.support import Crash, rows
 from tierline.plans.state import AWARDS, TRACKINGS, TRANSITIONS
 from tierline.sources.store import Draft, Snapshot
 from tierline.streaming import bonus, cards, payments
-from tierline.streaming.feeds import read_feed
+from tierline.streaming.feeds import publish_batches, read_feed
 
 
 class Feed:
@@ -135,3 +136,13 @@ def test_the_bonus_state_follows_only_the_sponsors_that_a_batch_touches(spark, s
     log = rows(state.table(TRANSITIONS), "order_id", "change_type")
     assert log == {(first, "REPLACED"): 1, (lost_order, "INACTIVATED"): 1}
     assert rows(state.table(AWARDS), "sponsor_id", "half") == {(growing, "FIRST"): 1, (growing, "SECOND"): 1}
+
+
+def test_a_stream_without_its_checkpoint_refuses_to_guess_what_is_published(spark, tmp_path, location):
+    extract = Extract()
+    feed = Feed(spark, extract, "card_transactions", tmp_path)
+    feed.deliver(extract.charge("Fee", at(0), 10))
+    publish_batches(feed.stream(), location, lambda draft, batch: None).awaitTermination()
+    copy = shutil.copytree(location, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(StreamingQueryException, match="checkpoint is gone"):
+        publish_batches(feed.stream(), str(copy), lambda draft, batch: None).awaitTermination()

@@ -20,6 +20,10 @@ from tierline.sources.tables import Sources
 SIGNALS = ("burst_signups", "linked_logins", "early_cancellations", "refunded_members")
 SCORE_DECIMALS = 4
 
+# Members of one honest sponsor are somewhat alike. Without allowing for that, the slightest difference
+# in a very large team would look significant.
+TEAM_CORRELATION = 0.02
+
 
 def abuse_signals(sources: Sources, rules: BonusRules = BONUS_RULES) -> DataFrame:
     """Per sponsor, the `members` they brought in and how many of them show each of the `SIGNALS`.
@@ -99,10 +103,11 @@ def abuse_ranking(sources: Sources, rules: BonusRules = BONUS_RULES) -> DataFram
 
 
 def _surprise(hits: Column, trials: Column, rate: float) -> Column:
-    """The root of the binomial deviance of a count above its expectation, else 0."""
+    """The root of the binomial deviance, scaled for team likeness, of a count above its expectation; else 0."""
 
     def deviance(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0.0)
 
     both = deviance(hits, trials * rate) + deviance(trials - hits, trials * (1 - rate))
-    return F.when(hits > trials * rate, F.sqrt(F.greatest(both, F.lit(0.0)))).otherwise(0.0)
+    dispersion = 1 + (trials - 1) * TEAM_CORRELATION
+    return F.when(hits > trials * rate, F.sqrt(F.greatest(both / dispersion, F.lit(0.0)))).otherwise(0.0)

@@ -39,9 +39,10 @@ def retry_episodes(orders: DataFrame, payments: DataFrame, rules: BonusRules = B
     """
     order = ["created_ts", "payment_id"]
     failures = payments.where(~succeeded()).select("order_id", *order).distinct()
-    successes = payments.where(succeeded()).withColumn("success", F.struct(*order))
+    successes = payments.where(succeeded()).select("order_id", *order).distinct()
+    recoveries = successes.withColumn("success", F.struct(*order))
     episodes = (
-        Timelines(successes, "order_id", order, recovery=after(F.min, "success"))
+        Timelines(recoveries, "order_id", order, recovery=after(F.min, "success"))
         .look_up(failures)
         .groupBy("order_id", "recovery")
         .agg(F.min(F.struct(*order)).alias("first"), F.count("*").alias("failures"))

@@ -63,8 +63,9 @@ def statements(ledger: DataFrame) -> DataFrame:
 
 def publish_statements(ledger: DataFrame, location: str) -> DataFrame:
     """Replace the `statements`, written in one folder per month, and return them."""
+    in_full_files = statements(ledger).hint("rebalance", "earned_month")
     with publishing(ledger.sparkSession, location) as draft:
-        return draft.replace(STATEMENTS, statements(ledger), partition_by=["earned_month"])
+        return draft.replace(STATEMENTS, in_full_files, partition_by=["earned_month"])
 
 
 def cost_forecast(bonuses: DataFrame, first_week: date, history_weeks: int, weeks_ahead: int = 8) -> DataFrame:

@@ -1,5 +1,7 @@
 """Grouping sponsors by how much they recruit and earn."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.money import money_in
 from tierline.operators.joins import skew_join, union_all
+from tierline.session import in_parallel
 from tierline.sources.scratch import materialize
 from tierline.sources.store import publishing
 from tierline.sources.tables import Sources
@@ -15,8 +18,9 @@ SEGMENTS = "sponsor_segments"
 PROFILES = "segment_profiles"
 MEASURES = ("recruits", "customers", "earnings")
 
-SEED = 1
-SPONSORS_PER_TASK = 1_000_000
+# K-means can settle on a poor grouping, such as a segment for one outlier, so the best of several starts is kept.
+SEEDS = (1, 2, 3, 4)
+POINTS_PER_TASK = 1_000_000
 
 
 def sponsor_measures(sources: Sources) -> DataFrame:
@@ -49,18 +53,10 @@ def publish_segments(sources: Sources, location: str, segments: int = 5) -> Data
 
     Segments are numbered from the least active up. Their sizes and means are published as `PROFILES`.
     """
-    sponsors = materialize(sponsor_measures(sources))
-    logs = [F.log1p(name) for name in MEASURES]
-    count, means, spreads = sponsors.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*(F.when(F.min(x) < F.max(x), F.stddev_pop(x)) for x in logs))
-    ).first()
-    scales = zip(logs, means, spreads, strict=True)
-    point = [(value - mean) / spread if spread else F.lit(0.0) for value, mean, spread in scales]
-    centres = _centres(sponsors, point, count, segments) if count else [[0.0] * len(MEASURES)]
-    distances = F.array(*(sum((x - value) ** 2 for x, value in zip(point, centre, strict=True)) for centre in centres))
-    nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
     with publishing(sources.spark, location) as draft:
-        segmented = draft.replace(SEGMENTS, sponsors.withColumn("segment", nearest))
+        sponsors = materialize(sponsor_measures(sources))
+        point = _standardised_logs(sponsors)
+        segmented = draft.replace(SEGMENTS, sponsors.withColumn("segment", _nearest_centre(sponsors, point, segments)))
         profiles = segmented.groupBy("segment").agg(
             F.count("*").alias("sponsors"),
             *(F.avg(name).cast("double").alias(f"mean_{name}") for name in MEASURES),
@@ -70,14 +66,27 @@ def publish_segments(sources: Sources, location: str, segments: int = 5) -> Data
     return segmented
 
 
-def _centres(sponsors: DataFrame, point: list[Column], count: int, segments: int) -> list[list[float]]:
+def _standardised_logs(sponsors: DataFrame) -> list[Column]:
+    logs = [F.log1p(name) for name in MEASURES]
+    deviations = (F.when(F.min(value) < F.max(value), F.stddev_pop(value)) for value in logs)
+    means, spreads = sponsors.agg(F.array(*map(F.avg, logs)), F.array(*deviations)).first()
+    scales = zip(logs, means, spreads, strict=True)
+    return [(value - mean) / spread if spread else F.lit(0.0) for value, mean, spread in scales]
+
+
+def _nearest_centre(sponsors: DataFrame, point: list[Column], segments: int) -> Column:
     """Fit on distinct points, weighted, in a layout that depends only on the data, so that reruns agree."""
+    distinct = materialize(sponsors.groupBy(*MEASURES).agg(F.count("*").alias("weight")))
+    if (points := distinct.count()) == 0:
+        return F.lit(0)
     weighted = (
-        sponsors.groupBy(*MEASURES)
-        .agg(F.count("*").alias("weight"))
-        .repartition(count // SPONSORS_PER_TASK + 1, *MEASURES)
+        distinct.repartition(points // POINTS_PER_TASK + 1, *MEASURES)
         .sortWithinPartitions(*MEASURES)
         .select(array_to_vector(F.array(*point)).alias("features"), "weight")
     )
-    model = KMeans(k=segments, weightCol="weight", solver="row", seed=SEED, maxIter=100, tol=2e-3).fit(weighted)
-    return sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
+    starts = [KMeans(k=segments, weightCol="weight", solver="row", seed=seed, maxIter=100, tol=2e-3) for seed in SEEDS]
+    fits = in_parallel(sponsors.sparkSession, [partial(start.fit, weighted) for start in starts])
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
+    distances = F.array(*(sum((x - at) ** 2 for x, at in zip(point, centre, strict=True)) for centre in centres))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -15,7 +15,7 @@ from tierline.functions.columns import first_match, record
 from tierline.functions.text import folded
 from tierline.functions.times import SECOND, period_of
 from tierline.operators.joins import skew_join
-from tierline.operators.order_matches import transactions_with_matches
+from tierline.operators.order_matches import OrderHistory
 from tierline.operators.products import is_membership, is_subscription, named_orders, service_name
 from tierline.rules import APP_FEE_TYPE, ELITE, ELITE_ENROLLMENT_TYPE, ENROLLMENT_TYPE, TERMS_TYPE, TURBO_TYPE
 from tierline.sources.tables import Sources
@@ -70,10 +70,16 @@ def link_by_history(rows: DataFrame) -> DataFrame:
 STEPS = (link_enrollments, link_by_type, link_by_history)
 
 
-def attribute(sources: Sources, steps: Sequence[Callable[[DataFrame], DataFrame]] = STEPS) -> DataFrame:
-    """Member transactions with `order_id` and `service`, either of which may stay null.
+def attribute(
+    sources: Sources,
+    steps: Sequence[Callable[[DataFrame], DataFrame]] = STEPS,
+    users: DataFrame | None = None,
+    history: OrderHistory | None = None,
+) -> DataFrame:
+    """Member transactions, of all users or of some, with `order_id` and `service`; either may stay null.
 
-    To see which rule decided a transaction, pass only the first few `STEPS`.
+    To see which rule decided a transaction, pass only the first few `STEPS`. The sources' `history`
+    can be passed if it has been prepared already.
     """
     namesakes = sources.products.groupBy(folded("name").alias("plain_name")).agg(
         F.min_by("name", "product_code").alias("namesake")
@@ -84,7 +90,7 @@ def attribute(sources: Sources, steps: Sequence[Callable[[DataFrame], DataFrame]
         "apart": F.when(is_sign_up, 0).otherwise(F.col("transaction_id")),
         "plain_name": _type_without_mark(),
     }
-    rows = transactions_with_matches(sources).withColumn("folded_type", folded("type_name"))
+    rows = (history or OrderHistory(sources)).matches(sources, users).withColumn("folded_type", folded("type_name"))
     rows = skew_join(rows.withColumns(working_columns), namesakes, "plain_name", "left").drop("plain_name")
     for step in steps:
         rows = step(rows)

@@ -117,7 +117,12 @@ def judged_candidates(
     sources: Sources, cycles: DataFrame, excluded_products: Collection[int], rules: BonusRules = BONUS_RULES
 ) -> DataFrame:
     """All candidate orders of the cycles, each with whether it qualifies and otherwise why not."""
-    candidates = candidate_orders(sources, cycles, rules).select(
+    return with_verdicts(candidate_orders(sources, cycles, rules), excluded_products, rules)
+
+
+def with_verdicts(orders: DataFrame, excluded_products: Collection[int], rules: BonusRules = BONUS_RULES) -> DataFrame:
+    """Reduce candidate orders to what is kept of them, with their `reason` for rejection and `is_eligible`."""
+    candidates = orders.select(
         *CYCLE,
         "sponsor_user_id",
         "candidate_key",

@@ -34,13 +34,12 @@ def is_elite_recruit(rules: LegacyRules = LEGACY_RULES) -> Column:
     return is_true(F.col("recruit_rank_level") == rules.elite_rank) & ~has_coupon
 
 
-def qualifiers(sources: Sources, sponsors: DataFrame, rules: LegacyRules = LEGACY_RULES) -> DataFrame:
+def qualifiers(referred: DataFrame, rules: LegacyRules = LEGACY_RULES) -> DataFrame:
     """What can count in a window: a recruit with a passing order, by joining time, or a customer's passing order."""
     passes = rejection_reason((), rules.eligibility, waived=["PROMOTER_INACTIVE"]).isNull()
     is_recruit = F.col("candidate_type") == PROMOTER
     return (
-        referred_orders(sources, all_sponsors(sponsors))
-        .where(passes)
+        referred.where(passes)
         .groupBy(
             "sponsor_id",
             is_recruit.alias("is_recruit"),
@@ -113,7 +112,8 @@ def window_counts(sources: Sources, sponsors: DataFrame, rules: LegacyRules = LE
         for name, (opens, closes) in _windows(rules).items()
     )
     windows = _stored_windows(sponsors).select("sponsor_id", one_row_each(complete))
-    return count_members(union_all([window_members(sponsors, qualifiers(sources, sponsors, rules), rules), windows]))
+    candidates = qualifiers(referred_orders(sources, all_sponsors(sponsors)), rules)
+    return count_members(union_all([window_members(sponsors, candidates, rules), windows]))
 
 
 def headcount() -> Column:

@@ -5,8 +5,6 @@ a customer is reduced to one row per key before it meets the transactions, so a
 transactions are never paired with all of their orders and changes.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,48 +28,53 @@ def match(order_id: ColumnOrName, service: ColumnOrName) -> Column:
     return F.when(column(order_id).isNotNull(), record(order_id=order_id, service=service))
 
 
-def transactions_with_matches(sources: Sources) -> DataFrame:
-    """Member transactions with the `service` that their own order had at that moment, and these matches:
-
-    newest_membership  the membership changed last in time, else the highest unchanged one in time
-    elite_order        the highest order that was Pro or Elite at the time, as Elite
-    app_order          the lowest app subscription
-    only_membership    the customer's one membership that was never changed
-    membership_change  the order of the last change to any membership, as it was at the time
-    latest_change      the same for the transaction's own subscription, else for any subscription
-    latest_order       the subscription ordered last, preferring those in time
-    main_order         the subscription with the greatest name
-
-    `first_order_id` is the customer's lowest order of any product.
-    """
-    orders = named_orders(sources.orders, sources.products)
-    changes = materialize(_change_events(orders, sources))
-    by_order, by_customer = in_parallel(
-        sources.spark,
-        [
-            partial(Timelines, changes, "order_id", ["created_ts"], last_switch=before(F.max, "switch")),
-            lambda: _customer_timelines(union_all([changes, _order_events(orders, changes)])),
-        ],
-    )
-    histories = by_order.per_key(F.count("*").alias("changes"), F.max("change").alias("own_change"))
-    carried = ["label", *histories.columns[1:]]
-    known = sources.replacing(member_orders=orders.join(histories, "order_id", "left"))
-    members = member_transactions(known, carried)
-    plain_columns = [name for name in members.columns if name not in carried]
-    charged = by_order.answer(members).select(
-        *plain_columns,
-        F.when(F.col("changes").isNull(), F.col("label")).otherwise(F.col("last_switch.service")).alias("service"),
-        (F.col("created_ts") + F.expr(RECORDING_DELAY)).alias("known_by"),
-        "own_change",
-    )
-    return by_customer.look_up(charged, *_customer_facts()).select(
-        *(*plain_columns, "service", "newest_membership", "app_order", "only_membership", "first_order_id"),
-        match(F.greatest("premium_before", "premium_after"), F.lit(ELITE)).alias("elite_order"),
-        _at_the_time(F.col("membership_change")).alias("membership_change"),
-        _at_the_time(F.coalesce("own_change", "any_change")).alias("latest_change"),
-        F.coalesce("latest_in_time", "latest_ever")["match"].alias("latest_order"),
-        "main_order",
-    )
+class OrderHistory:
+    """All orders and their product changes, prepared for lookups by order and by customer."""
+
+    def __init__(self, sources: Sources):
+        orders = named_orders(sources.orders, sources.products)
+        changes = materialize(_change_events(orders, sources))
+        self._by_order, self._by_customer = in_parallel(
+            sources.spark,
+            [
+                lambda: Timelines(changes, "order_id", ["created_ts"], last_switch=before(F.max, "switch")),
+                lambda: _customer_timelines(union_all([changes, _order_events(orders, changes)])),
+            ],
+        )
+        per_order = self._by_order.per_key(F.count("*").alias("changes"), F.max("change").alias("own_change"))
+        self._orders = orders.join(per_order, "order_id", "left")
+        self._order_facts = ["label", *(name for name in per_order.columns if name != "order_id")]
+
+    def matches(self, sources: Sources, users: DataFrame | None = None) -> DataFrame:
+        """Member transactions with the `service` that their own order had at that moment, and these matches:
+
+        newest_membership  the membership changed last in time, else the highest unchanged one in time
+        elite_order        the highest order that was Pro or Elite at the time, as Elite
+        app_order          the lowest app subscription
+        only_membership    the customer's one membership that was never changed
+        membership_change  the order of the last change to any membership, as it was at the time
+        latest_change      the same for the transaction's own subscription, else for any subscription
+        latest_order       the subscription ordered last, preferring those in time
+        main_order         the subscription with the greatest name
+
+        `first_order_id` is the customer's lowest order of any product.
+        """
+        members = member_transactions(sources.replacing(member_orders=self._orders), self._order_facts, users)
+        plain_columns = [name for name in members.columns if name not in self._order_facts]
+        charged = self._by_order.answer(members).select(
+            *plain_columns,
+            F.when(F.col("changes").isNull(), F.col("label")).otherwise(F.col("last_switch.service")).alias("service"),
+            (F.col("created_ts") + F.expr(RECORDING_DELAY)).alias("known_by"),
+            "own_change",
+        )
+        return self._by_customer.look_up(charged, *_customer_facts()).select(
+            *(*plain_columns, "service", "newest_membership", "app_order", "only_membership", "first_order_id"),
+            match(F.greatest("premium_before", "premium_after"), F.lit(ELITE)).alias("elite_order"),
+            _at_the_time(F.col("membership_change")).alias("membership_change"),
+            _at_the_time(F.coalesce("own_change", "any_change")).alias("latest_change"),
+            F.coalesce("latest_in_time", "latest_ever")["match"].alias("latest_order"),
+            "main_order",
+        )
 
 
 def _order_events(orders: DataFrame, changes: DataFrame) -> DataFrame:

@@ -7,8 +7,11 @@ from tierline.functions.columns import is_true
 from tierline.functions.text import equals
 from tierline.operators import ledger, legacy
 from tierline.operators.awards import CAMPAIGN_CYCLE, has_pair, level_of
+from tierline.operators.candidates import all_sponsors, in_cycle, participants, referred_orders, with_verdicts
 from tierline.operators.joins import skew_join, union_all
+from tierline.operators.tiers import classify
 from tierline.rules import CUSTOMER, FIRST, HALVES, LEGACY_RULES, PAIR, SECOND, LegacyRules
+from tierline.sources.scratch import materialize
 from tierline.sources.tables import Sources
 
 AWARDED_HALF = ("sponsor_id", "tier", "half")
@@ -78,25 +81,34 @@ def with_amounts(awards: DataFrame, sources: Sources) -> DataFrame:
 def forfeited_bonuses(sources: Sources, rules: LegacyRules = LEGACY_RULES) -> DataFrame:
     """The standing bonuses, of either half, whose tier has lost its pair of qualifiers through cancellations.
 
-    Qualifiers are counted in the sponsor's stored windows twice: as they are, and as if no order and
-    no promoter had cancelled. A bonus that had no pair even then is left for reconciliation, and so
-    is one earned before the sponsor's present cycle, of which the windows say nothing.
+    Qualifiers are counted twice: as they are, and as if no order and no promoter had cancelled. The
+    ledger doesn't say under which rules a bonus was earned, so a tier counts whichever is more, its
+    participants under today's rules or the qualifiers in its stored window. A bonus that had no pair
+    even without cancellations is left for reconciliation, and so is one from before the present cycle.
     """
-    uncancelled = sources.replacing(
-        member_orders=sources.orders.withColumn(
-            "status", F.when(equals("status", "Cancelled"), "Active").otherwise(F.col("status"))
-        ),
-        promoters=sources.promoters.replace(CANCELLED, QUALIFIED, subset="active"),
-    )
+    sponsors = all_sponsors(sources.promoters)
+    relevant = sources.replacing(member_orders=sources.orders.where(equals("status", "Active", "Cancelled")))
+    as_they_are = materialize(referred_orders(relevant, sponsors).drop("schedules", "coupon_code"))
+    uncancelled = as_they_are.withColumn("status", F.lit("Active")).replace(CANCELLED, QUALIFIED, "recruit_active")
     counts = union_all(
-        legacy.window_counts(view, sources.promoters, rules).withColumn(name, legacy.headcount())
-        for name, view in (("qualifiers_before", uncancelled), ("qualifiers_left", sources))
+        _tier_headcounts(referred, sources.promoters, rules).withColumnRenamed("headcount", name)
+        for name, referred in (("qualifiers_before", uncancelled), ("qualifiers_left", as_they_are))
     )
     lost = (
-        counts.groupBy(F.col("sponsor_id").alias("promoter_id"), level_of("window_name").alias("tier"))
-        .agg(*(F.max(name).alias(name) for name in ("qualifiers_before", "qualifiers_left")))
+        counts.groupBy(F.col("sponsor_id").alias("promoter_id"), level_of("label").alias("tier"))
+        .agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("qualifiers_before", "qualifiers_left")))
         .where((F.col("qualifiers_before") >= PAIR) & (F.col("qualifiers_left") < PAIR))
         .join(sources.promoters.select("promoter_id", "tier1_start"), "promoter_id")
     )
     standing = ledger.net_bonuses(sources).where(F.col("amount") > 0)
     return skew_join(standing, lost, ["promoter_id", "tier"], where=F.col("earned_ts") >= F.col("tier1_start"))
+
+
+def _tier_headcounts(referred: DataFrame, promoters: DataFrame, rules: LegacyRules) -> DataFrame:
+    """Per sponsor and label, one count of qualifiers for each of the two rule sets."""
+    present = rules.eligibility
+    candidates = with_verdicts(referred.where(in_cycle(present)), (), present)
+    by_tier = classify(participants(candidates), present.window_days).groupBy("sponsor_id", "tier").count()
+    by_window = legacy.count_members(legacy.window_members(promoters, legacy.qualifiers(referred, rules), rules))
+    both = by_tier.union(by_window.select("sponsor_id", "window_name", legacy.headcount()))
+    return both.toDF("sponsor_id", "label", "headcount")

@@ -11,7 +11,7 @@ participants of a large sponsor are never sorted in one place.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.columns import first_match, record
@@ -71,9 +71,9 @@ def _closing_points(participants: DataFrame, window_days: int | Column, cycle: S
 
     A tier closes within two orders, and by the second row of an order, so at most twelve rows decide.
     """
-    order_rank = F.dense_rank().over(Window.partitionBy(*cycle).orderBy("order_ts", "order_id"))
-    early = participants.withColumn("order_rank", order_rank).where(F.col("order_rank") <= PAIR * len(AWARD_TIERS))
-    deciding = first_rows(early, [*cycle, "order_ts", "order_id"], [F.desc("candidate_key")], PAIR)
+    per_order = first_rows(participants, [*cycle, "order_id"], [F.desc("candidate_key")], PAIR)
+    in_order = ["order_ts", "order_id", F.desc("candidate_key")]
+    deciding = first_rows(per_order, cycle, in_order, PAIR * PAIR * len(AWARD_TIERS))
 
     def next_close(close: str) -> Column:
         return F.get(F.filter("places", lambda place: _in_window_after(F.col(close), place, window_days)), PAIR - 1)

@@ -9,9 +9,8 @@ from tierline.functions.times import moment
 from tierline.operators.awards import AWARD_KEY, award_details
 from tierline.operators.campaigns import Campaign, find_campaign
 from tierline.operators.joins import absent_from
-from tierline.plans.state import AWARDS, DETAILS, TRACKINGS, in_scope
+from tierline.plans.state import AWARDS, DETAILS, TRACKINGS, in_scope, require_consistent
 from tierline.rules import BONUS_RULES, BonusRules
-from tierline.sources.scratch import scratch_scope
 from tierline.sources.store import Draft, Snapshot, publishing
 from tierline.sources.tables import Sources
 
@@ -31,9 +30,12 @@ def generate_awards(
     Nothing is changed or withdrawn, so a second run adds nothing.
     """
     chosen = None if campaign is None else find_campaign(sources.promotions, campaign)
-    with publishing(sources.spark, state_location) as draft, scratch_scope(sources.spark):
+    with publishing(sources.spark, state_location) as draft:
         judged = in_scope(draft.table(TRACKINGS) if trackings is None else trackings, chosen, sponsors)
-        grant_awards(draft, judged, sources, run_time, chosen, sponsors, rules)
+        granted = grant_awards(draft, judged, sources, run_time, chosen, sponsors, rules)
+        if trackings is None:
+            for name, added in granted.items():
+                require_consistent(name, added, draft, sources)
     return draft
 
 

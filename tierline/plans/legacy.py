@@ -9,7 +9,7 @@ from tierline.functions.columns import stable_id
 from tierline.functions.times import moment
 from tierline.operators import legacy
 from tierline.operators.campaigns import find_campaign
-from tierline.operators.candidates import CYCLE
+from tierline.operators.candidates import CYCLE, all_sponsors, referred_orders
 from tierline.operators.joins import absent_from, skew_join, union_all
 from tierline.operators.ordered import first_rows
 from tierline.operators.static_windows import static_tiers, with_static_payments
@@ -69,7 +69,7 @@ def backfill_first_halves(sources: Sources, location: str, rules: LegacyRules =
     """
     with publishing(sources.spark, location) as draft:
         books = _resume(draft, sources, rules)
-        candidates = materialize(legacy.qualifiers(books, books.promoters, rules))
+        candidates = materialize(legacy.qualifiers(referred_orders(books, all_sponsors(books.promoters)), rules))
         called = F.explode(F.array("promoter_id", "sponsor_id")).alias("sponsor_id")
         calls = books.promoters.select(called, F.col("enroll_ts").alias("run_ts"))
 

@@ -24,12 +24,12 @@ from tierline.plans.generate import grant_awards
 from tierline.plans.state import CANDIDATES, CONSTRAINTS, TRACKINGS, TRANSITIONS, in_scope, require_consistent
 from tierline.rules import BONUS_RULES, BonusRules
 from tierline.session import background
-from tierline.sources.scratch import materialize, scratch_scope
+from tierline.sources.scratch import materialize
 from tierline.sources.store import Draft, Snapshot, publishing
 from tierline.sources.tables import Sources
 
 # Notes published with the state, each a time per campaign: of its latest run, and of the latest run
-# that left no sponsor behind.
+# that left no sponsor and no step behind.
 LAST_RUN = "last_run"
 COMPLETE_THROUGH = "complete_through"
 
@@ -59,7 +59,7 @@ def load(
     run = LoadRun(sources, find_campaign(sources.promotions, campaign), run_time, sponsors, rules)
     with publishing(sources.spark, state_location) as draft:
         run.write(draft, through)
-        if sponsors is None:
+        if sponsors is None and through == Step.AWARDS:
             _note(draft, COMPLETE_THROUGH, run.campaign, run_time)
     return draft
 
@@ -123,7 +123,7 @@ class LoadRun:
             raise StaleRun(f"{self.campaign.code} has been loaded at {last_run}, which is after {self.run_time}")
 
         cycles = restrict(sponsor_cycles(self.sources.promoters), self.sponsors, "sponsor_id")
-        with scratch_scope(draft.spark), background(draft.spark) as meanwhile:
+        with background(draft.spark) as meanwhile:
             found = judged_candidates(self.sources, cycles, self.campaign.excluded_products, self.rules)
             candidates = self._merge(draft, CANDIDATES, found, cycles)
             meanwhile(require_consistent, CANDIDATES, candidates, draft, self.sources)

@@ -12,8 +12,9 @@ from tierline.functions.text import full_name
 from tierline.functions.times import calendar_days
 from tierline.operators import fees, payouts
 from tierline.operators.ledger import net_bonuses
+from tierline.operators.order_matches import OrderHistory
 from tierline.rules import PAIR, PAYOUT_RULES, PayoutRules
-from tierline.session import in_parallel
+from tierline.session import background
 from tierline.sources.scratch import materialize
 from tierline.sources.tables import Sources
 
@@ -45,13 +46,12 @@ class SecondHalves:
 
     @cached_property
     def _paying_members(self) -> DataFrame:
-        enrollments, net_fees = in_parallel(
-            self._sources.spark,
-            [
-                lambda: materialize(payouts.window_enrollments(self.first_halves, self._sources)),
-                lambda: fees.net_fees(self._sources, self._rules),
-            ],
-        )
+        """Attribution never looks beyond one user, so only the enrolled users' transactions go through it."""
+        with background(self._sources.spark) as meanwhile:
+            history = meanwhile(OrderHistory, self._sources)
+            enrollments = materialize(payouts.window_enrollments(self.first_halves, self._sources))
+        enrolled = enrollments.select(F.col("member_user_id").alias("user_id"))
+        net_fees = fees.net_fees(self._sources, self._rules, enrolled, history.result())
         return payouts.paying_members(enrollments, fees.enrollment_renewals(net_fees, self._rules))
 
     def members(self) -> DataFrame:

@@ -9,16 +9,17 @@ from tierline.functions.columns import first_match
 from tierline.functions.times import moment, plus_days
 from tierline.operators import ledger, posting
 from tierline.operators.awards import AWARD_KEY
-from tierline.operators.campaigns import find_campaign
+from tierline.operators.campaigns import Campaign, find_campaign
 from tierline.plans.books import open_books, post
 from tierline.plans.reports import award_evidence
 from tierline.plans.state import AWARDS, in_scope
 from tierline.rules import LEGACY_RULES, LegacyRules
 from tierline.sources.scratch import materialize
-from tierline.sources.store import publishing
+from tierline.sources.store import Snapshot, publishing
 from tierline.sources.tables import Sources
 
 AWARD_POSTINGS = "award_postings"
+LAST_OUTCOMES = "last_posting_outcomes"
 REVERSAL_POSTINGS = "reversal_postings"
 
 
@@ -31,31 +32,44 @@ def post_awards(
     It is NO_RATE if the ledger types give no type or amount; such an award waits for a later run.
     Entries and links are published together, so no award is ever paid twice.
     """
-    chosen, now = find_campaign(sources.promotions, campaign), moment(run_time)
+    chosen = find_campaign(sources.promotions, campaign)
     with publishing(sources.spark, state_location) as draft:
-        stored = draft.table(AWARDS)
-        books = open_books(draft, sources)
-        linked = stored.select(F.col("ledger_entry_id").alias("entry_id")).dropna()
-        awards = (
-            posting.with_standing_entries(in_scope(stored, chosen, None), linked, books)
-            .join(posting.elite_awards(award_evidence(draft, chosen), books, rules), "commission_id", "left")
-            .withColumn("paid_by", F.coalesce("ledger_entry_id", "standing_entry_id"))
-        )
-        waiting = materialize(posting.with_amounts(awards, books).where(F.col("ledger_entry_id").isNull()))
-        entries = waiting.where(F.col("paid_by").isNull()).dropna(subset=["type_code", "amount"]).select(
-            *("commission_id", F.col("sponsor_id").alias("promoter_id"), "type_code", "amount"),
-            F.concat(F.initcap("half"), F.lit(" Half")).alias("description"),
-            now.alias("earned_ts"),
-            plus_days(now, rules.payment_delay_days).alias("payment_ts"),
-        )
-        posted = post(draft, AWARD_POSTINGS, entries, ["commission_id"]).select("commission_id", "entry_id")
-        settled = waiting.join(posted, "commission_id", "left")
-        settled = settled.withColumn("ledger_entry_id", F.coalesce("paid_by", "entry_id"))
-        draft.upsert(AWARDS, settled.dropna(subset="ledger_entry_id").select(*stored.columns), key=["commission_id"])
+        award_columns = draft.table(AWARDS).columns
+        waiting = materialize(_unlinked_awards(draft, open_books(draft, sources), chosen, rules))
+        posted = post(draft, AWARD_POSTINGS, _entries_for(waiting, run_time, rules), ["commission_id"])
+        outcomes = draft.replace(LAST_OUTCOMES, _outcomes(waiting, posted))
+        linked = outcomes.where(F.col("ledger_entry_id").isNotNull())
+        draft.upsert(AWARDS, linked.select(*award_columns), key=["commission_id"])
+    return outcomes.drop("created_at")
+
+
+def _unlinked_awards(state: Snapshot, books: Sources, campaign: Campaign, rules: LegacyRules) -> DataFrame:
+    stored = state.table(AWARDS)
+    linked_entries = stored.select(F.col("ledger_entry_id").alias("entry_id")).dropna()
+    awards = (
+        posting.with_standing_entries(in_scope(stored, campaign, None), linked_entries, books)
+        .join(posting.elite_awards(award_evidence(state, campaign), books, rules), "commission_id", "left")
+        .withColumn("paid_by", F.coalesce("ledger_entry_id", "standing_entry_id"))
+    )
+    return posting.with_amounts(awards, books).where(F.col("ledger_entry_id").isNull())
+
+
+def _entries_for(awards: DataFrame, run_time: datetime, rules: LegacyRules) -> DataFrame:
+    payable = awards.where(F.col("paid_by").isNull()).dropna(subset=["type_code", "amount"])
+    return payable.select(
+        *("commission_id", F.col("sponsor_id").alias("promoter_id"), "type_code", "amount"),
+        F.concat(F.initcap("half"), F.lit(" Half")).alias("description"),
+        moment(run_time).alias("earned_ts"),
+        plus_days(moment(run_time), rules.payment_delay_days).alias("payment_ts"),
+    )
+
+
+def _outcomes(awards: DataFrame, posted: DataFrame) -> DataFrame:
     outcome = first_match([(F.col("entry_id").isNotNull(), "POSTED"), (F.col("paid_by").isNotNull(), "LINKED")])
-    return settled.select(
-        *("commission_id", *AWARD_KEY, "ledger_entry_id", "type_code", "amount"),
-        outcome.otherwise("NO_RATE").alias("outcome"),
+    return awards.join(posted.select("commission_id", "entry_id"), "commission_id", "left").select(
+        *("commission_id", *AWARD_KEY, "created_at"),
+        F.coalesce("paid_by", "entry_id").alias("ledger_entry_id"),
+        *("type_code", "amount", outcome.otherwise("NO_RATE").alias("outcome")),
     )
 
 

@@ -58,27 +58,28 @@ def validate_load(
     rules: BonusRules = BONUS_RULES,
 ) -> Validation:
     """Publish every difference, the counts of both sides and the verdict. The state is only read."""
-    expected, stored = _sides(sources, state_location, campaign, sponsors, rules)
-    candidates = row_differences(expected.candidates, stored.candidates, "CANDIDATE", MATCHED_ON)
+    with publishing(sources.spark, report_location) as report:
+        tables = _comparison(*_sides(sources, state_location, campaign, sponsors, rules))
+        writes = [partial(report.replace, name, rows) for name, rows in tables.items()]
+        findings, summary, mismatches = in_parallel(sources.spark, writes)
+        report.notes["passed"] = findings.isEmpty() and summary.where(~F.col("agrees")).isEmpty()
+    return Validation(report.notes["passed"], findings, summary, mismatches)
+
+
+def _comparison(expected: Side, stored: Side) -> dict[str, DataFrame]:
     expected = Side(expected.candidates, materialize(expected.trackings))
-    trackings = row_differences(
-        expected.trackings, stored.trackings, "TRACKING", [*MATCHED_ON, "tier"], TRACKING_PAYLOAD
-    )
+    tracking_key = [*MATCHED_ON, "tier"]
+    candidates = row_differences(expected.candidates, stored.candidates, "CANDIDATE", MATCHED_ON)
+    trackings = row_differences(expected.trackings, stored.trackings, "TRACKING", tracking_key, TRACKING_PAYLOAD)
     side_by_side = [
         F.col(side)[name].alias(f"{side}_{name}") for name in TRACKING_PAYLOAD for side in ("expected", "stored")
     ]
-    tables = {
+    mismatches = trackings.where(F.col("differing_columns").isNotNull())
+    return {
         "findings": union_all(each.drop("expected", "stored") for each in (trackings, candidates)),
         "summary": count_differences(expected.categories(), stored.categories()),
-        "mismatches": trackings.dropna(subset="differing_columns").select(
-            *MATCHED_ON, "tier", "differing_columns", *side_by_side
-        ),
+        "mismatches": mismatches.select(*tracking_key, "differing_columns", *side_by_side),
     }
-    with publishing(sources.spark, report_location) as report:
-        writes = [partial(report.replace, name, rows) for name, rows in tables.items()]
-        findings, summary, mismatches = in_parallel(sources.spark, writes)
-        report.notes["passed"] = findings.isEmpty() and summary.where(~F.col("agrees")).isEmpty()
-    return Validation(report.notes["passed"], findings, summary, mismatches)
 
 
 def load_health(

@@ -16,14 +16,17 @@ SETTINGS = {
     # Hot join keys are split, and small join sides broadcast, by their measured sizes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # No row of a feed is too late, so stream state only grows and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One load compiles more classes than the default cache holds, and a stream repeats it for each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column triples the time spent building plans.
+    # Recording the Python call site of every column slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

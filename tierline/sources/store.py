@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tierline.errors import BrokenConstraint, MissingState, StaleRun
 from tierline.sources.files import Folder
+from tierline.sources.scratch import scratch_scope
 
 # Folders of upserted rows that a table may have before they are rewritten as one.
 MAX_UPSERT_FOLDERS = 8
@@ -105,9 +106,13 @@ class Draft(Snapshot):
 
 @contextmanager
 def publishing(spark: SparkSession, location: str) -> Iterator[Draft]:
-    """Draft the next version of a location, and publish it if the block ends without an error."""
+    """Draft the next version of a location, and publish it if the block ends without an error.
+
+    Intermediate tables made in the block are removed at its end.
+    """
     draft = Draft(spark, location)
-    yield draft
+    with scratch_scope(spark):
+        yield draft
     draft.publish()
 
 

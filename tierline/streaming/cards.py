@@ -6,15 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierline.functions.money import AMOUNT, money_in, money_out, total
 from tierline.functions.text import folded
-from tierline.functions.times import DAY, date_of, period_of, plus_months
-from tierline.operators.fees import LONGEST_MONTH_DAYS
+from tierline.functions.times import date_of, month_of, plus_months
 from tierline.rules import PAYOUT_RULES, PayoutRules
 from tierline.sources.store import Draft
-from tierline.streaming.feeds import publish_batches, start
+from tierline.streaming.feeds import publish_batches, start, without_repeats
 
 LANDED = "card_transactions"
 DAILY_TAKINGS = "daily_takings"
 REFUND_MATCHES = "refund_matches"
+MATCHING_LANES = 8
 REFUND_MATCH_SCHEMA = (
     f"charge_id long, refund_id long, order_id long, charge_ts timestamp_ntz, refund_ts timestamp_ntz, amount {AMOUNT}"
 )
@@ -33,7 +33,7 @@ def follow_takings(transactions: DataFrame, location: str, every: str | None = N
             )
         draft.upsert(DAILY_TAKINGS, totals, key)
 
-    return publish_batches(transactions.dropDuplicates(["transaction_id"]), location, update, every)
+    return publish_batches(without_repeats(transactions, "transaction_id"), location, update, every)
 
 
 def daily_takings(transactions: DataFrame) -> DataFrame:
@@ -53,22 +53,24 @@ def follow_refunds(
 ) -> StreamingQuery:
     """Append each fee-sized charge with a refund of its order that covers it within a month, once both are seen.
 
-    Both sides wait in the join's state under the order and the charge's day, a refund under each day
-    that it can reach, so the transactions of one busy order are spread over many tasks.
+    Both sides wait in the join's state. A charge waits under its order, its month and one of a few
+    lanes; a refund, of which there are far fewer, in every lane of the two months that it can reach.
+    So the charges of one busy order are spread over several tasks.
     """
     settled = transactions.where(F.col("success") & F.col("order_id").isNotNull())
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        columns = rows.select("order_id", "transaction_id", "created_ts", "amount").dropDuplicates(["transaction_id"])
+        columns = without_repeats(rows.select("order_id", "transaction_id", "created_ts", "amount"), "transaction_id")
         return columns.toDF("order_id", f"{name}_id", f"{name}_ts", f"{name}_amount")
 
     charges = side(settled.where(F.col("amount") > rules.renewal_fee_above), "charge")
     refunds = side(settled.where(F.col("amount") < rules.refund_below), "refund")
-    refund_day = period_of("refund_ts", DAY)
-    reachable_days = F.sequence(refund_day - LONGEST_MONTH_DAYS, refund_day)
+    own_slot = {"month": month_of("charge_ts"), "lane": F.pmod(F.hash("charge_id"), F.lit(MATCHING_LANES))}
+    months = F.explode(F.array(month_of("refund_ts"), F.add_months(month_of("refund_ts"), -1)))
+    lanes = F.explode(F.lit(list(range(MATCHING_LANES))))
     matches = (
-        charges.withColumn("day", period_of("charge_ts", DAY))
-        .join(refunds.withColumn("day", F.explode(reachable_days)), ["order_id", "day"])
+        charges.withColumns(own_slot)
+        .join(refunds.withColumn("month", months).withColumn("lane", lanes), ["order_id", "month", "lane"])
         .where(F.col("refund_ts").between(F.col("charge_ts"), plus_months("charge_ts", 1)))
         .where(F.col("charge_amount") + F.col("refund_amount") <= 0)
         .select("charge_id", "refund_id", "order_id", "charge_ts", "refund_ts", F.col("charge_amount").alias("amount"))

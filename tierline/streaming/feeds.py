@@ -4,16 +4,21 @@ The feeds repeat rows and deliver some months late, and no row may be ignored. S
 watermark, and every result is the same whatever the batches and their order.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tierline.errors import StaleRun
 from tierline.sources.schemas import SCHEMAS
 from tierline.sources.scratch import scratch_location, scratch_scope
 from tierline.sources.store import Draft
 from tierline.sources.tables import Sources
 
+# Notes published with each batch.
+STREAM_ID = "stream_id"
 LAST_BATCH = "last_batch"
 
 
@@ -33,6 +38,21 @@ def replay(sources: Sources, table: str, batches: int = 3) -> DataFrame:
     return read_feed(sources.spark, table, folder, files_per_batch)
 
 
+def without_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """Pass on each row of a feed once, however much later it comes again.
+
+    Unlike a batch job, a stream shuffles all copies of a row to one task before it compares them. So
+    copies that were read together are dropped first, and a flood of one row stays where it was read.
+    """
+
+    def first_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            _, positions = np.unique(chunk[key].to_numpy(), return_index=True)
+            yield chunk.take(positions)
+
+    return stream.mapInArrow(first_copies, stream.schema).dropDuplicates([key])
+
+
 def start(writer: DataStreamWriter, location: str, every: str | None) -> StreamingQuery:
     """Start or resume a stream that keeps its progress at `location`.
 
@@ -54,6 +74,9 @@ def publish_batches(
 
     def publish(batch: DataFrame, number: int) -> None:
         draft = Draft(spark, location)
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if draft.notes.setdefault(STREAM_ID, stream_id) != stream_id:
+            raise StaleRun(f"the tables at {location} were written by a stream whose checkpoint is gone")
         if number <= draft.notes.get(LAST_BATCH, -1):
             batch.write.format("noop").mode("append").save()
             return

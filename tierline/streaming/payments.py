@@ -9,7 +9,7 @@ from tierline.operators.joins import restrict
 from tierline.operators.renewals import first_two_payments, good_deliveries, with_renewal
 from tierline.rules import BONUS_RULES, BonusRules
 from tierline.sources.store import Draft
-from tierline.streaming.feeds import publish_batches
+from tierline.streaming.feeds import publish_batches, without_repeats
 
 GOOD_PAYMENTS = "good_payments"
 RENEWAL_STATUS = "renewal_status"
@@ -34,7 +34,7 @@ def follow_renewals(
         judged = with_renewal(status, rules).withColumn("is_known", is_true("is_known"))
         draft.upsert(RENEWAL_STATUS, judged, key=["order_id"])
 
-    return publish_batches(good_deliveries(payments).dropDuplicates(["payment_id"]), location, update, every)
+    return publish_batches(without_repeats(good_deliveries(payments), "payment_id"), location, update, every)
 
 
 def _stored_payments(status: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from tierline.plans import load as load_module
 from tierline.plans.generate import generate_awards
 from tierline.plans.load import Step, load, load_changed_sponsors
 from tierline.plans.reports import StatusScreen, award_audit, sponsor_drilldown
-from tierline.plans.state import AWARDS, CANDIDATES, DETAILS, TRACKINGS, TRANSITIONS
+from tierline.plans.state import AWARDS, CANDIDATES, DETAILS, TRACKINGS, TRANSITIONS, state_violations
 from tierline.plans.validation import validate_load
-from tierline.sources.store import Snapshot
+from tierline.sources.store import Snapshot, publishing
 
 FIRST_RUN, SECOND_RUN, THIRD_RUN = at(60), at(70), at(80)
 
@@ -152,6 +152,19 @@ def test_state_that_breaks_a_rule_is_not_published(world, sources_of, spark):
     assert Snapshot(spark, world.location).version == 1
 
 
+def test_damage_done_to_the_state_by_hand_is_listed(world, sources_of, spark):
+    sources = sources_of(world.extract)
+    with publishing(spark, world.location) as draft:
+        draft.replace(TRACKINGS, draft.table(TRACKINGS).where(F.col("order_id") != world.orders[-1]))
+        first_award = draft.table(AWARDS).where("award_tier = 'TIER1' AND half = 'FIRST'")
+        draft.append(AWARDS, first_award.union(first_award.withColumn("half", F.lit("THIRD"))))
+    assert rows(state_violations(sources, world.location), "table_name", "violation", "column_name") == {
+        (DETAILS, "FOREIGN_KEY", "tracking_id"): 2,
+        (AWARDS, "UNIQUE", "natural_key"): 2,
+        (AWARDS, "ALLOWED_VALUE", "half"): 1,
+    }
+
+
 def test_the_award_job_adds_only_what_is_missing(first_run, sources_of, location, spark):
     sources = sources_of(first_run.extract)
     load(sources, location, CAMPAIGN, FIRST_RUN, through=Step.TRACKINGS)

@@ -58,6 +58,22 @@ def test_each_award_gets_one_entry(sources_of, location, spark):
     assert all(ledger[entry].promoter_id == award.sponsor_id for entry, award in awards.items())
 
 
+def test_a_cycle_is_paid_once_across_campaigns_but_a_new_cycle_is_paid_again(sources_of, location):
+    extract = Extract()
+    steady, restarted = extract.sponsor(), extract.sponsor()
+    pair(extract, steady)
+    pair(extract, restarted, days=(1, 2, 41, 42))
+    load(sources_of(extract), location, CAMPAIGN, at(30))
+    first = by(post_awards(sources_of(extract), location, CAMPAIGN, at(30)), "sponsor_id")
+
+    extract[restarted]["tier1_start"] = at(40)
+    following = extract.campaign("FOLLOWING")
+    load(sources_of(extract), location, following, RUN)
+    second = by(post_awards(sources_of(extract), location, following, RUN), "sponsor_id")
+    assert (second[steady].outcome, second[steady].ledger_entry_id) == ("LINKED", first[steady].ledger_entry_id)
+    assert second[restarted].outcome == "POSTED"
+
+
 def test_a_bonus_is_reversed_once_when_cancellations_break_its_pair(sources_of, location, spark):
     extract = Extract()
     broken, recruit_left, replaced, never_earned, suspended = sponsors = [extract.sponsor() for _ in range(5)]

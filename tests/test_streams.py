@@ -1,5 +1,6 @@
 """Streams take rows late, repeated and out of order, and resume after a stop without losing or doubling one."""
 
+import os
 import shutil
 from itertools import count
 from pathlib import Path
@@ -23,7 +24,11 @@ class Feed:
         self.folder.mkdir()
 
     def deliver(self, *row_ids: int) -> None:
-        write_rows(self.table, [self.extract[each] for each in row_ids], self.folder / f"{next(self.files)}.parquet")
+        """Each file is dated a month before the previous one, like a late copy that kept its time."""
+        number = next(self.files)
+        path, dated = self.folder / f"{number}.parquet", at(-30 * number).timestamp()
+        write_rows(self.table, [self.extract[each] for each in row_ids], path)
+        os.utime(path, (dated, dated))
 
     def stream(self):
         return read_feed(self.spark, self.table, str(self.folder))

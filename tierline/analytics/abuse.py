@@ -74,8 +74,8 @@ def abuse_ranking(sources: Sources, rules: BonusRules = BONUS_RULES) -> DataFram
     """Every sponsor with a member, by `review_rank`; equal scores share a rank.
 
     A signal scores the standard deviations by which its count exceeds what the overall rate would give
-    for that many members, so neither being large nor one bad member of one stands out. `score` adds
-    the four, `main_signal` names the strongest, and `earnings` shows what is at stake.
+    for that many members, so size alone scores nothing and a tiny team little. `score` adds the
+    four, `main_signal` names the strongest, and `earnings` shows what is at stake.
     """
     signals = materialize(abuse_signals(sources, rules))
     everyone, *flagged = signals.agg(*(F.sum(name) for name in ("members", *SIGNALS))).fillna(0).first()
@@ -93,13 +93,14 @@ def abuse_ranking(sources: Sources, rules: BonusRules = BONUS_RULES) -> DataFram
     whole_score = F.floor(F.col("points") / 10**SCORE_DECIMALS)
     ranks = with_running(scored.groupBy("points").count(), [], ["points"], whole_score, ahead=after(F.sum, "count"))
     earnings = sources.ledger.groupBy("promoter_id").agg(money_in("amount")).toDF("sponsor_id", "earnings")
-    return skew_join(scored, ranks, "points").join(earnings, "sponsor_id", "left").select(
+    ranked = skew_join(scored, ranks, "points").join(earnings, "sponsor_id", "left").select(
         "sponsor_id",
         (F.col("ahead") + 1).alias("review_rank"),
         (F.col("points") / 10**SCORE_DECIMALS).alias("score"),
-        *("main_signal", "members", *SIGNALS),
+        "main_signal", "members", *SIGNALS,
         F.coalesce("earnings", F.lit(0)).cast(TOTAL).alias("earnings"),
     )
+    return ranked.orderBy("review_rank", "sponsor_id")
 
 
 def _surprise(hits: Column, trials: Column, rate: float) -> Column:

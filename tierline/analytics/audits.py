@@ -15,7 +15,7 @@ from tierline.operators.renewals import good_payments
 from tierline.operators.tiers import classify
 from tierline.plans.reports import award_evidence
 from tierline.plans.standings import Standings
-from tierline.plans.state import AWARDS, in_scope
+from tierline.plans.state import AWARDS, Scope
 from tierline.sources.scratch import materialize
 from tierline.sources.store import Snapshot
 from tierline.sources.tables import Sources
@@ -27,7 +27,7 @@ TICKET_PREFIX = 4
 def reconcile_with_ledger(standings: Standings) -> DataFrame:
     """Per sponsor, tier and half: whether today's rules award it, against the bonus money standing for it."""
     awards = standings.awards.withColumn("tier", level_of("award_tier"))
-    entries = net_bonuses(standings.sources).dropna(subset="tier").select(
+    entries = net_bonuses(standings.sources).where(F.isnotnull("tier")).select(
         F.col("promoter_id").alias("sponsor_id"), "tier", half_of_entry().alias("half"), "entry_id", "amount"
     )
     posted = F.count("entry_id")
@@ -43,20 +43,20 @@ def reconcile_with_ledger(standings: Standings) -> DataFrame:
 
 def unsupported(standings: Standings, state: Snapshot) -> DataFrame:
     """Stored awards that the sources would no longer grant, with their retired evidence and the cause."""
-    key = [*CYCLE, "award_tier"]
+    key, scope = [*CYCLE, "award_tier"], Scope(standings.campaign)
     earned = standings.awards.groupBy(*key).agg(F.collect_set("half").alias("earned_halves"))
-    evidence = award_evidence(state, standings.campaign).groupBy("commission_id").agg(
+    evidence = award_evidence(state, scope).groupBy("commission_id").agg(
         F.count("*").alias("details"), F.count_if(~F.col("is_current")).alias("retired_details")
     )
     return (
-        in_scope(state.table(AWARDS), standings.campaign, None)
+        scope.table(state, AWARDS)
         .join(earned, key, "left")
         .where(~is_true(F.array_contains("earned_halves", F.col("half"))))
         .join(evidence, "commission_id")
         .select(
-            *("sponsor_id", "award_tier", "half", F.col("created_at").alias("award_created_at")),
-            *("details", "retired_details"),
-            F.when(F.col("earned_halves").isNull(), "TIER_LOST").otherwise("RENEWALS_LOST").alias("cause"),
+            "sponsor_id", "award_tier", "half", F.col("created_at").alias("award_created_at"),
+            "details", "retired_details",
+            F.when(F.isnull("earned_halves"), "TIER_LOST").otherwise("RENEWALS_LOST").alias("cause"),
         )
     )
 
@@ -79,7 +79,7 @@ def double_counted(standings: Standings) -> DataFrame:
         earned_awards(classify(both, rules.window_days, cycle), good, rules, cycle)
         .groupBy("sponsor_id", "award_tier", "half")
         .agg(F.when(F.count("*") == 1, F.max("effect")).alias("effect"), F.max("surplus_rows").alias("surplus_rows"))
-        .dropna(subset="effect")
+        .where(F.isnotnull("effect"))
     )
 
 

@@ -27,7 +27,7 @@ def hidden_renewals(orders: DataFrame, payments: DataFrame, rules: BonusRules =
             (F.count_if(days < rules.earliest_renewal_day) + 1).cast("int").alias("payment_number"),
             F.min(F.when(is_renewal_day(days, rules), F.struct("payment_ts", "payment_id", "days"))).alias("valid"),
         )
-        .where(F.col("valid").isNotNull() & (F.col("payment_number") > PAIR))
+        .where(F.isnotnull("valid") & (F.col("payment_number") > PAIR))
         .select("order_id", "valid.payment_id", "payment_number", "valid.payment_ts", "valid.days")
     )
 
@@ -72,22 +72,21 @@ def match_charges(payments: DataFrame, transactions: DataFrame, tolerance_second
 
     paid = good_payments(payments).select("order_id", "payment_id", micros_of("payment_ts").alias("at"))
     charges = (
-        transactions.where(F.col("success") & (F.col("amount") > 0) & F.col("order_id").isNotNull())
+        transactions.where(F.col("success") & (F.col("amount") > 0) & F.isnotnull("order_id"))
         .select("order_id", "transaction_id", "amount", micros_of("created_ts").alias("at"))
         .distinct()
         .withColumn("hour", F.explode(F.sequence(hour(at - tolerance), hour(at + tolerance))))
     )
     same_hour = Window.partitionBy("order_id", "hour")
-    charge = F.when(F.col("transaction_id").isNotNull(), F.struct("at", "transaction_id", "amount"))
 
     def charges_until(offset: int) -> Column:
         return F.count("transaction_id").over(same_hour.orderBy(at).rangeBetween(Window.unboundedPreceding, offset))
 
-    def closest(direction: int) -> Column:
-        passed = same_hour.orderBy(at if direction > 0 else at.desc())
-        return F.min(F.when(charge.isNotNull(), record(gap=at * -direction, charge=charge))).over(passed)["charge"]
+    def last_charge_along(position: Column) -> Column:
+        charge = record(behind=-position, transaction_id="transaction_id", amount="amount", at=at)
+        return F.min(F.when(F.isnotnull("transaction_id"), charge)).over(same_hour.orderBy(position))
 
-    def offer(name: str) -> Column:
+    def if_in_reach(name: str) -> Column:
         gap = F.abs(F.col(name)["at"] - at)
         return F.when(gap <= tolerance, F.struct(gap.alias("gap"), f"{name}.transaction_id", f"{name}.amount"))
 
@@ -96,11 +95,11 @@ def match_charges(payments: DataFrame, transactions: DataFrame, tolerance_second
         .withColumns(
             {
                 "possible_charges": charges_until(tolerance) - charges_until(-tolerance - 1),
-                "earlier": closest(1),
-                "later": closest(-1),
+                "earlier": last_charge_along(at),
+                "later": last_charge_along(-at),
             }
         )
-        .where(F.col("payment_id").isNotNull())
-        .withColumn("nearest", F.least(offer("earlier"), offer("later")))
+        .where(F.isnotnull("payment_id"))
+        .withColumn("nearest", F.least(if_in_reach("earlier"), if_in_reach("later")))
         .select("payment_id", "order_id", "possible_charges", "nearest.transaction_id", "nearest.amount")
     )

@@ -56,7 +56,7 @@ def heavy_payers(transactions: DataFrame, share: float = 0.01) -> DataFrame:
     cut = 0.75 * share
     frequent = F.expr(f"approx_top_k(promoter_id, {int(1 / cut) + 1}, {TRACKED_PAYERS})")
     return (
-        transactions.dropna(subset="promoter_id")
+        transactions.where(F.isnotnull("promoter_id"))
         .select("transaction_id", "promoter_id", month_of("created_ts").alias("charge_month"))
         .distinct()
         .groupBy("charge_month")

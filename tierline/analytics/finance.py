@@ -80,7 +80,7 @@ def cost_forecast(bonuses: DataFrame, first_week: date, history_weeks: int, week
     costs = bonuses.withColumn("week", F.floor(calendar_days(F.lit(first_week), "earned_ts") / DAYS_PER_WEEK))
     every_tier = constant_rows(bonuses.sparkSession, (record(tier=F.lit(level)) for level in LEVELS))
     spread = history_weeks * (history_weeks**2 - 1) / 12
-    lines = union_all([costs.where(week.between(0, last)).dropna(subset="tier"), every_tier]).groupBy("tier").agg(
+    lines = union_all([costs.where(week.between(0, last)).where(F.isnotnull("tier")), every_tier]).groupBy("tier").agg(
         (total(F.col("amount") * (2 * week - last).cast("int")).cast("double") / (2 * spread)).alias("slope"),
         (total("amount").cast("double") / history_weeks).alias("mean"),
     )

@@ -35,11 +35,11 @@ def product_periods(orders: DataFrame, changes: DataFrame) -> DataFrame:
     changed = with_running(
         starts, ["order_id"], ["valid_from"], hour, preceding=before(F.sum, "one"), valid_to=after(F.min, "valid_from")
     )
-    unchanged = orders.join(points.where(F.col("valid_from").isNull()), "order_id", "left_anti")
+    unchanged = orders.join(points.where(F.isnull("valid_from")), "order_id", "left_anti")
     return union_all([changed, unchanged.select("order_id", "product_code")]).select(
         "order_id",
         (F.coalesce("preceding", F.lit(0)) + 1).cast("int").alias("period_number"),
-        *("product_code", "valid_from", "valid_to"),
+        "product_code", "valid_from", "valid_to",
     )
 
 

@@ -32,7 +32,7 @@ def sponsor_tree(promoters: DataFrame) -> DataFrame:
     """
     links = _links(promoters).select("node", "parent")
     walks = climb(links)
-    roots = promoters.select("promoter_id", F.when(F.col("sponsor_id").isNull(), "ROOTED").otherwise("ORPHANED"))
+    roots = promoters.select("promoter_id", F.when(F.isnull("sponsor_id"), "ROOTED").otherwise("ORPHANED"))
     rooted = skew_join(walks.where("ended"), roots.toDF("target", "link_state"), "target")
 
     loops = loop_members(walks)

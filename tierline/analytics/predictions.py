@@ -28,10 +28,10 @@ def renewal_propensity(sources: Sources, location: str, cutoff: datetime, rules:
     sellers = sources.promoters.select("user_id", F.lit(True).alias("is_seller")).distinct()
     buyers = skew_join(sources.accounts, sellers, "user_id", "left")
     flags = ("turbo", *ELIGIBILITY_FLAGS)
-    judged = with_order_renewal(sources.orders.dropna(subset="order_ts"), good_payments(sources.payments), rules)
+    judged = with_order_renewal(sources.orders.where(F.isnotnull("order_ts")), good_payments(sources.payments), rules)
     orders = materialize(
         skew_join(judged, buyers, "customer_id", "left").select(
-            *("order_id", "product_code", "coupon_code", *flags, "sponsor_user_id", "is_seller"),
+            "order_id", "product_code", "coupon_code", *flags, "sponsor_user_id", "is_seller",
             F.col("has_renewal").alias("renewed"),
             (F.col("order_ts") < moment(cutoff)).alias("is_training"),
         )
@@ -43,7 +43,7 @@ def renewal_propensity(sources: Sources, location: str, cutoff: datetime, rules:
     features = {
         "product": F.col("product_code"),
         "offer": F.concat_ws("/", "product_code", is_true("promo_coupon")),
-        "has_coupon": F.col("coupon_code").isNotNull(),
+        "has_coupon": F.isnotnull("coupon_code"),
         "buyer_is_promoter": is_true("is_seller"),
         "referrer_record": _track_record(F.col("hits") - own_hit, F.col("trials") - own_trial),
         **{f"has_{flag}": is_true(flag) for flag in flags},
@@ -83,9 +83,9 @@ def tier_attainment(standings: Standings, location: str, cutoff: datetime) -> Da
 def charge_declines(transactions: DataFrame, location: str, cutoff: datetime) -> DataFrame:
     """The probability that a card charge is declined, from the charge and its payer's record on earlier days."""
     charges = materialize(
-        transactions.where((F.col("amount") > 0) & F.col("success").isNotNull())
+        transactions.where((F.col("amount") > 0) & F.isnotnull("success"))
         .select(
-            *("transaction_id", "gateway", "type_name", "amount"),
+            "transaction_id", "gateway", "type_name", "amount",
             F.coalesce("order_id", -F.col("promoter_id")).alias("payer"),
             date_of("created_ts").alias("day"),
             (~F.col("success")).alias("declined"),
@@ -94,7 +94,7 @@ def charge_declines(transactions: DataFrame, location: str, cutoff: datetime) ->
         .distinct()
     )
     earlier_days = Window.partitionBy("payer").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    records = charges.dropna(subset="payer").groupBy("payer", "day").agg(
+    records = charges.where(F.isnotnull("payer")).groupBy("payer", "day").agg(
         F.sum(F.count("*")).over(earlier_days).alias("trials"),
         F.sum(F.count_if("declined")).over(earlier_days).alias("hits"),
         F.last(F.bool_or("declined")).over(earlier_days).alias("last_failed"),

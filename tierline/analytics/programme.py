@@ -93,8 +93,8 @@ def near_next_tier(sources: Sources, campaign: int | str, time: datetime, rules:
 
     next_goal = first_match(
         [
-            (F.col("tier3_start").isNotNull(), goal(TIER3, TIER3, plus_days("tier3_start", days))),
-            (F.col("tier2_start").isNotNull(), goal(TIER2, TIER2, plus_days("tier2_start", days))),
+            (F.isnotnull("tier3_start"), goal(TIER3, TIER3, plus_days("tier3_start", days))),
+            (F.isnotnull("tier2_start"), goal(TIER2, TIER2, plus_days("tier2_start", days))),
             (plus_days("cycle_start", days) >= now, goal(TIER1, TIER1_EXT, plus_days("cycle_start", days))),
         ]
     ).otherwise(goal(TIER1_EXT, TIER1_EXT, plus_days("cycle_start", rules.extension_days)))

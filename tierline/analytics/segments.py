@@ -36,7 +36,7 @@ def sponsor_measures(sources: Sources) -> DataFrame:
             F.count("recruit_id").alias("recruits"),
             money_in("amount").alias("earnings"),
         )
-        .dropna(subset="user_id")
+        .where(F.isnotnull("user_id"))
     )
     referrals = sources.accounts.where(F.col("sponsor_user_id") != F.col("user_id"))
     customers = referrals.groupBy(F.col("sponsor_user_id").alias("user_id")).agg(F.count("*").alias("customers"))

@@ -1,6 +1,7 @@
 """Command line for the launch-bonus jobs. Times have no zone and are written as 2026-10-01 or 2026-10-01T06:00."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -19,6 +20,7 @@ from tierline.plans.generate import generate_awards
 from tierline.plans.ingest import ingest
 from tierline.plans.load import Step, load, load_changed_sponsors
 from tierline.plans.payouts import SecondHalves
+from tierline.plans.state import state_violations
 from tierline.plans.validation import validate_load
 from tierline.queries.catalog import ready_made_queries
 from tierline.session import build_session
@@ -116,6 +118,12 @@ def _validate(spark: SparkSession, args: Arguments) -> DataFrame:
     return outcome.summary
 
 
+@command("sources", "state")
+def _check_state(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the stored rows that break a not-null, allowed-value, uniqueness or foreign-key rule."""
+    return state_violations(_sources(spark, args), args.state)
+
+
 @command("sources", "state", "at", optional=["sponsors"])
 def _audit_report(spark: SparkSession, args: Arguments) -> DataFrame:
     """List every award with its evidence."""
@@ -261,6 +269,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit status is 1 if the job refused to run or a validation failed."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tierline").setLevel(logging.INFO)
     try:
         rows = args.run(spark or build_session(), args)
     except TierlineError as error:

@@ -33,7 +33,7 @@ _MATCHES_IF_OPEN = ("app_order", "namesake", "only_membership", "latest_change",
 def link_enrollments(rows: DataFrame) -> DataFrame:
     """Find the order behind enrolment charges, and pass it on to the terms acceptance made with them."""
     is_enrollment = _type_has(ENROLLMENT_TYPE)
-    rows = _take(rows, F.when(is_enrollment & F.col("order_id").isNull(), F.col("newest_membership")))
+    rows = _take(rows, F.when(is_enrollment & F.isnull("order_id"), F.col("newest_membership")))
     rows = _take(rows, F.when(_type_is(ELITE_ENROLLMENT_TYPE) & _is_open(), F.col("elite_order")))
     lighter = rows.withColumns({name: F.when(_is_open(), F.col(name)) for name in _MATCHES_IF_OPEN})
     return _copy_from_enrollment(
@@ -50,7 +50,7 @@ def link_by_type(rows: DataFrame) -> DataFrame:
     namesake = record(order_id=F.coalesce("order_id", "first_order_id"), service="namesake")
     choice = F.coalesce(
         F.when(_type_is(APP_FEE_TYPE), F.col("app_order")),
-        F.when(F.col("namesake").isNotNull(), namesake),
+        F.when(F.isnotnull("namesake"), namesake),
         "only_membership",
     )
     return _take(rows, F.when(_is_open(), choice)).drop("app_order", "namesake", "first_order_id", "only_membership")
@@ -104,7 +104,7 @@ def with_order_flags(attributed: DataFrame, sources: Sources) -> DataFrame:
         .groupBy(F.col("price").alias("amount"))
         .agg(F.min_by("name", "product_code").alias("entry_level_name"))
     )
-    has_order, service = F.col("order_id").isNotNull(), F.col("service")
+    has_order, service = F.isnotnull("order_id"), F.col("service")
     is_enrollment = has_order & _type_has(ENROLLMENT_TYPE)
     is_elite_enrollment = has_order & _type_is(ELITE_ENROLLMENT_TYPE)
     by_price = first_match([(is_elite_enrollment, ELITE), (is_enrollment, F.col("entry_level_name"))])
@@ -138,7 +138,7 @@ def with_order_flags(attributed: DataFrame, sources: Sources) -> DataFrame:
 
 
 def _is_open() -> Column:
-    return F.col("service").isNull()
+    return F.isnull("service")
 
 
 def _type_is(name: str) -> Column:
@@ -168,6 +168,6 @@ def _copy_from_enrollment(rows: DataFrame, takes: Column, gives: Column, same: s
     sign_up = Window.partitionBy("user_id", "second", "apart").orderBy(same)
     peers = sign_up.rangeBetween(Window.currentRow, Window.currentRow)
     donor = F.min(F.when(gives, F.struct("transaction_id", *copied))).over(peers)
-    receives = takes & F.col("donor").isNotNull()
+    receives = takes & F.isnotnull("donor")
     received = {name: F.when(receives, F.col(f"donor.{name}")).otherwise(F.col(name)) for name in copied}
     return rows.withColumn("donor", donor).withColumns(received).drop("donor")

@@ -43,7 +43,7 @@ def earned_awards(
     classified: DataFrame, good: DataFrame, rules: BonusRules = BONUS_RULES, cycle: Sequence[str] = CYCLE
 ) -> DataFrame:
     """The awards that freshly classified participants and good payments support, without regard to earlier runs."""
-    placed = classified.withColumn("level", level_of("tier")).where(F.col("level").isNotNull())
+    placed = classified.withColumn("level", level_of("tier")).where(F.isnotnull("level"))
     at_level = {level: F.col("level") == level for level in LEVELS}
     counts = with_order_renewal(placed, good, rules).groupBy(*cycle).agg(
         F.bool_or(F.col("tier") == TIER1_EXT).alias("via_extension"),

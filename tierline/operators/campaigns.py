@@ -126,7 +126,7 @@ def product_settings(promotions: DataFrame) -> DataFrame:
     """One row per campaign and product that it has a setting for; excluded if any such setting says so."""
     return (
         promotions.select("promotion_id", F.inline("product_settings"))
-        .where(F.col("product_code").isNotNull())
+        .where(F.isnotnull("product_code"))
         .groupBy("promotion_id", "product_code")
         .agg(F.bool_or(is_true("is_excluded")).alias("is_excluded"))
     )

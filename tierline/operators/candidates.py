@@ -37,14 +37,14 @@ def all_sponsors(promoters: DataFrame, *carried: str) -> DataFrame:
     return promoters.select(
         F.col("promoter_id").alias("sponsor_id"),
         F.col("user_id").alias("sponsor_user_id"),
-        F.when(F.col("tier1_end").isNotNull(), F.col("tier1_start")).alias("cycle_start"),
+        F.when(F.isnotnull("tier1_end"), F.col("tier1_start")).alias("cycle_start"),
         *carried,
     )
 
 
 def sponsor_cycles(promoters: DataFrame, *carried: str) -> DataFrame:
     """The sponsors who have a bonus cycle."""
-    return all_sponsors(promoters.where(F.col("tier1_start").isNotNull() & F.col("tier1_end").isNotNull()), *carried)
+    return all_sponsors(promoters.where(F.isnotnull("tier1_start") & F.isnotnull("tier1_end")), *carried)
 
 
 def recruit_accounts(sources: Sources, sponsors: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def recruit_accounts(sources: Sources, sponsors: DataFrame) -> DataFrame:
         F.lit(PROMOTER).alias("candidate_type"),
         *(F.col(name).alias(f"recruit_{name}") for name in ("active", "free_type", "rank_level", "enroll_ts")),
     )
-    profiles = sources.users.select("user_id", F.col("special_code").isNotNull().alias("recruit_is_special"))
+    profiles = sources.users.select("user_id", F.isnotnull("special_code").alias("recruit_is_special"))
     known = skew_join(skew_join(recruits, sponsors, "sponsor_id"), profiles, "user_id")
     return skew_join(known, sources.accounts.select("user_id", "customer_id"), "user_id")
 
@@ -137,7 +137,7 @@ def with_verdicts(orders: DataFrame, excluded_products: Collection[int], rules:
         F.col("product_code").isin(list(excluded_products)).alias("is_excluded_product"),
         rejection_reason(excluded_products, rules).alias("reason"),
     )
-    return candidates.withColumn("is_eligible", F.col("reason").isNull())
+    return candidates.withColumn("is_eligible", F.isnull("reason"))
 
 
 def participants(candidates: DataFrame) -> DataFrame:

@@ -3,15 +3,15 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.errors import BrokenConstraint
-from tierline.functions.columns import one_row_each, record
 from tierline.functions.text import equals
 from tierline.operators.joins import skew_join, union_all
 
 OpenTable = Callable[[str], DataFrame]
+ForeignKeys = Mapping[str, tuple[str, str]]
 
 
 @dataclass(frozen=True)
@@ -19,10 +19,10 @@ class Constraints:
     """The rules of one table. `foreign_keys` maps a column to the table and unique column that it names."""
 
     row_id: str
-    required: tuple[str, ...] = ()
+    required: tuple[str, ...]
+    natural_key: tuple[str, ...]
+    foreign_keys: ForeignKeys
     allowed: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
-    natural_key: tuple[str, ...] = ()
-    foreign_keys: Mapping[str, tuple[str, str]] = field(default_factory=dict)
 
 
 def violations(rows: DataFrame, rules: Constraints, open_table: OpenTable) -> DataFrame:
@@ -30,30 +30,31 @@ def violations(rows: DataFrame, rules: Constraints, open_table: OpenTable) -> Da
     key = F.struct(*rules.natural_key).alias("natural_key")
     repeated = _repeated_keys(rows, rules).select(key)
     twins = skew_join(rows.select(rules.row_id, key), repeated, "natural_key", "left_semi")
+    broken_links = dangling(rows, rules.row_id, rules.foreign_keys, open_table)
     return union_all(
         [
             _bad_values(rows, rules),
             twins.select(rules.row_id, F.lit("UNIQUE").alias("violation"), F.lit("natural_key").alias("column_name")),
-            dangling(rows, rules, open_table).withColumn("violation", F.lit("FOREIGN_KEY")).drop("missing_value"),
+            broken_links.withColumn("violation", F.lit("FOREIGN_KEY")).drop("missing_value"),
         ]
     )
 
 
-def dangling(rows: DataFrame, rules: Constraints, open_table: OpenTable) -> DataFrame:
+def dangling(rows: DataFrame, row_id: str, foreign_keys: ForeignKeys, open_table: OpenTable) -> DataFrame:
     """One row per offending row and foreign-key `column_name`, with the `missing_value` that it holds."""
 
     def unmatched(name: str, table: str, target: str) -> DataFrame:
-        pointers = rows.select(rules.row_id, F.lit(name).alias("column_name"), F.col(name).alias("missing_value"))
-        targets = open_table(table).select(F.col(target).alias("missing_value"))
-        return skew_join(pointers.where(F.col("missing_value").isNotNull()), targets, "missing_value", "left_anti")
+        targets = open_table(table).select(target).toDF(name)
+        lost = skew_join(rows.where(F.isnotnull(name)), targets, name, "left_anti")
+        return lost.select(row_id, F.lit(name).alias("column_name"), F.col(name).alias("missing_value"))
 
-    return union_all(unmatched(name, *target) for name, target in rules.foreign_keys.items())
+    return union_all(unmatched(name, *target) for name, target in foreign_keys.items())
 
 
 def require_clean(name: str, rows: DataFrame, rules: Constraints, open_table: OpenTable) -> None:
     """Raise `BrokenConstraint`, with a count and an example per broken rule, unless the rows are clean."""
-    signs = [_bad_values(rows, rules), _repeated_keys(rows, rules), dangling(rows, rules, open_table)]
-    if union_all(signs).count() == 0:
+    broken_links = dangling(rows, rules.row_id, rules.foreign_keys, open_table)
+    if union_all([_bad_values(rows, rules), _repeated_keys(rows, rules), broken_links]).count() == 0:
         return
     broken = violations(rows, rules, open_table).groupBy("violation", "column_name")
     summary = broken.agg(F.count("*").alias("rows"), F.min(rules.row_id).alias("example")).collect()
@@ -61,17 +62,18 @@ def require_clean(name: str, rows: DataFrame, rules: Constraints, open_table: Op
     raise BrokenConstraint(f"{name}: {'; '.join(lines)}")
 
 
-def _finding(violation: str, name: str) -> Column:
-    return record(violation=F.lit(violation), column_name=F.lit(name))
-
-
 def _bad_values(rows: DataFrame, rules: Constraints) -> DataFrame:
-    nulls = [F.when(F.col(name).isNull(), _finding("NOT_NULL", name)) for name in rules.required]
-    strangers = [
-        F.when(F.col(name).isNotNull() & ~equals(name, *values), _finding("ALLOWED_VALUE", name))
-        for name, values in rules.allowed.items()
-    ]
-    return rows.select(rules.row_id, one_row_each(nulls + strangers))
+    failures = {f"NOT_NULL:{name}": F.isnull(name) for name in rules.required}
+    for name, values in rules.allowed.items():
+        failures[f"ALLOWED_VALUE:{name}"] = F.isnotnull(name) & ~equals(name, *values)
+    rule = F.split("rule", ":")
+    return (
+        rows.withColumns(failures)
+        .where(" OR ".join(f"`{name}`" for name in failures))
+        .unpivot(rules.row_id, list(failures), "rule", "fails")
+        .where("fails")
+        .select(rules.row_id, rule[0].alias("violation"), rule[1].alias("column_name"))
+    )
 
 
 def _repeated_keys(rows: DataFrame, rules: Constraints) -> DataFrame:

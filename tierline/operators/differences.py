@@ -30,7 +30,7 @@ def row_differences(
         side(expected, "expected")
         .join(side(stored, "stored"), list(key), "full")
         .select(finding.alias("finding"), "*")
-        .where(F.col("finding").isNotNull())
+        .where(F.isnotnull("finding"))
         .withColumn("differing_columns", F.when(F.col("finding") == mismatch, differing))
     )
 

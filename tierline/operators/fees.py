@@ -1,6 +1,6 @@
 """Elite enrolment and renewal fees among the card transactions, net of refunds."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.columns import first_match
@@ -28,7 +28,7 @@ def fee_kind(rules: PayoutRules = PAYOUT_RULES) -> Column:
     is_renewal_amount = (amount > rules.renewal_fee_above) & (amount < rules.enrollment_fee_above)
     return first_match(
         [
-            (F.col("type_name").isNull() | equals("type_name", *rules.never_fee_types), None),
+            (F.isnull("type_name") | equals("type_name", *rules.never_fee_types), None),
             ((amount > rules.enrollment_fee_above) & is_enrollment, ENROLLMENT),
             (is_renewal_amount & contains("type_name", ELITE_RENEWAL_TYPE), RENEWAL),
         ]
@@ -48,7 +48,7 @@ def net_fees(
     `history`, see `attribute`.
     """
     wording = F.sha2(F.to_json(F.array(folded("type_name"), folded("description"))), 256)
-    is_fee, is_refund = F.col("fee_kind").isNotNull(), F.col("amount") < rules.refund_below
+    is_fee, is_refund = F.isnotnull("fee_kind"), F.col("amount") < rules.refund_below
     relevant = (
         sources.transactions.withColumn("fee_kind", fee_kind(rules))
         .where(is_fee | is_refund | contains("type_name", ENROLLMENT_TYPE))
@@ -65,17 +65,23 @@ def net_fees(
 def without_refunded(fees: DataFrame, refunds: DataFrame) -> DataFrame:
     """Drop each fee that one refund of the same user and order covers within a calendar month.
 
-    Refunds of equal amount are reduced to their first and last time per four weeks. As no month is
-    shorter than that, a fee's month holds one of them exactly if it overlaps this span. A fee is
-    compared only with the spans near it.
+    Per four weeks and amount, the refunds at least that large are reduced to their first and last time.
+    As no month is shorter than four weeks, a fee's month holds one of them exactly if it overlaps this
+    span. Only amounts that widen the span are kept, which leaves few rows for a fee to meet.
     """
     period = SHORTEST_MONTH_DAYS * DAY
+    key = ["user_id", "order_id", "period"]
+    at_least_as_large = Window.partitionBy(*key).orderBy("amount")
     reachable = F.sequence(period_of(plus_days("first_ts", -LONGEST_MONTH_DAYS), period), "period")
     spans = (
-        refunds.groupBy(
-            "user_id", "order_id", period_of("created_ts", period).alias("period"), F.col("amount").alias("refund")
+        refunds.withColumn("period", period_of("created_ts", period))
+        .groupBy(*key, "amount")
+        .agg(
+            F.min(F.min("created_ts")).over(at_least_as_large).alias("first_ts"),
+            F.max(F.max("created_ts")).over(at_least_as_large).alias("last_ts"),
         )
-        .agg(F.min("created_ts").alias("first_ts"), F.max("created_ts").alias("last_ts"))
+        .groupBy(*key, "first_ts", "last_ts")
+        .agg(F.min("amount").alias("refund"))
         .withColumn("period", F.explode(reachable))
     )
     covers = (
@@ -84,7 +90,7 @@ def without_refunded(fees: DataFrame, refunds: DataFrame) -> DataFrame:
         & (F.col("first_ts") <= plus_months("created_ts", 1))
     )
     dated = fees.withColumn("period", period_of("created_ts", period))
-    return skew_join(dated, spans, ["user_id", "order_id", "period"], "left_anti", covers).drop("period")
+    return skew_join(dated, spans, key, "left_anti", covers).drop("period")
 
 
 def enrollment_renewals(fees: DataFrame, rules: PayoutRules = PAYOUT_RULES) -> DataFrame:

@@ -27,8 +27,8 @@ def climb(links: DataFrame) -> DataFrame:
         links.select(
             "node",
             F.coalesce("parent", "node").alias("target"),
-            F.col("parent").isNotNull().cast("long").alias("steps"),
-            F.col("parent").isNull().alias("ended"),
+            F.isnotnull("parent").cast("long").alias("steps"),
+            F.isnull("parent").alias("ended"),
             record(node="node", steps=F.lit(0).cast("long")).alias("lowest"),
         )
     )
@@ -47,7 +47,7 @@ def _leap(running: DataFrame, walks: DataFrame) -> DataFrame:
     onward = walks.select(F.col("node").alias("target"), F.struct("target", "steps", "ended", "lowest").alias("onward"))
     lowest_onward = record(node="onward.lowest.node", steps=F.col("steps") + F.col("onward.lowest.steps"))
     joined_up = [
-        *("node", "onward.target", (F.col("steps") + F.col("onward.steps")).alias("steps"), "onward.ended"),
+        "node", "onward.target", (F.col("steps") + F.col("onward.steps")).alias("steps"), "onward.ended",
         F.least("lowest", lowest_onward).alias("lowest"),
     ]
     for _ in range(STRIDE - 1):
@@ -66,7 +66,7 @@ def loop_members(walks: DataFrame) -> DataFrame:
 def cut_at(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Make the given nodes tops."""
     marked = links.join(nodes.select("node", F.lit(True).alias("is_cut")), "node", "left")
-    return marked.withColumn("parent", F.when(F.col("is_cut").isNull(), F.col("parent"))).drop("is_cut")
+    return marked.withColumn("parent", F.when(F.isnull("is_cut"), F.col("parent"))).drop("is_cut")
 
 
 def subtree_totals(forest: DataFrame, summed: Sequence[str]) -> DataFrame:
@@ -84,7 +84,7 @@ def subtree_totals(forest: DataFrame, summed: Sequence[str]) -> DataFrame:
         receivers = F.posexplode(F.array(*(f"up{leap}" for leap in range(STRIDE)))).alias("leaps", "node")
         totals = materialize(
             chain.select("*", receivers)
-            .dropna(subset="node")
+            .where(F.isnotnull("node"))
             .groupBy("node")
             .agg(
                 F.max(F.when(F.col("leaps") == 0, F.col(f"up{STRIDE}"))).alias("parent"),

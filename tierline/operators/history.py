@@ -33,7 +33,7 @@ def merge_run(
     payload = F.struct(*(name for name in found.columns if name != row_id))
     examined = cycles.select(*CYCLE, F.lit(True).alias("examined"))
     old = skew_join(stored, examined, CYCLE, "left").select(row_id, payload.alias("old"), "examined", *AUDIT_COLUMNS)
-    is_found = F.col("new").isNotNull()
+    is_found = F.isnotnull("new")
     retires = is_true("is_current") & is_true("examined")
     return (
         old.join(found.select(row_id, payload.alias("new")), row_id, "full")
@@ -51,7 +51,7 @@ def merge_run(
 
 def change_type() -> Column:
     """How a retirement is logged, given its `replacement_tracking_id`."""
-    return F.when(F.col("replacement_tracking_id").isNull(), INACTIVATED).otherwise(REPLACED)
+    return F.when(F.isnull("replacement_tracking_id"), INACTIVATED).otherwise(REPLACED)
 
 
 def transitions(trackings: DataFrame, run_time: datetime) -> DataFrame:

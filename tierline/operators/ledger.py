@@ -88,7 +88,7 @@ def bonus_movements(sources: Sources) -> DataFrame:
         sources.ledger.drop("kind")
         .join(types, "type_code")
         .select(
-            *("entry_id", "promoter_id", "type_code", "type_name", "description", "amount", "earned_ts", "reverses_id"),
+            "entry_id", "promoter_id", "type_code", "type_name", "description", "amount", "earned_ts", "reverses_id",
             typed_tier().alias("tier"),
             (is_bonus_type & (F.col("kind") == EARNING)).alias("is_bonus"),
             ((is_bonus_type & (F.col("kind") == REVERSAL)) | is_admin_reversal).alias("is_reversal"),

@@ -72,7 +72,7 @@ def unlogged_transitions(trackings: DataFrame) -> DataFrame:
     """
     rows = in_present_terms(trackings)
     newest = rows.where("is_current").groupBy(*CANDIDATE_KEY).agg(F.max("tracking_id").alias("replacement_tracking_id"))
-    unlogged = rows.where(~F.col("is_current") & F.col("transition_logged_at").isNull())
+    unlogged = rows.where(~F.col("is_current") & F.isnull("transition_logged_at"))
     return skew_join(unlogged, newest, CANDIDATE_KEY, "left").select(
         F.col("tracking_id").alias("previous_tracking_id"),
         "replacement_tracking_id",

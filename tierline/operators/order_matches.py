@@ -63,12 +63,12 @@ class OrderHistory:
         plain_columns = [name for name in members.columns if name not in self._order_facts]
         charged = self._by_order.answer(members).select(
             *plain_columns,
-            F.when(F.col("changes").isNull(), F.col("label")).otherwise(F.col("last_switch.service")).alias("service"),
+            F.when(F.isnull("changes"), F.col("label")).otherwise(F.col("last_switch.service")).alias("service"),
             (F.col("created_ts") + F.expr(RECORDING_DELAY)).alias("known_by"),
             "own_change",
         )
         return self._by_customer.look_up(charged, *_customer_facts()).select(
-            *(*plain_columns, "service", "newest_membership", "app_order", "only_membership", "first_order_id"),
+            *plain_columns, "service", "newest_membership", "app_order", "only_membership", "first_order_id",
             match(F.greatest("premium_before", "premium_after"), F.lit(ELITE)).alias("elite_order"),
             _at_the_time(F.col("membership_change")).alias("membership_change"),
             _at_the_time(F.coalesce("own_change", "any_change")).alias("latest_change"),
@@ -80,10 +80,10 @@ class OrderHistory:
 def _order_events(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """What the entry of an order tells. Each struct starts with the fields by which its kind is ranked."""
     changed = changes.select("order_id", F.lit(True).alias("was_changed")).distinct()
-    is_plain_membership = F.col("was_changed").isNull() & is_membership("product_name")
+    is_plain_membership = F.isnull("was_changed") & is_membership("product_name")
     labelled = record(order_id="order_id", service="label")
     return orders.join(changed, "order_id", "left").select(
-        *("customer_id", "order_id", "created_ts"),
+        "customer_id", "order_id", "created_ts",
         F.when(is_plain_membership, _membership(F.lit(None), "order_id", "product_name")).alias("membership"),
         F.when(is_plain_membership, _if_premium("product_name")).alias("premium_since"),
         F.when(is_plain_membership, labelled).alias("plain_membership"),
@@ -107,14 +107,14 @@ def _change_events(orders: DataFrame, sources: Sources) -> DataFrame:
         before="old_name",
         after=F.when(is_flagged_elite, ELITE).otherwise(new_service),
     )
-    is_named = F.col("old_name").isNotNull() & F.col("new_name").isNotNull()
+    is_named = F.isnotnull("old_name") & F.isnotnull("new_name")
     membership = _membership("created_ts", "change_id", F.coalesce("new_name", "product_name"))
     return (
         skew_join(sources.product_changes, orders.drop("created_ts"), "order_id")
         .join(catalogue.toDF("new_product_code", "new_name", "new_is_known"), "new_product_code", "left")
         .join(catalogue.toDF("previous_product_code", "old_name", "old_is_known"), "previous_product_code", "left")
         .select(
-            *("customer_id", "order_id", "created_ts"),
+            "customer_id", "order_id", "created_ts",
             F.when(is_membership("product_name"), membership).alias("membership"),
             _if_premium("new_name").alias("premium_since"),
             _if_premium("old_name").alias("premium_until"),
@@ -151,7 +151,7 @@ def _customer_facts() -> list[Column]:
         F.min("app").alias("app_order"),
         F.when(F.count("plain_membership") == 1, F.min("plain_membership")).alias("only_membership"),
         F.max("change").alias("any_change"),
-        F.max(F.when(F.col("membership").isNotNull(), F.col("change"))).alias("membership_change"),
+        F.max(F.when(F.isnotnull("membership"), F.col("change"))).alias("membership_change"),
         F.max("by_date").alias("latest_ever"),
         F.max("by_name")["match"].alias("main_order"),
     ]

@@ -79,12 +79,11 @@ def with_running(
         *slices,
         *(each.aggregate(name).over(each.frame(keys, ["_slice"])).alias(name) for name, each in totals.items()),
     )
-    return sliced.join(carried, slices).withColumns(
-        {
-            name: each.merge(F.col(name), each.aggregate(each.source).over(each.frame(slices, order)))
-            for name, each in totals.items()
-        }
-    ).drop("_slice")
+    combined = {
+        name: each.merge(F.col(name), each.aggregate(each.source).over(each.frame(slices, order)))
+        for name, each in totals.items()
+    }
+    return sliced.join(carried, slices).withColumns(combined).drop("_slice")
 
 
 def number_rows(
@@ -154,6 +153,6 @@ class Timelines:
         key, order = self._key, self._order
         events = skew_join(self._events.select(key, *order, *self._values), self._long_keys, key, "left_semi")
         merged = union_all([events, probes.select(key, *order, F.struct("*").alias("_probe"))])
-        merged = merged.withColumn("_is_probe", F.col("_probe").isNotNull())
+        merged = merged.withColumn("_is_probe", F.isnotnull("_probe"))
         scanned = with_running(merged, [key], [*order, "_is_probe"], period_of(order[0], HOUR), **self._lookups)
         return scanned.where("_is_probe").select("_probe.*", *self._lookups)

@@ -56,7 +56,7 @@ def open_first_halves(
         .agg(F.max("earned_ts").alias("last_second_ts"))
     )
     period = (moment(datetime(year, 1, 1)), plus_months(moment(datetime.combine(today, time.min)), -1))
-    firsts = bonuses.dropna(subset="tier").where(~ledger.is_typed_second_half() & F.col("earned_ts").between(*period))
+    firsts = bonuses.where(F.isnotnull("tier") & ~ledger.is_typed_second_half() & F.col("earned_ts").between(*period))
     followed = F.col("last_second_ts") > F.col("earned_ts")
     unanswered = skew_join(firsts, last_seconds, ["user_id", "tier"], "left_anti", followed)
 
@@ -66,7 +66,7 @@ def open_first_halves(
     last_promo_moment = plus_days(midnight(promo_end), 1) - F.expr("INTERVAL 1 MICROSECOND")
     sponsors = promoters.select("promoter_id", "enroll_ts", "agent_status", "active")
     return skew_join(unanswered, sponsors, "promoter_id").select(
-        *("entry_id", "user_id", "promoter_id", "tier", "amount", "earned_ts", "agent_status", "active"),
+        "entry_id", "user_id", "promoter_id", "tier", "amount", "earned_ts", "agent_status", "active",
         is_standard.alias("is_standard"),
         promo_start.alias("promo_start"),
         promo_end.alias("promo_end"),
@@ -176,7 +176,7 @@ def claims(pairs: DataFrame, ledger_types: DataFrame, rules: PayoutRules = PAYOU
         .where(F.col("renewed_members") == PAIR)
         .join(payout_types, "tier", "left")
         .select(
-            *("entry_id", "user_id", "tier", "amount", "is_standard", "promo_start", "promo_end"),
+            "entry_id", "user_id", "tier", "amount", "is_standard", "promo_start", "promo_end",
             F.col("earned_ts").alias("first_half_ts"),
             renewal_date.alias("renewal_date"),
             F.greatest(renewal_date, earliest_date).alias("earned_date"),

@@ -76,7 +76,7 @@ def with_renewal(rows: DataFrame, rules: BonusRules = BONUS_RULES) -> DataFrame:
     renewal = first_match((is_renewal_day(days[slot], rules), renewal_by(slot)) for slot in SLOTS)
     return (
         rows.withColumns({f"{slot}_payment_days": days[slot] for slot in SLOTS} | {"renewal": renewal})
-        .select("*", "renewal.*", F.col("renewal").isNotNull().alias("has_renewal"))
+        .select("*", "renewal.*", F.isnotnull("renewal").alias("has_renewal"))
         .drop("renewal")
     )
 

@@ -37,7 +37,7 @@ def static_tiers(sources: Sources, rules: LegacyRules = LEGACY_RULES) -> DataFra
         skew_join(orders, recruit_accounts(sources, sponsor_cycles(windows, *BOUNDARIES)), "customer_id")
         .withColumn("tier", tier)
         .select(*CYCLE, "candidate_key", "candidate_type", "customer_id", "user_id", "order_id", "tier", *BOUNDARIES)
-        .dropna(subset="tier")
+        .where(F.isnotnull("tier"))
     )
 
 

@@ -40,7 +40,7 @@ def with_coupons(rows: DataFrame, promotions: DataFrame) -> DataFrame:
 def vouchers_used(transactions: DataFrame, orders: DataFrame, promotions: DataFrame) -> DataFrame:
     """One row per card transaction, successful or not: its guest pass, its token and the coupon of its order."""
     distinct = transactions.select("transaction_id", "order_id", "external_id").distinct()
-    coupons = with_coupons(orders.select("order_id", "coupon_code").where(F.col("coupon_code").isNotNull()), promotions)
+    coupons = with_coupons(orders.select("order_id", "coupon_code").where(F.isnotnull("coupon_code")), promotions)
     return skew_join(with_passes_and_tokens(distinct, promotions), coupons, "order_id", "left").drop(
         "order_id", "external_id"
     )

@@ -9,8 +9,8 @@ from tierline.sources.tables import Sources
 
 ATTRIBUTED = "attributed_transactions"
 PUBLISHED_COLUMNS = (
-    *("transaction_id", "user_id", "customer_id", "type_name", "created_ts", "amount", "order_id", "service"),
-    *(*ORDER_FLAGS, "guest_pass", "token", "token_type", "coupon_used", "coupon_type"),
+    "transaction_id", "user_id", "customer_id", "type_name", "created_ts", "amount", "order_id", "service",
+    *ORDER_FLAGS, "guest_pass", "token", "token_type", "coupon_used", "coupon_type",
 )
 
 

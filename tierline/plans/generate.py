@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tierline.functions.times import moment
 from tierline.operators.awards import AWARD_KEY, award_details
-from tierline.operators.campaigns import Campaign, find_campaign
+from tierline.operators.campaigns import find_campaign
 from tierline.operators.joins import absent_from
-from tierline.plans.state import AWARDS, DETAILS, TRACKINGS, in_scope, require_consistent
+from tierline.plans.state import AWARDS, DETAILS, TRACKINGS, Scope, require_consistent
 from tierline.rules import BONUS_RULES, BonusRules
 from tierline.sources.store import Draft, Snapshot, publishing
 from tierline.sources.tables import Sources
@@ -26,13 +26,13 @@ def generate_awards(
 ) -> Snapshot:
     """Publish the awards and details that are missing, for all campaigns and sponsors unless told otherwise.
 
-    The state's own trackings are judged, unless others are given, such as those of an older release.
-    Nothing is changed or withdrawn, so a second run adds nothing.
+    The state's own trackings are judged, unless others are given, such as those of an older release,
+    whose awards need a location of their own. Nothing is ever withdrawn, and a second run adds nothing.
     """
-    chosen = None if campaign is None else find_campaign(sources.promotions, campaign)
+    scope = Scope(None if campaign is None else find_campaign(sources.promotions, campaign), sponsors)
     with publishing(sources.spark, state_location) as draft:
-        judged = in_scope(draft.table(TRACKINGS) if trackings is None else trackings, chosen, sponsors)
-        granted = grant_awards(draft, judged, sources, run_time, chosen, sponsors, rules)
+        judged = scope.table(draft, TRACKINGS) if trackings is None else scope.narrow(trackings)
+        granted = grant_awards(draft, scope, judged, sources, run_time, rules)
         if trackings is None:
             for name, added in granted.items():
                 require_consistent(name, added, draft, sources)
@@ -40,20 +40,13 @@ def generate_awards(
 
 
 def grant_awards(
-    draft: Draft,
-    trackings: DataFrame,
-    sources: Sources,
-    run_time: datetime,
-    campaign: Campaign | None,
-    sponsors: DataFrame | None,
-    rules: BonusRules,
+    draft: Draft, scope: Scope, trackings: DataFrame, sources: Sources, run_time: datetime, rules: BonusRules
 ) -> dict[str, DataFrame]:
     """Append to a draft what the trackings of a scope have earned, and return the added rows by table.
 
     An award carries no amount, and no ledger entry until it is posted.
     """
-    stored_details = in_scope(draft.get(DETAILS), campaign, sponsors)
-    stored_awards = in_scope(draft.get(AWARDS), campaign, sponsors)
+    stored_details, stored_awards = scope.get(draft, DETAILS), scope.get(draft, AWARDS)
     due = award_details(trackings, stored_details, sources.orders, sources.payments, rules)
     missing = absent_from(due, stored_details, ["commission_id", "tracking_id"])
     details = draft.append(DETAILS, missing.withColumn("created_at", moment(run_time)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tierline.errors import BadSource
 from tierline.functions.columns import record
-from tierline.operators.constraints import Constraints, dangling
+from tierline.operators.constraints import dangling
 from tierline.operators.joins import constant_rows, union_all
 from tierline.session import in_parallel
 from tierline.sources.schemas import SCHEMAS, foreign_keys, id_column
@@ -59,9 +59,8 @@ def _land(extract: Sources, draft: Draft, name: str) -> int:
 
 def _orphans(landed: Snapshot) -> DataFrame:
     def orphans_of(name: str) -> DataFrame:
-        rules = Constraints(id_column(name), foreign_keys=foreign_keys(name))
-        found = dangling(landed.table(name), rules, landed.table).withColumnRenamed(rules.row_id, "row_id")
-        return found.select(F.lit(name).alias("table_name"), "*")
+        found = dangling(landed.table(name), id_column(name), foreign_keys(name), landed.table)
+        return found.withColumnRenamed(id_column(name), "row_id").select(F.lit(name).alias("table_name"), "*")
 
     return union_all(orphans_of(name) for name in INGESTED_TABLES if foreign_keys(name))
 

@@ -78,7 +78,7 @@ def backfill_first_halves(sources: Sources, location: str, rules: LegacyRules =
         while not passes[-1].isEmpty():
             found = union_all(passes)
             moved = legacy.advance_windows(books.promoters, found, rules)
-            sponsors = materialize(_with_last_posting(moved, passes[-1]).dropna(subset="last_posting_ts"))
+            sponsors = materialize(_with_last_posting(moved, passes[-1]).where(F.isnotnull("last_posting_ts")))
             ledger = union_all([books.ledger, found.withColumn("created_ts", F.col("earned_ts"))])
             later = _next_postings(books.replacing(commission_ledger=ledger), sponsors, candidates, calls, rules)
             passes.append(materialize(later))
@@ -120,7 +120,7 @@ def _next_postings(
     arrival = ["joined_ts", "is_recruit", "qualifier_id"]
     deciding = first_rows(members, ["sponsor_id", "window_name"], arrival, 2 * PAIR + 1)
     progress = sponsors.select(F.col("promoter_id").alias("sponsor_id"), "last_posting_ts")
-    is_pending = F.col("last_posting_ts").isNull() | (F.col("run_ts") > F.col("last_posting_ts"))
+    is_pending = F.isnull("last_posting_ts") | (F.col("run_ts") > F.col("last_posting_ts"))
     pending = skew_join(calls, progress, "sponsor_id", "left_semi", is_pending).distinct()
     seen = skew_join(pending, deciding, "sponsor_id", where=F.col("joined_ts") <= F.col("run_ts"))
     due = legacy.due_entries(legacy.count_members(seen, "run_ts"), sponsors, sources, rules, replaying=True)

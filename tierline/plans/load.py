@@ -1,10 +1,9 @@
 """The main job: from source tables to one campaign's candidates, trackings, transitions, awards and evidence.
 
-Every step reads the files that the step before it wrote, so nothing is computed twice and a lost
-executor costs at most part of one step. All tables are published together after they have been checked.
+Every step reads the files that the step before it wrote, so a lost executor costs at most part of
+one step. All tables are published together after they have been checked.
 """
 
-from dataclasses import dataclass
 from datetime import datetime
 from enum import IntEnum
 
@@ -18,10 +17,10 @@ from tierline.operators.campaigns import Campaign, find_campaign
 from tierline.operators.candidates import candidate_orders, judged_candidates, participants, sponsor_cycles
 from tierline.operators.history import merge_run, transitions
 from tierline.operators.joins import absent_from, restrict, skew_join
-from tierline.operators.renewals import PAYMENT_LINKS, first_two_payments, good_payments
+from tierline.operators.renewals import PAYMENT_LINKS, first_two_payments
 from tierline.operators.tiers import classify
 from tierline.plans.generate import grant_awards
-from tierline.plans.state import CANDIDATES, CONSTRAINTS, TRACKINGS, TRANSITIONS, in_scope, require_consistent
+from tierline.plans.state import CANDIDATES, CONSTRAINTS, TRACKINGS, TRANSITIONS, Scope, require_consistent
 from tierline.rules import BONUS_RULES, BonusRules
 from tierline.session import background
 from tierline.sources.scratch import materialize
@@ -56,11 +55,11 @@ def load(
     A run that fails publishes nothing, and can simply be started again. Repeating a run on the same
     inputs changes only `last_seen_at`.
     """
-    run = LoadRun(sources, find_campaign(sources.promotions, campaign), run_time, sponsors, rules)
+    chosen = find_campaign(sources.promotions, campaign)
     with publishing(sources.spark, state_location) as draft:
-        run.write(draft, through)
+        LoadRun(draft, sources, chosen, run_time, sponsors, rules).write(through)
         if sponsors is None and through == Step.AWARDS:
-            _note(draft, COMPLETE_THROUGH, run.campaign, run_time)
+            _note(draft, COMPLETE_THROUGH, chosen, run_time)
     return draft
 
 
@@ -75,8 +74,8 @@ def load_changed_sponsors(
     chosen = find_campaign(sources.promotions, campaign)
     with publishing(sources.spark, state_location) as draft:
         since = _noted(draft, COMPLETE_THROUGH, chosen)
-        sponsors = None if since is None else materialize(changed_sponsors(sources, since, run_time, rules))
-        LoadRun(sources, chosen, run_time, sponsors, rules).write(draft)
+        sponsors = None if since is None else changed_sponsors(sources, since, run_time, rules)
+        LoadRun(draft, sources, chosen, run_time, sponsors, rules).write()
         _note(draft, COMPLETE_THROUGH, chosen, run_time)
     return draft
 
@@ -106,61 +105,68 @@ def tracked(candidates: DataFrame, good: DataFrame, rules: BonusRules = BONUS_RU
     return skew_join(classify(participants(candidates), rules.window_days), links, "order_id", "left").drop("order_ts")
 
 
-@dataclass(frozen=True)
 class LoadRun:
-    """One run of the load for a campaign and, unless `sponsors` is None, only for some sponsors."""
-
-    sources: Sources
-    campaign: Campaign
-    run_time: datetime
-    sponsors: DataFrame | None = None
-    rules: BonusRules = BONUS_RULES
-
-    def write(self, draft: Draft, through: Step = Step.AWARDS) -> None:
-        """Write this run's changes into a draft of the state, and check them."""
-        last_run = _noted(draft, LAST_RUN, self.campaign)
-        if last_run is not None and last_run > self.run_time:
-            raise StaleRun(f"{self.campaign.code} has been loaded at {last_run}, which is after {self.run_time}")
-
-        cycles = restrict(sponsor_cycles(self.sources.promoters), self.sponsors, "sponsor_id")
-        with background(draft.spark) as meanwhile:
-            found = judged_candidates(self.sources, cycles, self.campaign.excluded_products, self.rules)
-            candidates = self._merge(draft, CANDIDATES, found, cycles)
-            meanwhile(require_consistent, CANDIDATES, candidates, draft, self.sources)
+    """One run of the load into a draft of the state, for a campaign and, unless `sponsors` is None, some sponsors."""
+
+    def __init__(
+        self,
+        draft: Draft,
+        sources: Sources,
+        campaign: Campaign,
+        run_time: datetime,
+        sponsors: DataFrame | None,
+        rules: BonusRules,
+    ):
+        last_run = _noted(draft, LAST_RUN, campaign)
+        if last_run is not None and last_run > run_time:
+            raise StaleRun(f"{campaign.code} has been loaded at {last_run}, which is after {run_time}")
+        self.draft, self.sources, self.campaign, self.run_time, self.rules = draft, sources, campaign, run_time, rules
+        self.is_partial = sponsors is not None
+        self.scope = Scope(campaign, materialize(sponsors.select("sponsor_id").distinct()) if self.is_partial else None)
+        self.cycles = self.scope.of_sponsors(sponsor_cycles(sources.promoters))
+
+    def write(self, through: Step = Step.AWARDS) -> None:
+        """Write the run's changes, checking each table while the next is being made."""
+        with background(self.draft.spark) as meanwhile:
+            found = judged_candidates(self.sources, self.cycles, self.campaign.excluded_products, self.rules)
+            candidates = self._merge(CANDIDATES, found)
+            meanwhile(self._check, CANDIDATES, candidates)
             if through >= Step.TRACKINGS:
-                trackings = self._merge(draft, TRACKINGS, self._track(candidates), cycles)
-                meanwhile(require_consistent, TRACKINGS, trackings, draft, self.sources)
-                meanwhile(self._log_transitions, draft, trackings)
+                trackings = self._merge(TRACKINGS, self._track(candidates))
+                meanwhile(self._check, TRACKINGS, trackings)
+                meanwhile(self._log_transitions, trackings)
             if through >= Step.AWARDS:
-                scope = (self.campaign, self.sponsors)
-                granted = grant_awards(draft, trackings, self.sources, self.run_time, *scope, self.rules)
+                granted = grant_awards(self.draft, self.scope, trackings, self.sources, self.run_time, self.rules)
                 for name, added in granted.items():
-                    meanwhile(require_consistent, name, added, draft, self.sources)
-        _note(draft, LAST_RUN, self.campaign, self.run_time)
+                    meanwhile(self._check, name, added)
+        _note(self.draft, LAST_RUN, self.campaign, self.run_time)
 
-    def _merge(self, draft: Draft, name: str, found: DataFrame, cycles: DataFrame) -> DataFrame:
+    def _merge(self, name: str, found: DataFrame) -> DataFrame:
         """Merge found rows into a stored table and return the scope's rows, retired ones included."""
-        row_id, stored = CONSTRAINTS[name].row_id, draft.get(name)
-        of_campaign = found.select(F.lit(self.campaign.promotion_id).cast("long").alias("promotion_id"), "*")
-        identified = of_campaign.select(stable_id(*CONSTRAINTS[name].natural_key).alias(row_id), "*")
-        merged = merge_run(in_scope(stored, self.campaign, self.sponsors), identified, cycles, row_id, self.run_time)
-        if self.sponsors is not None:
-            return draft.upsert(name, merged, key=[row_id])
-        if stored is not None:
-            merged = merged.unionByName(stored.where(F.col("promotion_id") != self.campaign.promotion_id))
-        return in_scope(draft.replace(name, merged), self.campaign, None)
+        row_id, key = CONSTRAINTS[name].row_id, CONSTRAINTS[name].natural_key
+        promotion_id = F.lit(self.campaign.promotion_id).cast("long")
+        identified = found.select(promotion_id.alias("promotion_id"), "*").select(stable_id(*key).alias(row_id), "*")
+        merged = merge_run(self.scope.get(self.draft, name), identified, self.cycles, row_id, self.run_time)
+        if self.is_partial:
+            return self.draft.upsert(name, merged, key=[row_id])
+        is_ours = F.col("promotion_id") == promotion_id
+        if name in self.draft:
+            merged = merged.unionByName(self.draft.table(name).where(~is_ours))
+        return self.draft.replace(name, merged).where(is_ours)
 
     def _track(self, candidates: DataFrame) -> DataFrame:
-        """Track the candidates that this run saw. A run for some sponsors first drops other orders' payments."""
+        """Track the candidates that this run saw."""
         seen = candidates.where(F.col("is_current") & (F.col("last_seen_at") == moment(self.run_time)))
-        payments = restrict(self.sources.payments, None if self.sponsors is None else seen, "order_id")
-        return tracked(seen, good_payments(payments), self.rules)
+        return tracked(seen, self.scope.good_payments(self.sources.payments, seen), self.rules)
 
-    def _log_transitions(self, draft: Draft, trackings: DataFrame) -> None:
-        log = draft.get(TRANSITIONS)
+    def _log_transitions(self, trackings: DataFrame) -> None:
+        log = self.draft.get(TRANSITIONS)
         logged = None if log is None else log.where(F.col("created_at") == moment(self.run_time))
         unlogged = absent_from(transitions(trackings, self.run_time), logged, "transition_id")
-        require_consistent(TRANSITIONS, draft.append(TRANSITIONS, unlogged), draft, self.sources)
+        self._check(TRANSITIONS, self.draft.append(TRANSITIONS, unlogged))
+
+    def _check(self, name: str, written: DataFrame) -> None:
+        require_consistent(name, written, self.draft, self.sources)
 
 
 def _noted(state: Snapshot, note: str, campaign: Campaign) -> datetime | None:

@@ -84,7 +84,7 @@ class SecondHalves:
         """The claims that are not paid, each with the reason and a link to the sponsor's payment page."""
         link = F.concat(F.lit(self._rules.payment_page), F.coalesce("user_name", F.lit("")))
         return (
-            self._guarded_claims.where(F.col("hold_reason").isNotNull())
+            self._guarded_claims.where(F.isnotnull("hold_reason"))
             .join(self._sources.users, "user_id")
             .select("entry_id", "user_id", "user_name", "tier", "amount", "hold_reason", link.alias("payment_link"))
         )
@@ -95,13 +95,13 @@ class SecondHalves:
             f"Promotion / Outside {self._rules.standard_window_days} days"
         )
         return (
-            self._guarded_claims.where(F.col("hold_reason").isNull())
+            self._guarded_claims.where(F.isnull("hold_reason"))
             .join(self._sources.users, "user_id")
             .select(
-                *("entry_id", "user_id", full_name("first_name", "last_name").alias("sponsor_name"), "user_name"),
-                *("payout_type", "earned_date", F.date_format("earned_date", "MM/dd/yyyy").alias("earned_text")),
-                *("amount", F.lit("Second Half").alias("description"), "claim_count", "claim_seq"),
-                *(rule.alias("bonus_rule"), "promo_start", "promo_end"),
+                "entry_id", "user_id", full_name("first_name", "last_name").alias("sponsor_name"), "user_name",
+                "payout_type", "earned_date", F.date_format("earned_date", "MM/dd/yyyy").alias("earned_text"),
+                "amount", F.lit("Second Half").alias("description"), "claim_count", "claim_seq",
+                rule.alias("bonus_rule"), "promo_start", "promo_end",
             )
             .orderBy(F.desc("earned_date"), "payout_type", F.desc("amount"), "entry_id")
         )
@@ -109,7 +109,7 @@ class SecondHalves:
     def liability(self) -> DataFrame:
         """What the open first halves may still cost, by tier, by how far they have come and by age."""
         pairs = payouts.own_pairs(self._pairs).select("entry_id", "members")
-        claims = self._guarded_claims.select("entry_id", F.col("hold_reason").isNull().alias("is_payable"))
+        claims = self._guarded_claims.select("entry_id", F.isnull("hold_reason").alias("is_payable"))
         stage = first_match(
             [
                 (F.col("is_payable"), "PAYABLE"),

@@ -9,10 +9,11 @@ from tierline.functions.columns import first_match
 from tierline.functions.times import moment, plus_days
 from tierline.operators import ledger, posting
 from tierline.operators.awards import AWARD_KEY
-from tierline.operators.campaigns import Campaign, find_campaign
+from tierline.operators.campaigns import find_campaign
+from tierline.operators.candidates import CYCLE
 from tierline.plans.books import open_books, post
 from tierline.plans.reports import award_evidence
-from tierline.plans.state import AWARDS, in_scope
+from tierline.plans.state import AWARDS, Scope
 from tierline.rules import LEGACY_RULES, LegacyRules
 from tierline.sources.scratch import materialize
 from tierline.sources.store import Snapshot, publishing
@@ -28,36 +29,40 @@ def post_awards(
 ) -> DataFrame:
     """Give each stored award of a campaign its one ledger entry, and return the awards that had none.
 
-    `outcome` is POSTED for a new entry, and LINKED if a bonus in the ledger already pays the award.
-    It is NO_RATE if the ledger types give no type or amount; such an award waits for a later run.
-    Entries and links are published together, so no award is ever paid twice.
+    `outcome` is POSTED for a new entry. It is LINKED if the ledger already pays the award: by hand, by
+    older software, or for the same cycle under another campaign. It is NO_RATE if the ledger types give
+    no type or amount; such an award waits for a later run. Entries and links are published together,
+    so no award is paid twice.
     """
-    chosen = find_campaign(sources.promotions, campaign)
+    scope = Scope(find_campaign(sources.promotions, campaign))
     with publishing(sources.spark, state_location) as draft:
         award_columns = draft.table(AWARDS).columns
-        waiting = materialize(_unlinked_awards(draft, open_books(draft, sources), chosen, rules))
+        waiting = materialize(_unlinked_awards(draft, open_books(draft, sources), scope, rules))
         posted = post(draft, AWARD_POSTINGS, _entries_for(waiting, run_time, rules), ["commission_id"])
         outcomes = draft.replace(LAST_OUTCOMES, _outcomes(waiting, posted))
-        linked = outcomes.where(F.col("ledger_entry_id").isNotNull())
+        linked = outcomes.where(F.isnotnull("ledger_entry_id"))
         draft.upsert(AWARDS, linked.select(*award_columns), key=["commission_id"])
     return outcomes.drop("created_at")
 
 
-def _unlinked_awards(state: Snapshot, books: Sources, campaign: Campaign, rules: LegacyRules) -> DataFrame:
-    stored = state.table(AWARDS)
-    linked_entries = stored.select(F.col("ledger_entry_id").alias("entry_id")).dropna()
+def _unlinked_awards(state: Snapshot, books: Sources, scope: Scope, rules: LegacyRules) -> DataFrame:
+    stored, same_bonus = state.table(AWARDS), [*CYCLE, "award_tier", "half"]
+    links = stored.where(F.isnotnull("ledger_entry_id"))
+    linked = links.groupBy(*same_bonus).agg(F.min("ledger_entry_id").alias("entry_id"))
     awards = (
-        posting.with_standing_entries(in_scope(stored, campaign, None), linked_entries, books)
-        .join(posting.elite_awards(award_evidence(state, campaign), books, rules), "commission_id", "left")
-        .withColumn("paid_by", F.coalesce("ledger_entry_id", "standing_entry_id"))
+        posting.with_standing_entries(scope.narrow(stored), linked, books)
+        .join(posting.elite_awards(award_evidence(state, scope), books, rules), "commission_id", "left")
+        .join(linked, same_bonus, "left")
+        .withColumn("paid_by", F.coalesce("entry_id", "standing_entry_id"))
+        .drop("entry_id")
     )
-    return posting.with_amounts(awards, books).where(F.col("ledger_entry_id").isNull())
+    return posting.with_amounts(awards, books).where(F.isnull("ledger_entry_id"))
 
 
 def _entries_for(awards: DataFrame, run_time: datetime, rules: LegacyRules) -> DataFrame:
-    payable = awards.where(F.col("paid_by").isNull()).dropna(subset=["type_code", "amount"])
+    payable = awards.where(F.isnull("paid_by")).dropna(subset=["type_code", "amount"])
     return payable.select(
-        *("commission_id", F.col("sponsor_id").alias("promoter_id"), "type_code", "amount"),
+        "commission_id", F.col("sponsor_id").alias("promoter_id"), "type_code", "amount",
         F.concat(F.initcap("half"), F.lit(" Half")).alias("description"),
         moment(run_time).alias("earned_ts"),
         plus_days(moment(run_time), rules.payment_delay_days).alias("payment_ts"),
@@ -65,11 +70,11 @@ def _entries_for(awards: DataFrame, run_time: datetime, rules: LegacyRules) -> D
 
 
 def _outcomes(awards: DataFrame, posted: DataFrame) -> DataFrame:
-    outcome = first_match([(F.col("entry_id").isNotNull(), "POSTED"), (F.col("paid_by").isNotNull(), "LINKED")])
+    outcome = first_match([(F.isnotnull("entry_id"), "POSTED"), (F.isnotnull("paid_by"), "LINKED")])
     return awards.join(posted.select("commission_id", "entry_id"), "commission_id", "left").select(
-        *("commission_id", *AWARD_KEY, "created_at"),
+        "commission_id", *AWARD_KEY, "created_at",
         F.coalesce("paid_by", "entry_id").alias("ledger_entry_id"),
-        *("type_code", "amount", outcome.otherwise("NO_RATE").alias("outcome")),
+        "type_code", "amount", outcome.otherwise("NO_RATE").alias("outcome"),
     )
 
 
@@ -86,11 +91,11 @@ def reverse_cancelled(
         books = open_books(draft, sources)
         types = ledger.type_per_tier(books.ledger_types, ledger.REVERSAL).select("tier", "type_code")
         reversals = posting.forfeited_bonuses(books, rules).drop("type_code").join(types, "tier").select(
-            *("promoter_id", "tier", "type_code", (-F.col("amount")).alias("amount")),
+            "promoter_id", "tier", "type_code", (-F.col("amount")).alias("amount"),
             F.col("entry_id").alias("reverses_id"),
             F.lit(ledger.REVERSAL).alias("kind"),
             F.lit("Member cancelled").alias("description"),
-            *(now.alias("earned_ts"), now.alias("payment_ts"), "qualifiers_before", "qualifiers_left"),
+            now.alias("earned_ts"), now.alias("payment_ts"), "qualifiers_before", "qualifiers_left",
         )
         posted = post(draft, REVERSAL_POSTINGS, reversals, ["reverses_id"])
     return posted.select("entry_id", *reversals.columns)

@@ -9,7 +9,7 @@ from tierline.functions.columns import first_match, is_true
 from tierline.functions.text import equals
 from tierline.operators import screen
 from tierline.operators.awards import AWARD_KEY
-from tierline.operators.campaigns import Campaign, campaign_in_force, find_campaign
+from tierline.operators.campaigns import campaign_in_force, find_campaign
 from tierline.operators.candidates import (
     CYCLE,
     all_sponsors,
@@ -19,11 +19,10 @@ from tierline.operators.candidates import (
     referred_orders,
     rejection_reason,
 )
-from tierline.operators.joins import restrict, skew_join
+from tierline.operators.joins import skew_join
 from tierline.operators.renewals import (
     PAYMENT_COLUMNS,
     RENEWAL_COLUMNS,
-    good_payments,
     linked_payment_times,
     with_linked_renewal,
     with_order_renewal,
@@ -31,7 +30,7 @@ from tierline.operators.renewals import (
     with_payment_totals,
 )
 from tierline.operators.tiers import BOUNDARIES, classify
-from tierline.plans.state import AWARDS, DETAILS, TRACKINGS, in_scope
+from tierline.plans.state import AWARDS, DETAILS, EVERYTHING, TRACKINGS, Scope
 from tierline.rules import BONUS_RULES, FIRST, PROMOTER, SECOND, TENANT, TIER1, TIER1_EXT, TIER_LABELS, BonusRules
 from tierline.sources.scratch import materialize
 from tierline.sources.store import Snapshot
@@ -43,31 +42,31 @@ UNTRACED_PRODUCTS = (4, 19, 22)
 SCREEN_WINDOWS = ("tier1_end", "ext_start", "ext_end", "tier2_start", "tier2_end", "tier3_start", "tier3_end")
 TRAFFIC_LIGHT = ("status_color", "status_code", "status_text")
 AUDIT_REPORT_COLUMNS = (
-    *("commission_id", *AWARD_KEY),
-    *("tracking_id", "candidate_key", "customer_id", "user_id", "candidate_type", "order_id", "order_ts", "tier"),
-    *(*BOUNDARIES, *PAYMENT_COLUMNS, *RENEWAL_COLUMNS, "granted_ts", "audit_status"),
+    "commission_id", *AWARD_KEY,
+    "tracking_id", "candidate_key", "customer_id", "user_id", "candidate_type", "order_id", "order_ts", "tier",
+    *BOUNDARIES, *PAYMENT_COLUMNS, *RENEWAL_COLUMNS, "granted_ts", "audit_status",
 )
 COMPACT_SCREEN_COLUMNS = (
-    *(*CYCLE, "tier", "display_rank", *SCREEN_WINDOWS),
-    *("display_name", "order_ts", "product_label", "last_payment_ts", "renewal_due_ts", "payment_count"),
-    *(*TRAFFIC_LIGHT, "order_id", "candidate_type"),
-    *("award_tier", "has_renewal", "renewal_payment_id", "second_half_paid", "user_name"),
+    *CYCLE, "tier", "display_rank", *SCREEN_WINDOWS,
+    "display_name", "order_ts", "product_label", "last_payment_ts", "renewal_due_ts", "payment_count",
+    *TRAFFIC_LIGHT, "order_id", "candidate_type",
+    "award_tier", "has_renewal", "renewal_payment_id", "second_half_paid", "user_name",
 )
 FULL_SCREEN_COLUMNS = (
-    *("promotion_id", *CYCLE, "tier", "display_rank", *SCREEN_WINDOWS, "award_tier", "is_extension"),
-    *("tracking_id", "candidate_type", "candidate_key", "customer_id", "user_id", "display_name", "enroll_ts"),
-    *("order_id", "order_ts", "order_status", "product_code", "product_label"),
-    *(*PAYMENT_COLUMNS, "last_good_ts", "good_payments"),
-    *("next_payment_ts", "payment_count", "last_payment_ts", "renewal_due_ts", *RENEWAL_COLUMNS),
-    *("first_award_id", "first_award_at", "second_award_id", "second_award_at", "second_half_paid", "granted_ts"),
-    *(*TRAFFIC_LIGHT, "user_name"),
+    "promotion_id", *CYCLE, "tier", "display_rank", *SCREEN_WINDOWS, "award_tier", "is_extension",
+    "tracking_id", "candidate_type", "candidate_key", "customer_id", "user_id", "display_name", "enroll_ts",
+    "order_id", "order_ts", "order_status", "product_code", "product_label",
+    *PAYMENT_COLUMNS, "last_good_ts", "good_payments",
+    "next_payment_ts", "payment_count", "last_payment_ts", "renewal_due_ts", *RENEWAL_COLUMNS,
+    "first_award_id", "first_award_at", "second_award_id", "second_award_at", "second_half_paid", "granted_ts",
+    *TRAFFIC_LIGHT, "user_name",
 )
 
 
-def award_evidence(state: Snapshot, campaign: Campaign | None = None, sponsors: DataFrame | None = None) -> DataFrame:
+def award_evidence(state: Snapshot, scope: Scope = EVERYTHING) -> DataFrame:
     """One row per stored award and tracking that justifies it, retired trackings included."""
-    details = in_scope(state.table(DETAILS), campaign, sponsors).withColumnRenamed("created_at", "detail_created_at")
-    trackings = in_scope(state.table(TRACKINGS), campaign, sponsors).drop("promotion_id", *CYCLE)
+    details = scope.table(state, DETAILS).withColumnRenamed("created_at", "detail_created_at")
+    trackings = scope.table(state, TRACKINGS).drop("promotion_id", *CYCLE)
     return details.join(trackings, "tracking_id")
 
 
@@ -79,8 +78,8 @@ def award_audit(
     rules: BonusRules = BONUS_RULES,
 ) -> DataFrame:
     """Every award of the campaign in force, with its evidence and whether each renewal still holds."""
-    campaign = campaign_in_force(sources.promotions, report_time)
-    evidence = _judged_evidence(sources, Snapshot(sources.spark, state_location), campaign, sponsors, rules)
+    scope = Scope(campaign_in_force(sources.promotions, report_time), sponsors)
+    evidence = _judged_evidence(sources, Snapshot(sources.spark, state_location), scope, rules)
     verdict = first_match(
         [(F.col("half") == FIRST, "USED_FOR_FIRST_HALF"), (F.col("has_renewal"), "USED_FOR_SECOND_HALF")]
     ).otherwise("SECOND_HALF_DETAIL_WITHOUT_VALID_RENEWAL")
@@ -94,22 +93,21 @@ def award_audit(
 
 def renewed_first_tier(sources: Sources, state_location: str, rules: BonusRules = BONUS_RULES) -> DataFrame:
     """The regular first-tier participants who renewed, in all campaigns, under their sponsor's user name."""
-    evidence = _judged_evidence(sources, Snapshot(sources.spark, state_location), None, None, rules)
+    evidence = _judged_evidence(sources, Snapshot(sources.spark, state_location), EVERYTHING, rules)
     renewed = evidence.where((F.col("half") == FIRST) & (F.col("tier") == TIER1) & F.col("has_renewal"))
     names = skew_join(sources.promoters, sources.users, "user_id").select(
         F.col("promoter_id").alias("sponsor_id"), F.col("user_name").alias("sponsor_user_name")
     )
-    listed = skew_join(renewed, names, "sponsor_id")
-    return listed.select("sponsor_user_name", *CYCLE, "candidate_key", "order_id", "order_ts", *RENEWAL_COLUMNS).drop(
-        "has_renewal"
+    return (
+        skew_join(renewed, names, "sponsor_id")
+        .select("sponsor_user_name", *CYCLE, "candidate_key", "order_id", "order_ts", *RENEWAL_COLUMNS)
+        .drop("has_renewal")
     )
 
 
-def _judged_evidence(
-    sources: Sources, state: Snapshot, campaign: Campaign | None, sponsors: DataFrame | None, rules: BonusRules
-) -> DataFrame:
-    times = linked_payment_times(in_scope(state.table(TRACKINGS), campaign, sponsors), sources.payments)
-    return with_linked_renewal(with_order_time(award_evidence(state, campaign, sponsors), sources.orders), times, rules)
+def _judged_evidence(sources: Sources, state: Snapshot, scope: Scope, rules: BonusRules) -> DataFrame:
+    times = linked_payment_times(scope.table(state, TRACKINGS), sources.payments)
+    return with_linked_renewal(with_order_time(award_evidence(state, scope), sources.orders), times, rules)
 
 
 class StatusScreen:
@@ -123,9 +121,10 @@ class StatusScreen:
         sponsors: DataFrame | None = None,
         rules: BonusRules = BONUS_RULES,
     ):
-        campaign = campaign_in_force(sources.promotions, report_time)
+        scope = Scope(campaign_in_force(sources.promotions, report_time), sponsors)
         state = Snapshot(sources.spark, state_location)
-        self._stored = {name: in_scope(state.table(name), campaign, sponsors) for name in (TRACKINGS, AWARDS, DETAILS)}
+        self._stored = {name: scope.table(state, name) for name in (TRACKINGS, AWARDS, DETAILS)}
+        self._good = scope.good_payments(sources.payments, self._stored[TRACKINGS])
         self._sources, self._today, self._rules = sources, report_time.date(), rules
 
     def rows(self) -> DataFrame:
@@ -135,9 +134,9 @@ class StatusScreen:
 
     def statuses(self) -> DataFrame:
         """`rows`, judged by the orders and payments as they are now."""
-        payments = self._sources.payments
-        judged = with_linked_renewal(self.rows(), linked_payment_times(self._stored[TRACKINGS], payments), self._rules)
-        return screen.with_status(with_payment_totals(judged, good_payments(payments)), self._today)
+        times = linked_payment_times(self._stored[TRACKINGS], self._sources.payments)
+        judged = with_linked_renewal(self.rows(), times, self._rules)
+        return screen.with_status(with_payment_totals(judged, self._good), self._today)
 
     def report(self, all_columns: bool = False) -> DataFrame:
         """The sorted screen: what a sponsor sees or, with `all_columns`, what support staff need to trace it."""
@@ -159,14 +158,14 @@ def sponsor_drilldown(
     sources: Sources, campaign: int | str, sponsors: DataFrame | None = None, rules: BonusRules = BONUS_RULES
 ) -> DataFrame:
     """The active orders that reach each sponsor at any time, with their payments and the tier they count for."""
-    excluded = find_campaign(sources.promotions, campaign).excluded_products
+    scope = Scope(find_campaign(sources.promotions, campaign), sponsors)
+    qualifies = rejection_reason(scope.campaign.excluded_products, rules).isNull()
     active = sources.replacing(member_orders=sources.orders.where(is_active_order()))
     referred = materialize(
-        referred_orders(active, restrict(all_sponsors(sources.promoters), sponsors, "sponsor_id")).select(
-            *(*CYCLE, "candidate_key", "candidate_type", "customer_id", "user_id", "order_id", "order_ts"),
-            "product_code",
+        referred_orders(active, scope.of_sponsors(all_sponsors(sources.promoters))).select(
+            *CYCLE, "candidate_key", "candidate_type", "customer_id", "user_id", "order_id", "order_ts", "product_code",
             is_true(in_cycle(rules)).alias("in_cycle"),
-            is_true(in_cycle(rules) & rejection_reason(excluded, rules).isNull()).alias("is_eligible"),
+            is_true(in_cycle(rules) & qualifies).alias("is_eligible"),
         )
     )
     key = ["sponsor_id", "candidate_key", "order_id"]
@@ -174,8 +173,8 @@ def sponsor_drilldown(
     buyers = sources.users.select("user_id", "user_name", "tenant")
     traced = skew_join(referred.where(~F.col("product_code").isin(*UNTRACED_PRODUCTS)), buyers, "user_id")
     visible = traced.where((F.col("candidate_type") == PROMOTER) | equals("tenant", TENANT))
-    good = good_payments(sources.payments)
+    good = scope.good_payments(sources.payments, referred)
     return with_payment_totals(with_order_renewal(visible.join(tiers, key, "left"), good, rules), good).select(
-        *("sponsor_id", "candidate_key", "candidate_type", "order_id", "order_ts", "user_name"),
-        *("in_cycle", "tier", "good_payments", "has_renewal"),
+        "sponsor_id", "candidate_key", "candidate_type", "order_id", "order_ts", "user_name",
+        "in_cycle", "tier", "good_payments", "has_renewal",
     )

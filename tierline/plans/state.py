@@ -1,13 +1,17 @@
 """The five tables that the bonus jobs keep between runs, and the rules that they must obey."""
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.operators.awards import AWARD_KEY
 from tierline.operators.campaigns import Campaign
-from tierline.operators.constraints import Constraints, require_clean
+from tierline.operators.constraints import Constraints, require_clean, violations
 from tierline.operators.history import CANDIDATE_KEY, TRACKING_KEY
-from tierline.operators.joins import restrict
+from tierline.operators.joins import restrict, skew_join, union_all
+from tierline.operators.renewals import good_payments
 from tierline.rules import AWARD_TIERS, CANDIDATE_TYPES, CHANGE_TYPES, HALVES, TIER_LABELS
 from tierline.sources.store import Snapshot
 from tierline.sources.tables import Sources
@@ -61,19 +65,56 @@ CONSTRAINTS = {
 }
 
 
-def in_scope(rows: DataFrame | None, campaign: Campaign | None, sponsors: DataFrame | None) -> DataFrame | None:
-    """Narrow a state table to one campaign and to the `sponsor_id` values in `sponsors`; None means all."""
-    if rows is None:
-        return None
-    if campaign is not None:
-        rows = rows.where(F.col("promotion_id") == campaign.promotion_id)
-    return restrict(rows, sponsors, "sponsor_id")
+@dataclass(frozen=True)
+class Scope:
+    """What a job looks at: one campaign, and the `sponsor_id` values in a table. None means all."""
+
+    campaign: Campaign | None = None
+    sponsors: DataFrame | None = None
+
+    def of_sponsors(self, rows: DataFrame) -> DataFrame:
+        """The rows of the scope's sponsors."""
+        if self.sponsors is None:
+            return rows
+        return skew_join(rows, self.sponsors.select("sponsor_id"), "sponsor_id", "left_semi")
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows of the scope's campaign and sponsors."""
+        if self.campaign is not None:
+            rows = rows.where(F.col("promotion_id") == self.campaign.promotion_id)
+        return self.of_sponsors(rows)
+
+    def good_payments(self, payments: DataFrame, orders: DataFrame) -> DataFrame:
+        """Good payments. For some sponsors, all but those of their `orders` are dropped first."""
+        return good_payments(restrict(payments, None if self.sponsors is None else orders, "order_id"))
+
+    def table(self, state: Snapshot, name: str) -> DataFrame:
+        """The scope's rows of a state table that must exist."""
+        return self.narrow(state.table(name))
+
+    def get(self, state: Snapshot, name: str) -> DataFrame | None:
+        """The same, or None if the table has never been written."""
+        return self.table(state, name) if name in state else None
+
+
+EVERYTHING = Scope()
 
 
 def require_consistent(name: str, written: DataFrame, state: Snapshot, sources: Sources) -> None:
     """Raise `BrokenConstraint` if rows that were just written to a state table break one of its rules."""
+    require_clean(name, written, CONSTRAINTS[name], partial(_linked_table, state, sources))
+
+
+def state_violations(sources: Sources, state_location: str) -> DataFrame:
+    """Every stored row that breaks a rule, for checking state that was restored, migrated or edited by hand."""
+    state = Snapshot(sources.spark, state_location)
+
+    def offenders(name: str) -> DataFrame:
+        found = violations(state.table(name), CONSTRAINTS[name], partial(_linked_table, state, sources))
+        return found.withColumnRenamed(CONSTRAINTS[name].row_id, "row_id").select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(map(offenders, CONSTRAINTS))
 
-    def open_table(other: str) -> DataFrame:
-        return state.table(other) if other in CONSTRAINTS else sources.table(other)
 
-    require_clean(name, written, CONSTRAINTS[name], open_table)
+def _linked_table(state: Snapshot, sources: Sources, name: str) -> DataFrame:
+    return state.table(name) if name in CONSTRAINTS else sources.table(name)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tierline.operators.campaigns import find_campaign
 from tierline.operators.candidates import CYCLE, judged_candidates, sponsor_cycles
 from tierline.operators.differences import count_differences, row_differences
-from tierline.operators.joins import restrict, union_all
-from tierline.operators.renewals import PAYMENT_LINKS, good_payments
+from tierline.operators.joins import union_all
+from tierline.operators.renewals import PAYMENT_LINKS
 from tierline.operators.tiers import BOUNDARIES
 from tierline.plans.load import tracked
-from tierline.plans.state import CANDIDATES, TRACKINGS, in_scope
+from tierline.plans.state import CANDIDATES, TRACKINGS, Scope
 from tierline.rules import BONUS_RULES, BonusRules
 from tierline.session import in_parallel
 from tierline.sources.scratch import materialize
@@ -74,7 +74,7 @@ def _comparison(expected: Side, stored: Side) -> dict[str, DataFrame]:
     side_by_side = [
         F.col(side)[name].alias(f"{side}_{name}") for name in TRACKING_PAYLOAD for side in ("expected", "stored")
     ]
-    mismatches = trackings.where(F.col("differing_columns").isNotNull())
+    mismatches = trackings.where(F.isnotnull("differing_columns"))
     return {
         "findings": union_all(each.drop("expected", "stored") for each in (trackings, candidates)),
         "summary": count_differences(expected.categories(), stored.categories()),
@@ -98,10 +98,8 @@ def load_health(
 def _sides(
     sources: Sources, state_location: str, campaign: int | str, sponsors: DataFrame | None, rules: BonusRules
 ) -> tuple[Side, Side]:
-    chosen = find_campaign(sources.promotions, campaign)
-    state = Snapshot(sources.spark, state_location)
-    current = (state.table(name).where("is_current") for name in (CANDIDATES, TRACKINGS))
-    stored = Side(*(in_scope(rows, chosen, sponsors) for rows in current))
-    cycles = restrict(sponsor_cycles(sources.promoters), sponsors, "sponsor_id")
-    candidates = materialize(judged_candidates(sources, cycles, chosen.excluded_products, rules))
-    return Side(candidates, tracked(candidates, good_payments(sources.payments), rules)), stored
+    scope, state = Scope(find_campaign(sources.promotions, campaign), sponsors), Snapshot(sources.spark, state_location)
+    stored = Side(*(scope.table(state, name).where("is_current") for name in (CANDIDATES, TRACKINGS)))
+    cycles = scope.of_sponsors(sponsor_cycles(sources.promoters))
+    candidates = materialize(judged_candidates(sources, cycles, scope.campaign.excluded_products, rules))
+    return Side(candidates, tracked(candidates, scope.good_payments(sources.payments, candidates), rules)), stored

@@ -41,8 +41,8 @@ def net_membership_fees(spark: SparkSession, extract: str) -> DataFrame:
 def enrollment_fee_renewals(spark: SparkSession, extract: str) -> DataFrame:
     """For each open first half, its members' enrolment fees with the first renewal fee before each deadline."""
     return _second_halves(spark, extract).members().select(
-        *("entry_id", "member_seq", "member_user_id", "order_id", "service"),
-        *("transaction_id", "fee_ts", "deadline_ts", "renewal_ts"),
+        "entry_id", "member_seq", "member_user_id", "order_id", "service",
+        "transaction_id", "fee_ts", "deadline_ts", "renewal_ts",
     )
 
 
@@ -54,8 +54,8 @@ def member_pairs(spark: SparkSession, extract: str) -> DataFrame:
 def second_half_claims(spark: SparkSession, extract: str) -> DataFrame:
     """The claims that fully renewed pairs give, with payout type, date and the sponsor's standing."""
     return _second_halves(spark, extract).claims.select(
-        *("entry_id", "user_id", "tier", "amount", "first_half_ts", "renewal_date", "earned_date"),
-        *("payout_type_code", "payout_type", "standing", "qualification", "claim_count", "claim_seq"),
+        "entry_id", "user_id", "tier", "amount", "first_half_ts", "renewal_date", "earned_date",
+        "payout_type_code", "payout_type", "standing", "qualification", "claim_count", "claim_seq",
     )
 
 

@@ -29,16 +29,16 @@ def renewed_first_tier(spark: SparkSession, extract: str) -> DataFrame:
 def tracking_screen_rows(spark: SparkSession, extract: str) -> DataFrame:
     """The two participants shown per tier, with their awards and with open windows projected forward."""
     return _screen(spark, extract).rows().select(
-        *(*CYCLE, "tier", "display_rank", "candidate_key", "candidate_type", "order_id", "order_ts"),
-        *("next_payment_ts", "payment_count", "award_tier", "second_half_paid", *reports.SCREEN_WINDOWS),
+        *CYCLE, "tier", "display_rank", "candidate_key", "candidate_type", "order_id", "order_ts",
+        "next_payment_ts", "payment_count", "award_tier", "second_half_paid", *reports.SCREEN_WINDOWS,
     )
 
 
 def membership_status(spark: SparkSession, extract: str) -> DataFrame:
     """The traffic light of each participant shown, from today's order status, payments and renewal."""
     return _screen(spark, extract).statuses().select(
-        *("sponsor_id", "tier", "display_rank", "order_id", "good_payments", "has_renewal", "renewal_payment_id"),
-        *("status_text", "status_color", "status_code"),
+        "sponsor_id", "tier", "display_rank", "order_id", "good_payments", "has_renewal", "renewal_payment_id",
+        "status_text", "status_color", "status_code",
     )
 
 

@@ -23,8 +23,8 @@ from tierline.sources.tables import Sources
 
 _ORDER_OF_PARTICIPANT = ("sponsor_id", "candidate_key", "order_id")
 _TRACKING = (
-    *("tracking_id", *CAMPAIGN_CYCLE, "candidate_key", "candidate_type", "customer_id", "user_id", "order_id"),
-    *("tier", *BOUNDARIES, *PAYMENT_LINKS, *AUDIT_COLUMNS),
+    "tracking_id", *CAMPAIGN_CYCLE, "candidate_key", "candidate_type", "customer_id", "user_id", "order_id",
+    "tier", *BOUNDARIES, *PAYMENT_LINKS, *AUDIT_COLUMNS,
 )
 
 

@@ -9,6 +9,7 @@ start from the same version only one can publish. Nothing published is ever over
 """
 
 import json
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -22,6 +23,8 @@ from tierline.errors import BrokenConstraint, MissingState, StaleRun
 from tierline.sources.files import Folder
 from tierline.sources.scratch import scratch_scope
 
+logger = logging.getLogger(__name__)
+
 # Folders of upserted rows that a table may have before they are rewritten as one.
 MAX_UPSERT_FOLDERS = 8
 
@@ -39,17 +42,20 @@ class Snapshot:
         self.notes: dict = listing.get("notes", {})
         self._tables: dict[str, dict] = listing.get("tables", {})
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables
+
     def folders(self) -> dict[str, list[str]]:
         """The folders that make up each table. Once no job reads an older version, no other is needed."""
         return {name: list(table["folders"]) for name, table in self._tables.items()}
 
     def get(self, name: str) -> DataFrame | None:
         """A table, or None if it has never been written."""
-        return self.table(name) if name in self._tables else None
+        return self.table(name) if name in self else None
 
     def table(self, name: str) -> DataFrame:
         """A table that must exist."""
-        if name not in self._tables:
+        if name not in self:
             raise MissingState(f"no table {name} has been published at {self.location}")
         folders, key = self._tables[name]["folders"], self._tables[name]["key"]
         if not key or len(folders) == 1:
@@ -92,6 +98,7 @@ class Draft(Snapshot):
         listing = {"version": self.version + 1, "notes": self.notes, "tables": self._tables}
         if not self._versions.create_text(f"{self.version + 1:010d}.json", json.dumps(listing)):
             raise StaleRun(f"another run has published at {self.location} since this one began")
+        logger.info("published version %d at %s with the notes %s", listing["version"], self.location, self.notes)
 
     def _write(
         self, name: str, rows: DataFrame, kept: list[str], key: Sequence[str] = (), partition_by: Sequence[str] = ()

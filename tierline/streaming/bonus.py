@@ -15,7 +15,6 @@ from tierline.operators.ordered import first_rows
 from tierline.plans.load import LoadRun, sponsors_of_orders
 from tierline.rules import BONUS_RULES, BonusRules
 from tierline.session import in_parallel
-from tierline.sources.scratch import materialize
 from tierline.sources.store import Draft
 from tierline.sources.tables import Sources
 from tierline.streaming.feeds import publish_batches
@@ -47,7 +46,7 @@ def follow_orders_and_payments(
     chosen = find_campaign(sources.promotions, campaign)
 
     def refresh(draft: Draft, batch: DataFrame) -> None:
-        new_orders, new_payments = (batch.dropna(subset=name).select(f"{name}.*") for name in (ORDERS, PAYMENTS))
+        new_orders, new_payments = (batch.where(F.isnotnull(name)).select(f"{name}.*") for name in (ORDERS, PAYMENTS))
         latest_orders = first_rows(new_orders, ["order_id"], [F.desc("status_ts")], 1)
         arrived = in_parallel(
             draft.spark,
@@ -55,7 +54,7 @@ def follow_orders_and_payments(
         )
         landed = sources.replacing(**{name: draft.table(name) for name in (ORDERS, PAYMENTS)})
         touched = union_all(rows.select("order_id") for rows in arrived)
-        LoadRun(landed, chosen, clock(), materialize(sponsors_of_orders(landed, touched, rules)), rules).write(draft)
+        LoadRun(draft, landed, chosen, clock(), sponsors_of_orders(landed, touched, rules), rules).write()
 
     both = union_all([orders.select(F.struct("*").alias(ORDERS)), payments.select(F.struct("*").alias(PAYMENTS))])
     return publish_batches(both, state_location, refresh, every)

@@ -57,7 +57,7 @@ def follow_refunds(
     lanes; a refund, of which there are far fewer, in every lane of the two months that it can reach.
     So the charges of one busy order are spread over several tasks.
     """
-    settled = transactions.where(F.col("success") & F.col("order_id").isNotNull())
+    settled = transactions.where(F.col("success") & F.isnotnull("order_id"))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         columns = without_repeats(rows.select("order_id", "transaction_id", "created_ts", "amount"), "transaction_id")

@@ -23,8 +23,11 @@ LAST_BATCH = "last_batch"
 
 
 def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, with the declared schema of a source table."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """Stream the Parquet files that arrive in a folder, with the declared schema of a source table.
+
+    Left to itself, Spark would ignore a file dated a week before the newest one that it has seen.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

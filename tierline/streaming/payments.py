@@ -41,4 +41,4 @@ def _stored_payments(status: DataFrame) -> DataFrame:
     """The stored payments of each order as rows, the first standing for all that were counted so far."""
     first = record(payment_id="first_payment_id", payment_ts="first_payment_ts", payments="good_payments")
     second = record(payment_id="second_payment_id", payment_ts="second_payment_ts", payments=F.lit(0).cast("long"))
-    return status.select("order_id", one_row_each([first, F.when(F.col("second_payment_id").isNotNull(), second)]))
+    return status.select("order_id", one_row_each([first, F.when(F.isnotnull("second_payment_id"), second)]))

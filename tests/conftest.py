@@ -14,6 +14,10 @@ from tierline.sources.tables import Sources
 pytest.register_assert_rewrite("tests.support")
 
 
+def pytest_addoption(parser):
+    parser.addoption("--extract", help="compare the queries with their SQL on this extract, not on a generated one")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """Tuned for tiny data. The zone skips an hour at midnight each spring, which no result may notice."""

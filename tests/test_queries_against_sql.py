@@ -90,6 +90,7 @@ STATEMENTS = {
     programme.bonus_funnel: programme_sql.BONUS_FUNNEL,
     programme.rejection_reasons: programme_sql.REJECTION_REASONS,
     programme.sponsors_near_next_tier: programme_sql.SPONSORS_NEAR_NEXT_TIER,
+    programme.renewals_to_chase: programme_sql.RENEWALS_TO_CHASE,
     programme.window_length_sensitivity: programme_sql.WINDOW_LENGTH_SENSITIVITY,
     programme.rule_set_comparison: programme_sql.RULE_SET_COMPARISON,
     programme.award_ledger_reconciliation: programme_sql.AWARD_LEDGER_RECONCILIATION,
@@ -104,6 +105,7 @@ STATEMENTS = {
     billing.hidden_renewals: billing_sql.HIDDEN_RENEWALS,
     billing.payment_retry_episodes: billing_sql.PAYMENT_RETRY_EPISODES,
     billing.payment_charge_reconciliation: billing_sql.PAYMENT_CHARGE_RECONCILIATION,
+    billing.renewal_disagreements: billing_sql.RENEWAL_DISAGREEMENTS,
     billing.order_product_periods: billing_sql.ORDER_PRODUCT_PERIODS,
     billing.membership_survival: billing_sql.MEMBERSHIP_SURVIVAL,
     network.sponsor_tree: network_sql.SPONSOR_TREE,
@@ -120,8 +122,13 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.fixture(scope="module")
-def extract(tmp_path_factory) -> str:
-    return Awkward(seed=1, sponsors=400).write(tmp_path_factory.mktemp("awkward"))
+def given_extract(request) -> str | None:
+    return request.config.getoption("--extract", default=None)
+
+
+@pytest.fixture(scope="module")
+def extract(given_extract, tmp_path_factory) -> str:
+    return given_extract or Awkward(seed=1, sponsors=400).write(tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture(scope="module")
@@ -148,10 +155,10 @@ def results(request, spark, extract):
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_agrees_with_its_statement(results, extract, query):
+def test_query_agrees_with_its_statement(results, extract, given_extract, query):
     table, actual = results[query].result()
     columns, expected = run_sql(extract, STATEMENTS[query])
-    assert expected, "the extract gives this query nothing to find"
+    assert expected or given_extract, "the generated extract gives this query nothing to find"
     assert table.columns == columns
     assert_same_rows(actual, expected)
     assert not [step for step in UNSCALABLE_STEPS if step in plan_of(table)]

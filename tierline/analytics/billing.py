@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tierline.functions.columns import is_true, record
 from tierline.functions.times import HOUR, MICROS_PER_SECOND, calendar_days, micros_of
+from tierline.operators.fees import enrollment_renewals, net_fees
 from tierline.operators.joins import skew_join, union_all
 from tierline.operators.ordered import Timelines, after
-from tierline.operators.renewals import good_deliveries, good_payments, is_renewal_day, succeeded
-from tierline.rules import BONUS_RULES, PAIR, BonusRules
+from tierline.operators.renewals import good_deliveries, good_payments, is_renewal_day, succeeded, with_order_renewal
+from tierline.rules import BONUS_RULES, PAIR, PAYOUT_RULES, BonusRules, PayoutRules
+from tierline.sources.tables import Sources
 
 
 def hidden_renewals(orders: DataFrame, payments: DataFrame, rules: BonusRules = BONUS_RULES) -> DataFrame:
@@ -103,3 +105,27 @@ def match_charges(payments: DataFrame, transactions: DataFrame, tolerance_second
         .withColumn("nearest", F.least(if_in_reach("earlier"), if_in_reach("later")))
         .select("payment_id", "order_id", "possible_charges", "nearest.transaction_id", "nearest.amount")
     )
+
+
+def renewal_disagreements(
+    sources: Sources, rules: BonusRules = BONUS_RULES, payout_rules: PayoutRules = PAYOUT_RULES
+) -> DataFrame:
+    """Orders with an enrolment fee that have renewed by their PAYMENTS or by their card FEES, but not by both.
+
+    Awards go by the first and the payout list by the second, so these are where the two part ways.
+    """
+    by_fees = (
+        enrollment_renewals(net_fees(sources, payout_rules), payout_rules)
+        .groupBy("order_id")
+        .agg(F.min("fee_ts").alias("fee_ts"), F.min("renewal_ts").alias("fee_renewal_ts"))
+    )
+    enrolled = sources.orders.join(by_fees, "order_id")
+    return (
+        with_order_renewal(enrolled, good_payments(sources.payments), rules)
+        .where(F.col("has_renewal") == F.isnull("fee_renewal_ts"))
+        .select(
+            "order_id", "order_ts", "fee_ts",
+            F.when(F.col("has_renewal"), "PAYMENTS").otherwise("FEES").alias("renewed_by"),
+            F.coalesce("renewal_ts", "fee_renewal_ts").alias("renewal_ts"),
+        )
+    )

@@ -25,13 +25,13 @@ STATUS_RULES = ("PROMOTER_INACTIVE", "PROMOTER_FREETYPE", "PROMOTER_SPECIALCODE"
 
 def renewal_propensity(sources: Sources, location: str, cutoff: datetime, rules: BonusRules = BONUS_RULES) -> DataFrame:
     """The probability that an order renews, from what is known when it is placed and its referrer's record."""
-    sellers = sources.promoters.select("user_id", F.lit(True).alias("is_seller")).distinct()
-    buyers = skew_join(sources.accounts, sellers, "user_id", "left")
+    promoters = sources.promoters.select("user_id", F.lit(True).alias("is_promoter")).distinct()
+    buyers = skew_join(sources.accounts, promoters, "user_id", "left")
     flags = ("turbo", *ELIGIBILITY_FLAGS)
     judged = with_order_renewal(sources.orders.where(F.isnotnull("order_ts")), good_payments(sources.payments), rules)
     orders = materialize(
         skew_join(judged, buyers, "customer_id", "left").select(
-            "order_id", "product_code", "coupon_code", *flags, "sponsor_user_id", "is_seller",
+            "order_id", "product_code", "coupon_code", *flags, "sponsor_user_id", "is_promoter",
             F.col("has_renewal").alias("renewed"),
             (F.col("order_ts") < moment(cutoff)).alias("is_training"),
         )
@@ -44,7 +44,7 @@ def renewal_propensity(sources: Sources, location: str, cutoff: datetime, rules:
         "product": F.col("product_code"),
         "offer": F.concat_ws("/", "product_code", is_true("promo_coupon")),
         "has_coupon": F.isnotnull("coupon_code"),
-        "buyer_is_promoter": is_true("is_seller"),
+        "buyer_is_promoter": is_true("is_promoter"),
         "referrer_record": _track_record(F.col("hits") - own_hit, F.col("trials") - own_trial),
         **{f"has_{flag}": is_true(flag) for flag in flags},
     }

@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.columns import first_match, record
-from tierline.functions.times import moment, month_of, plus_days
+from tierline.functions.times import date_of, moment, month_of, plus_days
 from tierline.operators import legacy
-from tierline.operators.awards import earned_awards, has_pair, levels_earned
+from tierline.operators.awards import award_tier_of, earned_awards, has_pair, level_of, levels_earned
 from tierline.operators.candidates import CYCLE, participants, sponsor_cycles
-from tierline.operators.joins import constant_rows, union_all
-from tierline.operators.renewals import good_payments
+from tierline.operators.joins import constant_rows, skew_join, union_all
+from tierline.operators.renewals import good_payments, with_order_renewal
 from tierline.operators.static_windows import static_tiers
 from tierline.operators.tiers import classify
 from tierline.plans.standings import Standings
@@ -106,6 +106,31 @@ def near_next_tier(sources: Sources, campaign: int | str, time: datetime, rules:
     )
 
 
+def renewals_to_chase(standings: Standings, today: date) -> DataFrame:
+    """Participants whose renewal a second half is waiting for and who can still make it, with their last day.
+
+    Their tier has earned its first half but has fewer than two renewals. An order that has used up
+    both of the payments that count is left out, however much time remains.
+    """
+    rules = standings.rules
+    placed = standings.tiers.withColumn("award_tier", award_tier_of(level_of("tier"))).where(F.isnotnull("award_tier"))
+    judged = materialize(
+        with_order_renewal(placed, good_payments(standings.sources.payments), rules).select(
+            "sponsor_id", "award_tier", "candidate_key", "order_id", "has_renewal", "second_payment_id",
+            F.date_add(date_of("order_ts"), rules.latest_renewal_day).alias("last_day"),
+        )
+    )
+    waiting = (
+        judged.groupBy("sponsor_id", "award_tier")
+        .agg(F.count("*").alias("participants"), (PAIR - F.count_if("has_renewal")).alias("renewals_needed"))
+        .where((F.col("participants") >= PAIR) & (F.col("renewals_needed") > 0))
+    )
+    can_renew = ~F.col("has_renewal") & F.isnull("second_payment_id") & (F.col("last_day") >= F.lit(today))
+    return skew_join(judged.where(can_renew), waiting, ["sponsor_id", "award_tier"]).select(
+        "sponsor_id", "award_tier", "candidate_key", "order_id", "last_day", "renewals_needed"
+    )
+
+
 def window_sensitivity(
     sources: Sources, campaign: int | str, lengths: Sequence[int], rules: BonusRules = BONUS_RULES
 ) -> DataFrame:

@@ -23,6 +23,11 @@ def level_of(tier: ColumnOrName) -> Column:
     return first_match([(label.isin(TIER1, TIER1_EXT), 1), (label == TIER2, 2), (label == TIER3, 3)])
 
 
+def award_tier_of(level: Column) -> Column:
+    """The label of the award with a number; null for null."""
+    return F.get(F.lit(list(AWARD_TIERS)), level - 1)
+
+
 def unbroken_levels(met: Sequence[Column]) -> Column:
     """How many levels, counted from the first, are met without a gap."""
     return first_match((~is_true(each), count) for count, each in enumerate(met)).otherwise(len(met))
@@ -89,7 +94,7 @@ def award_details(
     level = F.col("level")
     renewed_levels = unbroken_levels([has_pair("candidate_key", level == each) for each in LEVELS])
     renewed = evidence.where("has_renewal").groupBy(*CAMPAIGN_CYCLE).agg(renewed_levels.alias("renewed_levels"))
-    first = record(award_tier=F.element_at(F.lit(list(AWARD_TIERS)), level), half=F.lit(FIRST))
+    first = record(award_tier=award_tier_of(level), half=F.lit(FIRST))
     seconds = [
         F.when(
             F.col("has_renewal") & F.lit(each).between(level, F.col("renewed_levels")),

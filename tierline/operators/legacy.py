@@ -134,7 +134,7 @@ def due_entries(
     minutes old, so never in the same run; tier 3 follows tier 2 and needs two recruits. When
     `replaying` the past, a tier 2 entry made after `run_ts` does not open tier 3.
     """
-    type_code = F.element_at(F.lit(list(rules.first_half_types)), level_of("window_name")).cast("long")
+    type_code = F.get(F.lit(list(rules.first_half_types)), level_of("window_name") - 1).cast("long")
     rate = F.when(F.col("plan") == ELITE_PLAN, F.col("elite_amount")).otherwise(F.col("mixed_amount"))
     entry = record(type_code="type_code", window_name="window_name", amount=rate)
     met = (

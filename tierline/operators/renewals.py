@@ -53,12 +53,19 @@ def first_two_payments(good: DataFrame) -> DataFrame:
     )
 
 
+def payment_links(good: DataFrame) -> DataFrame:
+    """Only the ids of the `first_two_payments`, which is what a tracking stores."""
+    return first_two_payments(good).select("order_id", *PAYMENT_LINKS)
+
+
+def payment_totals(good: DataFrame) -> DataFrame:
+    """Per order with a good payment, the number of `good_payments` and the time of the last one."""
+    return good.groupBy("order_id").agg(F.count("*").alias("good_payments"), F.max("payment_ts").alias("last_good_ts"))
+
+
 def with_payment_totals(rows: DataFrame, good: DataFrame) -> DataFrame:
-    """Add the number of `good_payments` of each row's order and the time of the last one."""
-    totals = good.groupBy("order_id").agg(
-        F.count("*").alias("good_payments"), F.max("payment_ts").alias("last_good_ts")
-    )
-    return skew_join(rows, totals, "order_id", "left").fillna({"good_payments": 0})
+    """Add the `payment_totals` of each row's order."""
+    return skew_join(rows, payment_totals(good), "order_id", "left").fillna({"good_payments": 0})
 
 
 def with_renewal(rows: DataFrame, rules: BonusRules = BONUS_RULES) -> DataFrame:
@@ -112,7 +119,14 @@ def with_order_time(rows: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def order_renewals(orders: DataFrame, payments: DataFrame, rules: BonusRules = BONUS_RULES) -> DataFrame:
-    """One row per order: its first two good payments, its renewal and its payment totals."""
+    """One row per order: its first two good payments, its renewal and its payment totals.
+
+    Every side has one row per order here, so plain joins can reuse the aggregates' partitioning.
+    """
     good = good_payments(payments)
-    judged = with_order_renewal(orders.select("order_id", "order_ts"), good, rules)
-    return with_payment_totals(judged.select("order_id", *PAYMENT_COLUMNS, *RENEWAL_COLUMNS), good)
+    paid = orders.join(first_two_payments(good), "order_id", "left").join(payment_totals(good), "order_id", "left")
+    return (
+        with_renewal(paid, rules)
+        .select("order_id", *PAYMENT_COLUMNS, *RENEWAL_COLUMNS, "good_payments", "last_good_ts")
+        .fillna({"good_payments": 0})
+    )

@@ -17,7 +17,7 @@ from tierline.operators.campaigns import Campaign, find_campaign
 from tierline.operators.candidates import candidate_orders, judged_candidates, participants, sponsor_cycles
 from tierline.operators.history import merge_run, transitions
 from tierline.operators.joins import absent_from, restrict, skew_join
-from tierline.operators.renewals import PAYMENT_LINKS, first_two_payments
+from tierline.operators.renewals import good_payments, payment_links
 from tierline.operators.tiers import classify
 from tierline.plans.generate import grant_awards
 from tierline.plans.state import CANDIDATES, CONSTRAINTS, TRACKINGS, TRANSITIONS, Scope, require_consistent
@@ -99,9 +99,8 @@ def sponsors_of_orders(sources: Sources, orders: DataFrame, rules: BonusRules =
     return candidate_orders(touched, sponsor_cycles(sources.promoters), rules).select("sponsor_id").distinct()
 
 
-def tracked(candidates: DataFrame, good: DataFrame, rules: BonusRules = BONUS_RULES) -> DataFrame:
-    """The trackings that candidates give: one per participant, with tier, boundaries and first two payments."""
-    links = first_two_payments(good).select("order_id", *PAYMENT_LINKS)
+def tracked(candidates: DataFrame, links: DataFrame, rules: BonusRules = BONUS_RULES) -> DataFrame:
+    """The trackings that candidates give: one per participant, with tier, boundaries and `payment_links`."""
     return skew_join(classify(participants(candidates), rules.window_days), links, "order_id", "left").drop("order_ts")
 
 
@@ -126,13 +125,17 @@ class LoadRun:
         self.cycles = self.scope.of_sponsors(sponsor_cycles(sources.promoters))
 
     def write(self, through: Step = Step.AWARDS) -> None:
-        """Write the run's changes, checking each table while the next is being made."""
+        """Write the run's changes, checking each table while the next is being made.
+
+        A full run needs the payments of nearly any order, so it ranks them while it finds candidates.
+        """
         with background(self.draft.spark) as meanwhile:
+            all_links = meanwhile(self._all_links) if through >= Step.TRACKINGS and not self.is_partial else None
             found = judged_candidates(self.sources, self.cycles, self.campaign.excluded_products, self.rules)
             candidates = self._merge(CANDIDATES, found)
             meanwhile(self._check, CANDIDATES, candidates)
             if through >= Step.TRACKINGS:
-                trackings = self._merge(TRACKINGS, self._track(candidates))
+                trackings = self._merge(TRACKINGS, self._track(candidates, all_links and all_links.result()))
                 meanwhile(self._check, TRACKINGS, trackings)
                 meanwhile(self._log_transitions, trackings)
             if through >= Step.AWARDS:
@@ -154,10 +157,15 @@ class LoadRun:
             merged = merged.unionByName(self.draft.table(name).where(~is_ours))
         return self.draft.replace(name, merged).where(is_ours)
 
-    def _track(self, candidates: DataFrame) -> DataFrame:
+    def _all_links(self) -> DataFrame:
+        return materialize(payment_links(good_payments(self.sources.payments)))
+
+    def _track(self, candidates: DataFrame, links: DataFrame | None) -> DataFrame:
         """Track the candidates that this run saw."""
         seen = candidates.where(F.col("is_current") & (F.col("last_seen_at") == moment(self.run_time)))
-        return tracked(seen, self.scope.good_payments(self.sources.payments, seen), self.rules)
+        if links is None:
+            links = payment_links(self.scope.good_payments(self.sources.payments, seen))
+        return tracked(seen, links, self.rules)
 
     def _log_transitions(self, trackings: DataFrame) -> None:
         log = self.draft.get(TRANSITIONS)

@@ -10,7 +10,7 @@ from tierline.operators.campaigns import find_campaign
 from tierline.operators.candidates import CYCLE, judged_candidates, sponsor_cycles
 from tierline.operators.differences import count_differences, row_differences
 from tierline.operators.joins import union_all
-from tierline.operators.renewals import PAYMENT_LINKS
+from tierline.operators.renewals import PAYMENT_LINKS, payment_links
 from tierline.operators.tiers import BOUNDARIES
 from tierline.plans.load import tracked
 from tierline.plans.state import CANDIDATES, TRACKINGS, Scope
@@ -102,4 +102,5 @@ def _sides(
     stored = Side(*(scope.table(state, name).where("is_current") for name in (CANDIDATES, TRACKINGS)))
     cycles = scope.of_sponsors(sponsor_cycles(sources.promoters))
     candidates = materialize(judged_candidates(sources, cycles, scope.campaign.excluded_products, rules))
-    return Side(candidates, tracked(candidates, scope.good_payments(sources.payments, candidates), rules)), stored
+    links = payment_links(scope.good_payments(sources.payments, candidates))
+    return Side(candidates, tracked(candidates, links, rules)), stored

@@ -25,6 +25,11 @@ def payment_charge_reconciliation(spark: SparkSession, extract: str) -> DataFram
     return billing.match_charges(sources.payments, sources.transactions)
 
 
+def renewal_disagreements(spark: SparkSession, extract: str) -> DataFrame:
+    """Orders that have renewed by their payments but not by their card fees, or the reverse."""
+    return billing.renewal_disagreements(Sources.from_folder(spark, extract))
+
+
 def order_product_periods(spark: SparkSession, extract: str) -> DataFrame:
     """The product change log as gapless periods, so that any moment of an order has one product."""
     sources = Sources.from_folder(spark, extract)

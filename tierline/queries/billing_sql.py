@@ -1,6 +1,7 @@
 """Hidden renewals, retry episodes, charge matches, product periods and survival in DuckDB SQL."""
 
-from tierline.queries.bonus_sql import GOOD_PAYMENTS
+from tierline.queries.bonus_sql import GOOD_PAYMENTS, ORDER_RENEWALS
+from tierline.queries.payouts_sql import UNREFUNDED_FEES
 from tierline.queries.sql import using
 
 HIDDEN_RENEWALS = f"""
@@ -42,6 +43,23 @@ PAYMENT_CHARGE_RECONCILIATION = using(
     charges="SELECT DISTINCT * FROM card_transactions WHERE success AND amount > 0",
 )
 
+RENEWAL_DISAGREEMENTS = using(
+    """
+    SELECT order_id, order_ts, fee_ts, 'PAYMENTS' AS renewed_by, renewal_ts
+    FROM compared WHERE has_renewal AND by_fees IS NULL
+    UNION ALL
+    SELECT order_id, order_ts, fee_ts, 'FEES', by_fees FROM compared WHERE by_fees IS NOT NULL AND NOT has_renewal
+    """,
+    fees=UNREFUNDED_FEES,
+    joined="""
+    SELECT e.order_id, min(e.created_ts) AS fee_ts, min(r.created_ts) AS by_fees
+    FROM fees e LEFT JOIN fees r ON r.order_id = e.order_id AND r.fee_kind = 'RENEWAL'
+        AND r.created_ts < e.created_ts::DATE + INTERVAL 1 MONTH + INTERVAL 15 DAY
+    WHERE e.fee_kind = 'ENROLLMENT' GROUP BY e.order_id
+    """,
+    compared=f"FROM joined JOIN member_orders USING (order_id) JOIN ({ORDER_RENEWALS}) USING (order_id)",
+)
+
 ORDER_PRODUCT_PERIODS = using(
     """
     SELECT order_id, (row_number() OVER in_time)::INT AS period_number, product_code, valid_from,

@@ -22,6 +22,11 @@ def sponsors_near_next_tier(spark: SparkSession, extract: str) -> DataFrame:
     return programme.near_next_tier(Sources.from_folder(spark, extract), CAMPAIGN, NOW)
 
 
+def renewals_to_chase(spark: SparkSession, extract: str) -> DataFrame:
+    """Participants whose renewal a second half is waiting for, with the last day on which they can make it."""
+    return programme.renewals_to_chase(standings(spark, extract), NOW.date())
+
+
 def window_length_sensitivity(spark: SparkSession, extract: str) -> DataFrame:
     """The awards under tier windows of 5, 7, 10 and 14 days."""
     return programme.window_sensitivity(Sources.from_folder(spark, extract), CAMPAIGN, lengths=(5, 7, 10, 14))

@@ -5,6 +5,7 @@ from tierline.queries.bonus_sql import (
     BONUS_AWARDS,
     CYCLES,
     JUDGED_CANDIDATES,
+    ORDER_RENEWALS,
     TIER_CLASSIFICATION,
     awards,
     participants,
@@ -65,6 +66,15 @@ SPONSORS_NEAR_NEXT_TIER = using(
     """,
 )
 
+RENEWALS_TO_CHASE = f"""
+SELECT sponsor_id, left(tier, 5) AS award_tier, candidate_key, order_id, order_ts::DATE + 44 AS last_day,
+       2 - count(renewal_ts) OVER team AS renewals_needed
+FROM ({TIER_CLASSIFICATION}) JOIN ({ORDER_RENEWALS}) USING (order_id) WHERE tier <> 'NO_TIER'
+WINDOW team AS (PARTITION BY sponsor_id, tier)
+QUALIFY count(*) OVER team >= 2 AND renewals_needed > 0
+    AND NOT has_renewal AND good_payments < 2 AND last_day >= DATE '2026-10-01'
+"""
+
 WINDOW_LENGTH_SENSITIVITY = using(
     """
     SELECT window_days, award_tier, half, count(*) FILTER (list_contains(lengths, window_days)) AS awards,

@@ -12,6 +12,7 @@ from tests.extracts import APP, BASIC, ELITE, KIT, PRO, Extract
 
 MISSING = 999
 FIRST_DAY = datetime(2026, 6, 25)
+RUN_TIMES = (datetime(2026, 9, 1), datetime(2026, 9, 24), datetime(2026, 10, 1))
 ORDER_FLAGS = ("turbo", "promo_coupon", "permanent_promo_coupon", "free_commission", "dag_customer", "promo_price")
 ANY_PRODUCT = (PRO, PRO, ELITE, ELITE, BASIC, APP, APP, KIT, 4, 25, 26, 27, 28, MISSING)
 CHARGES = (
@@ -69,7 +70,7 @@ class Awkward(Extract):
         self.campaign("launch_25b ", (4,), promo_type="Bonus ", **july)
         self.campaign("TRIAL", start_ts=datetime(2026, 7, 1), end_ts=datetime(2026, 7, 15), product_settings=None)
         self.campaign("BACKWARDS", start_ts=datetime(2026, 9, 1), end_ts=datetime(2026, 7, 1))
-        for code, kind in (("GIFT", "TOKEN"), ("EVENT", "token "), ("WELCOME", "Coupon"), ("RETURN", "COUPON")):
+        for code, kind in (("GIFT", "token "), ("EVENT", "TOKEN"), ("WELCOME", "Coupon"), ("RETURN", "COUPON")):
             vouchers = self.random.sample([None, "AB12345", "ab12345 ", "zzz", "SAVE99", "save99 ", "Half"], 4)
             self.campaign(code, promo_type=kind, voucher_codes=vouchers)
 
@@ -111,7 +112,7 @@ class Awkward(Extract):
                 free_type=self.mostly(0, None, None, 1),
                 rank_level=self.one_of(3, 3, 1, None),
                 previous_sponsor_id=self.mostly(None, self.any_id("promoters", "sponsor_id"), odds=0.5),
-                moved_ts=self.mostly(None, datetime(2026, 9, 1), datetime(2026, 9, 24), self.near(time, 20, 40)),
+                moved_ts=self.mostly(None, *RUN_TIMES, self.near(time, 20, 40)),
             )
             for _ in range(self.one_of(0, 0, 0, 1, 1, 1, 1, 1, 1, 2, 3))
         ]
@@ -120,7 +121,7 @@ class Awkward(Extract):
         for number in range(self.one_of(0, 1, 1, 1, 1, 1, 2, 2, 4)):
             placed = self.near(time, 0, 1, 30) if number else time
             status = self.spelt(self.mostly("Active", "Cancelled", "Cancelled", "Suspended", "", odds=0.8))
-            ended = self.one_of(None, datetime(2026, 9, 1), datetime(2026, 10, 1), self.near(placed, -1, 10, 40, 60))
+            ended = self.one_of(None, *RUN_TIMES, self.near(placed, -1, 10, 40, 60))
             order = self.order(
                 account,
                 self.near(placed, 0, 0, 0, 0, 0, 0, 0, 25),
@@ -128,6 +129,7 @@ class Awkward(Extract):
                 product_code=self.mostly(PRO, *ANY_PRODUCT, odds=0 if number else 0.85),
                 is_elite=self.mostly(True, False, None, odds=0.5 if number else 0.9),
                 status=status,
+                schedules=self.mostly([self._billing_plan() for _ in range(self.one_of(0, 1, 1, 1, 2, 3))], None),
                 status_ts=None if status == "Active" else ended,
                 coupon_code=self.mostly(None, "save99", "SAVE99 ", "half", "", odds=0.7),
                 **{
@@ -137,6 +139,10 @@ class Awkward(Extract):
             )
             self._payments_and_old_trackings(sponsor, recruits, order)
 
+    def _billing_plan(self) -> dict | None:
+        due = self.one_of(None, self.near(RUN_TIMES[-1], -1, 0, 0, 9))
+        return self.mostly({"next_payment_ts": due, "payment_count": self.one_of(None, 0, 1)}, None)
+
     def _payments_and_old_trackings(self, sponsor: int, recruits: list[int], order: int) -> None:
         payments = []
         for _ in range(self.one_of(0, 1, 1, 2, 2, 3, 6)):
@@ -147,9 +153,10 @@ class Awkward(Extract):
                 status=self.spelt(self.mostly("SUCCESS", "FAILED", "UNSUCCESSFUL", odds=0.8)),
                 reverted=self.mostly(False, None, True, odds=0.75),
             )
-            self[payment]["received_ts"] = self.near(self[payment]["created_ts"], 0, 0, 0, 0, 30)
+            made = self[payment]["created_ts"]
+            self[payment]["received_ts"] = self.mostly(self.near(made, 0, 0, 0, 0, 30), *RUN_TIMES, odds=0.96)
             if self[payment]["reverted"]:
-                self[payment]["reverted_ts"] = self.mostly(self.near(self[payment]["created_ts"], 5, 35), None)
+                self[payment]["reverted_ts"] = self.mostly(self.near(made, 5, 35), None, *RUN_TIMES, odds=0.4)
             if self.random.random() < 0.15:
                 self.redeliver("recurring_payments", payment)
             payments.append(payment)

@@ -5,12 +5,12 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tests.support import configured
 from tierline.functions import times
 from tierline.functions.columns import stable_id
 from tierline.functions.money import AMOUNT, money_in, money_out, total
 from tierline.functions.text import contains, equals, full_name
 from tierline.functions.times import moment
+from tierline.session import configured
 
 # Half an hour into the hour that the test session's zone skips.
 SKIPPED = datetime(2026, 9, 6, 0, 30)

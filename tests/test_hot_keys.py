@@ -8,11 +8,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.extracts import CAMPAIGN, START
-from tests.support import configured, plan_of, rows
+from tests.support import plan_of, rows
 from tierline.operators.joins import skew_join
 from tierline.operators.ordered import SHORT_TIMELINE, Timelines, after, before, number_rows, with_running
 from tierline.operators.renewals import first_two_payments, good_payments
 from tierline.plans.standings import Standings
+from tierline.session import configured
 from tierline.sources.scratch import materialize
 from tierline.sources.tables import Sources
 

@@ -7,13 +7,14 @@ import numpy as np
 import pytest
 
 from tests.extracts import CAMPAIGN, Extract, at
-from tests.support import assert_same_rows, by, configured, rows, run_sql
+from tests.support import assert_same_rows, by, rows, run_sql
 from tierline.analytics import predictions
 from tierline.analytics.abuse import abuse_ranking
 from tierline.analytics.segments import PROFILES, publish_segments
 from tierline.plans.standings import Standings
 from tierline.queries import models
 from tierline.queries.bonus_sql import BONUS_AWARDS, CANDIDATE_ORDERS, CYCLES, ORDER_RENEWALS
+from tierline.session import configured
 from tierline.sources.store import Snapshot
 from tierline.sources.tables import Sources
 

@@ -41,6 +41,9 @@ class Case:
         card_owner = self.extract.promoter(self.sponsor, user_id=member, enroll_ts=on(1, 5))
         self.edit(self.renewal, promoter_id=card_owner, order_id=self.extract.order(self.extract.account(), on(1, 1)))
 
+    def pay_and_reverse(self, time, amount=75):
+        self.post(111, on(3, 1), -amount, reverses_id=self.post(106, time, amount))
+
     def post(self, type_code, time, amount, **values):
         return self.extract.entry(self.sponsor, type_code, time, amount, **values)
 
@@ -61,7 +64,11 @@ CASES = {
     "admin reversal": (lambda c: c.post(40, on(1, 6), -75, description="lnb error", reverses_id=c.first_half), None),
     "second half told by its text": (lambda c: c.post(114, on(3, 1), 75, description="Part 2 of LNB1"), None),
     "second half of another tier": (lambda c: c.post(108, on(2, 10), 75), date(2026, 2, 5)),
-    "paid and reversed": (lambda c: c.post(111, on(3, 1), -75, reverses_id=c.post(106, on(2, 10), 75)), "ALREADY_PAID"),
+    "paid on day 29 and reversed": (lambda c: c.pay_and_reverse(on(2, 3, 23, 59)), date(2026, 2, 5)),
+    "paid on day 30 and reversed": (lambda c: c.pay_and_reverse(on(2, 4)), "ALREADY_PAID"),
+    "paid on day 50 and reversed": (lambda c: c.pay_and_reverse(on(2, 24, 23, 59)), "ALREADY_PAID"),
+    "paid on day 51 and reversed": (lambda c: c.pay_and_reverse(on(2, 25)), date(2026, 2, 5)),
+    "other amount paid and reversed": (lambda c: c.pay_and_reverse(on(2, 10), 74), date(2026, 2, 5)),
     "two first halves": (lambda c: c.post(105, on(1, 6), 75), "DUPLICATE_CLAIM"),
     "sponsor out of standing": (lambda c: c.edit(c.sponsor, agent_status=None), "SPONSOR_INACTIVE"),
     "promotion": (lambda c: c.edit(c.sponsor, enroll_ts=datetime(2025, 6, 1)), date(2026, 2, 5)),

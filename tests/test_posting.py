@@ -131,6 +131,21 @@ def test_the_oldest_job_posts_for_changed_promoters_and_survives_a_restart(sourc
     assert rows(books.table(PROMOTERS)) == Counter(tuple(row.values()) for row in expected.rows["promoters"])
 
 
+def test_the_oldest_job_at_the_edges_of_its_rules(sources_of, location):
+    extract = Extract()
+    extract[105]["mixed_amount"] = 0
+    unpaid_rate, hasty, patient, paid_twice = (extract.sponsor() for _ in range(4))
+    pair(extract, unpaid_rate)
+    waits = {hasty: [120], patient: [120.000001], paid_twice: [600, 900]}
+    for sponsor, seconds_ago in waits.items():
+        pair(extract, sponsor, days=(8, 9, 15, 16))
+        for seconds in seconds_ago:
+            extract.entry(sponsor, 105, RUN - timedelta(seconds=seconds), 80)
+    posted = post_first_halves(sources_of(extract), location, RUN)
+    expected = {(unpaid_rate, "TIER1_EXT"): 1, (patient, "TIER2"): 1, (patient, "TIER3"): 1}
+    assert rows(posted, "promoter_id", "window_name") == expected
+
+
 class CallByCall:
     """The oldest award job for one sponsor at one moment, in plain Python over an extract's rows."""
 

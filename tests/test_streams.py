@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 from tests.extracts import CAMPAIGN, Extract, at, write_rows
 from tests.support import Crash, rows
 from tierline.plans.state import AWARDS, TRACKINGS, TRANSITIONS
+from tierline.session import configured
 from tierline.sources.store import Draft, Snapshot
 from tierline.streaming import bonus, cards, payments
-from tierline.streaming.feeds import publish_batches, read_feed
+from tierline.streaming.feeds import publish_batches, read_feed, replay
 
 
 class Feed:
@@ -151,3 +152,15 @@ def test_a_stream_without_its_checkpoint_refuses_to_guess_what_is_published(spar
     copy = shutil.copytree(location, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
     with pytest.raises(StreamingQueryException, match="checkpoint is gone"):
         publish_batches(feed.stream(), str(copy), lambda draft, batch: None).awaitTermination()
+
+
+def test_a_replay_sizes_its_own_state_and_delivers_every_row_in_several_batches(spark, sources_of, location):
+    extract = Extract()
+    charges = {(extract.charge("Fee", at(day), 10),): 1 for day in range(30)}
+    with configured(spark, {"spark.sql.shuffle.partitions": "500"}):
+        with replay(sources_of(extract), "card_transactions") as feed:
+            query = cards.follow_takings(feed, location)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+        query.awaitTermination()
+    assert [batch.stateOperators[0].numShufflePartitions for batch in query.recentProgress] == [8, 8, 8]
+    assert rows(Snapshot(spark, location).table(cards.LANDED), "transaction_id") == charges

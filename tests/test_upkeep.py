@@ -13,6 +13,7 @@ from tests.support import by, contents, rows
 from tierline.analytics.finance import publish_statements
 from tierline.errors import BadSource
 from tierline.operators.campaigns import NewCampaign, campaign_in_force, find_campaign
+from tierline.operators.static_windows import static_tiers
 from tierline.plans import upgrade
 from tierline.plans.campaigns import campaign_configuration, register_campaigns
 from tierline.plans.ingest import INGESTED_TABLES, ORPHANS, ingest
@@ -138,6 +139,16 @@ def test_a_rebuild_replaces_the_whole_table_unless_it_fails(spark, sources_of, l
     assert rebuild_static_trackings(sources_of(extract), location).count() == 2
 
 
+def test_a_stored_window_includes_its_first_moment(sources_of):
+    extract = Extract()
+    sponsor = extract.sponsor(tier2_start=at(30), tier2_end=at(31), tier3_start=at(40), tier3_end=at(41))
+    expected = {}
+    for tier, day in (("TIER1", 0), ("TIER2", 30), ("TIER3", 40)):
+        extract.recruit_order(sponsor, at(day, microseconds=-1))
+        expected[extract.recruit_order(sponsor, at(day)), tier] = 1
+    assert rows(static_tiers(sources_of(extract)), "order_id", "tier") == expected
+
+
 def test_statements_carry_the_balance_and_lie_in_one_folder_per_month(sources_of, location):
     extract = Extract()
     for day, amount, paid in ((0, 80, True), (1, 30, None), (70, -50, False)):

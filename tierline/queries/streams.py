@@ -17,8 +17,9 @@ from tierline.streaming.feeds import replay
 def stream_bonus_refresh(spark: SparkSession, extract: str) -> DataFrame:
     """The current trackings after orders and payments have arrived in batches."""
     sources, location = Sources.from_folder(spark, extract), scratch_location(spark, "stream")
-    feeds = replay(sources, "member_orders"), replay(sources, "recurring_payments")
-    bonus.follow_orders_and_payments(*feeds, sources, location, CAMPAIGN).awaitTermination()
+    with replay(sources, "member_orders") as orders, replay(sources, "recurring_payments") as paid:
+        query = bonus.follow_orders_and_payments(orders, paid, sources, location, CAMPAIGN)
+    query.awaitTermination()
     current = Snapshot(spark, location).table(TRACKINGS).where("is_current")
     return current.select(*CYCLE, "candidate_key", "order_id", "tier", *BOUNDARIES, *PAYMENT_LINKS)
 
@@ -26,7 +27,9 @@ def stream_bonus_refresh(spark: SparkSession, extract: str) -> DataFrame:
 def stream_order_renewals(spark: SparkSession, extract: str) -> DataFrame:
     """Each paid order's renewal after the payments have arrived in batches."""
     sources, location = Sources.from_folder(spark, extract), scratch_location(spark, "stream")
-    payments.follow_renewals(replay(sources, "recurring_payments"), sources.orders, location).awaitTermination()
+    with replay(sources, "recurring_payments") as feed:
+        query = payments.follow_renewals(feed, sources.orders, location)
+    query.awaitTermination()
     known = Snapshot(spark, location).table(payments.RENEWAL_STATUS).where("is_known")
     return known.select("order_id", "good_payments", *PAYMENT_LINKS, "renewal_payment_id")
 
@@ -34,19 +37,25 @@ def stream_order_renewals(spark: SparkSession, extract: str) -> DataFrame:
 def stream_net_bonuses(spark: SparkSession, extract: str) -> DataFrame:
     """Each user's standing and reversed bonuses after the ledger has arrived in batches."""
     sources, location = Sources.from_folder(spark, extract), scratch_location(spark, "stream")
-    bonus.follow_ledger(replay(sources, "commission_ledger"), sources, location).awaitTermination()
+    with replay(sources, "commission_ledger") as feed:
+        query = bonus.follow_ledger(feed, sources, location)
+    query.awaitTermination()
     return Snapshot(spark, location).table(bonus.NET_BONUSES)
 
 
 def stream_refund_matching(spark: SparkSession, extract: str) -> DataFrame:
     """Card charges with the refunds that cover them, matched as the card feed arrives."""
     sources, location = Sources.from_folder(spark, extract), scratch_location(spark, "stream")
-    cards.follow_refunds(replay(sources, "card_transactions"), location).awaitTermination()
+    with replay(sources, "card_transactions") as feed:
+        query = cards.follow_refunds(feed, location)
+    query.awaitTermination()
     return cards.refund_matches(spark, location)
 
 
 def stream_daily_takings(spark: SparkSession, extract: str) -> DataFrame:
     """Daily totals per gateway after the card feed has arrived in batches."""
     sources, location = Sources.from_folder(spark, extract), scratch_location(spark, "stream")
-    cards.follow_takings(replay(sources, "card_transactions"), location).awaitTermination()
+    with replay(sources, "card_transactions") as feed:
+        query = cards.follow_takings(feed, location)
+    query.awaitTermination()
     return Snapshot(spark, location).table(cards.DAILY_TAKINGS)

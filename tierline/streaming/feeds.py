@@ -5,6 +5,7 @@ watermark, and every result is the same whatever the batches and their order.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tierline.errors import StaleRun
+from tierline.session import configured
 from tierline.sources.schemas import SCHEMAS
 from tierline.sources.scratch import scratch_location, scratch_scope
 from tierline.sources.store import Draft
@@ -33,12 +35,19 @@ def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int
     return reader.parquet(folder)
 
 
-def replay(sources: Sources, table: str, batches: int = 3) -> DataFrame:
-    """Stream a whole source table in several batches, in no particular order, to rebuild a stream's results."""
-    rows, folder = sources.table(table), scratch_location(sources.spark, "replay")
+@contextmanager
+def replay(sources: Sources, table: str, batches: int = 3) -> Iterator[DataFrame]:
+    """Give a whole source table as a stream of several batches, in no particular order, to rebuild results from.
+
+    Spark never merges the partitions of stream state, and saves each one with every batch. So a query
+    that is started in the block gets as many as the table or the cores call for, and keeps them.
+    """
+    spark, rows, folder = sources.spark, sources.table(table), scratch_location(sources.spark, "replay")
     files_per_batch = max(rows.rdd.getNumPartitions(), 1)
     rows.repartition(batches * files_per_batch).write.parquet(folder)
-    return read_feed(sources.spark, table, folder, files_per_batch)
+    partitions = max(files_per_batch, spark.sparkContext.defaultParallelism)
+    with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        yield read_feed(spark, table, folder, files_per_batch)
 
 
 def without_repeats(stream: DataFrame, key: str) -> DataFrame:

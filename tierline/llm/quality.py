@@ -7,8 +7,9 @@ posterior, so one rule that misfires does not cost a good document.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import exp, log
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ MIN_WORDS, MAX_REPEATED_PERCENT, REPEAT_WINDOW = 20, 30, 8
 # With so many rules there are at most 531,441 patterns of votes to collect, whatever the corpus.
 MAX_RULES = 12
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_OTHER_WHITE_SPACE = "\t\n\v\f\r"
 
 
 @dataclass(frozen=True)
@@ -141,10 +142,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     `n_repeat_words` are the words inside any window of eight that the text holds more than once.
     """
     text = F.coalesce("text", F.lit(""))
+    with_spaces = reduce(lambda done, blank: F.replace(done, F.lit(blank), F.lit(" ")), _OTHER_WHITE_SPACE, text)
     split = docs.select(
         "doc_id",
-        F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
+        F.array_remove(F.split(with_spaces, " "), "").alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
     )
     split = split.withColumn("spaced", F.concat_ws(" ", F.lit(""), "words", F.lit("")))
     spaced, n_words = F.col("spaced"), F.size("words")
@@ -174,8 +176,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 def _repeated_words(words: Column) -> Column:
     """Hashes clear the texts in which no window repeats; the others are counted on the words themselves."""
 
-    def bound(value: Column, use) -> Column:
-        return F.transform(F.array(value), use)[0]
+    def doubled(hashes: Column, width: int) -> Column:
+        """From the hashes of all windows of a width, those of twice the width."""
+
+        def combined(one: Column, other: Column) -> Column:
+            return one.bitwiseXOR(F.shiftleft(other, width))
+
+        return _let(hashes, lambda each: F.zip_with(each, F.slice(each, width + 1, F.size(each)), combined))
 
     def window(start: Column) -> Column:
         return F.slice(words, start, REPEAT_WINDOW)
@@ -192,6 +199,12 @@ def _repeated_words(words: Column) -> Column:
 
     n_windows = F.size(words) - REPEAT_WINDOW + 1
     starts = F.sequence(F.lit(1), n_windows)
-    all_differ = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(window(start))))) == n_windows
+    hashes = reduce(doubled, (1, 2, 4), F.transform(words, lambda word: F.xxhash64(word)))
+    all_differ = F.size(F.array_distinct(F.slice(hashes, 1, n_windows))) == n_windows
     ordered = F.sort_array(F.transform(starts, lambda at: record(words=F.concat_ws(" ", window(at)), start=at)))
-    return F.when(n_windows < 2, 0).when(all_differ, 0).otherwise(bound(bound(ordered, repeated_starts), covered))
+    return F.when(n_windows < 2, 0).when(all_differ, 0).otherwise(_let(_let(ordered, repeated_starts), covered))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once for an expression that refers to it many times, such as inside a lambda."""
+    return F.transform(F.array(value), use)[0]

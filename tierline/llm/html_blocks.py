@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -15,7 +14,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\shidden(?:[\s=/]|$)|aria-hidden=["']?true|display:\s*none|visibility:\s*hidden""", re.IGNORECASE)
+_HIDDEN = re.compile(r"""(?i)\shidden(?:[\s=/]|$)|aria-hidden=["']?true|display:\s*none|visibility:\s*hidden""")
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 # HTML elements by how they are laid out, and the open elements that a start tag ends.
@@ -28,67 +28,79 @@ _BLOCKS = HEADINGS | frozenset(
 _NOT_PROSE = frozenset("audio button canvas object select svg template video".split())
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY |= {"tr": {"td", "th", "tr"}}
+# Words in a class, id or role that mark an advert, which is left out even in the middle of a block.
+ADVERT_NAMES = frozenset("ad ads advert advertisement adverts sponsored".split())
 
 
 class Step(NamedTuple):
-    """The last step of a tag path: the path before it, a tag, and the words of its class, id and role."""
+    """The last step of a tag path: the path before it, a tag, and the words of its class, id and role.
+
+    Elements around a top-level heading are told from like siblings by `has_title`.
+    """
 
     parent: int
     tag: str
     names: frozenset[str]
+    has_title: bool
 
 
-@dataclass(frozen=True, slots=True)
-class Block:
-    """A run of text between block tags, the number of its path, and how much of it is link text."""
+class Block(NamedTuple):
+    """A run of text between block tags: the number of its path, the element around its own, and its link text."""
 
     path: int
+    container: int
     text: str
     link_chars: int
 
 
-class _Element(NamedTuple):
+def parse_page(html: str) -> tuple[list[Step], list[Block]]:
+    """The distinct tag paths of a page, each after its parent with the root first, and its blocks in order.
+
+    Inline tags are no part of a path. Tags left open end where browsers would end them, and stray
+    end tags are ignored.
+    """
+    reader, numbers, path_of = _Reader(html), {}, []
+    for element in reader.elements:
+        step = element._replace(parent=path_of[element.parent] if path_of else 0)
+        path_of.append(numbers.setdefault(step, len(numbers)))
+    return list(numbers), [Block(path_of[at], reader.elements[at].parent, *rest) for at, *rest in reader.texts]
+
+
+class _Open(NamedTuple):
     tag: str
-    path: int
+    element: int
     is_link: bool
     is_hidden: bool
 
 
-class Page:
-    """The `blocks` of a page and its distinct tag `paths`, each after its parent. Path 0 is the root.
-
-    Inline tags are no part of a path. Tags left open end where browsers would end them, and stray
-    end tags are ignored.
-    """
+class _Reader:
+    """One pass over a page that lists its block `elements` and the `texts` directly inside them."""
 
     def __init__(self, html: str):
-        self.blocks: list[Block] = []
-        self._numbers = {Step(0, "", frozenset()): 0}
-        self._stack, self._open = [_Element("", 0, False, False)], Counter()
+        self.elements, self.texts = [Step(0, "", frozenset(), True)], []
+        self._stack, self._open = [_Open("", 0, False, False)], Counter()
         self._pieces, self._link_chars = [], 0
         position = 0
         for markup in _MARKUP.finditer(html):
             self._add_text(html[position : markup.start()])
-            position = markup.end()
-            if tag := (markup["tag"] or "").lower():
-                if tag in _BLOCKS:
-                    self._end_block()
-                if markup["end"]:
-                    self._close(tag)
-                elif tag not in _VOID and not markup["attributes"].endswith((" /", '"/', "'/")):
-                    self._start(tag, markup["attributes"])
+            position, tag, attributes = markup.end(), (markup["tag"] or "").lower(), markup["attributes"]
+            if tag in _BLOCKS:
+                self._end_block()
+            if markup["end"]:
+                self._close(tag)
+            elif tag and tag not in _VOID and attributes[-2:] not in ("/", " /", '"/', "'/"):
+                self._start(tag, attributes)
         self._add_text(html[position:])
         self._end_block()
-        self.paths = list(self._numbers)
 
     def _add_text(self, raw: str) -> None:
         if raw and not self._stack[-1].is_hidden:
-            self._pieces.append(unescape(raw))
+            self._pieces.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)))
             self._link_chars += self._stack[-1].is_link * len(self._pieces[-1].strip())
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.blocks.append(Block(self._stack[-1].path, text, min(self._link_chars, len(text))))
+            self.texts.append((self._stack[-1].element, text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -96,13 +108,18 @@ class Page:
             self._close("p")
             while self._stack[-1].tag in _ENDED_BY.get(tag, HEADINGS if tag == "p" else ()):
                 self._close(self._stack[-1].tag)
-        _, path, is_link, is_hidden = self._stack[-1]
+        _, element, is_link, is_hidden = self._stack[-1]
+        names = frozenset(map(str.lower, _NAME_WORD.findall(" ".join(_NAMES.findall(attributes)))))
         if tag in _BLOCKS:
-            words = _NAME_WORD.findall(" ".join(_NAMES.findall(attributes))) if attributes else ()
-            path = self._numbers.setdefault(Step(path, tag, frozenset(map(str.lower, words))), len(self._numbers))
-        is_link = is_link or tag == "a" and "href" in attributes.lower()
-        is_hidden = is_hidden or tag in _NOT_PROSE or bool(attributes and _HIDDEN.search(attributes))
-        self._stack.append(_Element(tag, path, is_link, is_hidden))
+            self.elements.append(Step(element, tag, names, False))
+            element = around = len(self.elements) - 1
+            while tag == "h1" and not self.elements[around].has_title:
+                self.elements[around] = self.elements[around]._replace(has_title=True)
+                around = self.elements[around].parent
+        else:
+            is_link = is_link or tag == "a" and "href" in attributes.lower()
+            is_hidden = is_hidden or tag in _NOT_PROSE or bool(names & ADVERT_NAMES)
+        self._stack.append(_Open(tag, element, is_link, is_hidden or bool(_HIDDEN.search(attributes))))
         self._open[tag] += 1
 
     def _close(self, tag: str) -> None:

@@ -4,25 +4,25 @@ The paragraphs of an article share a path of tags from the root, and are long an
 and the like have other paths and little of either. Each page is judged on its own, with no shuffle.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tierline.llm.batches import per_text
-from tierline.llm.html_blocks import HEADINGS, Page, Step
+from tierline.llm.html_blocks import ADVERT_NAMES, HEADINGS, Block, Step, parse_page
 
 # Tags, and words in a class, id or role, by which pages mark what surrounds an article.
 _SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_SURROUNDING_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright disclaimer foot footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share side sidebar social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+_SURROUNDING_NAMES = ADVERT_NAMES | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "disclaimer foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup "
+    "promo related replies reply share side sidebar social subscribe toolbar topbar widget".split()
 )
 _PUNCTUATION = ".,;:!?。，"
-_OUTSIDE_ARTICLE = 0.05
+# Outside the place that a page marks as its article, the weight of a run of paragraphs and of anything else.
+_RUN_OUTSIDE, _OTHER_OUTSIDE = 0.4, 0.05
 
 
 @dataclass(frozen=True)
@@ -49,19 +49,19 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
 
 
 def main_text(html: str, settings: Extraction = Extraction()) -> str:
-    """The content of one page."""
-    page = Page(html)
-    lengths, fused = _path_ratios(page)
-    weights = _markup_weights(page.paths, lengths)
-    scores = _smoothed(page.paths, [ratio * weight for ratio, weight in zip(fused, weights)], settings.decay)
-    bar = settings.threshold * max(scores)
-    content, precedes_content = [], False
-    for block in reversed(page.blocks):
-        if score := scores[block.path]:
-            precedes_content = score >= bar or precedes_content and page.paths[block.path].tag in HEADINGS
-            if precedes_content:
-                content.append(block.text)
-                precedes_content = page.paths[block.path].tag != "h1"
+    """The content of one page, with the headings that lead straight into it."""
+    paths, blocks = parse_page(html)
+    totals = [_PathTotals() for _ in paths]
+    for block in blocks:
+        totals[block.path].add(block, is_title=paths[block.path].tag == "h1")
+    fused = [each.fused_ratio() * weight for each, weight in zip(totals, _markup_weights(paths, totals))]
+    scores = _smoothed(paths, fused, settings.decay)
+    bar, content, leads_in = settings.threshold * max(scores), [], False
+    for block in reversed(blocks):
+        score, tag = scores[block.path], paths[block.path].tag
+        if score and (leads_in := score >= bar or leads_in and tag in HEADINGS):
+            content.append(block.text)
+            leads_in = tag != "h1"
     return "\n".join(reversed(content))
 
 
@@ -69,63 +69,80 @@ def _main_texts(pages: list[str], settings: Extraction) -> pa.Array:
     return pa.array([main_text(html, settings) for html in pages], pa.string())
 
 
-def _path_ratios(page: Page) -> tuple[list[int], list[float]]:
-    """Each path's length of text outside links, and the geometric mean of four ratios.
-
-    Those are its length and its punctuation, each in total and per block. A path of mostly links scores 0.
-    """
-    blocks, lengths, links, marks = ([0] * len(page.paths) for _ in range(4))
-    for block in page.blocks:
-        link_chars = 0 if page.paths[block.path].tag == "h1" else block.link_chars
-        blocks[block.path] += 1
-        lengths[block.path] += len(block.text) - link_chars
-        links[block.path] += link_chars
-        marks[block.path] += sum(map(block.text.count, _PUNCTUATION))
-    fused = [
-        (length * (mark + 1) / count) ** 0.5 if 2 * length > link else 0.0
-        for count, length, link, mark in zip(blocks, lengths, links, marks)
+@dataclass
+class _PathTotals:
+    blocks: int = 0
+    chars: int = 0
+    link_chars: int = 0
+    punctuation: int = 0
+    containers: set[int] = field(default_factory=set)
+
+    def add(self, block: Block, is_title: bool) -> None:
+        link_chars = 0 if is_title else block.link_chars
+        self.blocks += 1
+        self.chars += len(block.text) - link_chars
+        self.link_chars += link_chars
+        self.punctuation += sum(map(block.text.count, _PUNCTUATION))
+        self.containers.add(block.container)
+
+    def fused_ratio(self) -> float:
+        """The geometric mean of unlinked text and of punctuation, each per block and per container.
+
+        A list of teasers or comments is long too, but spread over many containers. Lists of links score 0.
+        """
+        if 2 * self.chars <= self.link_chars:
+            return 0.0
+        return (self.chars * (self.punctuation + 1) / (self.blocks * len(self.containers))) ** 0.5
+
+    def weight_outside(self) -> float:
+        return _RUN_OUTSIDE if self.blocks >= 3 * len(self.containers) else _OTHER_OUTSIDE
+
+
+def _markup_weights(paths: list[Step], totals: list[_PathTotals]) -> list[float]:
+    """What a path's own steps say: 0 if it is marked as surroundings, and little if it lies outside the article."""
+    prose = [each.chars * (step.tag not in HEADINGS) for step, each in zip(paths, totals)]
+    surroundings = _surroundings(paths, _subtree_sums(paths, prose))
+    remaining = [0 if path in surroundings else chars for path, chars in enumerate(prose)]
+    article = _article(paths, _subtree_sums(paths, remaining))
+    return [
+        0.0 if path in surroundings else 1.0 if path in article else each.weight_outside()
+        for path, each in enumerate(totals)
     ]
-    return lengths, fused
 
 
-def _markup_weights(paths: list[Step], lengths: list[int]) -> list[float]:
-    """What a path's own steps say: 0 if it is marked as surroundings, and little if it lies outside a marked article.
+def _surroundings(paths: list[Step], prose_inside: list[int]) -> set[int]:
+    """The marked paths. Of an article's own header the title stays.
 
     A mark on an element that holds the page's title and most of its prose names a layout, and is ignored.
     """
-    prose = _subtree_sums(paths, [length * (step.tag not in HEADINGS) for step, length in zip(paths, lengths)])
-    titles = _subtree_sums(paths, [step.tag in ("h1", "main") for step in paths])
-    surrounds, in_article = [False] * len(paths), [False] * len(paths)
-    for path, (parent, tag, names) in enumerate(paths):
+    in_article = _subtrees(paths, {path for path, step in enumerate(paths) if step.tag in ("article", "main")})
+    marked, own_headers = set(), set()
+    for path, (parent, tag, names, has_title) in enumerate(paths):
         marks = names & _SURROUNDING_NAMES | {tag} & _SURROUNDING_TAGS
-        is_layout = tag in ("html", "body") or titles[path] and 2 * prose[path] > prose[0] and "header" not in marks
-        holds_headline = marks == {"header"} and in_article[parent] and titles[path]
-        in_header = "header" in {paths[parent].tag, *paths[parent].names} and in_article[parent] and not titles[path]
-        surrounds[path] = surrounds[parent] or in_header or bool(marks and not is_layout and not holds_headline)
-        in_article[path] = in_article[parent] or tag in ("article", "main")
-
-    def prose_of(path: int) -> int:
-        return 0 if surrounds[path] or paths[path].tag in HEADINGS else lengths[path]
-
-    prose = _subtree_sums(paths, [prose_of(path) for path in range(len(paths))])
-    articles = {path for path, step in enumerate(paths) if step.tag == "article" and prose[path]}
-    titled = {step.parent for path, step in enumerate(paths) if step.tag == "h1" and not surrounds[path]}
-    mains = {path for path, step in enumerate(paths) if step.tag == "main" and prose[path]}
-    regions = {path for path in articles if titles[path]} or {path for path in titled if 10 * prose[path] > prose[0]}
-    inside = regions or articles or mains or {0}
-    for path, step in enumerate(paths):
-        if step.parent in inside:
-            inside.add(path)
-    return [0.0 if surrounds[path] else 1.0 if path in inside else _OUTSIDE_ARTICLE for path in range(len(paths))]
+        is_layout = has_title and 2 * prose_inside[path] > prose_inside[0] and "header" not in marks
+        if marks == {"header"} and has_title and path in in_article:
+            own_headers.add(path)
+        elif marks and not is_layout and tag not in ("html", "body") or parent in own_headers and not has_title:
+            marked.add(path)
+    return _subtrees(paths, marked)
+
+
+def _article(paths: list[Step], prose_inside: list[int]) -> set[int]:
+    """The paths in the clearest of the places with prose that a page marks as its article; all if it marks none."""
+    articles = {path for path, step in enumerate(paths) if step.tag == "article" and prose_inside[path]}
+    mains = {path for path, step in enumerate(paths) if step.tag == "main" and prose_inside[path]}
+    titled = {step.parent for step in paths if step.tag == "h1" and 20 * prose_inside[step.parent] > prose_inside[0]}
+    return _subtrees(paths, {path for path in articles if paths[path].has_title} or titled or articles or mains or {0})
 
 
 def _smoothed(paths: list[Step], scores: list[float], decay: float) -> list[float]:
-    """A container lends the best score among its own text and its children; an article, among all inside it."""
+    """A container lends the best score among its own text and its paragraphs; an article, among all inside it."""
     lent, best_inside = list(scores), list(scores)
     for path in range(len(paths) - 1, 0, -1):
         parent = paths[path].parent
         best_inside[parent] = max(best_inside[parent], best_inside[path])
-        is_transparent = paths[parent].tag == "article" or paths[path].tag in ("section", "blockquote", "ol", "ul")
+        is_part = paths[path].tag in ("section", "blockquote", "ol", "ul") and not paths[path].has_title
+        is_transparent = is_part or paths[parent].tag == "article"
         is_paragraph = paths[path].tag not in ("article", "div", "main", "td")
         lent[parent] = max(lent[parent], best_inside[path] if is_transparent else scores[path] * is_paragraph)
     for path, step in enumerate(paths):
@@ -133,6 +150,14 @@ def _smoothed(paths: list[Step], scores: list[float], decay: float) -> list[floa
     return [smoothed if score else 0.0 for score, smoothed in zip(scores, lent)]
 
 
+def _subtrees(paths: list[Step], tops: set[int]) -> set[int]:
+    inside = set(tops)
+    for path, step in enumerate(paths):
+        if step.parent in inside:
+            inside.add(path)
+    return inside
+
+
 def _subtree_sums(paths: list[Step], values: list[int]) -> list[int]:
     sums = list(values)
     for path in range(len(paths) - 1, 0, -1):

@@ -1,11 +1,12 @@
 """Reading results and comparing them."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators.joins import constant_rows
@@ -61,6 +62,20 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Collect the plan of every table that is written in a block; most of a job's work is in those."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield plans
+
+
 class Crash(Exception):
     """Stands for a job being stopped from outside."""
 

@@ -1,12 +1,14 @@
 """Attribution on hand-worked cases, each with a member of its own."""
 
+import re
+
 import pytest
 
 from tests.awkward import ANY_PRODUCT, FIRST_DAY, Awkward
 from tests.extracts import APP, BASIC, ELITE, KIT, PRO, Extract, at
-from tests.support import assert_same_rows, by, run_sql
-from tierline.operators.ordered import SHORT_TIMELINE
-from tierline.plans.attribution import ATTRIBUTED, publish_attribution
+from tests.support import assert_same_rows, by, ids, plan_of, rows, run_sql
+from tierline.operators.attribution import attribute
+from tierline.plans.attribution import ATTRIBUTED, attributed_transactions, publish_attribution
 from tierline.queries.attribution import link_enrollment_charges
 from tierline.queries.attribution_sql import LINKED_ENROLLMENT_CHARGES
 from tierline.sources.store import Snapshot
@@ -154,7 +156,23 @@ def test_one_customer_and_one_order_may_hold_a_third_of_everything(spark, tmp_pa
         row["customer_id"] = member.account
     for row in extract.rows["card_transactions"][::3]:
         row.update(order_id=extract.one_of(order, None), promoter_id=member.promoter)
-    for _ in range(3 * SHORT_TIMELINE):
+    for _ in range(192):
         extract.change(order, extract.near(FIRST_DAY, *range(100)), *extract.random.sample(ANY_PRODUCT, 2))
     folder = extract.write(tmp_path)
     assert_same_rows(link_enrollment_charges(spark, folder).collect(), run_sql(folder, LINKED_ENROLLMENT_CHARGES)[1])
+
+
+def test_attributing_some_users_still_lets_another_members_order_take_precedence(spark, sources_of):
+    extract = Extract()
+    wanted, other = Member(extract), Member(extract)
+    named = {"own": wanted.order(PRO), "unknown": 1, "none": None, "foreign": other.order(PRO)}
+    for name, order in named.items():
+        extract.charge(name, at(1), 5, order_id=order, promoter_id=wanted.promoter)
+    found = attribute(sources_of(extract), users=ids(spark, "user_id", extract[wanted.promoter]["user_id"]))
+    assert rows(found, "type_name") == {("own",): 1, ("unknown",): 1, ("none",): 1}
+
+
+def test_lookups_and_sign_ups_share_one_shuffle_of_a_single_scan_of_the_transactions(sources_of):
+    plan = plan_of(attributed_transactions(sources_of(Extract())))
+    assert len(re.findall(r"FileScan parquet \[transaction_id", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\w+, day", plan)) == 1

@@ -1,5 +1,6 @@
 """The building blocks that stand in for windows and joins on hot keys give the answers of the plain ones."""
 
+import re
 from datetime import timedelta
 from random import Random
 
@@ -8,9 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.extracts import CAMPAIGN, START
-from tests.support import plan_of, rows
+from tests.support import crash, plan_of, rows
 from tierline.operators.joins import skew_join
-from tierline.operators.ordered import SHORT_TIMELINE, Timelines, after, before, number_rows, with_running
+from tierline.operators.ordered import Timelines, after, before, number_rows, with_running
 from tierline.operators.renewals import first_two_payments, good_payments
 from tierline.plans.standings import Standings
 from tierline.session import configured
@@ -67,12 +68,12 @@ def test_sliced_numbering_equals_row_number(lopsided, keys):
     assert rows(actual, "id", "number", "size") == rows(expected)
 
 
-@pytest.mark.parametrize("longest", [SHORT_TIMELINE, SHORT_TIMELINE + 1, 20 * SHORT_TIMELINE])
+@pytest.mark.parametrize("longest", [64, 65, 1280])
 def test_as_of_lookups_equal_a_search_through_all_events(spark, longest):
     random = Random(longest)
 
     def some_time():
-        return START + timedelta(minutes=10 * random.randrange(200))
+        return START + timedelta(minutes=30 * random.randrange(200))
 
     events = [
         (key, some_time(), random.choice([None, random.randrange(10**6)]))
@@ -95,7 +96,25 @@ def test_as_of_lookups_equal_a_search_through_all_events(spark, longest):
     answered = timelines.look_up(spark.createDataFrame(probes, "number long, key long, ts timestamp_ntz"))
     expected = [(*probe, search(*probe[1:], max, False), search(*probe[1:], min, True)) for probe in probes]
     assert rows(answered) == dict.fromkeys(expected, 1)
-    assert max(len(row[-1]) for row in timelines.per_key().collect()) <= SHORT_TIMELINE
+    assert max(len(row[-1]) for row in timelines.per_key().collect()) <= len({ts.date() for _, ts, _ in events})
+
+
+def test_as_of_lookups_have_one_plan_and_run_no_job_however_long_a_timeline_is(spark, monkeypatch):
+    def plan(keys):
+        time = F.timestamp_seconds("id").cast("timestamp_ntz").alias("ts")
+        events = materialize(spark.range(3000).select((F.col("id") % keys).alias("key"), time, "id"))
+        with monkeypatch.context() as patch:
+            for action in ("isEmpty", "count", "collect", "write"):
+                patch.setattr(type(events), action, property(crash))
+            answered = Timelines(events, "key", ["ts"], best=before(F.max, "id")).look_up(events.drop("id"))
+        return re.findall(r"[+:]- (\w+)", plan_of(answered))
+
+    assert plan(keys=1) == plan(keys=3000)
+
+
+def test_a_join_matches_equal_amounts_of_different_decimal_types(spark):
+    wide, narrow = (spark.sql(f"SELECT 19.97::{kind} AS amount") for kind in ("decimal(19,4)", "decimal(10,2)"))
+    assert skew_join(wide, narrow, "amount").count() == skew_join(narrow, wide, "amount").count() == 1
 
 
 def test_sponsors_and_orders_are_cut_to_their_first_rows_before_the_shuffle(spark, sample_extracts):

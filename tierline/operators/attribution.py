@@ -71,15 +71,11 @@ STEPS = (link_enrollments, link_by_type, link_by_history)
 
 
 def attribute(
-    sources: Sources,
-    steps: Sequence[Callable[[DataFrame], DataFrame]] = STEPS,
-    users: DataFrame | None = None,
-    history: OrderHistory | None = None,
+    sources: Sources, steps: Sequence[Callable[[DataFrame], DataFrame]] = STEPS, users: DataFrame | None = None
 ) -> DataFrame:
     """Member transactions, of all users or of some, with `order_id` and `service`; either may stay null.
 
-    To see which rule decided a transaction, pass only the first few `STEPS`. The sources' `history`
-    can be passed if it has been prepared already.
+    To see which rule decided a transaction, pass only the first few `STEPS`.
     """
     namesakes = sources.products.groupBy(folded("name").alias("plain_name")).agg(
         F.min_by("name", "product_code").alias("namesake")
@@ -90,7 +86,7 @@ def attribute(
         "apart": F.when(is_sign_up, 0).otherwise(F.col("transaction_id")),
         "plain_name": _type_without_mark(),
     }
-    rows = (history or OrderHistory(sources)).matches(sources, users).withColumn("folded_type", folded("type_name"))
+    rows = OrderHistory(sources, users).matches().withColumn("folded_type", folded("type_name"))
     rows = skew_join(rows.withColumns(working_columns), namesakes, "plain_name", "left").drop("plain_name")
     for step in steps:
         rows = step(rows)
@@ -133,7 +129,7 @@ def with_order_flags(attributed: DataFrame, sources: Sources) -> DataFrame:
         .withColumn("service", service_name(by_type, "is_elite"))
         .withColumn("free_commission", F.coalesce(free_by_coupon, "free_by_price", "free_commission"))
         .select(*attributed.columns, *ORDER_FLAGS, "coupon_code")
-        .drop("folded_type", "second", "apart")
+        .drop("folded_type", "day", "second", "apart")
     )
 
 
@@ -163,9 +159,9 @@ def _copy_from_enrollment(rows: DataFrame, takes: Column, gives: Column, same: s
     """Copy columns to the rows that take from the lowest transaction that gives and agrees in `same`.
 
     A group is one user's enrolments and terms acceptances within one clock second; `apart` keeps every
-    other transaction on its own. Both rules that copy share this partitioning, and so one shuffle.
+    other transaction on its own. The rows already lie together by user and day, so this needs no shuffle.
     """
-    sign_up = Window.partitionBy("user_id", "second", "apart").orderBy(same)
+    sign_up = Window.partitionBy("user_id", "day", "second", "apart").orderBy(same)
     peers = sign_up.rangeBetween(Window.currentRow, Window.currentRow)
     donor = F.min(F.when(gives, F.struct("transaction_id", *copied))).over(peers)
     receives = takes & F.isnotnull("donor")

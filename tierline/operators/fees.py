@@ -8,7 +8,6 @@ from tierline.functions.text import contains, equals, folded
 from tierline.functions.times import DAY, period_of, plus_days, plus_months
 from tierline.operators.attribution import attribute
 from tierline.operators.joins import skew_join
-from tierline.operators.order_matches import OrderHistory
 from tierline.rules import ELITE_ENROLLMENT_TYPE, ELITE_RENEWAL_TYPE, ENROLLMENT_TYPE, PAYOUT_RULES, PayoutRules
 from tierline.sources.scratch import materialize
 from tierline.sources.tables import Sources
@@ -35,17 +34,11 @@ def fee_kind(rules: PayoutRules = PAYOUT_RULES) -> Column:
     )
 
 
-def net_fees(
-    sources: Sources,
-    rules: PayoutRules = PAYOUT_RULES,
-    users: DataFrame | None = None,
-    history: OrderHistory | None = None,
-) -> DataFrame:
+def net_fees(sources: Sources, rules: PayoutRules = PAYOUT_RULES, users: DataFrame | None = None) -> DataFrame:
     """Members' fees with their attributed order, without those refunded in full within a month.
 
     Only fees, refunds and the enrolments from which they may inherit an order are attributed. Long
-    descriptions are replaced by a digest, `wording`, before the first shuffle. For `users` and
-    `history`, see `attribute`.
+    descriptions are replaced by a digest, `wording`, before the first shuffle. For `users`, see `attribute`.
     """
     wording = F.sha2(F.to_json(F.array(folded("type_name"), folded("description"))), 256)
     is_fee, is_refund = F.isnotnull("fee_kind"), F.col("amount") < rules.refund_below
@@ -55,7 +48,7 @@ def net_fees(
         .withColumn("wording", F.when(F.col("fee_kind") == ENROLLMENT, wording))
     )
     attributed = materialize(
-        attribute(sources.replacing(card_transactions=relevant), users=users, history=history)
+        attribute(sources.replacing(card_transactions=relevant), users=users)
         .where(is_fee | is_refund)
         .select("transaction_id", "user_id", "order_id", "fee_kind", "created_ts", "amount", "wording")
     )

@@ -6,7 +6,7 @@ from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, NumericType
 
 
 def skew_join(
@@ -27,10 +27,14 @@ def skew_join(
     first = next(iter(theirs))
     mask = crc32(" ".join([how, *left.columns, *right.columns]).encode())
     equalities = [f"`{key}` = `{other}`" for key, other in theirs.items()]
-    if isinstance(left.schema[first].dataType, IntegralType):
+    types = [side.schema[first].dataType for side in (left, right)]
+    if all(isinstance(each, IntegralType) for each in types):
         equalities[0] = f"(`{first}` ^ {mask}) = (`{theirs[first]}` ^ {mask})"
-    else:
+    elif types[0].simpleString() == types[1].simpleString():
         equalities.append(f"(xxhash64(`{first}`) ^ {mask}) = (xxhash64(`{theirs[first]}`) ^ {mask})")
+    elif all(isinstance(each, NumericType) for each in types):
+        # Equal numbers hash alike only in a common type.
+        equalities.append(f"(xxhash64(`{first}`::double) ^ {mask}) = (xxhash64(`{theirs[first]}`::double) ^ {mask})")
     same_key = F.expr(" AND ".join(equalities))
     joined = left.join(right.withColumnsRenamed(theirs), same_key if where is None else same_key & where, how)
     return joined.drop(*theirs.values())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.columns import record
 from tierline.functions.text import equals
-from tierline.operators.joins import skew_join, union_all
+from tierline.operators.joins import restrict, skew_join, union_all
 from tierline.operators.ordered import first_rows
 from tierline.rules import TENANT
 from tierline.sources.tables import Sources
@@ -19,47 +19,28 @@ def member_accounts(sources: Sources) -> DataFrame:
     return skew_join(sources.accounts, members, "user_id", "left_semi")
 
 
-def member_transactions(
-    sources: Sources, order_columns: Sequence[str] = (), users: DataFrame | None = None
-) -> DataFrame:
+def member_transactions(sources: Sources) -> DataFrame:
     """Each successful transaction that reaches a member, once, with that member's user, account and promoter.
 
     A transaction reaches a member through the order of its subscription or, failing that, through the
-    promoter who owns its billing record; `link_path` says which. In the second case `order_id` is
-    null, as are the `order_columns` brought along from the order. Both ways are tried in one join, and
-    the step that prefers the first also drops redelivered rows.
-
-    With `users`, only transactions that reach one of these `user_id` values are kept. They are picked
-    last, because someone else's order still takes precedence over a wanted user's billing record.
+    promoter who owns its billing record; `link_path` says which. In the second case `order_id` is null.
     """
-    ways = F.array(
-        record(link_id="order_id", by_billing=F.lit(False)), record(link_id="promoter_id", by_billing=F.lit(True))
-    )
-    settled = sources.transactions.where("success")
-    attempts = settled.select("*", F.inline(ways)).drop("order_id", "promoter_id", "success")
-    reached = skew_join(attempts, _routes(sources, order_columns, users), ["link_id", "by_billing"])
-    return (
-        first_rows(reached, ["transaction_id"], ["by_billing"], 1)
-        .where("is_wanted")
-        .withColumn("link_path", F.when(F.col("by_billing"), "BILLING").otherwise("SUBSCRIPTION"))
-        .withColumn("order_id", F.when(~F.col("by_billing"), F.col("link_id")))
-        .drop("link_id", "by_billing", "is_wanted")
-    )
+    return once_each(reaching(sources.transactions, member_routes(sources)))
+
 
+def member_routes(sources: Sources, order_columns: Sequence[str] = (), users: DataFrame | None = None) -> DataFrame:
+    """The member behind each order and each promoter, or only behind those of some `user_id` values.
 
-def _routes(sources: Sources, order_columns: Sequence[str], users: DataFrame | None) -> DataFrame:
-    """The member behind each order and each promoter. Of a user's several positions or accounts, the lowest."""
-    accounts = member_accounts(sources).select("customer_id", "user_id")
-    if users is None:
-        accounts = accounts.withColumn("is_wanted", F.lit(True))
-    else:
-        wanted = users.select("user_id", F.lit(True).alias("is_wanted")).distinct()
-        accounts = skew_join(accounts, wanted, "user_id", "left")
-    positions = sources.promoters.select("promoter_id", "user_id", F.col("enroll_ts").alias("promoter_since"))
+    Of a user's several positions or accounts, the lowest is taken.
+    """
+    accounts = restrict(member_accounts(sources), users, "user_id").select("customer_id", "user_id")
+    positions = restrict(sources.promoters, users, "user_id").select(
+        "promoter_id", "user_id", F.col("enroll_ts").alias("promoter_since")
+    )
     first_positions = positions.groupBy("user_id").agg(
         F.min("promoter_id").alias("promoter_id"), F.min_by("promoter_since", "promoter_id").alias("promoter_since")
     )
-    first_accounts = accounts.groupBy("user_id", "is_wanted").agg(F.min("customer_id").alias("customer_id"))
+    first_accounts = accounts.groupBy("user_id").agg(F.min("customer_id").alias("customer_id"))
     orders = sources.orders.select(
         F.col("order_id").alias("link_id"), F.lit(False).alias("by_billing"), "customer_id", *order_columns
     )
@@ -70,3 +51,29 @@ def _routes(sources: Sources, order_columns: Sequence[str], users: DataFrame | N
             skew_join(owners, first_accounts, "user_id"),
         ]
     )
+
+
+def reaching(transactions: DataFrame, routes: DataFrame) -> DataFrame:
+    """The successful transactions with each of the `member_routes` that they take. One join tries both ways."""
+    ways = F.array(
+        record(link_id="order_id", by_billing=F.lit(False)), record(link_id="promoter_id", by_billing=F.lit(True))
+    )
+    attempts = transactions.where("success").select("*", F.inline(ways)).drop("promoter_id", "success")
+    return skew_join(attempts, routes, ["link_id", "by_billing"])
+
+
+def unclaimed(reached: DataFrame, sources: Sources) -> DataFrame:
+    """For routes of only some users: drop a billing route if the transaction names any member's order."""
+    orders = skew_join(sources.orders, member_accounts(sources).select("customer_id"), "customer_id", "left_semi")
+    contested = reached.withColumn("claim", F.when(F.col("by_billing"), F.col("order_id")))
+    return skew_join(contested, orders.select(F.col("order_id").alias("claim")), "claim", "left_anti").drop("claim")
+
+
+def once_each(reached: DataFrame) -> DataFrame:
+    """Prefer a transaction's route through its order. The same step drops redelivered rows."""
+    return (
+        first_rows(reached, ["transaction_id"], ["by_billing"], 1)
+        .withColumn("link_path", F.when(F.col("by_billing"), "BILLING").otherwise("SUBSCRIPTION"))
+        .withColumn("order_id", F.when(~F.col("by_billing"), F.col("order_id")))
+        .drop("link_id", "by_billing")
+    )

@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 
 from tierline.functions.columns import ColumnOrName, column, record
 from tierline.functions.text import contains, equals, folded
-from tierline.operators.joins import skew_join, union_all
-from tierline.operators.members import member_transactions
-from tierline.operators.ordered import Timelines, after, before
+from tierline.operators import members
+from tierline.operators.joins import restrict, skew_join, union_all
+from tierline.operators.ordered import Timelines, after, before, with_own_day
 from tierline.operators.products import is_membership, is_subscription, named_orders, service_name
 from tierline.rules import APP_FAMILY, ELITE, PRO
-from tierline.session import in_parallel
 from tierline.sources.scratch import materialize
 from tierline.sources.tables import Sources
 
 # An order or a change may be recorded this long after the charge that caused it, and is then still "in time".
 RECORDING_DELAY = "INTERVAL 500 MILLISECONDS"
 
+_OWNED_ORDER = ("user_id", "customer_id", "order_id", "created_ts")
+
 
 def match(order_id: ColumnOrName, service: ColumnOrName) -> Column:
     """An order with a service, or null if there is no order."""
@@ -29,23 +30,18 @@ def match(order_id: ColumnOrName, service: ColumnOrName) -> Column:
 
 
 class OrderHistory:
-    """All orders and their product changes, prepared for lookups by order and by customer."""
-
-    def __init__(self, sources: Sources):
-        orders = named_orders(sources.orders, sources.products)
-        changes = materialize(_change_events(orders, sources))
-        self._by_order, self._by_customer = in_parallel(
-            sources.spark,
-            [
-                lambda: Timelines(changes, "order_id", ["created_ts"], last_switch=before(F.max, "switch")),
-                lambda: _customer_timelines(union_all([changes, _order_events(orders, changes)])),
-            ],
-        )
-        per_order = self._by_order.per_key(F.count("*").alias("changes"), F.max("change").alias("own_change"))
-        self._orders = orders.join(per_order, "order_id", "left")
-        self._order_facts = ["label", *(name for name in per_order.columns if name != "order_id")]
-
-    def matches(self, sources: Sources, users: DataFrame | None = None) -> DataFrame:
+    """The orders and product changes of all members, or of some `user_id` values, prepared for lookups."""
+
+    def __init__(self, sources: Sources, users: DataFrame | None = None):
+        self._sources, self._users = sources, users
+        accounts = restrict(members.member_accounts(sources), users, "user_id").select("customer_id", "user_id")
+        orders = skew_join(named_orders(sources.orders, sources.products), accounts, "customer_id")
+        self._orders = materialize(orders.select(*_OWNED_ORDER, "order_ts", "product_name", "label", "is_elite"))
+        changes = materialize(_change_events(self._orders, sources))
+        self._by_order = Timelines(changes, "order_id", ["created_ts"], last_switch=before(F.max, "switch"))
+        self._by_customer = _customer_timelines(union_all([changes, _order_events(self._orders, changes)]))
+
+    def matches(self) -> DataFrame:
         """Member transactions with the `service` that their own order had at that moment, and these matches:
 
         newest_membership  the membership changed last in time, else the highest unchanged one in time
@@ -57,24 +53,33 @@ class OrderHistory:
         latest_order       the subscription ordered last, preferring those in time
         main_order         the subscription with the greatest name
 
-        `first_order_id` is the customer's lowest order of any product.
+        `first_order_id` is the customer's lowest order of any product. The rows come partitioned by
+        `user_id` and `day`, after three shuffles: by route, by transaction, and that one.
         """
-        members = member_transactions(sources.replacing(member_orders=self._orders), self._order_facts, users)
-        plain_columns = [name for name in members.columns if name not in self._order_facts]
-        charged = self._by_order.answer(members).select(
-            *plain_columns,
-            F.when(F.isnull("changes"), F.col("label")).otherwise(F.col("last_switch.service")).alias("service"),
-            (F.col("created_ts") + F.expr(RECORDING_DELAY)).alias("known_by"),
-            "own_change",
-        )
-        return self._by_customer.look_up(charged, *_customer_facts()).select(
-            *plain_columns, "service", "newest_membership", "app_order", "only_membership", "first_order_id",
-            match(F.greatest("premium_before", "premium_after"), F.lit(ELITE)).alias("elite_order"),
-            _at_the_time(F.col("membership_change")).alias("membership_change"),
-            _at_the_time(F.coalesce("own_change", "any_change")).alias("latest_change"),
-            F.coalesce("latest_in_time", "latest_ever")["match"].alias("latest_order"),
-            "main_order",
+        reached = members.reaching(self._sources.transactions, self._routes())
+        estimated = self._by_customer.with_other_days(self._by_order.with_other_days(reached)).withColumns(
+            {
+                "membership_change": _at_the_time(F.col("membership_change")),
+                "latest_change": _at_the_time(F.coalesce("own_change", "any_change")),
+            }
         )
+        if self._users is not None:
+            estimated = members.unclaimed(estimated, self._sources)
+        charges = members.once_each(estimated.drop("own_change", "any_change"))
+        settled = {
+            "service": F.when(F.isnull("changes"), F.col("label")).otherwise(F.col("last_switch.service")),
+            "elite_order": match(F.greatest("premium_before", "premium_after"), F.lit(ELITE)),
+            "latest_order": F.coalesce("latest_in_time", "latest_ever")["match"],
+        }
+        used = ("changes", "label", "last_switch", "premium_before", "premium_after", "latest_in_time", "latest_ever")
+        return with_own_day(charges, [self._by_order, self._by_customer], "user_id").withColumns(settled).drop(*used)
+
+    def _routes(self) -> DataFrame:
+        """The routes to members with all that is known of their order and account, so that one join brings it."""
+        per_order = self._by_order.per_key(F.count("*").alias("changes"), F.max("change").alias("own_change"))
+        known = self._sources.replacing(member_orders=self._orders.join(per_order, "order_id", "left"))
+        routes = members.member_routes(known, ["label", *per_order.drop("order_id").columns], self._users)
+        return skew_join(routes, self._by_customer.per_key(*_customer_facts()), "customer_id", "left")
 
 
 def _order_events(orders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -83,7 +88,7 @@ def _order_events(orders: DataFrame, changes: DataFrame) -> DataFrame:
     is_plain_membership = F.isnull("was_changed") & is_membership("product_name")
     labelled = record(order_id="order_id", service="label")
     return orders.join(changed, "order_id", "left").select(
-        "customer_id", "order_id", "created_ts",
+        *_OWNED_ORDER,
         F.when(is_plain_membership, _membership(F.lit(None), "order_id", "product_name")).alias("membership"),
         F.when(is_plain_membership, _if_premium("product_name")).alias("premium_since"),
         F.when(is_plain_membership, labelled).alias("plain_membership"),
@@ -114,7 +119,7 @@ def _change_events(orders: DataFrame, sources: Sources) -> DataFrame:
         .join(catalogue.toDF("new_product_code", "new_name", "new_is_known"), "new_product_code", "left")
         .join(catalogue.toDF("previous_product_code", "old_name", "old_is_known"), "previous_product_code", "left")
         .select(
-            "customer_id", "order_id", "created_ts",
+            *_OWNED_ORDER,
             F.when(is_membership("product_name"), membership).alias("membership"),
             _if_premium("new_name").alias("premium_since"),
             _if_premium("old_name").alias("premium_until"),
@@ -135,9 +140,9 @@ def _if_premium(name: str) -> Column:
 
 def _customer_timelines(events: DataFrame) -> Timelines:
     return Timelines(
-        events.withColumnRenamed("created_ts", "known_by"),
+        events.withColumn("created_ts", F.col("created_ts") - F.expr(RECORDING_DELAY)),
         "customer_id",
-        ["known_by"],
+        ["created_ts"],
         newest_membership=before(F.max, "membership"),
         premium_before=before(F.max, "premium_since"),
         premium_after=after(F.max, "premium_until"),
@@ -158,5 +163,6 @@ def _customer_facts() -> list[Column]:
 
 
 def _at_the_time(change: Column) -> Column:
-    service = F.when(change["ts"] <= F.col("known_by"), change["after"]).otherwise(change["before"])
+    is_in_time = change["ts"] <= F.col("created_ts") + F.expr(RECORDING_DELAY)
+    service = F.when(is_in_time, change["after"]).otherwise(change["before"])
     return match(change["order_id"], service)

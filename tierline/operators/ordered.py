@@ -12,12 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tierline.functions.columns import ColumnOrName, column
-from tierline.functions.times import HOUR, period_of
+from tierline.functions.times import DAY, period_of
 from tierline.operators.joins import skew_join, union_all
-from tierline.sources.scratch import materialize
-
-# The most events of one key that an as-of lookup carries along in an array.
-SHORT_TIMELINE = 64
 
 
 @dataclass(frozen=True)
@@ -105,54 +101,60 @@ class Timelines:
     """The events of each key, for as-of lookups: the greatest or least value up to, or after, a probe's place.
 
     Events and probes both have the `order` columns, the first being a timestamp. An event in the very
-    place of a probe counts as before it. The events of each key are counted first. Nearly all keys
-    have a few, which reach their probes as one small array, however many probes there are. Longer
-    timelines are merged with their probes and scanned hour by hour, so that no probe meets them whole.
+    place of a probe counts as before it. A lookup has two parts, whatever the length of the timeline.
+    Other days reach a probe as an array with one entry per day, which the calendar bounds. Its own
+    day's events are sorted in among that day's probes, so no task sees more than a day of one key.
     """
 
     def __init__(self, events: DataFrame, key: str, order: Sequence[str], **lookups: Running):
-        self._events, self._key, self._order, self._lookups = events, key, list(order), lookups
-        self._values = list(dict.fromkeys(lookup.source for lookup in lookups.values()))
-        self._array, self._is_long = f"_{key}_timeline", f"_{key}_is_long"
-        long_keys = events.groupBy(key).count().where(F.col("count") > SHORT_TIMELINE)
-        self._long_keys = None if long_keys.isEmpty() else materialize(long_keys.select(key))
+        self._key, self._order, self._lookups, self._days = key, list(order), lookups, f"_{key}_days"
+        self._events = events.where(F.isnotnull(key)).withColumn("day", period_of(order[0], DAY))
+
+    def look_up(self, probes: DataFrame) -> DataFrame:
+        """Add one column per lookup to probes."""
+        joined = skew_join(probes, self.per_key(), self._key, "left")
+        return with_own_day(self.with_other_days(joined), [self], self._key).drop("day")
 
     def per_key(self, *facts: Column) -> DataFrame:
-        """One row per key, with any further aggregates of its events, to be joined to probes before `answer`."""
-        entry = F.struct(F.struct(*self._order).alias("place"), *self._values)
-        if self._long_keys is None:
-            return self._events.groupBy(self._key).agg(F.collect_list(entry).alias(self._array), *facts)
-        marked = skew_join(self._events, self._long_keys.withColumn(self._is_long, F.lit(True)), self._key, "left")
-        if_short = F.when(F.col(self._is_long).isNull(), entry)
-        return marked.groupBy(self._key, self._is_long).agg(F.collect_list(if_short).alias(self._array), *facts)
-
-    def answer(self, joined: DataFrame) -> DataFrame:
-        """Add one column per lookup to probes that have been joined with `per_key`."""
-        answers = {name: self._from_array(lookup) for name, lookup in self._lookups.items()}
-        answered = joined.withColumns(answers).drop(self._array)
-        if self._long_keys is None:
-            return answered
-        answered = materialize(answered)
-        scanned = self._by_scan(answered.where(self._is_long).drop(*answers))
-        return answered.where(F.col(self._is_long).isNull()).unionByName(scanned).drop(self._is_long)
-
-    def look_up(self, probes: DataFrame, *facts: Column) -> DataFrame:
-        """Add the lookups, and any further aggregates of their key's events, to probes."""
-        return self.answer(skew_join(probes, self.per_key(*facts), self._key, "left"))
-
-    def _from_array(self, lookup: Running) -> Column:
-        place = F.struct(*self._order)
-
-        def in_reach(event: Column) -> Column:
-            return event["place"] > place if lookup.looks_ahead else event["place"] <= place
-
-        pick = {F.max: F.array_max, F.min: F.array_min}[lookup.aggregate]
-        return pick(F.filter(self._array, in_reach)[lookup.source])
-
-    def _by_scan(self, probes: DataFrame) -> DataFrame:
-        key, order = self._key, self._order
-        events = skew_join(self._events.select(key, *order, *self._values), self._long_keys, key, "left_semi")
-        merged = union_all([events, probes.select(key, *order, F.struct("*").alias("_probe"))])
-        merged = merged.withColumn("_is_probe", F.isnotnull("_probe"))
-        scanned = with_running(merged, [key], [*order, "_is_probe"], period_of(order[0], HOUR), **self._lookups)
-        return scanned.where("_is_probe").select("_probe.*", *self._lookups)
+        """One row per key, with its array of days and any further aggregates of its events."""
+        daily = [lookup.aggregate(lookup.source).alias(name) for name, lookup in self._lookups.items()]
+        days = self._events.groupBy(self._key, "day").agg(*daily).groupBy(self._key)
+        calendars = days.agg(F.collect_list(F.struct("day", *self._lookups)).alias(self._days))
+        return calendars.join(self._events.groupBy(self._key).agg(*facts), self._key) if facts else calendars
+
+    def with_other_days(self, joined: DataFrame) -> DataFrame:
+        """Give probes that have been joined with `per_key` their `day`, and the lookups over all other days."""
+
+        def over_other_days(name: str, lookup: Running) -> Column:
+            def in_reach(entry: Column) -> Column:
+                return entry["day"] > F.col("day") if lookup.looks_ahead else entry["day"] < F.col("day")
+
+            return {F.max: F.array_max, F.min: F.array_min}[lookup.aggregate](F.filter(self._days, in_reach)[name])
+
+        dated = joined.withColumn("day", period_of(self._order[0], DAY))
+        answers = {name: over_other_days(name, lookup) for name, lookup in self._lookups.items()}
+        return dated.withColumns(answers).drop(self._days)
+
+    def event_rows(self, owner: str) -> DataFrame:
+        """The events as they are sorted in among the probes."""
+        values = (F.col(lookup.source).alias(f"_{name}") for name, lookup in self._lookups.items())
+        return self._events.select(*dict.fromkeys([owner, self._key]), "day", *self._order, *values)
+
+    def completed(self, owner: str) -> dict[str, Column]:
+        """The lookups over other days, combined with those over the `event_rows` of the probe's own."""
+        one_day, order = list(dict.fromkeys([owner, "day", self._key])), [*self._order, "_is_probe"]
+        return {
+            name: lookup.merge(F.col(name), lookup.aggregate(f"_{name}").over(lookup.frame(one_day, order)))
+            for name, lookup in self._lookups.items()
+        }
+
+
+def with_own_day(probes: DataFrame, timelines: Sequence[Timelines], owner: str) -> DataFrame:
+    """Finish the lookups that `Timelines.with_other_days` began, in one shuffle by `owner` and `day`.
+
+    Each key of each timeline must belong to a single owner, as orders and accounts do to a user.
+    """
+    events = (each.event_rows(owner).withColumn("_is_probe", F.lit(False)) for each in timelines)
+    merged = union_all([probes.withColumn("_is_probe", F.lit(True)), *events]).repartition(owner, "day")
+    answers = {name: answer for each in timelines for name, answer in each.completed(owner).items()}
+    return merged.withColumns(answers).where("_is_probe").select(*probes.columns)

@@ -12,9 +12,7 @@ from tierline.functions.text import full_name
 from tierline.functions.times import calendar_days
 from tierline.operators import fees, payouts
 from tierline.operators.ledger import net_bonuses
-from tierline.operators.order_matches import OrderHistory
 from tierline.rules import PAIR, PAYOUT_RULES, PayoutRules
-from tierline.session import background
 from tierline.sources.scratch import materialize
 from tierline.sources.tables import Sources
 
@@ -46,12 +44,10 @@ class SecondHalves:
 
     @cached_property
     def _paying_members(self) -> DataFrame:
-        """Attribution never looks beyond one user, so only the enrolled users' transactions go through it."""
-        with background(self._sources.spark) as meanwhile:
-            history = meanwhile(OrderHistory, self._sources)
-            enrollments = materialize(payouts.window_enrollments(self.first_halves, self._sources))
+        """Attribution never looks beyond one user, so it sees only the enrolled users' orders and charges."""
+        enrollments = materialize(payouts.window_enrollments(self.first_halves, self._sources))
         enrolled = enrollments.select(F.col("member_user_id").alias("user_id"))
-        net_fees = fees.net_fees(self._sources, self._rules, enrolled, history.result())
+        net_fees = fees.net_fees(self._sources, self._rules, enrolled)
         return payouts.paying_members(enrollments, fees.enrollment_renewals(net_fees, self._rules))
 
     def members(self) -> DataFrame:
@@ -89,13 +85,17 @@ class SecondHalves:
             .select("entry_id", "user_id", "user_name", "tier", "amount", "hold_reason", link.alias("payment_link"))
         )
 
+    def payable(self) -> DataFrame:
+        """The claims that pass every guard."""
+        return self._guarded_claims.where(F.isnull("hold_reason"))
+
     def payout_list(self) -> DataFrame:
         """The claims to pay, newest first."""
         rule = F.when(F.col("is_standard"), "Normal").otherwise(
             f"Promotion / Outside {self._rules.standard_window_days} days"
         )
         return (
-            self._guarded_claims.where(F.isnull("hold_reason"))
+            self.payable()
             .join(self._sources.users, "user_id")
             .select(
                 "entry_id", "user_id", full_name("first_name", "last_name").alias("sponsor_name"), "user_name",

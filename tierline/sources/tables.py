@@ -50,8 +50,13 @@ class Sources:
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Sources:
-        """Read the tables or views of a database in the session's catalog."""
-        return cls(spark, lambda name: spark.table(f"{database}.{name}").select(*SCHEMAS[name].names))
+        """Read the tables or views of a database in the session's catalog, cast to the declared schemas."""
+
+        def typed(name: str) -> DataFrame:
+            columns = (F.col(field.name).cast(field.dataType) for field in SCHEMAS[name])
+            return spark.table(f"{database}.{name}").select(*columns)
+
+        return cls(spark, typed)
 
     @classmethod
     def from_store(cls, spark: SparkSession, location: str) -> Sources:

@@ -143,8 +143,10 @@ def test_planted_abusers_rank_above_a_large_honest_sponsor(sources_of):
     hasty, _ = team(6, hours_apart=0.1)
     fickle, _ = team(6, status="Cancelled", status_ts=at(20))
     refunding, orders = team(6)
-    for order in orders:
+    for order in orders[1:]:
         extract.charge("Refund", at(20), -99, order_id=order)
+    billed = extract.promoter(user_id=extract[extract[orders[0]]["customer_id"]]["user_id"])
+    extract.charge("Refund", at(20), -99, promoter_id=billed)
     lonely, orders = team(6)
     for user in [extract[lonely]["user_id"], *(extract[extract[order]["customer_id"]]["user_id"] for order in orders)]:
         extract[user]["email"] = "myself@mail.example"
@@ -157,5 +159,6 @@ def test_planted_abusers_rank_above_a_large_honest_sponsor(sources_of):
         lonely: "linked_logins",
     }
     assert (len(ranking), ranking[large].score, ranking[lonely].linked_logins) == (25, 0, 6)
+    assert ranking[refunding].refunded_members == 6
     for row in ranking.values():
         assert row.review_rank == 1 + sum(other.score > row.score for other in ranking.values())

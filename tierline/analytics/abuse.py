@@ -10,6 +10,7 @@ from tierline.functions.text import equals
 from tierline.functions.times import HOUR, calendar_days, period_of
 from tierline.operators.candidates import all_sponsors, referred_orders
 from tierline.operators.joins import skew_join
+from tierline.operators.members import member_transactions
 from tierline.operators.ordered import after, with_running
 from tierline.operators.renewals import good_payments, with_order_renewal
 from tierline.rules import BONUS_RULES, BonusRules
@@ -49,9 +50,14 @@ def abuse_signals(sources: Sources, rules: BonusRules = BONUS_RULES) -> DataFram
 
 
 def _members(sources: Sources, rules: BonusRules) -> DataFrame:
-    """One row per sponsor and user with an order that reaches them."""
+    """One row per sponsor and user with an order that reaches them.
+
+    A user was refunded if a refund names one of those orders or, naming none, the user's billing record.
+    """
     refunds = sources.transactions.where(F.col("success") & (F.col("amount") < 0))
     refunded = refunds.select("order_id", F.lit(True).alias("was_refunded")).distinct()
+    payers = member_transactions(sources.replacing(card_transactions=refunds))
+    refunded_users = payers.select("user_id", F.lit(True).alias("user_was_refunded")).distinct()
     judged = with_order_renewal(sources.orders, good_payments(sources.payments), rules)
     orders = judged.join(refunded, "order_id", "left")
     cancelled_early = (
@@ -67,6 +73,8 @@ def _members(sources: Sources, rules: BonusRules) -> DataFrame:
             F.bool_or(is_true(cancelled_early)).alias("cancelled_early"),
             F.bool_or(is_true("was_refunded")).alias("was_refunded"),
         )
+        .transform(skew_join, refunded_users, "user_id", "left")
+        .withColumn("was_refunded", F.col("was_refunded") | is_true("user_was_refunded"))
     )
 
 

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from tierline.functions.columns import first_match, record
 from tierline.functions.times import date_of, moment, month_of, plus_days
 from tierline.operators import legacy
-from tierline.operators.awards import award_tier_of, earned_awards, has_pair, level_of, levels_earned
+from tierline.operators.awards import (
+    LEVELS,
+    award_tier_of,
+    earned_awards,
+    has_pair,
+    level_of,
+    levels_earned,
+    unbroken_levels,
+)
 from tierline.operators.candidates import CYCLE, participants, sponsor_cycles
 from tierline.operators.joins import constant_rows, skew_join, union_all
 from tierline.operators.renewals import good_payments, with_order_renewal
@@ -109,8 +117,9 @@ def near_next_tier(sources: Sources, campaign: int | str, time: datetime, rules:
 def renewals_to_chase(standings: Standings, today: date) -> DataFrame:
     """Participants whose renewal a second half is waiting for and who can still make it, with their last day.
 
-    Their tier has earned its first half but has fewer than two renewals. An order that has used up
-    both of the payments that count is left out, however much time remains.
+    Their tier has earned its first half but has fewer than two renewals, and it and every lower tier
+    can still reach two. An order that has used up both of the payments that count cannot renew,
+    however much time remains.
     """
     rules = standings.rules
     placed = standings.tiers.withColumn("award_tier", award_tier_of(level_of("tier"))).where(F.isnotnull("award_tier"))
@@ -126,6 +135,10 @@ def renewals_to_chase(standings: Standings, today: date) -> DataFrame:
         .where((F.col("participants") >= PAIR) & (F.col("renewals_needed") > 0))
     )
     can_renew = ~F.col("has_renewal") & F.isnull("second_payment_id") & (F.col("last_day") >= F.lit(today))
+    level = level_of("award_tier")
+    hopeful = [F.count_if((level == each) & (F.col("has_renewal") | can_renew)) >= PAIR for each in LEVELS]
+    reach = judged.groupBy("sponsor_id").agg(unbroken_levels(hopeful).alias("reachable_levels"))
+    waiting = waiting.join(reach, "sponsor_id").where(level <= F.col("reachable_levels"))
     return skew_join(judged.where(can_renew), waiting, ["sponsor_id", "award_tier"]).select(
         "sponsor_id", "award_tier", "candidate_key", "order_id", "last_day", "renewals_needed"
     )

@@ -66,14 +66,21 @@ SPONSORS_NEAR_NEXT_TIER = using(
     """,
 )
 
-RENEWALS_TO_CHASE = f"""
-SELECT sponsor_id, left(tier, 5) AS award_tier, candidate_key, order_id, order_ts::DATE + 44 AS last_day,
-       2 - count(renewal_ts) OVER team AS renewals_needed
-FROM ({TIER_CLASSIFICATION}) JOIN ({ORDER_RENEWALS}) USING (order_id) WHERE tier <> 'NO_TIER'
-WINDOW team AS (PARTITION BY sponsor_id, tier)
-QUALIFY count(*) OVER team >= 2 AND renewals_needed > 0
-    AND NOT has_renewal AND good_payments < 2 AND last_day >= DATE '2026-10-01'
-"""
+RENEWALS_TO_CHASE = using(
+    """
+    SELECT sponsor_id, award_tier, candidate_key, order_id, last_day, renewals_needed FROM placed p
+    WHERE can_renew AND renewals_needed > 0 AND NOT EXISTS (
+        FROM placed q WHERE q.sponsor_id = p.sponsor_id AND q.award_tier <= p.award_tier AND q.hopeful < 2)
+    """,
+    placed=f"""
+    SELECT sponsor_id, left(tier, 5) AS award_tier, candidate_key, order_id, order_ts::DATE + 44 AS last_day,
+           NOT has_renewal AND good_payments < 2 AND last_day >= DATE '2026-10-01' AS can_renew,
+           2 - count(renewal_ts) OVER team AS renewals_needed,
+           count(*) FILTER (has_renewal OR can_renew) OVER team AS hopeful
+    FROM ({TIER_CLASSIFICATION}) JOIN ({ORDER_RENEWALS}) USING (order_id) WHERE tier <> 'NO_TIER'
+    WINDOW team AS (PARTITION BY sponsor_id, tier)
+    """,
+)
 
 WINDOW_LENGTH_SENSITIVITY = using(
     """

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.extracts import CAMPAIGN, Extract, at, write_rows
 from tests.support import Crash, rows
+from tierline.errors import StaleRun
 from tierline.plans.state import AWARDS, TRACKINGS, TRANSITIONS
 from tierline.session import configured
 from tierline.sources.store import Draft, Snapshot
@@ -76,7 +77,9 @@ def test_a_refund_is_matched_once_whichever_comes_first(spark, tmp_path, locatio
     refunds = [extract.charge("Refund", time, -150, order_id=order) for order, time in enumerate(times, start=1)]
     for delivery in ([charges[0], refunds[1], charges[2]], charges + refunds):
         feed.deliver(*delivery)
-        cards.follow_refunds(feed.stream(), location).awaitTermination()
+        cards.follow_refunds(feed.stream(), location, lanes=3).awaitTermination()
+    with pytest.raises(StaleRun, match="3 lanes"):
+        cards.follow_refunds(feed.stream(), location, lanes=4)
     feed.deliver(*charges, *refunds)
     cards.follow_refunds(feed.stream(), location).awaitTermination()
     matches = rows(cards.refund_matches(spark, location), "charge_id", "refund_id")

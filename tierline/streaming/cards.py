@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierline.errors import StaleRun
 from tierline.functions.money import AMOUNT, money_in, money_out, total
 from tierline.functions.text import folded
 from tierline.functions.times import date_of, month_of, plus_months
@@ -14,7 +15,7 @@ from tierline.streaming.feeds import publish_batches, start, without_repeats
 LANDED = "card_transactions"
 DAILY_TAKINGS = "daily_takings"
 REFUND_MATCHES = "refund_matches"
-MATCHING_LANES = 8
+DEFAULT_LANES = 8
 REFUND_MATCH_SCHEMA = (
     f"charge_id long, refund_id long, order_id long, charge_ts timestamp_ntz, refund_ts timestamp_ntz, amount {AMOUNT}"
 )
@@ -49,14 +50,20 @@ def daily_takings(transactions: DataFrame) -> DataFrame:
 
 
 def follow_refunds(
-    transactions: DataFrame, location: str, every: str | None = None, rules: PayoutRules = PAYOUT_RULES
+    transactions: DataFrame,
+    location: str,
+    every: str | None = None,
+    rules: PayoutRules = PAYOUT_RULES,
+    lanes: int | None = None,
 ) -> StreamingQuery:
     """Append each fee-sized charge with a refund of its order that covers it within a month, once both are seen.
 
-    Both sides wait in the join's state. A charge waits under its order, its month and one of a few
+    Both sides wait in the join's state. A charge waits under its order, its month and one of `lanes`
     lanes; a refund, of which there are far fewer, in every lane of the two months that it can reach.
-    So the charges of one busy order are spread over several tasks.
+    So the charges of one busy order are spread over as many tasks per month, at the price of as many
+    copies of each refund. The state depends on the number, so it is fixed when the stream first starts.
     """
+    lanes = _fixed_lanes(transactions.sparkSession, location, lanes)
     settled = transactions.where(F.col("success") & F.isnotnull("order_id"))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -65,12 +72,12 @@ def follow_refunds(
 
     charges = side(settled.where(F.col("amount") > rules.renewal_fee_above), "charge")
     refunds = side(settled.where(F.col("amount") < rules.refund_below), "refund")
-    own_slot = {"month": month_of("charge_ts"), "lane": F.pmod(F.hash("charge_id"), F.lit(MATCHING_LANES))}
+    own_slot = {"month": month_of("charge_ts"), "lane": F.pmod(F.hash("charge_id"), F.lit(lanes))}
     months = F.explode(F.array(month_of("refund_ts"), F.add_months(month_of("refund_ts"), -1)))
-    lanes = F.explode(F.lit(list(range(MATCHING_LANES))))
+    each_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
     matches = (
         charges.withColumns(own_slot)
-        .join(refunds.withColumn("month", months).withColumn("lane", lanes), ["order_id", "month", "lane"])
+        .join(refunds.withColumn("month", months).withColumn("lane", each_lane), ["order_id", "month", "lane"])
         .where(F.col("refund_ts").between(F.col("charge_ts"), plus_months("charge_ts", 1)))
         .where(F.col("charge_amount") + F.col("refund_amount") <= 0)
         .select("charge_id", "refund_id", "order_id", "charge_ts", "refund_ts", F.col("charge_amount").alias("amount"))
@@ -78,6 +85,16 @@ def follow_refunds(
     return start(matches.writeStream.format("parquet").option("path", f"{location}/{REFUND_MATCHES}"), location, every)
 
 
+def _fixed_lanes(spark: SparkSession, location: str, wanted: int | None) -> int:
+    settings = Draft(spark, location)
+    if "lanes" not in settings.notes:
+        settings.notes["lanes"] = wanted or DEFAULT_LANES
+        settings.publish()
+    if wanted not in (None, settings.notes["lanes"]):
+        raise StaleRun(f"the stream at {location} was started with {settings.notes['lanes']} lanes")
+    return settings.notes["lanes"]
+
+
 def refund_matches(spark: SparkSession, location: str) -> DataFrame:
     """The matches that `follow_refunds` has committed so far."""
     return spark.read.schema(REFUND_MATCH_SCHEMA).parquet(f"{location}/{REFUND_MATCHES}")

@@ -41,6 +41,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_extracts() -> Path:
     """The folder that holds the sample extracts sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -10,14 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.extracts import CAMPAIGN, Extract, at
-from tests.support import Crash, by, contents, crash, ids, rows
+from tests.support import Crash, by, contents, crash, ids, plan_of, recorded_plans, rows
 from tierline.errors import BrokenConstraint, MissingState, StaleRun, UnknownCampaign
+from tierline.plans import generate as generate_module
 from tierline.plans import load as load_module
+from tierline.plans.case_file import AUDIT_REPORT, CASE_TRACKINGS, OWED_SECOND_HALVES, STATUS_SCREEN, open_case
 from tierline.plans.generate import generate_awards
-from tierline.plans.load import Step, load, load_changed_sponsors
+from tierline.plans.load import load, load_changed_sponsors
 from tierline.plans.reports import StatusScreen, award_audit, sponsor_drilldown
-from tierline.plans.state import AWARDS, CANDIDATES, DETAILS, TRACKINGS, TRANSITIONS, state_violations
+from tierline.plans.state import AWARDS, CANDIDATES, DETAILS, TRACKINGS, TRANSITIONS, campaign_part, state_violations
 from tierline.plans.validation import validate_load
+from tierline.session import configured
 from tierline.sources.store import Snapshot, publishing
 
 FIRST_RUN, SECOND_RUN, THIRD_RUN = at(60), at(70), at(80)
@@ -125,8 +128,9 @@ def test_other_campaigns_and_earlier_cycles_are_left_as_they_are(world, sources_
     other = world.extract.campaign("OTHER")
     world.extract[world.loner]["tier1_start"] = at(40)
     sources = sources_of(world.extract)
-    load(sources, world.location, other, SECOND_RUN, through=Step.CANDIDATES)
-    state = load(sources, world.location, CAMPAIGN, THIRD_RUN, through=Step.CANDIDATES)
+    folders = load(sources, world.location, other, SECOND_RUN).folders()
+    assert all(folders[name][: len(earlier)] == earlier for name, earlier in world.state.folders().items())
+    state = load(sources, world.location, CAMPAIGN, THIRD_RUN)
     assert set(rows(state.table(CANDIDATES), "promotion_id", "sponsor_id", "is_current", "last_seen_at")) == {
         (world.extract.campaign_id, world.ladder, True, THIRD_RUN),
         (world.extract.campaign_id, world.loner, True, FIRST_RUN),
@@ -148,32 +152,43 @@ def test_a_run_may_not_go_back_in_time(world, sources_of):
 def test_state_that_breaks_a_rule_is_not_published(world, sources_of, spark):
     world.extract.redeliver("member_orders", world.lone_order)
     with pytest.raises(BrokenConstraint, match="candidates: UNIQUE natural_key in 2 row"):
-        load(sources_of(world.extract), world.location, CAMPAIGN, SECOND_RUN, through=Step.CANDIDATES)
+        load(sources_of(world.extract), world.location, CAMPAIGN, SECOND_RUN)
     assert Snapshot(spark, world.location).version == 1
 
 
 def test_damage_done_to_the_state_by_hand_is_listed(world, sources_of, spark):
     sources = sources_of(world.extract)
     with publishing(spark, world.location) as draft:
-        draft.replace(TRACKINGS, draft.table(TRACKINGS).where(F.col("order_id") != world.orders[-1]))
+        part = campaign_part(TRACKINGS, world.extract.campaign_id)
+        draft.replace(part, draft.table(TRACKINGS).where(F.col("order_id") != world.orders[-1]))
         first_award = draft.table(AWARDS).where("award_tier = 'TIER1' AND half = 'FIRST'")
-        draft.append(AWARDS, first_award.union(first_award.withColumn("half", F.lit("THIRD"))))
+        invented = first_award.withColumns({"half": F.lit("THIRD"), "ledger_entry_id": F.lit(2**40)})
+        draft.append(AWARDS, first_award.union(invented))
     assert rows(state_violations(sources, world.location), "table_name", "violation", "column_name") == {
         (DETAILS, "FOREIGN_KEY", "tracking_id"): 2,
         (AWARDS, "UNIQUE", "natural_key"): 2,
         (AWARDS, "ALLOWED_VALUE", "half"): 1,
+        (AWARDS, "FOREIGN_KEY", "ledger_entry_id"): 1,
     }
 
 
 def test_the_award_job_adds_only_what_is_missing(first_run, sources_of, location, spark):
     sources = sources_of(first_run.extract)
-    load(sources, location, CAMPAIGN, FIRST_RUN, through=Step.TRACKINGS)
+    with publishing(spark, location) as draft:
+        for name in first_run.state.folders().keys() - {AWARDS, DETAILS}:
+            draft.replace(name, first_run.state.table(name))
     loner = ids(spark, "sponsor_id", first_run.loner)
     assert generate_awards(sources, location, FIRST_RUN, CAMPAIGN, loner).table(AWARDS).isEmpty()
     assert contents(generate_awards(sources, location, FIRST_RUN)) == first_run.contents
     assert contents(generate_awards(sources, location, SECOND_RUN)) == first_run.contents
 
 
+def test_the_award_job_checks_its_awards_also_when_it_is_given_trackings(first_run, sources_of, location, monkeypatch):
+    monkeypatch.setattr(generate_module, "absent_from", lambda rows, *_: rows.union(rows))
+    with pytest.raises(BrokenConstraint, match="UNIQUE"):
+        generate_awards(sources_of(first_run.extract), location, FIRST_RUN, trackings=first_run.state.table(TRACKINGS))
+
+
 def test_validation_passes_on_the_inputs_of_the_load(world, sources_of, tmp_path, spark):
     outcome = validate_load(sources_of(world.extract), world.location, tmp_path / "report", world.extract.campaign_id)
     assert outcome.passed and outcome.findings.isEmpty()
@@ -235,3 +250,29 @@ def test_reports_need_a_campaign_in_force_and_never_load(world, sources_of, tmp_
         report(sources, world.location, datetime(2030, 1, 1))
     with pytest.raises(MissingState):
         report(sources, tmp_path / "never loaded", SECOND_RUN)
+
+
+def test_a_plain_sponsor_id_reaches_every_scan_of_the_state(world, sources_of, spark):
+    sources = sources_of(world.extract)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}), recorded_plans() as plans:
+        plans.append(plan_of(StatusScreen(sources, world.location, SECOND_RUN, [world.loner]).report(all_columns=True)))
+        plans.append(plan_of(award_audit(sources, world.location, SECOND_RUN, [world.loner])))
+        load(sources, world.location, CAMPAIGN, SECOND_RUN, [world.loner])
+    stored = f"{world.location}/data/0000000001"
+    scans = [line for line in "\n".join(plans).splitlines() if "FileScan" in line and stored in line]
+    assert len(scans) > 8 and all(f"EqualTo(sponsor_id,{world.loner})" in scan for scan in scans)
+
+
+def test_a_case_file_refreshes_and_reports_on_one_user_alone(world, sources_of, tmp_path, spark):
+    newcomer, user = late_order(world), world.extract[world.loner]["user_id"]
+    case = open_case(sources_of(world.extract), world.location, tmp_path / "case", CAMPAIGN, SECOND_RUN, user_id=user)
+    assert rows(case.table(CASE_TRACKINGS), "order_id", "tier", "is_current", "half", "award_created_at") == {
+        (world.lone_order, "TIER1_EXT", False, None, None): 1,
+        (world.lone_order, "TIER1", True, "FIRST", SECOND_RUN): 1,
+        (newcomer, "TIER1", True, "FIRST", SECOND_RUN): 1,
+    }
+    for report in (AUDIT_REPORT, STATUS_SCREEN):
+        assert rows(case.table(report), "order_id") == {(world.lone_order,): 1, (newcomer,): 1}
+    assert case.table(OWED_SECOND_HALVES).isEmpty()
+    written = spark.read.schema("sponsor_id long").parquet(f"{world.location}/data/0000000002-*/trackings/*")
+    assert rows(written) == {(world.loner,): 3}

@@ -10,12 +10,14 @@ from tests.awkward import Awkward
 from tests.extracts import CAMPAIGN, Extract, at
 from tests.support import Crash, by, crash, ids, rows
 from tierline.errors import BadSource
-from tierline.plans.books import LEDGER, open_books
-from tierline.plans.legacy import PROMOTERS, backfill_first_halves, post_first_halves
+from tierline.operators.ledger import RESERVED_IDS
+from tierline.plans.books import LEDGER, SETTLED_ENTRIES
+from tierline.plans.legacy import HELD_POSTINGS, PROMOTERS, backfill_first_halves, post_first_halves
 from tierline.plans.load import load
-from tierline.plans.posting import post_awards, reverse_cancelled
+from tierline.plans.pay_day import PAYMENTS, run_payouts
+from tierline.plans.posting import audit_links, post_awards, reverse_cancelled
 from tierline.plans.state import AWARDS
-from tierline.sources.store import Draft, Snapshot, publishing
+from tierline.sources.store import Draft, Snapshot
 
 RUN = at(60)
 
@@ -24,13 +26,17 @@ def pair(extract, sponsor, days=(1, 2), **values):
     return [extract.recruit_order(sponsor, at(day), **values) for day in days]
 
 
-def test_each_award_gets_one_entry(sources_of, location, spark):
+def test_each_award_gets_one_entry(sources_of, location, tmp_path, spark):
     extract = Extract()
-    mixed, elite, paid_by_hand, paid_and_reversed = (extract.sponsor() for _ in range(4))
+    mixed, elite, paid_by_hand, paid_and_reversed, swept, paid_long_ago = (extract.sponsor() for _ in range(6))
     pair(extract, mixed, days=(1, 2, 3, 4))
     for order in pair(extract, elite, recruit={"rank_level": 3}) + pair(extract, paid_by_hand):
         extract.payment(order, 30)
-    pair(extract, paid_and_reversed)
+    for sponsor in (paid_and_reversed, swept, paid_long_ago):
+        pair(extract, sponsor)
+    extract.entry(swept, 105, at(3), 30)
+    extract.entry(swept, 111, at(4), -5, reverses_id=0)
+    extract.entry(paid_long_ago, 105, at(-200), 55)
     by_hand = extract.entry(paid_by_hand, 105, at(3), 55)
     extract.entry(paid_and_reversed, 111, at(4), -30, reverses_id=extract.entry(paid_and_reversed, 105, at(3), 30))
     extract[107]["mixed_amount"] = None
@@ -45,18 +51,25 @@ def test_each_award_gets_one_entry(sources_of, location, spark):
         (elite, "TIER1", "SECOND"): ("POSTED", 106, 80),
         (paid_by_hand, "TIER1", "FIRST"): ("LINKED", 105, 55),
         (paid_by_hand, "TIER1", "SECOND"): ("POSTED", 106, 55),
-        (paid_and_reversed, "TIER1", "FIRST"): ("POSTED", 105, 30),
+        (paid_and_reversed, "TIER1", "FIRST"): ("REVERSED", 105, 30),
+        (swept, "TIER1", "FIRST"): ("REVERSED", 105, 30),
+        (paid_long_ago, "TIER1", "FIRST"): ("POSTED", 105, 30),
     }
-    assert outcomes[paid_by_hand, "TIER1", "FIRST"].ledger_entry_id == by_hand
+    assert outcomes[paid_by_hand, "TIER1", "FIRST"].entry_id == by_hand
 
     extract[107]["mixed_amount"] = 60
     later = post_awards(sources_of(extract), location, CAMPAIGN, at(61))
     assert rows(later, "sponsor_id", "award_tier", "outcome") == {(mixed, "TIER2", "POSTED"): 1}
     state = Snapshot(spark, location)
     ledger, awards = by(state.table(LEDGER), "entry_id"), by(state.table(AWARDS), "ledger_entry_id")
-    assert (len(ledger), len(awards)) == (3 + 6, 7)
+    assert (len(ledger), len(awards)) == (6 + 6, 9)
     assert all(ledger[entry].promoter_id == award.sponsor_id for entry, award in awards.items())
 
+    assert audit_links(location, state.table(LEDGER), tmp_path / "own").passed
+    restored = audit_links(location, sources.ledger.where(f"entry_id != {by_hand}"), tmp_path / "restored")
+    assert not restored.passed
+    assert rows(restored.broken, "outcome", "matched_entry_id") == {("POSTED", None): 6, ("LINKED", by_hand): 1}
+
 
 def test_a_cycle_is_paid_once_across_campaigns_but_a_new_cycle_is_paid_again(sources_of, location):
     extract = Extract()
@@ -70,7 +83,7 @@ def test_a_cycle_is_paid_once_across_campaigns_but_a_new_cycle_is_paid_again(sou
     following = extract.campaign("FOLLOWING")
     load(sources_of(extract), location, following, RUN)
     second = by(post_awards(sources_of(extract), location, following, RUN), "sponsor_id")
-    assert (second[steady].outcome, second[steady].ledger_entry_id) == ("LINKED", first[steady].ledger_entry_id)
+    assert (second[steady].outcome, second[steady].entry_id) == ("LINKED", first[steady].entry_id)
     assert second[restarted].outcome == "POSTED"
 
 
@@ -95,14 +108,71 @@ def test_a_bonus_is_reversed_once_when_cancellations_break_its_pair(sources_of,
     assert len(by(Snapshot(spark, location).table(LEDGER), "entry_id")) == 7 + 3
 
 
-def test_a_source_entry_that_reuses_a_stored_id_is_refused(sources_of, location, spark):
+def test_only_an_early_cancellation_between_the_bonus_and_the_run_forfeits_it(sources_of, location):
+    extract, sponsors = Extract(), {}
+    for day in (2.5, 20, 45, 46, 400):
+        sponsors[day] = extract.sponsor()
+        extract.entry(sponsors[day], 105, at(3), 80)
+        extract[pair(extract, sponsors[day])[0]].update(status="Cancelled", status_ts=at(day))
+    assert rows(reverse_cancelled(sources_of(extract), location, at(30)), "promoter_id") == {(sponsors[20],): 1}
+    assert rows(reverse_cancelled(sources_of(extract), location, at(500)), "promoter_id") == {(sponsors[45],): 1}
+
+
+def test_posting_goes_on_while_the_source_ledger_grows_changes_and_takes_entries_over(sources_of, location, spark):
+    extract = Extract()
+    early, other, late = (extract.sponsor() for _ in range(3))
+    pair(extract, early)
+    pair(extract, other)
+    residual = extract.entry(early, 10, at(1), 5, paid=False)
+    own = by(post_first_halves(sources_of(extract), location, RUN), "promoter_id")
+
+    extract.entry(early, 10, at(60.5), 7, entry_id=residual + 1)
+    extract.entry(early, 105, RUN, 30, entry_id=own[early].entry_id, paid=True)
+    extract[residual]["paid"] = True
+    pair(extract, late)
+    assert rows(post_first_halves(sources_of(extract), location, at(61)), "promoter_id") == {(late,): 1}
+    expected = [(early, 5, True), (early, 7, None), (early, 30, True), (other, 30, False), (late, 30, False)]
+    assert rows(Snapshot(spark, location).table(LEDGER), "promoter_id", "amount", "paid") == Counter(expected)
+
+    extract.entry(late, 10, at(61), 9, entry_id=own[other].entry_id)
+    with pytest.raises(BadSource, match=str(own[other].entry_id)):
+        post_first_halves(sources_of(extract), location, at(62))
+
+
+def test_an_entry_without_a_rate_is_held_once_and_stays_out_of_the_ledger(sources_of, location, spark):
+    extract = Extract()
+    extract[105]["mixed_amount"] = None
+    pair(extract, extract.sponsor())
+    posted = post_first_halves(sources_of(extract), location, RUN)
+    assert rows(posted, "window_name", "amount") == {("TIER1_EXT", None): 1}
+    assert post_first_halves(sources_of(extract), location, at(61)).isEmpty()
+    books = Snapshot(spark, location)
+    assert (books.table(HELD_POSTINGS).count(), books.table(LEDGER).count()) == (1, 0)
+
+
+def test_pay_day_settles_due_entries_once_and_survives_a_restart(sources_of, location, spark, monkeypatch):
     extract = Extract()
-    entry = extract.entry(extract.promoter(), 105, at(1), 80)
-    with publishing(spark, location) as draft:
-        open_books(draft, sources_of(extract))
-    extract[entry]["promoter_id"] = extract.promoter()
-    with pytest.raises(BadSource, match=str(entry)):
-        open_books(Draft(spark, location), sources_of(extract))
+    sponsor, inactive, indebted, unknown = extract.sponsor(), extract.promoter(agent_status=None), extract.promoter(), 1
+    extract.entry(sponsor, 105, at(3), 80, paid=True)
+    for order in pair(extract, sponsor):
+        extract.charge("Enrollment Elite", extract[order]["order_ts"], 250, order_id=order)
+        extract.charge("Membership™ Elite", at(33), 130, order_id=order)
+    for promoter, day, amount in ((sponsor, 56, -5), (sponsor, 57, 1000), (inactive, 1, 9), (unknown, 1, 9)):
+        extract.entry(promoter, 10, at(day), amount)
+    extract.entry(indebted, 10, at(59), 0, payment_ts=RUN)
+    sources = sources_of(extract)
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Draft, "publish", crash)
+        run_payouts(sources, location, RUN, RUN.year)
+    unpaid = [(inactive, 1, 0, 9, "INACTIVE"), (indebted, 1, 0, 0, "CARRIED"), (unknown, 1, 0, 9, "UNKNOWN_PROMOTER")]
+    assert rows(run_payouts(sources, location, RUN, RUN.year)) == Counter([(sponsor, 2, 1, 75, "PAID"), *unpaid])
+    assert rows(run_payouts(sources, location, RUN, RUN.year)) == Counter(unpaid)
+    books = Snapshot(spark, location)
+    (payment,) = books.table(PAYMENTS).collect()
+    settled = rows(books.table(SETTLED_ENTRIES), "payment_id", "amount")
+    assert settled == {(payment.payment_id, 80): 1, (payment.payment_id, -5): 1}
+    assert rows(books.table(LEDGER).where("paid"), "type_code") == {(105,): 1, (106,): 1, (10,): 1}
 
 
 def test_the_oldest_job_posts_for_changed_promoters_and_survives_a_restart(sources_of, location, spark, monkeypatch):
@@ -111,7 +181,7 @@ def test_the_oldest_job_posts_for_changed_promoters_and_survives_a_restart(sourc
     for sponsor, days in ((regular, (1, 2)), (extended, (1, 10)), (crowded, (1, 2)), (unchanged, (1, 2))):
         pair(extract, sponsor, days)
     extract.customer_order(crowded, at(3))
-    extract.entry(regular, 10, at(1), 5, reverses_id=2**40)
+    extract.entry(regular, 10, at(1), 5, reverses_id=RESERVED_IDS + 8)
     changed = ids(spark, "promoter_id", extract.promoter(regular, enroll_ts=at(50)), extended, crowded)
     sources = sources_of(extract)
 
@@ -124,7 +194,7 @@ def test_the_oldest_job_posts_for_changed_promoters_and_survives_a_restart(sourc
 
     books = Snapshot(spark, location)
     added = rows(books.table(LEDGER).where("type_code = 105"), "entry_id", "amount", "paid", "created_ts", "payment_ts")
-    assert added == {(2**40 + number, 30, False, RUN, at(64)): 1 for number in (1, 2)}
+    assert added == {(RESERVED_IDS + number, 30, False, RUN, at(64)): 1 for number in (9, 10)}
     expected = deepcopy(extract)
     expected[regular].update(tier2_start=RUN)
     expected[extended].update(tier2_start=at(-30), tier3_start=at(-30))

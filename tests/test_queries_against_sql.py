@@ -1,14 +1,14 @@
 """Every ready-made query whose result SQL can state gives the rows that DuckDB gives for that statement."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from functools import cache
 from threading import Lock
 
 import pytest
 
 from tests.awkward import Awkward
-from tests.support import assert_same_rows, plan_of, run_sql
-from tierline.plans.load import Step
+from tests.support import assert_same_rows, plan_of, recorded_plans, run_sql
+from tierline.plans.state import CONSTRAINTS
 from tierline.queries import (
     attribution,
     attribution_sql,
@@ -24,6 +24,7 @@ from tierline.queries import (
     network_sql,
     payouts,
     payouts_sql,
+    posting,
     programme,
     programme_sql,
     reports,
@@ -49,6 +50,7 @@ STATEMENTS = {
     state.candidate_history: state_sql.CANDIDATE_HISTORY,
     state.tracking_transitions: state_sql.TRACKING_TRANSITIONS,
     state.award_history: state_sql.AWARD_HISTORY,
+    reports.sponsor_case_file: state_sql.TOP_SPONSOR_CASE,
     state.unsupported_awards: state_sql.UNSUPPORTED_AWARDS,
     state.load_validation: state_sql.LOAD_VALIDATION,
     state.load_validation_summary: state_sql.LOAD_VALIDATION_SUMMARY,
@@ -102,6 +104,8 @@ STATEMENTS = {
     finance.service_revenue: finance_sql.SERVICE_REVENUE,
     finance.promoter_statements: finance_sql.PROMOTER_STATEMENTS,
     finance.bonus_cost_forecast: finance_sql.BONUS_COST_FORECAST,
+    finance.bonus_payback: finance_sql.BONUS_PAYBACK,
+    posting.payout_run: finance_sql.PAYOUT_BALANCES,
     billing.hidden_renewals: billing_sql.HIDDEN_RENEWALS,
     billing.payment_retry_episodes: billing_sql.PAYMENT_RETRY_EPISODES,
     billing.payment_charge_reconciliation: billing_sql.PAYMENT_CHARGE_RECONCILIATION,
@@ -132,22 +136,30 @@ def extract(given_extract, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, extract):
+def written_plans():
+    with recorded_plans() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, extract, written_plans):
     """Run the selected queries side by side. Those that report on the same loads share them."""
     run_loads, lock_for, states = state.state_after, cache(lambda _loads: Lock()), {}
 
-    def shared_state(sources, run_times, through=Step.AWARDS):
-        loads = (tuple(run_times), through)
+    def shared_state(sources, run_times):
+        loads = tuple(run_times)
         with lock_for(loads):
             if loads not in states:
-                states[loads] = run_loads(sources, *loads)
+                states[loads] = run_loads(sources, loads)
+        assert all(name in states[loads] for name in CONSTRAINTS), "a load must publish all five tables"
         return states[loads]
 
     def run(query):
         table = query(spark, extract)
         return table, table.collect()
 
-    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    own = [item for item in request.session.items if item.module is request.module and "query" in item.fixturenames]
+    selected = [item.callspec.params["query"] for item in own]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
         for module in (state, reports):
             patch.setattr(module, "state_after", shared_state)
@@ -162,3 +174,8 @@ def test_query_agrees_with_its_statement(results, extract, given_extract, query)
     assert table.columns == columns
     assert_same_rows(actual, expected)
     assert not [step for step in UNSCALABLE_STEPS if step in plan_of(table)]
+
+
+def test_no_table_written_on_the_way_has_an_unscalable_plan(results, written_plans):
+    wait(results.values())
+    assert not [step for step in UNSCALABLE_STEPS for plan in written_plans if step in plan]

@@ -10,9 +10,14 @@ from tierline.functions.money import TOTAL, money_in, money_out, total
 from tierline.functions.text import folded
 from tierline.functions.times import calendar_days, month_of
 from tierline.operators.awards import LEVELS
-from tierline.operators.joins import constant_rows, union_all
+from tierline.operators.candidates import candidate_orders, sponsor_cycles
+from tierline.operators.joins import constant_rows, skew_join, union_all
+from tierline.operators.ledger import net_bonuses
+from tierline.operators.members import member_transactions
 from tierline.operators.ordered import first_rows
+from tierline.sources.scratch import materialize
 from tierline.sources.store import publishing
+from tierline.sources.tables import Sources
 
 STATEMENTS = "promoter_statements"
 DAYS_PER_WEEK = 7
@@ -46,6 +51,35 @@ def service_revenue(attributed: DataFrame) -> DataFrame:
     )
 
 
+def payback(sources: Sources) -> DataFrame:
+    """Whether and when the bonus pays for itself, for sponsors grouped by starting month and highest tier.
+
+    Month by month from their cycle's start, their standing bonuses are set against the net card takings
+    of the users whose orders were candidates in it. A user of several sponsors belongs to the earliest.
+    `balance` is the running sum of takings less cost.
+    """
+    cycles, since_start = sponsor_cycles(sources.promoters), F.col("ts") >= F.col("cycle_start")
+    bonuses = net_bonuses(sources).selectExpr("promoter_id AS sponsor_id", "tier", "earned_ts AS ts", "amount AS cost")
+    costs = materialize(skew_join(bonuses, cycles, "sponsor_id", where=since_start))
+    top_tiers = costs.groupBy("sponsor_id").agg(F.max("tier").alias("top_tier"))
+    earliest = F.min(F.struct("cycle_start", "sponsor_id")).alias("cycle")
+    members = candidate_orders(sources, cycles).groupBy("user_id").agg(earliest).select("user_id", "cycle.*")
+    charges = member_transactions(sources).selectExpr("user_id", "created_ts AS ts", "amount AS taken")
+    takings = skew_join(charges, skew_join(members, top_tiers, "sponsor_id", "left"), "user_id", where=since_start)
+    months = (
+        union_all([skew_join(costs, top_tiers, "sponsor_id"), takings])
+        .fillna({"top_tier": 0})
+        .groupBy(month_of("cycle_start").alias("cycle_month"), "top_tier", month_of("ts").alias("activity_month"))
+        .agg(
+            F.count_distinct(F.when(F.col("taken") > 0, F.col("user_id"))).alias("payers"),
+            total("taken").alias("takings"),
+            total("cost").alias("bonus_cost"),
+        )
+    )
+    so_far = Window.partitionBy("cycle_month", "top_tier").orderBy("activity_month")
+    return months.withColumn("balance", F.sum(F.col("takings") - F.col("bonus_cost")).over(so_far).cast(TOTAL))
+
+
 def statements(ledger: DataFrame) -> DataFrame:
     """Each promoter's ledger by month earned, with the unpaid balance carried from month to month."""
     so_far = Window.partitionBy("promoter_id").orderBy("earned_month")

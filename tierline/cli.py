@@ -16,9 +16,12 @@ from tierline.operators.joins import constant_rows
 from tierline.operators.old_trackings import in_present_terms
 from tierline.plans import campaigns, legacy, posting, reports, upgrade
 from tierline.plans.attribution import publish_attribution
+from tierline.plans.case_file import CASE_TRACKINGS, open_case
 from tierline.plans.generate import generate_awards
 from tierline.plans.ingest import ingest
-from tierline.plans.load import Step, load, load_changed_sponsors
+from tierline.plans.load import load, load_changed_sponsors
+from tierline.plans.migration import migrate
+from tierline.plans.pay_day import run_payouts
 from tierline.plans.payouts import SecondHalves
 from tierline.plans.state import state_violations
 from tierline.plans.validation import validate_load
@@ -42,8 +45,8 @@ OPTIONS = {
     "campaign": {"type": lambda text: int(text) if text.isdigit() else text, "help": "id or code of the campaign"},
     "at": {"type": datetime.fromisoformat, "help": "time of the run or report"},
     "rewind": {"action": "store_true", "help": "see the sources as they were at that time"},
-    "through": {"choices": [step.name.lower() for step in Step], "default": "awards", "help": "last step to run"},
     "sponsors": {"type": int, "nargs": "+", "metavar": "ID", "help": "only these sponsors"},
+    "sponsor": {"type": int, "help": "only this sponsor"},
     "changed": {"type": int, "nargs": "+", "metavar": "ID", "help": "only these promoters and their sponsors"},
     "old-trackings": {"action": "store_true", "help": "judge the older release's trackings among the sources"},
     "all-columns": {"action": "store_true", "help": "include the technical columns"},
@@ -57,6 +60,7 @@ OPTIONS = {
     "job": {"choices": ["bonus", "renewals", "net-bonuses", "refunds", "takings"], "help": "what to keep current"},
     "feeds": {"help": "folder with one subfolder per feed, named after its table, into which Parquet files arrive"},
     "every": {"help": "keep running and look for new files at this interval, such as '5 minutes'"},
+    "lanes": {"type": int, "help": "tasks that share one order's month in the refund stream; fixed at first start"},
     "output": {"help": "new folder for the resulting rows; without it the first ones are printed"},
     "format": {"choices": ["parquet", "orc", "csv", "json"], "default": "parquet", "help": "format of --output"},
 }
@@ -89,10 +93,10 @@ def _register_campaign(spark: SparkSession, args: Arguments) -> DataFrame:
     return campaigns.campaign_configuration(spark, args.to)
 
 
-@command("sources", "state", "campaign", "at", optional=["sponsors", "rewind", "through"])
+@command("sources", "state", "campaign", "at", optional=["sponsors", "rewind"])
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Bring candidates, trackings, transitions and awards up to date."""
-    load(_sources(spark, args), args.state, args.campaign, args.at, _sponsors(spark, args), Step[args.through.upper()])
+    load(_sources(spark, args), args.state, args.campaign, args.at, args.sponsors)
 
 
 @command("sources", "state", "campaign", "at", optional=["rewind"])
@@ -106,13 +110,13 @@ def _generate(spark: SparkSession, args: Arguments) -> None:
     """Add the awards that stored trackings have earned."""
     sources = _sources(spark, args)
     trackings = in_present_terms(sources.stored_trackings) if args.old_trackings else None
-    generate_awards(sources, args.state, args.at, args.campaign, _sponsors(spark, args), trackings)
+    generate_awards(sources, args.state, args.at, args.campaign, args.sponsors, trackings)
 
 
 @command("sources", "state", "to", "campaign", optional=["sponsors"])
 def _validate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compare the stored state with the sources; fail if they differ."""
-    outcome = validate_load(_sources(spark, args), args.state, args.to, args.campaign, _sponsors(spark, args))
+    outcome = validate_load(_sources(spark, args), args.state, args.to, args.campaign, args.sponsors)
     if not outcome.passed:
         raise TierlineError(f"validation failed with {outcome.findings.count()} finding(s), published at {args.to}")
     return outcome.summary
@@ -127,20 +131,20 @@ def _check_state(spark: SparkSession, args: Arguments) -> DataFrame:
 @command("sources", "state", "at", optional=["sponsors"])
 def _audit_report(spark: SparkSession, args: Arguments) -> DataFrame:
     """List every award with its evidence."""
-    return reports.award_audit(_sources(spark, args), args.state, args.at, _sponsors(spark, args))
+    return reports.award_audit(_sources(spark, args), args.state, args.at, args.sponsors)
 
 
 @command("sources", "state", "at", optional=["sponsors", "all-columns"])
 def _status_screen(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show two participants per tier with their traffic lights."""
-    screen = reports.StatusScreen(_sources(spark, args), args.state, args.at, _sponsors(spark, args))
+    screen = reports.StatusScreen(_sources(spark, args), args.state, args.at, args.sponsors)
     return screen.report(args.all_columns)
 
 
 @command("sources", "campaign", optional=["sponsors"])
 def _drilldown(spark: SparkSession, args: Arguments) -> DataFrame:
     """List sponsors' referred orders with their payments and tiers."""
-    return reports.sponsor_drilldown(_sources(spark, args), args.campaign, _sponsors(spark, args))
+    return reports.sponsor_drilldown(_sources(spark, args), args.campaign, args.sponsors)
 
 
 @command("sources", "at", optional=["year", "user"])
@@ -167,6 +171,35 @@ def _reverse_cancelled(spark: SparkSession, args: Arguments) -> DataFrame:
     return posting.reverse_cancelled(_sources(spark, args), args.to, args.at)
 
 
+@command("sources", "state", "to")
+def _audit_links(spark: SparkSession, args: Arguments) -> None:
+    """Check that every award's entry is in the sources' ledger; fail if one is not."""
+    audit = posting.audit_links(args.state, _sources(spark, args).ledger, args.to)
+    if not audit.passed:
+        raise TierlineError(f"{audit.broken.count()} award(s) have a broken ledger link, published at {args.to}")
+
+
+@command("sources", "to", "at", optional=["year"])
+def _pay_day(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Book the second halves owed, and settle each promoter's due entries in one payment."""
+    return run_payouts(_sources(spark, args), args.to, args.at, args.year or args.at.year)
+
+
+@command("sources", "state", "to", "campaign", "at", optional=["sponsor", "user"])
+def _case_file(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Refresh one sponsor or user, and publish their trackings, reports and owed second halves."""
+    if (args.sponsor is None) == (args.user is None):
+        raise TierlineError("give either --sponsor or --user")
+    case = open_case(_sources(spark, args), args.state, args.to, args.campaign, args.at, args.sponsor, args.user)
+    return case.table(CASE_TRACKINGS)
+
+
+@command("sources", "state", "at")
+def _migrate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take an older release's trackings into empty state and load each of their campaigns; count the outcomes."""
+    return migrate(_sources(spark, args), args.state, args.at).groupBy("promotion_id", "outcome").count()
+
+
 @command("sources", "to")
 def _upgrade_trackings(spark: SparkSession, args: Arguments) -> DataFrame:
     """Upgrade an older release's trackings, and list those that still break a rule."""
@@ -191,7 +224,7 @@ def _legacy_backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     return legacy.backfill_first_halves(_sources(spark, args), args.to)
 
 
-@command("job", "sources", "feeds", "to", optional=["campaign", "every"])
+@command("job", "sources", "feeds", "to", optional=["campaign", "every", "lanes"])
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Follow the feeds, resuming where the last run stopped."""
     if args.job == "bonus" and args.campaign is None:
@@ -207,7 +240,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         ),
         "renewals": lambda: payments.follow_renewals(feed("recurring_payments"), sources.orders, args.to, args.every),
         "net-bonuses": lambda: bonus.follow_ledger(feed("commission_ledger"), sources, args.to, args.every),
-        "refunds": lambda: cards.follow_refunds(feed("card_transactions"), args.to, args.every),
+        "refunds": lambda: cards.follow_refunds(feed("card_transactions"), args.to, args.every, lanes=args.lanes),
         "takings": lambda: cards.follow_takings(feed("card_transactions"), args.to, args.every),
     }
     starters[args.job]().awaitTermination()
@@ -243,10 +276,6 @@ def _ids(spark: SparkSession, name: str, values: Sequence[int] | None) -> DataFr
     return values and constant_rows(spark, (record(**{name: F.lit(value).cast("long")}) for value in values))
 
 
-def _sponsors(spark: SparkSession, args: Arguments) -> DataFrame | None:
-    return _ids(spark, "sponsor_id", args.sponsors)
-
-
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser(prog="tierline", description=__doc__)

@@ -26,7 +26,9 @@ ADMIN_TYPE = "Admin"
 ADMIN_REVERSAL_WORDS = ("Launch", BONUS_ABBREVIATION)
 ADMIN_OTHER_WORD = "Token"
 
-# New entries are numbered in this many independent slices.
+# New entries get ids above this one, which the source system's counter never reaches.
+RESERVED_IDS = 2**62
+# They are numbered in this many independent slices.
 NUMBERING_SLICES = 4096
 
 
@@ -123,8 +125,9 @@ def net_bonuses(sources: Sources) -> DataFrame:
 
 
 def with_unused_ids(entries: DataFrame, ledger: DataFrame, key: list[str]) -> DataFrame:
-    """Give new entries, unique by `key`, consecutive ids above every id that the ledger holds or names."""
-    highest = ledger.agg(F.max(F.greatest("entry_id", "reverses_id"))).first()[0] or 0
+    """Give new entries, unique by `key`, consecutive reserved ids above every id that the ledger holds or names."""
+    reserved = ledger.where((F.col("entry_id") > RESERVED_IDS) | (F.col("reverses_id") > RESERVED_IDS))
+    highest = reserved.agg(F.max(F.greatest("entry_id", "reverses_id"))).first()[0] or RESERVED_IDS
     sliced = materialize(entries.withColumn("slice", F.pmod(F.xxhash64(*key), F.lit(NUMBERING_SLICES))))
     numbered = number_rows(sliced, [], ["slice", *key], "slice", "entry_id")
     return numbered.withColumn("entry_id", F.col("entry_id") + highest).drop("slice")

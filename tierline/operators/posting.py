@@ -1,16 +1,19 @@
 """Deciding which ledger entries stored awards and cancellations call for."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.columns import is_true
 from tierline.functions.text import equals
+from tierline.functions.times import calendar_days, moment
 from tierline.operators import ledger, legacy
 from tierline.operators.awards import CAMPAIGN_CYCLE, has_pair, level_of
 from tierline.operators.candidates import all_sponsors, in_cycle, participants, referred_orders, with_verdicts
-from tierline.operators.joins import skew_join, union_all
+from tierline.operators.joins import restrict, skew_join, union_all
 from tierline.operators.tiers import classify
-from tierline.rules import CUSTOMER, FIRST, HALVES, LEGACY_RULES, PAIR, SECOND, LegacyRules
+from tierline.rules import CUSTOMER, FIRST, FORFEIT_RULES, HALVES, LEGACY_RULES, PAIR, SECOND, ForfeitRules, LegacyRules
 from tierline.sources.scratch import materialize
 from tierline.sources.tables import Sources
 
@@ -20,29 +23,29 @@ AWARDED_HALF = ("sponsor_id", "tier", "half")
 QUALIFIED, CANCELLED = 1, 2
 
 
-def with_standing_entries(awards: DataFrame, linked_entries: DataFrame, sources: Sources) -> DataFrame:
-    """Add to one campaign's awards their `tier` and the `standing_entry_id` of a bonus that already pays them.
+def with_earlier_entries(awards: DataFrame, linked_entries: DataFrame, sources: Sources) -> DataFrame:
+    """Add to one campaign's awards their `tier` and the `earlier` ledger entry, if any, that was posted for them.
 
-    Such a bonus was posted by hand or by older software, is not reversed and is not linked to an
-    award yet. If a sponsor has had several cycles, it belongs to the one in which it was earned.
+    Such a bonus was posted by hand or by older software, is not linked to an award yet, and was earned
+    during the award's cycle, which lasts until the sponsor's next. It counts even if it `is_reversed`,
+    since posting it again would undo that decision, but one that stands is preferred.
     """
     cycles = Window.partitionBy(*AWARDED_HALF).orderBy("cycle_start")
-    spans = awards.withColumn("tier", level_of("award_tier")).withColumns(
-        {"is_first_cycle": F.row_number().over(cycles) == 1, "next_cycle_start": F.lead("cycle_start").over(cycles)}
-    )
-    unlinked = ledger.net_bonuses(sources).join(linked_entries, "entry_id", "left_anti")
+    tiered = awards.withColumn("tier", level_of("award_tier"))
+    spans = tiered.withColumn("next_cycle_start", F.lead("cycle_start").over(cycles))
+    unlinked = ledger.judged_bonuses(ledger.bonus_movements(sources)).join(linked_entries, "entry_id", "left_anti")
     entries = unlinked.select(
-        F.col("promoter_id").alias("sponsor_id"), "tier", ledger.half_of_entry().alias("half"), "earned_ts", "entry_id"
+        F.col("promoter_id").alias("sponsor_id"), "tier", ledger.half_of_entry().alias("half"),
+        "is_reversed", "earned_ts", "entry_id",
     )
     earned = F.col("earned_ts")
-    has_begun = F.col("is_first_cycle") | (earned >= F.col("cycle_start"))
-    in_span = has_begun & ~is_true(earned >= F.col("next_cycle_start"))
+    in_span = (earned >= F.col("cycle_start")) & ~is_true(earned >= F.col("next_cycle_start"))
     matches = (
         skew_join(entries, spans, AWARDED_HALF, where=in_span)
         .groupBy("commission_id")
-        .agg(F.min_by("entry_id", F.struct("earned_ts", "entry_id")).alias("standing_entry_id"))
+        .agg(F.min(F.struct("is_reversed", "earned_ts", "entry_id")).alias("earlier"))
     )
-    return awards.withColumn("tier", level_of("award_tier")).join(matches, "commission_id", "left")
+    return tiered.join(matches, "commission_id", "left")
 
 
 def elite_awards(evidence: DataFrame, sources: Sources, rules: LegacyRules = LEGACY_RULES) -> DataFrame:
@@ -78,30 +81,59 @@ def with_amounts(awards: DataFrame, sources: Sources) -> DataFrame:
     )
 
 
-def forfeited_bonuses(sources: Sources, rules: LegacyRules = LEGACY_RULES) -> DataFrame:
-    """The standing bonuses, of either half, whose tier has lost its pair of qualifiers through cancellations.
+def forfeited_bonuses(
+    sources: Sources, run_time: datetime, rules: LegacyRules = LEGACY_RULES, forfeit: ForfeitRules = FORFEIT_RULES
+) -> DataFrame:
+    """The standing bonuses, of either half, whose tier has lost its pair of qualifiers through early cancellations.
 
-    Qualifiers are counted twice: as they are, and as if no order and no promoter had cancelled. The
+    `qualifiers_before` are those that a tier had when its first bonus was earned. `qualifiers_left`
+    leaves out those who have cancelled early by `run_time`, and takes in any who came later. The
     ledger doesn't say under which rules a bonus was earned, so a tier counts whichever is more, its
     participants under today's rules or the qualifiers in its stored window. A bonus that had no pair
-    even without cancellations is left for reconciliation, and so is one from before the present cycle.
+    when it was earned is left for reconciliation, and so is one from before the present cycle.
     """
-    sponsors = all_sponsors(sources.promoters)
-    relevant = sources.replacing(member_orders=sources.orders.where(equals("status", "Active", "Cancelled")))
-    as_they_are = materialize(referred_orders(relevant, sponsors).drop("schedules", "coupon_code"))
-    uncancelled = as_they_are.withColumn("status", F.lit("Active")).replace(CANCELLED, QUALIFIED, "recruit_active")
+    in_present_cycle = F.col("earned_ts").between(F.col("tier1_start"), moment(run_time))
+    bonuses = ledger.net_bonuses(sources).where((F.col("amount") > 0) & F.isnotnull("tier"))
+    starts = sources.promoters.select("promoter_id", "tier1_start")
+    standing = materialize(skew_join(bonuses, starts, "promoter_id", "left_semi", in_present_cycle))
+    # Each tier of a sponsor is judged at a time of its own, so it goes through the rules as a sponsor of its own.
+    cases = standing.groupBy("promoter_id", "tier").agg(
+        F.min("entry_id").alias("case_id"), F.min("earned_ts").alias("first_earned_ts")
+    )
+    windows = sources.promoters.join(cases, "promoter_id").withColumn("promoter_id", F.col("case_id"))
+    orders = materialize(_orders_of_cases(sources, cases, run_time, forfeit))
     counts = union_all(
-        _tier_headcounts(referred, sources.promoters, rules).withColumnRenamed("headcount", name)
-        for name, referred in (("qualifiers_before", uncancelled), ("qualifiers_left", as_they_are))
+        _tier_headcounts(orders.where(counted), windows, rules).withColumnRenamed("headcount", name)
+        for name, counted in (("qualifiers_before", "was_placed"), ("qualifiers_left", "NOT left_early"))
     )
     lost = (
-        counts.groupBy(F.col("sponsor_id").alias("promoter_id"), level_of("label").alias("tier"))
+        counts.groupBy(F.col("sponsor_id").alias("case_id"), level_of("label").alias("tier"))
         .agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("qualifiers_before", "qualifiers_left")))
         .where((F.col("qualifiers_before") >= PAIR) & (F.col("qualifiers_left") < PAIR))
-        .join(sources.promoters.select("promoter_id", "tier1_start"), "promoter_id")
     )
-    standing = ledger.net_bonuses(sources).where(F.col("amount") > 0)
-    return skew_join(standing, lost, ["promoter_id", "tier"], where=F.col("earned_ts") >= F.col("tier1_start"))
+    return skew_join(standing, lost.join(cases, ["case_id", "tier"]), ["promoter_id", "tier"])
+
+
+def _orders_of_cases(sources: Sources, cases: DataFrame, run_time: datetime, forfeit: ForfeitRules) -> DataFrame:
+    """Per case, the sponsor's referred orders that were not cancelled yet when it was earned, as if still active."""
+    relevant = sources.replacing(member_orders=sources.orders.where(equals("status", "Active", "Cancelled")))
+    referred = referred_orders(relevant, all_sponsors(restrict(sources.promoters, cases, "promoter_id")))
+    placed, ended = F.coalesce("order_ts", "created_ts"), F.when(equals("status", "Cancelled"), F.col("status_ts"))
+    has_cancelled = equals("status", "Cancelled") | is_true(F.col("recruit_active") == CANCELLED)
+    is_early = (ended <= moment(run_time)) & (calendar_days(placed, ended) <= forfeit.within_days)
+    judged = {
+        "sponsor_id": F.col("case_id"),
+        "was_placed": placed <= F.col("first_earned_ts"),
+        "left_early": has_cancelled & F.coalesce(is_early, F.lit(forfeit.undated_counts)),
+        "status": F.lit("Active"),
+    }
+    return (
+        skew_join(referred, cases.withColumnRenamed("promoter_id", "sponsor_id").drop("tier"), "sponsor_id")
+        .where(~is_true(ended <= F.col("first_earned_ts")))
+        .withColumns(judged)
+        .replace(CANCELLED, QUALIFIED, "recruit_active")
+        .drop("schedules", "coupon_code")
+    )
 
 
 def _tier_headcounts(referred: DataFrame, promoters: DataFrame, rules: LegacyRules) -> DataFrame:

@@ -1,49 +1,75 @@
-"""The copy of the money ledger to which jobs post, in the same version as whatever else they publish."""
+"""Posting to the money ledger, which belongs to the source system and keeps growing there.
+
+Jobs store only what they add: their own entries, under ids from a reserved range, and the entries
+that they have paid out. The ledger that they read and publish is always the present source with
+those applied, so the source may add and change entries, and take the jobs' over, at any time.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.errors import BadSource
 from tierline.operators.joins import absent_from
-from tierline.operators.ledger import EARNING, UNLINKED, with_unused_ids
+from tierline.operators.ledger import EARNING, RESERVED_IDS, UNLINKED, with_unused_ids
 from tierline.sources.schemas import SCHEMAS
-from tierline.sources.store import Draft
+from tierline.sources.store import Draft, publishing
 from tierline.sources.tables import Sources
 
 LEDGER = "commission_ledger"
+OWN_ENTRIES = "own_entries"
+SETTLED_ENTRIES = "settled_entries"
+
+
+class Books:
+    """The ledger as one run sees and changes it, and the `draft` to which the run writes."""
+
+    def __init__(self, draft: Draft, sources: Sources):
+        self.draft, self._delivered = draft, sources
+        self._taken_over = sources.ledger.where(F.col("entry_id") > RESERVED_IDS)
+        if OWN_ENTRIES in draft:
+            identity = F.struct("promoter_id", "type_code", "amount")
+            both = draft.table(OWN_ENTRIES).select("entry_id", identity.alias("posted")).join(
+                self._taken_over.select("entry_id", identity.alias("delivered")), "entry_id"
+            )
+            if clash := both.where(F.col("posted") != F.col("delivered")).first():
+                raise BadSource(f"the source holds another entry under the reserved id {clash.entry_id}")
+
+    def sources(self) -> Sources:
+        """The sources with everything posted and settled so far, by this run too, in their ledger."""
+        ledger = self._delivered.ledger
+        if OWN_ENTRIES in self.draft:
+            ledger = ledger.unionByName(absent_from(self.draft.table(OWN_ENTRIES), self._taken_over, "entry_id"))
+        if SETTLED_ENTRIES in self.draft:
+            settled = self.draft.table(SETTLED_ENTRIES).select("entry_id", F.lit(True).alias("settled"))
+            ledger = ledger.join(settled, "entry_id", "left").withColumn("paid", F.coalesce("settled", "paid"))
+        return self._delivered.replacing(commission_ledger=ledger.drop("settled"))
+
+    def post(self, journal: str, entries: DataFrame, key: list[str]) -> DataFrame:
+        """Post, unpaid, the entries whose `key` is not in the `journal` yet, and return them with their ids.
+
+        The journal keeps all their columns. They are earnings that reverse nothing, unless they say otherwise.
+        """
+        new = absent_from(entries, self.draft.get(journal), key).select(*entries.columns)
+        posted = self.draft.append(journal, with_unused_ids(new, self.sources().ledger, key))
+        implied = {
+            "paid": F.lit(False),
+            "kind": F.lit(EARNING),
+            "created_ts": F.col("earned_ts"),
+            "reverses_id": F.lit(UNLINKED),
+        }
+        values = implied | {name: F.col(name) for name in posted.columns}
+        typed = [values[field.name].cast(field.dataType).alias(field.name) for field in SCHEMAS[LEDGER]]
+        self.draft.append(OWN_ENTRIES, posted.select(*typed))
+        return posted
 
 
-def open_books(draft: Draft, sources: Sources) -> Sources:
-    """Add the sources' unseen entries to the stored ledger, and return sources that read that ledger.
-
-    A job thus knows its earlier postings whether or not the source system has taken them over yet.
-    If that system has given one of their ids to something else, the job stops.
-    """
-    stored = draft.get(LEDGER)
-    if stored is not None:
-        identity = F.struct("promoter_id", "type_code", "created_ts")
-        both = stored.select("entry_id", identity.alias("stored")).join(
-            sources.ledger.select("entry_id", identity.alias("delivered")), "entry_id"
-        )
-        if clash := both.where(F.col("stored") != F.col("delivered")).first():
-            raise BadSource(f"ledger entry {clash.entry_id} is not the entry stored under that id")
-    draft.append(LEDGER, absent_from(sources.ledger, stored, "entry_id"))
-    return sources.replacing(commission_ledger=draft.table(LEDGER))
-
-
-def post(draft: Draft, journal: str, entries: DataFrame, key: list[str]) -> DataFrame:
-    """Append unpaid entries to the opened ledger under unused ids, and with all their columns to a `journal`.
-
-    Entries are earnings that reverse nothing, unless they say otherwise. They are returned with their ids.
-    """
-    posted = draft.append(journal, with_unused_ids(entries, draft.table(LEDGER), key))
-    implied = {
-        "paid": F.lit(False),
-        "kind": F.lit(EARNING),
-        "created_ts": F.col("earned_ts"),
-        "reverses_id": F.lit(UNLINKED),
-    }
-    values = implied | {name: F.col(name) for name in posted.columns}
-    typed = [values[field.name].cast(field.dataType).alias(field.name) for field in SCHEMAS[LEDGER]]
-    draft.append(LEDGER, posted.select(*typed))
-    return posted
+@contextmanager
+def bookkeeping(sources: Sources, location: str) -> Iterator[Books]:
+    """Open the books at a location, and publish the resulting ledger together with whatever the block writes."""
+    with publishing(sources.spark, location) as draft:
+        books = Books(draft, sources)
+        yield books
+        draft.replace(LEDGER, books.sources().ledger)

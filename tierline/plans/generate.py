@@ -1,6 +1,7 @@
 """The award job: turn stored trackings into awards and their evidence."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from tierline.functions.times import moment
 from tierline.operators.awards import AWARD_KEY, award_details
 from tierline.operators.campaigns import find_campaign
 from tierline.operators.joins import absent_from
-from tierline.plans.state import AWARDS, DETAILS, TRACKINGS, Scope, require_consistent
+from tierline.plans.state import AWARDS, DETAILS, TRACKINGS, Scope, Sponsors, require_consistent
 from tierline.rules import BONUS_RULES, BonusRules
+from tierline.session import background
 from tierline.sources.store import Draft, Snapshot, publishing
 from tierline.sources.tables import Sources
 
@@ -20,22 +22,24 @@ def generate_awards(
     state_location: str,
     run_time: datetime,
     campaign: int | str | None = None,
-    sponsors: DataFrame | None = None,
+    sponsors: Sponsors = None,
     trackings: DataFrame | None = None,
     rules: BonusRules = BONUS_RULES,
 ) -> Snapshot:
     """Publish the awards and details that are missing, for all campaigns and sponsors unless told otherwise.
 
     The state's own trackings are judged, unless others are given, such as those of an older release,
-    whose awards need a location of their own. Nothing is ever withdrawn, and a second run adds nothing.
+    whose awards need a location of their own and may name any campaign that they do. What is added is
+    checked before it is published. Nothing is ever withdrawn, and a second run adds nothing.
     """
     scope = Scope(None if campaign is None else find_campaign(sources.promotions, campaign), sponsors)
     with publishing(sources.spark, state_location) as draft:
         judged = scope.table(draft, TRACKINGS) if trackings is None else scope.narrow(trackings)
-        granted = grant_awards(draft, scope, judged, sources, run_time, rules)
-        if trackings is None:
-            for name, added in granted.items():
-                require_consistent(name, added, draft, sources)
+        campaigns = sources.promotions if trackings is None else judged.select("promotion_id").distinct()
+        linked = {TRACKINGS: judged, "promotions": campaigns}
+        with background(sources.spark) as meanwhile:
+            for name, added in grant_awards(draft, scope, judged, sources, run_time, rules).items():
+                meanwhile(partial(require_consistent, name, added, draft, sources, scope, **linked))
     return draft
 
 

@@ -13,14 +13,16 @@ from tierline.operators.candidates import CYCLE, all_sponsors, referred_orders
 from tierline.operators.joins import absent_from, skew_join, union_all
 from tierline.operators.ordered import first_rows
 from tierline.operators.static_windows import static_tiers, with_static_payments
-from tierline.plans.books import open_books, post
+from tierline.plans.books import Books, bookkeeping
 from tierline.rules import LEGACY_RULES, PAIR, LegacyRules
+from tierline.session import background
 from tierline.sources.scratch import materialize
-from tierline.sources.store import Draft, publishing
+from tierline.sources.store import publishing
 from tierline.sources.tables import Sources
 
 STATIC_TRACKINGS = "static_trackings"
 LEGACY_POSTINGS = "legacy_postings"
+HELD_POSTINGS = "held_legacy_postings"
 PROMOTERS = "promoters"
 
 
@@ -49,14 +51,14 @@ def post_first_halves(
     """Post the first halves due to all promoters, or to each `promoter_id` in `changed` and their sponsors.
 
     The ledger with the new entries and the promoters with their moved windows are published together,
-    so a restart posts nothing twice. Returns the entries of this run.
+    so a restart posts nothing twice. An entry for which the ledger types give no rate counts as posted,
+    but goes to `HELD_POSTINGS` instead of the ledger. Returns the entries of this run.
     """
-    with publishing(sources.spark, location) as draft:
-        books = _resume(draft, sources, rules)
-        sponsors = legacy.with_direct_sponsors(books.promoters, changed)
-        counts = legacy.window_counts(books, sponsors, rules).withColumn("run_ts", moment(run_time))
-        due = legacy.due_entries(counts, sponsors, books, rules)
-        return _post_and_advance(draft, sources, due, rules)
+    with bookkeeping(sources, location) as books:
+        seen = _resume(books, rules)
+        sponsors = legacy.with_direct_sponsors(seen.promoters, changed)
+        counts = legacy.window_counts(seen, sponsors, rules).withColumn("run_ts", moment(run_time))
+        return _post_and_advance(books, legacy.due_entries(counts, sponsors, seen, rules), rules)
 
 
 def backfill_first_halves(sources: Sources, location: str, rules: LegacyRules = LEGACY_RULES) -> DataFrame:
@@ -67,39 +69,50 @@ def backfill_first_halves(sources: Sources, location: str, rules: LegacyRules =
     dated to their call. Sponsors don't affect each other, so each pass finds the next posting of all
     of them at once, and since a sponsor earns only a few there are only a few passes.
     """
-    with publishing(sources.spark, location) as draft:
-        books = _resume(draft, sources, rules)
-        candidates = materialize(legacy.qualifiers(referred_orders(books, all_sponsors(books.promoters)), rules))
+    with bookkeeping(sources, location) as books:
+        seen = _resume(books, rules)
+        candidates = materialize(legacy.qualifiers(referred_orders(seen, all_sponsors(seen.promoters)), rules))
         called = F.explode(F.array("promoter_id", "sponsor_id")).alias("sponsor_id")
-        calls = books.promoters.select(called, F.col("enroll_ts").alias("run_ts"))
+        calls = seen.promoters.select(called, F.col("enroll_ts").alias("run_ts"))
 
-        sponsors = _with_last_posting(books.promoters, draft.get(LEGACY_POSTINGS))
-        passes = [materialize(_next_postings(books, sponsors, candidates, calls, rules))]
+        sponsors = _with_last_posting(seen.promoters, _postings(books))
+        passes = [materialize(_next_postings(seen, sponsors, candidates, calls, rules))]
         while not passes[-1].isEmpty():
             found = union_all(passes)
-            moved = legacy.advance_windows(books.promoters, found, rules)
+            moved = legacy.advance_windows(seen.promoters, found, rules)
             sponsors = materialize(_with_last_posting(moved, passes[-1]).where(F.isnotnull("last_posting_ts")))
-            ledger = union_all([books.ledger, found.withColumn("created_ts", F.col("earned_ts"))])
-            later = _next_postings(books.replacing(commission_ledger=ledger), sponsors, candidates, calls, rules)
+            ledger = union_all([seen.ledger, found.withColumn("created_ts", F.col("earned_ts"))])
+            later = _next_postings(seen.replacing(commission_ledger=ledger), sponsors, candidates, calls, rules)
             passes.append(materialize(later))
-        return _post_and_advance(draft, sources, union_all(passes), rules)
+        return _post_and_advance(books, union_all(passes), rules)
+
+
+def _postings(books: Books) -> DataFrame | None:
+    """The entries that this rule set has added, held ones included."""
+    if LEGACY_POSTINGS not in books.draft:
+        return None
+    return union_all(map(books.draft.table, (LEGACY_POSTINGS, HELD_POSTINGS)))
 
 
-def _resume(draft: Draft, sources: Sources, rules: LegacyRules) -> Sources:
+def _resume(books: Books, rules: LegacyRules) -> Sources:
     """The sources with the entries and window moves of earlier runs."""
-    books, earlier = open_books(draft, sources), draft.get(LEGACY_POSTINGS)
+    sources, earlier = books.sources(), _postings(books)
     if earlier is None:
-        return books
+        return sources
+    held = books.draft.table(HELD_POSTINGS).withColumn("created_ts", F.col("earned_ts"))
     moved = legacy.advance_windows(sources.promoters, earlier, rules).drop("advanced")
-    return books.replacing(promoters=materialize(moved))
+    return sources.replacing(promoters=materialize(moved), commission_ledger=union_all([sources.ledger, held]))
 
 
-def _post_and_advance(draft: Draft, sources: Sources, due: DataFrame, rules: LegacyRules) -> DataFrame:
+def _post_and_advance(books: Books, due: DataFrame, rules: LegacyRules) -> DataFrame:
     key = ["promoter_id", "type_code", "earned_ts"]
-    posted = post(draft, LEGACY_POSTINGS, absent_from(due, draft.get(LEGACY_POSTINGS), key), key)
-    advanced = legacy.advance_windows(sources.promoters, draft.table(LEGACY_POSTINGS), rules)
-    draft.replace(PROMOTERS, advanced.drop("advanced"))
-    return posted
+    new = materialize(absent_from(due, _postings(books), key).select(*due.columns))
+    with background(books.draft.spark) as meanwhile:
+        held = meanwhile(books.draft.append, HELD_POSTINGS, new.where(F.isnull("amount")))
+        posted = books.post(LEGACY_POSTINGS, new.where(F.isnotnull("amount")), key)
+    advanced = legacy.advance_windows(books.sources().promoters, _postings(books), rules)
+    books.draft.replace(PROMOTERS, advanced.drop("advanced"))
+    return union_all([posted, held.result()])
 
 
 def _with_last_posting(promoters: DataFrame, postings: DataFrame | None) -> DataFrame:

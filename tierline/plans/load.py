@@ -5,7 +5,6 @@ one step. All tables are published together after they have been checked.
 """
 
 from datetime import datetime
-from enum import IntEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,16 @@ from tierline.operators.joins import absent_from, restrict, skew_join
 from tierline.operators.renewals import good_payments, payment_links
 from tierline.operators.tiers import classify
 from tierline.plans.generate import grant_awards
-from tierline.plans.state import CANDIDATES, CONSTRAINTS, TRACKINGS, TRANSITIONS, Scope, require_consistent
+from tierline.plans.state import (
+    CANDIDATES,
+    CONSTRAINTS,
+    TRACKINGS,
+    TRANSITIONS,
+    Scope,
+    Sponsors,
+    campaign_part,
+    require_consistent,
+)
 from tierline.rules import BONUS_RULES, BonusRules
 from tierline.session import background
 from tierline.sources.scratch import materialize
@@ -28,37 +36,28 @@ from tierline.sources.store import Draft, Snapshot, publishing
 from tierline.sources.tables import Sources
 
 # Notes published with the state, each a time per campaign: of its latest run, and of the latest run
-# that left no sponsor and no step behind.
+# that left no sponsor behind.
 LAST_RUN = "last_run"
 COMPLETE_THROUGH = "complete_through"
 
 
-class Step(IntEnum):
-    """How far a load goes. Stopping early leaves time for review; the award job can follow later."""
-
-    CANDIDATES = 1
-    TRACKINGS = 2
-    AWARDS = 3
-
-
 def load(
     sources: Sources,
     state_location: str,
     campaign: int | str,
     run_time: datetime,
-    sponsors: DataFrame | None = None,
-    through: Step = Step.AWARDS,
+    sponsors: Sponsors = None,
     rules: BonusRules = BONUS_RULES,
 ) -> Snapshot:
-    """Bring a campaign's state up to date, for all sponsors or for the `sponsor_id` values in `sponsors`.
+    """Bring a campaign's state up to date, for all sponsors or for some. No other campaign's files are touched.
 
     A run that fails publishes nothing, and can simply be started again. Repeating a run on the same
     inputs changes only `last_seen_at`.
     """
     chosen = find_campaign(sources.promotions, campaign)
     with publishing(sources.spark, state_location) as draft:
-        LoadRun(draft, sources, chosen, run_time, sponsors, rules).write(through)
-        if sponsors is None and through == Step.AWARDS:
+        LoadRun(draft, sources, chosen, run_time, sponsors, rules).write()
+        if sponsors is None:
             _note(draft, COMPLETE_THROUGH, chosen, run_time)
     return draft
 
@@ -113,49 +112,48 @@ class LoadRun:
         sources: Sources,
         campaign: Campaign,
         run_time: datetime,
-        sponsors: DataFrame | None,
+        sponsors: Sponsors,
         rules: BonusRules,
     ):
         last_run = _noted(draft, LAST_RUN, campaign)
         if last_run is not None and last_run > run_time:
             raise StaleRun(f"{campaign.code} has been loaded at {last_run}, which is after {run_time}")
-        self.draft, self.sources, self.campaign, self.run_time, self.rules = draft, sources, campaign, run_time, rules
-        self.is_partial = sponsors is not None
-        self.scope = Scope(campaign, materialize(sponsors.select("sponsor_id").distinct()) if self.is_partial else None)
+        if isinstance(sponsors, DataFrame):
+            sponsors = materialize(sponsors.select("sponsor_id").distinct())
+        self.draft, self.campaign, self.run_time, self.rules = draft, campaign, run_time, rules
+        self.is_partial, self.scope = sponsors is not None, Scope(campaign, sponsors)
+        self.sources = self.scope.sources(sources)
         self.cycles = self.scope.of_sponsors(sponsor_cycles(sources.promoters))
 
-    def write(self, through: Step = Step.AWARDS) -> None:
-        """Write the run's changes, checking each table while the next is being made.
+    def write(self) -> None:
+        """Write the run's changes to all five tables, checking each while the next is being made.
 
         A full run needs the payments of nearly any order, so it ranks them while it finds candidates.
         """
         with background(self.draft.spark) as meanwhile:
-            all_links = meanwhile(self._all_links) if through >= Step.TRACKINGS and not self.is_partial else None
+            all_links = None if self.is_partial else meanwhile(self._all_links)
             found = judged_candidates(self.sources, self.cycles, self.campaign.excluded_products, self.rules)
             candidates = self._merge(CANDIDATES, found)
             meanwhile(self._check, CANDIDATES, candidates)
-            if through >= Step.TRACKINGS:
-                trackings = self._merge(TRACKINGS, self._track(candidates, all_links and all_links.result()))
-                meanwhile(self._check, TRACKINGS, trackings)
-                meanwhile(self._log_transitions, trackings)
-            if through >= Step.AWARDS:
-                granted = grant_awards(self.draft, self.scope, trackings, self.sources, self.run_time, self.rules)
-                for name, added in granted.items():
-                    meanwhile(self._check, name, added)
+            trackings = self._merge(TRACKINGS, self._track(candidates, all_links and all_links.result()))
+            meanwhile(self._check, TRACKINGS, trackings)
+            meanwhile(self._log_transitions, trackings)
+            granted = grant_awards(self.draft, self.scope, trackings, self.sources, self.run_time, self.rules)
+            for name, added in granted.items():
+                meanwhile(self._check, name, added)
         _note(self.draft, LAST_RUN, self.campaign, self.run_time)
 
     def _merge(self, name: str, found: DataFrame) -> DataFrame:
-        """Merge found rows into a stored table and return the scope's rows, retired ones included."""
+        """Merge found rows into the campaign's part of a table and return the scope's rows, retired ones included.
+
+        Files are sorted by sponsor, so that a filter on one skips nearly all of each.
+        """
         row_id, key = CONSTRAINTS[name].row_id, CONSTRAINTS[name].natural_key
         promotion_id = F.lit(self.campaign.promotion_id).cast("long")
         identified = found.select(promotion_id.alias("promotion_id"), "*").select(stable_id(*key).alias(row_id), "*")
         merged = merge_run(self.scope.get(self.draft, name), identified, self.cycles, row_id, self.run_time)
-        if self.is_partial:
-            return self.draft.upsert(name, merged, key=[row_id])
-        is_ours = F.col("promotion_id") == promotion_id
-        if name in self.draft:
-            merged = merged.unionByName(self.draft.table(name).where(~is_ours))
-        return self.draft.replace(name, merged).where(is_ours)
+        part, rows = campaign_part(name, self.campaign.promotion_id), merged.sortWithinPartitions("sponsor_id")
+        return self.draft.upsert(part, rows, key=[row_id]) if self.is_partial else self.draft.replace(part, rows)
 
     def _all_links(self) -> DataFrame:
         return materialize(payment_links(good_payments(self.sources.payments)))
@@ -168,13 +166,13 @@ class LoadRun:
         return tracked(seen, links, self.rules)
 
     def _log_transitions(self, trackings: DataFrame) -> None:
-        log = self.draft.get(TRANSITIONS)
+        log = self.scope.get(self.draft, TRANSITIONS)
         logged = None if log is None else log.where(F.col("created_at") == moment(self.run_time))
         unlogged = absent_from(transitions(trackings, self.run_time), logged, "transition_id")
         self._check(TRANSITIONS, self.draft.append(TRANSITIONS, unlogged))
 
     def _check(self, name: str, written: DataFrame) -> None:
-        require_consistent(name, written, self.draft, self.sources)
+        require_consistent(name, written, self.draft, self.sources, self.scope)
 
 
 def _noted(state: Snapshot, note: str, campaign: Campaign) -> datetime | None:

@@ -1,5 +1,6 @@
 """Jobs that move money: paying stored awards, and taking back bonuses whose members have cancelled."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,15 +12,18 @@ from tierline.operators import ledger, posting
 from tierline.operators.awards import AWARD_KEY
 from tierline.operators.campaigns import find_campaign
 from tierline.operators.candidates import CYCLE
-from tierline.plans.books import open_books, post
+from tierline.operators.joins import skew_join
+from tierline.plans.books import LEDGER, bookkeeping
 from tierline.plans.reports import award_evidence
-from tierline.plans.state import AWARDS, Scope
-from tierline.rules import LEGACY_RULES, LegacyRules
+from tierline.plans.state import AWARDS, Scope, require_consistent
+from tierline.rules import FORFEIT_RULES, LEGACY_RULES, ForfeitRules, LegacyRules
 from tierline.sources.scratch import materialize
 from tierline.sources.store import Snapshot, publishing
 from tierline.sources.tables import Sources
 
 AWARD_POSTINGS = "award_postings"
+AWARD_LINKS = "award_links"
+BROKEN_LINKS = "broken_links"
 LAST_OUTCOMES = "last_posting_outcomes"
 REVERSAL_POSTINGS = "reversal_postings"
 
@@ -30,31 +34,61 @@ def post_awards(
     """Give each stored award of a campaign its one ledger entry, and return the awards that had none.
 
     `outcome` is POSTED for a new entry. It is LINKED if the ledger already pays the award: by hand, by
-    older software, or for the same cycle under another campaign. It is NO_RATE if the ledger types give
-    no type or amount; such an award waits for a later run. Entries and links are published together,
-    so no award is paid twice.
+    older software, or for the same cycle under another campaign. It is REVERSED if such an entry was
+    taken back; the award is linked to it and not paid again. In both cases `matched_entry_id` is the
+    `entry_id`. It is NO_RATE if the ledger types give no type or amount; such an award waits for a
+    later run. Entries and links are checked and published together, so no award is paid twice.
     """
     scope = Scope(find_campaign(sources.promotions, campaign))
-    with publishing(sources.spark, state_location) as draft:
+    with bookkeeping(sources, state_location) as books:
+        draft = books.draft
         award_columns = draft.table(AWARDS).columns
-        waiting = materialize(_unlinked_awards(draft, open_books(draft, sources), scope, rules))
-        posted = post(draft, AWARD_POSTINGS, _entries_for(waiting, run_time, rules), ["commission_id"])
+        waiting = materialize(_unlinked_awards(draft, books.sources(), scope, rules))
+        posted = books.post(AWARD_POSTINGS, _entries_for(waiting, run_time, rules), ["commission_id"])
         outcomes = draft.replace(LAST_OUTCOMES, _outcomes(waiting, posted))
-        linked = outcomes.where(F.isnotnull("ledger_entry_id"))
-        draft.upsert(AWARDS, linked.select(*award_columns), key=["commission_id"])
+        links = draft.append(AWARD_LINKS, outcomes.where(F.isnotnull("entry_id")))
+        linked = links.withColumnRenamed("entry_id", "ledger_entry_id").select(*award_columns)
+        written = draft.upsert(AWARDS, linked, key=["commission_id"])
+        require_consistent(AWARDS, written, draft, sources, scope, **{LEDGER: books.sources().ledger})
     return outcomes.drop("created_at")
 
 
+@dataclass(frozen=True)
+class LinkAudit:
+    """The published outcome of an audit of ledger links. It has `passed` if none is `broken`."""
+
+    passed: bool
+    broken: DataFrame
+
+
+def audit_links(state_location: str, checked_ledger: DataFrame, report_location: str) -> LinkAudit:
+    """Publish the stored awards whose link names no entry of a ledger, such as one restored from an older copy.
+
+    Each comes with how it was linked, so that the entry can be made again. Nothing else is changed.
+    """
+    state = Snapshot(checked_ledger.sparkSession, state_location)
+    awards = state.table(AWARDS).select("commission_id", *AWARD_KEY, F.col("ledger_entry_id").alias("entry_id"))
+    lost = skew_join(awards.where(F.isnotnull("entry_id")), checked_ledger.select("entry_id"), "entry_id", "left_anti")
+    if AWARD_LINKS in state:
+        how = state.table(AWARD_LINKS).select("commission_id", "outcome", "matched_entry_id", "type_code", "amount")
+        lost = lost.join(how, "commission_id", "left")
+    with publishing(state.spark, report_location) as report:
+        broken = report.replace(BROKEN_LINKS, lost)
+        report.notes["passed"] = broken.isEmpty()
+    return LinkAudit(report.notes["passed"], broken)
+
+
 def _unlinked_awards(state: Snapshot, books: Sources, scope: Scope, rules: LegacyRules) -> DataFrame:
     stored, same_bonus = state.table(AWARDS), [*CYCLE, "award_tier", "half"]
     links = stored.where(F.isnotnull("ledger_entry_id"))
     linked = links.groupBy(*same_bonus).agg(F.min("ledger_entry_id").alias("entry_id"))
     awards = (
-        posting.with_standing_entries(scope.narrow(stored), linked, books)
+        posting.with_earlier_entries(scope.narrow(stored), linked, books)
         .join(posting.elite_awards(award_evidence(state, scope), books, rules), "commission_id", "left")
         .join(linked, same_bonus, "left")
-        .withColumn("paid_by", F.coalesce("entry_id", "standing_entry_id"))
-        .drop("entry_id")
+        .withColumn("paid_by", F.coalesce("entry_id", "earlier.entry_id"))
+        .withColumn("was_reversed", F.isnull("entry_id") & F.col("earlier.is_reversed"))
+        .drop("entry_id", "earlier")
     )
     return posting.with_amounts(awards, books).where(F.isnull("ledger_entry_id"))
 
@@ -70,16 +104,24 @@ def _entries_for(awards: DataFrame, run_time: datetime, rules: LegacyRules) -> D
 
 
 def _outcomes(awards: DataFrame, posted: DataFrame) -> DataFrame:
-    outcome = first_match([(F.isnotnull("entry_id"), "POSTED"), (F.isnotnull("paid_by"), "LINKED")])
+    outcome = first_match(
+        [(F.isnotnull("entry_id"), "POSTED"), (F.col("was_reversed"), "REVERSED"), (F.isnotnull("paid_by"), "LINKED")]
+    )
     return awards.join(posted.select("commission_id", "entry_id"), "commission_id", "left").select(
         "commission_id", *AWARD_KEY, "created_at",
-        F.coalesce("paid_by", "entry_id").alias("ledger_entry_id"),
-        "type_code", "amount", outcome.otherwise("NO_RATE").alias("outcome"),
+        outcome.otherwise("NO_RATE").alias("outcome"),
+        F.col("paid_by").alias("matched_entry_id"),
+        F.coalesce("paid_by", "entry_id").alias("entry_id"),
+        "type_code", "amount",
     )
 
 
 def reverse_cancelled(
-    sources: Sources, location: str, run_time: datetime, rules: LegacyRules = LEGACY_RULES
+    sources: Sources,
+    location: str,
+    run_time: datetime,
+    rules: LegacyRules = LEGACY_RULES,
+    forfeit: ForfeitRules = FORFEIT_RULES,
 ) -> DataFrame:
     """Post a linked reversal for each bonus that cancellations have forfeited, and return the reversals.
 
@@ -87,15 +129,15 @@ def reverse_cancelled(
     reversal type is not reversed.
     """
     now = moment(run_time)
-    with publishing(sources.spark, location) as draft:
-        books = open_books(draft, sources)
-        types = ledger.type_per_tier(books.ledger_types, ledger.REVERSAL).select("tier", "type_code")
-        reversals = posting.forfeited_bonuses(books, rules).drop("type_code").join(types, "tier").select(
+    with bookkeeping(sources, location) as books:
+        types = ledger.type_per_tier(sources.ledger_types, ledger.REVERSAL).select("tier", "type_code")
+        forfeited = posting.forfeited_bonuses(books.sources(), run_time, rules, forfeit)
+        reversals = forfeited.drop("type_code").join(types, "tier").select(
             "promoter_id", "tier", "type_code", (-F.col("amount")).alias("amount"),
             F.col("entry_id").alias("reverses_id"),
             F.lit(ledger.REVERSAL).alias("kind"),
             F.lit("Member cancelled").alias("description"),
             now.alias("earned_ts"), now.alias("payment_ts"), "qualifiers_before", "qualifiers_left",
         )
-        posted = post(draft, REVERSAL_POSTINGS, reversals, ["reverses_id"])
+        posted = books.post(REVERSAL_POSTINGS, reversals, ["reverses_id"])
     return posted.select("entry_id", *reversals.columns)

@@ -9,7 +9,7 @@ from tierline.functions.columns import first_match, is_true
 from tierline.functions.text import equals
 from tierline.operators import screen
 from tierline.operators.awards import AWARD_KEY
-from tierline.operators.campaigns import campaign_in_force, find_campaign
+from tierline.operators.campaigns import Campaign, campaign_in_force, find_campaign
 from tierline.operators.candidates import (
     CYCLE,
     all_sponsors,
@@ -19,18 +19,20 @@ from tierline.operators.candidates import (
     referred_orders,
     rejection_reason,
 )
-from tierline.operators.joins import skew_join
+from tierline.operators.joins import restrict, skew_join
 from tierline.operators.renewals import (
     PAYMENT_COLUMNS,
     RENEWAL_COLUMNS,
+    good_payments,
     linked_payment_times,
+    succeeded,
     with_linked_renewal,
     with_order_renewal,
     with_order_time,
     with_payment_totals,
 )
 from tierline.operators.tiers import BOUNDARIES, classify
-from tierline.plans.state import AWARDS, DETAILS, EVERYTHING, TRACKINGS, Scope
+from tierline.plans.state import AWARDS, DETAILS, EVERYTHING, TRACKINGS, Scope, Sponsors
 from tierline.rules import BONUS_RULES, FIRST, PROMOTER, SECOND, TENANT, TIER1, TIER1_EXT, TIER_LABELS, BonusRules
 from tierline.sources.scratch import materialize
 from tierline.sources.store import Snapshot
@@ -74,11 +76,12 @@ def award_audit(
     sources: Sources,
     state_location: str,
     report_time: datetime,
-    sponsors: DataFrame | None = None,
+    sponsors: Sponsors = None,
     rules: BonusRules = BONUS_RULES,
+    campaign: int | str | None = None,
 ) -> DataFrame:
-    """Every award of the campaign in force, with its evidence and whether each renewal still holds."""
-    scope = Scope(campaign_in_force(sources.promotions, report_time), sponsors)
+    """Every award of a campaign, by default the one in force, with its evidence and whether each renewal holds."""
+    scope = Scope(_reported_campaign(sources, campaign, report_time), sponsors)
     evidence = _judged_evidence(sources, Snapshot(sources.spark, state_location), scope, rules)
     verdict = first_match(
         [(F.col("half") == FIRST, "USED_FOR_FIRST_HALF"), (F.col("has_renewal"), "USED_FOR_SECOND_HALF")]
@@ -105,26 +108,32 @@ def renewed_first_tier(sources: Sources, state_location: str, rules: BonusRules
     )
 
 
+def _reported_campaign(sources: Sources, campaign: int | str | None, report_time: datetime) -> Campaign:
+    if campaign is None:
+        return campaign_in_force(sources.promotions, report_time)
+    return find_campaign(sources.promotions, campaign)
+
+
 def _judged_evidence(sources: Sources, state: Snapshot, scope: Scope, rules: BonusRules) -> DataFrame:
     times = linked_payment_times(scope.table(state, TRACKINGS), sources.payments)
     return with_linked_renewal(with_order_time(award_evidence(state, scope), sources.orders), times, rules)
 
 
 class StatusScreen:
-    """The status screen of the campaign in force, in layers of growing detail over one version of the state."""
+    """The status screen of a campaign, by default the one in force, in layers of growing detail."""
 
     def __init__(
         self,
         sources: Sources,
         state_location: str,
         report_time: datetime,
-        sponsors: DataFrame | None = None,
+        sponsors: Sponsors = None,
         rules: BonusRules = BONUS_RULES,
+        campaign: int | str | None = None,
     ):
-        scope = Scope(campaign_in_force(sources.promotions, report_time), sponsors)
+        scope = Scope(_reported_campaign(sources, campaign, report_time), sponsors)
         state = Snapshot(sources.spark, state_location)
         self._stored = {name: scope.table(state, name) for name in (TRACKINGS, AWARDS, DETAILS)}
-        self._good = scope.good_payments(sources.payments, self._stored[TRACKINGS])
         self._sources, self._today, self._rules = sources, report_time.date(), rules
 
     def rows(self) -> DataFrame:
@@ -133,10 +142,11 @@ class StatusScreen:
         return screen.with_projected_windows(screen.with_supported_award(shown, self._stored[DETAILS]), self._rules)
 
     def statuses(self) -> DataFrame:
-        """`rows`, judged by the orders and payments as they are now."""
-        times = linked_payment_times(self._stored[TRACKINGS], self._sources.payments)
-        judged = with_linked_renewal(self.rows(), times, self._rules)
-        return screen.with_status(with_payment_totals(judged, self._good), self._today)
+        """`rows`, judged by the orders and payments as they are now. Only shown orders' payments are kept."""
+        shown = materialize(self.rows())
+        payments = materialize(restrict(self._sources.payments.where(succeeded()), shown, "order_id"))
+        judged = with_linked_renewal(shown, linked_payment_times(shown, payments), self._rules)
+        return screen.with_status(with_payment_totals(judged, good_payments(payments)), self._today)
 
     def report(self, all_columns: bool = False) -> DataFrame:
         """The sorted screen: what a sponsor sees or, with `all_columns`, what support staff need to trace it."""
@@ -155,12 +165,12 @@ class StatusScreen:
 
 
 def sponsor_drilldown(
-    sources: Sources, campaign: int | str, sponsors: DataFrame | None = None, rules: BonusRules = BONUS_RULES
+    sources: Sources, campaign: int | str, sponsors: Sponsors = None, rules: BonusRules = BONUS_RULES
 ) -> DataFrame:
     """The active orders that reach each sponsor at any time, with their payments and the tier they count for."""
     scope = Scope(find_campaign(sources.promotions, campaign), sponsors)
     qualifies = rejection_reason(scope.campaign.excluded_products, rules).isNull()
-    active = sources.replacing(member_orders=sources.orders.where(is_active_order()))
+    active = scope.sources(sources).replacing(member_orders=sources.orders.where(is_active_order()))
     referred = materialize(
         referred_orders(active, scope.of_sponsors(all_sponsors(sources.promoters))).select(
             *CYCLE, "candidate_key", "candidate_type", "customer_id", "user_id", "order_id", "order_ts", "product_code",

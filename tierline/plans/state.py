@@ -1,5 +1,6 @@
 """The five tables that the bonus jobs keep between runs, and the rules that they must obey."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,6 +13,7 @@ from tierline.operators.constraints import Constraints, require_clean, violation
 from tierline.operators.history import CANDIDATE_KEY, TRACKING_KEY
 from tierline.operators.joins import restrict, skew_join, union_all
 from tierline.operators.renewals import good_payments
+from tierline.plans.books import LEDGER
 from tierline.rules import AWARD_TIERS, CANDIDATE_TYPES, CHANGE_TYPES, HALVES, TIER_LABELS
 from tierline.sources.store import Snapshot
 from tierline.sources.tables import Sources
@@ -22,6 +24,9 @@ TRANSITIONS = "transitions"
 AWARDS = "awards"
 DETAILS = "award_details"
 
+# Plain ids, which reach the file scans as filters, a table of `sponsor_id` values of any size, or None for all.
+Sponsors = Collection[int] | DataFrame | None
+
 _PARTICIPANT = ("candidate_type", "customer_id", "user_id")
 _SEEN = ("is_current", "first_seen_at", "last_seen_at")
 _CAMPAIGN = {"promotion_id": ("promotions", "promotion_id")}
@@ -54,7 +59,7 @@ CONSTRAINTS = {
         required=(*AWARD_KEY, "created_at"),
         allowed={"award_tier": AWARD_TIERS, "half": HALVES},
         natural_key=AWARD_KEY,
-        foreign_keys=_CAMPAIGN,
+        foreign_keys=_CAMPAIGN | {"ledger_entry_id": (LEDGER, "entry_id")},
     ),
     DETAILS: Constraints(
         "commission_id",
@@ -65,18 +70,32 @@ CONSTRAINTS = {
 }
 
 
+def campaign_part(name: str, promotion_id: int) -> str:
+    """Candidates and trackings, which a load rewrites, are stored apart for each campaign."""
+    return f"{name}/{promotion_id}"
+
+
 @dataclass(frozen=True)
 class Scope:
-    """What a job looks at: one campaign, and the `sponsor_id` values in a table. None means all."""
+    """What a job looks at: one campaign and some sponsors. None means all."""
 
     campaign: Campaign | None = None
-    sponsors: DataFrame | None = None
+    sponsors: Sponsors = None
 
     def of_sponsors(self, rows: DataFrame) -> DataFrame:
         """The rows of the scope's sponsors."""
         if self.sponsors is None:
             return rows
-        return skew_join(rows, self.sponsors.select("sponsor_id"), "sponsor_id", "left_semi")
+        if isinstance(self.sponsors, DataFrame):
+            return skew_join(rows, self.sponsors.select("sponsor_id"), "sponsor_id", "left_semi")
+        return rows.where(F.col("sponsor_id").isin(list(self.sponsors)))
+
+    def sources(self, sources: Sources) -> Sources:
+        """The sources without the promoters who are neither one of the plain ids nor a recruit of one."""
+        if self.sponsors is None or isinstance(self.sponsors, DataFrame):
+            return sources
+        is_ours, is_recruit = (F.col(name).isin(list(self.sponsors)) for name in ("promoter_id", "sponsor_id"))
+        return sources.replacing(promoters=sources.promoters.where(is_ours | is_recruit))
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows of the scope's campaign and sponsors."""
@@ -90,7 +109,8 @@ class Scope:
 
     def table(self, state: Snapshot, name: str) -> DataFrame:
         """The scope's rows of a state table that must exist."""
-        return self.narrow(state.table(name))
+        has_part = self.campaign is not None and campaign_part(name, self.campaign.promotion_id) in state
+        return self.narrow(state.table(campaign_part(name, self.campaign.promotion_id) if has_part else name))
 
     def get(self, state: Snapshot, name: str) -> DataFrame | None:
         """The same, or None if the table has never been written."""
@@ -100,9 +120,18 @@ class Scope:
 EVERYTHING = Scope()
 
 
-def require_consistent(name: str, written: DataFrame, state: Snapshot, sources: Sources) -> None:
-    """Raise `BrokenConstraint` if rows that were just written to a state table break one of its rules."""
-    require_clean(name, written, CONSTRAINTS[name], partial(_linked_table, state, sources))
+def require_consistent(
+    name: str, written: DataFrame, state: Snapshot, sources: Sources, scope: Scope, **linked: DataFrame
+) -> None:
+    """Raise `BrokenConstraint` if rows of a scope that were just written to a state table break one of its rules.
+
+    Rows may refer to the scope's stored rows, to the campaigns and to any further `linked` tables.
+    Only a job that passes the ledger may link awards to it.
+    """
+    linked = {"promotions": sources.promotions, LEDGER: state.spark.range(0).toDF("entry_id")} | linked
+    require_clean(
+        name, written, CONSTRAINTS[name], lambda table: linked[table] if table in linked else scope.table(state, table)
+    )
 
 
 def state_violations(sources: Sources, state_location: str) -> DataFrame:
@@ -117,4 +146,4 @@ def state_violations(sources: Sources, state_location: str) -> DataFrame:
 
 
 def _linked_table(state: Snapshot, sources: Sources, name: str) -> DataFrame:
-    return state.table(name) if name in CONSTRAINTS else sources.table(name)
+    return state.table(name) if name in CONSTRAINTS or name in state else sources.table(name)

@@ -13,7 +13,7 @@ from tierline.operators.joins import union_all
 from tierline.operators.renewals import PAYMENT_LINKS, payment_links
 from tierline.operators.tiers import BOUNDARIES
 from tierline.plans.load import tracked
-from tierline.plans.state import CANDIDATES, TRACKINGS, Scope
+from tierline.plans.state import CANDIDATES, TRACKINGS, Scope, Sponsors
 from tierline.rules import BONUS_RULES, BonusRules
 from tierline.session import in_parallel
 from tierline.sources.scratch import materialize
@@ -54,7 +54,7 @@ def validate_load(
     state_location: str,
     report_location: str,
     campaign: int | str,
-    sponsors: DataFrame | None = None,
+    sponsors: Sponsors = None,
     rules: BonusRules = BONUS_RULES,
 ) -> Validation:
     """Publish every difference, the counts of both sides and the verdict. The state is only read."""
@@ -70,7 +70,9 @@ def _comparison(expected: Side, stored: Side) -> dict[str, DataFrame]:
     expected = Side(expected.candidates, materialize(expected.trackings))
     tracking_key = [*MATCHED_ON, "tier"]
     candidates = row_differences(expected.candidates, stored.candidates, "CANDIDATE", MATCHED_ON)
-    trackings = row_differences(expected.trackings, stored.trackings, "TRACKING", tracking_key, TRACKING_PAYLOAD)
+    trackings = materialize(
+        row_differences(expected.trackings, stored.trackings, "TRACKING", tracking_key, TRACKING_PAYLOAD)
+    )
     side_by_side = [
         F.col(side)[name].alias(f"{side}_{name}") for name in TRACKING_PAYLOAD for side in ("expected", "stored")
     ]
@@ -86,7 +88,7 @@ def load_health(
     sources: Sources,
     state_location: str,
     campaign: int | str,
-    sponsors: DataFrame | None = None,
+    sponsors: Sponsors = None,
     rules: BonusRules = BONUS_RULES,
 ) -> DataFrame:
     """Only the counts of `validate_load`, as a quick check that publishes nothing."""
@@ -96,11 +98,11 @@ def load_health(
 
 
 def _sides(
-    sources: Sources, state_location: str, campaign: int | str, sponsors: DataFrame | None, rules: BonusRules
+    sources: Sources, state_location: str, campaign: int | str, sponsors: Sponsors, rules: BonusRules
 ) -> tuple[Side, Side]:
     scope, state = Scope(find_campaign(sources.promotions, campaign), sponsors), Snapshot(sources.spark, state_location)
     stored = Side(*(scope.table(state, name).where("is_current") for name in (CANDIDATES, TRACKINGS)))
     cycles = scope.of_sponsors(sponsor_cycles(sources.promoters))
-    candidates = materialize(judged_candidates(sources, cycles, scope.campaign.excluded_products, rules))
+    candidates = materialize(judged_candidates(scope.sources(sources), cycles, scope.campaign.excluded_products, rules))
     links = payment_links(scope.good_payments(sources.payments, candidates))
     return Side(candidates, tracked(candidates, links, rules)), stored

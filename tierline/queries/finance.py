@@ -29,3 +29,8 @@ def promoter_statements(spark: SparkSession, extract: str) -> DataFrame:
 def bonus_cost_forecast(spark: SparkSession, extract: str) -> DataFrame:
     """The next eight weeks' bonus cost per tier, from its weekly trend."""
     return finance.cost_forecast(net_bonuses(Sources.from_folder(spark, extract)), FIRST_FULL_WEEK, FULL_WEEKS)
+
+
+def bonus_payback(spark: SparkSession, extract: str) -> DataFrame:
+    """Each starting month's bonus cost against the card takings of the members that its sponsors brought in."""
+    return finance.payback(Sources.from_folder(spark, extract))

@@ -1,7 +1,8 @@
 """Earnings, takings and expected cost in DuckDB SQL."""
 
-from tierline.queries.attribution_sql import TRANSACTION_ATTRIBUTION
-from tierline.queries.payouts_sql import LEDGER_NET_BONUSES
+from tierline.queries.attribution_sql import MEMBER_TRANSACTIONS, TRANSACTION_ATTRIBUTION
+from tierline.queries.bonus_sql import CANDIDATE_ORDERS, CYCLES
+from tierline.queries.payouts_sql import LEDGER_NET_BONUSES, PENDING_SECOND_HALVES
 from tierline.queries.sql import using
 
 SPONSOR_LEADERBOARD = using(
@@ -45,3 +46,46 @@ BONUS_COST_FORECAST = using(
     SELECT tier, n, coalesce(sum(amount), 0) AS spent FROM grid LEFT JOIN bonuses USING (tier, monday) GROUP BY tier, n
     """,
 )
+
+BONUS_PAYBACK = using(
+    """
+    SELECT *, sum(takings - bonus_cost) OVER (PARTITION BY cycle_month, top_tier ORDER BY activity_month) AS balance
+    FROM (SELECT date_trunc('month', cycle_start)::DATE AS cycle_month, top_tier,
+                 date_trunc('month', ts)::DATE AS activity_month, count(DISTINCT user_id) FILTER (taken > 0) AS payers,
+                 coalesce(sum(taken), 0) AS takings, coalesce(sum(spent), 0) AS bonus_cost
+          FROM (FROM costs UNION ALL BY NAME FROM charges) JOIN cohorts USING (sponsor_id) GROUP BY 1, 2, 3)
+    """,
+    starts=CYCLES,
+    costs=f"""
+    SELECT sponsor_id, tier, earned_ts AS ts, amount AS spent
+    FROM ({LEDGER_NET_BONUSES}) JOIN starts ON promoter_id = sponsor_id AND earned_ts >= cycle_start
+    """,
+    cohorts="""
+    SELECT sponsor_id, cycle_start, coalesce(max(tier), 0) AS top_tier FROM starts LEFT JOIN costs USING (sponsor_id)
+    GROUP BY ALL
+    """,
+    owners=f"""
+    FROM ({CANDIDATE_ORDERS}) QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY cycle_start, sponsor_id) = 1
+    """,
+    charges=f"""
+    SELECT sponsor_id, user_id, t.created_ts AS ts, amount AS taken
+    FROM ({MEMBER_TRANSACTIONS}) t JOIN owners USING (user_id) WHERE t.created_ts >= cycle_start
+    """,
+)
+
+PAYOUT_BALANCES = using(
+    """
+    SELECT d.promoter_id, count(*) AS entries, count(*) FILTER (is_new) AS second_halves, sum(amount) AS amount,
+           CASE WHEN p.promoter_id IS NULL THEN 'UNKNOWN_PROMOTER' WHEN agent_status IS DISTINCT FROM 1 THEN 'INACTIVE'
+                WHEN sum(amount) <= 0 THEN 'CARRIED' ELSE 'PAID' END AS outcome
+    FROM due d LEFT JOIN promoters p ON p.promoter_id = d.promoter_id
+    GROUP BY d.promoter_id, p.promoter_id, agent_status
+    """,
+    due=f"""
+    SELECT promoter_id, amount, false AS is_new FROM commission_ledger
+    WHERE paid IS NOT TRUE AND coalesce(payment_ts, earned_ts + INTERVAL 4 DAY) <= TIMESTAMP '2026-10-01'
+    UNION ALL
+    SELECT promoter_id, owed.amount, true FROM ({PENDING_SECOND_HALVES}) owed JOIN commission_ledger USING (entry_id)
+    WHERE payout_type IS NOT NULL
+    """,
+)

@@ -12,6 +12,7 @@ NOW = datetime(2026, 10, 1)
 
 MONTHLY_RUNS = (datetime(2026, 8, 1), datetime(2026, 9, 1), NOW)
 VALIDATED_RUN = datetime(2026, 9, 1)
+LEDGER_BACKUP = datetime(2026, 9, 1)
 SCREEN_RUN = datetime(2026, 9, 21)
 LAST_FULL_RUN = datetime(2026, 9, 24)
 

@@ -1,10 +1,14 @@
-"""Paying awards into the money ledger, and taking bonuses back."""
+"""Paying awards into the money ledger, taking bonuses back, and paying promoters out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tierline.functions.times import moment
+from tierline.operators.candidates import CYCLE
 from tierline.plans.load import load
-from tierline.plans.posting import post_awards, reverse_cancelled
-from tierline.queries.period import CAMPAIGN, NOW
+from tierline.plans.pay_day import run_payouts
+from tierline.plans.posting import audit_links, post_awards, reverse_cancelled
+from tierline.queries.period import CAMPAIGN, LEDGER_BACKUP, NOW
 from tierline.sources.scratch import scratch_location
 from tierline.sources.tables import Sources
 
@@ -17,5 +21,20 @@ def post_awards_to_ledger(spark: SparkSession, extract: str) -> DataFrame:
 
 
 def reverse_cancelled_bonuses(spark: SparkSession, extract: str) -> DataFrame:
-    """The reversals posted for bonuses whose tier has lost its qualifiers through cancellations."""
+    """The reversals posted for bonuses whose tier has lost its qualifiers through early cancellations."""
     return reverse_cancelled(Sources.from_folder(spark, extract), scratch_location(spark, "books"), NOW)
+
+
+def award_link_audit(spark: SparkSession, extract: str) -> DataFrame:
+    """The posted awards whose entry would be missing if the ledger were restored from a month-old copy."""
+    sources = Sources.from_folder(spark, extract)
+    state = load(sources, scratch_location(spark, "state"), CAMPAIGN, NOW)
+    post_awards(sources, state.location, CAMPAIGN, NOW)
+    restored = sources.ledger.where(F.col("created_ts") <= moment(LEDGER_BACKUP))
+    audit = audit_links(state.location, restored, scratch_location(spark, "link-audit"))
+    return audit.broken.select(*CYCLE, "award_tier", "half", "outcome", "matched_entry_id", "entry_id", "amount")
+
+
+def payout_run(spark: SparkSession, extract: str) -> DataFrame:
+    """What each promoter is due on pay day, second halves included, and whether it was paid."""
+    return run_payouts(Sources.from_folder(spark, extract), scratch_location(spark, "books"), NOW, NOW.year)

@@ -1,11 +1,19 @@
 """The audit report, the status screen and the support view."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierline.operators.candidates import CYCLE
+from tierline.operators.history import AUDIT_COLUMNS
+from tierline.operators.renewals import PAYMENT_LINKS
 from tierline.plans import reports
-from tierline.queries.period import CAMPAIGN, MONTHLY_RUNS, NOW, SCREEN_RUN
+from tierline.plans.case_file import CASE_TRACKINGS, open_case
+from tierline.plans.load import load
+from tierline.plans.state import AWARDS
+from tierline.queries.period import CAMPAIGN, MONTHLY_RUNS, NOW, SCREEN_RUN, VALIDATED_RUN
 from tierline.queries.state import state_after
+from tierline.rules import FIRST
+from tierline.sources.scratch import scratch_location
 from tierline.sources.tables import Sources
 
 
@@ -55,3 +63,17 @@ def tracking_report_full(spark: SparkSession, extract: str) -> DataFrame:
 def sponsor_drilldown(spark: SparkSession, extract: str) -> DataFrame:
     """Every sponsor's referred active orders, with their payments and how each was tracked."""
     return reports.sponsor_drilldown(Sources.from_folder(spark, extract), CAMPAIGN)
+
+
+def sponsor_case_file(spark: SparkSession, extract: str) -> DataFrame:
+    """The trackings and awards of the sponsor with the most first halves in a month-old load, refreshed alone."""
+    sources = Sources.from_folder(spark, extract)
+    state = load(sources.as_of(VALIDATED_RUN), scratch_location(spark, "state"), CAMPAIGN, VALIDATED_RUN)
+    first_halves = state.table(AWARDS).where(F.col("half") == FIRST).groupBy(*CYCLE).count()
+    caller = first_halves.orderBy(F.desc("count"), F.desc("cycle_start"), "sponsor_id").first()
+    sponsor_id = caller.sponsor_id if caller else 0
+    case = open_case(sources, state.location, scratch_location(spark, "case"), CAMPAIGN, NOW, sponsor_id)
+    return case.table(CASE_TRACKINGS).select(
+        *CYCLE, "candidate_key", "order_id", "tier", *AUDIT_COLUMNS, *PAYMENT_LINKS,
+        "award_tier", "half", "award_created_at",
+    )

@@ -12,7 +12,7 @@ from tierline.operators.candidates import CYCLE
 from tierline.operators.history import AUDIT_COLUMNS
 from tierline.operators.renewals import PAYMENT_LINKS
 from tierline.operators.tiers import BOUNDARIES
-from tierline.plans.load import Step, load, load_changed_sponsors
+from tierline.plans.load import load, load_changed_sponsors
 from tierline.plans.reports import award_evidence
 from tierline.plans.state import AWARDS, CANDIDATES, TRACKINGS, TRANSITIONS
 from tierline.plans.validation import load_health, validate_load
@@ -28,11 +28,11 @@ _TRACKING = (
 )
 
 
-def state_after(sources: Sources, run_times: Iterable[datetime], through: Step = Step.AWARDS) -> Snapshot:
+def state_after(sources: Sources, run_times: Iterable[datetime]) -> Snapshot:
     """Load the campaign into empty state at each of the times, every run seeing what had arrived by then."""
     location = scratch_location(sources.spark, "state")
     for run_time in run_times:
-        load(sources.as_of(run_time), location, CAMPAIGN, run_time, through=through)
+        load(sources.as_of(run_time), location, CAMPAIGN, run_time)
     return Snapshot(sources.spark, location)
 
 
@@ -56,14 +56,14 @@ def bonus_refresh_changed_sponsors(spark: SparkSession, extract: str) -> DataFra
 
 def candidate_history(spark: SparkSession, extract: str) -> DataFrame:
     """Every candidate that any of three monthly loads saw, as the last of them saw it."""
-    state = state_after(Sources.from_folder(spark, extract), MONTHLY_RUNS, through=Step.CANDIDATES)
+    state = state_after(Sources.from_folder(spark, extract), MONTHLY_RUNS)
     verdict = ("candidate_type", "order_status", "reason", "is_eligible")
     return state.table(CANDIDATES).select(*_ORDER_OF_PARTICIPANT, *verdict, *AUDIT_COLUMNS)
 
 
 def tracking_transitions(spark: SparkSession, extract: str) -> DataFrame:
     """The log of trackings that three monthly loads retired, with the tier that replaced each."""
-    state = state_after(Sources.from_folder(spark, extract), MONTHLY_RUNS, through=Step.TRACKINGS)
+    state = state_after(Sources.from_folder(spark, extract), MONTHLY_RUNS)
     change = ("previous_tier", "replacement_tier", "change_type")
     return state.table(TRANSITIONS).select("created_at", *_ORDER_OF_PARTICIPANT, *change)
 
@@ -85,7 +85,7 @@ def unsupported_awards(spark: SparkSession, extract: str) -> DataFrame:
 def load_validation(spark: SparkSession, extract: str) -> DataFrame:
     """Every difference between a month-old load and what today's data gives."""
     sources = Sources.from_folder(spark, extract)
-    state = state_after(sources, [VALIDATED_RUN], through=Step.TRACKINGS)
+    state = state_after(sources, [VALIDATED_RUN])
     outcome = validate_load(sources, state.location, scratch_location(spark, "validation"), CAMPAIGN)
     return outcome.findings.select("finding", *_ORDER_OF_PARTICIPANT, "tier", "differing_columns")
 
@@ -93,4 +93,4 @@ def load_validation(spark: SparkSession, extract: str) -> DataFrame:
 def load_validation_summary(spark: SparkSession, extract: str) -> DataFrame:
     """Row counts of a month-old load against those that today's data gives."""
     sources = Sources.from_folder(spark, extract)
-    return load_health(sources, state_after(sources, [VALIDATED_RUN], through=Step.TRACKINGS).location, CAMPAIGN)
+    return load_health(sources, state_after(sources, [VALIDATED_RUN]).location, CAMPAIGN)

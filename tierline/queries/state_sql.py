@@ -132,6 +132,20 @@ TRACKING_TRANSITIONS = using(
 
 AWARD_HISTORY = stored_evidence(_MONTHLY)
 
+TOP_SPONSOR_CASE = using(
+    f"""
+    SELECT sponsor_id, t.cycle_start, candidate_key, order_id, tier, is_current, first_seen_at, last_seen_at,
+           inactivated_at, first_payment_id, second_payment_id, award_tier, half, award_created_at
+    FROM tracked t LEFT JOIN evidence USING ({_TRACKING_KEY}) WHERE sponsor_id IN (FROM caller)
+    """,
+    tracked=stored_rows(FOUND_TRACKINGS, _TRACKING_KEY, _MONTHLY[1:]),
+    evidence=stored_evidence(_MONTHLY[1:]),
+    caller="""
+    SELECT sponsor_id FROM evidence WHERE half = 'FIRST' AND award_created_at = TIMESTAMP '2026-09-01'
+    GROUP BY sponsor_id, cycle_start ORDER BY count(DISTINCT award_tier) DESC, cycle_start DESC, sponsor_id LIMIT 1
+    """,
+)
+
 UNSUPPORTED_AWARDS = using(
     f"""
     SELECT sponsor_id, award_tier, half, award_created_at, count(*) AS details,

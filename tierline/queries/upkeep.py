@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline.operators.awards import AWARD_KEY
 from tierline.operators.campaigns import NewCampaign
+from tierline.operators.history import AUDIT_COLUMNS, TRACKING_KEY
 from tierline.operators.old_trackings import in_present_terms
+from tierline.operators.renewals import PAYMENT_LINKS
 from tierline.plans import upgrade
 from tierline.plans.campaigns import campaign_configuration, register_campaigns
 from tierline.plans.generate import generate_awards
 from tierline.plans.ingest import ingest
+from tierline.plans.migration import migrate
 from tierline.plans.state import DETAILS
 from tierline.queries.period import NOW
 from tierline.sources.scratch import scratch_location
@@ -58,3 +61,9 @@ def constraint_violations(spark: SparkSession, extract: str) -> DataFrame:
     """The older release's trackings that break a not-null, allowed-value, uniqueness or foreign-key rule."""
     offenders = upgrade.report_violations(Sources.from_folder(spark, extract), scratch_location(spark, "violations"))
     return offenders.select("tracking_id", "violation", "column_name")
+
+
+def migrate_stored_trackings(spark: SparkSession, extract: str) -> DataFrame:
+    """Every tracking stored after the cut-over from the older release, with what the cut-over did to it."""
+    stored = migrate(Sources.from_folder(spark, extract), scratch_location(spark, "state"), NOW)
+    return stored.select(*TRACKING_KEY, "old_tracking_id", "outcome", *PAYMENT_LINKS, *AUDIT_COLUMNS)

@@ -67,6 +67,7 @@ class PayoutRules:
     earliest_payout_days: int = 20
     earliest_renewal_days: int = 25
     already_paid_days: tuple[int, int] = (30, 50)
+    usual_payment_days: int = 4
     payment_page: str = "/payments/"
 
 
@@ -85,6 +86,20 @@ class LegacyRules:
     static_renewal_days: tuple[int, int] = (30, 44)
 
 
+@dataclass(frozen=True)
+class ForfeitRules:
+    """Which cancellations cost a sponsor a bonus.
+
+    A member who stays for more than `within_days` after their order has outlasted the renewal period,
+    and may leave without harm. The sources date neither a promoter's cancellation nor every order's;
+    `undated_counts` says whether such a one is taken to be early.
+    """
+
+    within_days: int = 44
+    undated_counts: bool = True
+
+
 BONUS_RULES = BonusRules()
 PAYOUT_RULES = PayoutRules()
 LEGACY_RULES = LegacyRules()
+FORFEIT_RULES = ForfeitRules()

@@ -6,6 +6,8 @@ start from the same version only one can publish. Nothing published is ever over
 
     LOCATION/data/RUN/TABLE/part-*.parquet
     LOCATION/versions/0000000001.json
+
+A table may be written in parts named TABLE/PART, each on its own. Reading TABLE gives them all.
 """
 
 import json
@@ -25,7 +27,7 @@ from tierline.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
-# Folders of upserted rows that a table may have before they are rewritten as one.
+# Folders of upserted rows that a table may have before its updates are merged into one.
 MAX_UPSERT_FOLDERS = 8
 
 
@@ -43,7 +45,7 @@ class Snapshot:
         self._tables: dict[str, dict] = listing.get("tables", {})
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables
+        return bool(self._parts(name))
 
     def folders(self) -> dict[str, list[str]]:
         """The folders that make up each table. Once no job reads an older version, no other is needed."""
@@ -57,7 +59,14 @@ class Snapshot:
         """A table that must exist."""
         if name not in self:
             raise MissingState(f"no table {name} has been published at {self.location}")
-        folders, key = self._tables[name]["folders"], self._tables[name]["key"]
+        parts = (self._merged(part, self._tables[part]["folders"]) for part in self._parts(name))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _parts(self, name: str) -> list[str]:
+        return [part for part in list(self._tables) if name in (part, part.partition("/")[0])]
+
+    def _merged(self, name: str, folders: Sequence[str]) -> DataFrame:
+        key = self._tables[name]["key"]
         if not key or len(folders) == 1:
             return self._read(name, folders)
         parts = [self._read(name, [folder]).withColumn("_age", F.lit(-n)) for n, folder in enumerate(folders)]
@@ -89,8 +98,9 @@ class Draft(Snapshot):
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add rows that take the place of stored rows with the same key, without rewriting the others."""
-        if len(self._tables.get(name, {}).get("folders", [])) >= MAX_UPSERT_FOLDERS:
-            self.replace(name, self.table(name))
+        folders = self._tables.get(name, {}).get("folders", [])
+        if len(folders) >= MAX_UPSERT_FOLDERS:
+            self._write(name, self._merged(name, folders[1:]), kept=folders[:1], key=key)
         return self._write(name, rows, kept=self._tables.get(name, {}).get("folders", []), key=key)
 
     def publish(self) -> None:
@@ -103,6 +113,8 @@ class Draft(Snapshot):
     def _write(
         self, name: str, rows: DataFrame, kept: list[str], key: Sequence[str] = (), partition_by: Sequence[str] = ()
     ) -> DataFrame:
+        if any(("/" in part) != ("/" in name) for part in self._parts(name.partition("/")[0])):
+            raise BrokenConstraint(f"{name} cannot be stored both whole and in parts")
         if kept and dict(rows.dtypes) != (held := dict(self._read(name, kept[-1:]).dtypes)):
             raise BrokenConstraint(f"{name} has the columns {held}, not {dict(rows.dtypes)}")
         folder = f"data/{self.version + 1:010d}-{uuid4().hex}/{name}"

@@ -27,9 +27,12 @@ from tierline.operators.joins import skew_join
 from tierline.operators.ordered import first_rows
 from tierline.sources.scratch import materialize
 
-_STEM_BYTES, _CODE_BYTES = 6, 8
+_STEM_BYTES, _CODE_BYTES = 5, 8
+# In training, one text counts as so many uses of a code at most.
+_MOST_USES = 4
 # Zstandard stores a block raw unless it can shrink it by a few bytes; a run of zeros grants those.
 _PADDING = bytes(64)
+_STRETCH_WINDOWS = 8
 _THRESHOLDS = (0, 2, 4, 6, 8, 12, 16, 24, 32)
 
 
@@ -98,8 +101,8 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: `doc_id`, the `score` from 0 to 1, `n_windows`, and the numbers of `suspect_windows`.
 
-    Every window of the whole text counts. A text that is null or has no words has no window and gets
-    the lowest score. Equal texts get equal scores, whatever their ids.
+    The worst stretch of the whole text decides. A text that is null or has no words has no window
+    and gets the lowest score. Equal texts get equal scores, whatever their ids.
     """
     margins = F.col("margins")
     suspect = F.transform(margins, lambda margin, number: F.when(margin > model.threshold, number))
@@ -113,9 +116,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _evidence(margins: Column, threshold: int) -> Column:
-    """The bytes saved beyond the threshold, per window. The root evens out the variance of such counts."""
-    excess = F.aggregate(margins, F.lit(0.0), lambda total, margin: total + F.greatest(margin - threshold, F.lit(0)))
-    return F.sqrt(excess / (F.size(margins) + 1))
+    """The bytes saved beyond the threshold per window, in the worst stretch, which no other text can dilute.
+
+    The root evens out the variance of such counts.
+    """
+
+    def excess_from(_: Column, number: Column) -> Column:
+        stretch = F.slice(margins, number + 1, _STRETCH_WINDOWS)
+        return F.aggregate(stretch, F.lit(0), lambda total, margin: total + F.greatest(margin - threshold, F.lit(0)))
+
+    worst = F.coalesce(F.array_max(F.transform(margins, excess_from)), F.lit(0))
+    return F.sqrt(worst / (F.least(F.size(margins), F.lit(_STRETCH_WINDOWS)) + 1))
 
 
 def _coded(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +154,7 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 
 def _train_dictionaries(sample: DataFrame, settings: Toxicity) -> Dictionaries:
-    """Rank codes by the log-likelihood ratio of their uses on the two sides. A text uses a code twice at most."""
+    """Rank codes by the log-likelihood ratio of their uses on the two sides."""
     uses = sample.select("toxic", F.explode(per_text(_limited_uses, "array<long>")).alias("code"))
     counts = materialize(uses.groupBy("code").agg(F.count("*").alias("uses"), F.sum("toxic").alias("toxic")))
     n_codes, n_uses, n_toxic = counts.agg(F.count("*"), F.sum("uses"), F.sum("toxic")).first()
@@ -167,7 +178,7 @@ def _train_dictionaries(sample: DataFrame, settings: Toxicity) -> Dictionaries:
 def _limited_uses(texts: list[str]) -> pa.Array:
     codes, sizes = _coded(texts)
     ordered = map(np.sort, np.split(codes.view(np.int64), np.cumsum(sizes)[:-1]))
-    uses = [np.append(each[:2], each[2:][each[2:] != each[:-2]]) for each in ordered]
+    uses = [np.delete(each, np.flatnonzero(each[_MOST_USES:] == each[:-_MOST_USES])) for each in ordered]
     return as_lists(np.concatenate(uses), np.array([len(each) for each in uses]))
 
 

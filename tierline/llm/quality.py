@@ -22,6 +22,8 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 MIN_WORDS, MAX_REPEATED_PERCENT, REPEAT_WINDOW = 20, 30, 8
 # With so many rules there are at most 531,441 patterns of votes to collect, whatever the corpus.
 MAX_RULES = 12
+# No rule is trusted further than this, or in a large corpus a single vote could outweigh all others.
+MAX_ACCURACY = 0.99
 
 _OTHER_WHITE_SPACE = "\t\n\v\f\r"
 
@@ -52,8 +54,14 @@ RULES = (
     Rule("function_words", "try_divide(n_short_words, n_words)", ">= 0.1", "< 0.03"),
     Rule("vocabulary", "try_divide(n_distinct_words, sqrt(n_words))", ">= 4", "< 2"),
     Rule("sentence_ends", "try_divide(n_ended_lines, n_lines)", ">= 0.5", "< 0.1"),
-    Rule("duplicate_lines", "try_divide(n_dup_lines, n_lines)", "<= 0.1", "> 0.3"),
-    Rule("repeated_passages", "try_divide(n_repeat_words, n_words)", "<= 0.05", "> 0.2"),
+    Rule("stutter", "try_divide(n_stutters, n_words)", "<= 0.05", "> 0.3"),
+    # The model takes votes to be independent, so two measures of one fault share a rule.
+    Rule(
+        "repetition",
+        "greatest(try_divide(n_dup_lines, n_lines), try_divide(n_repeat_words, n_words))",
+        "<= 0.1",
+        "> 0.3",
+    ),
 )
 
 
@@ -108,8 +116,8 @@ class LabelModel:
                 on_bad[rule][vote] += count - good
         return LabelModel(
             good_total / (sum(patterns.values()) + 2),
-            [cast[GOOD] / (cast[GOOD] + cast[BAD]) for cast in on_good],
-            [cast[BAD] / (cast[GOOD] + cast[BAD]) for cast in on_bad],
+            [_accuracy(cast[GOOD], cast[BAD]) for cast in on_good],
+            [_accuracy(cast[BAD], cast[GOOD]) for cast in on_bad],
         )
 
 
@@ -168,11 +176,16 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_exclamations": F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit("!"))),
         "n_short_words": matches(r" \p{L}{1,3}+(?=[.,;:]? )"),
         "n_letterless_words": matches(r" [^\p{L} ]++(?= )"),
+        "n_stutters": F.size(F.filter("words", lambda word, place: word == F.get("words", place - 1))),
         "n_distinct_words": F.size(F.array_distinct("words")),
     }
     return split.select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
+def _accuracy(right: float, wrong: float) -> float:
+    return min(max(right / (right + wrong), 1 - MAX_ACCURACY), MAX_ACCURACY)
+
+
 def _repeated_words(words: Column) -> Column:
     """Hashes clear the texts in which no window repeats; the others are counted on the words themselves."""
 

@@ -31,7 +31,7 @@ _CONTEXT_CHARS, _SHORTEST_WORD, _LONGEST_WORD = 48, 4, 16
 _NEIGHBOUR_CUES = (
     "passw|pwd|secret|token|key|credential|bearer|auth",
     r"commit|sha\d|md5|checksum|digest|hash|uuid|etag|\bid\b|_id\b",
-    "example|sample|dummy|placeholder|fake",
+    "(?<![.@])example|sample|dummy|placeholder|fake",
 )
 _PATH_CUES = ("test|spec|fixture|mock", r"example|sample|docs?/|readme|\.md$", r"\.env|conf|settings|secret|deploy")
 

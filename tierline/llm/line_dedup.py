@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.columns import record
+from tierline.functions.columns import ColumnOrName, record
 from tierline.llm.batches import Batches, map_batches, per_text
 from tierline.llm.components import LINKS, connected_groups, with_root
 from tierline.llm.lines import DESCRIPTIONS, describe_lines, edit_similarity, normalised
@@ -20,6 +20,8 @@ from tierline.llm.tables import document_key, lookup_table
 from tierline.operators.joins import skew_join
 from tierline.sources.scratch import materialize
 
+_HALF_BAND_GROWTH = 1.1
+
 
 @dataclass(frozen=True)
 class LineDedup:
@@ -58,15 +60,15 @@ def _repeated(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).count().where("count > 1").select(key)
 
 
-def _per_document(places: DataFrame, value: object) -> DataFrame:
+def _per_document(places: DataFrame, value: ColumnOrName) -> DataFrame:
     return places.groupBy(F.col("place.key").alias("key")).agg(F.sort_array(F.collect_set(value)).alias("lines"))
 
 
 def _bucket_members(occurrences: DataFrame) -> DataFrame:
-    """Each `bucket` that holds several distinct lines, with every `line` in it."""
+    """Each `bucket` that holds several distinct lines, with every `line` in it and its `size`."""
     buckets = F.transform("blocks", lambda block, number: F.shiftleft(number.cast("long"), 32) + block)
-    lines = materialize(occurrences.select("line", "blocks").distinct())
-    members = lines.select("line", F.explode(buckets).alias("bucket"))
+    lines = materialize(occurrences.select("line", "size", "blocks").distinct())
+    members = lines.select("line", "size", F.explode(buckets).alias("bucket"))
     return materialize(skew_join(members, lookup_table(_repeated(members, "bucket")), "bucket", "left_semi"))
 
 
@@ -84,8 +86,9 @@ def _line_texts(docs: DataFrame, places: DataFrame, members: DataFrame) -> DataF
 def _similar_groups(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The groups that comparing all pairs of every bucket would give, from far fewer comparisons.
 
-    Comparing each line with the head of its bucket already joins up a family of near copies. After
-    that, only lines outside their bucket's largest group can gain a link, and only to another group.
+    A bucket is cut into overlapping bands of like size. Comparing each line with the heads of its
+    bands already joins up a family of near copies. After that, only lines outside their bucket's
+    largest group can gain a link, and only to a line of another group that is near enough in size.
     """
 
     def similar(pairs: DataFrame) -> DataFrame:
@@ -94,16 +97,18 @@ def _similar_groups(members: DataFrame, texts: DataFrame, similarity: float) ->
         with_both = skew_join(with_one, texts.toDF("root", "other"), "root")
         return map_batches(with_both, partial(_verify, similarity=similarity), LINKS)
 
-    heads = members.groupBy("bucket").agg(F.min("line").alias("other"))
-    followers = materialize(skew_join(members, heads, "bucket").where("line != other"))
-    families = connected_groups(similar(followers))
+    half_band = F.floor(F.log(_HALF_BAND_GROWTH, "size"))
+    banded = members.withColumn("band", F.explode(F.array(half_band, half_band + 1)))
+    heads = banded.groupBy("bucket", "band").agg(F.min("line").alias("other"))
+    families = connected_groups(similar(skew_join(banded, heads, ["bucket", "band"]).where("line != other")))
 
-    placed = materialize(with_root(followers.drop("other"), "line", families))
+    placed = materialize(with_root(members, "line", families))
     sizes = placed.groupBy("bucket", "root").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
     outsiders = skew_join(placed, largest, "bucket").where("root != largest")
-    others = placed.withColumnsRenamed({"line": "other", "root": "other_root"})
-    open_pairs = skew_join(outsiders, others, "bucket", where=F.col("root") != F.col("other_root"))
+    others = placed.withColumnsRenamed({"line": "other", "root": "other_root", "size": "other_size"})
+    within_reach = F.least("size", "other_size") / F.greatest("size", "other_size") >= similarity
+    open_pairs = skew_join(outsiders, others, "bucket", where=(F.col("root") != F.col("other_root")) & within_reach)
     return connected_groups(families.unionByName(similar(open_pairs)))
 
 

@@ -10,13 +10,13 @@ from tierline.llm.batches import as_lists
 from tierline.llm.bits import majority_bits, scramble
 from tierline.llm.words import Words, normalised
 
-DESCRIPTIONS = "array<struct<line_no int, line long, blocks array<int>>>"
+DESCRIPTIONS = "array<struct<line_no int, line long, size int, blocks array<int>>>"
 
 _WORD_BITS = np.uint64(36)
 
 
 def describe_lines(texts: list[str], blocks: int) -> pa.Array:
-    """For each text, its lines that have words: their number, a hash of their words, and a SimHash in 32-bit blocks.
+    """For each text, its lines that have words: their number, hash and size in words, and a SimHash in 32-bit blocks.
 
     The SimHash counts each distinct word once, or frequent words would make all long lines alike.
     """
@@ -38,6 +38,7 @@ def describe_lines(texts: list[str], blocks: int) -> pa.Array:
     fields = {
         "line_no": pa.array(lines - np.repeat(first_lines[:-1], per_text), pa.int32()),
         "line": pa.array(hashes.view(np.int64)),
+        "size": pa.array(found.per_line[lines], pa.int32()),
         "blocks": as_lists(prints.view(np.int32)[:, :blocks].ravel(), np.full(len(lines), blocks)),
     }
     return as_lists(pa.StructArray.from_arrays(fields.values(), fields), per_text)

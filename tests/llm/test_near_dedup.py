@@ -13,7 +13,13 @@ from tests.llm.corpus import CLASHING, NO_BROADCASTS, documents, edited, lowest_
 from tests.support import plan_of, rows
 from tierline.llm.bk_trees import Forest
 from tierline.llm.components import connected_groups
-from tierline.llm.near_dedup import NearDedup, drop_near_duplicates, fingerprint_links, near_duplicate_groups
+from tierline.llm.near_dedup import (
+    NearDedup,
+    drop_near_duplicates,
+    fingerprint,
+    fingerprint_links,
+    near_duplicate_groups,
+)
 from tierline.session import configured
 
 
@@ -61,6 +67,11 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert rows(drop_near_duplicates(docs)) == Counter((*row, *CLASHING) for row in kept)
 
 
+def test_broken_utf8_reads_as_the_replacement_character(spark):
+    docs = spark.sql("SELECT string(X'61FF62') AS text")
+    assert docs.select(fingerprint(4)).first() == (simhash("a\ufffdb"),)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,11 +20,16 @@ CHUNK_BYTES = 256 * 1024
 
 
 def text_chunks(texts: pa.Array) -> Iterator[list[str]]:
-    """Consecutive whole texts, about `CHUNK_BYTES` at a time. Null reads as empty."""
-    texts = texts.fill_null("")
+    """Consecutive whole texts, about `CHUNK_BYTES` at a time. Null reads as empty, and broken UTF-8 as U+FFFD."""
+    texts = texts.fill_null("").cast(pa.large_binary())
     chunk = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES
     for start, end in pairwise([0, *(np.flatnonzero(np.diff(chunk)) + 1), len(texts)]):
-        yield texts[start:end].to_pylist()
+        yield [text.decode(errors="replace") for text in texts[start:end].to_pylist()]
+
+
+def each_text(texts: pa.Array) -> Iterator[str]:
+    """The texts of `text_chunks` one by one."""
+    return chain.from_iterable(text_chunks(texts))
 
 
 def per_text(compute: Callable[[list[str]], pa.Array], returns: str, text: ColumnOrName = "text") -> Column:

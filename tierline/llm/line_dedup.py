@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.columns import ColumnOrName, record
-from tierline.llm.batches import Batches, map_batches, per_text
+from tierline.llm.batches import Batches, each_text, map_batches, per_text
 from tierline.llm.components import LINKS, connected_groups, with_root
 from tierline.llm.lines import DESCRIPTIONS, describe_lines, edit_similarity, normalised
 from tierline.llm.tables import document_key, lookup_table
@@ -114,7 +114,7 @@ def _similar_groups(members: DataFrame, texts: DataFrame, similarity: float) ->
 
 def _verify(batches: Batches, similarity: float) -> Batches:
     for batch in batches:
-        one, other = ((normalised(text.as_py()).split() for text in batch[side]) for side in ("one", "other"))
+        one, other = ((normalised(text).split() for text in each_text(batch[side])) for side in ("one", "other"))
         is_similar = [edit_similarity(*pair) >= similarity for pair in zip(one, other)]
         yield batch.select(["node", "root"]).filter(pa.array(is_similar, pa.bool_()))
 

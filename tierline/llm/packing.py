@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, count
+from itertools import count
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.batches import Batches, map_batches, text_chunks
+from tierline.llm.batches import Batches, each_text, map_batches
 from tierline.llm.tokens import encoder
 from tierline.sources.scratch import materialize
 
@@ -125,7 +125,7 @@ def _pack(batches: Batches, definition: Broadcast, settings: Packing) -> Batches
 def _cut(batches: Batches, definition: str, settings: Packing) -> Iterator[_Piece]:
     encode, capacity = encoder(definition), settings.capacity
     for batch in batches:
-        texts = chain.from_iterable(text_chunks(batch["text"]))
+        texts = each_text(batch["text"])
         for partition, doc_id, text in zip(batch["partition"].to_pylist(), batch["doc_id"].to_pylist(), texts):
             ids = np.append(encode(text), settings.end_id).astype("<u4")
             for number, end in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):

@@ -24,7 +24,7 @@ def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     links = materialize(links.toDF("node", "root"))
     tasks = links.count() // links_per_task + 1
     while True:
-        stars = materialize(map_batches(links.coalesce(tasks), _contract, LINKS))
+        stars = materialize(map_batches(links.coalesce(tasks), _collapse, LINKS))
         if _are_disjoint(stars):
             return stars
         links = _lifted(stars)
@@ -59,8 +59,16 @@ def _union_find(pairs: np.ndarray) -> np.ndarray:
     return np.stack([nodes[nodes != roots], roots[nodes != roots]])
 
 
-def _contract(batches: Batches) -> Batches:
-    yield as_stars((batch["node"].to_numpy(), batch["root"].to_numpy()) for batch in batches)
+def _collapse(batches: Batches) -> Batches:
+    """A partition far above its share is collapsed in pieces, which bounds the memory."""
+    held, links = [], 0
+    for batch in batches:
+        held.append((batch["node"].to_numpy(), batch["root"].to_numpy()))
+        links += batch.num_rows
+        if links > 2 * LINKS_PER_TASK:
+            yield as_stars(held)
+            held, links = [], 0
+    yield as_stars(held)
 
 
 def _are_disjoint(stars: DataFrame) -> bool:

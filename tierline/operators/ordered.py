@@ -102,8 +102,8 @@ class Timelines:
 
     Events and probes both have the `order` columns, the first being a timestamp. An event in the very
     place of a probe counts as before it. A lookup has two parts, whatever the length of the timeline.
-    Other days reach a probe as an array with one entry per day, which the calendar bounds. Its own
-    day's events are sorted in among that day's probes, so no task sees more than a day of one key.
+    The answer over other days is picked from an array with one entry per day, which the calendar bounds.
+    A day's own events are sorted in among its probes, so no task sees more than a day of one key.
     """
 
     def __init__(self, events: DataFrame, key: str, order: Sequence[str], **lookups: Running):
@@ -118,22 +118,26 @@ class Timelines:
     def per_key(self, *facts: Column) -> DataFrame:
         """One row per key, with its array of days and any further aggregates of its events."""
         daily = [lookup.aggregate(lookup.source).alias(name) for name, lookup in self._lookups.items()]
-        days = self._events.groupBy(self._key, "day").agg(*daily).groupBy(self._key)
-        calendars = days.agg(F.collect_list(F.struct("day", *self._lookups)).alias(self._days))
+        cumulative = {
+            name: lookup.merge(F.col(name), lookup.aggregate(name).over(lookup.frame([self._key], ["day"])))
+            for name, lookup in self._lookups.items()
+        }
+        days = self._events.groupBy(self._key, "day").agg(*daily).withColumns(cumulative).groupBy(self._key)
+        calendars = days.agg(F.sort_array(F.collect_list(F.struct("day", *self._lookups))).alias(self._days))
         return calendars.join(self._events.groupBy(self._key).agg(*facts), self._key) if facts else calendars
 
     def with_other_days(self, joined: DataFrame) -> DataFrame:
-        """Give probes that have been joined with `per_key` their `day`, and the lookups over all other days."""
-
-        def over_other_days(name: str, lookup: Running) -> Column:
-            def in_reach(entry: Column) -> Column:
-                return entry["day"] > F.col("day") if lookup.looks_ahead else entry["day"] < F.col("day")
-
-            return {F.max: F.array_max, F.min: F.array_min}[lookup.aggregate](F.filter(self._days, in_reach)[name])
-
-        dated = joined.withColumn("day", period_of(self._order[0], DAY))
-        answers = {name: over_other_days(name, lookup) for name, lookup in self._lookups.items()}
-        return dated.withColumns(answers).drop(self._days)
+        """Give probes that have been joined with `per_key` their `day`, and the lookups over all other days.
+
+        No lambda is used, so this compiles into the join and a long array is never copied for a probe.
+        """
+        day, days = period_of(self._order[0], DAY), F.col(self._days)["day"]
+        earlier_days = F.array_position(F.sort_array(F.concat(days, F.array(day))), day).cast("int") - 1
+        placed = joined.withColumns({"day": day, "_earlier_days": earlier_days})
+        previous = F.get(self._days, F.col("_earlier_days") - 1)
+        following = F.get(self._days, F.col("_earlier_days") + F.array_contains(days, F.col("day")).cast("int"))
+        answers = {name: (following if each.looks_ahead else previous)[name] for name, each in self._lookups.items()}
+        return placed.withColumns(answers).drop(self._days, "_earlier_days")
 
     def event_rows(self, owner: str) -> DataFrame:
         """The events as they are sorted in among the probes."""

@@ -35,6 +35,11 @@ def one_row_each(options: Iterable[Column]) -> Column:
     return F.inline(F.array_compact(F.array(*options)))
 
 
+def evaluated_once(value: Column) -> Column:
+    """A value that the optimiser cannot copy into later filters and lambdas, where it would be computed again."""
+    return F.explode(F.array(value))
+
+
 def stable_id(*key: ColumnOrName) -> Column:
     """A 128-bit id derived from a natural key without nulls, so that reruns and retried tasks agree on it."""
     text = F.concat_ws("|", *(column(part).cast("string") for part in key))

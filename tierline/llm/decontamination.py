@@ -16,7 +16,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.columns import record
+from tierline.functions.columns import evaluated_once, record
 from tierline.llm.tables import lookup_table
 from tierline.operators.joins import skew_join
 from tierline.operators.ordered import first_rows
@@ -169,7 +169,7 @@ def _possible_windows(docs: DataFrame, item_shingles: DataFrame, settings: Decon
     ranges = ranges.where("starts.earliest <= starts.latest").groupBy("digest")
     wanted = lookup_table(ranges.agg(F.collect_list("starts").alias("ranges")), 1 + 3 * F.size("ranges"))
     found = skew_join(texts, wanted, "digest").distinct()
-    split = found.select("digest", "ranges", F.explode(F.array(_words("text"))).alias("all_words"))
+    split = found.select("digest", "ranges", evaluated_once(_words("text")).alias("all_words"))
     starts = split.select("digest", "all_words", F.inline("ranges"))
     starts = starts.withColumn("first_word", F.explode(F.sequence("earliest", "latest")))
     words = F.slice("all_words", F.col("first_word") + 1, F.col("size"))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.columns import ColumnOrName, record
+from tierline.functions.columns import ColumnOrName, evaluated_once, record
 from tierline.llm.batches import Batches, each_text, map_batches, per_text
 from tierline.llm.components import LINKS, connected_groups, with_root
 from tierline.llm.lines import DESCRIPTIONS, describe_lines, edit_similarity, normalised
@@ -78,7 +78,7 @@ def _line_texts(docs: DataFrame, places: DataFrame, members: DataFrame) -> DataF
     sources = needed.groupBy("line").agg(F.min("place").alias("place"))
     wanted = lookup_table(_per_document(sources, F.struct("line", "place.line_no")), 3 + 2 * F.size("lines"))
     found = skew_join(docs.select(document_key().alias("key"), "text"), wanted, "key")
-    split = found.select("lines", F.explode(F.array(F.split("text", "\n"))).alias("texts"))
+    split = found.select("lines", evaluated_once(F.split("text", "\n")).alias("texts"))
     texts = F.transform("lines", lambda each: record(line=each["line"], text=F.col("texts")[each["line_no"]]))
     return materialize(split.select(F.inline(texts)).distinct())
 

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierline.functions.columns import record
+from tierline.functions.columns import evaluated_once, record
 from tierline.llm.tables import document_key, lookup_table
 from tierline.operators.joins import skew_join
 from tierline.sources.scratch import materialize
@@ -89,9 +89,9 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         document_key().alias("key"),
         F.col(path).alias("path"),
         "text",
-        F.explode(F.array(F.regexp_extract_all("text", F.lit(CANDIDATE), 0))).alias("values"),
+        evaluated_once(F.regexp_extract_all("text", F.lit(CANDIDATE), 0)).alias("values"),
     )
-    split = matched.where(F.size("values") > 0).withColumn("gaps", F.explode(F.array(F.split("text", CANDIDATE))))
+    split = matched.where(F.size("values") > 0).withColumn("gaps", evaluated_once(F.split("text", CANDIDATE)))
 
     def described(value: Column, number: Column) -> Column:
         gap, next_gap, width = F.col("gaps")[number], F.col("gaps")[number + 1], F.lit(_CONTEXT_CHARS)
@@ -132,7 +132,7 @@ def dictionary_coverage(findings: DataFrame, dictionary: DataFrame) -> DataFrame
     """By `value_hash`, the share of each `value` that words of the hashed dictionary cover, where any does."""
     values = findings.select("value").distinct()
     letters = values.select(
-        F.xxhash64("value").alias("value_hash"), F.explode(F.array(F.lower("value").cast("binary"))).alias("letters")
+        F.xxhash64("value").alias("value_hash"), evaluated_once(F.lower("value").cast("binary")).alias("letters")
     )
     starts = letters.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("letters"))))
     spans = starts.withColumn("size", F.explode(F.lit(list(range(_SHORTEST_WORD, _LONGEST_WORD + 1)))))

@@ -54,18 +54,19 @@ class OrderHistory:
         main_order         the subscription with the greatest name
 
         `first_order_id` is the customer's lowest order of any product. The rows come partitioned by
-        `user_id` and `day`, after three shuffles: by route, by transaction, and that one.
+        `user_id` and `day`, after four shuffles: by route, by transaction, by customer, and that one.
+        A customer's row cannot come with the routes, which would copy its timeline to each of its orders.
         """
-        reached = members.reaching(self._sources.transactions, self._routes())
-        estimated = self._by_customer.with_other_days(self._by_order.with_other_days(reached)).withColumns(
-            {
-                "membership_change": _at_the_time(F.col("membership_change")),
-                "latest_change": _at_the_time(F.coalesce("own_change", "any_change")),
-            }
-        )
+        reached = self._by_order.with_other_days(members.reaching(self._sources.transactions, self._routes()))
         if self._users is not None:
-            estimated = members.unclaimed(estimated, self._sources)
-        charges = members.once_each(estimated.drop("own_change", "any_change"))
+            reached = members.unclaimed(reached, self._sources)
+        per_customer = self._by_customer.per_key(*_customer_facts())
+        joined = skew_join(members.once_each(reached), per_customer, "customer_id", "left")
+        changes = {
+            "membership_change": _at_the_time(F.col("membership_change")),
+            "latest_change": _at_the_time(F.coalesce("own_change", "any_change")),
+        }
+        charges = self._by_customer.with_other_days(joined).withColumns(changes).drop("own_change", "any_change")
         settled = {
             "service": F.when(F.isnull("changes"), F.col("label")).otherwise(F.col("last_switch.service")),
             "elite_order": match(F.greatest("premium_before", "premium_after"), F.lit(ELITE)),
@@ -75,11 +76,10 @@ class OrderHistory:
         return with_own_day(charges, [self._by_order, self._by_customer], "user_id").withColumns(settled).drop(*used)
 
     def _routes(self) -> DataFrame:
-        """The routes to members with all that is known of their order and account, so that one join brings it."""
+        """The routes to members with all that is known of their order, so that one join brings it."""
         per_order = self._by_order.per_key(F.count("*").alias("changes"), F.max("change").alias("own_change"))
         known = self._sources.replacing(member_orders=self._orders.join(per_order, "order_id", "left"))
-        routes = members.member_routes(known, ["label", *per_order.drop("order_id").columns], self._users)
-        return skew_join(routes, self._by_customer.per_key(*_customer_facts()), "customer_id", "left")
+        return members.member_routes(known, ["label", *per_order.drop("order_id").columns], self._users)
 
 
 def _order_events(orders: DataFrame, changes: DataFrame) -> DataFrame:

@@ -107,7 +107,8 @@ class Timelines:
     """
 
     def __init__(self, events: DataFrame, key: str, order: Sequence[str], **lookups: Running):
-        self._key, self._order, self._lookups, self._days = key, list(order), lookups, f"_{key}_days"
+        self._key, self._order, self._lookups = key, list(order), lookups
+        self._days, self._answers = f"_{key}_days", f"_{key}_answers"
         self._events = events.where(F.isnotnull(key)).withColumn("day", period_of(order[0], DAY))
 
     def look_up(self, probes: DataFrame) -> DataFrame:
@@ -116,14 +117,17 @@ class Timelines:
         return with_own_day(self.with_other_days(joined), [self], self._key).drop("day")
 
     def per_key(self, *facts: Column) -> DataFrame:
-        """One row per key, with its array of days and any further aggregates of its events."""
+        """One row per key, with arrays of its days and their answers, and any further aggregates of its events."""
         daily = [lookup.aggregate(lookup.source).alias(name) for name, lookup in self._lookups.items()]
         cumulative = {
             name: lookup.merge(F.col(name), lookup.aggregate(name).over(lookup.frame([self._key], ["day"])))
             for name, lookup in self._lookups.items()
         }
         days = self._events.groupBy(self._key, "day").agg(*daily).withColumns(cumulative).groupBy(self._key)
-        calendars = days.agg(F.sort_array(F.collect_list(F.struct("day", *self._lookups))).alias(self._days))
+        calendars = days.agg(
+            F.sort_array(F.collect_list("day")).alias(self._days),
+            F.sort_array(F.collect_list(F.struct("day", *self._lookups))).alias(self._answers),
+        )
         return calendars.join(self._events.groupBy(self._key).agg(*facts), self._key) if facts else calendars
 
     def with_other_days(self, joined: DataFrame) -> DataFrame:
@@ -131,13 +135,13 @@ class Timelines:
 
         No lambda is used, so this compiles into the join and a long array is never copied for a probe.
         """
-        day, days = period_of(self._order[0], DAY), F.col(self._days)["day"]
+        day, days = F.coalesce(period_of(self._order[0], DAY), F.lit(-1)), F.col(self._days)
         earlier_days = F.array_position(F.sort_array(F.concat(days, F.array(day))), day).cast("int") - 1
         placed = joined.withColumns({"day": day, "_earlier_days": earlier_days})
-        previous = F.get(self._days, F.col("_earlier_days") - 1)
-        following = F.get(self._days, F.col("_earlier_days") + F.array_contains(days, F.col("day")).cast("int"))
+        previous = F.get(self._answers, F.col("_earlier_days") - 1)
+        following = F.get(self._answers, F.col("_earlier_days") + F.array_contains(days, F.col("day")).cast("int"))
         answers = {name: (following if each.looks_ahead else previous)[name] for name, each in self._lookups.items()}
-        return placed.withColumns(answers).drop(self._days, "_earlier_days")
+        return placed.withColumns(answers).drop(self._days, self._answers, "_earlier_days")
 
     def event_rows(self, owner: str) -> DataFrame:
         """The events as they are sorted in among the probes."""

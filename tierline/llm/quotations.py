@@ -19,7 +19,9 @@ from tierline.sources.scratch import materialize
 
 # A line such as "On Monday, Sam wrote:" that introduces a quote.
 _ATTRIBUTION = r"(?md)^.*+(?<=wrote:|writes:|schrieb:|écrit :|escribió:)\n(?=\s*+>)"
-_PASSAGE_END = r"\n|[.!?。]\s"
+# Lines with the same quote marks and no blank one among them, or else a single line.
+_PARAGRAPH = r"(?md)^([ \t>]*+)(?:.++(?:\n\1[^ \t>\n].*+)*+)?"
+_SENTENCE_END = r"[.!?。] "
 
 
 def link_quotations(messages: DataFrame, min_chars: int = 12) -> DataFrame:
@@ -80,32 +82,33 @@ def _markup(message: Column) -> Column:
 def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
     """Each message's own `text`, and the hashed `passages` of all its levels, its own being level 0."""
 
-    def with_level(line: Column) -> Column:
-        marks = F.regexp_extract(line, r"^[ \t>]*", 0)
-        return record(level=F.length(marks) - F.length(F.replace(marks, F.lit(">"))), line=line)
+    def with_level(paragraph: Column) -> Column:
+        marks = F.regexp_extract(paragraph, r"^[ \t>]*", 0)
+        return record(level=F.length(marks) - F.length(F.replace(marks, F.lit(">"))), text=paragraph)
 
-    def hashed_passages(level: Column) -> Column:
-        def part_of_level(each: Column) -> Column:
-            return F.when((each["level"] == level) & each["line"].rlike(r"[^\s>]"), each["line"]).otherwise("\n")
+    def sentences_of(paragraph: Column) -> Column:
+        unwrapped = F.lower(F.replace(paragraph["text"], F.lit("\n"), F.lit(" ")))
+        unspaced = F.replace(F.regexp_replace(unwrapped, _SENTENCE_END, "\n"), F.lit(" "))
+        return F.split(F.regexp_replace(unspaced, r"[^\p{L}\p{N}\n]+", ""), "\n")
+
+    def with_whole(sentences: Column) -> Column:
+        long_enough = F.filter(sentences, lambda sentence: F.length(sentence) >= min_chars)
+        return F.array_remove(F.array_union(long_enough, F.array(F.concat_ws("", sentences))), "")
 
+    def hashed_passages(level: Column) -> Column:
         def hashed(passage: Column) -> Column:
             return record(level=level, passage=F.xxhash64("channel", passage), chars=F.length(passage))
 
-        def with_whole(sentences: Column) -> Column:
-            long_enough = F.filter(sentences, lambda sentence: F.length(sentence) >= min_chars)
-            return F.array_remove(F.array_union(long_enough, F.array(F.array_join(sentences, ""))), "")
-
-        unwrapped = F.lower(F.array_join(F.transform("lines", part_of_level), " "))
-        bare = F.regexp_replace(F.regexp_replace(unwrapped, _PASSAGE_END, "\n"), r"[^\p{L}\p{N}\n]+", "")
-        return F.transform(F.transform(F.array(F.split(bare, "\n")), with_whole)[0], hashed)
+        sentences = F.flatten(F.transform(F.filter("paragraphs", lambda each: each["level"] == level), sentences_of))
+        return F.transform(F.transform(F.array(sentences), with_whole)[0], hashed)
 
     digest = F.xxhash64("channel", "sent", "role", "text")
     text = F.regexp_replace(F.replace(F.coalesce("text", F.lit("")), F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION, "")
-    lines = F.transform(F.split(text, "\n"), with_level)
+    paragraphs = F.transform(F.regexp_extract_all(text, F.lit(_PARAGRAPH), 0), with_level)
     identity = [F.coalesce("message_id", digest).alias("message_id"), digest.alias("digest")]
-    split = messages.select(*identity, "channel", "sent", "role", lines.alias("lines"))
-    own = F.array_join(F.filter("lines", lambda each: each["level"] == 0)["line"], "\n")
+    split = messages.select(*identity, "channel", "sent", "role", paragraphs.alias("paragraphs"))
+    own = F.array_join(F.filter("paragraphs", lambda each: each["level"] == 0)["text"], "\n")
     return split.withColumns({
-        "text": F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit(" \t\n")),
-        "passages": F.flatten(F.transform(F.array_distinct("lines.level"), hashed_passages)),
-    }).drop("lines")
+        "text": F.btrim(F.regexp_replace(own, r"\n\n\n+", "\n\n"), F.lit(" \t\n")),
+        "passages": F.flatten(F.transform(F.array_distinct("paragraphs.level"), hashed_passages)),
+    }).drop("paragraphs")

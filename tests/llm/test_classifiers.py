@@ -85,6 +85,7 @@ def test_toxic_texts_are_told_from_ordinary_ones(spark):
     docs = documents(spark, [(0, text) for text in ordinary] + [(None, text) for text in toxic])
     scored = score_toxicity(docs, model).collect()
     assert Counter((row.doc_id, row.score >= 0.3) for row in scored) == {(0, False): 24, (None, True): 21}
+    assert score_toxicity(docs, model).where("score >= 0.3").count() == len(toxic)
     assert scored[0].score == min(row.score for row in scored) > 0
     assert min(scored[-1].suspect_windows) >= 20_000 // Toxicity().window_words
     assert score_toxicity(documents(spark, []), model).collect() == []

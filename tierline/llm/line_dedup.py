@@ -122,11 +122,11 @@ def _verify(batches: Batches, similarity: float) -> Batches:
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("document"))
     joined = skew_join(keyed, removals, "key", "left")
-    split = joined.withColumn("texts", F.when(F.isnotnull("lines"), F.split("document.text", "\n")))
+    split = joined.withColumn("texts", evaluated_once(F.when(F.isnotnull("lines"), F.split("document.text", "\n"))))
     staying = F.array_except(F.sequence(F.lit(0), F.size("texts") - 1), "lines")
     cleaned = F.array_join(F.transform(staying, lambda number: F.col("texts")[number]), "\n")
     text = F.when(F.isnull("lines"), F.col("document.text")).otherwise(cleaned)
-    return split.select(
-        F.col("document").withField("text", text).alias("document"),
+    return split.withColumn("text", evaluated_once(text)).select(
+        F.col("document").withField("text", F.col("text")).alias("document"),
         F.coalesce("lines", F.array().cast("array<int>")).alias("removed_lines"),
     )

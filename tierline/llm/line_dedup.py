@@ -9,13 +9,13 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.columns import ColumnOrName, evaluated_once, record
 from tierline.llm.batches import Batches, each_text, map_batches, per_text
 from tierline.llm.components import LINKS, connected_groups, with_root
-from tierline.llm.lines import DESCRIPTIONS, describe_lines, edit_similarity, normalised
+from tierline.llm.lines import DESCRIPTIONS, describe_lines, edit_similarity, normalised, word_hashes
 from tierline.llm.tables import document_key, lookup_table
 from tierline.operators.joins import skew_join
 from tierline.sources.scratch import materialize
@@ -87,8 +87,7 @@ def _similar_groups(members: DataFrame, texts: DataFrame, similarity: float) ->
     """The groups that comparing all pairs of every bucket would give, from far fewer comparisons.
 
     A bucket is cut into overlapping bands of like size. Comparing each line with the heads of its
-    bands already joins up a family of near copies. After that, only lines outside their bucket's
-    largest group can gain a link, and only to a line of another group that is near enough in size.
+    bands already joins up a family of near copies. `open_pairs` then names what could link two families.
     """
 
     def similar(pairs: DataFrame) -> DataFrame:
@@ -102,14 +101,47 @@ def _similar_groups(members: DataFrame, texts: DataFrame, similarity: float) ->
     heads = banded.groupBy("bucket", "band").agg(F.min("line").alias("other"))
     families = connected_groups(similar(skew_join(banded, heads, ["bucket", "band"]).where("line != other")))
 
-    placed = materialize(with_root(members, "line", families))
-    sizes = placed.groupBy("bucket", "root").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    outsiders = skew_join(placed, largest, "bucket").where("root != largest")
-    others = placed.withColumnsRenamed({"line": "other", "root": "other_root", "size": "other_size"})
+    remaining = open_pairs(with_root(members, "line", families), texts, similarity)
+    return connected_groups(families.unionByName(similar(remaining)))
+
+
+def open_pairs(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Each `line` and `other` of one `bucket` that differ in their group's `root` and might be similar.
+
+    Lines filled into one template crowd a bucket without being similar. So a bucket is cut into cells
+    by the rarest words of its lines, one of which any two similar lines share. Within a cell, only the
+    lines outside its largest group look for partners, and only for those near enough in `size`.
+    """
+    contested = materialize(_shared_by_groups(members, "bucket"))
+    rare = materialize(_rarest_words(texts.join(contested.drop("bucket").distinct(), "line"), similarity))
+    keyed = skew_join(_shared_by_groups(rare, "word"), contested.drop("root"), "line")
+    cells = materialize(keyed.select(F.xxhash64("bucket", "word").alias("cell"), "line", "root", "size"))
+
+    sizes = cells.groupBy("cell", "root").count()
+    largest = sizes.groupBy("cell").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    outsiders = skew_join(cells, largest, "cell").where("root != largest")
+    others = cells.withColumnsRenamed({"line": "other", "root": "other_root", "size": "other_size"})
     within_reach = F.least("size", "other_size") / F.greatest("size", "other_size") >= similarity
-    open_pairs = skew_join(outsiders, others, "bucket", where=(F.col("root") != F.col("other_root")) & within_reach)
-    return connected_groups(families.unionByName(similar(open_pairs)))
+    pairs = skew_join(outsiders, others, "cell", where=(F.col("root") != F.col("other_root")) & within_reach)
+    return pairs.select("line", "other")
+
+
+def _shared_by_groups(rows: DataFrame, key: str) -> DataFrame:
+    roots = rows.groupBy(key).agg(F.min("root").alias("lowest"), F.max("root").alias("highest"))
+    return skew_join(rows, roots.where("lowest != highest").select(key), key, "left_semi")
+
+
+def _rarest_words(lines: DataFrame, similarity: float) -> DataFrame:
+    """The words of each line, rarest first, as long as they and the commoner ones make up the share `similarity`.
+
+    Similar lines have that share of their words in common, so the rarest of those is given for both.
+    """
+    words = lines.withColumn("word", F.explode(per_text(word_hashes, "array<long>")))
+    uses = words.groupBy("line", "root", "size", "word").count()
+    totals = uses.groupBy("word").agg(F.sum("count").alias("total"))
+    commonest_first = Window.partitionBy("line").orderBy(F.desc("total"), "word")
+    ranked = skew_join(uses, totals, "word").withColumn("share", F.sum("count").over(commonest_first) / F.col("size"))
+    return ranked.where(F.col("share") >= similarity).select("line", "root", "word")
 
 
 def _verify(batches: Batches, similarity: float) -> Batches:

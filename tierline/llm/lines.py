@@ -44,6 +44,12 @@ def describe_lines(texts: list[str], blocks: int) -> pa.Array:
     return as_lists(pa.StructArray.from_arrays(fields.values(), fields), per_text)
 
 
+def word_hashes(lines: list[str]) -> pa.Array:
+    """For each line, the hashes of its normalised words."""
+    found = Words(b"\n".join(map(normalised, lines)))
+    return as_lists(found.hashes().view(np.int64), found.per_line)
+
+
 def edit_similarity(one: Sequence[Hashable], other: Sequence[Hashable]) -> float:
     """One minus the Levenshtein distance over the longer length, by Myers's bit-vector method."""
     shorter, longer = sorted((one, other), key=len)

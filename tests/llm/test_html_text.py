@@ -30,6 +30,15 @@ LAYOUTS = {
     "sections": f"""<article><h1>{TITLE}</h1><section>{BODY}</section><ul class="more">{LINKS}</ul></article>
         <article class="teaser comment"><p>{OTHER}</article><div hidden>{OTHER}</div><p>{NOTE}""",
     "bare": f"""<div><p>{NOTE}</div><div><h1>{TITLE}</h1>{BODY}</div><div>{REMARKS}</div><div><p>{NOTE}</div>""",
+    "comments as articles": f"""<article><h1>{TITLE}</h1>{BODY}<section><h2>Comments</h2>
+        {REMARKS.replace("div", "article")}</section></article>""",
+    "body as an article": f"""<article><h1>{TITLE}</h1><article>{BODY}</article></article><div>{NOTE}</div>""",
+    "topic classes": f"""<header><h1>Site</h1></header>
+        <article class="post tag-social category-menu"><h2>{TITLE}</h2>{BODY}</article>""",
+    "untitled wrapper": f"""<div class="page has-sidebar"><div class="post"><h2>{TITLE}</h2>{BODY}</div>
+        <div class="sidebar"><p>{OTHER}</div></div>""",
+    "main inside a form": f"""<form><div class="menu">{NOTE}</div><main><h2>{TITLE}</h2>{BODY}</main></form>""",
+    "main by role": f"""<div role="main"><h2>{TITLE}</h2>{BODY}</div><div><p>{OTHER}</div>""",
 }
 
 
@@ -51,6 +60,10 @@ def test_the_article_is_found_in_any_layout(layout):
         ("No markup at all", "No markup at all"),
         ("<p>Cut off <a href='", "Cut off"),
         ("<p>Kept<script>never closed", "Kept"),
+        ('<script src="a.js"/><p>Kept', "Kept"),
+        ('<p>A <i title="the hidden cost, class=ad">fee</i><b style="display: none">x</b><b HIDDEN>y</b>', "A fee"),
+        ('<p>One.<h2 id="side-effects">Side effects</h2><p>Two.', "One.\nSide effects\nTwo."),
+        ('<p>One.<h2><a href="#next">Next</a></h2><p>Two.', "One.\nNext\nTwo."),
     ],
 )
 def test_text_is_decoded_and_broken_markup_tolerated(html, text):

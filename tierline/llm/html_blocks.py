@@ -8,13 +8,15 @@ from typing import NamedTuple
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)"
+    r"""|<(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>])(?![^>]*["'\s]/>).*?(?:</(?P=raw)\s*>|\Z)"""
     rf"|<(?P<end>/)?(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)"
     r"|<[!?][^>]*+>?",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?i)\shidden(?:[\s=/]|$)|aria-hidden=["']?true|display:\s*none|visibility:\s*hidden""")
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_INVISIBLE_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden", re.IGNORECASE)
+# Classes such as "has-sidebar" or "tag-social" say what an element holds or is about, not what it is.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
@@ -66,6 +68,26 @@ def parse_page(html: str) -> tuple[list[Step], list[Block]]:
     return list(numbers), [Block(path_of[at], reader.elements[at].parent, *rest) for at, *rest in reader.texts]
 
 
+def _parsed_attributes(source: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
+
+
+def _names(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The words by which a page names an element. A heading's id only repeats its text."""
+    sources = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
+    named = _DESCRIPTIVE_CLASS.sub("", " ".join(attributes.get(source, "") for source in sources))
+    return frozenset(map(str.lower, _NAME_WORD.findall(named)))
+
+
+def _is_invisible(attributes: dict[str, str]) -> bool:
+    return (
+        "hidden" in attributes
+        or "hidden" in attributes.get("class", "").split()
+        or attributes.get("aria-hidden", "").lower() == "true"
+        or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
+    )
+
+
 class _Open(NamedTuple):
     tag: str
     element: int
@@ -89,7 +111,7 @@ class _Reader:
             if markup["end"]:
                 self._close(tag)
             elif tag and tag not in _VOID and attributes[-2:] not in ("/", " /", '"/', "'/"):
-                self._start(tag, attributes)
+                self._start(tag, _parsed_attributes(attributes))
         self._add_text(html[position:])
         self._end_block()
 
@@ -103,23 +125,24 @@ class _Reader:
             self.texts.append((self._stack[-1].element, text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
-    def _start(self, tag: str, attributes: str) -> None:
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS:
             self._close("p")
             while self._stack[-1].tag in _ENDED_BY.get(tag, HEADINGS if tag == "p" else ()):
                 self._close(self._stack[-1].tag)
         _, element, is_link, is_hidden = self._stack[-1]
-        names = frozenset(map(str.lower, _NAME_WORD.findall(" ".join(_NAMES.findall(attributes)))))
+        names = _names(tag, attributes)
         if tag in _BLOCKS:
-            self.elements.append(Step(element, tag, names, False))
+            self.elements.append(Step(element, "main" if attributes.get("role") == "main" else tag, names, False))
             element = around = len(self.elements) - 1
             while tag == "h1" and not self.elements[around].has_title:
                 self.elements[around] = self.elements[around]._replace(has_title=True)
                 around = self.elements[around].parent
         else:
-            is_link = is_link or tag == "a" and "href" in attributes.lower()
+            is_own_anchor = self.elements[element].tag in HEADINGS and attributes.get("href", "").startswith("#")
+            is_link = is_link or tag == "a" and "href" in attributes and not is_own_anchor
             is_hidden = is_hidden or tag in _NOT_PROSE or bool(names & ADVERT_NAMES)
-        self._stack.append(_Open(tag, element, is_link, is_hidden or bool(_HIDDEN.search(attributes))))
+        self._stack.append(_Open(tag, element, is_link, is_hidden or _is_invisible(attributes)))
         self._open[tag] += 1
 
     def _close(self, tag: str) -> None:

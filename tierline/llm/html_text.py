@@ -54,8 +54,9 @@ def main_text(html: str, settings: Extraction = Extraction()) -> str:
     totals = [_PathTotals() for _ in paths]
     for block in blocks:
         totals[block.path].add(block, is_title=paths[block.path].tag == "h1")
-    fused = [each.fused_ratio() * weight for each, weight in zip(totals, _markup_weights(paths, totals))]
-    scores = _smoothed(paths, fused, settings.decay)
+    inner = _inner_articles(paths)
+    fused = [each.fused_ratio() * weight for each, weight in zip(totals, _markup_weights(paths, totals, inner))]
+    scores = _smoothed(paths, fused, inner, settings.decay)
     bar, content, leads_in = settings.threshold * max(scores), [], False
     for block in reversed(blocks):
         score, tag = scores[block.path], paths[block.path].tag
@@ -98,14 +99,31 @@ class _PathTotals:
         return _RUN_OUTSIDE if self.blocks >= 3 * len(self.containers) else _OTHER_OUTSIDE
 
 
-def _markup_weights(paths: list[Step], totals: list[_PathTotals]) -> list[float]:
-    """What a path's own steps say: 0 if it is marked as surroundings, and little if it lies outside the article."""
-    prose = [each.chars * (step.tag not in HEADINGS) for step, each in zip(paths, totals)]
-    surroundings = _surroundings(paths, _subtree_sums(paths, prose))
-    remaining = [0 if path in surroundings else chars for path, chars in enumerate(prose)]
-    article = _article(paths, _subtree_sums(paths, remaining))
+def _inner_articles(paths: list[Step]) -> set[int]:
+    """The paths in an untitled article within another, which is how HTML marks comments and teasers."""
+    articles = {path for path, step in enumerate(paths) if step.tag == "article"}
+    inside = _subtrees(paths, articles)
+    return _subtrees(paths, {path for path in articles if paths[path].parent in inside and not paths[path].has_title})
+
+
+def _markup_weights(paths: list[Step], totals: list[_PathTotals], inner: set[int]) -> list[float]:
+    """What a path's own steps say: 0 if it is marked as surroundings, and little if it lies outside the article.
+
+    The heading of a box that holds nothing but surroundings and `inner` articles weighs 0 too.
+    """
+
+    def prose_inside(left_out: set[int]) -> list[int]:
+        counted = (step.tag not in HEADINGS and path not in left_out for path, step in enumerate(paths))
+        return _subtree_sums(paths, [each.chars * counts for each, counts in zip(totals, counted)])
+
+    all_prose = prose_inside(set())
+    surroundings = _surroundings(paths, all_prose)
+    article, own_prose = _article(paths, prose_inside(surroundings)) - inner, prose_inside(surroundings | inner)
+    boxes = {path for path, step in enumerate(paths) if all_prose[path] and not (own_prose[path] or step.has_title)}
+    boxes -= inner
+    ignored = surroundings | {path for path, step in enumerate(paths) if step.tag in HEADINGS and step.parent in boxes}
     return [
-        0.0 if path in surroundings else 1.0 if path in article else each.weight_outside()
+        0.0 if path in ignored else 1.0 if path in article else each.weight_outside()
         for path, each in enumerate(totals)
     ]
 
@@ -113,13 +131,15 @@ def _markup_weights(paths: list[Step], totals: list[_PathTotals]) -> list[float]
 def _surroundings(paths: list[Step], prose_inside: list[int]) -> set[int]:
     """The marked paths. Of an article's own header the title stays.
 
-    A mark on an element that holds the page's title and most of its prose names a layout, and is ignored.
+    A mark around the main element, or around the page's title and most of its prose, names a layout and is ignored.
     """
     in_article = _subtrees(paths, {path for path, step in enumerate(paths) if step.tag in ("article", "main")})
+    mains_inside = _subtree_sums(paths, [step.tag == "main" for step in paths])
     marked, own_headers = set(), set()
     for path, (parent, tag, names, has_title) in enumerate(paths):
         marks = names & _SURROUNDING_NAMES | {tag} & _SURROUNDING_TAGS
-        is_layout = has_title and 2 * prose_inside[path] > prose_inside[0] and "header" not in marks
+        holds_page = has_title and 2 * prose_inside[path] > prose_inside[0] and "header" not in marks
+        is_layout = holds_page or mains_inside[path]
         if marks == {"header"} and has_title and path in in_article:
             own_headers.add(path)
         elif marks and not is_layout and tag not in ("html", "body") or parent in own_headers and not has_title:
@@ -135,8 +155,11 @@ def _article(paths: list[Step], prose_inside: list[int]) -> set[int]:
     return _subtrees(paths, {path for path in articles if paths[path].has_title} or titled or articles or mains or {0})
 
 
-def _smoothed(paths: list[Step], scores: list[float], decay: float) -> list[float]:
-    """A container lends the best score among its own text and its paragraphs; an article, among all inside it."""
+def _smoothed(paths: list[Step], scores: list[float], inner: set[int], decay: float) -> list[float]:
+    """A container lends the best score among its own text and its paragraphs; an article, among all inside it.
+
+    `inner` articles borrow nothing from outside.
+    """
     lent, best_inside = list(scores), list(scores)
     for path in range(len(paths) - 1, 0, -1):
         parent = paths[path].parent
@@ -146,7 +169,8 @@ def _smoothed(paths: list[Step], scores: list[float], decay: float) -> list[floa
         is_paragraph = paths[path].tag not in ("article", "div", "main", "td")
         lent[parent] = max(lent[parent], best_inside[path] if is_transparent else scores[path] * is_paragraph)
     for path, step in enumerate(paths):
-        lent[path] = max(lent[path], decay * lent[step.parent])
+        if path not in inner or step.parent in inner:
+            lent[path] = max(lent[path], decay * lent[step.parent])
     return [smoothed if score else 0.0 for score, smoothed in zip(scores, lent)]
 
 

@@ -1,6 +1,8 @@
 """Fingerprinting and comparing lines of text."""
 
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterator, Sequence
+from itertools import takewhile
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -50,20 +52,32 @@ def word_hashes(lines: list[str]) -> pa.Array:
     return as_lists(found.hashes().view(np.int64), found.per_line)
 
 
-def edit_similarity(one: Sequence[Hashable], other: Sequence[Hashable]) -> float:
-    """One minus the Levenshtein distance over the longer length, by Myers's bit-vector method."""
-    shorter, longer = sorted((one, other), key=len)
-    if not longer:
-        return 1.0
+def edit_similarity(one: Sequence[Hashable], other: Sequence[Hashable], strip_rows: int = 16_384) -> float:
+    """One minus the Levenshtein distance over the longer length, by Myers's bit-vector method.
+
+    Equal beginnings and ends cost nothing. The rest of the table of distances is crossed in strips of
+    `strip_rows`, because the bit masks of a strip take memory in the square of its height.
+    """
+    longest = max(len(one), len(other), 1)
+    for _ in range(2):
+        same = sum(takewhile(bool, map(eq, one, other)))
+        one, other = one[same:][::-1], other[same:][::-1]
+    steps = [1] * len(other)
+    for first in range(0, len(one), strip_rows):
+        steps = list(_steps_below(one[first : first + strip_rows], other, steps))
+    return (longest - len(one) - sum(steps)) / longest
+
+
+def _steps_below(strip: Sequence[Hashable], columns: Sequence[Hashable], above: list[int]) -> Iterator[int]:
+    """From the differences between neighbours in the row above a strip, those in its last row."""
     places: dict[Hashable, int] = {}
-    for place, item in enumerate(longer):
+    for place, item in enumerate(strip):
         places[item] = places.get(item, 0) | 1 << place
-    every = (1 << len(longer)) - 1
+    height, every = len(strip), (1 << len(strip)) - 1
     rises, falls = every, 0
-    for item in shorter:
-        equal = places.get(item, 0) | falls
+    for item, step in zip(columns, above):
+        equal = places.get(item, 0) | falls | (step < 0)
         level = (((equal & rises) + rises) ^ rises) | equal
-        grew, shrank = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        grew, shrank = (falls | ~(level | rises)) << 1 | (step > 0), (rises & level) << 1 | (step < 0)
         rises, falls = (shrank | ~(level | grew)) & every, grew & level & every
-    distance = len(shorter) + rises.bit_count() - falls.bit_count()
-    return (len(longer) - distance) / len(longer)
+        yield (grew >> height & 1) - (shrank >> height)

@@ -17,10 +17,12 @@ from tierline.llm.batches import Batches, each_text, map_batches, per_text
 from tierline.llm.components import LINKS, connected_groups, with_root
 from tierline.llm.lines import DESCRIPTIONS, describe_lines, edit_similarity, normalised, word_hashes
 from tierline.llm.tables import document_key, lookup_table
-from tierline.operators.joins import skew_join
+from tierline.operators.joins import skew_join, union_all
 from tierline.sources.scratch import materialize
 
 _HALF_BAND_GROWTH = 1.1
+# Up to so many partners for each line cost less than ranking its words. The links found are the same.
+_FEW_OUTSIDERS = 16
 
 
 @dataclass(frozen=True)
@@ -108,27 +110,30 @@ def _similar_groups(members: DataFrame, texts: DataFrame, similarity: float) ->
 def open_pairs(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Each `line` and `other` of one `bucket` that differ in their group's `root` and might be similar.
 
-    Lines filled into one template crowd a bucket without being similar. So a bucket is cut into cells
-    by the rarest words of its lines, one of which any two similar lines share. Within a cell, only the
-    lines outside its largest group look for partners, and only for those near enough in `size`.
+    Only the lines outside a cell's largest group look for partners, and only for those near enough in
+    `size`. A bucket with few such outsiders is one cell. Lines filled into one template crowd a bucket
+    without being similar, so there the cells are the lines' rarest words, one of which similar lines share.
     """
-    contested = materialize(_shared_by_groups(members, "bucket"))
-    rare = materialize(_rarest_words(texts.join(contested.drop("bucket").distinct(), "line"), similarity))
-    keyed = skew_join(_shared_by_groups(rare, "word"), contested.drop("root"), "line")
+    placed = materialize(members)
+    contested = materialize(skew_join(placed, _contests(placed, "bucket").drop("largest"), "bucket"))
+    is_crowded = F.col("outsiders") > _FEW_OUTSIDERS
+    crowds = contested.where(is_crowded)
+    rare = _rarest_words(texts.join(crowds.select("line", "size").distinct(), "line"), similarity)
+    keyed = union_all([contested.where(~is_crowded), skew_join(rare, crowds, "line")])
     cells = materialize(keyed.select(F.xxhash64("bucket", "word").alias("cell"), "line", "root", "size"))
 
-    sizes = cells.groupBy("cell", "root").count()
-    largest = sizes.groupBy("cell").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    outsiders = skew_join(cells, largest, "cell").where("root != largest")
+    outsiders = skew_join(cells, _contests(cells, "cell"), "cell").where("root != largest")
     others = cells.withColumnsRenamed({"line": "other", "root": "other_root", "size": "other_size"})
     within_reach = F.least("size", "other_size") / F.greatest("size", "other_size") >= similarity
     pairs = skew_join(outsiders, others, "cell", where=(F.col("root") != F.col("other_root")) & within_reach)
     return pairs.select("line", "other")
 
 
-def _shared_by_groups(rows: DataFrame, key: str) -> DataFrame:
-    roots = rows.groupBy(key).agg(F.min("root").alias("lowest"), F.max("root").alias("highest"))
-    return skew_join(rows, roots.where("lowest != highest").select(key), key, "left_semi")
+def _contests(lines: DataFrame, key: str) -> DataFrame:
+    """For each key that holds several groups, the root of the `largest` and the number of `outsiders`."""
+    largest = F.max(F.struct("count", "root"))["root"].alias("largest")
+    outsiders = (F.sum("count") - F.max("count")).alias("outsiders")
+    return lines.groupBy(key, "root").count().groupBy(key).agg(largest, outsiders).where("outsiders > 0")
 
 
 def _rarest_words(lines: DataFrame, similarity: float) -> DataFrame:
@@ -137,11 +142,11 @@ def _rarest_words(lines: DataFrame, similarity: float) -> DataFrame:
     Similar lines have that share of their words in common, so the rarest of those is given for both.
     """
     words = lines.withColumn("word", F.explode(per_text(word_hashes, "array<long>")))
-    uses = words.groupBy("line", "root", "size", "word").count()
+    uses = words.groupBy("line", "size", "word").count()
     totals = uses.groupBy("word").agg(F.sum("count").alias("total"))
     commonest_first = Window.partitionBy("line").orderBy(F.desc("total"), "word")
     ranked = skew_join(uses, totals, "word").withColumn("share", F.sum("count").over(commonest_first) / F.col("size"))
-    return ranked.where(F.col("share") >= similarity).select("line", "root", "word")
+    return ranked.where(F.col("share") >= similarity).select("line", "word")
 
 
 def _verify(batches: Batches, similarity: float) -> Batches:

@@ -62,6 +62,10 @@ def _repeated(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).count().where("count > 1").select(key)
 
 
+def _of_lines(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    return skew_join(rows, lookup_table(wanted.select("line").distinct()), "line", "left_semi")
+
+
 def _per_document(places: DataFrame, value: ColumnOrName) -> DataFrame:
     return places.groupBy(F.col("place.key").alias("key")).agg(F.sort_array(F.collect_set(value)).alias("lines"))
 
@@ -76,8 +80,7 @@ def _bucket_members(occurrences: DataFrame) -> DataFrame:
 
 def _line_texts(docs: DataFrame, places: DataFrame, members: DataFrame) -> DataFrame:
     """The text of one occurrence of each line that has to be compared."""
-    needed = skew_join(places, lookup_table(members.select("line").distinct()), "line", "left_semi")
-    sources = needed.groupBy("line").agg(F.min("place").alias("place"))
+    sources = _of_lines(places, members).groupBy("line").agg(F.min("place").alias("place"))
     wanted = lookup_table(_per_document(sources, F.struct("line", "place.line_no")), 3 + 2 * F.size("lines"))
     found = skew_join(docs.select(document_key().alias("key"), "text"), wanted, "key")
     split = found.select("lines", evaluated_once(F.split("text", "\n")).alias("texts"))
@@ -91,20 +94,26 @@ def _similar_groups(members: DataFrame, texts: DataFrame, similarity: float) ->
     A bucket is cut into overlapping bands of like size. Comparing each line with the heads of its
     bands already joins up a family of near copies. `open_pairs` then names what could link two families.
     """
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.greatest("line", "other").alias("node"), F.least("line", "other").alias("root"))
-        with_one = skew_join(pairs.distinct(), texts.toDF("node", "one"), "node")
-        with_both = skew_join(with_one, texts.toDF("root", "other"), "root")
-        return map_batches(with_both, partial(_verify, similarity=similarity), LINKS)
-
     half_band = F.floor(F.log(_HALF_BAND_GROWTH, "size"))
     banded = members.withColumn("band", F.explode(F.array(half_band, half_band + 1)))
     heads = banded.groupBy("bucket", "band").agg(F.min("line").alias("other"))
-    families = connected_groups(similar(skew_join(banded, heads, ["bucket", "band"]).where("line != other")))
+    with_heads = skew_join(banded, heads, ["bucket", "band"]).where("line != other")
+    families = connected_groups(similar_pairs(with_heads, texts, similarity))
 
-    remaining = open_pairs(with_root(members, "line", families), texts, similarity)
-    return connected_groups(families.unionByName(similar(remaining)))
+    remaining = materialize(open_pairs(with_root(members, "line", families), texts, similarity))
+    involved = _of_lines(texts, remaining.select(F.explode(F.array("line", "other")).alias("line")))
+    return connected_groups(families.unionByName(similar_pairs(remaining, involved, similarity)))
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those pairs of a `line` and an `other` whose texts are similar, once each, as a `node` and a lower `root`.
+
+    One join fetches the texts of both ends. Edit similarity is symmetric, so it does not matter which is which.
+    """
+    pairs = pairs.select(F.greatest("line", "other").alias("node"), F.least("line", "other").alias("root")).distinct()
+    ends = skew_join(pairs.withColumn("line", F.explode(F.array("node", "root"))), texts, "line")
+    both = ends.groupBy("node", "root").agg(F.min("text").alias("one"), F.max("text").alias("other"))
+    return map_batches(both, partial(_verify, similarity=similarity), LINKS)
 
 
 def open_pairs(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -118,7 +127,8 @@ def open_pairs(members: DataFrame, texts: DataFrame, similarity: float) -> DataF
     contested = materialize(skew_join(placed, _contests(placed, "bucket").drop("largest"), "bucket"))
     is_crowded = F.col("outsiders") > _FEW_OUTSIDERS
     crowds = contested.where(is_crowded)
-    rare = _rarest_words(texts.join(crowds.select("line", "size").distinct(), "line"), similarity)
+    crowded_lines = lookup_table(crowds.select("line", "size").distinct())
+    rare = _rarest_words(texts.join(crowded_lines, "line"), similarity)
     keyed = union_all([contested.where(~is_crowded), skew_join(rare, crowds, "line")])
     cells = materialize(keyed.select(F.xxhash64("bucket", "word").alias("cell"), "line", "root", "size"))
 

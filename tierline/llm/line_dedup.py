@@ -72,9 +72,10 @@ def _per_document(places: DataFrame, value: ColumnOrName) -> DataFrame:
 
 def _bucket_members(occurrences: DataFrame) -> DataFrame:
     """Each `bucket` that holds several distinct lines, with every `line` in it and its `size`."""
-    buckets = F.transform("blocks", lambda block, number: F.shiftleft(number.cast("long"), 32) + block)
     lines = materialize(occurrences.select("line", "size", "blocks").distinct())
-    members = lines.select("line", "size", F.explode(buckets).alias("bucket"))
+    blocks = lines.select("line", "size", F.posexplode("blocks").alias("number", "block"))
+    bucket = F.shiftleft(F.col("number").cast("long"), 32) + F.col("block")
+    members = blocks.select("line", "size", bucket.alias("bucket"))
     return materialize(skew_join(members, lookup_table(_repeated(members, "bucket")), "bucket", "left_semi"))
 
 

@@ -1,8 +1,8 @@
 """Removing lines that recur across a corpus, exactly or with small edits.
 
 Equal normalised lines collapse first, however often they occur. Distinct lines meet in a bucket
-when a block of their SimHash is equal, and only the lines of shared buckets are read again to be
-compared. Everything else that is shuffled is a hash.
+when they share one of their rarest runs of words, as similar lines always do, and only the lines of
+shared buckets are read again to be compared. Everything else that is shuffled is a hash.
 """
 
 from dataclasses import dataclass
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tierline.functions.columns import ColumnOrName, evaluated_once, record
 from tierline.llm.batches import Batches, each_text, map_batches, per_text
 from tierline.llm.components import LINKS, connected_groups, with_root
+from tierline.llm.line_buckets import screened, shared_buckets
 from tierline.llm.lines import DESCRIPTIONS, describe_lines, edit_similarity, normalised, word_hashes
 from tierline.llm.tables import document_key, lookup_table
 from tierline.operators.joins import skew_join, union_all
@@ -27,15 +28,14 @@ _FEW_OUTSIDERS = 16
 
 @dataclass(frozen=True)
 class LineDedup:
-    """Two lines link if they agree in one of `blocks` blocks and their words have this edit `similarity`.
+    """Two lines link if their words have at least this edit `similarity`."""
 
-    By the pigeonhole principle, fingerprints that differ in fewer bits than there are blocks always
-    agree in one. More blocks find more of the heavily edited lines, at a proportional cost.
-    """
-
-    blocks: int = 12
     similarity: float = 0.8
 
+    def __post_init__(self) -> None:
+        if not 0 < self.similarity <= 1:
+            raise ValueError("similarity must be above 0 and at most 1")
+
 
 def dedup_lines(docs: DataFrame, settings: LineDedup = LineDedup()) -> DataFrame:
     """Keep one occurrence of each connected group of lines: the first in the document with the lowest id.
@@ -45,10 +45,10 @@ def dedup_lines(docs: DataFrame, settings: LineDedup = LineDedup()) -> DataFrame
     those without a word always stay, so null and empty texts are unchanged. Null ids come last. Rows
     equal in id and text are one document and are cleaned alike; a hash orders other rows with equal ids.
     """
-    described = per_text(partial(describe_lines, blocks=settings.blocks), DESCRIPTIONS)
+    described = per_text(describe_lines, DESCRIPTIONS)
     occurrences = materialize(docs.select(document_key().alias("key"), F.inline(described)))
     places = occurrences.select("line", F.struct("key", "line_no").alias("place"))
-    members = _bucket_members(occurrences)
+    members = _bucket_members(docs, occurrences, settings.similarity)
     groups = _similar_groups(members, _line_texts(docs, places, members), settings.similarity)
 
     rooted = with_root(places, "line", lookup_table(groups))
@@ -70,13 +70,12 @@ def _per_document(places: DataFrame, value: ColumnOrName) -> DataFrame:
     return places.groupBy(F.col("place.key").alias("key")).agg(F.sort_array(F.collect_set(value)).alias("lines"))
 
 
-def _bucket_members(occurrences: DataFrame) -> DataFrame:
-    """Each `bucket` that holds several distinct lines, with every `line` in it and its `size`."""
-    lines = materialize(occurrences.select("line", "size", "blocks").distinct())
-    blocks = lines.select("line", "size", F.posexplode("blocks").alias("number", "block"))
-    bucket = F.shiftleft(F.col("number").cast("long"), 32) + F.col("block")
-    members = blocks.select("line", "size", bucket.alias("bucket"))
-    return materialize(skew_join(members, lookup_table(_repeated(members, "bucket")), "bucket", "left_semi"))
+def _bucket_members(docs: DataFrame, occurrences: DataFrame, similarity: float) -> DataFrame:
+    """Each `bucket` of several distinct lines, with every `line` that may have a like one there, and its `size`."""
+    words = occurrences.agg(F.sum("size")).first()[0] or 0
+    members = materialize(shared_buckets(docs, words, similarity))
+    lines = _of_lines(occurrences.select("line", "size", "vocabulary"), members).distinct()
+    return materialize(screened(skew_join(members, lines, "line"), words, similarity))
 
 
 def _line_texts(docs: DataFrame, places: DataFrame, members: DataFrame) -> DataFrame:

@@ -9,43 +9,40 @@ import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 from tierline.llm.batches import as_lists
-from tierline.llm.bits import majority_bits, scramble
 from tierline.llm.words import Words, normalised
 
-DESCRIPTIONS = "array<struct<line_no int, line long, size int, blocks array<int>>>"
+DESCRIPTIONS = "array<struct<line_no int, line long, size int, vocabulary binary>>"
 
-_WORD_BITS = np.uint64(36)
+VOCABULARY_BITS = 384
 
 
-def describe_lines(texts: list[str], blocks: int) -> pa.Array:
-    """For each text, its lines that have words: their number, hash and size in words, and a SimHash in 32-bit blocks.
-
-    The SimHash counts each distinct word once, or frequent words would make all long lines alike.
-    """
+def describe_lines(texts: list[str]) -> pa.Array:
+    """For each text, its lines that have words: their number, hash, size in words, and a bit set for each word."""
     folded = [normalised(text) for text in texts]
     found = Words(b"\n".join(folded))
-    words, line_of_word = found.hashes(), np.repeat(np.arange(len(found.per_line)), found.per_line)
     lines = np.flatnonzero(found.per_line)
-    sequence, bounds = memoryview(words), [0, *np.cumsum(found.per_line[lines]).tolist()]
-    hashes = np.array([xxh3_64_intdigest(sequence[a:b]) for a, b in zip(bounds, bounds[1:])], np.uint64)
-
-    tagged = np.sort((line_of_word.astype(np.uint64) << _WORD_BITS) | (words >> (np.uint64(64) - _WORD_BITS)))
-    distinct = np.delete(tagged, np.flatnonzero(tagged[1:] == tagged[:-1]))
-    sizes = np.bincount((distinct >> _WORD_BITS).view(np.int64))[lines]
-    features = distinct & ((np.uint64(1) << _WORD_BITS) - np.uint64(1))
-    prints = np.stack([majority_bits(scramble(features, seed), sizes) for seed in range((blocks + 1) // 2)], axis=1)
+    words, sizes = found.hashes(), found.per_line[lines]
+    bits = np.zeros((len(lines), VOCABULARY_BITS), bool)
+    bits[np.repeat(np.arange(len(lines)), sizes), words % VOCABULARY_BITS] = True
+    packed = pa.Array.from_buffers(pa.binary(VOCABULARY_BITS // 8), len(lines), [None, pa.py_buffer(np.packbits(bits))])
 
     first_lines = np.cumsum([0, *(text.count(b"\n") + 1 for text in folded)])
     per_text = np.diff(np.searchsorted(lines, first_lines))
     fields = {
         "line_no": pa.array(lines - np.repeat(first_lines[:-1], per_text), pa.int32()),
-        "line": pa.array(hashes.view(np.int64)),
-        "size": pa.array(found.per_line[lines], pa.int32()),
-        "blocks": as_lists(prints.view(np.int32)[:, :blocks].ravel(), np.full(len(lines), blocks)),
+        "line": pa.array(line_hashes(words, sizes)),
+        "size": pa.array(sizes, pa.int32()),
+        "vocabulary": packed.cast(pa.binary()),
     }
     return as_lists(pa.StructArray.from_arrays(fields.values(), fields), per_text)
 
 
+def line_hashes(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """From the word hashes of lines, end to end, and the size of each line, a hash of each line."""
+    sequence, bounds = memoryview(words), [0, *np.cumsum(sizes).tolist()]
+    return np.array([xxh3_64_intdigest(sequence[a:b]) for a, b in zip(bounds, bounds[1:])], np.uint64).view(np.int64)
+
+
 def word_hashes(lines: list[str]) -> pa.Array:
     """For each line, the hashes of its normalised words."""
     found = Words(b"\n".join(map(normalised, lines)))

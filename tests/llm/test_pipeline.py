@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import CLASHING, prose, table, with_clashing_columns
+from tests.llm.corpus import CLASHING, edited, prose, table, with_clashing_columns
 from tests.support import plan_of, recorded_plans, rows
 from tierline.llm import queries
 from tierline.llm.tables import SCHEMAS, read_table
@@ -41,6 +41,20 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert docs.where("doc_id = 2").select("text", "n_chars").first() == (prose(2, 80), len(prose(2, 80)))
 
 
+def test_near_copies_with_scattered_edits_leave_no_fragment(spark, tmp_path):
+    lines = [prose(f"line {number}", 10) for number in range(30)]
+    # One word of ten changes in every fifth, second or single line: 2, 5 and 10% of the words.
+    copies = [
+        "\n".join(line if at % step else edited(line, (at + step) % 10) for at, line in enumerate(lines))
+        for step in (5, 2, 1)
+    ]
+    corpus = corpus_of(spark, tmp_path, enumerate(["\n".join(lines), *copies], 1))
+    docs = read_table(spark, corpus, "documents")
+    for stage in (corpus_pipeline.remove_repeated_lines, corpus_pipeline.remove_near_duplicates):
+        docs = materialize(stage(spark, docs, corpus))
+    assert rows(docs, "doc_id", "text") == Counter([(1, "\n".join(lines))])
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_of(spark, tmp_path, [])).collect() == []
 

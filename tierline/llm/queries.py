@@ -12,10 +12,16 @@ from tierline.llm.line_dedup import dedup_lines
 from tierline.llm.near_dedup import near_duplicate_groups
 from tierline.llm.packing import pack_documents
 from tierline.llm.quality import judge_quality
+from tierline.llm.search import SearchIndex
+from tierline.llm.sharding import assign_shards, shard_of
 from tierline.llm.tables import read_table
 from tierline.llm.toxicity import ToxicityModel, score_toxicity
+from tierline.sources.scratch import materialize
 
 TOXIC_FROM = 0.3
+SHARDS = 40
+# The bytes that a stored document takes besides its text.
+RECORD_OVERHEAD = 16
 
 
 def is_held_out() -> Column:
@@ -78,3 +84,20 @@ def quality_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(read_table(spark, corpus, "documents"))
     return judged.select("doc_id", *counts, "base_failed", "kept", "posterior", "objections")
+
+
+def best_matching_documents(spark: SparkSession, corpus: str) -> DataFrame:
+    """For each benchmark item, the fifty documents that match its words best."""
+    items = read_table(spark, corpus, "benchmark").withColumnRenamed("item_id", "query_id")
+    index = SearchIndex.build(read_table(spark, corpus, "documents"))
+    return index.search(items).withColumnRenamed("query_id", "item_id")
+
+
+def document_shards(spark: SparkSession, corpus: str) -> DataFrame:
+    """A manifest: each document's size and checksum, its shard and slot, and its shard once one more is added."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    size = (F.length(text).cast("long") + RECORD_OVERHEAD).alias("size")
+    entries = read_table(spark, corpus, "documents").select("doc_id", size, F.crc32(text).alias("text_crc32"))
+    placed = assign_shards(materialize(entries), SHARDS, tie_break=["text_crc32"])
+    grown = shard_of("row.doc_id", SHARDS + 1).alias("grown_shard")
+    return placed.select("row.*", F.lit("key").alias("law"), "shard", "slot", grown)

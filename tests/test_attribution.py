@@ -1,16 +1,22 @@
 """Attribution on hand-worked cases, each with a member of its own."""
 
 import re
+from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import ANY_PRODUCT, FIRST_DAY, Awkward
 from tests.extracts import APP, BASIC, ELITE, KIT, PRO, Extract, at
-from tests.support import assert_same_rows, by, ids, plan_of, rows, run_sql
+from tests.support import assert_same_rows, by, ids, plan_of, recorded_plans, rows, run_sql
+from tests.work import measured
+from tierline.functions.times import moment
 from tierline.operators.attribution import attribute
 from tierline.plans.attribution import ATTRIBUTED, attributed_transactions, publish_attribution
 from tierline.queries.attribution import link_enrollment_charges
 from tierline.queries.attribution_sql import LINKED_ENROLLMENT_CHARGES
+from tierline.session import configured
+from tierline.sources.scratch import materialize
 from tierline.sources.store import Snapshot
 
 CASES = []
@@ -173,6 +179,45 @@ def test_attributing_some_users_still_lets_another_members_order_take_precedence
 
 
 def test_lookups_and_sign_ups_share_one_shuffle_of_a_single_scan_of_the_transactions(sources_of):
-    plan = plan_of(attributed_transactions(sources_of(Extract())))
-    assert len(re.findall(r"FileScan parquet \[transaction_id", plan)) == 1
-    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\w+, day", plan)) == 1
+    with recorded_plans() as plans:
+        plans.append(plan_of(attributed_transactions(sources_of(Extract()))))
+    assert len(re.findall(r"FileScan parquet \[transaction_id[^]]*success", "\n".join(plans))) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\w+, time_slice", plans[-1])) == 1
+
+
+def with_many_charges(spark, sources_of, members, count, member_of, second_of):
+    """Members with one order each, and charges whose member and time are expressions of their number."""
+    extract = Extract()
+    people = [Member(extract) for _ in range(members)]
+    orders = [member.order(PRO) for member in people]
+    extract.change(orders[0], at(5, hours=12), PRO, ELITE)
+    sources = sources_of(extract)
+    charges = spark.range(count, numPartitions=4).select(
+        F.col("id").alias("transaction_id"),
+        F.lit(orders)[F.expr(member_of).cast("int")].alias("order_id"),
+        (moment(at(0)) + F.make_dt_interval(secs=F.expr(second_of))).alias("created_ts"),
+        F.lit(True).alias("success"),
+    )
+    many = materialize(sources.transactions.unionByName(charges, allowMissingColumns=True))
+    return sources.replacing(card_transactions=many), extract[people[0].promoter]["user_id"]
+
+
+def test_a_third_of_all_charges_on_one_user_and_one_day_are_spread_over_all_tasks(spark, sources_of):
+    member, second = "if(id % 3 = 0, 0, 1 + id % 599)", "if(id % 3 = 0, 5 * 86400 + id, id * 97)"
+    sources, user = with_many_charges(spark, sources_of, 600, 86_400, member, second)
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, settings), measured(spark) as work:
+        services = rows(attribute(sources, steps=()).select(F.col("user_id") == user, "service"))
+    assert services[True, None] == services[True, "Membership Elite"] == 14_400
+    large_stages = [reads for reads in work.task_reads.values() if sum(reads) > 50_000]
+    assert len(large_stages) == 2 and all(max(reads) < 1.5 * median(reads) for reads in large_stages)
+
+
+def test_the_rows_shuffled_for_one_user_do_not_grow_with_the_tables(spark, sources_of):
+    def shuffled(members, count):
+        sources, user = with_many_charges(spark, sources_of, members, count, f"id % {members}", "id")
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as work:
+            assert attribute(sources, users=ids(spark, "user_id", user)).count() == count // members
+        return work.shuffled_by()
+
+    assert shuffled(1000, 50_000) == shuffled(20, 1000) < 400

@@ -1,7 +1,7 @@
 """The building blocks that stand in for windows and joins on hot keys give the answers of the plain ones."""
 
 import re
-from datetime import timedelta
+from datetime import datetime, timedelta
 from random import Random
 
 import pytest
@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.extracts import CAMPAIGN, START
 from tests.support import crash, plan_of, rows
+from tests.work import measured
+from tierline.operators.bloom import BloomFilter
+from tierline.operators.differences import DIGEST_BUCKETS, row_differences
 from tierline.operators.joins import skew_join
-from tierline.operators.ordered import Timelines, after, before, number_rows, with_running
+from tierline.operators.ordered import after, before, number_rows, with_running
 from tierline.operators.renewals import first_two_payments, good_payments
+from tierline.operators.timelines import Ever, Timelines
 from tierline.plans.standings import Standings
 from tierline.session import configured
 from tierline.sources.scratch import materialize
@@ -92,11 +96,15 @@ def test_as_of_lookups_equal_a_search_through_all_events(spark, longest):
         ["ts"],
         best=before(F.max, "value"),
         coming=after(F.min, "value"),
+        least=Ever(F.min, "value"),
     )
     answered = timelines.look_up(spark.createDataFrame(probes, "number long, key long, ts timestamp_ntz"))
-    expected = [(*probe, search(*probe[1:], max, False), search(*probe[1:], min, True)) for probe in probes]
+    expected = [
+        (number, key, ts, search(key, ts, max, False), search(key, ts, min, True), search(key, datetime.min, min, True))
+        for number, key, ts in probes
+    ]
     assert rows(answered) == dict.fromkeys(expected, 1)
-    assert max(len(row[-1]) for row in timelines.per_key().collect()) <= len({ts.date() for _, ts, _ in events})
+    assert "collect_list" not in plan_of(answered)
 
 
 def test_as_of_lookups_have_one_plan_and_run_no_job_however_long_a_timeline_is(spark, monkeypatch):
@@ -129,3 +137,26 @@ def test_scans_read_only_the_rows_and_columns_needed(spark, sample_extracts):
         plan = plan_of(Standings(sources, CAMPAIGN).candidates)
     assert "LessThanOrEqual(created_ts" in plan and "IsNotNull(tier1_end)" in plan
     assert "schedules" not in plan and "email" not in plan
+
+
+@pytest.mark.parametrize(("max_words", "most_strangers"), [(2**21, 50), (64, 100_000)], ids=["roomy", "overfull"])
+def test_a_bloom_filter_passes_every_key_and_few_others(spark, max_words, most_strangers):
+    ids = spark.range(100_000)
+    bloom = BloomFilter(ids.where("id % 20 = 0"), max_words)
+    passed = rows(ids.where(bloom.might_contain("id")).select(F.col("id") % 20 == 0))
+    assert passed[(True,)] == 5000 and passed[(False,)] < most_strangers
+    assert ids.where(BloomFilter(ids.where("id < 0")).might_contain("id")).isEmpty()
+
+
+def test_only_rows_whose_digests_differ_are_compared(spark):
+    expected = spark.range(200_000, numPartitions=2).selectExpr("id", "nullif(id % 5, 0) AS a", "id % 7 AS b")
+
+    def compared(stored):
+        with measured(spark) as work:
+            found = rows(row_differences(expected, stored, "ROW", ["id"], ["a", "b"]), "id", "differing_columns")
+        return set(found), work.shuffled_by("(id#"), work.shuffled_by("(bucket#")
+
+    assert compared(expected) == (set(), 0, 4 * DIGEST_BUCKETS)
+    swapped = expected.withColumns({"a": F.expr("if(id = 10, b, a)"), "b": F.expr("if(id = 10, a, b)")})
+    found, rows_shuffled, _ = compared(swapped.withColumn("id", F.expr("if(id = 77, -1, id)")))
+    assert found == {(10, "a,b"), (77, None), (-1, None)} and rows_shuffled < 500

@@ -7,8 +7,9 @@ from tierline.functions.columns import is_true, record
 from tierline.functions.times import HOUR, MICROS_PER_SECOND, calendar_days, micros_of
 from tierline.operators.fees import enrollment_renewals, net_fees
 from tierline.operators.joins import skew_join, union_all
-from tierline.operators.ordered import Timelines, after
+from tierline.operators.ordered import after
 from tierline.operators.renewals import good_deliveries, good_payments, is_renewal_day, succeeded, with_order_renewal
+from tierline.operators.timelines import Timelines
 from tierline.rules import BONUS_RULES, PAIR, PAYOUT_RULES, BonusRules, PayoutRules
 from tierline.sources.tables import Sources
 

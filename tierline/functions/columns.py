@@ -1,6 +1,6 @@
 """Small building blocks for column expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -44,3 +44,13 @@ def stable_id(*key: ColumnOrName) -> Column:
     """A 128-bit id derived from a natural key without nulls, so that reruns and retried tasks agree on it."""
     text = F.concat_ws("|", *(column(part).cast("string") for part in key))
     return F.substring(F.sha2(text, 256), 1, 32)
+
+
+def digest_of(columns: Sequence[str], weight: Column | int = 1) -> Column:
+    """Aggregate: an array of sums that tells whether two sets of rows are equal, in whatever order they come.
+
+    If one set has a `weight` of 1 and the other of -1, equal sets give zeros. Null differs from every value.
+    """
+    hashed = F.xxhash64(*columns, *map(F.isnull, columns))
+    halves = (F.shiftright(hashed, 32), F.shiftright(F.shiftleft(hashed, 32), 32))
+    return F.array(*(F.sum(part * weight) for part in (F.lit(1), *halves)))

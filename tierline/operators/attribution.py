@@ -15,8 +15,9 @@ from tierline.functions.columns import first_match, record
 from tierline.functions.text import folded
 from tierline.functions.times import SECOND, period_of
 from tierline.operators.joins import skew_join
-from tierline.operators.order_matches import OrderHistory
+from tierline.operators.order_matches import order_matches
 from tierline.operators.products import is_membership, is_subscription, named_orders, service_name
+from tierline.operators.timelines import SLICE
 from tierline.rules import APP_FEE_TYPE, ELITE, ELITE_ENROLLMENT_TYPE, ENROLLMENT_TYPE, TERMS_TYPE, TURBO_TYPE
 from tierline.sources.tables import Sources
 
@@ -86,7 +87,7 @@ def attribute(
         "apart": F.when(is_sign_up, 0).otherwise(F.col("transaction_id")),
         "plain_name": _type_without_mark(),
     }
-    rows = OrderHistory(sources, users).matches().withColumn("folded_type", folded("type_name"))
+    rows = order_matches(sources, users).withColumn("folded_type", folded("type_name"))
     rows = skew_join(rows.withColumns(working_columns), namesakes, "plain_name", "left").drop("plain_name")
     for step in steps:
         rows = step(rows)
@@ -129,7 +130,7 @@ def with_order_flags(attributed: DataFrame, sources: Sources) -> DataFrame:
         .withColumn("service", service_name(by_type, "is_elite"))
         .withColumn("free_commission", F.coalesce(free_by_coupon, "free_by_price", "free_commission"))
         .select(*attributed.columns, *ORDER_FLAGS, "coupon_code")
-        .drop("folded_type", "day", "second", "apart")
+        .drop("folded_type", SLICE, "second", "apart")
     )
 
 
@@ -159,9 +160,9 @@ def _copy_from_enrollment(rows: DataFrame, takes: Column, gives: Column, same: s
     """Copy columns to the rows that take from the lowest transaction that gives and agrees in `same`.
 
     A group is one user's enrolments and terms acceptances within one clock second; `apart` keeps every
-    other transaction on its own. The rows already lie together by user and day, so this needs no shuffle.
+    other transaction on its own. The rows already lie together by user and slice, so this needs no shuffle.
     """
-    sign_up = Window.partitionBy("user_id", "day", "second", "apart").orderBy(same)
+    sign_up = Window.partitionBy("user_id", SLICE, "second", "apart").orderBy(same)
     peers = sign_up.rangeBetween(Window.currentRow, Window.currentRow)
     donor = F.min(F.when(gives, F.struct("transaction_id", *copied))).over(peers)
     receives = takes & F.isnotnull("donor")

@@ -1,11 +1,14 @@
-"""Comparing the rows that should be stored with those that are."""
+"""Comparing two tables: the rows that should be stored with those that are, or an older with a newer."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.columns import first_match
+from tierline.functions.columns import digest_of, first_match
+
+# Rows are compared in so many buckets. It also bounds the list of those that differ, which is broadcast.
+DIGEST_BUCKETS = 4096
 
 
 def row_differences(
@@ -15,13 +18,19 @@ def row_differences(
 
     `finding` says which, `differing_columns` names the columns, and the structs `expected` and `stored`
     hold both versions. Null equals only null.
+
+    Each task first reduces its rows to one digest per bucket of keys. Only the rows of buckets whose
+    digests differ are joined, so equal tables shuffle nothing else.
     """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(DIGEST_BUCKETS))
+    suspect = F.broadcast(_unequal_buckets(expected, stored, [*key, *compared], bucket))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*key, F.struct(*(compared or key)).alias(name))
+        doubted = rows.withColumn("bucket", bucket).join(suspect, "bucket", "left_semi")
+        return doubted.select(*key, F.struct(*(compared or key)).alias(name))
 
     wanted, held = F.col("expected"), F.col("stored")
-    differing = F.concat_ws(",", *(F.when(~wanted[name].eqNullSafe(held[name]), name) for name in compared))
+    differing = _differing(wanted, held, compared)
     mismatch = f"{subject}_PAYLOAD_MISMATCH"
     finding = first_match(
         [(held.isNull(), f"MISSING_{subject}"), (wanted.isNull(), f"EXTRA_{subject}"), (differing != "", mismatch)]
@@ -43,3 +52,35 @@ def count_differences(expected: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.count_if(~F.col("is_stored")).alias("expected_rows"), F.count_if("is_stored").alias("stored_rows"))
         .withColumn("agrees", F.col("expected_rows") == F.col("stored_rows"))
     )
+
+
+def row_changes(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """One row per `row_id`, the first column, whose row differs between two versions of a table.
+
+    `change_type` is INSERT, DELETE or UPDATE. For an update, `changed_columns` names those that differ,
+    in order. The structs `old` and `new` hold both versions. Copies of a row count once, null equals
+    only null, and texts are compared exactly. Equal rows cancel out in the one large shuffle.
+    """
+    both = older.withColumn("_is_new", F.lit(False)).unionByName(newer.withColumn("_is_new", F.lit(True)))
+    sides = both.groupBy(*older.columns).agg(F.min("_is_new").alias("_only_new"), F.max("_is_new").alias("_is_new"))
+    row, is_new = F.struct(*older.columns), F.col("_is_new")
+    versions = sides.where("_only_new = _is_new").groupBy(F.col(older.columns[0]).alias("row_id"))
+    changes = versions.agg(F.max(F.when(~is_new, row)).alias("old"), F.max(F.when(is_new, row)).alias("new"))
+
+    old, new = F.col("old"), F.col("new")
+    change_type = first_match([(old.isNull(), "INSERT"), (new.isNull(), "DELETE")]).otherwise("UPDATE")
+    changed_columns = F.when(change_type == "UPDATE", _differing(old, new, older.columns))
+    return changes.withColumns({"change_type": change_type, "changed_columns": changed_columns})
+
+
+def _differing(one: Column, other: Column, fields: Sequence[str]) -> Column:
+    return F.concat_ws(",", *(F.when(~one[name].eqNullSafe(other[name]), name) for name in fields))
+
+
+def _unequal_buckets(one: DataFrame, other: DataFrame, columns: Sequence[str], bucket: Column) -> DataFrame:
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(*columns, bucket.alias("bucket"), F.lit(sign).alias("sign"))
+
+    both = signed(one, 1).union(signed(other, -1))
+    balances = both.groupBy("bucket").agg(digest_of(columns, F.col("sign")).alias("balance"))
+    return balances.where(F.size(F.array_remove("balance", 0)) > 0).select("bucket")

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from tierline.functions.columns import record
 from tierline.functions.text import equals
+from tierline.operators.bloom import BloomFilter, screened
 from tierline.operators.joins import restrict, skew_join, union_all
 from tierline.operators.ordered import first_rows
 from tierline.rules import TENANT
+from tierline.sources.scratch import materialize
 from tierline.sources.tables import Sources
 
+ROUTE = ("link_id", "by_billing")
+
 
 def member_accounts(sources: Sources) -> DataFrame:
     """The customer accounts of the users of our own site."""
@@ -33,6 +37,8 @@ def member_routes(sources: Sources, order_columns: Sequence[str] = (), users: Da
 
     Of a user's several positions or accounts, the lowest is taken.
     """
+    if users is not None:
+        sources = _screened_for(sources, users)
     accounts = restrict(member_accounts(sources), users, "user_id").select("customer_id", "user_id")
     positions = restrict(sources.promoters, users, "user_id").select(
         "promoter_id", "user_id", F.col("enroll_ts").alias("promoter_since")
@@ -59,14 +65,24 @@ def reaching(transactions: DataFrame, routes: DataFrame) -> DataFrame:
         record(link_id="order_id", by_billing=F.lit(False)), record(link_id="promoter_id", by_billing=F.lit(True))
     )
     attempts = transactions.where("success").select("*", F.inline(ways)).drop("promoter_id", "success")
-    return skew_join(attempts, routes, ["link_id", "by_billing"])
+    return skew_join(attempts, routes, ROUTE)
+
+
+def reaching_some(sources: Sources, routes: DataFrame) -> DataFrame:
+    """`reaching`, for the routes of only some users. Nearly no transaction or order of anybody else is shuffled.
 
+    A billing route is dropped if the transaction names any member's order, so those orders are looked up.
+    """
+    wanted = BloomFilter(routes.select(*ROUTE))
+    may_reach = wanted.might_contain("order_id", "false") | wanted.might_contain("promoter_id", "true")
+    claim = F.when(F.col("by_billing"), F.col("order_id"))
+    reached = materialize(reaching(sources.transactions.where(may_reach), routes).withColumn("claim", claim))
 
-def unclaimed(reached: DataFrame, sources: Sources) -> DataFrame:
-    """For routes of only some users: drop a billing route if the transaction names any member's order."""
-    orders = skew_join(sources.orders, member_accounts(sources).select("customer_id"), "customer_id", "left_semi")
-    contested = reached.withColumn("claim", F.when(F.col("by_billing"), F.col("order_id")))
-    return skew_join(contested, orders.select(F.col("order_id").alias("claim")), "claim", "left_anti").drop("claim")
+    orders = screened(sources.orders, reached.select(F.col("claim").alias("order_id")).dropna(), "order_id")
+    accounts = screened(sources.accounts, orders, "customer_id")
+    owners = sources.replacing(customer_accounts=accounts, user_profiles=screened(sources.users, accounts, "user_id"))
+    claims = skew_join(orders, member_accounts(owners).select("customer_id"), "customer_id", "left_semi")
+    return skew_join(reached, claims.select(F.col("order_id").alias("claim")), "claim", "left_anti").drop("claim")
 
 
 def once_each(reached: DataFrame) -> DataFrame:
@@ -75,5 +91,12 @@ def once_each(reached: DataFrame) -> DataFrame:
         first_rows(reached, ["transaction_id"], ["by_billing"], 1)
         .withColumn("link_path", F.when(F.col("by_billing"), "BILLING").otherwise("SUBSCRIPTION"))
         .withColumn("order_id", F.when(~F.col("by_billing"), F.col("order_id")))
-        .drop("link_id", "by_billing")
+        .drop(*ROUTE)
     )
+
+
+def _screened_for(sources: Sources, users: DataFrame) -> Sources:
+    """The sources with nearly no profile, position, account or order that is not of one of the users."""
+    is_wanted = BloomFilter(users.select(F.col("user_id").cast("long"))).might_contain("user_id")
+    own = {name: sources.table(name).where(is_wanted) for name in ("user_profiles", "promoters", "customer_accounts")}
+    return sources.replacing(**own, member_orders=screened(sources.orders, own["customer_accounts"], "customer_id"))

@@ -1,8 +1,7 @@
 """The orders that a card transaction might have paid for, one for each way of looking.
 
-A match is a struct with an `order_id` and a `service`, or null. Whatever is needed about an order or
-a customer is reduced to one row per key before it meets the transactions, so a customer's
-transactions are never paired with all of their orders and changes.
+A match is a struct with an `order_id` and a `service`, or null. A member's orders and product changes
+are sorted in among their transactions and scanned once, so transactions are never paired with them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +10,12 @@ from pyspark.sql import functions as F
 from tierline.functions.columns import ColumnOrName, column, record
 from tierline.functions.text import contains, equals, folded
 from tierline.operators import members
-from tierline.operators.joins import restrict, skew_join, union_all
-from tierline.operators.ordered import Timelines, after, before, with_own_day
+from tierline.operators.joins import skew_join, union_all
+from tierline.operators.ordered import after, before
 from tierline.operators.products import is_membership, is_subscription, named_orders, service_name
+from tierline.operators.timelines import SLICE, Ever, Timelines, look_up_together
 from tierline.rules import APP_FAMILY, ELITE, PRO
+from tierline.session import in_parallel
 from tierline.sources.scratch import materialize
 from tierline.sources.tables import Sources
 
@@ -22,6 +23,7 @@ from tierline.sources.tables import Sources
 RECORDING_DELAY = "INTERVAL 500 MILLISECONDS"
 
 _OWNED_ORDER = ("user_id", "customer_id", "order_id", "created_ts")
+_ORDER_FACTS = ("order_id", "created_ts", "order_ts", "product_name", "is_elite")
 
 
 def match(order_id: ColumnOrName, service: ColumnOrName) -> Column:
@@ -29,62 +31,55 @@ def match(order_id: ColumnOrName, service: ColumnOrName) -> Column:
     return F.when(column(order_id).isNotNull(), record(order_id=order_id, service=service))
 
 
-class OrderHistory:
-    """The orders and product changes of all members, or of some `user_id` values, prepared for lookups."""
-
-    def __init__(self, sources: Sources, users: DataFrame | None = None):
-        self._sources, self._users = sources, users
-        accounts = restrict(members.member_accounts(sources), users, "user_id").select("customer_id", "user_id")
-        orders = skew_join(named_orders(sources.orders, sources.products), accounts, "customer_id")
-        self._orders = materialize(orders.select(*_OWNED_ORDER, "order_ts", "product_name", "label", "is_elite"))
-        changes = materialize(_change_events(self._orders, sources))
-        self._by_order = Timelines(changes, "order_id", ["created_ts"], last_switch=before(F.max, "switch"))
-        self._by_customer = _customer_timelines(union_all([changes, _order_events(self._orders, changes)]))
-
-    def matches(self) -> DataFrame:
-        """Member transactions with the `service` that their own order had at that moment, and these matches:
-
-        newest_membership  the membership changed last in time, else the highest unchanged one in time
-        elite_order        the highest order that was Pro or Elite at the time, as Elite
-        app_order          the lowest app subscription
-        only_membership    the customer's one membership that was never changed
-        membership_change  the order of the last change to any membership, as it was at the time
-        latest_change      the same for the transaction's own subscription, else for any subscription
-        latest_order       the subscription ordered last, preferring those in time
-        main_order         the subscription with the greatest name
-
-        `first_order_id` is the customer's lowest order of any product. The rows come partitioned by
-        `user_id` and `day`, after four shuffles: by route, by transaction, by customer, and that one.
-        A customer's row cannot come with the routes, which would copy its timeline to each of its orders.
-        """
-        reached = self._by_order.with_other_days(members.reaching(self._sources.transactions, self._routes()))
-        if self._users is not None:
-            reached = members.unclaimed(reached, self._sources)
-        per_customer = self._by_customer.per_key(*_customer_facts())
-        joined = skew_join(members.once_each(reached), per_customer, "customer_id", "left")
-        changes = {
-            "membership_change": _at_the_time(F.col("membership_change")),
-            "latest_change": _at_the_time(F.coalesce("own_change", "any_change")),
-        }
-        charges = self._by_customer.with_other_days(joined).withColumns(changes).drop("own_change", "any_change")
-        settled = {
-            "service": F.when(F.isnull("changes"), F.col("label")).otherwise(F.col("last_switch.service")),
-            "elite_order": match(F.greatest("premium_before", "premium_after"), F.lit(ELITE)),
-            "latest_order": F.coalesce("latest_in_time", "latest_ever")["match"],
-        }
-        used = ("changes", "label", "last_switch", "premium_before", "premium_after", "latest_in_time", "latest_ever")
-        return with_own_day(charges, [self._by_order, self._by_customer], "user_id").withColumns(settled).drop(*used)
-
-    def _routes(self) -> DataFrame:
-        """The routes to members with all that is known of their order, so that one join brings it."""
-        per_order = self._by_order.per_key(F.count("*").alias("changes"), F.max("change").alias("own_change"))
-        known = self._sources.replacing(member_orders=self._orders.join(per_order, "order_id", "left"))
-        return members.member_routes(known, ["label", *per_order.drop("order_id").columns], self._users)
-
-
-def _order_events(orders: DataFrame, changes: DataFrame) -> DataFrame:
+def order_matches(sources: Sources, users: DataFrame | None = None) -> DataFrame:
+    """Transactions of all members or some, with the `service` that their own order had then, and these matches:
+
+    newest_membership  the membership changed last in time, else the highest unchanged one in time
+    elite_order        the highest order that was Pro or Elite at the time, as Elite
+    app_order          the lowest app subscription
+    only_membership    the customer's one membership that was never changed
+    membership_change  the order of the last change to any membership, as it was at the time
+    latest_change      the same for the transaction's own subscription, else for any subscription
+    latest_order       the subscription ordered last, preferring those in time
+    main_order         the subscription with the greatest name
+
+    `first_order_id` is the customer's lowest order of any product. Descriptions and gateways are left
+    behind. The rows come partitioned by `user_id` and time slice, after three shuffles: by route, by
+    transaction, and that one.
+    """
+    named = sources.replacing(member_orders=named_orders(sources.orders, sources.products))
+    routes = materialize(members.member_routes(named, [*_ORDER_FACTS, "label"], users))
+    orders = routes.where(~F.col("by_billing"))
+    charges, events = in_parallel(
+        sources.spark,
+        [
+            lambda: materialize(_charges(sources, routes.drop(*_ORDER_FACTS), of_everyone=users is None)),
+            lambda: materialize(union_all([_change_events(orders, sources), _order_events(orders, sources)])),
+        ],
+    )
+    timelines = [_order_timelines(events), _customer_timelines(events)]
+    is_only_plain = F.col("first_plain.order_id") == F.col("last_plain_id")
+    return look_up_together(charges, timelines, "user_id", ["transaction_id"]).select(
+        *charges.drop("label").columns, SLICE, "newest_membership", "app_order", "first_order_id",
+        F.when(F.col("was_changed"), F.col("last_switch.service")).otherwise(F.col("label")).alias("service"),
+        match(F.greatest("premium_before", "premium_after"), F.lit(ELITE)).alias("elite_order"),
+        F.when(is_only_plain, F.col("first_plain")).alias("only_membership"),
+        _at_the_time(F.col("last_membership_change")).alias("membership_change"),
+        _at_the_time(F.coalesce("own_change", "any_change")).alias("latest_change"),
+        F.coalesce("latest_in_time", "latest_ever")["match"].alias("latest_order"),
+        F.col("greatest_name.match").alias("main_order"),
+    )
+
+
+def _charges(sources: Sources, routes: DataFrame, of_everyone: bool) -> DataFrame:
+    light = sources.replacing(card_transactions=sources.transactions.drop("description", "gateway"))
+    reached = members.reaching(light.transactions, routes) if of_everyone else members.reaching_some(light, routes)
+    return members.once_each(reached).drop("link_path", "promoter_id")
+
+
+def _order_events(orders: DataFrame, sources: Sources) -> DataFrame:
     """What the entry of an order tells. Each struct starts with the fields by which its kind is ranked."""
-    changed = changes.select("order_id", F.lit(True).alias("was_changed")).distinct()
+    changed = sources.product_changes.select("order_id", F.lit(True).alias("was_changed")).distinct()
     is_plain_membership = F.isnull("was_changed") & is_membership("product_name")
     labelled = record(order_id="order_id", service="label")
     return orders.join(changed, "order_id", "left").select(
@@ -125,6 +120,8 @@ def _change_events(orders: DataFrame, sources: Sources) -> DataFrame:
             _if_premium("old_name").alias("premium_until"),
             F.when(F.col("new_is_known"), record(ts="created_ts", id="change_id", service=new_service)).alias("switch"),
             F.when(is_named & is_subscription("product_name"), change).alias("change"),
+            F.when(is_named & is_membership("product_name"), change).alias("membership_change"),
+            F.lit(True).alias("is_change"),
         )
     )
 
@@ -138,30 +135,37 @@ def _if_premium(name: str) -> Column:
     return F.when(equals(name, PRO, ELITE), F.col("order_id"))
 
 
+def _order_timelines(events: DataFrame) -> Timelines:
+    return Timelines(
+        events.where("is_change"),
+        "order_id",
+        ["created_ts"],
+        last_switch=before(F.max, "switch"),
+        was_changed=Ever(F.max, "is_change"),
+        own_change=Ever(F.max, "change"),
+    )
+
+
 def _customer_timelines(events: DataFrame) -> Timelines:
     return Timelines(
         events.withColumn("created_ts", F.col("created_ts") - F.expr(RECORDING_DELAY)),
         "customer_id",
         ["created_ts"],
-        newest_membership=before(F.max, "membership"),
-        premium_before=before(F.max, "premium_since"),
         premium_after=after(F.max, "premium_until"),
+        premium_before=before(F.max, "premium_since"),
+        newest_membership=before(F.max, "membership"),
         latest_in_time=before(F.max, "by_date"),
+        latest_ever=Ever(F.max, "by_date"),
+        greatest_name=Ever(F.max, "by_name"),
+        first_order_id=Ever(F.min, "order_id"),
+        app_order=Ever(F.min, "app"),
+        first_plain=Ever(F.min, "plain_membership"),
+        last_plain_id=Ever(F.max, "plain_membership.order_id"),
+        any_change=Ever(F.max, "change"),
+        last_membership_change=Ever(F.max, "membership_change"),
     )
 
 
-def _customer_facts() -> list[Column]:
-    return [
-        F.min("order_id").alias("first_order_id"),
-        F.min("app").alias("app_order"),
-        F.when(F.count("plain_membership") == 1, F.min("plain_membership")).alias("only_membership"),
-        F.max("change").alias("any_change"),
-        F.max(F.when(F.isnotnull("membership"), F.col("change"))).alias("membership_change"),
-        F.max("by_date").alias("latest_ever"),
-        F.max("by_name")["match"].alias("main_order"),
-    ]
-
-
 def _at_the_time(change: Column) -> Column:
     is_in_time = change["ts"] <= F.col("created_ts") + F.expr(RECORDING_DELAY)
     service = F.when(is_in_time, change["after"]).otherwise(change["before"])

@@ -1,4 +1,4 @@
-"""Ranks, running totals and as-of lookups that never send a whole group to one task.
+"""Ranks and running totals that never send a whole group to one task.
 
 A window partitioned by a business key sorts all rows of that key in a single task, and one sponsor,
 customer or order may hold a third of a table. The functions here give the same answers from bounded
@@ -12,8 +12,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tierline.functions.columns import ColumnOrName, column
-from tierline.functions.times import DAY, period_of
-from tierline.operators.joins import skew_join, union_all
 
 
 @dataclass(frozen=True)
@@ -95,74 +93,3 @@ def number_rows(
     counted = with_running(rows.withColumn("_one", F.lit(1)), keys, order, slice_by, **counts).drop("_one")
     numbered = counted.withColumn(number, F.col(number) + 1)
     return numbered.withColumn(size, F.col(size) + F.col(number)) if size else numbered
-
-
-class Timelines:
-    """The events of each key, for as-of lookups: the greatest or least value up to, or after, a probe's place.
-
-    Events and probes both have the `order` columns, the first being a timestamp. An event in the very
-    place of a probe counts as before it. A lookup has two parts, whatever the length of the timeline.
-    The answer over other days is picked from an array with one entry per day, which the calendar bounds.
-    A day's own events are sorted in among its probes, so no task sees more than a day of one key.
-    """
-
-    def __init__(self, events: DataFrame, key: str, order: Sequence[str], **lookups: Running):
-        self._key, self._order, self._lookups = key, list(order), lookups
-        self._days, self._answers = f"_{key}_days", f"_{key}_answers"
-        self._events = events.where(F.isnotnull(key)).withColumn("day", period_of(order[0], DAY))
-
-    def look_up(self, probes: DataFrame) -> DataFrame:
-        """Add one column per lookup to probes."""
-        joined = skew_join(probes, self.per_key(), self._key, "left")
-        return with_own_day(self.with_other_days(joined), [self], self._key).drop("day")
-
-    def per_key(self, *facts: Column) -> DataFrame:
-        """One row per key, with arrays of its days and their answers, and any further aggregates of its events."""
-        daily = [lookup.aggregate(lookup.source).alias(name) for name, lookup in self._lookups.items()]
-        cumulative = {
-            name: lookup.merge(F.col(name), lookup.aggregate(name).over(lookup.frame([self._key], ["day"])))
-            for name, lookup in self._lookups.items()
-        }
-        days = self._events.groupBy(self._key, "day").agg(*daily).withColumns(cumulative).groupBy(self._key)
-        calendars = days.agg(
-            F.sort_array(F.collect_list("day")).alias(self._days),
-            F.sort_array(F.collect_list(F.struct("day", *self._lookups))).alias(self._answers),
-        )
-        return calendars.join(self._events.groupBy(self._key).agg(*facts), self._key) if facts else calendars
-
-    def with_other_days(self, joined: DataFrame) -> DataFrame:
-        """Give probes that have been joined with `per_key` their `day`, and the lookups over all other days.
-
-        No lambda is used, so this compiles into the join and a long array is never copied for a probe.
-        """
-        day, days = F.coalesce(period_of(self._order[0], DAY), F.lit(-1)), F.col(self._days)
-        earlier_days = F.array_position(F.sort_array(F.concat(days, F.array(day))), day).cast("int") - 1
-        placed = joined.withColumns({"day": day, "_earlier_days": earlier_days})
-        previous = F.get(self._answers, F.col("_earlier_days") - 1)
-        following = F.get(self._answers, F.col("_earlier_days") + F.array_contains(days, F.col("day")).cast("int"))
-        answers = {name: (following if each.looks_ahead else previous)[name] for name, each in self._lookups.items()}
-        return placed.withColumns(answers).drop(self._days, self._answers, "_earlier_days")
-
-    def event_rows(self, owner: str) -> DataFrame:
-        """The events as they are sorted in among the probes."""
-        values = (F.col(lookup.source).alias(f"_{name}") for name, lookup in self._lookups.items())
-        return self._events.select(*dict.fromkeys([owner, self._key]), "day", *self._order, *values)
-
-    def completed(self, owner: str) -> dict[str, Column]:
-        """The lookups over other days, combined with those over the `event_rows` of the probe's own."""
-        one_day, order = list(dict.fromkeys([owner, "day", self._key])), [*self._order, "_is_probe"]
-        return {
-            name: lookup.merge(F.col(name), lookup.aggregate(f"_{name}").over(lookup.frame(one_day, order)))
-            for name, lookup in self._lookups.items()
-        }
-
-
-def with_own_day(probes: DataFrame, timelines: Sequence[Timelines], owner: str) -> DataFrame:
-    """Finish the lookups that `Timelines.with_other_days` began, in one shuffle by `owner` and `day`.
-
-    Each key of each timeline must belong to a single owner, as orders and accounts do to a user.
-    """
-    events = (each.event_rows(owner).withColumn("_is_probe", F.lit(False)) for each in timelines)
-    merged = union_all([probes.withColumn("_is_probe", F.lit(True)), *events]).repartition(owner, "day")
-    answers = {name: answer for each in timelines for name, answer in each.completed(owner).items()}
-    return merged.withColumns(answers).where("_is_probe").select(*probes.columns)

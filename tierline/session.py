@@ -27,6 +27,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One load compiles more classes than the default cache holds, and a stream repeats it for each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes a plan anew each time that it adapts it, and the long form of a large one takes a while.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,6 +3,7 @@
 import shutil
 from copy import deepcopy
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.extracts import CAMPAIGN, Extract, at
 from tests.support import Crash, by, contents, crash, ids, plan_of, recorded_plans, rows
+from tests.work import measured
 from tierline.errors import BrokenConstraint, MissingState, StaleRun, UnknownCampaign
 from tierline.plans import generate as generate_module
 from tierline.plans import load as load_module
@@ -18,10 +20,21 @@ from tierline.plans.case_file import AUDIT_REPORT, CASE_TRACKINGS, OWED_SECOND_H
 from tierline.plans.generate import generate_awards
 from tierline.plans.load import load, load_changed_sponsors
 from tierline.plans.reports import StatusScreen, award_audit, sponsor_drilldown
-from tierline.plans.state import AWARDS, CANDIDATES, DETAILS, TRACKINGS, TRANSITIONS, campaign_part, state_violations
+from tierline.plans.state import (
+    AWARDS,
+    CANDIDATES,
+    DETAILS,
+    EVERYTHING,
+    TRACKINGS,
+    TRANSITIONS,
+    appended,
+    campaign_part,
+    require_consistent,
+    state_violations,
+)
 from tierline.plans.validation import validate_load
 from tierline.session import configured
-from tierline.sources.store import Snapshot, publishing
+from tierline.sources.store import Draft, Snapshot, publishing
 
 FIRST_RUN, SECOND_RUN, THIRD_RUN = at(60), at(70), at(80)
 
@@ -276,3 +289,39 @@ def test_a_case_file_refreshes_and_reports_on_one_user_alone(world, sources_of,
     assert case.table(OWED_SECOND_HALVES).isEmpty()
     written = spark.read.schema("sponsor_id long").parquet(f"{world.location}/data/0000000002-*/trackings/*")
     assert rows(written) == {(world.loner,): 3}
+
+
+def test_retired_rows_keep_their_files_until_one_of_their_partition_revives(sources_of, location):
+    extract = Extract()
+    spring, autumn = extract.sponsor(), extract.sponsor(at(200))
+    orders = [extract.customer_order(sponsor, at(day)) for sponsor, day in ((spring, 20), (autumn, 220), (autumn, 221))]
+    days = count(300)
+
+    def run(cancelled, sponsors=None):
+        for order in orders:
+            extract[order]["status"] = "Cancelled" if order in cancelled else "Active"
+        state = load(sources_of(extract), location, CAMPAIGN, at(next(days)), sponsors)
+        expected = {(order, order not in cancelled, at(300)): 1 for order in orders}
+        assert rows(state.table(TRACKINGS), "order_id", "is_current", "first_seen_at") == expected
+        return sorted(each for each in state.folders()[campaign_part(TRACKINGS, extract.campaign_id)] if "Q" in each)
+
+    assert run(cancelled=[]) == []
+    of_spring, of_autumn = run(cancelled=orders)
+    assert run(cancelled=orders, sponsors=[spring]) == run(cancelled=orders) == [of_spring, of_autumn]
+    kept, rewritten = run(cancelled=orders[:2])
+    assert kept == of_spring and rewritten != of_autumn
+    run(cancelled=orders[1:2], sponsors=[spring])
+    assert of_spring not in run(cancelled=orders[:2])
+
+
+def test_bad_values_are_counted_while_they_are_written(first_run, sources_of, spark, location):
+    sources, awards = sources_of(first_run.extract), first_run.state.table(AWARDS)
+    draft = Draft(spark, location)
+    clean = appended(draft, AWARDS, awards)
+    with measured(spark) as work:
+        require_consistent(clean, draft, sources, EVERYTHING)
+    assert work.read_from(location) == 2 * awards.count(), "only the natural key and the campaign are read again"
+    for name, value, rule in (("half", "THIRD", "ALLOWED_VALUE"), ("created_at", None, "NOT_NULL")):
+        spoilt = awards.where("half = 'FIRST'").withColumn(name, F.lit(value).cast(awards.schema[name].dataType))
+        with pytest.raises(BrokenConstraint, match=f"{rule} {name} in 3 row"):
+            require_consistent(appended(draft, AWARDS, spoilt), draft, sources, EVERYTHING)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Crash, rows
+from tests.work import measured
 from tierline.errors import MissingState, StaleRun, TierlineError
 from tierline.session import in_parallel
 from tierline.sources import store
@@ -70,6 +71,32 @@ def test_the_latest_upsert_of_a_key_wins_however_the_folders_are_merged(spark, l
     assert rows(compacted.table("one")) == dict.fromkeys(expected.items(), 1)
 
 
+def test_a_filter_on_the_sort_key_reads_one_page_of_the_table_and_of_each_update(spark, location):
+    draft = Draft(spark, location)
+    draft.replace("one", marked(spark, 0, 50_000, "old"), sorted_by=["id"])
+    draft.upsert("one", marked(spark, 0, 40_000, "new").orderBy(F.desc("id")).coalesce(1), key=["id"])
+    draft.append("one", marked(spark, 50_000, 60_000, "added"))
+    with measured(spark) as work:
+        assert rows(draft.table("one", F.col("id") == 7)) == {(7, "new"): 1}
+    assert work.read_from() <= 3 * store.SORTED_PAGE_ROWS
+    assert rows(draft.table("one"), "mark") == {("new",): 40_000, ("old",): 10_000, ("added",): 10_000}
+
+
+def test_unchanged_partitions_keep_their_files(spark, location):
+    def published(table):
+        with publishing(spark, location) as draft:
+            draft.synchronize("one", table, F.expr("string(id div 10)"))
+        assert rows(Snapshot(spark, location).table("one")) == rows(table)
+        return {label: folder for folder, label in draft.partitions("one").items()}
+
+    first = published(marked(spark, 0, 40, "a"))
+    second = published(marked(spark, 10, 45, "a").withColumn("mark", F.when(F.col("id") != 25, F.col("mark"))))
+    assert sorted(second) == ["1", "2", "3", "4"]
+    assert sorted(label for label in second if second[label] == first.get(label)) == ["1", "3"]
+    assert compact(spark, location).folders()["one"] == list(second.values())
+    assert published(marked(spark, 0, 0, "a")) == {}
+
+
 def test_rows_of_another_shape_cannot_be_added_to_a_table(spark, location):
     draft = Draft(spark, location)
     draft.append("one", marked(spark, 0, 1, "text"))

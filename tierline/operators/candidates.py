@@ -73,10 +73,14 @@ def referred_accounts(sources: Sources, sponsors: DataFrame) -> DataFrame:
     return skew_join(accounts, sponsors, "sponsor_user_id")
 
 
+def sponsored_accounts(sources: Sources, sponsors: DataFrame) -> DataFrame:
+    """One row per sponsor, participant and account, by either way."""
+    return union_all([recruit_accounts(sources, sponsors), referred_accounts(sources, sponsors)])
+
+
 def referred_orders(sources: Sources, sponsors: DataFrame) -> DataFrame:
     """One row per sponsor, participant and order, whatever the order's date or status."""
-    accounts = union_all([recruit_accounts(sources, sponsors), referred_accounts(sources, sponsors)])
-    return skew_join(sources.orders, accounts, "customer_id")
+    return skew_join(sources.orders, sponsored_accounts(sources, sponsors), "customer_id")
 
 
 def in_cycle(rules: BonusRules = BONUS_RULES) -> Column:

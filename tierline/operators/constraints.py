@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierline.errors import BrokenConstraint
@@ -51,10 +53,18 @@ def dangling(rows: DataFrame, row_id: str, foreign_keys: ForeignKeys, open_table
     return union_all(unmatched(name, *target) for name, target in foreign_keys.items())
 
 
-def require_clean(name: str, rows: DataFrame, rules: Constraints, open_table: OpenTable) -> None:
-    """Raise `BrokenConstraint`, with a count and an example per broken rule, unless the rows are clean."""
+def counting_bad_values(rows: DataFrame, rules: Constraints, counted: Observation) -> DataFrame:
+    """The same rows. While they are written, those that break a not-null or allowed-value rule are `counted`."""
+    return rows.observe(counted, F.count_if(reduce(or_, _value_failures(rules).values())).alias("bad_rows"))
+
+
+def require_clean(name: str, rows: DataFrame, counted: Observation, rules: Constraints, open_table: OpenTable) -> None:
+    """Raise `BrokenConstraint`, with a count and an example per broken rule, unless the written rows are clean.
+
+    Bad values have been `counted` by `counting_bad_values`, so only the keys of clean rows are read again.
+    """
     broken_links = dangling(rows, rules.row_id, rules.foreign_keys, open_table)
-    if union_all([_bad_values(rows, rules), _repeated_keys(rows, rules), broken_links]).count() == 0:
+    if union_all([_repeated_keys(rows, rules), broken_links]).count() + counted.get["bad_rows"] == 0:
         return
     broken = violations(rows, rules, open_table).groupBy("violation", "column_name")
     summary = broken.agg(F.count("*").alias("rows"), F.min(rules.row_id).alias("example")).collect()
@@ -62,11 +72,15 @@ def require_clean(name: str, rows: DataFrame, rules: Constraints, open_table: Op
     raise BrokenConstraint(f"{name}: {'; '.join(lines)}")
 
 
-def _bad_values(rows: DataFrame, rules: Constraints) -> DataFrame:
+def _value_failures(rules: Constraints) -> dict[str, Column]:
     failures = {f"NOT_NULL:{name}": F.isnull(name) for name in rules.required}
     for name, values in rules.allowed.items():
         failures[f"ALLOWED_VALUE:{name}"] = F.isnotnull(name) & ~equals(name, *values)
-    rule = F.split("rule", ":")
+    return failures
+
+
+def _bad_values(rows: DataFrame, rules: Constraints) -> DataFrame:
+    failures, rule = _value_failures(rules), F.split("rule", ":")
     return (
         rows.withColumns(failures)
         .where(" OR ".join(f"`{name}`" for name in failures))

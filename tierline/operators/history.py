@@ -18,13 +18,21 @@ AUDIT_COLUMNS = ("is_current", "first_seen_at", "last_seen_at", "inactivated_at"
 
 
 def merge_run(
-    stored: DataFrame | None, found: DataFrame, cycles: DataFrame, row_id: str, run_time: datetime
+    stored: DataFrame | None,
+    found: DataFrame,
+    cycles: DataFrame,
+    row_id: str,
+    run_time: datetime,
+    archived: DataFrame | None = None,
 ) -> DataFrame:
     """Merge the rows that a run found in `cycles` into one campaign's stored rows.
 
     A row that is found becomes current, also if it had been retired, and keeps only its id and the
     time it was first seen. A current row that is not found is retired, provided that the run looked
     at its cycle: when a sponsor's start date is moved, the rows of the old cycle stay as they are.
+
+    Retired rows may be given apart, as `archived` rows with a `folder`. Only those that are found again
+    are then in the result, where `folder` says which they came from.
     """
     now = moment(run_time)
     if stored is None:
@@ -33,19 +41,24 @@ def merge_run(
     payload = F.struct(*(name for name in found.columns if name != row_id))
     examined = cycles.select(*CYCLE, F.lit(True).alias("examined"))
     old = skew_join(stored, examined, CYCLE, "left").select(row_id, payload.alias("old"), "examined", *AUDIT_COLUMNS)
+    new, first_seen, origin = found.select(row_id, payload.alias("new")), ["first_seen_at"], []
+    if archived is not None:
+        new = new.join(archived.select(row_id, F.col("first_seen_at").alias("seen_before"), "folder"), row_id, "left")
+        first_seen, origin = ["first_seen_at", "seen_before"], ["folder"]
     is_found = F.isnotnull("new")
     retires = is_true("is_current") & is_true("examined")
     return (
-        old.join(found.select(row_id, payload.alias("new")), row_id, "full")
+        old.join(new, row_id, "full")
         .select(
             row_id,
             F.coalesce("new", "old").alias("payload"),
             (is_found | (F.col("is_current") & ~retires)).alias("is_current"),
-            F.coalesce("first_seen_at", now).alias("first_seen_at"),
+            F.coalesce(*first_seen, now).alias("first_seen_at"),
             F.when(is_found, now).otherwise(F.col("last_seen_at")).alias("last_seen_at"),
             F.when(~is_found, F.when(retires, now).otherwise(F.col("inactivated_at"))).alias("inactivated_at"),
+            *origin,
         )
-        .select(row_id, "payload.*", *AUDIT_COLUMNS)
+        .select(row_id, "payload.*", *AUDIT_COLUMNS, *origin)
     )
 
 

@@ -58,3 +58,8 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def constant_rows(spark: SparkSession, records: Iterable[Column]) -> DataFrame:
     """A table of a few literal structs, such as the headings that a report must show even when empty."""
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
+
+
+def id_table(spark: SparkSession, name: str, ids: Iterable[int]) -> DataFrame:
+    """A table of a few given ids."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(ids)).cast("array<long>")).alias(name))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.errors import BadSource
+from tierline.functions.times import month_of
 from tierline.operators.joins import absent_from
 from tierline.operators.ledger import EARNING, RESERVED_IDS, UNLINKED, with_unused_ids
 from tierline.sources.schemas import SCHEMAS
@@ -68,8 +69,16 @@ class Books:
 
 @contextmanager
 def bookkeeping(sources: Sources, location: str) -> Iterator[Books]:
-    """Open the books at a location, and publish the resulting ledger together with whatever the block writes."""
+    """Open the books at a location, and publish the resulting ledger together with whatever the block writes.
+
+    The ledger is kept by the month in which entries were made, and only the months that differ are written.
+    """
     with publishing(sources.spark, location) as draft:
         books = Books(draft, sources)
         yield books
-        draft.replace(LEDGER, books.sources().ledger)
+        publish_ledger(draft, books.sources().ledger)
+
+
+def publish_ledger(draft: Draft, ledger: DataFrame) -> None:
+    """Bring a location's copy of the ledger up to date."""
+    draft.synchronize(LEDGER, ledger.select(*SCHEMAS[LEDGER].names), month_of("created_ts").cast("string"))

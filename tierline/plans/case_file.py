@@ -1,16 +1,21 @@
 """Answering a support call: refresh one sponsor, and publish all that staff need to explain their bonus."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.operators.campaigns import find_campaign
+from tierline.operators.joins import id_table
+from tierline.operators.strays import with_strays
 from tierline.plans.load import load
 from tierline.plans.payouts import SecondHalves
 from tierline.plans.reports import StatusScreen, award_audit
-from tierline.plans.state import AWARDS, DETAILS, TRACKINGS, Scope, Sponsors
-from tierline.session import background
+from tierline.plans.state import AWARDS, DETAILS, TRACKINGS, Scope
+from tierline.session import background, in_parallel
+from tierline.sources.circles import OWNED_TABLES
+from tierline.sources.scratch import materialize
 from tierline.sources.store import Snapshot, publishing
 from tierline.sources.tables import Sources
 
@@ -19,9 +24,6 @@ AUDIT_REPORT = "audit_report"
 STATUS_SCREEN = "status_screen"
 OWED_SECOND_HALVES = "pending_second_halves"
 
-# The most positions of one user that are passed on as plain ids rather than as a table.
-MAX_PLAIN_IDS = 100
-
 
 def open_case(
     sources: Sources,
@@ -36,21 +38,27 @@ def open_case(
 
     A case holds their trackings with the awards that each supports, their audit report and status
     screen, and the second halves owed to their user. The id filters every scan of the state, and only
-    their rows are written to it. An id that names nobody gives an empty case.
+    their rows are written to it. Of landed sources only their circle is read, once. An id that names
+    nobody gives an empty case.
     """
     if (sponsor_id is None) == (user_id is None):
         raise ValueError("a case is about either a sponsor or a user")
-    if user_id is None:
-        sponsors, position = [sponsor_id], sources.promoters.where(F.col("promoter_id") == sponsor_id).first()
-        user_id = position.user_id if position else 0
-    else:
-        sponsors = _positions(sources.promoters, user_id)
+    spark, chosen = sources.spark, find_campaign(sources.promotions, campaign)
+    with publishing(spark, case_location) as case, background(spark) as meanwhile:
+        if user_id is None:
+            near, sponsors = _circle(sources, "sponsor_id", sponsor_id), [sponsor_id]
+            position = near.promoters.where(F.col("promoter_id") == sponsor_id).first()
+            user_id = position.user_id if position else 0
+        else:
+            near = _circle(sources, "user_id", user_id)
+            positions = near.promoters.where(F.col("user_id") == user_id)
+            sponsors = materialize(positions.select(F.col("promoter_id").alias("sponsor_id")))
 
-    seen, owed = sources.as_of(run_time), SecondHalves(sources, run_time.date(), run_time.year, user_id)
-    with publishing(sources.spark, case_location) as case, background(sources.spark) as meanwhile:
+        owed = SecondHalves(near, run_time.date(), run_time.year, user_id)
         meanwhile(lambda: case.replace(OWED_SECOND_HALVES, owed.payout_list()))
+        scope = Scope(chosen, sponsors)
+        seen = with_strays(near, sources, scope.get(Snapshot(spark, state_location), TRACKINGS)).as_of(run_time)
         state = load(seen, state_location, campaign, run_time, sponsors)
-        scope = Scope(find_campaign(sources.promotions, campaign), sponsors)
         meanwhile(case.replace, CASE_TRACKINGS, _trackings_with_awards(state, scope))
         meanwhile(case.replace, AUDIT_REPORT, award_audit(seen, state_location, run_time, sponsors, campaign=campaign))
         screen = StatusScreen(seen, state_location, run_time, sponsors, campaign=campaign)
@@ -58,10 +66,11 @@ def open_case(
     return case
 
 
-def _positions(promoters: DataFrame, user_id: int) -> Sponsors:
-    positions = promoters.where(F.col("user_id") == user_id).select(F.col("promoter_id").alias("sponsor_id"))
-    first = positions.take(MAX_PLAIN_IDS + 1)
-    return positions if len(first) > MAX_PLAIN_IDS else [row.sponsor_id for row in first]
+def _circle(sources: Sources, name: str, anchor: int) -> Sources:
+    """A case needs every table, so they are all fetched side by side."""
+    near = sources.around(id_table(sources.spark, name, [anchor]))
+    in_parallel(sources.spark, [partial(near.table, table) for table in OWNED_TABLES])
+    return near
 
 
 def _trackings_with_awards(state: Snapshot, scope: Scope) -> DataFrame:

@@ -10,7 +10,7 @@ from tierline.functions.times import moment
 from tierline.operators.awards import AWARD_KEY, award_details
 from tierline.operators.campaigns import find_campaign
 from tierline.operators.joins import absent_from
-from tierline.plans.state import AWARDS, DETAILS, TRACKINGS, Scope, Sponsors, require_consistent
+from tierline.plans.state import AWARDS, DETAILS, TRACKINGS, Scope, Sponsors, Written, appended, require_consistent
 from tierline.rules import BONUS_RULES, BonusRules
 from tierline.session import background
 from tierline.sources.store import Draft, Snapshot, publishing
@@ -37,23 +37,24 @@ def generate_awards(
         judged = scope.table(draft, TRACKINGS) if trackings is None else scope.narrow(trackings)
         campaigns = sources.promotions if trackings is None else judged.select("promotion_id").distinct()
         linked = {TRACKINGS: judged, "promotions": campaigns}
+        needed = scope.sources(sources, draft) if trackings is None else sources
         with background(sources.spark) as meanwhile:
-            for name, added in grant_awards(draft, scope, judged, sources, run_time, rules).items():
-                meanwhile(partial(require_consistent, name, added, draft, sources, scope, **linked))
+            for added in grant_awards(draft, scope, judged, needed, run_time, rules):
+                meanwhile(partial(require_consistent, added, draft, sources, scope, **linked))
     return draft
 
 
 def grant_awards(
     draft: Draft, scope: Scope, trackings: DataFrame, sources: Sources, run_time: datetime, rules: BonusRules
-) -> dict[str, DataFrame]:
-    """Append to a draft what the trackings of a scope have earned, and return the added rows by table.
+) -> list[Written]:
+    """Append to a draft what the trackings of a scope have earned, and return the added details and awards.
 
     An award carries no amount, and no ledger entry until it is posted.
     """
     stored_details, stored_awards = scope.get(draft, DETAILS), scope.get(draft, AWARDS)
     due = award_details(trackings, stored_details, sources.orders, sources.payments, rules)
     missing = absent_from(due, stored_details, ["commission_id", "tracking_id"])
-    details = draft.append(DETAILS, missing.withColumn("created_at", moment(run_time)))
-    headers = details.select("commission_id", *AWARD_KEY, "created_at").distinct()
+    details = appended(draft, DETAILS, missing.withColumn("created_at", moment(run_time)))
+    headers = details.rows.select("commission_id", *AWARD_KEY, "created_at").distinct()
     unposted = headers.withColumn("ledger_entry_id", F.lit(None).cast("long"))
-    return {DETAILS: details, AWARDS: draft.append(AWARDS, absent_from(unposted, stored_awards, "commission_id"))}
+    return [details, appended(draft, AWARDS, absent_from(unposted, stored_awards, "commission_id"))]

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tierline.errors import BadSource
 from tierline.functions.columns import record
 from tierline.operators.constraints import dangling
+from tierline.operators.homes import Homes
 from tierline.operators.joins import constant_rows, union_all
-from tierline.session import in_parallel
+from tierline.session import background, in_parallel
+from tierline.sources.circles import HOME, HOMES, OWNED_TABLES
 from tierline.sources.schemas import SCHEMAS, foreign_keys, id_column
-from tierline.sources.store import Draft, Snapshot, publishing
+from tierline.sources.store import Draft, publishing
 from tierline.sources.tables import Sources, extract_path
 
 # Campaigns and old trackings have jobs of their own.
@@ -20,21 +22,31 @@ INGESTED_TABLES = tuple(name for name in SCHEMAS if name not in ("promotions", "
 ORPHANS = "ingest_orphans"
 SUMMARY = "ingest_summary"
 
+# Unless told otherwise, there is one home for so many rows of all tables together, within these limits.
+_ROWS_PER_HOME, _FEWEST_HOMES, _MOST_HOMES = 10_000_000, 32, 16_384
 
-def ingest(spark: SparkSession, extract_folder: str, location: str) -> DataFrame:
+
+def ingest(spark: SparkSession, extract_folder: str, location: str, homes: int | None = None) -> DataFrame:
     """Replace the landed tables with those of an extract, and return the row counts of each.
 
     Rows that were delivered more than once are kept once. Rows that name a missing row of another
     table are landed too, and listed in `ORPHANS`. If any table departs from its declared schema,
     `BadSource` is raised before anything is written.
+
+    The large tables are cut into `homes` partitions by sponsor, so that a job for a few sponsors or
+    users reads only a few partitions; see `Sources.around`.
     """
     extract = Sources.from_folder(spark, extract_folder)
     checks = [partial(_checked_row_count, extract, extract_folder, name) for name in INGESTED_TABLES]
     rows_read = in_parallel(spark, checks)
-    with publishing(spark, location) as draft:
-        rows_written = in_parallel(spark, [partial(_land, extract, draft, name) for name in INGESTED_TABLES])
-        orphans = draft.replace(ORPHANS, _orphans(draft))
-        draft.replace(SUMMARY, _summary(rows_read, rows_written, orphans))
+    with publishing(spark, location) as draft, background(spark) as meanwhile:
+        orphans = meanwhile(lambda: draft.replace(ORPHANS, _orphans(extract)))
+        draft.notes[HOMES] = homes or min(max(sum(rows_read) // _ROWS_PER_HOME, _FEWEST_HOMES), _MOST_HOMES)
+        layout = Homes(extract, draft.notes[HOMES])
+        for name, rows in layout.directories().items():
+            meanwhile(_write_in_homes, draft, name, rows)
+        rows_written = in_parallel(spark, [partial(_land, extract, layout, draft, name) for name in INGESTED_TABLES])
+        draft.replace(SUMMARY, _summary(rows_read, rows_written, orphans.result()))
     return draft.table(SUMMARY)
 
 
@@ -53,16 +65,23 @@ def _checked_row_count(extract: Sources, folder: str, name: str) -> int:
     return rows
 
 
-def _land(extract: Sources, draft: Draft, name: str) -> int:
+def _land(extract: Sources, layout: Homes, draft: Draft, name: str) -> int:
+    if name in OWNED_TABLES:
+        return _write_in_homes(draft, name, layout.placed(name)).count()
     return draft.replace(name, extract.table(name).distinct()).count()
 
 
-def _orphans(landed: Snapshot) -> DataFrame:
+def _write_in_homes(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
+    """Rebalancing gives each home few files, and still lets several tasks write an oversized one."""
+    return draft.replace(name, rows.hint("rebalance", HOME), partition_by=[HOME])
+
+
+def _orphans(extract: Sources) -> DataFrame:
     def orphans_of(name: str) -> DataFrame:
-        found = dangling(landed.table(name), id_column(name), foreign_keys(name), landed.table)
+        found = dangling(extract.table(name), id_column(name), foreign_keys(name), extract.table)
         return found.withColumnRenamed(id_column(name), "row_id").select(F.lit(name).alias("table_name"), "*")
 
-    return union_all(orphans_of(name) for name in INGESTED_TABLES if foreign_keys(name))
+    return union_all(orphans_of(name) for name in INGESTED_TABLES if foreign_keys(name)).distinct()
 
 
 def _summary(rows_read: Sequence[int], rows_written: Sequence[int], orphans: DataFrame) -> DataFrame:

@@ -4,14 +4,16 @@ Every step reads the files that the step before it wrote, so a lost executor cos
 one step. All tables are published together after they have been checked.
 """
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierline.errors import StaleRun
 from tierline.functions.columns import stable_id
-from tierline.functions.times import moment
+from tierline.functions.times import date_of, moment
 from tierline.operators.campaigns import Campaign, find_campaign
 from tierline.operators.candidates import candidate_orders, judged_candidates, participants, sponsor_cycles
 from tierline.operators.history import merge_run, transitions
@@ -20,12 +22,15 @@ from tierline.operators.renewals import good_payments, payment_links
 from tierline.operators.tiers import classify
 from tierline.plans.generate import grant_awards
 from tierline.plans.state import (
+    BY_SPONSOR,
     CANDIDATES,
     CONSTRAINTS,
     TRACKINGS,
     TRANSITIONS,
     Scope,
     Sponsors,
+    Written,
+    appended,
     campaign_part,
     require_consistent,
 )
@@ -40,6 +45,9 @@ from tierline.sources.tables import Sources
 LAST_RUN = "last_run"
 COMPLETE_THROUGH = "complete_through"
 
+# The label of the partition with a campaign's current rows. Retired ones are kept by the quarter of their cycle.
+_CURRENT = "current"
+
 
 def load(
     sources: Sources,
@@ -57,8 +65,6 @@ def load(
     chosen = find_campaign(sources.promotions, campaign)
     with publishing(sources.spark, state_location) as draft:
         LoadRun(draft, sources, chosen, run_time, sponsors, rules).write()
-        if sponsors is None:
-            _note(draft, COMPLETE_THROUGH, chosen, run_time)
     return draft
 
 
@@ -122,8 +128,8 @@ class LoadRun:
             sponsors = materialize(sponsors.select("sponsor_id").distinct())
         self.draft, self.campaign, self.run_time, self.rules = draft, campaign, run_time, rules
         self.is_partial, self.scope = sponsors is not None, Scope(campaign, sponsors)
-        self.sources = self.scope.sources(sources)
-        self.cycles = self.scope.of_sponsors(sponsor_cycles(sources.promoters))
+        self.sources = self.scope.sources(sources, draft)
+        self.cycles = self.scope.of_sponsors(sponsor_cycles(self.sources.promoters))
 
     def write(self) -> None:
         """Write the run's changes to all five tables, checking each while the next is being made.
@@ -132,31 +138,56 @@ class LoadRun:
         """
         with background(self.draft.spark) as meanwhile:
             all_links = None if self.is_partial else meanwhile(self._all_links)
-            found = judged_candidates(self.sources, self.cycles, self.campaign.excluded_products, self.rules)
-            candidates = self._merge(CANDIDATES, found)
-            meanwhile(self._check, CANDIDATES, candidates)
-            trackings = self._merge(TRACKINGS, self._track(candidates, all_links and all_links.result()))
-            meanwhile(self._check, TRACKINGS, trackings)
+            recruiting = self.scope.recruiting(self.sources)
+            found = judged_candidates(recruiting, self.cycles, self.campaign.excluded_products, self.rules)
+            candidates, written = self._merge(CANDIDATES, found)
+            meanwhile(self._check, written)
+            trackings, written = self._merge(TRACKINGS, self._track(candidates, all_links and all_links.result()))
+            meanwhile(self._check, written)
             meanwhile(self._log_transitions, trackings)
-            granted = grant_awards(self.draft, self.scope, trackings, self.sources, self.run_time, self.rules)
-            for name, added in granted.items():
-                meanwhile(self._check, name, added)
+            for written in grant_awards(self.draft, self.scope, trackings, self.sources, self.run_time, self.rules):
+                meanwhile(self._check, written)
         _note(self.draft, LAST_RUN, self.campaign, self.run_time)
+        if not self.is_partial:
+            _note(self.draft, COMPLETE_THROUGH, self.campaign, self.run_time)
 
-    def _merge(self, name: str, found: DataFrame) -> DataFrame:
-        """Merge found rows into the campaign's part of a table and return the scope's rows, retired ones included.
-
-        Files are sorted by sponsor, so that a filter on one skips nearly all of each.
-        """
+    def _merge(self, name: str, found: DataFrame) -> tuple[DataFrame, Written]:
+        """Merge found rows into the campaign's part of a table. Gives all rows of the scope, and what was written."""
         row_id, key = CONSTRAINTS[name].row_id, CONSTRAINTS[name].natural_key
         promotion_id = F.lit(self.campaign.promotion_id).cast("long")
         identified = found.select(promotion_id.alias("promotion_id"), "*").select(stable_id(*key).alias(row_id), "*")
-        merged = merge_run(self.scope.get(self.draft, name), identified, self.cycles, row_id, self.run_time)
-        part, rows = campaign_part(name, self.campaign.promotion_id), merged.sortWithinPartitions("sponsor_id")
-        return self.draft.upsert(part, rows, key=[row_id]) if self.is_partial else self.draft.replace(part, rows)
+        merge = partial(merge_run, found=identified, cycles=self.cycles, row_id=row_id, run_time=self.run_time)
+        part = campaign_part(name, self.campaign.promotion_id)
+        if part in self.draft:
+            return (self._merge_some if self.is_partial else self._merge_all)(name, part, merge)
+        written = Written(name, merge(None), partial(self.draft.replace, part, sorted_by=BY_SPONSOR))
+        return written.rows, written
+
+    def _merge_some(self, name: str, part: str, merge: Callable[..., DataFrame]) -> tuple[DataFrame, Written]:
+        """Write only the rows that this run sees or retires."""
+        rows, now = materialize(merge(self.scope.table(self.draft, name))), moment(self.run_time)
+        upsert = partial(self.draft.upsert, part, key=[CONSTRAINTS[name].row_id], sorted_by=BY_SPONSOR)
+        return rows, Written(name, rows.where(now.isin(F.col("last_seen_at"), F.col("inactivated_at"))), upsert)
+
+    def _merge_all(self, name: str, part: str, merge: Callable[..., DataFrame]) -> tuple[DataFrame, Written]:
+        """Write the current rows and those just retired. Earlier retired ones keep their files, unless one revives."""
+        draft, revived = self.draft, Observation()
+        cycle = date_of("cycle_start")
+        quarter = F.format_string("retired-%dQ%d", F.year(cycle), F.quarter(cycle))
+        label = F.when(F.col("is_current"), _CURRENT).otherwise(quarter)
+        write = partial(draft.replace_partitions, part, label=label, sorted_by=BY_SPONSOR)
+
+        archive = [folder for folder, each in draft.partitions(part).items() if each != _CURRENT]
+        merged = merge(draft.table(part, without=archive), archived=draft.rows_in(part, archive))
+        noticing = merged.observe(revived, F.collect_set("folder").alias("folders")).drop("folder")
+        written = Written(name, noticing, partial(write, kept=archive))
+        if stale := revived.get["folders"]:
+            staying = absent_from(draft.rows_in(part, stale).drop("folder"), written.rows, CONSTRAINTS[name].row_id)
+            write(staying, kept=[folder for folder in draft.folders()[part] if folder not in stale])
+        return draft.table(part), written
 
     def _all_links(self) -> DataFrame:
-        return materialize(payment_links(good_payments(self.sources.payments)))
+        return materialize(self.sources.per_order(lambda piece: payment_links(good_payments(piece.payments))))
 
     def _track(self, candidates: DataFrame, links: DataFrame | None) -> DataFrame:
         """Track the candidates that this run saw."""
@@ -169,10 +200,10 @@ class LoadRun:
         log = self.scope.get(self.draft, TRANSITIONS)
         logged = None if log is None else log.where(F.col("created_at") == moment(self.run_time))
         unlogged = absent_from(transitions(trackings, self.run_time), logged, "transition_id")
-        self._check(TRANSITIONS, self.draft.append(TRANSITIONS, unlogged))
+        self._check(appended(self.draft, TRANSITIONS, unlogged))
 
-    def _check(self, name: str, written: DataFrame) -> None:
-        require_consistent(name, written, self.draft, self.sources, self.scope)
+    def _check(self, written: Written) -> None:
+        require_consistent(written, self.draft, self.sources, self.scope)
 
 
 def _noted(state: Snapshot, note: str, campaign: Campaign) -> datetime | None:

@@ -1,5 +1,6 @@
 """Pay day: book the second halves still owed, and settle each promoter's due entries in one payment."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,16 @@ LAST_BALANCES = "last_payout_balances"
 PAID = "PAID"
 
 
+@dataclass(frozen=True)
+class PayRun:
+    """What a pay day wrote: the second halves `booked`, the due `balances`, the `payments` and what they `settled`."""
+
+    booked: DataFrame
+    balances: DataFrame
+    payments: DataFrame
+    settled: DataFrame
+
+
 def run_payouts(
     sources: Sources, location: str, run_time: datetime, year: int, rules: PayoutRules = PAYOUT_RULES
 ) -> DataFrame:
@@ -31,20 +42,25 @@ def run_payouts(
     promoter get a line in `PAYMENTS`, which `SETTLED_ENTRIES` ties to its entries; the others' entries
     stay due. All is published together, so a rerun or restart books and pays nothing twice.
     """
-    now = moment(run_time)
     with bookkeeping(sources, location) as books:
-        booked = _book_second_halves(books, run_time, year, rules)
-        payable_from = F.coalesce("payment_ts", plus_days("earned_ts", rules.usual_payment_days))
-        due = books.sources().ledger.where(~is_true("paid") & (payable_from <= now))
-        due = materialize(due.select("entry_id", "promoter_id", "amount"))
-        balances = books.draft.replace(LAST_BALANCES, _balances(due, booked, sources.promoters))
-        lines = balances.where(F.col("outcome") == PAID).select(
-            stable_id("promoter_id", "first_entry_id").alias("payment_id"),
-            "promoter_id", "entries", "amount", now.alias("paid_ts"),
-        )
-        payments = books.draft.append(PAYMENTS, lines).select("promoter_id", "payment_id")
-        books.draft.append(SETTLED_ENTRIES, skew_join(due, payments, "promoter_id"))
-    return balances.drop("first_entry_id")
+        return settle(books, run_time, year, rules).balances
+
+
+def settle(books: Books, run_time: datetime, year: int, rules: PayoutRules = PAYOUT_RULES) -> PayRun:
+    """The work of `run_payouts`, in books that are open."""
+    booked = _book_second_halves(books, run_time, year, rules)
+    sources, now = books.sources(), moment(run_time)
+    payable_from = F.coalesce("payment_ts", plus_days("earned_ts", rules.usual_payment_days))
+    due = sources.ledger.where(~is_true("paid") & (payable_from <= now))
+    due = materialize(due.select("entry_id", "promoter_id", "amount"))
+    balances = books.draft.replace(LAST_BALANCES, _balances(due, booked, sources.promoters))
+    lines = balances.where(F.col("outcome") == PAID).select(
+        stable_id("promoter_id", "first_entry_id").alias("payment_id"),
+        "promoter_id", "entries", "amount", now.alias("paid_ts"),
+    )
+    payments = books.draft.append(PAYMENTS, lines)
+    paid = skew_join(due, payments.select("promoter_id", "payment_id"), "promoter_id")
+    return PayRun(booked, balances.drop("first_entry_id"), payments, books.draft.append(SETTLED_ENTRIES, paid))
 
 
 def _book_second_halves(books: Books, run_time: datetime, year: int, rules: PayoutRules) -> DataFrame:

@@ -11,6 +11,7 @@ from tierline.functions.money import total
 from tierline.functions.text import full_name
 from tierline.functions.times import calendar_days
 from tierline.operators import fees, payouts
+from tierline.operators.joins import id_table
 from tierline.operators.ledger import net_bonuses
 from tierline.rules import PAIR, PAYOUT_RULES, PayoutRules
 from tierline.sources.scratch import materialize
@@ -27,6 +28,8 @@ class SecondHalves:
     def __init__(
         self, sources: Sources, today: date, year: int, user_id: int | None = None, rules: PayoutRules = PAYOUT_RULES
     ):
+        if user_id is not None:
+            sources = sources.around(id_table(sources.spark, "user_id", [user_id]))
         self._sources, self._today, self._year, self._user_id, self._rules = sources, today, year, user_id, rules
 
     @cached_property

@@ -1,21 +1,22 @@
 """Jobs that move money: paying stored awards, and taking back bonuses whose members have cancelled."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.columns import first_match
-from tierline.functions.times import moment, plus_days
+from tierline.functions.times import moment
 from tierline.operators import ledger, posting
 from tierline.operators.awards import AWARD_KEY
-from tierline.operators.campaigns import find_campaign
+from tierline.operators.campaigns import Campaign, find_campaign
 from tierline.operators.candidates import CYCLE
 from tierline.operators.joins import skew_join
-from tierline.plans.books import LEDGER, bookkeeping
+from tierline.plans.books import LEDGER, Books, bookkeeping
 from tierline.plans.reports import award_evidence
-from tierline.plans.state import AWARDS, Scope, require_consistent
+from tierline.plans.state import AWARDS, Scope, Written, require_consistent
 from tierline.rules import FORFEIT_RULES, LEGACY_RULES, ForfeitRules, LegacyRules
 from tierline.sources.scratch import materialize
 from tierline.sources.store import Snapshot, publishing
@@ -39,17 +40,23 @@ def post_awards(
     `entry_id`. It is NO_RATE if the ledger types give no type or amount; such an award waits for a
     later run. Entries and links are checked and published together, so no award is paid twice.
     """
-    scope = Scope(find_campaign(sources.promotions, campaign))
+    chosen, due = find_campaign(sources.promotions, campaign), run_time + timedelta(days=rules.payment_delay_days)
     with bookkeeping(sources, state_location) as books:
-        draft = books.draft
-        award_columns = draft.table(AWARDS).columns
-        waiting = materialize(_unlinked_awards(draft, books.sources(), scope, rules))
-        posted = books.post(AWARD_POSTINGS, _entries_for(waiting, run_time, rules), ["commission_id"])
-        outcomes = draft.replace(LAST_OUTCOMES, _outcomes(waiting, posted))
-        links = draft.append(AWARD_LINKS, outcomes.where(F.isnotnull("entry_id")))
-        linked = links.withColumnRenamed("entry_id", "ledger_entry_id").select(*award_columns)
-        written = draft.upsert(AWARDS, linked, key=["commission_id"])
-        require_consistent(AWARDS, written, draft, sources, scope, **{LEDGER: books.sources().ledger})
+        return post_stored_awards(books, chosen, run_time, due, rules)
+
+
+def post_stored_awards(
+    books: Books, campaign: Campaign, run_time: datetime, due: datetime, rules: LegacyRules = LEGACY_RULES
+) -> DataFrame:
+    """The work of `post_awards`, in books that are open at the state's location. New entries fall `due` then."""
+    draft, scope = books.draft, Scope(campaign)
+    waiting = materialize(_unlinked_awards(draft, books.sources(), scope, rules))
+    posted = books.post(AWARD_POSTINGS, _entries_for(waiting, run_time, due), ["commission_id"])
+    outcomes = draft.replace(LAST_OUTCOMES, _outcomes(waiting, posted))
+    links = draft.append(AWARD_LINKS, outcomes.where(F.isnotnull("entry_id")))
+    linked = links.withColumnRenamed("entry_id", "ledger_entry_id").select(*draft.table(AWARDS).columns)
+    written, sources = Written(AWARDS, linked, partial(draft.upsert, AWARDS, key=["commission_id"])), books.sources()
+    require_consistent(written, draft, sources, scope, **{LEDGER: sources.ledger})
     return outcomes.drop("created_at")
 
 
@@ -67,8 +74,7 @@ def audit_links(state_location: str, checked_ledger: DataFrame, report_location:
     Each comes with how it was linked, so that the entry can be made again. Nothing else is changed.
     """
     state = Snapshot(checked_ledger.sparkSession, state_location)
-    awards = state.table(AWARDS).select("commission_id", *AWARD_KEY, F.col("ledger_entry_id").alias("entry_id"))
-    lost = skew_join(awards.where(F.isnotnull("entry_id")), checked_ledger.select("entry_id"), "entry_id", "left_anti")
+    lost = broken_links(state, checked_ledger)
     if AWARD_LINKS in state:
         how = state.table(AWARD_LINKS).select("commission_id", "outcome", "matched_entry_id", "type_code", "amount")
         lost = lost.join(how, "commission_id", "left")
@@ -78,6 +84,12 @@ def audit_links(state_location: str, checked_ledger: DataFrame, report_location:
     return LinkAudit(report.notes["passed"], broken)
 
 
+def broken_links(state: Snapshot, checked_ledger: DataFrame) -> DataFrame:
+    """The stored awards whose `entry_id` a ledger lacks."""
+    awards = state.table(AWARDS).select("commission_id", *AWARD_KEY, F.col("ledger_entry_id").alias("entry_id"))
+    return skew_join(awards.where(F.isnotnull("entry_id")), checked_ledger.select("entry_id"), "entry_id", "left_anti")
+
+
 def _unlinked_awards(state: Snapshot, books: Sources, scope: Scope, rules: LegacyRules) -> DataFrame:
     stored, same_bonus = state.table(AWARDS), [*CYCLE, "award_tier", "half"]
     links = stored.where(F.isnotnull("ledger_entry_id"))
@@ -93,13 +105,13 @@ def _unlinked_awards(state: Snapshot, books: Sources, scope: Scope, rules: Legac
     return posting.with_amounts(awards, books).where(F.isnull("ledger_entry_id"))
 
 
-def _entries_for(awards: DataFrame, run_time: datetime, rules: LegacyRules) -> DataFrame:
+def _entries_for(awards: DataFrame, run_time: datetime, due: datetime) -> DataFrame:
     payable = awards.where(F.isnull("paid_by")).dropna(subset=["type_code", "amount"])
     return payable.select(
         "commission_id", F.col("sponsor_id").alias("promoter_id"), "type_code", "amount",
         F.concat(F.initcap("half"), F.lit(" Half")).alias("description"),
         moment(run_time).alias("earned_ts"),
-        plus_days(moment(run_time), rules.payment_delay_days).alias("payment_ts"),
+        moment(due).alias("payment_ts"),
     )
 
 
@@ -128,16 +140,26 @@ def reverse_cancelled(
     A reversed bonus no longer stands, so a second run finds nothing to do. A tier without an active
     reversal type is not reversed.
     """
-    now = moment(run_time)
     with bookkeeping(sources, location) as books:
-        types = ledger.type_per_tier(sources.ledger_types, ledger.REVERSAL).select("tier", "type_code")
-        forfeited = posting.forfeited_bonuses(books.sources(), run_time, rules, forfeit)
-        reversals = forfeited.drop("type_code").join(types, "tier").select(
-            "promoter_id", "tier", "type_code", (-F.col("amount")).alias("amount"),
-            F.col("entry_id").alias("reverses_id"),
-            F.lit(ledger.REVERSAL).alias("kind"),
-            F.lit("Member cancelled").alias("description"),
-            now.alias("earned_ts"), now.alias("payment_ts"), "qualifiers_before", "qualifiers_left",
-        )
-        posted = books.post(REVERSAL_POSTINGS, reversals, ["reverses_id"])
-    return posted.select("entry_id", *reversals.columns)
+        return post_reversals(books, run_time, run_time, rules, forfeit)
+
+
+def post_reversals(
+    books: Books,
+    run_time: datetime,
+    due: datetime,
+    rules: LegacyRules = LEGACY_RULES,
+    forfeit: ForfeitRules = FORFEIT_RULES,
+) -> DataFrame:
+    """The work of `reverse_cancelled`, in books that are open. The reversals fall `due` then."""
+    sources = books.sources()
+    types = ledger.type_per_tier(sources.ledger_types, ledger.REVERSAL).select("tier", "type_code")
+    forfeited = posting.forfeited_bonuses(sources, run_time, rules, forfeit)
+    reversals = forfeited.drop("type_code").join(types, "tier").select(
+        "promoter_id", "tier", "type_code", (-F.col("amount")).alias("amount"),
+        F.col("entry_id").alias("reverses_id"),
+        F.lit(ledger.REVERSAL).alias("kind"),
+        F.lit("Member cancelled").alias("description"),
+        moment(run_time).alias("earned_ts"), moment(due).alias("payment_ts"), "qualifiers_before", "qualifiers_left",
+    )
+    return books.post(REVERSAL_POSTINGS, reversals, ["reverses_id"]).select("entry_id", *reversals.columns)

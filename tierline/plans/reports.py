@@ -115,6 +115,7 @@ def _reported_campaign(sources: Sources, campaign: int | str | None, report_time
 
 
 def _judged_evidence(sources: Sources, state: Snapshot, scope: Scope, rules: BonusRules) -> DataFrame:
+    sources = scope.sources(sources, state)
     times = linked_payment_times(scope.table(state, TRACKINGS), sources.payments)
     return with_linked_renewal(with_order_time(award_evidence(state, scope), sources.orders), times, rules)
 
@@ -134,7 +135,7 @@ class StatusScreen:
         scope = Scope(_reported_campaign(sources, campaign, report_time), sponsors)
         state = Snapshot(sources.spark, state_location)
         self._stored = {name: scope.table(state, name) for name in (TRACKINGS, AWARDS, DETAILS)}
-        self._sources, self._today, self._rules = sources, report_time.date(), rules
+        self._sources, self._today, self._rules = scope.sources(sources, state), report_time.date(), rules
 
     def rows(self) -> DataFrame:
         """The participants shown, with their awards and with open windows projected forward."""
@@ -170,7 +171,8 @@ def sponsor_drilldown(
     """The active orders that reach each sponsor at any time, with their payments and the tier they count for."""
     scope = Scope(find_campaign(sources.promotions, campaign), sponsors)
     qualifies = rejection_reason(scope.campaign.excluded_products, rules).isNull()
-    active = scope.sources(sources).replacing(member_orders=sources.orders.where(is_active_order()))
+    sources = scope.sources(sources)
+    active = scope.recruiting(sources).replacing(member_orders=sources.orders.where(is_active_order()))
     referred = materialize(
         referred_orders(active, scope.of_sponsors(all_sponsors(sources.promoters))).select(
             *CYCLE, "candidate_key", "candidate_type", "customer_id", "user_id", "order_id", "order_ts", "product_code",

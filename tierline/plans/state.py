@@ -1,21 +1,22 @@
 """The five tables that the bonus jobs keep between runs, and the rules that they must obey."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierline.operators.awards import AWARD_KEY
 from tierline.operators.campaigns import Campaign
-from tierline.operators.constraints import Constraints, require_clean, violations
+from tierline.operators.constraints import Constraints, counting_bad_values, require_clean, violations
 from tierline.operators.history import CANDIDATE_KEY, TRACKING_KEY
-from tierline.operators.joins import restrict, skew_join, union_all
+from tierline.operators.joins import id_table, restrict, skew_join, union_all
 from tierline.operators.renewals import good_payments
+from tierline.operators.strays import with_strays
 from tierline.plans.books import LEDGER
 from tierline.rules import AWARD_TIERS, CANDIDATE_TYPES, CHANGE_TYPES, HALVES, TIER_LABELS
-from tierline.sources.store import Snapshot
+from tierline.sources.store import Draft, Snapshot
 from tierline.sources.tables import Sources
 
 CANDIDATES = "candidates"
@@ -24,8 +25,12 @@ TRANSITIONS = "transitions"
 AWARDS = "awards"
 DETAILS = "award_details"
 
-# Plain ids, which reach the file scans as filters, a table of `sponsor_id` values of any size, or None for all.
+# Plain ids, a table of `sponsor_id` values of any size, or None for all.
 Sponsors = Collection[int] | DataFrame | None
+# All state files are sorted like this, so that a filter on sponsors skips nearly all of each.
+BY_SPONSOR = ("sponsor_id",)
+# A table of sponsors reaches the file scans as at most so many ranges of ids.
+_ID_RANGES = 32
 
 _PARTICIPANT = ("candidate_type", "customer_id", "user_id")
 _SEEN = ("is_current", "first_seen_at", "last_seen_at")
@@ -84,18 +89,36 @@ class Scope:
 
     def of_sponsors(self, rows: DataFrame) -> DataFrame:
         """The rows of the scope's sponsors."""
-        if self.sponsors is None:
-            return rows
+        rows = rows.where(self.may_be_sponsor())
         if isinstance(self.sponsors, DataFrame):
             return skew_join(rows, self.sponsors.select("sponsor_id"), "sponsor_id", "left_semi")
-        return rows.where(F.col("sponsor_id").isin(list(self.sponsors)))
+        return rows
+
+    def may_be_sponsor(self, name: str = "sponsor_id") -> Column:
+        """A test that file scans can use and that all of the scope's sponsors pass; if they are many, others do too."""
+        if isinstance(self.sponsors, DataFrame):
+            return F.expr(" OR ".join(f"{name} BETWEEN {low} AND {high}" for low, high in self._ranges) or "false")
+        return F.lit(True) if self.sponsors is None else F.col(name).isin(list(self.sponsors))
+
+    @cached_property
+    def _ranges(self) -> list[tuple[int, int]]:
+        ids = self.sponsors.select("sponsor_id").dropna().distinct().repartitionByRange(_ID_RANGES, "sponsor_id")
+        ranges = ids.groupBy(F.spark_partition_id()).agg(F.min("sponsor_id"), F.max("sponsor_id"))
+        return [(low, high) for _, low, high in ranges.collect()]
 
-    def sources(self, sources: Sources) -> Sources:
-        """The sources without the promoters who are neither one of the plain ids nor a recruit of one."""
-        if self.sponsors is None or isinstance(self.sponsors, DataFrame):
+    def sources(self, sources: Sources, state: Snapshot | None = None) -> Sources:
+        """Sources with all that the scope's sponsors, and their trackings in `state`, need; see `Sources.around`."""
+        if self.sponsors is None:
             return sources
-        is_ours, is_recruit = (F.col(name).isin(list(self.sponsors)) for name in ("promoter_id", "sponsor_id"))
-        return sources.replacing(promoters=sources.promoters.where(is_ours | is_recruit))
+        is_table = isinstance(self.sponsors, DataFrame)
+        ids = self.sponsors.select("sponsor_id") if is_table else id_table(sources.spark, "sponsor_id", self.sponsors)
+        return with_strays(sources.around(ids), sources, state and self.get(state, TRACKINGS))
+
+    def recruiting(self, sources: Sources) -> Sources:
+        """The sources without most of the promoters who are neither one of the sponsors nor a recruit of one."""
+        return sources.replacing(
+            promoters=sources.promoters.where(self.may_be_sponsor("promoter_id") | self.may_be_sponsor())
+        )
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows of the scope's campaign and sponsors."""
@@ -110,7 +133,8 @@ class Scope:
     def table(self, state: Snapshot, name: str) -> DataFrame:
         """The scope's rows of a state table that must exist."""
         has_part = self.campaign is not None and campaign_part(name, self.campaign.promotion_id) in state
-        return self.narrow(state.table(campaign_part(name, self.campaign.promotion_id) if has_part else name))
+        part = campaign_part(name, self.campaign.promotion_id) if has_part else name
+        return self.narrow(state.table(part, self.may_be_sponsor()))
 
     def get(self, state: Snapshot, name: str) -> DataFrame | None:
         """The same, or None if the table has never been written."""
@@ -120,18 +144,31 @@ class Scope:
 EVERYTHING = Scope()
 
 
-def require_consistent(
-    name: str, written: DataFrame, state: Snapshot, sources: Sources, scope: Scope, **linked: DataFrame
-) -> None:
+class Written:
+    """Rows of a state table, handed to `write` and read back as `rows`. Bad values are counted on the way."""
+
+    def __init__(self, name: str, rows: DataFrame, write: Callable[[DataFrame], DataFrame]):
+        self.name, self.counted = name, Observation()
+        self.rows = write(counting_bad_values(rows, CONSTRAINTS[name], self.counted))
+
+
+def appended(draft: Draft, name: str, rows: DataFrame) -> Written:
+    """Add rows to a state table."""
+    return Written(name, rows, partial(draft.append, name, sorted_by=BY_SPONSOR))
+
+
+def require_consistent(written: Written, state: Snapshot, sources: Sources, scope: Scope, **linked: DataFrame) -> None:
     """Raise `BrokenConstraint` if rows of a scope that were just written to a state table break one of its rules.
 
     Rows may refer to the scope's stored rows, to the campaigns and to any further `linked` tables.
     Only a job that passes the ledger may link awards to it.
     """
     linked = {"promotions": sources.promotions, LEDGER: state.spark.range(0).toDF("entry_id")} | linked
-    require_clean(
-        name, written, CONSTRAINTS[name], lambda table: linked[table] if table in linked else scope.table(state, table)
-    )
+
+    def open_table(name: str) -> DataFrame:
+        return linked[name] if name in linked else scope.table(state, name)
+
+    require_clean(written.name, written.rows, written.counted, CONSTRAINTS[written.name], open_table)
 
 
 def state_violations(sources: Sources, state_location: str) -> DataFrame:

@@ -102,7 +102,8 @@ def _sides(
 ) -> tuple[Side, Side]:
     scope, state = Scope(find_campaign(sources.promotions, campaign), sponsors), Snapshot(sources.spark, state_location)
     stored = Side(*(scope.table(state, name).where("is_current") for name in (CANDIDATES, TRACKINGS)))
+    sources, excluded = scope.sources(sources), scope.campaign.excluded_products
     cycles = scope.of_sponsors(sponsor_cycles(sources.promoters))
-    candidates = materialize(judged_candidates(scope.sources(sources), cycles, scope.campaign.excluded_products, rules))
+    candidates = materialize(judged_candidates(scope.recruiting(sources), cycles, excluded, rules))
     links = payment_links(scope.good_payments(sources.payments, candidates))
     return Side(candidates, tracked(candidates, links, rules)), stored

@@ -43,7 +43,7 @@ def tier_classification(spark: SparkSession, extract: str) -> DataFrame:
 def order_renewals(spark: SparkSession, extract: str) -> DataFrame:
     """Every order's first two good payments, its renewal and its payment totals."""
     sources = Sources.from_folder(spark, extract)
-    return renewals.order_renewals(sources.orders, sources.payments)
+    return sources.per_order(lambda piece: renewals.order_renewals(piece.orders, piece.payments))
 
 
 def bonus_awards(spark: SparkSession, extract: str) -> DataFrame:

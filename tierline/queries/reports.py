@@ -8,11 +8,13 @@ from tierline.operators.history import AUDIT_COLUMNS
 from tierline.operators.renewals import PAYMENT_LINKS
 from tierline.plans import reports
 from tierline.plans.case_file import CASE_TRACKINGS, open_case
+from tierline.plans.ingest import ingest
 from tierline.plans.load import load
 from tierline.plans.state import AWARDS
 from tierline.queries.period import CAMPAIGN, MONTHLY_RUNS, NOW, SCREEN_RUN, VALIDATED_RUN
 from tierline.queries.state import state_after
 from tierline.rules import FIRST
+from tierline.session import background
 from tierline.sources.scratch import scratch_location
 from tierline.sources.tables import Sources
 
@@ -67,8 +69,11 @@ def sponsor_drilldown(spark: SparkSession, extract: str) -> DataFrame:
 
 def sponsor_case_file(spark: SparkSession, extract: str) -> DataFrame:
     """The trackings and awards of the sponsor with the most first halves in a month-old load, refreshed alone."""
-    sources = Sources.from_folder(spark, extract)
-    state = load(sources.as_of(VALIDATED_RUN), scratch_location(spark, "state"), CAMPAIGN, VALIDATED_RUN)
+    delivered, landed = Sources.from_folder(spark, extract), scratch_location(spark, "landed")
+    with background(spark) as meanwhile:
+        meanwhile(ingest, spark, extract, landed)
+        state = load(delivered.as_of(VALIDATED_RUN), scratch_location(spark, "state"), CAMPAIGN, VALIDATED_RUN)
+    sources = Sources.from_store(spark, landed).replacing(promotions=delivered.promotions)
     first_halves = state.table(AWARDS).where(F.col("half") == FIRST).groupBy(*CYCLE).count()
     caller = first_halves.orderBy(F.desc("count"), F.desc("cycle_start"), "sponsor_id").first()
     sponsor_id = caller.sponsor_id if caller else 0

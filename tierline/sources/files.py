@@ -20,6 +20,10 @@ class Folder:
         found = self._files.globStatus(self._path(self._root, pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def names(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, in order."""
+        return [each.getPath().getName() for each in self._files.globStatus(self._path(self._root, pattern)) or ()]
+
     def read_text(self, name: str) -> str:
         """The contents of a small file."""
         with closing(self._files.open(self._path(self._root, name))) as stream:

@@ -7,21 +7,23 @@ start from the same version only one can publish. Nothing published is ever over
     LOCATION/data/RUN/TABLE/part-*.parquet
     LOCATION/versions/0000000001.json
 
-A table may be written in parts named TABLE/PART, each on its own. Reading TABLE gives them all.
+A table may be written in parts named TABLE/PART, each on its own. Reading TABLE gives them all. It may
+also be written in labelled partitions, one folder each, of which a later run replaces only some.
 """
 
 import json
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.errors import BrokenConstraint, MissingState, StaleRun
+from tierline.functions.columns import digest_of
 from tierline.sources.files import Folder
 from tierline.sources.scratch import scratch_scope
 
@@ -29,6 +31,10 @@ logger = logging.getLogger(__name__)
 
 # Folders of upserted rows that a table may have before its updates are merged into one.
 MAX_UPSERT_FOLDERS = 8
+# The rows in a Parquet page of a sorted table, which is the least that a filter on the sort key reads of a file.
+SORTED_PAGE_ROWS = 256
+
+_LABEL = "partition"
 
 
 class Snapshot:
@@ -55,27 +61,55 @@ class Snapshot:
         """A table, or None if it has never been written."""
         return self.table(name) if name in self else None
 
-    def table(self, name: str) -> DataFrame:
-        """A table that must exist."""
+    def table(self, name: str, where: Column | None = None, without: Collection[str] = ()) -> DataFrame:
+        """A table that must exist, `without` some of its `partitions`.
+
+        `where` reaches the scans of updates too, so it must only test columns that no update changes.
+        """
         if name not in self:
             raise MissingState(f"no table {name} has been published at {self.location}")
-        parts = (self._merged(part, self._tables[part]["folders"]) for part in self._parts(name))
-        return reduce(DataFrame.unionByName, parts)
+
+        def part_rows(part: str) -> DataFrame:
+            base, updates = self._layers(part)
+            return self._merged(part, [[each for each in base if each not in without], *zip(updates)], where)
+
+        return reduce(DataFrame.unionByName, map(part_rows, self._parts(name)))
+
+    def partitions(self, name: str) -> dict[str, str]:
+        """The label of each folder that is a partition of a table and in which no row has been updated since."""
+        base, updates = self._layers(name)
+        labels = {folder: label for folder in base if (label := _label_of(folder))}
+        if labels and updates:
+            updated = self.rows_in(name, labels).join(self._read(name, updates), self._tables[name]["key"], "left_semi")
+            for (folder,) in updated.select("folder").distinct().collect():
+                del labels[folder]
+        return labels
+
+    def rows_in(self, name: str, partitions: Collection[str]) -> DataFrame:
+        """The rows of some of a table's `partitions`, each with its `folder`."""
+        folder = F.regexp_extract("_metadata.file_path", r".*/(data/\d{10}-.*)/", 1)
+        return self._read(name, partitions).withColumn("folder", folder)
 
     def _parts(self, name: str) -> list[str]:
         return [part for part in list(self._tables) if name in (part, part.partition("/")[0])]
 
-    def _merged(self, name: str, folders: Sequence[str]) -> DataFrame:
-        key = self._tables[name]["key"]
-        if not key or len(folders) == 1:
-            return self._read(name, folders)
-        parts = [self._read(name, [folder]).withColumn("_age", F.lit(-n)) for n, folder in enumerate(folders)]
+    def _layers(self, name: str) -> tuple[list[str], list[str]]:
+        """The folders that a table had before its first upsert, and those written since."""
+        stored = self._tables.get(name, {"folders": [], "key": []})
+        first_update = stored.get("first_update", 1) if stored["key"] else len(stored["folders"])
+        return stored["folders"][:first_update], stored["folders"][first_update:]
+
+    def _merged(self, name: str, layers: Sequence[Sequence[str]], where: Column | None = None) -> DataFrame:
+        parts = [self._read(name, folders).where(F.lit(True) if where is None else where) for folders in layers]
+        if len(parts) == 1:
+            return parts[0]
+        parts = [part.withColumn("_age", F.lit(-number)) for number, part in enumerate(parts)]
         rows = reduce(DataFrame.unionByName, parts).alias("row")
         updates = reduce(DataFrame.unionByName, parts[1:]).alias("update")
-        same_key = [F.col(f"row.{part}") == F.col(f"update.{part}") for part in key]
+        same_key = [F.col(f"row.{part}") == F.col(f"update.{part}") for part in self._tables[name]["key"]]
         return rows.join(updates, [*same_key, F.col("update._age") < F.col("row._age")], "left_anti").drop("_age")
 
-    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
+    def _read(self, name: str, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         rows = self.spark.read.schema(schema).parquet(*(f"{self.location}/{folder}" for folder in folders))
         return rows if rows.columns == schema.names else rows.select(*schema.names)
@@ -84,24 +118,48 @@ class Snapshot:
 class Draft(Snapshot):
     """The next version of a location. It reads its own writes; nobody else does until it is published.
 
-    Each write returns the rows that it wrote, read back from their files.
+    Each write returns the rows that it wrote, read back from their files. Once a table is `sorted_by`
+    some columns, all its later files are too, so that a filter on the first skips nearly all of each.
     """
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sorted_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Make `rows` the whole table."""
-        return self._write(name, rows, kept=[], partition_by=partition_by)
+        return self._write(name, rows, [], sorted_by, partition_by)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
         """Add rows that the table does not hold yet, without rewriting the others."""
-        stored = self._tables.get(name, {})
-        return self._write(name, rows, kept=stored.get("folders", []), key=stored.get("key", ()))
+        base, updates = self._layers(name)
+        return self._write(name, rows, base, sorted_by, later=updates)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], sorted_by: Sequence[str] = ()) -> DataFrame:
         """Add rows that take the place of stored rows with the same key, without rewriting the others."""
-        folders = self._tables.get(name, {}).get("folders", [])
-        if len(folders) >= MAX_UPSERT_FOLDERS:
-            self._write(name, self._merged(name, folders[1:]), kept=folders[:1], key=key)
-        return self._write(name, rows, kept=self._tables.get(name, {}).get("folders", []), key=key)
+        base, updates = self._layers(name)
+        if 1 + len(updates) >= MAX_UPSERT_FOLDERS:
+            self._write(name, self._merged(name, list(zip(updates))), base)
+            updates = self._tables[name]["folders"][-1:]
+        written = self._write(name, rows, [*base, *updates], sorted_by)
+        self._tables[name] |= {"key": list(key), "first_update": max(len(base), 1)}
+        return written
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, label: Column, kept: Collection[str], sorted_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Make the table its `kept` partitions, which keep their files, and a new one for each `label` of `rows`.
+
+        Labels must be few, and consist of letters, digits and hyphens.
+        """
+        return self._write(name, rows.withColumn(_LABEL, label), list(kept), sorted_by, [_LABEL])
+
+    def synchronize(self, name: str, rows: DataFrame, label: Column) -> None:
+        """Make `rows` the whole table, but write only the partitions whose digest has changed since last time."""
+        digests = dict(rows.groupBy(label).agg(digest_of(rows.columns)).collect())
+        earlier = self._tables.get(name, {}).get("digests", {})
+        unchanged = {each for each in self.partitions(name).values() if digests.get(each, []) == earlier.get(each)}
+        kept = [folder for folder, each in self.partitions(name).items() if each in unchanged]
+        self.replace_partitions(name, rows.where(label.isin(sorted(digests.keys() - unchanged))), label, kept)
+        self._tables[name]["digests"] = digests
 
     def publish(self) -> None:
         """Make all writes and notes visible at once."""
@@ -111,16 +169,40 @@ class Draft(Snapshot):
         logger.info("published version %d at %s with the notes %s", listing["version"], self.location, self.notes)
 
     def _write(
-        self, name: str, rows: DataFrame, kept: list[str], key: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        kept: Sequence[str],
+        sorted_by: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        later: Sequence[str] = (),
     ) -> DataFrame:
+        """Write a new folder and list it after those `kept` and before the `later` updates."""
+        stored, shape = self._tables.get(name, {}), rows.drop(_LABEL) if _LABEL in partition_by else rows
         if any(("/" in part) != ("/" in name) for part in self._parts(name.partition("/")[0])):
             raise BrokenConstraint(f"{name} cannot be stored both whole and in parts")
-        if kept and dict(rows.dtypes) != (held := dict(self._read(name, kept[-1:]).dtypes)):
-            raise BrokenConstraint(f"{name} has the columns {held}, not {dict(rows.dtypes)}")
-        folder = f"data/{self.version + 1:010d}-{uuid4().hex}/{name}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{folder}")
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*kept, folder], "key": list(key)}
-        return self._read(name, [folder])
+        if kept and dict(shape.dtypes) != (held := dict(self._read(name, kept[-1:]).dtypes)):
+            raise BrokenConstraint(f"{name} has the columns {held}, not {dict(shape.dtypes)}")
+
+        folder, writer = f"data/{self.version + 1:010d}-{uuid4().hex}/{name}", rows.write
+        if sorted_by := list(sorted_by or stored.get("sorted_by", ())):
+            ordered = rows.sortWithinPartitions(*partition_by, *sorted_by)
+            writer = ordered.write.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
+        writer.partitionBy(*partition_by).parquet(f"{self.location}/{folder}")
+        labelled = Folder(self.spark, f"{self.location}/{folder}").names(f"{_LABEL}=*") if partition_by else ()
+        written = [f"{folder}/{each}" for each in labelled] or [folder]
+        self._tables[name] = {
+            "schema": shape.schema.jsonValue(),
+            "folders": [*kept, *written, *later],
+            "key": stored["key"] if later else [],
+            "first_update": len(kept) + len(written),
+            "sorted_by": sorted_by,
+        }
+        return self._read(name, written)
+
+
+def _label_of(folder: str) -> str:
+    return folder.partition(f"/{_LABEL}=")[2]
 
 
 @contextmanager
@@ -136,9 +218,9 @@ def publishing(spark: SparkSession, location: str) -> Iterator[Draft]:
 
 
 def compact(spark: SparkSession, location: str) -> Snapshot:
-    """Publish the same tables again, each in a single folder, after many runs have added one each."""
+    """Publish each table in a single folder again, after many runs have added to it, unless each has its own label."""
     with publishing(spark, location) as draft:
         for name, folders in draft.folders().items():
-            if len(folders) > 1:
+            if len(folders) > max(len({_label_of(folder) for folder in folders} - {""}), 1):
                 draft.replace(name, draft.table(name))
     return draft

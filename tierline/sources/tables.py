@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.times import moment
+from tierline.sources.circles import HOMES, OWNED_TABLES, circle_reader
 from tierline.sources.schemas import SCHEMAS
 from tierline.sources.store import Snapshot
 
+# The tables that a catalog may hold in two pieces, and the endings of those pieces' names.
+ORDER_TABLES = ("member_orders", "recurring_payments")
+BUCKETED, BUSY = "_bucketed", "_busy"
+
 
 def extract_path(folder: str, table: str) -> str:
     """Where an extract keeps a table: a Parquet file, or a folder of them, named after it."""
@@ -43,31 +48,45 @@ class Sources:
         self.spark = spark
         self.table = cache(open_table)
 
-    @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
+    @staticmethod
+    def from_folder(spark: SparkSession, folder: str) -> Sources:
         """Read a Parquet extract with the declared schemas."""
-        return cls(spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(extract_path(folder, name)))
+        return Sources(spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(extract_path(folder, name)))
 
-    @classmethod
-    def from_catalog(cls, spark: SparkSession, database: str) -> Sources:
+    @staticmethod
+    def from_catalog(spark: SparkSession, database: str) -> Sources:
         """Read the tables or views of a database in the session's catalog, cast to the declared schemas."""
+        return _CatalogSources(spark, database)
 
-        def typed(name: str) -> DataFrame:
-            columns = (F.col(field.name).cast(field.dataType) for field in SCHEMAS[name])
-            return spark.table(f"{database}.{name}").select(*columns)
+    @staticmethod
+    def from_store(spark: SparkSession, location: str) -> Sources:
+        """Read the tables that the ingest and campaign jobs have published."""
+        return _LandedSources(Snapshot(spark, location))
 
-        return cls(spark, typed)
+    def around(self, anchors: DataFrame) -> Sources:
+        """Sources that hold all that matters to the bonus of a column of `sponsor_id` or `user_id` values.
 
-    @classmethod
-    def from_store(cls, spark: SparkSession, location: str) -> Sources:
-        """Read the tables that the ingest and campaign jobs have published."""
-        return cls(spark, Snapshot(spark, location).table)
+        Landed sources read little else; see `tierline.sources.circles`. Any others just return themselves.
+        """
+        return self
+
+    def per_order(self, job: Callable[[Sources], DataFrame]) -> DataFrame:
+        """The result of a job that looks at each order and its payments on their own.
+
+        It is run on each of the `order_pieces`, so that it shuffles nothing that is already bucketed.
+        """
+        return reduce(DataFrame.unionByName, map(job, self.order_pieces()))
+
+    def order_pieces(self) -> list[Sources]:
+        """Sources that divide the orders, and their payments with them."""
+        return [self]
 
     def replacing(self, **tables: DataFrame) -> Sources:
-        """The same sources with some tables, given by name, exchanged."""
+        """The same sources with some tables, given by name, exchanged. Only exchanging catalogues keeps a layout."""
         if unknown := tables.keys() - SCHEMAS.keys():
             raise ValueError(f"not source tables: {', '.join(sorted(unknown))}")
-        return Sources(self.spark, lambda name: tables[name] if name in tables else self.table(name))
+        changed = _ChangedSources(self, lambda base, name: tables[name] if name in tables else base.table(name))
+        return Sources(self.spark, changed.table) if tables.keys() & OWNED_TABLES.keys() else changed
 
     def as_of(self, time: datetime) -> Sources:
         """The sources as a run at an earlier time saw them, for catching up on runs that were missed.
@@ -75,7 +94,49 @@ class Sources:
         Orders and payments that arrived later are hidden. Later cancellations, reverted payments and
         moves to another sponsor are undone. The sources keep no history of anything else.
         """
-        return Sources(self.spark, lambda name: _rewound(name, self.table(name), moment(time)))
+        return _ChangedSources(self, lambda base, name: _rewound(name, base.table(name), moment(time)))
+
+
+class _ChangedSources(Sources):
+    """Other sources after a change that leaves every row where their layout expects it."""
+
+    def __init__(self, base: Sources, change: Callable[[Sources, str], DataFrame]):
+        super().__init__(base.spark, lambda name: change(base, name))
+        self._base, self._change = base, change
+
+    def around(self, anchors: DataFrame) -> Sources:
+        near = self._base.around(anchors)
+        return self if near is self._base else _ChangedSources(near, self._change)
+
+    def order_pieces(self) -> list[Sources]:
+        return [_ChangedSources(piece, self._change) for piece in self._base.order_pieces()]
+
+
+class _LandedSources(Sources):
+    def __init__(self, landed: Snapshot):
+        super().__init__(landed.spark, lambda name: landed.table(name).select(*SCHEMAS[name].names))
+        self._landed = landed
+
+    def around(self, anchors: DataFrame) -> Sources:
+        if HOMES not in self._landed.notes:
+            return self
+        read = circle_reader(self._landed, anchors)
+        return Sources(self.spark, lambda name: read(name).select(*SCHEMAS[name].names))
+
+
+class _CatalogSources(Sources):
+    def __init__(self, spark: SparkSession, database: str):
+        super().__init__(spark, self._typed)
+        self._database = database
+
+    def order_pieces(self) -> list[Sources]:
+        if not all(self.spark.catalog.tableExists(f"{self._database}.{name}{BUCKETED}") for name in ORDER_TABLES):
+            return [self]
+        return [self.replacing(**{name: self._typed(name, end) for name in ORDER_TABLES}) for end in (BUCKETED, BUSY)]
+
+    def _typed(self, name: str, ending: str = "") -> DataFrame:
+        columns = (F.col(field.name).cast(field.dataType) for field in SCHEMAS[name])
+        return self.spark.table(f"{self._database}.{name}{ending}").select(*columns)
 
 
 def _rewound(name: str, rows: DataFrame, then: Column) -> DataFrame:

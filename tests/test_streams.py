@@ -10,12 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from tests.extracts import CAMPAIGN, Extract, at, write_rows
 from tests.support import Crash, rows
+from tests.work import measured
 from tierline.errors import StaleRun
 from tierline.plans.state import AWARDS, TRACKINGS, TRANSITIONS
 from tierline.session import configured
 from tierline.sources.store import Draft, Snapshot
 from tierline.streaming import bonus, cards, payments
 from tierline.streaming.feeds import publish_batches, read_feed, replay
+from tierline.streaming.orders import changed_orders
 
 
 class Feed:
@@ -147,6 +149,59 @@ def test_the_bonus_state_follows_only_the_sponsors_that_a_batch_touches(spark, s
     assert rows(state.table(AWARDS), "sponsor_id", "half") == {(growing, "FIRST"): 1, (growing, "SECOND"): 1}
 
 
+def test_an_orders_state_changes_only_with_its_version_or_its_first_two_payments(spark, tmp_path, location):
+    extract = Extract()
+    order = extract.order(extract.account(), at(0, microseconds=7), schedules=[None], coupon_code='"é\n')
+    orders, paid = (Feed(spark, extract, table, tmp_path) for table in ("member_orders", "recurring_payments"))
+    early, first, second, third = (extract.payment(order, days) for days in (1, 30, 60, 90))
+
+    def changes():
+        seen = []
+        stream = changed_orders(orders.stream(), paid.stream())
+        publish_batches(stream, location, lambda _, batch: seen.extend(batch.collect())).awaitTermination()
+        return [(row.latest.asDict(), [payment.payment_id for payment in row.payments]) for row in seen]
+
+    paid.deliver(third, first, first, first, second, extract.payment(order, 0, reverted=True))
+    assert changes() == []
+    orders.deliver(order)
+    assert changes() == [(extract[order], [first, second])]
+    orders.deliver(order)
+    paid.deliver(second, third)
+    assert changes() == []
+    paid.deliver(early)
+    assert changes() == [(extract[order], [early, first, second])]
+
+
+def test_a_batch_reads_no_more_as_the_history_grows_and_a_restart_sees_moves(spark, sources_of, tmp_path, location):
+    extract = Extract()
+    sponsors = [extract.sponsor() for _ in range(3000)]
+    placed = [extract.customer_order(sponsor, at(day)) for sponsor in sponsors for day in (1, 2)]
+    history = [[extract.payment(order, 30 * month) for month in range(1, 9)] for order in placed]
+    sources, days = sources_of(extract), count(400)
+    orders, paid = (Feed(spark, extract, table, tmp_path) for table in ("member_orders", "recurring_payments"))
+
+    def rows_read_for(first, last):
+        orders.deliver(*placed[first:last])
+        paid.deliver(*(payment for each in history[first:last] for payment in each))
+        feeds, clock = (orders.stream(), paid.stream()), lambda: at(next(days))
+        with measured(spark) as work:
+            bonus.follow_orders_and_payments(*feeds, sources, location, CAMPAIGN, clock=clock).awaitTermination()
+        return work.read_from(location)
+
+    rows_read_for(1, 1001)
+    early = rows_read_for(0, 1)
+    rows_read_for(1002, 5999)
+    late = rows_read_for(1001, 1002)
+    print(early, late)
+    assert late < 1.2 * early
+
+    extract[extract[placed[0]]["customer_id"]]["sponsor_user_id"] = extract[sponsors[1]]["user_id"]
+    sources = sources_of(extract)
+    rows_read_for(5999, 6000)
+    moved = Snapshot(spark, location).table(TRACKINGS).where(f"order_id = {placed[0]} AND is_current")
+    assert rows(moved, "sponsor_id", "first_payment_id") == {(sponsors[1], history[0][0]): 1}
+
+
 def test_a_stream_without_its_checkpoint_refuses_to_guess_what_is_published(spark, tmp_path, location):
     extract = Extract()
     feed = Feed(spark, extract, "card_transactions", tmp_path)

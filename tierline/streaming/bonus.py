@@ -7,19 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierline.functions.columns import digest_of
 from tierline.functions.money import total
 from tierline.operators.campaigns import find_campaign
-from tierline.operators.joins import absent_from, restrict, union_all
+from tierline.operators.candidates import CYCLE, in_cycle, sponsor_cycles, sponsored_accounts
+from tierline.operators.joins import absent_from, restrict, skew_join
 from tierline.operators.ledger import bonus_movements, judged_bonuses
 from tierline.operators.ordered import first_rows
-from tierline.plans.load import LoadRun, sponsors_of_orders
+from tierline.plans.load import LoadRun
+from tierline.plans.state import BY_SPONSOR, Scope
 from tierline.rules import BONUS_RULES, BonusRules
-from tierline.session import in_parallel
+from tierline.sources.scratch import materialize
 from tierline.sources.store import Draft
 from tierline.sources.tables import Sources
 from tierline.streaming.feeds import publish_batches
+from tierline.streaming.orders import as_source_tables, changed_orders
 
-ORDERS, PAYMENTS = "member_orders", "recurring_payments"
+ORDER_LOG, SPONSOR_ORDERS = "order_log", "sponsor_orders"
+# The note with a digest of which accounts reach which cycles.
+REACH = "reach"
 MOVEMENTS = "bonus_movements"
 NET_BONUSES = "net_bonuses"
 
@@ -38,26 +44,37 @@ def follow_orders_and_payments(
     clock: Callable[[], datetime] = _utc_now,
     rules: BonusRules = BONUS_RULES,
 ) -> StreamingQuery:
-    """For each batch, land its rows and run the load for the sponsors whose candidate orders it adds or pays.
+    """For each batch, run the load for the sponsors whose candidate orders it adds, changes or first pays.
 
-    A payment may come before its order. An order that comes again replaces its earlier version; within
-    a batch, the one with the latest `status_ts` does. The other tables come from `sources`.
+    A payment may come before its order, and an order that comes again replaces its earlier version; see
+    `changed_orders`. Candidate orders are filed under their sponsors, so a batch reads those of its own
+    sponsors and no earlier batch. The other tables come from `sources`, as they are at the start. If
+    they place accounts otherwise than at the last start, the first batch files all orders anew.
     """
     chosen = find_campaign(sources.promotions, campaign)
+    reach = materialize(sponsored_accounts(sources, sponsor_cycles(sources.promoters)).select(*CYCLE, "customer_id"))
+    (reach_digest,) = reach.agg(digest_of(reach.columns)).first()
 
     def refresh(draft: Draft, batch: DataFrame) -> None:
-        new_orders, new_payments = (batch.where(F.isnotnull(name)).select(f"{name}.*") for name in (ORDERS, PAYMENTS))
-        latest_orders = first_rows(new_orders, ["order_id"], [F.desc("status_ts")], 1)
-        arrived = in_parallel(
-            draft.spark,
-            [lambda: draft.upsert(ORDERS, latest_orders, ["order_id"]), lambda: draft.append(PAYMENTS, new_payments)],
-        )
-        landed = sources.replacing(**{name: draft.table(name) for name in (ORDERS, PAYMENTS)})
-        touched = union_all(rows.select("order_id") for rows in arrived)
-        LoadRun(draft, landed, chosen, clock(), sponsors_of_orders(landed, touched, rules), rules).write()
+        changed = draft.append(ORDER_LOG, batch)
+        if has_moved := draft.notes.get(REACH, reach_digest) != reach_digest:
+            changed = materialize(_newest(draft.table(ORDER_LOG)))
+        draft.notes[REACH] = reach_digest
+
+        reached = skew_join(changed.select("order_id", F.inline("placements")), reach, "customer_id")
+        keys = reached.where(in_cycle(rules)).select("sponsor_id", "order_id").distinct()
+        filed = skew_join(keys, changed.drop("placements"), "order_id")
+        touched = draft.upsert(SPONSOR_ORDERS, filed, keys.columns, BY_SPONSOR)
+        scope = Scope(sponsors=draft.table(SPONSOR_ORDERS) if has_moved else touched)
+        known = materialize(_newest(scope.table(draft, SPONSOR_ORDERS)))
+        needed = scope.sources(sources).replacing(**as_source_tables(known))
+        LoadRun(draft, needed, chosen, clock(), scope.sponsors, rules).write()
+
+    return publish_batches(changed_orders(orders, payments), state_location, refresh, every)
+
 
-    both = union_all([orders.select(F.struct("*").alias(ORDERS)), payments.select(F.struct("*").alias(PAYMENTS))])
-    return publish_batches(both, state_location, refresh, every)
+def _newest(known_orders: DataFrame) -> DataFrame:
+    return first_rows(known_orders, ["order_id"], [F.desc("revision")], 1)
 
 
 def follow_ledger(entries: DataFrame, sources: Sources, location: str, every: str | None = None) -> StreamingQuery:

@@ -7,16 +7,16 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierline.errors import TierlineError
-from tierline.functions.columns import record
 from tierline.operators.campaigns import NewCampaign
-from tierline.operators.joins import constant_rows
+from tierline.operators.joins import id_table
 from tierline.operators.old_trackings import in_present_terms
 from tierline.plans import campaigns, legacy, posting, reports, upgrade
 from tierline.plans.attribution import publish_attribution
 from tierline.plans.case_file import CASE_TRACKINGS, open_case
+from tierline.plans.change_feed import CHANGE_FEED, TOUCHED_SPONSORS, publish_changes
+from tierline.plans.closing import close_books
 from tierline.plans.generate import generate_awards
 from tierline.plans.ingest import ingest
 from tierline.plans.load import load, load_changed_sponsors
@@ -25,6 +25,7 @@ from tierline.plans.pay_day import run_payouts
 from tierline.plans.payouts import SecondHalves
 from tierline.plans.state import state_violations
 from tierline.plans.validation import validate_load
+from tierline.plans.warehouse import store_in_catalog
 from tierline.queries.catalog import ready_made_queries
 from tierline.session import build_session
 from tierline.sources.store import Snapshot, compact
@@ -39,11 +40,16 @@ OPTIONS = {
     "extract": {"help": "folder with one NAME.parquet per source table"},
     "landed": {"help": "location at which ingest and register-campaign have published the sources"},
     "database": {"help": "database of the session's catalog that holds the source tables"},
+    "older": {"help": "folder of the earlier extract"},
+    "homes": {"type": int, "help": "partitions of the landed tables; by default one for ten million rows"},
+    "buckets": {"type": int, "help": "buckets of the orders and payments, one task each"},
     "state": {"help": "location of the bonus state"},
     "to": {"help": "location at which to publish"},
     "location": {"help": "location at which a job has published"},
     "campaign": {"type": lambda text: int(text) if text.isdigit() else text, "help": "id or code of the campaign"},
     "at": {"type": datetime.fromisoformat, "help": "time of the run or report"},
+    "pay-day": {"type": datetime.fromisoformat, "help": "time at which the close's entries are due and paid"},
+    "changes": {"help": "location at which the changes command has published"},
     "rewind": {"action": "store_true", "help": "see the sources as they were at that time"},
     "sponsors": {"type": int, "nargs": "+", "metavar": "ID", "help": "only these sponsors"},
     "sponsor": {"type": int, "help": "only this sponsor"},
@@ -53,7 +59,7 @@ OPTIONS = {
     "year": {"type": int, "help": "first year of the first halves; by default that of --at"},
     "user": {"type": int, "help": "only this user"},
     "code": {"help": "code of the campaign"},
-    "name": {"help": "name of the campaign, table or query"},
+    "name": {"help": "name of the campaign, database, table or query"},
     "start": {"type": datetime.fromisoformat, "help": "first moment of the campaign"},
     "end": {"type": datetime.fromisoformat, "help": "last moment of the campaign"},
     "exclude": {"type": int, "nargs": "+", "default": [], "metavar": "PRODUCT", "help": "products that never qualify"},
@@ -79,10 +85,22 @@ def command(*required: str, optional: Sequence[str] = ()) -> Callable[[Command],
     return register
 
 
-@command("extract", "to")
+@command("extract", "to", optional=["homes"])
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Land an extract as typed tables, and report row counts and orphans."""
-    return ingest(spark, args.extract, args.to)
+    return ingest(spark, args.extract, args.to, args.homes)
+
+
+@command("sources", "name", "buckets")
+def _store_in_catalog(spark: SparkSession, args: Arguments) -> None:
+    """Copy the sources to a new database of the session's catalog, with orders and payments bucketed."""
+    store_in_catalog(_sources(spark, args), args.name, args.buckets)
+
+
+@command("older", "sources", "to")
+def _changes(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List what has changed since an older extract, and the sponsors whom each change touches."""
+    return publish_changes(Sources.from_folder(spark, args.older), _sources(spark, args), args.to).table(CHANGE_FEED)
 
 
 @command("sources", "to", "at", "code", "name", "start", "end", optional=["exclude"])
@@ -105,6 +123,13 @@ def _load_changed(spark: SparkSession, args: Arguments) -> None:
     load_changed_sponsors(_sources(spark, args), args.state, args.campaign, args.at)
 
 
+@command("sources", "state", "campaign", "at", "changes")
+def _load_touched(spark: SparkSession, args: Arguments) -> None:
+    """Run the load for the sponsors whom published changes touch."""
+    touched = Snapshot(spark, args.changes).table(TOUCHED_SPONSORS)
+    load(_sources(spark, args), args.state, args.campaign, args.at, touched)
+
+
 @command("sources", "state", "at", optional=["campaign", "sponsors", "old-trackings"])
 def _generate(spark: SparkSession, args: Arguments) -> None:
     """Add the awards that stored trackings have earned."""
@@ -185,6 +210,13 @@ def _pay_day(spark: SparkSession, args: Arguments) -> DataFrame:
     return run_payouts(_sources(spark, args), args.to, args.at, args.year or args.at.year)
 
 
+@command("sources", "state", "to", "campaign", "at", "pay-day", optional=["year"])
+def _close(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load, reverse, post and pay, and release the ledger and the payments if all balances roll forward."""
+    sources = _sources(spark, args)
+    return close_books(sources, args.state, args.to, args.campaign, args.at, args.pay_day, args.year).balances
+
+
 @command("sources", "state", "to", "campaign", "at", optional=["sponsor", "user"])
 def _case_file(spark: SparkSession, args: Arguments) -> DataFrame:
     """Refresh one sponsor or user, and publish their trackings, reports and owed second halves."""
@@ -215,7 +247,8 @@ def _rebuild_static(spark: SparkSession, args: Arguments) -> None:
 @command("sources", "to", "at", optional=["changed"])
 def _legacy_awards(spark: SparkSession, args: Arguments) -> DataFrame:
     """Post first halves under the oldest rules."""
-    return legacy.post_first_halves(_sources(spark, args), args.to, args.at, _ids(spark, "promoter_id", args.changed))
+    changed = args.changed and id_table(spark, "promoter_id", args.changed)
+    return legacy.post_first_halves(_sources(spark, args), args.to, args.at, changed)
 
 
 @command("sources", "to")
@@ -272,10 +305,6 @@ def _sources(spark: SparkSession, args: Arguments) -> Sources:
     return sources.as_of(args.at) if getattr(args, "rewind", False) else sources
 
 
-def _ids(spark: SparkSession, name: str, values: Sequence[int] | None) -> DataFrame | None:
-    return values and constant_rows(spark, (record(**{name: F.lit(value).cast("long")}) for value in values))
-
-
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser(prog="tierline", description=__doc__)

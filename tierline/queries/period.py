@@ -9,6 +9,7 @@ from tierline.sources.tables import Sources
 
 CAMPAIGN = "LAUNCH_26"
 NOW = datetime(2026, 10, 1)
+PAY_DAY = datetime(2026, 10, 5)
 
 MONTHLY_RUNS = (datetime(2026, 8, 1), datetime(2026, 9, 1), NOW)
 VALIDATED_RUN = datetime(2026, 9, 1)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tierline.functions.times import moment
 from tierline.operators.candidates import CYCLE
+from tierline.plans.closing import close_books
 from tierline.plans.load import load
 from tierline.plans.pay_day import run_payouts
 from tierline.plans.posting import audit_links, post_awards, reverse_cancelled
-from tierline.queries.period import CAMPAIGN, LEDGER_BACKUP, NOW
+from tierline.queries.period import CAMPAIGN, LEDGER_BACKUP, NOW, PAY_DAY
 from tierline.sources.scratch import scratch_location
 from tierline.sources.tables import Sources
 
@@ -38,3 +39,9 @@ def award_link_audit(spark: SparkSession, extract: str) -> DataFrame:
 def payout_run(spark: SparkSession, extract: str) -> DataFrame:
     """What each promoter is due on pay day, second halves included, and whether it was paid."""
     return run_payouts(Sources.from_folder(spark, extract), scratch_location(spark, "books"), NOW, NOW.year)
+
+
+def close_bonus_books(spark: SparkSession, extract: str) -> DataFrame:
+    """How each promoter's unpaid balance rolls forward through the month-end close and its pay day."""
+    state, ledger = scratch_location(spark, "state"), scratch_location(spark, "ledger")
+    return close_books(Sources.from_folder(spark, extract), state, ledger, CAMPAIGN, NOW, PAY_DAY).balances

@@ -42,11 +42,12 @@ def as_stars(pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         held.append(np.stack([one, other]))
         unmerged += len(one)
         if unmerged > LINKS_PER_TASK:
-            held, unmerged = [_union_find(np.hstack(held))], 0
-    return pa.record_batch(list(_union_find(np.hstack(held))), names=["node", "root"])
+            held, unmerged = [union_find(np.hstack(held))], 0
+    return pa.record_batch(list(union_find(np.hstack(held))), names=["node", "root"])
 
 
-def _union_find(pairs: np.ndarray) -> np.ndarray:
+def union_find(pairs: np.ndarray) -> np.ndarray:
+    """From two rows of linked ids, a row of the ids that reach a lower one and a row of the lowest for each."""
     nodes, ends = np.unique(pairs.ravel(), return_inverse=True)
     parent, ends = np.arange(len(nodes)), ends.reshape(pairs.shape)
     while ends.size:

@@ -2,35 +2,39 @@
 
 Equal normalised lines collapse first, however often they occur. Distinct lines meet in a bucket
 when they share one of their rarest runs of words, as similar lines always do, and only the lines of
-shared buckets are read again to be compared. Everything else that is shuffled is a hash.
+shared buckets are read again. They are compared in tiles of bounded size, where a line meets
+another only while the two are in different groups. No pair of lines is ever shuffled.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.columns import ColumnOrName, evaluated_once, record
-from tierline.llm.batches import Batches, each_text, map_batches, per_text
+from tierline.functions.columns import evaluated_once
+from tierline.llm.batches import map_batches, per_text
 from tierline.llm.components import LINKS, connected_groups, with_root
-from tierline.llm.line_buckets import screened, shared_buckets
-from tierline.llm.lines import DESCRIPTIONS, describe_lines, edit_similarity, normalised, word_hashes
+from tierline.llm.line_buckets import neighbourhoods, word_weights
+from tierline.llm.line_tiles import spanning_links, telling_words
+from tierline.llm.lines import DESCRIPTIONS, ENCODED_LINE, describe_lines, encode_lines
 from tierline.llm.tables import document_key, lookup_table
-from tierline.operators.joins import skew_join, union_all
+from tierline.operators.joins import skew_join
+from tierline.session import configured
 from tierline.sources.scratch import materialize
 
-_HALF_BAND_GROWTH = 1.1
-# Up to so many partners for each line cost less than ranking its words. The links found are the same.
-_FEW_OUTSIDERS = 16
+_WORDS_PER_SHARD = 1_000_000
+# Every step ends in a written table, after which its shuffle files are of no more use.
+_DROP_USED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class LineDedup:
-    """Two lines link if their words have at least this edit `similarity`."""
+    """Two lines link if their words have at least this edit `similarity`. `tile_lines` changes no result."""
 
     similarity: float = 0.8
+    tile_lines: int = 1000
 
     def __post_init__(self) -> None:
         if not 0 < self.similarity <= 1:
@@ -44,126 +48,96 @@ def dedup_lines(docs: DataFrame, settings: LineDedup = LineDedup()) -> DataFrame
     `removed_lines`, the ascending numbers from 0 of the lines taken out. Lines end at line feeds, and
     those without a word always stay, so null and empty texts are unchanged. Null ids come last. Rows
     equal in id and text are one document and are cleaned alike; a hash orders other rows with equal ids.
+    An empty table gives no rows. Comparing two long lines costs their length plus the square of their edits.
     """
-    described = per_text(describe_lines, DESCRIPTIONS)
-    occurrences = materialize(docs.select(document_key().alias("key"), F.inline(described)))
-    places = occurrences.select("line", F.struct("key", "line_no").alias("place"))
-    members = _bucket_members(docs, occurrences, settings.similarity)
-    groups = _similar_groups(members, _line_texts(docs, places, members), settings.similarity)
+    with configured(docs.sparkSession, _DROP_USED_SHUFFLES):
+        described = per_text(describe_lines, DESCRIPTIONS)
+        occurrences = materialize(docs.select(document_key().alias("key"), F.inline(described)))
+        rooted = with_root(occurrences, "line", lookup_table(_similar_groups(docs, occurrences, settings)))
+        repeated = lookup_table(rooted.groupBy("root").count().where("count > 1").select("root"))
+        recurring = skew_join(rooted, repeated, "root", "left_semi").select("root", _place().alias("place"))
+        kept = recurring.groupBy("root").agg(F.min("place").alias("kept"))
+        return _without_lines(docs, _per_document(skew_join(recurring, kept, "root").where("place != kept")))
 
-    rooted = with_root(places, "line", lookup_table(groups))
-    recurring = skew_join(rooted, lookup_table(_repeated(rooted, "root")), "root", "left_semi")
-    kept = recurring.groupBy("root").agg(F.min("place").alias("kept"))
-    removals = _per_document(skew_join(recurring, kept, "root").where("place != kept"), "place.line_no")
-    return _without_lines(docs, lookup_table(removals, 3 + F.size("lines")))
 
+def _place() -> Column:
+    return F.struct("key", "line_no")
 
-def _repeated(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).count().where("count > 1").select(key)
 
+def _per_document(places: DataFrame) -> DataFrame:
+    numbers = F.sort_array(F.collect_set("place.line_no")).alias("lines")
+    return lookup_table(places.groupBy(F.col("place.key").alias("key")).agg(numbers), 3 + F.size("lines"))
 
-def _of_lines(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    return skew_join(rows, lookup_table(wanted.select("line").distinct()), "line", "left_semi")
 
+def _similar_groups(docs: DataFrame, occurrences: DataFrame, settings: LineDedup) -> DataFrame:
+    """The groups that comparing all pairs of lines would give.
 
-def _per_document(places: DataFrame, value: ColumnOrName) -> DataFrame:
-    return places.groupBy(F.col("place.key").alias("key")).agg(F.sort_array(F.collect_set(value)).alias("lines"))
-
-
-def _bucket_members(docs: DataFrame, occurrences: DataFrame, similarity: float) -> DataFrame:
-    """Each `bucket` of several distinct lines, with every `line` that may have a like one there, and its `size`."""
-    words = occurrences.agg(F.sum("size")).first()[0] or 0
-    members = materialize(shared_buckets(docs, words, similarity))
-    lines = _of_lines(occurrences.select("line", "size", "vocabulary"), members).distinct()
-    return materialize(screened(skew_join(members, lines, "line"), words, similarity))
-
-
-def _line_texts(docs: DataFrame, places: DataFrame, members: DataFrame) -> DataFrame:
-    """The text of one occurrence of each line that has to be compared."""
-    sources = _of_lines(places, members).groupBy("line").agg(F.min("place").alias("place"))
-    wanted = lookup_table(_per_document(sources, F.struct("line", "place.line_no")), 3 + 2 * F.size("lines"))
-    found = skew_join(docs.select(document_key().alias("key"), "text"), wanted, "key")
-    split = found.select("lines", evaluated_once(F.split("text", "\n")).alias("texts"))
-    texts = F.transform("lines", lambda each: record(line=each["line"], text=F.col("texts")[each["line_no"]]))
-    return materialize(split.select(F.inline(texts)).distinct())
-
-
-def _similar_groups(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The groups that comparing all pairs of every bucket would give, from far fewer comparisons.
-
-    A bucket is cut into overlapping bands of like size. Comparing each line with the heads of its
-    bands already joins up a family of near copies. `open_pairs` then names what could link two families.
+    A neighbourhood is one tile unless it is a crowd. That is cut into several, which all get its least
+    line, the `anchor`. This joins up a family of near copies of any size, and `crowd_tiles` does the rest.
     """
-    half_band = F.floor(F.log(_HALF_BAND_GROWTH, "size"))
-    banded = members.withColumn("band", F.explode(F.array(half_band, half_band + 1)))
-    heads = banded.groupBy("bucket", "band").agg(F.min("line").alias("other"))
-    with_heads = skew_join(banded, heads, ["bucket", "band"]).where("line != other")
-    families = connected_groups(similar_pairs(with_heads, texts, similarity))
-
-    remaining = materialize(open_pairs(with_root(members, "line", families), texts, similarity))
-    involved = _of_lines(texts, remaining.select(F.explode(F.array("line", "other")).alias("line")))
-    return connected_groups(families.unionByName(similar_pairs(remaining, involved, similarity)))
-
-
-def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Those pairs of a `line` and an `other` whose texts are similar, once each, as a `node` and a lower `root`.
-
-    One join fetches the texts of both ends. Edit similarity is symmetric, so it does not matter which is which.
-    """
-    pairs = pairs.select(F.greatest("line", "other").alias("node"), F.least("line", "other").alias("root")).distinct()
-    ends = skew_join(pairs.withColumn("line", F.explode(F.array("node", "root"))), texts, "line")
-    both = ends.groupBy("node", "root").agg(F.min("text").alias("one"), F.max("text").alias("other"))
-    return map_batches(both, partial(_verify, similarity=similarity), LINKS)
-
-
-def open_pairs(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Each `line` and `other` of one `bucket` that differ in their group's `root` and might be similar.
-
-    Only the lines outside a cell's largest group look for partners, and only for those near enough in
-    `size`. A bucket with few such outsiders is one cell. Lines filled into one template crowd a bucket
-    without being similar, so there the cells are the lines' rarest words, one of which similar lines share.
-    """
-    placed = materialize(members)
-    contested = materialize(skew_join(placed, _contests(placed, "bucket").drop("largest"), "bucket"))
-    is_crowded = F.col("outsiders") > _FEW_OUTSIDERS
-    crowds = contested.where(is_crowded)
-    crowded_lines = lookup_table(crowds.select("line", "size").distinct())
-    rare = _rarest_words(texts.join(crowded_lines, "line"), similarity)
-    keyed = union_all([contested.where(~is_crowded), skew_join(rare, crowds, "line")])
-    cells = materialize(keyed.select(F.xxhash64("bucket", "word").alias("cell"), "line", "root", "size"))
-
-    outsiders = skew_join(cells, _contests(cells, "cell"), "cell").where("root != largest")
-    others = cells.withColumnsRenamed({"line": "other", "root": "other_root", "size": "other_size"})
-    within_reach = F.least("size", "other_size") / F.greatest("size", "other_size") >= similarity
-    pairs = skew_join(outsiders, others, "cell", where=(F.col("root") != F.col("other_root")) & within_reach)
-    return pairs.select("line", "other")
-
-
-def _contests(lines: DataFrame, key: str) -> DataFrame:
-    """For each key that holds several groups, the root of the `largest` and the number of `outsiders`."""
-    largest = F.max(F.struct("count", "root"))["root"].alias("largest")
-    outsiders = (F.sum("count") - F.max("count")).alias("outsiders")
-    return lines.groupBy(key, "root").count().groupBy(key).agg(largest, outsiders).where("outsiders > 0")
+    size = occurrences.agg(F.sum("size")).first()[0] or 0
+    weights, shards = word_weights(docs, size), size // _WORDS_PER_SHARD + 1
+    members = materialize(neighbourhoods(docs, weights, shards, settings.similarity))
+    words = _line_words(docs, occurrences, members)
+
+    def links(tiles: DataFrame) -> DataFrame:
+        sharded = skew_join(tiles, words, "line").withColumn("shard", F.pmod("tile", F.lit(shards))).groupBy("shard")
+        return sharded.applyInArrow(lambda lines: spanning_links(lines, settings.similarity), LINKS)
+
+    cuts = members.groupBy("head").agg(_chunks(F.count("*"), settings).alias("chunks"), F.min("line").alias("anchor"))
+    crowds = lookup_table(cuts.where("chunks > 1"))
+    placed = skew_join(members, crowds, "head", "left")
+    own_chunk, every_chunk = F.array(F.pmod("line", "chunks")), F.sequence(F.lit(0), F.col("chunks") - 1)
+    chunks = placed.withColumn("chunk", F.explode(F.when(F.expr("line = anchor"), every_chunk).otherwise(own_chunk)))
+    families = connected_groups(links(chunks.selectExpr("xxhash64(head, chunk) AS tile", "line", "line AS root")))
+    if crowds.isEmpty():
+        return families
+    crowded = with_root(placed.where(F.isnotnull("anchor")).select("anchor", "line").distinct(), "line", families)
+    return connected_groups(families.unionByName(links(crowd_tiles(crowded, words, weights, settings))))
+
+
+def _line_words(docs: DataFrame, occurrences: DataFrame, members: DataFrame) -> DataFrame:
+    """The `words` of each `line` that has to be compared, from one of its occurrences."""
+    wanted = skew_join(occurrences, lookup_table(members.select("line").distinct()), "line", "left_semi")
+    sources = _per_document(wanted.groupBy("line").agg(F.min(_place()).alias("place")))
+    found = skew_join(docs.select(document_key().alias("key"), "text"), sources, "key")
+    split = found.select("lines", evaluated_once(F.split("text", "\n")).alias("texts"))
+    texts = split.select(F.explode(F.transform("lines", lambda number: F.col("texts")[number])).alias("text"))
+    return materialize(texts.select(per_text(encode_lines, ENCODED_LINE).alias("each")).select("each.*").distinct())
 
 
-def _rarest_words(lines: DataFrame, similarity: float) -> DataFrame:
-    """The words of each line, rarest first, as long as they and the commoner ones make up the share `similarity`.
+def crowd_tiles(crowds: DataFrame, words: DataFrame, weights: np.ndarray, settings: LineDedup) -> DataFrame:
+    """Tiles that bring together any two similar lines with the same `anchor` and a different `root`.
 
-    Similar lines have that share of their words in common, so the rarest of those is given for both.
+    A crowd falls into cells by its lines' telling words. A cell of one group is settled. Any other joins
+    the contest of its largest group, where only the outsiders have to meet everybody, chunk by chunk.
     """
-    words = lines.withColumn("word", F.explode(per_text(word_hashes, "array<long>")))
-    uses = words.groupBy("line", "size", "word").count()
-    totals = uses.groupBy("word").agg(F.sum("count").alias("total"))
-    commonest_first = Window.partitionBy("line").orderBy(F.desc("total"), "word")
-    ranked = skew_join(uses, totals, "word").withColumn("share", F.sum("count").over(commonest_first) / F.col("size"))
-    return ranked.where(F.col("share") >= similarity).select("line", "word")
-
-
-def _verify(batches: Batches, similarity: float) -> Batches:
-    for batch in batches:
-        one, other = ((normalised(text).split() for text in each_text(batch[side])) for side in ("one", "other"))
-        is_similar = [edit_similarity(*pair) >= similarity for pair in zip(one, other)]
-        yield batch.select(["node", "root"]).filter(pa.array(is_similar, pa.bool_()))
+    lines = materialize(skew_join(words, lookup_table(crowds), "line"))
+    usual = lines.where("line = anchor").select("anchor", F.col("words").alias("usual"))
+    spelt = skew_join(lines, usual, "anchor").select("anchor", "line", "root", "words", "usual")
+    tell = partial(telling_words, weights=weights, similarity=settings.similarity)
+    told = map_batches(spelt, tell, "anchor long, line long, root long, telling array<long>")
+    keyed = told.withColumn("word", F.explode("telling"))
+    cells = materialize(keyed.select(F.xxhash64("anchor", "word").alias("cell"), "line", "root"))
+
+    groups = cells.groupBy("cell", "root").count().groupBy("cell")
+    largest = groups.agg(F.max(F.struct("count", "root"))["root"].alias("contest"), F.count("*").alias("groups"))
+    contested = skew_join(cells, largest.where("groups > 1"), "cell")
+    entrants = materialize(contested.select("contest", "line", "root").distinct())
+    is_outsider = F.col("root") != F.col("contest")
+    counts = {"outer": F.count_if(is_outsider), "inner": F.count_if(~is_outsider)}
+    sizes = entrants.groupBy("contest").agg(*(_chunks(count, settings).alias(name) for name, count in counts.items()))
+
+    outer, inner = F.col("outer"), F.col("inner")
+    chunk = F.when(is_outsider, F.pmod("line", outer)).otherwise(outer + F.pmod("line", inner))
+    partners = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
+    met = skew_join(entrants, sizes, "contest").withColumn("partner", F.explode(partners))
+    tile = F.xxhash64("contest", F.least(chunk, "partner"), F.greatest(chunk, "partner"))
+    return lookup_table(met.select(tile.alias("tile"), "line", "root"))
+
+
+def _chunks(lines: Column, settings: LineDedup) -> Column:
+    return F.ceil(lines / settings.tile_lines)
 
 
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:

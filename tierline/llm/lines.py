@@ -1,8 +1,6 @@
-"""Fingerprinting and comparing lines of text."""
+"""Lines of text as sequences of word hashes, and their edit similarity."""
 
-from collections.abc import Hashable, Iterator, Sequence
-from itertools import takewhile
-from operator import eq
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -11,32 +9,37 @@ from xxhash import xxh3_64_intdigest
 from tierline.llm.batches import as_lists
 from tierline.llm.words import Words, normalised
 
-DESCRIPTIONS = "array<struct<line_no int, line long, size int, vocabulary binary>>"
+DESCRIPTIONS = "array<struct<line_no int, line long, size int>>"
+ENCODED_LINE = "struct<line long, words binary>"
+WORD = np.dtype("<u4")
 
-VOCABULARY_BITS = 384
+_UNREACHED = -(2**40)
 
 
 def describe_lines(texts: list[str]) -> pa.Array:
-    """For each text, its lines that have words: their number, hash, size in words, and a bit set for each word."""
+    """For each text, its lines that have words: their number, their hash and their size in words."""
     folded = [normalised(text) for text in texts]
     found = Words(b"\n".join(folded))
     lines = np.flatnonzero(found.per_line)
-    words, sizes = found.hashes(), found.per_line[lines]
-    bits = np.zeros((len(lines), VOCABULARY_BITS), bool)
-    bits[np.repeat(np.arange(len(lines)), sizes), words % VOCABULARY_BITS] = True
-    packed = pa.Array.from_buffers(pa.binary(VOCABULARY_BITS // 8), len(lines), [None, pa.py_buffer(np.packbits(bits))])
-
     first_lines = np.cumsum([0, *(text.count(b"\n") + 1 for text in folded)])
     per_text = np.diff(np.searchsorted(lines, first_lines))
     fields = {
         "line_no": pa.array(lines - np.repeat(first_lines[:-1], per_text), pa.int32()),
-        "line": pa.array(line_hashes(words, sizes)),
-        "size": pa.array(sizes, pa.int32()),
-        "vocabulary": packed.cast(pa.binary()),
+        "line": pa.array(line_hashes(found.hashes(), found.per_line[lines])),
+        "size": pa.array(found.per_line[lines], pa.int32()),
     }
     return as_lists(pa.StructArray.from_arrays(fields.values(), fields), per_text)
 
 
+def encode_lines(lines: list[str]) -> pa.Array:
+    """For each line, its hash and its normalised words, each as one `WORD`."""
+    found = Words(b"\n".join(map(normalised, lines)))
+    hashes, offsets = found.hashes(), np.append(0, np.cumsum(found.per_line) * WORD.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(hashes.astype(WORD))]
+    words = pa.Array.from_buffers(pa.binary(), len(lines), buffers)
+    return pa.StructArray.from_arrays([pa.array(line_hashes(hashes, found.per_line)), words], ["line", "words"])
+
+
 def line_hashes(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """From the word hashes of lines, end to end, and the size of each line, a hash of each line."""
     sequence, bounds = memoryview(words), [0, *np.cumsum(sizes).tolist()]
@@ -49,32 +52,47 @@ def word_hashes(lines: list[str]) -> pa.Array:
     return as_lists(found.hashes().view(np.int64), found.per_line)
 
 
-def edit_similarity(one: Sequence[Hashable], other: Sequence[Hashable], strip_rows: int = 16_384) -> float:
-    """One minus the Levenshtein distance over the longer length, by Myers's bit-vector method.
+def allowed_edits(longer: np.ndarray | int, similarity: float) -> np.ndarray:
+    """The most edits at which one minus the edits over the longer line's size still reaches the similarity."""
+    edits = np.int64(longer * (1 - similarity)) + 1
+    for _ in range(2):
+        edits = edits - ((longer - edits) / longer < similarity)
+    return edits
+
 
-    Equal beginnings and ends cost nothing. The rest of the table of distances is crossed in strips of
-    `strip_rows`, because the bit masks of a strip take memory in the square of its height.
+def are_similar(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether pairs of lines reach an edit similarity. `starts` and `sizes` have a row per pair, for `words`.
+
+    This is Ukkonen's method for all pairs at once: for 0, 1, 2... edits it keeps how far along each
+    diagonal of the table of distances they lead. A pair costs its length plus the square of its edits.
     """
-    longest = max(len(one), len(other), 1)
-    for _ in range(2):
-        same = sum(takewhile(bool, map(eq, one, other)))
-        one, other = one[same:][::-1], other[same:][::-1]
-    steps = [1] * len(other)
-    for first in range(0, len(one), strip_rows):
-        steps = list(_steps_below(one[first : first + strip_rows], other, steps))
-    return (longest - len(one) - sum(steps)) / longest
-
-
-def _steps_below(strip: Sequence[Hashable], columns: Sequence[Hashable], above: list[int]) -> Iterator[int]:
-    """From the differences between neighbours in the row above a strip, those in its last row."""
-    places: dict[Hashable, int] = {}
-    for place, item in enumerate(strip):
-        places[item] = places.get(item, 0) | 1 << place
-    height, every = len(strip), (1 << len(strip)) - 1
-    rises, falls = every, 0
-    for item, step in zip(columns, above):
-        equal = places.get(item, 0) | falls | (step < 0)
-        level = (((equal & rises) + rises) ^ rises) | equal
-        grew, shrank = (falls | ~(level | rises)) << 1 | (step > 0), (rises & level) << 1 | (step < 0)
-        rises, falls = (shrank | ~(level | grew)) & every, grew & level & every
-        yield (grew >> height & 1) - (shrank >> height)
+    similar, open_pairs = np.zeros(len(sizes), bool), np.arange(len(sizes))
+    allowed, reach = allowed_edits(sizes.max(axis=1), similarity), np.zeros((len(sizes), 1), np.int64)
+    for edits in count():
+        (one, other), (one_size, other_size) = starts[open_pairs].T, sizes[open_pairs].T
+        diagonals = np.arange(-edits, edits + 1)
+        ends = np.minimum(one_size[:, None], other_size[:, None] - diagonals)
+        reach = np.minimum(reach, ends)
+        rows, columns = np.nonzero(reach < ends)
+        at = reach[rows, columns]
+        places = one[rows] + at, other[rows] + at + diagonals[columns]
+        reach[rows, columns] += _equal_words(words, *places, ends[rows, columns] - at)
+
+        similar[open_pairs] = ((reach == ends) & (diagonals == (other_size - one_size)[:, None])).any(axis=1)
+        going_on = ~similar[open_pairs] & (edits < allowed[open_pairs])
+        if not going_on.any():
+            return similar
+        open_pairs, padded = open_pairs[going_on], np.pad(reach[going_on], ((0, 0), (2, 2)), constant_values=_UNREACHED)
+        reach = np.maximum(padded[:, :-2], np.maximum(padded[:, 1:-1], padded[:, 2:]) + 1)
+
+
+def _equal_words(words: np.ndarray, one: np.ndarray, other: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """How many words are equal from two places on, up to a limit, found in strides that double."""
+    equal, running, stride = np.zeros(len(one), np.int64), np.flatnonzero(words[one] == words[other]), 4
+    while len(running):
+        offsets = equal[running, None] + np.arange(stride)
+        differs = np.not_equal(*(words.take(side[running, None] + offsets, mode="clip") for side in (one, other)))
+        stops = differs.any(axis=1)
+        equal[running] += np.where(stops, differs.argmax(axis=1), stride)
+        running, stride = running[~stops & (equal[running] < limits[running])], 2 * stride
+    return np.minimum(equal, limits)

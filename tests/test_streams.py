@@ -191,9 +191,7 @@ def test_a_batch_reads_no_more_as_the_history_grows_and_a_restart_sees_moves(spa
     rows_read_for(1, 1001)
     early = rows_read_for(0, 1)
     rows_read_for(1002, 5999)
-    late = rows_read_for(1001, 1002)
-    print(early, late)
-    assert late < 1.2 * early
+    assert rows_read_for(1001, 1002) < 1.2 * early
 
     extract[extract[placed[0]]["customer_id"]]["sponsor_user_id"] = extract[sponsors[1]]["user_id"]
     sources = sources_of(extract)

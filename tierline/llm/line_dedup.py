@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tierline.functions.columns import evaluated_once
 from tierline.llm.batches import map_batches, per_text
 from tierline.llm.components import LINKS, connected_groups, with_root
-from tierline.llm.line_buckets import neighbourhoods, word_weights
+from tierline.llm.line_buckets import sampled_words, survey_lines
 from tierline.llm.line_tiles import spanning_links, telling_words
-from tierline.llm.lines import DESCRIPTIONS, ENCODED_LINE, describe_lines, encode_lines
+from tierline.llm.lines import ENCODED_LINE, encode_lines
 from tierline.llm.tables import document_key, lookup_table
 from tierline.operators.joins import skew_join
 from tierline.session import configured
@@ -51,37 +51,35 @@ def dedup_lines(docs: DataFrame, settings: LineDedup = LineDedup()) -> DataFrame
     An empty table gives no rows. Comparing two long lines costs their length plus the square of their edits.
     """
     with configured(docs.sparkSession, _DROP_USED_SHUFFLES):
-        described = per_text(describe_lines, DESCRIPTIONS)
-        occurrences = materialize(docs.select(document_key().alias("key"), F.inline(described)))
-        rooted = with_root(occurrences, "line", lookup_table(_similar_groups(docs, occurrences, settings)))
+        texts, (weights, size) = docs.select(document_key().alias("key"), "text"), sampled_words(docs)
+        shards = size // _WORDS_PER_SHARD + 1
+        survey = survey_lines(texts, weights, shards, settings.similarity)
+        words = _line_words(texts, survey.compared)
+        groups = _similar_groups(survey.neighbourhoods, words, weights, shards, settings)
+        rooted = with_root(survey.occurrences, "line", lookup_table(groups))
         repeated = lookup_table(rooted.groupBy("root").count().where("count > 1").select("root"))
-        recurring = skew_join(rooted, repeated, "root", "left_semi").select("root", _place().alias("place"))
+        recurring = skew_join(rooted, repeated, "root", "left_semi").select("root", "place")
         kept = recurring.groupBy("root").agg(F.min("place").alias("kept"))
         return _without_lines(docs, _per_document(skew_join(recurring, kept, "root").where("place != kept")))
 
 
-def _place() -> Column:
-    return F.struct("key", "line_no")
-
-
 def _per_document(places: DataFrame) -> DataFrame:
     numbers = F.sort_array(F.collect_set("place.line_no")).alias("lines")
     return lookup_table(places.groupBy(F.col("place.key").alias("key")).agg(numbers), 3 + F.size("lines"))
 
 
-def _similar_groups(docs: DataFrame, occurrences: DataFrame, settings: LineDedup) -> DataFrame:
+def _similar_groups(
+    members: DataFrame, words: DataFrame, weights: np.ndarray, shards: int, settings: LineDedup
+) -> DataFrame:
     """The groups that comparing all pairs of lines would give.
 
     A neighbourhood is one tile unless it is a crowd. That is cut into several, which all get its least
     line, the `anchor`. This joins up a family of near copies of any size, and `crowd_tiles` does the rest.
     """
-    size = occurrences.agg(F.sum("size")).first()[0] or 0
-    weights, shards = word_weights(docs, size), size // _WORDS_PER_SHARD + 1
-    members = materialize(neighbourhoods(docs, weights, shards, settings.similarity))
-    words = _line_words(docs, occurrences, members)
 
     def links(tiles: DataFrame) -> DataFrame:
-        sharded = skew_join(tiles, words, "line").withColumn("shard", F.pmod("tile", F.lit(shards))).groupBy("shard")
+        shares = max(shards, int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        sharded = skew_join(tiles, words, "line").withColumn("shard", F.pmod("tile", F.lit(shares))).groupBy("shard")
         return sharded.applyInArrow(lambda lines: spanning_links(lines, settings.similarity), LINKS)
 
     cuts = members.groupBy("head").agg(_chunks(F.count("*"), settings).alias("chunks"), F.min("line").alias("anchor"))
@@ -96,14 +94,12 @@ def _similar_groups(docs: DataFrame, occurrences: DataFrame, settings: LineDedup
     return connected_groups(families.unionByName(links(crowd_tiles(crowded, words, weights, settings))))
 
 
-def _line_words(docs: DataFrame, occurrences: DataFrame, members: DataFrame) -> DataFrame:
-    """The `words` of each `line` that has to be compared, from one of its occurrences."""
-    wanted = skew_join(occurrences, lookup_table(members.select("line").distinct()), "line", "left_semi")
-    sources = _per_document(wanted.groupBy("line").agg(F.min(_place()).alias("place")))
-    found = skew_join(docs.select(document_key().alias("key"), "text"), sources, "key")
+def _line_words(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The hash, `line`, and the `words` of the lines at some places."""
+    found = skew_join(texts, _per_document(places), "key")
     split = found.select("lines", evaluated_once(F.split("text", "\n")).alias("texts"))
-    texts = split.select(F.explode(F.transform("lines", lambda number: F.col("texts")[number])).alias("text"))
-    return materialize(texts.select(per_text(encode_lines, ENCODED_LINE).alias("each")).select("each.*").distinct())
+    lines = split.select(F.explode(F.transform("lines", lambda number: F.col("texts")[number])).alias("text"))
+    return materialize(lines.select(per_text(encode_lines, ENCODED_LINE).alias("each")).select("each.*").distinct())
 
 
 def crowd_tiles(crowds: DataFrame, words: DataFrame, weights: np.ndarray, settings: LineDedup) -> DataFrame:

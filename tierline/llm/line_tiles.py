@@ -8,9 +8,9 @@ from tierline.llm.batches import Batches
 from tierline.llm.components import union_find
 from tierline.llm.lines import WORD, allowed_edits, are_similar
 
-_VOCABULARY_BITS = 512
-# The lines compared at a time have about so many words.
-_WORDS_AT_ONCE = 4_000_000
+_WORD_BITS, _RUN_BITS = 1024, 2048
+# So many pairs are screened at a time, and pairs of so many words verified, which bounds the memory.
+_PAIRS_AT_ONCE, _WORDS_AT_ONCE = 20_000, 150_000
 
 
 def spanning_links(lines: pa.Table, similarity: float) -> pa.Table:
@@ -25,19 +25,20 @@ def spanning_links(lines: pa.Table, similarity: float) -> pa.Table:
     words, starts = np.frombuffer(b"".join(lines["words"].to_numpy()), WORD), np.cumsum(sizes) - sizes
     tiles = np.unique(lines["tile"].to_numpy(), return_inverse=True)[1] << 32
     out_of_reach = np.searchsorted(tiles + sizes, tiles + np.minimum(sizes / similarity + 2, 2**31).astype(np.int64))
-    vocabulary, (roots, first_groups) = _Vocabulary(words, sizes), np.unique(lines["root"], return_inverse=True)
+    sketches, (roots, first_groups) = _Sketches(words, sizes), np.unique(lines["root"], return_inverse=True)
 
     leaders, rows, step = np.arange(len(roots)), np.arange(len(sizes)), 1
     while len(rows := _undecided(rows, leaders[first_groups], out_of_reach, step)):
-        steps = np.arange(step, step + np.clip(_WORDS_AT_ONCE // sizes[rows].sum(), 1, step))
+        steps = np.arange(step, step + np.clip(_PAIRS_AT_ONCE // len(rows), 1, step))
         pairs = np.column_stack([np.repeat(rows, len(steps)), (rows[:, None] + steps).ravel()])
         pairs = pairs[pairs[:, 1] < out_of_reach[pairs[:, 0]]]
-        pairs = pairs[np.not_equal(*leaders[first_groups[pairs.T]])]
-        pairs = pairs[vocabulary.shared_at_most(*pairs.T) / sizes[pairs[:, 1]] >= similarity]
-        links = pairs[are_similar(words, starts[pairs], sizes[pairs], similarity)]
-        merged, into = union_find(leaders[first_groups[links.T]])
-        leaders[merged] = into
-        leaders, step = leaders[leaders], steps[-1] + 1
+        pairs = sketches.screened(pairs[np.not_equal(*leaders[first_groups[pairs.T]])], similarity)
+        for some in np.array_split(pairs, sizes[pairs[:, 1]].sum() // _WORDS_AT_ONCE + 1):
+            links = some[are_similar(words, starts[some], sizes[some], similarity)]
+            merged, into = union_find(leaders[first_groups[links.T]])
+            leaders[merged] = into
+            leaders = leaders[leaders]
+        step = steps[-1] + 1
     return pa.table({"node": roots, "root": roots[leaders]}).filter(roots != roots[leaders])
 
 
@@ -56,18 +57,35 @@ def telling_words(batches: Batches, weights: np.ndarray, similarity: float) -> B
         yield batch.drop_columns(["words", "usual"]).append_column("telling", pa.array(telling, pa.list_(pa.int64())))
 
 
-class _Vocabulary:
-    """A bit for each word of each line. A bit that only one of two lines has stands for a word that finds no match."""
+class _Sketches:
+    """For each line, a bit for each of its words, and another for each of its runs of two words."""
 
     def __init__(self, words: np.ndarray, sizes: np.ndarray):
-        bits = np.zeros((len(sizes), _VOCABULARY_BITS), bool)
-        bits[np.repeat(np.arange(len(sizes)), sizes), words % _VOCABULARY_BITS] = True
-        self._bits = np.packbits(bits, axis=1).view(np.uint64)
-        self._further_words = sizes - np.bitwise_count(self._bits).sum(axis=1, dtype=np.int64)
-
-    def shared_at_most(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        common = np.bitwise_count(self._bits[one] & self._bits[other]).sum(axis=1, dtype=np.int64)
-        return common + np.minimum(self._further_words[one], self._further_words[other])
+        self._sizes, line = sizes, np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+        is_run = line[1:] == line[:-1]
+        self._words = self._bits(line, words, _WORD_BITS)
+        self._runs = self._bits(line[1:][is_run], (3 * words[:-1] + words[1:])[is_run], _RUN_BITS)
+
+    def screened(self, pairs: np.ndarray, similarity: float) -> np.ndarray:
+        """The pairs of a shorter and a longer line that may be similar.
+
+        Each word that the longer has more takes an edit, and so does each that only the shorter has.
+        Replacing a word changes four runs at most, and adding one three.
+        """
+        shorter, longer = pairs.T
+        allowed, added = allowed_edits(self._sizes[longer], similarity), self._sizes[longer] - self._sizes[shorter]
+        left = np.flatnonzero(added + _count_bits(self._words[shorter] & ~self._words[longer]) <= allowed)
+        changed = _count_bits(self._runs[shorter[left]] ^ self._runs[longer[left]])
+        return pairs[left[changed + added[left] <= 4 * allowed[left]]]
+
+    def _bits(self, line: np.ndarray, hashes: np.ndarray, width: int) -> np.ndarray:
+        bits, numbers = np.zeros((len(self._sizes), width // 64), np.uint64), line * width + hashes % width
+        np.bitwise_or.at(bits.ravel(), (numbers >> 6).view(np.int64), 1 << (numbers & 63))
+        return bits
+
+
+def _count_bits(rows: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(rows).sum(axis=1, dtype=np.int64)
 
 
 def _undecided(rows: np.ndarray, groups: np.ndarray, out_of_reach: np.ndarray, step: int) -> np.ndarray:

@@ -9,26 +9,26 @@ from xxhash import xxh3_64_intdigest
 from tierline.llm.batches import as_lists
 from tierline.llm.words import Words, normalised
 
-DESCRIPTIONS = "array<struct<line_no int, line long, size int>>"
 ENCODED_LINE = "struct<line long, words binary>"
 WORD = np.dtype("<u4")
 
 _UNREACHED = -(2**40)
+# From so many edits on, counting what a pair has in common costs less than trying further edits.
+_CHEAP_EDITS = 6
 
 
-def describe_lines(texts: list[str]) -> pa.Array:
-    """For each text, its lines that have words: their number, their hash and their size in words."""
-    folded = [normalised(text) for text in texts]
-    found = Words(b"\n".join(folded))
-    lines = np.flatnonzero(found.per_line)
-    first_lines = np.cumsum([0, *(text.count(b"\n") + 1 for text in folded)])
-    per_text = np.diff(np.searchsorted(lines, first_lines))
-    fields = {
-        "line_no": pa.array(lines - np.repeat(first_lines[:-1], per_text), pa.int32()),
-        "line": pa.array(line_hashes(found.hashes(), found.per_line[lines])),
-        "size": pa.array(found.per_line[lines], pa.int32()),
-    }
-    return as_lists(pa.StructArray.from_arrays(fields.values(), fields), per_text)
+class Lines:
+    """The lines of some texts that have words: the number of their `text`, their `line_no` in it, `size` and `hash`."""
+
+    def __init__(self, texts: list[str]):
+        folded = [normalised(text) for text in texts]
+        found = Words(b"\n".join(folded))
+        numbers = np.flatnonzero(found.per_line)
+        first_lines = np.cumsum([0, *(text.count(b"\n") + 1 for text in folded)])
+        self.text = np.searchsorted(first_lines, numbers, "right") - 1
+        self.line_no, self.size = (numbers - first_lines[self.text]).astype(np.int32), found.per_line[numbers]
+        self.words = found.hashes()
+        self.hash = line_hashes(self.words, self.size)
 
 
 def encode_lines(lines: list[str]) -> pa.Array:
@@ -73,19 +73,35 @@ def are_similar(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, simila
         diagonals = np.arange(-edits, edits + 1)
         ends = np.minimum(one_size[:, None], other_size[:, None] - diagonals)
         reach = np.minimum(reach, ends)
-        rows, columns = np.nonzero(reach < ends)
+        detour = np.abs(diagonals - (other_size - one_size)[:, None])
+        rows, columns = np.nonzero((reach < ends) & (detour <= allowed[open_pairs, None] - edits))
         at = reach[rows, columns]
         places = one[rows] + at, other[rows] + at + diagonals[columns]
         reach[rows, columns] += _equal_words(words, *places, ends[rows, columns] - at)
 
-        similar[open_pairs] = ((reach == ends) & (diagonals == (other_size - one_size)[:, None])).any(axis=1)
+        similar[open_pairs] = ((reach == ends) & (detour == 0)).any(axis=1)
         going_on = ~similar[open_pairs] & (edits < allowed[open_pairs])
+        if edits == _CHEAP_EDITS:
+            rest = open_pairs[going_on]
+            going_on[going_on] = _fewest_edits(words, starts[rest], sizes[rest]) <= allowed[rest]
         if not going_on.any():
             return similar
-        open_pairs, padded = open_pairs[going_on], np.pad(reach[going_on], ((0, 0), (2, 2)), constant_values=_UNREACHED)
+        open_pairs, padded = open_pairs[going_on], np.full((going_on.sum(), len(diagonals) + 4), _UNREACHED)
+        padded[:, 2:-2] = reach[going_on]
         reach = np.maximum(padded[:, :-2], np.maximum(padded[:, 1:-1], padded[:, 2:]) + 1)
 
 
+def _fewest_edits(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A bound from the runs of two words that a pair has in common, of which an edit spoils two at most."""
+    runs = sizes.ravel() - 1
+    places = np.arange(runs.sum()) + np.repeat(starts.ravel() - np.cumsum(runs) + runs, runs)
+    slots = 6 * sizes.max(axis=1)
+    first_slots, of_pair = np.cumsum(slots) - slots, runs.reshape(-1, 2).sum(axis=1)
+    slot = np.repeat(first_slots, of_pair) + ((3 * words[places] + words[places + 1]) * np.repeat(slots, of_pair) >> 32)
+    surplus = np.bincount(slot, np.repeat(np.resize([1, -1], len(runs)), runs), slots.sum())
+    return (np.add.reduceat(np.abs(surplus), first_slots) + np.ptp(sizes, axis=1)) / 4
+
+
 def _equal_words(words: np.ndarray, one: np.ndarray, other: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """How many words are equal from two places on, up to a limit, found in strides that double."""
     equal, running, stride = np.zeros(len(one), np.int64), np.flatnonzero(words[one] == words[other]), 4

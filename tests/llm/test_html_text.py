@@ -1,12 +1,13 @@
 """Articles set into several made-up layouts come back whole and alone."""
 
 from collections import Counter
+from random import Random
 
 import pytest
 
 from tests.llm.corpus import prose, table, with_clashing_columns
 from tests.support import rows
-from tierline.llm.html_text import extract_main_text, main_text
+from tierline.llm.html_text import Extraction, extract_main_text, main_text
 
 TITLE = "A short title"
 ONE, TWO, OTHER = (", ".join(prose((seed, part), 12) for part in range(4)) for seed in range(3))
@@ -38,6 +39,16 @@ LAYOUTS = {
     "untitled wrapper": f"""<div class="page has-sidebar"><div class="post"><h2>{TITLE}</h2>{BODY}</div>
         <div class="sidebar"><p>{OTHER}</div></div>""",
     "main inside a form": f"""<form><div class="menu">{NOTE}</div><main><h2>{TITLE}</h2>{BODY}</main></form>""",
+    "state classes": f"""<p>{NOTE}</p><div class="post comments-open"><h2>{TITLE}</h2>{BODY}</div>
+        <div id="comments"><h3>Comments</h3>{REMARKS.replace("div", "article")}</div>""",
+    "layout classes": f"""<div class="layout-sidebar-right"><article><h2>{TITLE}</h2>{BODY}</article></div>""",
+    "a name around the best path": f"""<div class="sidebar-right"><div><h2>{TITLE}</h2>{BODY}</div>
+        <div class="sidebar"><h3>About</h3><p>{OTHER}</div></div>""",
+    "own header": f"""<article><header><h2>{TITLE}</h2><p>By Kim</p></header>{BODY}</article>""",
+    "section header": f"""<section><header><h2>{TITLE}</h2></header>{BODY}</section>""",
+    "comments by other names": f"""<article><h1>{TITLE}</h1>{BODY}<div class="discussion"><p>{OTHER}</div>
+        <div id="respond"><h3>Leave a reply</h3><p>{OTHER}</div><section id="discussion">{REMARKS}</section>
+        <div class="ad-leaderboard">{NOTE}</div></article>""",
     "main by role": f"""<div role="main"><h2>{TITLE}</h2>{BODY}</div><div><p>{OTHER}</div>""",
 }
 
@@ -48,6 +59,35 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f'{head}<body class="with-nav"><!-- <p>{OTHER} -->{LAYOUTS[layout]}') == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        (f'<section id="side-effects"><h2>Side effects</h2><p>{NOTE}</section>', f"Side effects\n{NOTE}"),
+        (f'<section id="social-impact"><p>{OTHER}</section>', OTHER),
+        (f'<div id="discussion"><h2>Discussion</h2><p>{OTHER}</div>', f"Discussion\n{OTHER}"),
+        (f"<section><header><h2>Later</h2></header><p>{NOTE}</section>", f"Later\n{NOTE}"),
+        ('<table><tr class="header"><th>Year<th>Sum<tr><td>2020<td>5</table>', "Year\nSum\n2020\n5"),
+        ('<h2>Sources</h2><ul><li><a href="/a">Study</a><li><a href="/b">Book</a></ul>', "Sources\nStudy\nBook"),
+        (f"{'<div>' * 7}<p>Deep{'</div>' * 7}", "Deep"),
+    ],
+    ids=lambda value: value[:24],
+)
+@pytest.mark.parametrize("container", ["article", 'div class="post"'])
+def test_no_part_of_the_article_is_lost(container, part, text):
+    page = f"<ul>{LINKS}</ul><{container}><h1>{TITLE}</h1>{BODY}</p>{part}"
+    assert main_text(page) == f"{ARTICLE}\n{text}"
+
+
+def test_paths_are_kept_by_their_fused_ratio_alone_where_nothing_is_marked():
+    random = Random(1)
+    for _ in range(200):
+        boxes = [[prose(random.random(), random.randint(1, 60)) for _ in range(random.randint(1, 4))] for _ in "abcde"]
+        page = "".join(f"<div class={name}><p>{'<p>'.join(box)}</div>" for name, box in zip("abcde", boxes))
+        ratios = [(sum(map(len, box)) / len(box) * (len(box) + 1)) ** 0.5 for box in boxes]
+        kept = [text for box, ratio in zip(boxes, ratios) if ratio >= 0.55 * max(ratios) for text in box]
+        assert main_text(page, Extraction(threshold=0.55)) == "\n".join(kept)
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
@@ -57,6 +97,8 @@ def test_the_article_is_found_in_any_layout(layout):
         ('<p>Before<svg/>, after.<span class="ad">Buy now</span>', "Before, after."),
         (f'<div class="ad">{OTHER}</div><article><h1>Hi</h1><p><b>Hi<br></article>', "Hi\nHi"),
         (f"<nav>{LINKS}</nav><footer>{NOTE}</footer>", ""),
+        (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
+        (f'<div class="cookie-notice">{NOTE}</div>', ""),
         ("No markup at all", "No markup at all"),
         ("<p>Cut off <a href='", "Cut off"),
         ("<p>Kept<script>never closed", "Kept"),

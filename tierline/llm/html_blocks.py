@@ -16,9 +16,10 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden", re.IGNORECASE)
 # Classes such as "has-sidebar" or "tag-social" say what an element holds or is about, not what it is.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
-_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|layout|no|tag|with|without)[-_]\S*")
+# Python refuses to read very long numbers. Beyond its leading zeros, eight digits already make a reference invalid.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+|^#")
 
 # HTML elements by how they are laid out, and the open elements that a start tag ends.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -35,14 +36,14 @@ ADVERT_NAMES = frozenset("ad ads advert advertisement adverts sponsored".split()
 
 
 class Step(NamedTuple):
-    """The last step of a tag path: the path before it, a tag, and the words of its class, id and role.
+    """The last step of a tag path: the path before it, a tag, and its classes, id and role, each as words.
 
     Elements around a top-level heading are told from like siblings by `has_title`.
     """
 
     parent: int
     tag: str
-    names: frozenset[str]
+    names: frozenset[tuple[str, ...]]
     has_title: bool
 
 
@@ -72,11 +73,14 @@ def _parsed_attributes(source: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
 
 
-def _names(tag: str, attributes: dict[str, str]) -> frozenset[str]:
-    """The words by which a page names an element. A heading's id only repeats its text."""
-    sources = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
-    named = _DESCRIPTIVE_CLASS.sub("", " ".join(attributes.get(source, "") for source in sources))
-    return frozenset(map(str.lower, _NAME_WORD.findall(named)))
+def _names(tag: str, attributes: dict[str, str]) -> frozenset[tuple[str, ...]]:
+    """The names that a page gives an element. An id starts with the word "#"; a heading's only repeats its text."""
+    if not attributes:
+        return frozenset()
+    names = _DESCRIPTIVE_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('role', '')}").split()
+    if "id" in attributes and tag not in HEADINGS:
+        names.append(f"#{attributes['id']}")
+    return frozenset(tuple(map(str.lower, _NAME_WORD.findall(name))) for name in names)
 
 
 def _is_invisible(attributes: dict[str, str]) -> bool:
@@ -117,7 +121,7 @@ class _Reader:
 
     def _add_text(self, raw: str) -> None:
         if raw and not self._stack[-1].is_hidden:
-            self._pieces.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)))
+            self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", raw)))
             self._link_chars += self._stack[-1].is_link * len(self._pieces[-1].strip())
 
     def _end_block(self) -> None:
@@ -141,7 +145,7 @@ class _Reader:
         else:
             is_own_anchor = self.elements[element].tag in HEADINGS and attributes.get("href", "").startswith("#")
             is_link = is_link or tag == "a" and "href" in attributes and not is_own_anchor
-            is_hidden = is_hidden or tag in _NOT_PROSE or bool(names & ADVERT_NAMES)
+            is_hidden = is_hidden or tag in _NOT_PROSE or any(ADVERT_NAMES.intersection(name) for name in names)
         self._stack.append(_Open(tag, element, is_link, is_hidden or _is_invisible(attributes)))
         self._open[tag] += 1
 

@@ -17,9 +17,21 @@ from tierline.llm.html_blocks import ADVERT_NAMES, HEADINGS, Block, Step, parse_
 _SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _SURROUNDING_NAMES = ADVERT_NAMES | frozenset(
     "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "disclaimer foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies reply share side sidebar social subscribe toolbar topbar widget".split()
+    "disclaimer discussion foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related replies reply respond share side sidebar social subscribe toolbar topbar "
+    "widget".split()
 )
+# Words that only say what shape or place an element has, and leave what it is to the word before.
+_SHAPE_WORDS = frozenset(
+    "area articles bar block body bottom box buttons container content form inner item items left links list outer "
+    "posts right section signup slot stories text thread top wrap wrapper".split()
+)
+# Ids that the chapters of an article have as often as its surroundings do.
+_CHAPTER_IDS = frozenset(("#", word) for word in "consent cookies copyright discussion navigation social".split())
+# The weight of a name that says what an element is, and of one that merely holds such a word.
+_NAMED, _HINTED = 0.2, 0.5
+# Words by which a list of links is named as an article's sources.
+_SOURCE_NAMES = frozenset("bibliography citations footnotes notes references sources".split())
 _PUNCTUATION = ".,;:!?。，"
 # Outside the place that a page marks as its article, the weight of a run of paragraphs and of anything else.
 _RUN_OUTSIDE, _OTHER_OUTSIDE = 0.4, 0.05
@@ -30,7 +42,7 @@ class Extraction:
     """A path is content if its smoothed score is at least `threshold` times the page's best.
 
     Smoothing lends a path's score to the other paths in the same container, less by `decay` for each
-    further level down, which keeps an article's headings, lists and quotes.
+    named element on the way down, which keeps an article's headings, lists and quotes.
     """
 
     threshold: float = 0.5
@@ -42,7 +54,8 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined
     by line feeds in page order. A null page, or one without content, gives an empty text. Paths with
-    equal scores are kept or dropped together. Other columns are ignored.
+    equal scores are kept or dropped together. Other columns are ignored, and an empty table gives no
+    rows. A page is read whole, in time and memory that follow its length.
     """
     text = per_text(partial(_main_texts, settings=settings), "string", "html")
     return pages.select("page_id", "url", text.alias("text"))
@@ -54,12 +67,16 @@ def main_text(html: str, settings: Extraction = Extraction()) -> str:
     totals = [_PathTotals() for _ in paths]
     for block in blocks:
         totals[block.path].add(block, is_title=paths[block.path].tag == "h1")
-    inner = _inner_articles(paths)
-    fused = [each.fused_ratio() * weight for each, weight in zip(totals, _markup_weights(paths, totals, inner))]
-    scores = _smoothed(paths, fused, inner, settings.decay)
+    inner, ratios = _inner_articles(paths), [each.fused_ratio() for each in totals]
+    weights = _markup_weights(paths, totals, inner)
+    smoothed = _smoothed(paths, [ratio * weight for ratio, weight in zip(ratios, weights)], inner, settings.decay)
+    scores = [score if ratio * weight else 0.0 for score, ratio, weight in zip(smoothed, ratios, weights)]
     bar, content, leads_in = settings.threshold * max(scores), [], False
-    for block in reversed(blocks):
-        score, tag = scores[block.path], paths[block.path].tag
+    first = next((at for at, (path, *_) in enumerate(blocks) if scores[path] >= bar and totals[path].punctuation), 0)
+    cited = {path for path in _citation_paths(paths) if weights[path] and smoothed[path] >= bar > 0}
+    for at, block in reversed(list(enumerate(blocks))):
+        tag = paths[block.path].tag
+        score = smoothed[block.path] if block.path in cited and (at > first or tag in HEADINGS) else scores[block.path]
         if score and (leads_in := score >= bar or leads_in and tag in HEADINGS):
             content.append(block.text)
             leads_in = tag != "h1"
@@ -107,44 +124,100 @@ def _inner_articles(paths: list[Step]) -> set[int]:
 
 
 def _markup_weights(paths: list[Step], totals: list[_PathTotals], inner: set[int]) -> list[float]:
-    """What a path's own steps say: 0 if it is marked as surroundings, and little if it lies outside the article.
+    """What a path's own steps say: little if it lies outside the article or under a name of its surroundings.
 
-    The heading of a box that holds nothing but surroundings and `inner` articles weighs 0 too.
+    The best path is chosen under those weights. No name around it then counts, and the named elements
+    beside it weigh 0 unless they are chapters. So does the heading of a box that is left without prose.
     """
 
     def prose_inside(left_out: set[int]) -> list[int]:
         counted = (step.tag not in HEADINGS and path not in left_out for path, step in enumerate(paths))
         return _subtree_sums(paths, [each.chars * counts for each, counts in zip(totals, counted)])
 
-    all_prose = prose_inside(set())
-    surroundings = _surroundings(paths, all_prose)
-    article, own_prose = _article(paths, prose_inside(surroundings)) - inner, prose_inside(surroundings | inner)
+    def weighed(ignored: set[int], doubted: set[int], names: dict[int, float]) -> list[float]:
+        article, weights = _article(paths, prose_inside(doubted)) - inner, [1.0] * len(paths)
+        for path, step in enumerate(paths):
+            weights[path] = 0.0 if path in ignored else weights[step.parent] * names.get(path, 1.0)
+        return [weight * (path in article or totals[path].weight_outside()) for path, weight in enumerate(weights)]
+
+    all_prose, headings = prose_inside(set()), _subtree_sums(paths, [step.tag in HEADINGS for step in paths])
+    tagged, named = _marks(paths, all_prose, headings)
+    tagged |= {path for path, weight in named.items() if weight == _NAMED and not headings[path]}
+    tentative = weighed(_subtrees(paths, tagged), _subtrees(paths, tagged | named.keys()), named)
+    around = max(range(len(paths)), key=lambda path: totals[path].fused_ratio() * tentative[path])
+    while around:
+        named.pop(around, None)
+        around = paths[around].parent
+
+    chapters = {path: _HINTED for path in _chapters(paths, totals, all_prose, headings) if named.get(path) == _HINTED}
+    surroundings = _subtrees(paths, tagged | named.keys() - chapters.keys())
+    own_prose = prose_inside(surroundings | inner)
     boxes = {path for path, step in enumerate(paths) if all_prose[path] and not (own_prose[path] or step.has_title)}
-    boxes -= inner
-    ignored = surroundings | {path for path, step in enumerate(paths) if step.tag in HEADINGS and step.parent in boxes}
-    return [
-        0.0 if path in ignored else 1.0 if path in article else each.weight_outside()
-        for path, each in enumerate(totals)
-    ]
+    boxes -= inner | _own_headers(paths)
+    captions = {path for path, step in enumerate(paths) if step.tag in HEADINGS and step.parent in boxes}
+    return weighed(surroundings | captions, surroundings, chapters)
 
 
-def _surroundings(paths: list[Step], prose_inside: list[int]) -> set[int]:
-    """The marked paths. Of an article's own header the title stays.
+def _marks(paths: list[Step], prose_inside: list[int], headings: list[int]) -> tuple[set[int], dict[int, float]]:
+    """The elements that are surroundings by their tag, and the weights of those that are named so.
 
-    A mark around the main element, or around the page's title and most of its prose, names a layout and is ignored.
+    Of an article's own header the headings stay. A mark around the main element, or around the page's
+    title and most of its prose, names a layout and is ignored.
     """
-    in_article = _subtrees(paths, {path for path, step in enumerate(paths) if step.tag in ("article", "main")})
-    mains_inside = _subtree_sums(paths, [step.tag == "main" for step in paths])
-    marked, own_headers = set(), set()
-    for path, (parent, tag, names, has_title) in enumerate(paths):
-        marks = names & _SURROUNDING_NAMES | {tag} & _SURROUNDING_TAGS
-        holds_page = has_title and 2 * prose_inside[path] > prose_inside[0] and "header" not in marks
-        is_layout = holds_page or mains_inside[path]
-        if marks == {"header"} and has_title and path in in_article:
-            own_headers.add(path)
-        elif marks and not is_layout and tag not in ("html", "body") or parent in own_headers and not has_title:
-            marked.add(path)
-    return _subtrees(paths, marked)
+    mains_inside, own_headers = _subtree_sums(paths, [step.tag == "main" for step in paths]), _own_headers(paths)
+    tagged, named = {path for path in own_headers if not headings[path]}, {}
+    for path, step in enumerate(paths):
+        holds_page = step.has_title and 2 * prose_inside[path] > prose_inside[0] and not _is_header(step)
+        is_own_header = path in own_headers and _is_header(step)
+        if holds_page or mains_inside[path] or is_own_header or step.tag in ("html", "body"):
+            continue
+        if step.tag in _SURROUNDING_TAGS:
+            tagged.add(path)
+        elif (weight := min(map(_name_weight, step.names), default=1.0)) < 1 and not _is_table_head(step):
+            named[path] = weight
+    return tagged, named
+
+
+def _name_weight(name: tuple[str, ...]) -> float:
+    """The last word that is no shape says what is named: "site-footer" is a footer, "side-effects" is no side."""
+    if _SURROUNDING_NAMES.isdisjoint(name):
+        return 1.0
+    subject = [word for word in name if word not in _SHAPE_WORDS][-1]
+    return _NAMED if subject in _SURROUNDING_NAMES and name not in _CHAPTER_IDS else _HINTED
+
+
+def _is_table_head(step: Step) -> bool:
+    return step.tag in ("tr", "th", "td") and any("header" in name for name in step.names)
+
+
+def _is_header(step: Step) -> bool:
+    return step.tag == "header" or step.tag == "div" and any("header" in name for name in step.names)
+
+
+def _own_headers(paths: list[Step]) -> set[int]:
+    """The paths in a header of an article or of one of its sections."""
+    parts = _subtrees(paths, {path for path, step in enumerate(paths) if step.tag in ("article", "main", "section")})
+    return _subtrees(paths, {path for path in parts if _is_header(paths[path])})
+
+
+def _chapters(paths: list[Step], totals: list[_PathTotals], prose_inside: list[int], headings: list[int]) -> set[int]:
+    """The sections and headed elements whose prose is mostly their own paragraphs, not boxes such as comments."""
+    own = [each.chars * (step.tag not in HEADINGS) for each, step in zip(totals, paths)]
+    for path in range(len(paths) - 1, 0, -1):
+        own[paths[path].parent] += own[path] * (paths[path].tag not in ("article", "div", "ol"))
+    is_set_off = (step.tag == "section" or count for step, count in zip(paths, headings))
+    return {path for path, set_off in enumerate(is_set_off) if set_off and 2 * own[path] >= prose_inside[path]}
+
+
+def _citation_paths(paths: list[Step]) -> set[int]:
+    """The paths on which mere links may be content: those in a container, unless a list is named as something else."""
+
+    def is_other_list(step: Step) -> bool:
+        is_named = bool(step.names) and all(map(_SOURCE_NAMES.isdisjoint, step.names))
+        return step.tag in ("ul", "ol", "p") and (is_named or paths[step.parent].tag in ("", "html", "body"))
+
+    others = _subtrees(paths, {path for path, step in enumerate(paths) if is_other_list(step)})
+    return {path for path, step in enumerate(paths) if step.tag in HEADINGS or step.tag in ("li", "p")} - others
 
 
 def _article(paths: list[Step], prose_inside: list[int]) -> set[int]:
@@ -158,9 +231,10 @@ def _article(paths: list[Step], prose_inside: list[int]) -> set[int]:
 def _smoothed(paths: list[Step], scores: list[float], inner: set[int], decay: float) -> list[float]:
     """A container lends the best score among its own text and its paragraphs; an article, among all inside it.
 
-    `inner` articles borrow nothing from outside.
+    Within an article nothing decays, and `inner` articles borrow nothing from outside.
     """
     lent, best_inside = list(scores), list(scores)
+    whole = _subtrees(paths, {path for path, step in enumerate(paths) if paths[step.parent].tag == "article"})
     for path in range(len(paths) - 1, 0, -1):
         parent = paths[path].parent
         best_inside[parent] = max(best_inside[parent], best_inside[path])
@@ -170,8 +244,8 @@ def _smoothed(paths: list[Step], scores: list[float], inner: set[int], decay: fl
         lent[parent] = max(lent[parent], best_inside[path] if is_transparent else scores[path] * is_paragraph)
     for path, step in enumerate(paths):
         if path not in inner or step.parent in inner:
-            lent[path] = max(lent[path], decay * lent[step.parent])
-    return [smoothed if score else 0.0 for score, smoothed in zip(scores, lent)]
+            lent[path] = max(lent[path], lent[step.parent] * (decay if step.names and path not in whole else 1))
+    return lent
 
 
 def _subtrees(paths: list[Step], tops: set[int]) -> set[int]:

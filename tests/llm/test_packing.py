@@ -16,7 +16,6 @@ from tierline.llm.tokens import encoder
 
 def plain_ids(texts, file=None):
     tokenizer = Tokenizer.from_file(str(file or tokenizer_file()))
-    tokenizer.encode_special_tokens = True
     return [each.ids for each in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
 
 
@@ -47,6 +46,7 @@ def test_bins_follow_best_fit_and_close_the_fullest(limit):
 def test_sequences_give_back_every_document(spark):
     given = [(seed, prose(seed, seed % 45)) for seed in range(200)]
     given += [(200, None), (201, ""), (202, " a" * 63), (203, " a" * 64), (None, prose("long", 5000))]
+    given.append((204, "a <|endoftext|> b"))
     settings = Packing(capacity=64, open_bins=32, buffer_tokens=4000)
     packed = pack_documents(documents(spark, given).coalesce(3), tokenizer_file(), settings).coalesce(1)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}

@@ -25,6 +25,8 @@ from tierline.sources.scratch import materialize
 _PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 _ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
 _PIECES_PER_BATCH = 1024
+# A waiting piece takes as much memory as so many tokens, however short it is.
+_LEAST_TOKENS_HELD = 64
 
 
 @dataclass(frozen=True)
@@ -86,6 +88,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, settings: Packing = Pac
     `ids` are little-endian unsigned 32-bit integers. Only a document longer than a sequence is cut,
     and its first piece takes the remainder. A null or empty text is just its end token. Every row is
     packed, whether its id is null or repeated, and pieces of equal length go in the order read.
+    A long text is tokenised whole. Other columns are ignored, and an empty table gives no piece.
     The tokenizer file is read here and broadcast, so executors need no copy of it.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
@@ -137,7 +140,7 @@ def _buffered(pieces: Iterator[_Piece], tokens: int) -> Iterator[list[_Piece]]:
     buffer, held = [], 0
     for piece in pieces:
         buffer.append(piece)
-        held += piece.length
+        held += max(piece.length, _LEAST_TOKENS_HELD)
         if held >= tokens:
             yield buffer
             buffer.clear()

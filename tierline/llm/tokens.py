@@ -16,20 +16,19 @@ _LONGEST_FAST_TEXT = 500_000
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids under a `tokenizers` JSON definition, without special tokens.
+    """A function from a text to its ids under a `tokenizers` JSON definition, adding no special token.
 
-    The name of a special token in a text is ordinary text. A plain byte-level BPE is run by tiktoken,
-    which gives the same ids about five times as fast.
+    The name of a special token in a text gives that token, as is the library's default.
+    A plain byte-level BPE is run by tiktoken, which gives the same ids about five times as fast.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True
     fast = _as_tiktoken(json.loads(tokenizer.to_str()))
 
     def encode(text: str) -> np.ndarray:
         if fast and len(text) <= _LONGEST_FAST_TEXT:
-            return fast.encode_to_numpy(text, disallowed_special=())
+            return fast.encode_to_numpy(text, allowed_special="all")
         return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     return encode
@@ -41,6 +40,9 @@ def _as_tiktoken(definition: dict) -> tiktoken.Encoding | None:
     plain_split = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     if model["type"] != "BPE" or definition["normalizer"] or not plain_split.items() <= splitter.items():
         return None
+    added = definition["added_tokens"]
+    if len(added) > 1 or any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip")):
+        return None
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
     hidden = [byte for byte in range(256) if byte not in visible]
     byte_of = {chr(byte): byte for byte in visible} | {chr(256 + rank): byte for rank, byte in enumerate(hidden)}
@@ -48,4 +50,5 @@ def _as_tiktoken(definition: dict) -> tiktoken.Encoding | None:
     if not vocabulary.keys() >= {*byte_of, *merged} or merged != sorted(merged, key=vocabulary.get):
         return None
     ranks = {bytes(map(byte_of.get, token)): vocabulary[token] for token in (*byte_of, *merged)}
-    return tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    special = {token["content"]: token["id"] for token in added}
+    return tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)

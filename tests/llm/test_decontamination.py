@@ -22,7 +22,7 @@ def split(text):
 
 
 def shingles(found):
-    return Counter(zip(*(found[shift:] for shift in range(5))))
+    return Counter(zip(*(found[shift:] for shift in range(min(len(found), 3)))))
 
 
 def bits(found):
@@ -42,7 +42,7 @@ def best_windows(text, items):
         for start in range(len(found) - len(item) + 1):
             window = found[start : start + len(item)]
             similarity = round(mass(shingles(window) & theirs) / mass(shingles(window) | theirs), 9)
-            if (distance := (bits(window) != bits(item)).sum()) <= 11 and similarity >= 0.8:
+            if (distance := (bits(window) != bits(item)).sum()) <= 11 and similarity >= 0.7:
                 leaks.append((item_id, similarity, distance, start, len(item)))
         if leaks:
             yield max(leaks, key=lambda leak: leak[1])
@@ -69,18 +69,39 @@ def test_leaks_equal_those_of_a_search_through_all_windows(spark, joins):
 
 def test_odd_rows(spark):
     question, answer, nameless = prose("question", 20, "abßé"), prose("answer", 30), prose("nameless", 15)
-    items = [(1, f"{question}\n{answer}"), (1, f"{question}\n{answer}"), (None, nameless), (2, None), (3, "too short")]
-    clean = [(1, None), (2, ""), (3, "too short"), (4, prose(4, 40)), (4, prose(4, 40)), (None, prose(5, 40))]
+    items = [(1, f"{question}\n{answer}"), (1, f"{question}\n{answer}"), (None, nameless), (2, None), (3, "very short")]
+    clean = [(1, None), (2, ""), (3, "short, very"), (4, prose(4, 40)), (4, prose(4, 40)), (None, prose(5, 40))]
     leaking = [
         (4, question.upper().replace(" ", " | ")),
         (None, nameless),
         (None, nameless),
+        (5, "A VERY short item"),
         (6, f"{prose('long', 30_000)} {answer}"),
     ]
     kept = drop_contaminated(documents(spark, clean + leaking), table(spark, ITEMS, items))
     assert rows(kept) == Counter((*row, *CLASHING) for row in clean)
 
 
+def test_items_with_one_changed_word_are_found_and_texts_of_their_words_are_not(spark):
+    random = Random(4)
+    items = [prose(number, 20 + number % 41) for number in range(246)]
+    changed = [edited(item, random.randrange(3, len(item.split()) - 3)) for item in items]
+    shuffled = [" ".join(random.sample(item.split(), len(item.split()))) for item in items]
+    docs = documents(spark, enumerate(f"{prose('head', 9)} {text} {prose('tail', 9)}" for text in changed + shuffled))
+    flagged = find_leaks(docs, table(spark, ITEMS, enumerate(items))).where("contaminated")
+    found = rows(flagged.selectExpr(f"doc_id < {len(items)}"))
+    assert found[(True,)] >= 0.97 * len(items) and not found[(False,)]
+
+
+def test_what_is_left_of_an_originals_leak_still_counts(spark):
+    lines = [prose(number, 10) for number in range(3)]
+    originals = [(doc_id, "\n".join([prose("own", 20), *lines])) for doc_id in (1, 2)] + [(3, lines[1])]
+    cleaned = [(1, f"{lines[0]}\n{lines[2]}"), (2, prose("own", 20)), (3, lines[1])]
+    benchmark = table(spark, ITEMS, [(1, "\n".join(lines))])
+    kept = drop_contaminated(documents(spark, cleaned), benchmark, originals=documents(spark, originals))
+    assert rows(kept, "doc_id") == {(2,): 1, (3,): 1}
+
+
 def test_empty_tables(spark):
     one = [(1, prose(1, 20))]
     assert find_leaks(documents(spark, []), table(spark, ITEMS, one)).collect() == []

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tierline.functions.columns import evaluated_once, record
 from tierline.llm.tables import lookup_table
-from tierline.operators.joins import skew_join
+from tierline.operators.bloom import screened
+from tierline.operators.joins import skew_join, union_all
 from tierline.operators.ordered import first_rows
 from tierline.sources.scratch import materialize
 
@@ -34,11 +35,11 @@ class Decontamination:
     That is the weighted Jaccard index of their shingles of `shingle_words` words, repeats included. A
     shingle weighs less the more items have it, so a shared prompt template counts for little.
     Questions often leak without their answers, so each line of an item that has `line_words` words
-    is also looked for on its own.
+    is also looked for on its own. The defaults still find an item of twenty words with one changed.
     """
 
-    shingle_words: int = 5
-    similarity: float = 0.8
+    shingle_words: int = 3
+    similarity: float = 0.7
     radius: int = 11
     line_words: int = 13
 
@@ -49,8 +50,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Decontamination
     `benchmark` has `item_id` and `text`. A leak holds the `item_id`, its `similarity` and bit `distance`,
     and the window's `first_word` (from 0) and `size`; of equally similar windows the longest and then
     the first is given. Words are runs of letters and digits, without regard to case. A null or empty
-    text is clean. An item that is null or shorter than a shingle matches nothing. Repeated rows and
-    null ids, on either side, are treated like any others.
+    text is clean. An item without words matches nothing, and one shorter than a shingle is one shingle.
+    Repeated rows and null ids, on either side, are treated like any others. Other columns are ignored.
+    A long text costs its length. An empty table gives no rows, and an empty benchmark no leak.
     """
     leak = F.struct("item_id", "similarity", "distance", "first_word", "size")
     best_first = [F.desc("similarity"), F.desc("size"), "first_word", "distance"]
@@ -63,12 +65,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Decontamination
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, settings: Decontamination = Decontamination()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    settings: Decontamination = Decontamination(),
+    originals: DataFrame | None = None,
 ) -> DataFrame:
-    """Keep the rows in which `find_leaks` finds nothing."""
-    leaking = lookup_table(_matches(docs, benchmark, settings).select("digest").distinct())
+    """Keep the rows, with all their columns, in which `find_leaks` finds nothing.
+
+    Cleaning may cut an item up. So if the `originals` of the documents are given, a row also goes if its
+    original, by `doc_id`, leaked an item of which a shingle is still there.
+    """
+    searched = docs if originals is None else docs.select("text").union(originals.select("text"))
+    leaks = lookup_table(_matches(searched, benchmark, settings).select("digest", "passage").distinct())
+    if originals is not None:
+        leaks = lookup_table(leaks.select("digest").union(_remnants(docs, originals, leaks, benchmark, settings)))
     keyed = docs.select(F.xxhash64("text").alias("digest"), F.struct("*").alias("row"))
-    return skew_join(keyed, leaking, "digest", "left_anti").select("row.*")
+    return skew_join(keyed, leaks, "digest", "left_anti").select("row.*")
 
 
 def simhashes(passages: DataFrame, key: str) -> DataFrame:
@@ -123,6 +135,18 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: Decontamination) -
     return skew_join(verified, sources.select("passage", "item_id"), "passage")
 
 
+def _remnants(
+    docs: DataFrame, originals: DataFrame, leaks: DataFrame, benchmark: DataFrame, settings: Decontamination
+) -> DataFrame:
+    """The `digest` of each text that still has a shingle of a passage that its original leaked."""
+    digest = F.xxhash64("text").alias("digest")
+    leaked = lookup_table(skew_join(originals.select("doc_id", digest), leaks, "digest").drop("digest").distinct())
+    suspects = skew_join(docs.select("doc_id", "text"), leaked, "doc_id")
+    own = _shingles(suspects.select(digest, "passage", _words("text").alias("words")), settings.shingle_words)
+    theirs = _shingles(_item_passages(benchmark, settings), settings.shingle_words).select("shingle", "passage")
+    return skew_join(own, lookup_table(theirs.distinct()), theirs.columns, "left_semi").select("digest").distinct()
+
+
 def _words(text: str) -> Column:
     folded = F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
     return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
@@ -131,15 +155,15 @@ def _words(text: str) -> Column:
 def _item_passages(benchmark: DataFrame, settings: Decontamination) -> DataFrame:
     whole_and_lines = F.concat(F.array("text"), F.split("text", "\n"))
     parts = benchmark.select("item_id", F.posexplode(whole_and_lines).alias("part", "text"))
-    fewest = F.greatest(F.lit(settings.shingle_words), F.when(F.col("part") > 0, settings.line_words))
+    fewest = F.when(F.col("part") > 0, settings.line_words).otherwise(1)
     usable = parts.withColumn("words", _words("text")).where(F.size("words") >= fewest)
     return usable.select("item_id", F.xxhash64("words").alias("passage"), "words").distinct()
 
 
 def _shingles(rows: DataFrame, width: int) -> DataFrame:
-    """Replace `words` by a row for each `shingle` with its `position`."""
+    """Replace `words` by a row for each `shingle` with its `position`. Fewer words than `width` make one."""
     starts = rows.select("*", F.posexplode_outer("words").alias("position", "word"))
-    complete = starts.where(F.col("position") + width <= F.size("words"))
+    complete = starts.where(F.col("position") <= F.greatest(F.size("words") - width, F.lit(0)))
     shingle = F.xxhash64("word", *(F.get("words", F.col("position") + step) for step in range(1, width)))
     return complete.withColumn("shingle", shingle).drop("words", "word")
 
@@ -153,11 +177,14 @@ def _possible_windows(docs: DataFrame, item_shingles: DataFrame, settings: Decon
     """The item-sized windows that hold enough benchmark shingles to reach the similarity."""
     texts = docs.select(F.xxhash64("text").alias("digest"), "text")
     known = lookup_table(item_shingles.select("shingle", "size").distinct())
-    shingles = _shingles(texts.select("digest", _words("text").alias("words")), settings.shingle_words)
-    hits = skew_join(shingles, known, "shingle").groupBy("digest", "size")
+    short_sizes = item_shingles.where(F.col("size") < settings.shingle_words).select("size").distinct().collect()
+    spelt = texts.select("digest", _words("text").alias("words"))
+    shingles = union_all(_shingles(spelt, width) for (width,) in [(settings.shingle_words,), *short_sizes])
+    promising = screened(shingles.withColumn("shingle", evaluated_once(F.col("shingle"))), item_shingles, "shingle")
+    hits = skew_join(promising, known, "shingle").groupBy("digest", "size")
     hits = hits.agg(F.sort_array(F.collect_set("position")).alias("hits"))
 
-    span = F.col("size") - settings.shingle_words + 1
+    span = F.greatest(F.col("size") - settings.shingle_words + 1, F.lit(1))
     needed = F.ceil(F.round(span * settings.similarity, 6)).cast("int")
 
     def starts_if_first_hit(hit: Column, rank: Column) -> Column:

@@ -74,7 +74,7 @@ def order_matches(sources: Sources, users: DataFrame | None = None) -> DataFrame
 def _charges(sources: Sources, routes: DataFrame, of_everyone: bool) -> DataFrame:
     light = sources.replacing(card_transactions=sources.transactions.drop("description", "gateway"))
     reached = members.reaching(light.transactions, routes) if of_everyone else members.reaching_some(light, routes)
-    return members.once_each(reached).drop("link_path", "promoter_id")
+    return members.once_each(reached).drop("promoter_id")
 
 
 def _order_events(orders: DataFrame, sources: Sources) -> DataFrame:

@@ -11,7 +11,7 @@ first wrote it, so a passage that thousands write or quote is never paired with
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.columns import record
+from tierline.functions.columns import evaluated_once, record
 from tierline.operators.graph import climb
 from tierline.operators.joins import skew_join
 from tierline.operators.ordered import first_rows
@@ -21,6 +21,7 @@ from tierline.sources.scratch import materialize
 _ATTRIBUTION = r"(?md)^.*+(?<=wrote:|writes:|schrieb:|écrit :|escribió:)\n(?=\s*+>)"
 # Lines with the same quote marks and no blank one among them, or else a single line.
 _PARAGRAPH = r"(?md)^([ \t>]*+)(?:.++(?:\n\1[^ \t>\n].*+)*+)?"
+_SHALLOW_QUOTE = r"(?md)^(?:[ \t]*+>){1,2}+(?![ \t]*+>)"
 _SENTENCE_END = r"[.!?。] "
 
 
@@ -33,6 +34,8 @@ def link_quotations(messages: DataFrame, min_chars: int = 12) -> DataFrame:
 
     A null text is empty, null channels are one channel, and a null `sent` is the earliest; ids break
     ties in time. A null id is replaced by a hash of the row. Of rows that share an id, the first sent stands.
+    Lines that start with ">>> " are code, not a quote, in a message that has no shallower quote. A long
+    text costs its length, and an empty table gives no rows.
     """
     parsed = materialize(first_rows(_parsed(messages, min_chars), ["message_id"], ["sent", "digest"], 1))
     passages = parsed.select(F.struct("sent", "message_id").alias("message"), F.inline("passages"))
@@ -53,6 +56,7 @@ def build_conversations(linked: DataFrame, turns_per_part: int = 64) -> DataFram
     first message and comes in rows of at most `turns_per_part` turns, so that no row or group is
     unbounded. Columns: `conversation_id`, `part`, `channel`, `replies_to` (what the part's first turn
     answers), `n_turns`, `messages`, and `text`, the turns in chat markup, where a null role is `unknown`.
+    Markup within a role or a message is defused there, so none can forge a turn; `messages` keeps it.
     """
     replies = linked.where(F.isnotnull("parent_id")).groupBy("parent_id")
     first_replies = replies.agg(F.min(F.struct("sent", "message_id"))["message_id"].alias("message_id"))
@@ -75,8 +79,9 @@ def build_conversations(linked: DataFrame, turns_per_part: int = 64) -> DataFram
 
 
 def _markup(message: Column) -> Column:
-    role = F.coalesce(message["role"], F.lit("unknown"))
-    return F.concat(F.lit("<|"), role, F.lit("|>\n"), message["content"], F.lit("<|end|>"))
+    role = F.regexp_replace(F.coalesce(message["role"], F.lit("unknown")), r"[<|>\n]|^(?=end$)", "_")
+    content = F.replace(message["content"], F.lit("<|"), F.lit("< |"))
+    return F.concat(F.lit("<|"), role, F.lit("|>\n"), content, F.lit("<|end|>"))
 
 
 def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
@@ -86,6 +91,10 @@ def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
         marks = F.regexp_extract(paragraph, r"^[ \t>]*", 0)
         return record(level=F.length(marks) - F.length(F.replace(marks, F.lit(">"))), text=paragraph)
 
+    def unless_prompt(paragraph: Column) -> Column:
+        is_prompt = paragraph["text"].startswith(">>> ") & ~F.col("has_quotes")
+        return F.when(is_prompt, paragraph.withField("level", F.lit(0))).otherwise(paragraph)
+
     def sentences_of(paragraph: Column) -> Column:
         unwrapped = F.lower(F.replace(paragraph["text"], F.lit("\n"), F.lit(" ")))
         unspaced = F.replace(F.regexp_replace(unwrapped, _SENTENCE_END, "\n"), F.lit(" "))
@@ -106,7 +115,10 @@ def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
     text = F.regexp_replace(F.replace(F.coalesce("text", F.lit("")), F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION, "")
     paragraphs = F.transform(F.regexp_extract_all(text, F.lit(_PARAGRAPH), 0), with_level)
     identity = [F.coalesce("message_id", digest).alias("message_id"), digest.alias("digest")]
-    split = messages.select(*identity, "channel", "sent", "role", paragraphs.alias("paragraphs"))
+    has_quotes = evaluated_once(F.col("text").rlike(_SHALLOW_QUOTE))
+    split = messages.withColumn("has_quotes", has_quotes).select(
+        *identity, "channel", "sent", "role", F.transform(paragraphs, unless_prompt).alias("paragraphs")
+    )
     own = F.array_join(F.filter("paragraphs", lambda each: each["level"] == 0)["text"], "\n")
     return split.withColumns({
         "text": F.btrim(F.regexp_replace(own, r"\n\n\n+", "\n\n"), F.lit(" \t\n")),

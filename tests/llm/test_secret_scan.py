@@ -34,7 +34,7 @@ def files(spark, given):
 
 @pytest.fixture(scope="module")
 def dictionary(spark):
-    return frequent_words(files(spark, [(1, None, " ".join(DICTIONARY * 2).title() + " rare a a a"), (2, "", None)]), 7)
+    return frequent_words(files(spark, [(1, None, " ".join(DICTIONARY * 2).title() + " rare a a a"), (2, "", None)]))
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +67,20 @@ def test_coverage_counts_overlapping_words_once(spark, model, dictionary):
     assert rows(covered, "value", "coverage") == {("InsertOKEN", 1.0): 1, ("12your34", 0.5): 1}
 
 
+def test_coverage_equals_a_search_for_every_word_however_long(spark):
+    random, known = Random(1), [*DICTIONARY, "internationalisation"]
+    values = {"".join(random.choices([*known, "7", "x_", "Q"], k=random.randint(1, 6))) for _ in range(200)}
+
+    def covered(value):
+        return {at for word in known for match in re.finditer(word, value) for at in range(*match.span())}
+
+    model = SecretModel.fit(table(spark, FINDINGS, []), table(spark, "word string", zip(known)))
+    given = table(spark, "value string", zip(values))
+    found = dictionary_coverage(given, model.dictionary).join(given, F.xxhash64("value") == F.col("value_hash"))
+    expected = {(value, len(covered(value)) / len(value)): 1 for value in values if covered(value)}
+    assert rows(found, "value", "coverage") == expected
+
+
 def test_without_labelled_findings_every_candidate_is_reported(spark, dictionary):
     untaught = SecretModel.fit(table(spark, FINDINGS, []), dictionary)
     assert rows(scan_secrets(files(spark, [(1, None, finding(1)[2])]), untaught), "is_secret") == {(True,): 1}

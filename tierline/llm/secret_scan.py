@@ -60,7 +60,7 @@ class SecretModel:
         Findings without a value or label are ignored, and repeated ones count once. No forest is grown
         unless both labels occur, so that a scan errs towards reporting.
         """
-        dictionary = lookup_table(words.select(F.xxhash64(F.lower("word")).alias("word")).distinct())
+        dictionary = lookup_table(_hashed_words(words))
         columns = ["path", "before", "value", "after", "is_secret"]
         labelled = findings.select(*columns).dropna(subset=["value", "is_secret"]).distinct()
         sample = materialize(labelled.orderBy(F.xxhash64(*columns)).limit(settings.sample_size))
@@ -73,11 +73,11 @@ class SecretModel:
         return cls(forest.setMaxMemoryInMB(32).fit(examples), dictionary)
 
 
-def frequent_words(docs: DataFrame, size: int = 50_000) -> DataFrame:
-    """A dictionary from the corpus itself: its `size` most frequent words of four or more ASCII letters."""
-    found = F.regexp_extract_all("text", F.lit(f"[A-Za-z]{{{_SHORTEST_WORD},}}+"), 0)
+def frequent_words(docs: DataFrame, fewest_uses: int = 2) -> DataFrame:
+    """A dictionary from the corpus itself: all words of four or more ASCII letters that stand alone so often."""
+    found = F.regexp_extract_all("text", F.lit(f"(?<![{_TOKEN}])[A-Za-z]{{{_SHORTEST_WORD},}}+(?![{_TOKEN}])"), 0)
     counts = docs.select(F.explode(found).alias("word")).groupBy(F.lower("word").alias("word")).count()
-    return counts.orderBy(F.desc("count"), "word").limit(size).select("word")
+    return counts.where(F.col("count") >= fewest_uses).select("word")
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
@@ -109,6 +109,7 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source", thre
 
     A candidate is a secret at `threshold` or above. Values are never returned; the span locates them.
     A null path reads as empty, and a null id is reported as it is. See also `find_candidates`.
+    A long text is scanned whole. Other columns are ignored, and an empty table gives no rows.
     """
     candidates = materialize(find_candidates(docs, path))
     if model.forest is None:
@@ -145,6 +146,14 @@ def dictionary_coverage(findings: DataFrame, dictionary: DataFrame) -> DataFrame
     return covered.select("value_hash", (F.col("covered") / F.col("total")).alias("coverage"))
 
 
+def _hashed_words(words: DataFrame) -> DataFrame:
+    """A word too long to be looked up whole is entered as all its stretches of the longest size, which cover it."""
+    letters = words.select(F.lower("word").cast("binary").alias("letters"))
+    starts = F.sequence(F.lit(1), F.greatest(F.length("letters") - _LONGEST_WORD + 1, F.lit(1)))
+    stretch = F.substring("letters", F.col("start"), _LONGEST_WORD)
+    return letters.withColumn("start", F.explode(starts)).select(F.xxhash64(stretch).alias("word")).distinct()
+
+
 def _with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     hashed = findings.withColumn("value_hash", F.xxhash64("value"))
     covered = skew_join(hashed, dictionary_coverage(findings, dictionary), "value_hash", "left")

@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import CLASHING, documents, prose, table, words
 from tests.support import by, rows
 from tierline.errors import BadSource
-from tierline.llm import language
+from tierline.llm import language, toxicity
 from tierline.llm.language import LanguageModel, NGrams, drop_unidentified, identify_languages
 from tierline.llm.toxicity import Toxicity, ToxicityModel, score_toxicity
 
@@ -91,6 +91,27 @@ def test_toxic_texts_are_told_from_ordinary_ones(spark):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_the_score_follows_from_compressing_each_window_under_both_dictionaries(spark):
+    def codes(said):
+        return toxicity._coded([" ".join(said)])[0].tobytes()
+
+    contents = codes(words("vocabulary", 40)), codes(INSULTS)
+    compressors, texts = [toxicity._compressor(each) for each in contents], [remark(n, n, 40 * n) for n in range(1, 9)]
+
+    def margins(text):
+        windows = [codes(text.split()[start : start + 16]) + bytes(64) for start in range(0, len(text.split()), 16)]
+        return [len(compressors[0].compress(each)) - len(compressors[1].compress(each)) for each in windows]
+
+    def score(found):
+        worst = max(sum(max(margin - 2, 0) for margin in found[start : start + 8]) for start in range(len(found)))
+        return 1 / (1 + exp(3 - 2 * (worst / (min(len(found), 8) + 1)) ** 0.5))
+
+    model = ToxicityModel(toxicity.Dictionaries(*contents, window_words=16), threshold=2, intercept=-3, slope=2)
+    found = by(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id")
+    assert [found[at].score for at in range(len(texts))] == pytest.approx([score(margins(text)) for text in texts])
+    assert min(margins(texts[-1])) < 0 < max(margins(texts[-1]))
+
+
 @pytest.mark.parametrize("label, expected", [(None, 0), (0, 0), (1, 1)])
 def test_without_both_sides_every_text_scores_the_share_of_toxic_labels(spark, label, expected):
     docs = documents(spark, [(seed, remark(seed, 1)) for seed in range(20)])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import CLASHING, edited, prose, table, with_clashing_columns
 from tests.support import plan_of, recorded_plans, rows
+from tierline.errors import BadSource
 from tierline.llm import queries
 from tierline.llm.tables import SCHEMAS, read_table
 from tierline.sources.scratch import materialize
@@ -15,10 +16,10 @@ from tierline.sources.scratch import materialize
 ITEM, FOOTER, LONG = prose("item", 30), prose("footer", 10), prose("long", 20_000)
 
 
-def corpus_of(spark, folder, texts):
-    docs = [(doc_id, text, "aa" if doc_id == 1 else None, None, text and len(text)) for doc_id, text in texts]
+def corpus_of(spark, folder, texts, item=ITEM):
+    docs = [(doc_id, text, "aa" if doc_id == 1 else None, None, len(text or "")) for doc_id, text in texts]
     table(spark, SCHEMAS["documents"], docs).write.parquet(f"{folder}/documents.parquet")
-    table(spark, SCHEMAS["benchmark"], [(1, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
+    table(spark, SCHEMAS["benchmark"], [(1, item)]).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -55,6 +56,36 @@ def test_near_copies_with_scattered_edits_leave_no_fragment(spark, tmp_path):
     assert rows(docs, "doc_id", "text") == Counter([(1, "\n".join(lines))])
 
 
+def test_a_leak_goes_although_line_dedup_has_cut_it_up(spark, tmp_path):
+    lines = [prose(f"item line {number}", 10) for number in range(3)]
+    texts = [(1, f"{prose(1, 3000)}\n{lines[1]}"), (2, "\n".join([prose(2, 60), *lines]))]
+    pieces = corpus_pipeline.run(spark, corpus_of(spark, tmp_path, texts, item="\n".join(lines)))
+    assert set(rows(pieces, "doc_id")) == {(1,)}
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [1, 4, 4, 5, None]),
+        ("line_dedup", [1, 2, 3, 4, 4]),
+        ("simhash_near_dedup", [1, 2, 4]),
+        ("benchmark_decontamination", [1, 2, 3, 4, 4, 5, None]),
+        ("best_fit_packing", [1, 2, 3, 4, 4, 5, None]),
+    ],
+)
+def test_every_stage_takes_odd_rows(spark, tmp_path, name, kept):
+    copies = [(doc_id, prose("copied", 50)) for doc_id in (4, 4, 5, None)]
+    corpus = corpus_of(spark, tmp_path, [(1, LONG), (2, None), (3, ""), *copies])
+    docs = with_clashing_columns(read_table(spark, corpus, "documents"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus)
+    assert rows(result.where("piece = 0") if "piece" in result.columns else result, "doc_id") == Counter(zip(kept))
+
+
+def test_texts_without_any_language_label_are_refused(spark, tmp_path):
+    with pytest.raises(BadSource):
+        corpus_pipeline.run(spark, corpus_of(spark, tmp_path, [(2, prose(2, 50))]))
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_of(spark, tmp_path, [])).collect() == []
 

@@ -17,6 +17,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # Arrays with an entry for each word of so much text stay in the processor's cache.
 CHUNK_BYTES = 256 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_chunks(texts: pa.Array) -> Iterator[list[str]]:
@@ -58,6 +59,17 @@ def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)
 
 
+def keep_workers_small(spark: SparkSession) -> None:
+    """For a session whose Python workers run one operator after another, unless it has settings of its own.
+
+    Texts then reach them in batches of 4 MB rather than 64, and Arrow reuses the memory that numpy has
+    freed instead of holding on to a pool of its own.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+    spark.sparkContext.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
+
+
 def _expose_package() -> None:
     """Let local workers import an uninstalled checkout. On a cluster the package comes with --py-files."""
     environment = SparkSession.active().sparkContext.environment

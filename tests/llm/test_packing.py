@@ -65,3 +65,8 @@ def test_repeated_rows_are_packed_each_time_and_an_empty_table_not_at_all(spark)
     twice = pack_documents(documents(spark, [(1, "a b")] * 2).coalesce(1), tokenizer_file())
     assert twice.select("doc_id", "length", "offset").collect() == [(1, 3, 0), (1, 3, 3)]
     assert assemble_sequences(pack_documents(documents(spark, []), tokenizer_file())).collect() == []
+
+
+def test_tasks_never_share_a_sequence(spark):
+    packed = pack_documents(documents(spark, [(doc_id, "a") for doc_id in range(40)]), tokenizer_file())
+    assert packed.select("sequence_id", "offset").distinct().count() == 40

@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierline.functions.columns import evaluated_once
 from tierline.llm.batches import Batches, each_text, map_batches
 from tierline.llm.tokens import encoder
 from tierline.sources.scratch import materialize
@@ -92,7 +93,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, settings: Packing = Pac
     The tokenizer file is read here and broadcast, so executors need no copy of it.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    texts = docs.select(F.spark_partition_id().alias("partition"), F.col("doc_id").cast("long"), "text")
+    # Straight on a table made in memory, the optimiser would work out the partition itself, as 0 for every row.
+    texts = docs.select(evaluated_once(F.col("doc_id").cast("long")).alias("doc_id"), "text")
+    texts = texts.withColumn("partition", F.spark_partition_id())
     return map_batches(texts, partial(_pack, definition=definition, settings=settings), _PIECES)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 from tierline.llm.batches import Batches, as_lists, each_text
 
@@ -23,28 +24,27 @@ def terms_of(text: str) -> list[str]:
 
 
 def segments(batches: Batches, segment_bytes: int) -> Batches:
-    """The `POSTINGS` of rows with a `partition`, a `doc_id` and a `text`, about `segment_bytes` at a time."""
-    for number, (partition, documents) in enumerate(_gathered(batches, segment_bytes)):
-        yield from _inverted(partition << 32 | number, documents).to_batches(_ROWS_PER_BATCH)
+    """The `POSTINGS` of one task's rows of `doc_id` and `text`, about `segment_bytes` at a time."""
+    for segment, documents in enumerate(_gathered(batches, segment_bytes), TaskContext.get().partitionId() << 32):
+        yield from _inverted(segment, documents).to_batches(_ROWS_PER_BATCH)
 
 
 def _folded(text: str) -> bytes:
     return text.encode().translate(_FOLDING).strip()
 
 
-def _gathered(batches: Batches, segment_bytes: int) -> Iterator[tuple[int, list[tuple[int | None, bytes]]]]:
+def _gathered(batches: Batches, segment_bytes: int) -> Iterator[list[tuple[int | None, bytes]]]:
     documents, held = [], 0
     for batch in batches:
-        partition = batch["partition"][0].as_py()
         for doc_id, text in zip(batch["doc_id"].to_pylist(), map(_folded, each_text(batch["text"]))):
             if text:
                 documents.append((doc_id, text))
                 held += len(text) + _BYTES_PER_DOCUMENT
             if held >= segment_bytes:
-                yield partition, documents
+                yield documents
                 documents, held = [], 0
     if documents:
-        yield partition, documents
+        yield documents
 
 
 def _inverted(segment: int, documents: list[tuple[int | None, bytes]]) -> pa.Table:

@@ -66,7 +66,7 @@ class SearchIndex:
         than a segment is indexed whole, with memory in proportion. An empty table gives an empty index.
         """
         location = location or scratch_location(docs.sparkSession, "index")
-        texts = docs.select(F.spark_partition_id().alias("partition"), F.col("doc_id").cast("long"), "text")
+        texts = docs.select(F.col("doc_id").cast("long"), "text")
         map_batches(texts, partial(segments, segment_bytes=segment_bytes), POSTINGS).write.parquet(location)
         return cls.open(docs.sparkSession, location)
 

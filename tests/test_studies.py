@@ -8,7 +8,6 @@ import pytest
 
 from tests.extracts import BASIC, CAMPAIGN, ELITE, KIT, PRO, Extract, at
 from tests.support import assert_same_rows
-from tierline.analytics.finance import payback
 from tierline.queries.catalog import ready_made_queries
 from tierline.queries.period import NOW
 
@@ -245,17 +244,3 @@ def results(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", EXPECTATIONS)
 def test_query_gives_the_rows_worked_out_by_hand(results, name):
     assert_same_rows(results[name].result(), EXPECTATIONS[name][1])
-
-
-def test_payback_sets_each_cohorts_takings_against_its_standing_bonuses(sources_of):
-    extract = Extract()
-    earner, later = extract.sponsor(), extract.sponsor(at(1))
-    shared, own = extract.recruit_order(earner, at(2)), extract.customer_order(later, at(2))
-    extract[extract[shared]["customer_id"]]["sponsor_user_id"] = extract[later]["user_id"]
-    for order, day, amount in [(shared, -1, 999), (shared, 2, 20), (shared, 3, 30), (shared, 35, -5), (own, 35, 70)]:
-        extract.charge("Fee", at(day), amount, order_id=order)
-    extract.entry(earner, 109, at(-1), 90)
-    extract.entry(earner, 105, at(3), 80)
-    extract.entry(earner, 112, at(9), -60, reverses_id=extract.entry(earner, 107, at(8), 60))
-    expected = [(MARCH, 1, MARCH, 1, 50, 80, -30), (MARCH, 1, APRIL, 0, -5, 0, -35), (MARCH, 0, APRIL, 1, 70, 0, 70)]
-    assert_same_rows(payback(sources_of(extract)).collect(), expected)

@@ -5,11 +5,13 @@ from math import exp, log
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, documents, prose, table, words
 from tests.support import by, rows
 from tierline.errors import BadSource
 from tierline.llm import language, toxicity
+from tierline.llm.batches import per_text
 from tierline.llm.language import LanguageModel, NGrams, drop_unidentified, identify_languages
 from tierline.llm.toxicity import Toxicity, ToxicityModel, score_toxicity
 
@@ -112,6 +114,41 @@ def test_the_score_follows_from_compressing_each_window_under_both_dictionaries(
     assert min(margins(texts[-1])) < 0 < max(margins(texts[-1]))
 
 
+def fitted(spark, texts, is_toxic):
+    labels = table(spark, TOXIC_LABELS, [(at, int(is_toxic(at))) for at in range(len(texts))])
+    return ToxicityModel.fit(documents(spark, enumerate(texts)), labels)
+
+
+def test_both_dictionaries_are_learned_and_pull_margins_their_way(spark):
+    insult, courtesy = " ".join(INSULTS), "kindly warmest wishes"
+    texts = [f"{remark(seed, 0, 40)} {courtesy if seed % 4 else insult}" for seed in range(120)]
+    dictionaries = fitted(spark, texts, lambda at: at % 4 == 0).dictionaries
+    probes = documents(spark, enumerate(f"{prose(1, 30, 'qrstuvw')} {end}" for end in (courtesy, "", insult)))
+    polite, plain, rude = (row[0][0] for row in probes.select(dictionaries.margins()).collect())
+    assert polite < plain == 0 < rude
+
+
+def test_a_dictionary_keeps_every_typical_word_within_reach(spark):
+    vocabulary = sorted(set(words("insults", 12_000, "qrstuvwxyz")))
+    said = [Random(seed).sample(vocabulary, len(vocabulary)) for seed in range(12)]
+    texts = [*map(" ".join, said), *(remark(seed, 0, 2000) for seed in range(300))]
+    dictionaries = fitted(spark, texts, lambda at: at < 12).dictionaries
+    assert len(dictionaries.toxic) == 8 * len(set(toxicity._coded(vocabulary)[0].tolist()))
+    (margins,) = documents(spark, [(1, texts[0])]).select(dictionaries.margins()).first()
+    assert min(margins[:-1]) > 4 * Toxicity().window_words
+
+
+def test_words_that_only_fit_the_training_rows_earn_no_confidence(spark):
+    texts = [remark(seed, 0, 60) for seed in range(400)]
+    sample = table(spark, "text string", zip(texts)).select(F.hash(per_text(toxicity._families, "long")))
+    lucky = [at for at, (family,) in enumerate(sample.collect()) if family % Toxicity().folds == 0][:12]
+    marked = {at: f"{texts[at]} {INSULTS[0]} {texts[at]}" for at in lucky}
+    marked = {at: text for at, text in marked.items() if toxicity._families([text]) == toxicity._families([texts[at]])}
+    model = fitted(spark, [marked.get(at, text) for at, text in enumerate(texts)], marked.__contains__)
+    assert toxicity._coded([INSULTS[0]])[0][:1].tobytes() in model.dictionaries.toxic
+    assert score_toxicity(documents(spark, marked.items()), model).agg(F.max("score")).first()[0] < 0.1
+
+
 @pytest.mark.parametrize("label, expected", [(None, 0), (0, 0), (1, 1)])
 def test_without_both_sides_every_text_scores_the_share_of_toxic_labels(spark, label, expected):
     docs = documents(spark, [(seed, remark(seed, 1)) for seed in range(20)])

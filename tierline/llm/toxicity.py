@@ -11,6 +11,7 @@ so that a match is always a whole stem or word and never a few letters shared by
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,13 +24,11 @@ from tierline.llm.batches import as_lists, per_text
 from tierline.llm.bits import scramble
 from tierline.llm.tables import lookup_table
 from tierline.llm.words import Words, normalised
-from tierline.operators.joins import skew_join
+from tierline.operators.joins import skew_join, union_all
 from tierline.operators.ordered import first_rows
 from tierline.sources.scratch import materialize
 
 _STEM_BYTES, _CODE_BYTES = 5, 8
-# In training, one text counts as so many uses of a code at most.
-_MOST_USES = 4
 # Zstandard stores a block raw unless it can shrink it by a few bytes; a run of zeros grants those.
 _PADDING = bytes(64)
 _STRETCH_WINDOWS = 8
@@ -40,14 +39,17 @@ _THRESHOLDS = (0, 2, 4, 6, 8, 12, 16, 24, 32)
 class Toxicity:
     """Texts are compressed in windows of `window_words`. The model is fitted on `sample_size` labelled ids at most.
 
-    A dictionary holds up to `dictionary_codes` stems and words that are significantly more frequent on
-    its side, and at least `contrast` times so.
+    A dictionary holds every stem and word that several texts use and that is at least `contrast` times as
+    frequent on its side. For the toxic one, the log-likelihood ratio must exceed the logarithm of the number
+    of codes. The ordinary one asks for `ordinary_doubt` times that, since a code that is there by chance
+    accuses no text. For calibration, each of the sample's `folds` is measured by dictionaries of the others.
     """
 
     window_words: int = 64
     sample_size: int = 20_000
-    dictionary_codes: int = 4096
     contrast: float = 8.0
+    ordinary_doubt: float = 0.35
+    folds: int = 5
 
 
 @dataclass(frozen=True)
@@ -88,9 +90,12 @@ class ToxicityModel:
         Rows with a null id or label teach nothing, and an id labelled both ways is toxic. Without
         examples of both sides, every text scores near the share of toxic labels, or near 0 if there is none.
         """
-        sample = _sample(docs, labels, settings.sample_size)
-        dictionaries = _train_dictionaries(sample, settings)
-        measured = sample.select("toxic", dictionaries.margins().alias("margins"))
+        sample = _sample(docs, labels, settings)
+        *strangers, dictionaries = _train_dictionaries(sample, settings)
+        measured = union_all(
+            sample.where(F.col("fold") == fold).select("toxic", stranger.margins().alias("margins"))
+            for fold, stranger in enumerate(strangers)
+        )
         rows = measured.select("toxic", *(_evidence(F.col("margins"), each) for each in _THRESHOLDS)).collect()
         table = np.array(sorted(rows), float).reshape(-1, 1 + len(_THRESHOLDS))
         fits = [(*_logistic_fit(evidence, table[:, 0]), each) for evidence, each in zip(table.T[1:], _THRESHOLDS)]
@@ -102,7 +107,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: `doc_id`, the `score` from 0 to 1, `n_windows`, and the numbers of `suspect_windows`.
 
     The worst stretch of the whole text decides. A text that is null or has no words has no window
-    and gets the lowest score. Equal texts get equal scores, whatever their ids.
+    and gets the lowest score. Equal texts get equal scores, whatever their ids. A long text costs
+    time and memory in proportion, other columns are ignored, and an empty table gives no rows.
     """
     margins = F.col("margins")
     suspect = F.transform(margins, lambda margin, number: F.when(margin > model.threshold, number))
@@ -144,48 +150,73 @@ def _families(texts: list[str]) -> pa.Array:
     return pa.array([hashes.view(np.int64).min(initial=2**63 - 1) for hashes in triples], pa.int64())
 
 
-def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+def _sample(docs: DataFrame, labels: DataFrame, settings: Toxicity) -> DataFrame:
     """Labelled texts, one per family of copies: every word of a much-copied text would look typical of its side."""
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = lookup_table(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size))
+    chosen = lookup_table(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.sample_size))
     labelled = skew_join(docs.select("doc_id", "text"), chosen, "doc_id")
     texts = first_rows(labelled, ["doc_id"], [F.xxhash64("text")], 1).withColumn("family", per_text(_families, "long"))
-    return materialize(first_rows(texts, ["toxic", "family"], ["doc_id"], 1).select("toxic", "text"))
-
-
-def _train_dictionaries(sample: DataFrame, settings: Toxicity) -> Dictionaries:
-    """Rank codes by the log-likelihood ratio of their uses on the two sides."""
-    uses = sample.select("toxic", F.explode(per_text(_limited_uses, "array<long>")).alias("code"))
-    counts = materialize(uses.groupBy("code").agg(F.count("*").alias("uses"), F.sum("toxic").alias("toxic")))
-    n_codes, n_uses, n_toxic = counts.agg(F.count("*"), F.sum("uses"), F.sum("toxic")).first()
-    if not n_toxic or n_toxic == n_uses:
-        return Dictionaries(b"", b"", settings.window_words)
-
-    def typical(own: Column, share: float) -> bytes:
-        other = F.col("uses") - own
-        ratio = sum(
-            F.when(seen > 0, seen * F.log(seen / (F.col("uses") * expected))).otherwise(0.0)
-            for seen, expected in ((own, share), (other, 1 - share))
-        )
-        distinctive = (own / share >= settings.contrast * other / (1 - share)) & (ratio > np.log(n_codes))
-        best = counts.where(distinctive).orderBy(ratio.desc(), "code").select("code").take(settings.dictionary_codes)
-        return np.array([row.code for row in reversed(best)], np.int64).tobytes()
-
-    toxic, share = F.col("toxic"), n_toxic / n_uses
-    return Dictionaries(typical(F.col("uses") - toxic, 1 - share), typical(toxic, share), settings.window_words)
+    fold = F.pmod(F.hash("family"), F.lit(settings.folds)).alias("fold")
+    return materialize(first_rows(texts, ["toxic", "family"], ["doc_id"], 1).select("toxic", fold, "text"))
+
+
+def _train_dictionaries(sample: DataFrame, settings: Toxicity) -> list[Dictionaries]:
+    """For each fold the dictionaries that the other folds teach, and last those that the whole sample does."""
+    counts = _counts_without_each_fold(sample, settings.folds)
+    uses, toxic, share = F.col("uses"), F.col("toxic"), F.col("share")
+    totals = counts.groupBy("without").agg((F.sum(toxic) / F.sum(uses)).alias("share"), F.count("*").alias("codes"))
+    two_sided = F.broadcast(totals.where((share > 0) & (share < 1)))
+
+    sides = ((toxic, share), (uses - toxic, 1 - share))
+    ratio = sum(F.when(seen > 0, seen * F.log(seen / (uses * expected))).otherwise(0.0) for seen, expected in sides)
+    toxic_rate, ordinary_rate = (seen / expected for seen, expected in sides)
+    is_toxic = (toxic_rate >= settings.contrast * ordinary_rate) & (ratio > F.log("codes"))
+    is_ordinary = (ordinary_rate >= settings.contrast * toxic_rate) & (ratio > settings.ordinary_doubt * F.log("codes"))
+    typical = counts.where("texts > 1").join(two_sided, "without").where(is_toxic | is_ordinary)
+
+    contents = defaultdict(bytearray)
+    for without, side, _, code in sorted(typical.select("without", is_toxic, ratio, "code").collect()):
+        contents[without, side] += np.int64(code).tobytes()
+    return [
+        Dictionaries(bytes(contents[without, False]), bytes(contents[without, True]), settings.window_words)
+        for without in range(settings.folds + 1)
+    ]
+
+
+def _counts_without_each_fold(sample: DataFrame, folds: int) -> DataFrame:
+    """Each code's `texts`, its `uses` and the `toxic` ones among them, `without` a fold. Number `folds` omits none."""
+    used = sample.select("fold", "toxic", F.inline(per_text(_damped_uses, "array<struct<code: long, uses: int>>")))
+    counted = used.withColumns({"texts": F.lit(1), "toxic": F.col("toxic") * F.col("uses")})
+    sums = [F.sum(name).alias(name) for name in ("texts", "uses", "toxic")]
+    others = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(folds)), F.col("fold")))
+    by_fold = counted.groupBy("code", "fold").agg(*sums).withColumn("without", others)
+    return materialize(by_fold.groupBy("code", "without").agg(*sums))
+
+
+def _damped_uses(texts: list[str]) -> pa.Array:
+    """Each text's codes, with the number of different words that they follow, so that a repeated passage counts once.
+
+    Words come in bursts, so every doubling of that number counts as one more use.
+    """
 
+    def counted(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        word_before = np.repeat(np.roll(text[1::2], 1), 2)
+        _, firsts = np.unique(text + 3 * word_before, return_index=True)
+        return np.unique(text[firsts], return_counts=True)
 
-def _limited_uses(texts: list[str]) -> pa.Array:
     codes, sizes = _coded(texts)
-    ordered = map(np.sort, np.split(codes.view(np.int64), np.cumsum(sizes)[:-1]))
-    uses = [np.delete(each, np.flatnonzero(each[_MOST_USES:] == each[:-_MOST_USES])) for each in ordered]
-    return as_lists(np.concatenate(uses), np.array([len(each) for each in uses]))
+    distinct, uses = zip(*map(counted, np.split(codes.view(np.int64), np.cumsum(sizes)[:-1])))
+    _, doublings = np.frexp(np.concatenate(uses))
+    damped = pa.StructArray.from_arrays([np.concatenate(distinct), doublings], ["code", "uses"])
+    return as_lists(damped, np.array([len(each) for each in distinct]))
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    margin = b"\xff" * _CODE_BYTES
+    """Its window and tables grow with the dictionary, so that all of that stays in reach."""
+    margin, bits = b"\xff" * _CODE_BYTES, max(len(content).bit_length() + 1, 16)
+    sizes = {"window_log": bits + 1, "hash_log": bits, "chain_log": bits - 1}
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, min_match=4, window_log=17, hash_log=16, chain_log=15, search_log=1
+        strategy=zstandard.STRATEGY_GREEDY, min_match=4, search_log=1, **sizes
     )
     dictionary = zstandard.ZstdCompressionDict(margin + content + margin, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)

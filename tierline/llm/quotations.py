@@ -23,6 +23,7 @@ _ATTRIBUTION = r"(?md)^.*+(?<=wrote:|writes:|schrieb:|écrit :|escribió:)\n(?=\
 _PARAGRAPH = r"(?md)^([ \t>]*+)(?:.++(?:\n\1[^ \t>\n].*+)*+)?"
 _SHALLOW_QUOTE = r"(?md)^(?:[ \t]*+>){1,2}+(?![ \t]*+>)"
 _SENTENCE_END = r"[.!?。] "
+_FIRST_SENT = ("sent", "digest")
 
 
 def link_quotations(messages: DataFrame, min_chars: int = 12) -> DataFrame:
@@ -30,22 +31,27 @@ def link_quotations(messages: DataFrame, min_chars: int = 12) -> DataFrame:
 
     The parent is an earlier message of the channel: of those quoted at the shallowest level, the one
     quoted most, and then the latest. So if the parent is missing, a nested quote leads to the one
-    before. A sentence counts from `min_chars` letters and digits; a message quoted whole always does.
+    before. A sentence of fewer than `min_chars` letters and digits, such as a greeting, names no original
+    if several messages wrote it, unless it is both a whole message and a whole quote.
 
     A null text is empty, null channels are one channel, and a null `sent` is the earliest; ids break
     ties in time. A null id is replaced by a hash of the row. Of rows that share an id, the first sent stands.
     Lines that start with ">>> " are code, not a quote, in a message that has no shallower quote. A long
     text costs its length, and an empty table gives no rows.
+
+    Links are found from hashes alone. The texts are shuffled once, by id, and `build_conversations` adds one more.
     """
-    parsed = materialize(first_rows(_parsed(messages, min_chars), ["message_id"], ["sent", "digest"], 1))
-    passages = parsed.select(F.struct("sent", "message_id").alias("message"), F.inline("passages"))
-    originals = passages.where("level = 0").groupBy("passage").agg(F.min("message").alias("original"))
-    quotes = skew_join(passages.where("level > 0"), originals, "passage").where("original < message")
+    parsed = materialize(_parsed(messages, min_chars))
+    standing = skew_join(parsed, _superseded(parsed), ["message_id", "digest"], "left_anti")
+    passages = standing.select(F.struct("sent", "message_id").alias("message"), F.inline("passages"))
+    found = skew_join(passages.where("level > 0"), _originals(passages), "passage")
+    quotes = found.where("(is_telling OR is_unique) AND original < message")
     quoted = quotes.groupBy("message.message_id", "level", "original").agg(F.sum("chars").alias("chars"))
     parents = first_rows(quoted, ["message_id"], ["level", F.desc("chars"), F.desc("original")], 1).select(
         "message_id", F.col("original.message_id").alias("parent_id"), F.col("level").alias("quote_level")
     )
-    return parsed.drop("passages", "digest").join(materialize(parents), "message_id", "left")
+    texts = first_rows(parsed.drop("passages"), ["message_id"], _FIRST_SENT, 1).drop("digest")
+    return texts.join(materialize(parents), "message_id", "left")
 
 
 def build_conversations(linked: DataFrame, turns_per_part: int = 64) -> DataFrame:
@@ -78,6 +84,21 @@ def build_conversations(linked: DataFrame, turns_per_part: int = 64) -> DataFram
     )
 
 
+def _superseded(parsed: DataFrame) -> DataFrame:
+    """The `message_id` and `digest` of rows whose id belongs to a different row that was sent first."""
+    versions = parsed.select("message_id", F.struct(*_FIRST_SENT).alias("version"))
+    bounds = versions.groupBy("message_id").agg(F.min("version").alias("first"), F.max("version").alias("last"))
+    later = skew_join(versions, materialize(bounds.where("first != last")), "message_id").where("version != first")
+    return materialize(later.select("message_id", "version.digest").distinct())
+
+
+def _originals(passages: DataFrame) -> DataFrame:
+    """Each passage's `original`: its only writer, if it `is_unique`, or else the first for whom it is telling."""
+    is_unique = F.min("message") == F.max("message")
+    original = F.when(is_unique, F.min("message")).otherwise(F.min(F.when(F.col("is_telling"), F.col("message"))))
+    return passages.where("level = 0").groupBy("passage").agg(original.alias("original"), is_unique.alias("is_unique"))
+
+
 def _markup(message: Column) -> Column:
     role = F.regexp_replace(F.coalesce(message["role"], F.lit("unknown")), r"[<|>\n]|^(?=end$)", "_")
     content = F.replace(message["content"], F.lit("<|"), F.lit("< |"))
@@ -100,16 +121,17 @@ def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
         unspaced = F.replace(F.regexp_replace(unwrapped, _SENTENCE_END, "\n"), F.lit(" "))
         return F.split(F.regexp_replace(unspaced, r"[^\p{L}\p{N}\n]+", ""), "\n")
 
-    def with_whole(sentences: Column) -> Column:
-        long_enough = F.filter(sentences, lambda sentence: F.length(sentence) >= min_chars)
-        return F.array_remove(F.array_union(long_enough, F.array(F.concat_ws("", sentences))), "")
-
     def hashed_passages(level: Column) -> Column:
-        def hashed(passage: Column) -> Column:
-            return record(level=level, passage=F.xxhash64("channel", passage), chars=F.length(passage))
+        def hashed(passage: Column, place: Column) -> Column:
+            chars = F.length(passage)
+            is_telling = (place == 0) | (chars >= min_chars)
+            return record(level=level, passage=F.xxhash64("channel", passage), chars=chars, is_telling=is_telling)
 
         sentences = F.flatten(F.transform(F.filter("paragraphs", lambda each: each["level"] == level), sentences_of))
-        return F.transform(F.transform(F.array(sentences), with_whole)[0], hashed)
+        return F.transform(F.transform(F.array(sentences), after_whole)[0], hashed)
+
+    def after_whole(sentences: Column) -> Column:
+        return F.array_remove(F.array_union(F.array(F.concat_ws("", sentences)), sentences), "")
 
     digest = F.xxhash64("channel", "sent", "role", "text")
     text = F.regexp_replace(F.replace(F.coalesce("text", F.lit("")), F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION, "")

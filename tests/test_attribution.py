@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, by, ids, plan_of, recorded_plans, ro
 from tests.work import measured
 from tierline.functions.times import moment
 from tierline.operators.attribution import attribute
+from tierline.operators.fees import RENEWAL, net_fees
 from tierline.plans.attribution import ATTRIBUTED, attributed_transactions, publish_attribution
 from tierline.queries.attribution import link_enrollment_charges
 from tierline.queries.attribution_sql import LINKED_ENROLLMENT_CHARGES
@@ -185,6 +186,18 @@ def test_lookups_and_sign_ups_share_one_shuffle_of_a_single_scan_of_the_transact
     assert len(re.findall(r"Exchange hashpartitioning\(user_id#\w+, time_slice", plans[-1])) == 1
 
 
+def test_a_fee_type_is_lower_cased_once_and_only_after_other_users_charges_are_dropped(spark, sources_of):
+    extract = Extract()
+    member = Member(extract)
+    fee = extract.charge("MEMBERSHIP™ ELITE ", at(1), 150, order_id=member.order(PRO))
+    with recorded_plans() as plans:
+        fees = net_fees(sources_of(extract), users=ids(spark, "user_id", extract[member.promoter]["user_id"]))
+    assert rows(fees, "transaction_id", "fee_kind") == {(fee, RENEWAL): 1}
+    (scanning,) = (plan for plan in plans if re.search(r"FileScan parquet \[transaction_id[^]]*success", plan))
+    assert scanning.count("lower(type_name") == 1
+    assert re.search(r"Filter .*success.*xxhash64", scanning.partition("lower(type_name")[2])
+
+
 def with_many_charges(spark, sources_of, members, count, member_of, second_of):
     """Members with one order each, and charges whose member and time are expressions of their number."""
     extract = Extract()

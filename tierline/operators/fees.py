@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierline.functions.columns import first_match
-from tierline.functions.text import contains, equals, folded
+from tierline.functions.columns import evaluated_once, first_match
+from tierline.functions.text import contains, folded
 from tierline.functions.times import DAY, period_of, plus_days, plus_months
 from tierline.operators.attribution import attribute
 from tierline.operators.joins import skew_join
@@ -20,16 +20,17 @@ UPGRADE_WORDS = "to Elite"
 SHORTEST_MONTH_DAYS, LONGEST_MONTH_DAYS = 28, 31
 
 
-def fee_kind(rules: PayoutRules = PAYOUT_RULES) -> Column:
-    """Which fee a transaction is, if any. An amount right between the two bands is neither."""
+def fee_kind(folded_type: Column, rules: PayoutRules = PAYOUT_RULES) -> Column:
+    """Which fee a transaction of a `folded` type is, if any. An amount right between the two bands is neither."""
     amount = F.col("amount")
-    is_enrollment = contains("type_name", ELITE_ENROLLMENT_TYPE) | contains("description", UPGRADE_WORDS)
+    is_never_fee = folded_type.isin([folded(F.lit(name)) for name in rules.never_fee_types])
+    is_enrollment = folded_type.contains(ELITE_ENROLLMENT_TYPE.lower()) | contains("description", UPGRADE_WORDS)
     is_renewal_amount = (amount > rules.renewal_fee_above) & (amount < rules.enrollment_fee_above)
     return first_match(
         [
-            (F.isnull("type_name") | equals("type_name", *rules.never_fee_types), None),
+            (folded_type.isNull() | is_never_fee, None),
             ((amount > rules.enrollment_fee_above) & is_enrollment, ENROLLMENT),
-            (is_renewal_amount & contains("type_name", ELITE_RENEWAL_TYPE), RENEWAL),
+            (is_renewal_amount & folded_type.contains(ELITE_RENEWAL_TYPE.lower()), RENEWAL),
         ]
     )
 
@@ -39,13 +40,19 @@ def net_fees(sources: Sources, rules: PayoutRules = PAYOUT_RULES, users: DataFra
 
     Only fees, refunds and the enrolments from which they may inherit an order are attributed. Long
     descriptions are replaced by a digest, `wording`, before the first shuffle. For `users`, see `attribute`.
+
+    Lower-casing a name that holds a sign such as ™ is slow, so it is done once for a transaction, and
+    only after the cheap tests of its success and its user.
     """
-    wording = F.sha2(F.to_json(F.array(folded("type_name"), folded("description"))), 256)
+    folded_type = F.col("folded_type")
+    wording = F.sha2(F.to_json(F.array(folded_type, folded("description"))), 256)
     is_fee, is_refund = F.isnotnull("fee_kind"), F.col("amount") < rules.refund_below
     relevant = (
-        sources.transactions.withColumn("fee_kind", fee_kind(rules))
-        .where(is_fee | is_refund | contains("type_name", ENROLLMENT_TYPE))
+        sources.transactions.withColumn("folded_type", evaluated_once(folded("type_name")))
+        .withColumn("fee_kind", fee_kind(folded_type, rules))
+        .where(is_fee | is_refund | folded_type.contains(ENROLLMENT_TYPE.lower()))
         .withColumn("wording", F.when(F.col("fee_kind") == ENROLLMENT, wording))
+        .drop("folded_type")
     )
     attributed = materialize(
         attribute(sources.replacing(card_transactions=relevant), users=users)

@@ -59,8 +59,11 @@ class Timelines:
         return own.withColumns(self._scanned(keys, [SLICE]))
 
     def answers(self, owner: str) -> dict[str, Column]:
-        """The lookups within a slice. Its carried row comes first, whichever way they look."""
-        return self._scanned([SLICE, *self._keys(owner)], [*self.order, "_kind"], leading=["_is_own"])
+        """The lookups within a slice. Its carried row comes first, whichever way they look.
+
+        The owner leads the sort key: Spark compares the first column without fetching rows, and most slices are 0.
+        """
+        return self._scanned([*self._keys(owner), SLICE], [*self.order, "_kind"], leading=["_is_own"])
 
     def _scanned(self, keys: Sequence[str], order: Sequence[str], leading: Sequence[str] = ()) -> dict[str, Column]:
         group = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)

@@ -110,6 +110,15 @@ def test_odd_rows_in_an_index_that_is_opened_again(spark, location):
     assert [row.doc_id for row in found.where("query_id = 5").orderBy("rank").collect()] == [-7, 6, 6, None]
 
 
+def test_indexes_built_apart_rank_like_one_of_all_their_documents(spark):
+    docs = [(doc_id, f"{prose(doc_id % 7, 3 + doc_id % 5)} shared") for doc_id in range(60)]
+    deliveries = [docs[::2], [], docs[1::2], docs[:3]]
+    first, *later, last = (SearchIndex.build(documents(spark, each)) for each in deliveries)
+    asked = [(1, "shared"), (2, prose(3, 7))]
+    found = first.combined_with(*later).combined_with(last).search(asking(spark, asked))
+    assert rows(found) == plain_search([*docs, *docs[:3]], asked, 50)
+
+
 def test_empty_tables(spark):
     assert SearchIndex.build(documents(spark, [])).search(asking(spark, [(1, "word")])).collect() == []
     assert SearchIndex.build(documents(spark, [(1, "word")])).search(asking(spark, [])).collect() == []

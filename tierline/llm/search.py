@@ -21,7 +21,7 @@ from tierline.llm.batches import list_column, map_batches, per_text
 from tierline.llm.postings import EVERY_DOCUMENT, POSTINGS, segments, terms_of
 from tierline.llm.tables import lookup_table
 from tierline.llm.top_scores import ScoredList, top_scores
-from tierline.operators.joins import skew_join
+from tierline.operators.joins import skew_join, union_all
 from tierline.operators.ordered import first_rows
 from tierline.sources.scratch import materialize, scratch_location
 
@@ -75,6 +75,19 @@ class SearchIndex:
         """An index that was built earlier."""
         return cls(spark.read.schema(POSTINGS).parquet(location))
 
+    def combined_with(self, *others: SearchIndex) -> SearchIndex:
+        """One index of this one's documents and the others', so that a growing corpus indexes only its new texts.
+
+        Nothing is rewritten or shuffled. Counts and lengths are totalled at each search, so the scores are
+        those of indexing all texts together. A document that is in several of the indexes counts in each.
+        """
+        parts = [self, *others]
+        renumbered = (
+            part.postings.withColumn("segment", F.col("segment") * len(parts) + number)
+            for number, part in enumerate(parts)
+        )
+        return SearchIndex(union_all(renumbered))
+
     def search(self, queries: DataFrame, ranking: Ranking = Ranking()) -> DataFrame:
         """For each `query_id` with a `text`, its best documents: `query_id`, `rank` from 1, `doc_id` and `score`.
 

@@ -13,7 +13,7 @@ from hypothesis import strategies as some
 from tests.llm.corpus import CLASHING, NO_BROADCASTS, documents, edited, lowest_reachable, prose, table, words
 from tests.support import plan_of, rows
 from tests.work import measured
-from tierline.llm import line_tiles
+from tierline.llm import line_dedup, line_tiles
 from tierline.llm.line_buckets import line_keys, survey_lines
 from tierline.llm.line_dedup import LineDedup, crowd_tiles, dedup_lines
 from tierline.llm.lines import Lines, are_similar, encode_lines
@@ -191,6 +191,32 @@ def test_the_work_for_one_large_family_grows_in_proportion(spark):
     assert shuffled(1000) < 32 and shuffled(16_000) < 32
 
 
+def lines_with_one_passage(count):
+    """Unlike lines that quote one passage and share further words by chance, and a near copy of every tenth."""
+    random, vocabulary = Random(5), words("vocabulary", 3000)
+    lines = [" ".join([*words("passage", 40), *random.choices(vocabulary, k=60)]) for _ in range(count)]
+    return lines, [edited(line, 70) for line in lines[::10]]
+
+
+def test_the_words_of_a_crowded_line_do_not_travel_once_for_each_chance_meeting(spark):
+    lines, copies = lines_with_one_passage(600)
+    with measured(spark) as work:
+        found = cleaned(spark, enumerate(lines + copies), tile_lines=200)
+    assert found == Counter(enumerate(lines + [""] * len(copies)))
+    assert work.shuffled_by("(shard#") < 8 * len(lines)
+
+
+def test_a_crowd_too_large_for_one_task_is_compared_in_passes(spark, monkeypatch):
+    lines, copies = lines_with_one_passage(200)
+    encoded = encode_lines(lines + copies)
+    hashes, spelt = encoded.field("line").to_pylist(), spark.createDataFrame(pa.Table.from_struct_array(encoded))
+    monkeypatch.setattr(line_dedup, "_WORDS_PER_PARCEL", 1000)
+    monkeypatch.setattr(line_dedup, "_WORDS_PER_SHARD", 700_000)
+    crowd = spelt.selectExpr("0L AS head", "line")
+    groups = line_dedup._similar_groups(crowd, spelt, WEIGHTS, 1, LineDedup(tile_lines=70))
+    assert rows(groups) == Counter((max(pair), min(pair)) for pair in zip(hashes[:200:10], hashes[200:]))
+
+
 def test_odd_rows(spark):
     long = prose("long", 30_000)
     before_and_after = [

@@ -173,6 +173,10 @@ def test_near_copies_share_one_neighbourhood_however_many_shards_there_are(spark
     assert list(found.values()) == [2]
 
 
+def test_exact_copies_read_by_many_tasks_are_not_compared(spark):
+    assert neighbourhoods(spark, [prose(1, 50)] * 200, partitions=24, shards=3).isEmpty()
+
+
 def test_similar_lines_share_a_neighbourhood_also_through_busy_keys(spark):
     lines, similar = drifting_lines()
     hashes = encode_lines(lines).field("line").to_pylist()

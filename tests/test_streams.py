@@ -172,6 +172,24 @@ def test_an_orders_state_changes_only_with_its_version_or_its_first_two_payments
     assert changes() == [(extract[order], [early, first, second])]
 
 
+def test_an_order_that_moves_and_returns_is_followed_without_a_python_call_per_order(spark, tmp_path, location):
+    extract = Extract()
+    home, away = extract.account(), extract.account()
+    order = extract.order(home, at(0))
+    orders, paid = (Feed(spark, extract, table, tmp_path) for table in ("member_orders", "recurring_payments"))
+    seen = []
+    for account in (home, away, away, home):
+        extract[order]["customer_id"] = account
+        orders.deliver(order)
+        stream = changed_orders(orders.stream(), paid.stream())
+        query = publish_batches(stream, location, lambda _, batch: seen.extend(batch.collect()))
+        query.awaitTermination()
+    accounts = [(row.latest.customer_id, [each.customer_id for each in row.placements]) for row in seen]
+    assert accounts == [(home, [home]), (away, [home, away]), (home, [home, away])]
+    assert seen[0].revision < seen[1].revision < seen[2].revision
+    assert [each.operatorName for each in query.lastProgress.stateOperators] == ["stateStoreSave"]
+
+
 def test_a_batch_reads_no_more_as_the_history_grows_and_a_restart_sees_moves(spark, sources_of, tmp_path, location):
     extract = Extract()
     sponsors = [extract.sponsor() for _ in range(3000)]

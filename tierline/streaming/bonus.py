@@ -17,6 +17,7 @@ from tierline.operators.ordered import first_rows
 from tierline.plans.load import LoadRun
 from tierline.plans.state import BY_SPONSOR, Scope
 from tierline.rules import BONUS_RULES, BonusRules
+from tierline.session import SETTINGS, configured
 from tierline.sources.scratch import materialize
 from tierline.sources.store import Draft
 from tierline.sources.tables import Sources
@@ -29,6 +30,9 @@ REACH = "reach"
 MOVEMENTS = "bonus_movements"
 NET_BONUSES = "net_bonuses"
 
+# There is state for every order, so it is kept off the heap unless the session names a store of its own.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def _utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
@@ -70,7 +74,9 @@ def follow_orders_and_payments(
         needed = scope.sources(sources).replacing(**as_source_tables(known))
         LoadRun(draft, needed, chosen, clock(), scope.sponsors, rules).write()
 
-    return publish_batches(changed_orders(orders, payments), state_location, refresh, every)
+    store = sources.spark.conf.get(_STATE_STORE, None) or SETTINGS[_STATE_STORE]
+    with configured(sources.spark, {_STATE_STORE: store}):
+        return publish_batches(changed_orders(orders, payments), state_location, refresh, every)
 
 
 def _newest(known_orders: DataFrame) -> DataFrame:

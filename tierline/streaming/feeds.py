@@ -80,7 +80,8 @@ def publish_batches(
     """Publish what `apply` writes for each batch as one version of `location`, together with the batch's number.
 
     After a stop Spark may hand over the last batch again. If that one is already published it is only
-    read through, which lets stateful steps before it save their state.
+    read through, which lets stateful steps before it save their state. Of an aggregation, a batch holds
+    the groups that it has rows for.
     """
     spark = stream.sparkSession
 
@@ -97,4 +98,4 @@ def publish_batches(
         draft.notes[LAST_BATCH] = number
         draft.publish()
 
-    return start(stream.writeStream.foreachBatch(publish), location, every)
+    return start(stream.writeStream.outputMode("update").foreachBatch(publish), location, every)

@@ -1,28 +1,26 @@
 """Keyed stream state with all that the bonus needs to know of an order: its latest version and first two payments.
 
 A batch meets only the state of the orders that it names, so the history of the feeds is never read again.
+The state is a Spark aggregation, with a few numbers for each arrival that led where it was read.
 """
 
-import json
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tierline.functions.columns import evaluated_once, record
 from tierline.functions.times import micros_of
+from tierline.operators.joins import union_all
 from tierline.operators.renewals import SLOTS, good_deliveries
-from tierline.sources.schemas import SCHEMAS
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_KNOWN_ORDER = (
-    f"order_id long, revision long, latest {SCHEMAS['member_orders'].simpleString()}, "
-    "placements array<struct<customer_id long, order_ts timestamp_ntz>>, "
-    "payments array<struct<payment_id long, created_ts timestamp_ntz>>"
-)
+_RANKING = ("order_id", "is_payment", "time", "tie_break")
+# The property by which a stream tells its tasks the number of their batch.
+_BATCH_NUMBER = "streaming.sql.batchId"
 
 
 def changed_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -32,17 +30,38 @@ def changed_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     `status_ts`. `payments` are its first two good ones, followed by any that a late arrival has displaced,
     since stored trackings may still name those. `placements` are the accounts and times that it has had.
     `revision` grows with every change. Repeats, and payments after the first two, change nothing.
+    The stream must be written in update mode.
     """
-    item = F.to_json(F.struct("*"), _EXACT_TIMES)
-    latest_first = -F.coalesce(micros_of("status_ts"), F.lit(0))
-    versions = orders.select("order_id", F.lit(0), latest_first, F.xxhash64(item), item)
-    good = good_deliveries(payments).withColumnRenamed("payment_ts", "created_ts")
-    paid = good.select("order_id", F.lit(1), micros_of("created_ts"), "payment_id", item)
-    arrivals = versions.union(paid).toDF("order_id", "is_payment", "time", "tie_break", "item")
-    changes = arrivals.mapInArrow(_leading(len(SLOTS)), arrivals.schema).groupBy("order_id").applyInPandasWithState(
-        _advance(len(SLOTS)), "known string", "known string", "append", GroupStateTimeout.NoTimeout
+    row, latest_first = F.struct("*"), -F.coalesce(micros_of("status_ts"), F.lit(0))
+    versions = orders.select("order_id", F.lit(0), latest_first, F.xxhash64(F.to_json(row, _EXACT_TIMES)), row)
+    paid = good_deliveries(payments).select("order_id", F.lit(1), micros_of("payment_ts"), "payment_id", "payment_ts")
+    arrivals = union_all([versions.toDF(*_RANKING, "version"), paid.toDF(*_RANKING, "created_ts")])
+    numbered = arrivals.withColumn("batch", F.lit(0).cast("long")).schema
+
+    is_payment = F.col("is_payment") == 1
+    placement = record(customer_id="version.customer_id", order_ts="version.order_ts")
+    version = record(batch="batch", time="time", digest="tie_break", placement=placement)
+    precedence = record(age=-F.col("batch"), time="time", digest="tie_break")
+    payment = record(created_ts="created_ts", payment_id="tie_break", batch="batch")
+    state = arrivals.mapInArrow(_leading(len(SLOTS)), numbered).groupBy("order_id").agg(
+        F.max("batch").alias("revision"),
+        F.min_by("version", F.when(~is_payment, precedence)).alias("latest"),
+        F.collect_set(F.when(~is_payment, version)).alias("versions"),
+        F.collect_set(F.when(is_payment, payment)).alias("paid"),
+    )
+    known = (
+        state.where(F.isnotnull("latest"))
+        .withColumn("versions", evaluated_once(_first_of_each_batch(F.sort_array("versions"))))
+        .withColumn("paid", evaluated_once(_leading_on_arrival(F.sort_array("paid"), len(SLOTS))))
+    )
+    revision, (last, previous) = F.col("revision"), (F.try_element_at("versions", F.lit(at)) for at in (-1, -2))
+    is_new_version = (last["batch"] == revision) & ~last["digest"].eqNullSafe(previous["digest"])
+    is_newly_paid = F.array_contains("paid.batch", revision)
+    payments = F.transform("paid", lambda each: record(payment_id=each["payment_id"], created_ts=each["created_ts"]))
+    placements = F.array_distinct("versions.placement")
+    return known.where(is_new_version | is_newly_paid).select(
+        "order_id", "revision", "latest", placements.alias("placements"), payments.alias("payments")
     )
-    return changes.select(F.inline(F.array(F.from_json("known", _KNOWN_ORDER, _EXACT_TIMES))))
 
 
 def as_source_tables(known: DataFrame) -> dict[str, DataFrame]:
@@ -55,39 +74,43 @@ def as_source_tables(known: DataFrame) -> dict[str, DataFrame]:
 
 
 def _leading(count: int) -> Callable:
-    """Keep only each order's first distinct arrivals of either kind, so that a flood stays where it was read."""
+    """Keep only each order's first distinct arrivals of either kind, so that a flood stays where it was read.
+
+    Each gets the number of its `batch`, which unlike a clock never goes back and is the same after a restart.
+    """
 
     def leading(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batch = int(TaskContext.get().getLocalProperty(_BATCH_NUMBER))
         for chunk in chunks:
-            keys = np.column_stack([column.to_numpy() for column in chunk.drop_columns("item").columns])
+            keys = np.column_stack([chunk[name].to_numpy() for name in _RANKING])
             distinct, positions = np.unique(keys, axis=0, return_index=True)
             is_late = (distinct[count:, :2] == distinct[:-count, :2]).all(axis=1)
-            yield chunk.take(np.delete(positions, np.flatnonzero(is_late) + count))
+            kept = chunk.take(np.delete(positions, np.flatnonzero(is_late) + count))
+            yield kept.append_column("batch", pa.repeat(batch, len(kept)))
 
     return leading
 
 
-def _advance(count: int) -> Callable:
-    def advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        versions, arrived = leaders = [], []
-        for chunk in chunks:
-            for _, is_payment, *arrival in chunk.to_numpy().tolist():
-                leaders[is_payment][:] = sorted({*leaders[is_payment], tuple(arrival)})[:count]
-
-        nothing = {"order_id": int(key[0]), "revision": 0, "latest": None, "placements": [], "payments": []}
-        before = json.loads(state.get[0]) if state.exists else nothing
-        new = [payment for *_, item in arrived if (payment := json.loads(item)) not in before["payments"]]
-        ranked = sorted(before["payments"] + new, key=lambda payment: (payment["created_ts"], payment["payment_id"]))
-        known = before | {"payments": ranked[:count] + [payment for payment in ranked[count:] if payment not in new]}
-        if versions:
-            known["latest"] = json.loads(versions[0][-1])
-            placement = {name: known["latest"].get(name) for name in ("customer_id", "order_ts")}
-            if placement not in known["placements"]:
-                known["placements"] = [*known["placements"], placement]
-        if known != before:
-            text = json.dumps(known | {"revision": known["revision"] + 1})
-            state.update((text,))
-            if known["latest"]:
-                yield pd.DataFrame({"known": [text]})
-
-    return advance
+def _first_of_each_batch(versions: Column) -> Column:
+    return _sifted(versions, lambda kept, each: ~F.array_contains(kept["batch"], each["batch"]))
+
+
+def _leading_on_arrival(payments: Column, count: int) -> Column:
+    """The distinct payments that were among the first `count` at the end of the batch that brought them."""
+
+    def leads(kept: Column, each: Column) -> Column:
+        ahead = F.filter(kept, lambda other: other["batch"] <= each["batch"])
+        return (F.size(ahead) < count) & ~F.exists(kept, lambda other: identity(other) == identity(each))
+
+    def identity(payment: Column) -> Column:
+        return record(created_ts=payment["created_ts"], payment_id=payment["payment_id"])
+
+    return _sifted(payments, leads)
+
+
+def _sifted(items: Column, stays: Callable[[Column, Column], Column]) -> Column:
+    """The items of an array that pass a test, which also sees those kept before them."""
+    nothing = F.slice(items, 1, 0)
+    return F.aggregate(
+        items, nothing, lambda kept, each: F.when(stays(kept, each), F.concat(kept, F.array(each))).otherwise(kept)
+    )

@@ -14,7 +14,7 @@ from tests.llm.corpus import CLASHING, NO_BROADCASTS, documents, edited, lowest_
 from tests.support import plan_of, rows
 from tests.work import measured
 from tierline.llm import line_dedup, line_tiles
-from tierline.llm.line_buckets import line_keys, survey_lines
+from tierline.llm.line_buckets import line_keys, survey_lines, take_census
 from tierline.llm.line_dedup import LineDedup, crowd_tiles, dedup_lines
 from tierline.llm.lines import Lines, are_similar, encode_lines
 from tierline.llm.words import Words, normalised
@@ -173,6 +173,14 @@ def test_near_copies_share_one_neighbourhood_however_many_shards_there_are(spark
     assert list(found.values()) == [2]
 
 
+def test_every_word_and_line_of_every_text_is_counted(spark):
+    texts = [f"{prose(number, 3)}\n\n{prose(-number, 2)}" for number in range(5000)]
+    census = take_census(table(spark, "key long, text string", enumerate([*texts, None, ""])).repartition(3))
+    slots = (Lines(texts).words % len(census.uses)).astype(np.int64)
+    assert census.uses.sum() == 25_000 and np.array_equal(census.uses, np.bincount(slots, minlength=len(census.uses)))
+    assert rows(census.occurrences, "place.*") == Counter((key, line_no) for key in range(5000) for line_no in (0, 2))
+
+
 def test_exact_copies_read_by_many_tasks_are_not_compared(spark):
     assert neighbourhoods(spark, [prose(1, 50)] * 200, partitions=24, shards=3).isEmpty()
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING, edited, prose, table, with_clashing_columns
-from tests.support import plan_of, recorded_plans, rows
+from tests.support import Crash, plan_of, recorded_plans, rows
 from tierline.errors import BadSource
-from tierline.llm import queries
+from tierline.llm import line_dedup, queries
 from tierline.llm.tables import SCHEMAS, read_table
 from tierline.sources.scratch import materialize
 
@@ -125,3 +125,16 @@ def test_operators_built_on_dataframe_functions_start_no_python(spark, sample_ex
     with recorded_plans() as plans:
         plans.append(plan_of(query(spark, str(sample_extracts / "sf0.001"))))
     assert not [step for step in ("Python", "Arrow", "Cartesian", "NestedLoop") if step in "".join(plans)]
+
+
+def test_line_removal_weighs_the_words_of_all_documents(spark, tmp_path, monkeypatch):
+    corpus, weighed = corpus_of(spark, tmp_path, [(number, prose(number, 2)) for number in range(5000)]), []
+
+    def survey(texts, weights, *_):
+        weighed.append((weights > 0).sum())
+        raise Crash
+
+    monkeypatch.setattr(line_dedup, "survey_lines", survey)
+    with pytest.raises(Crash):
+        corpus_pipeline.remove_repeated_lines(spark, read_table(spark, corpus, "documents"), corpus)
+    assert weighed[0] > 8000

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.text import equals
+from tierline.operators.bloom import without_copies
 from tierline.operators.joins import skew_join, union_all
 from tierline.rules import TENANT
 from tierline.sources.circles import CIRCLES, EARNER, HOME, MEMBER, OWNER, SPONSOR_USERS, home_of
@@ -29,7 +30,7 @@ class Homes:
 
     def placed(self, name: str) -> DataFrame:
         """A table's distinct rows with their `OWNER` and `HOME`. Rows that belong to nobody are spread by their ids."""
-        rows = self._sources.table(name).distinct()
+        rows = without_copies(self._sources.table(name), id_column(name))
         if "user_id" in rows.columns:
             found = skew_join(rows.withColumn(OWNER, F.col("user_id")), self._of_users, OWNER, "left")
         elif name == "card_transactions":
@@ -90,8 +91,12 @@ class Homes:
         return orders.drop("customer_id").dropDuplicates(["order_id"])
 
     def _by_route(self, transactions: DataFrame) -> DataFrame:
-        """A transaction belongs to the member whose order it names, or else to the owner of its billing record."""
-        by_order = skew_join(transactions, self._of_orders.where("is_of_member"), "order_id", "left")
-        payers = self._of_positions.select("promoter_id", F.struct(OWNER, HOME).alias("payer"))
-        settled = {name: F.coalesce(name, f"payer.{name}") for name in (OWNER, HOME)}
-        return skew_join(by_order, payers, "promoter_id", "left").withColumns(settled)
+        """A transaction belongs to the member whose order it names, or else to the owner of its billing record.
+
+        Only those that no order settles are shuffled by billing record. Both uses of `by_order` share one shuffle.
+        """
+        names_order = F.isnotnull("order_id")
+        by_order = skew_join(transactions.where(names_order), self._of_orders.where("is_of_member"), "order_id", "left")
+        unsettled = by_order.where(F.isnull(HOME)).select(*transactions.columns).union(transactions.where(~names_order))
+        by_payer = skew_join(unsettled, self._of_positions, "promoter_id", "left")
+        return union_all([by_order.where(F.isnotnull(HOME)), by_payer])

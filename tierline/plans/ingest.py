@@ -12,6 +12,7 @@ from tierline.operators.constraints import dangling
 from tierline.operators.homes import Homes
 from tierline.operators.joins import constant_rows, union_all
 from tierline.session import background, in_parallel
+from tierline.sizing import bounded_tasks
 from tierline.sources.circles import HOME, HOMES, OWNED_TABLES
 from tierline.sources.schemas import SCHEMAS, foreign_keys, id_column
 from tierline.sources.store import Draft, publishing
@@ -39,7 +40,8 @@ def ingest(spark: SparkSession, extract_folder: str, location: str, homes: int |
     extract = Sources.from_folder(spark, extract_folder)
     checks = [partial(_checked_row_count, extract, extract_folder, name) for name in INGESTED_TABLES]
     rows_read = in_parallel(spark, checks)
-    with publishing(spark, location) as draft, background(spark) as meanwhile:
+    largest = extract.table(INGESTED_TABLES[rows_read.index(max(rows_read))])
+    with publishing(spark, location) as draft, bounded_tasks(largest), background(spark) as meanwhile:
         orphans = meanwhile(lambda: draft.replace(ORPHANS, _orphans(extract)))
         draft.notes[HOMES] = homes or min(max(sum(rows_read) // _ROWS_PER_HOME, _FEWEST_HOMES), _MOST_HOMES)
         layout = Homes(extract, draft.notes[HOMES])

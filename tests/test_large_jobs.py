@@ -1,13 +1,18 @@
 """Large jobs get more tasks and shuffle only the rows that matter, with the results of small ones."""
 
 from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pytest
 
 from tests.awkward import Awkward
+from tests.extracts import CAMPAIGN, Extract, at
+from tests.support import rows
 from tests.work import measured
 from tierline import sizing
 from tierline.plans.ingest import INGESTED_TABLES, ingest
+from tierline.plans.load import load
+from tierline.plans.reports import award_audit
 from tierline.session import configured
 from tierline.sources.tables import Sources
 
@@ -42,3 +47,26 @@ def test_landing_drops_copies_without_shuffling_all_transactions_for_it(spark, a
     for name in INGESTED_TABLES:
         assert sorted(map(str, sources.table(name).collect())) == sorted(set(map(str, delivered.table(name).collect())))
     assert 0 < work.shuffled_by("gateway") < transactions / 4
+
+
+@pytest.fixture(scope="module")
+def reloaded(spark, sources_of, tmp_path_factory):
+    """A second load of 200 orders, one now cancelled and two in a moved cycle. 5,000 payments concern no sponsor."""
+    extract, location = Extract(), tmp_path_factory.mktemp("state")
+    sponsors = [extract.sponsor() for _ in range(100)]
+    orders = [extract.customer_order(sponsor, at(day)) for sponsor in sponsors for day in (1, 2)]
+    for order in orders + [extract.order(extract.account(), at(0)) for _ in range(50)] * 100:
+        extract.payment(order, 30)
+    load(sources_of(extract), location, CAMPAIGN, at(40))
+    extract[orders[0]]["status"], extract[sponsors[-1]]["tier1_start"] = "Cancelled", at(5)
+    sources = sources_of(extract)
+    with as_if_large(spark, 200, {"spark.sql.autoBroadcastJoinThreshold": "2k"}) as work:
+        state = load(sources, location, CAMPAIGN, at(41))
+    return SimpleNamespace(sources=sources, orders=orders, state=state, work=work)
+
+
+def test_the_audit_shuffles_only_payments_that_trackings_name(spark, reloaded):
+    with as_if_large(spark, 200) as work:
+        report = rows(award_audit(reloaded.sources, reloaded.state.location, at(41)), "audit_status", "renewal_days")
+    assert report == {("USED_FOR_FIRST_HALF", 30): 200, ("USED_FOR_SECOND_HALF", 30): 200}
+    assert work.shuffled_by("payment_id") < 2000

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierline.functions.columns import ColumnOrName, column, first_match, is_true, one_row_each, record, stable_id
 from tierline.operators.candidates import CYCLE
 from tierline.operators.joins import skew_join
-from tierline.operators.renewals import linked_payment_times, with_linked_renewal, with_order_renewal, with_order_time
+from tierline.operators.renewals import linked_times, with_linked_renewal, with_order_renewal
 from tierline.rules import AWARD_TIERS, BONUS_RULES, FIRST, PAIR, SECOND, TIER1, TIER1_EXT, TIER2, TIER3, BonusRules
 from tierline.sources.scratch import materialize
 
@@ -16,6 +16,9 @@ CAMPAIGN_CYCLE = ("promotion_id", *CYCLE)
 AWARD_KEY = (*CAMPAIGN_CYCLE, "award_tier", "half")
 LEVELS = (1, 2, 3)
 
+# Spark compares the first column of a sort key without fetching rows, and most rows share their campaign.
+_SPONSOR_FIRST = (*CYCLE, "promotion_id")
+
 
 def level_of(tier: ColumnOrName) -> Column:
     """The number of the award that a label counts towards; null if it counts towards none."""
@@ -85,9 +88,9 @@ def award_details(
     earn the second, after it has been retired. A second half rests on the renewed trackings of its
     own tier and of all lower ones.
     """
-    supporting = with_order_time(_first_half_evidence(trackings, stored_details), orders)
+    supporting = _first_half_evidence(trackings, stored_details)
     evidence = materialize(
-        with_linked_renewal(supporting, linked_payment_times(trackings, payments), rules).select(
+        with_linked_renewal(supporting, linked_times(trackings, orders, payments), rules).select(
             *CAMPAIGN_CYCLE, "tracking_id", "candidate_key", "level", "has_renewal"
         )
     )
@@ -103,7 +106,7 @@ def award_details(
         for each, tier in enumerate(AWARD_TIERS, start=1)
     ]
     return (
-        skew_join(evidence, renewed, CAMPAIGN_CYCLE, "left")
+        skew_join(evidence, renewed, _SPONSOR_FIRST, "left")
         .select(*CAMPAIGN_CYCLE, one_row_each([first, *seconds]), "tracking_id")
         .select(stable_id(*AWARD_KEY).alias("commission_id"), "tracking_id", *AWARD_KEY)
     )
@@ -116,7 +119,7 @@ def _first_half_evidence(trackings: DataFrame, stored_details: DataFrame | None)
     standing = trackings.where("is_current").groupBy(*CAMPAIGN_CYCLE).agg(
         levels_earned(pairs).alias("earned_levels"), F.bool_or(tier == TIER1).alias("has_regular_tier1")
     )
-    judged = skew_join(trackings.withColumn("level", level_of(tier)), standing, CAMPAIGN_CYCLE, "left")
+    judged = skew_join(trackings.withColumn("level", level_of(tier)), standing, _SPONSOR_FIRST, "left")
     is_superseded = (tier == TIER1_EXT) & F.col("has_regular_tier1")
     supports = F.col("is_current") & (F.col("level") <= F.col("earned_levels")) & ~is_superseded
     if stored_details is None:

@@ -42,6 +42,11 @@ def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.where(BloomFilter(wanted.select(key)).might_contain(key))
 
 
+def screened_if_large(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Rows for a join with `wanted`: `screened` in a large job, and all of them in a small one."""
+    return screened(rows, wanted.select(F.col(key).cast(rows.schema[key].dataType)), key) if is_large_job() else rows
+
+
 def without_copies(rows: DataFrame, key: str) -> DataFrame:
     """The distinct rows. A large job shuffles only `key`, and in full just the rows in which it may be repeated."""
     if not is_large_job():

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tierline.functions.columns import first_match, is_true, record
 from tierline.functions.text import equals
 from tierline.functions.times import calendar_days
-from tierline.operators.joins import skew_join
+from tierline.operators.bloom import screened_if_large
+from tierline.operators.joins import skew_join, union_all
 from tierline.operators.ordered import first_rows
 from tierline.rules import BONUS_RULES, BonusRules
 
@@ -94,23 +95,28 @@ def with_order_renewal(rows: DataFrame, good: DataFrame, rules: BonusRules = BON
 
 
 def linked_payment_times(trackings: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per `tracking_id`, the times of those of its two stored payments that are still good."""
-    links = trackings.select("tracking_id", F.posexplode(F.array(*PAYMENT_LINKS)).alias("position", "payment_id"))
-    return (
-        skew_join(good_deliveries(payments), links, "payment_id")
-        .groupBy("tracking_id")
-        .agg(
-            *(
-                F.max(F.when(F.col("position") == position, F.col("payment_ts"))).alias(f"{slot}_payment_ts")
-                for position, slot in enumerate(SLOTS)
-            )
-        )
-    )
+    """Per order and pair of payments that a tracking has stored, the times of those that are still good."""
+    links = trackings.select("order_id", *PAYMENT_LINKS)
+    named = links.withColumn("payment_id", F.explode(F.array(*PAYMENT_LINKS)))
+    paid = skew_join(good_deliveries(payments).drop("order_id"), named, "payment_id")
+    times = {slot: F.when(F.col("payment_id") == F.col(f"{slot}_payment_id"), F.col("payment_ts")) for slot in SLOTS}
+    per_pair = union_all([paid, links]).groupBy(*links.columns)
+    return per_pair.agg(*(F.max(time).alias(f"{slot}_payment_ts") for slot, time in times.items()))
+
+
+def linked_times(trackings: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """`linked_payment_times` with each `order_ts`, so that wide rows get all three times in a single join."""
+    named = trackings.select(F.explode(F.array(*PAYMENT_LINKS)).alias("payment_id"))
+    times = linked_payment_times(trackings, screened_if_large(payments, named, "payment_id"))
+    return with_order_time(times, screened_if_large(orders, trackings, "order_id"))
 
 
 def with_linked_renewal(rows: DataFrame, times: DataFrame, rules: BonusRules = BONUS_RULES) -> DataFrame:
     """Judge trackings by their `linked_payment_times`. A payment that is no longer good keeps only its id."""
-    return with_renewal(rows.join(times, "tracking_id", "left"), rules)
+    theirs = {name: f"timed_{name}" for name in PAYMENT_LINKS}
+    same_payments = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in theirs.items()))
+    timed = skew_join(rows, times.withColumnsRenamed(theirs), "order_id", "left", same_payments)
+    return with_renewal(timed.drop(*theirs.values()), rules)
 
 
 def with_order_time(rows: DataFrame, orders: DataFrame) -> DataFrame:

@@ -25,15 +25,16 @@ from tierline.operators.renewals import (
     RENEWAL_COLUMNS,
     good_payments,
     linked_payment_times,
+    linked_times,
     succeeded,
     with_linked_renewal,
     with_order_renewal,
-    with_order_time,
     with_payment_totals,
 )
 from tierline.operators.tiers import BOUNDARIES, classify
 from tierline.plans.state import AWARDS, DETAILS, EVERYTHING, TRACKINGS, Scope, Sponsors
 from tierline.rules import BONUS_RULES, FIRST, PROMOTER, SECOND, TENANT, TIER1, TIER1_EXT, TIER_LABELS, BonusRules
+from tierline.sizing import bounded_tasks
 from tierline.sources.scratch import materialize
 from tierline.sources.store import Snapshot
 from tierline.sources.tables import Sources
@@ -116,8 +117,9 @@ def _reported_campaign(sources: Sources, campaign: int | str | None, report_time
 
 def _judged_evidence(sources: Sources, state: Snapshot, scope: Scope, rules: BonusRules) -> DataFrame:
     sources = scope.sources(sources, state)
-    times = linked_payment_times(scope.table(state, TRACKINGS), sources.payments)
-    return with_linked_renewal(with_order_time(award_evidence(state, scope), sources.orders), times, rules)
+    with bounded_tasks(sources.orders):
+        times = linked_times(scope.table(state, TRACKINGS), sources.orders, sources.payments)
+    return with_linked_renewal(award_evidence(state, scope), times, rules)
 
 
 class StatusScreen:

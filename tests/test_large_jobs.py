@@ -7,12 +7,13 @@ import pytest
 
 from tests.awkward import Awkward
 from tests.extracts import CAMPAIGN, Extract, at
-from tests.support import rows
+from tests.support import assert_same_rows, rows, run_sql
 from tests.work import measured
 from tierline import sizing
 from tierline.plans.ingest import INGESTED_TABLES, ingest
 from tierline.plans.load import load
 from tierline.plans.reports import award_audit
+from tierline.queries import billing, billing_sql
 from tierline.session import configured
 from tierline.sources.tables import Sources
 
@@ -70,3 +71,18 @@ def test_the_audit_shuffles_only_payments_that_trackings_name(spark, reloaded):
         report = rows(award_audit(reloaded.sources, reloaded.state.location, at(41)), "audit_status", "renewal_days")
     assert report == {("USED_FOR_FIRST_HALF", 30): 200, ("USED_FOR_SECOND_HALF", 30): 200}
     assert work.shuffled_by("payment_id") < 2000
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (billing.renewal_disagreements, billing_sql.RENEWAL_DISAGREEMENTS),
+    ],
+    ids=lambda each: getattr(each, "__name__", "sql"),
+)
+def test_the_busiest_stage_gets_more_tasks_as_transactions_grow(spark, awkward, query, statement):
+    folder, transactions = awkward
+    with as_if_large(spark, transactions // 4, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}) as work:
+        assert_same_rows(query(spark, folder).collect(), run_sql(folder, statement)[1])
+    assert len(max(work.task_reads.values(), key=sum)) > 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"

@@ -11,6 +11,7 @@ from tierline.operators.ordered import after
 from tierline.operators.renewals import good_deliveries, good_payments, is_renewal_day, succeeded, with_order_renewal
 from tierline.operators.timelines import Timelines
 from tierline.rules import BONUS_RULES, PAIR, PAYOUT_RULES, BonusRules, PayoutRules
+from tierline.sizing import bounded_tasks, materialize_if_large
 from tierline.sources.tables import Sources
 
 
@@ -121,7 +122,7 @@ def renewal_disagreements(
         .agg(F.min("fee_ts").alias("fee_ts"), F.min("renewal_ts").alias("fee_renewal_ts"))
     )
     enrolled = sources.orders.join(by_fees, "order_id")
-    return (
+    disagreeing = (
         with_order_renewal(enrolled, good_payments(sources.payments), rules)
         .where(F.col("has_renewal") == F.isnull("fee_renewal_ts"))
         .select(
@@ -130,3 +131,5 @@ def renewal_disagreements(
             F.coalesce("renewal_ts", "fee_renewal_ts").alias("renewal_ts"),
         )
     )
+    with bounded_tasks(sources.transactions, sources.payments):
+        return materialize_if_large(disagreeing)

@@ -4,6 +4,8 @@ A match is a struct with an `order_id` and a `service`, or null. A member's orde
 are sorted in among their transactions and scanned once, so transactions are never paired with them.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tierline.operators.products import is_membership, is_subscription, named_or
 from tierline.operators.timelines import SLICE, Ever, Timelines, look_up_together
 from tierline.rules import APP_FAMILY, ELITE, PRO
 from tierline.session import in_parallel
+from tierline.sizing import bounded_tasks
 from tierline.sources.scratch import materialize
 from tierline.sources.tables import Sources
 
@@ -48,18 +51,19 @@ def order_matches(sources: Sources, users: DataFrame | None = None) -> DataFrame
     transaction, and that one.
     """
     named = sources.replacing(member_orders=named_orders(sources.orders, sources.products))
-    routes = materialize(members.member_routes(named, [*_ORDER_FACTS, "label"], users))
-    orders = routes.where(~F.col("by_billing"))
-    charges, events = in_parallel(
-        sources.spark,
-        [
-            lambda: materialize(_charges(sources, routes.drop(*_ORDER_FACTS), of_everyone=users is None)),
-            lambda: materialize(union_all([_change_events(orders, sources), _order_events(orders, sources)])),
-        ],
-    )
+    with bounded_tasks(sources.transactions) if users is None else nullcontext(1) as tasks:
+        routes = materialize(members.member_routes(named, [*_ORDER_FACTS, "label"], users))
+        orders = routes.where(~F.col("by_billing"))
+        charges, events = in_parallel(
+            sources.spark,
+            [
+                lambda: materialize(_charges(sources, routes.drop(*_ORDER_FACTS), of_everyone=users is None)),
+                lambda: materialize(union_all([_change_events(orders, sources), _order_events(orders, sources)])),
+            ],
+        )
     timelines = [_order_timelines(events), _customer_timelines(events)]
     is_only_plain = F.col("first_plain.order_id") == F.col("last_plain_id")
-    return look_up_together(charges, timelines, "user_id", ["transaction_id"]).select(
+    return look_up_together(charges, timelines, "user_id", ["transaction_id"], tasks).select(
         *charges.drop("label").columns, SLICE, "newest_membership", "app_order", "first_order_id",
         F.when(F.col("was_changed"), F.col("last_switch.service")).otherwise(F.col("label")).alias("service"),
         match(F.greatest("premium_before", "premium_after"), F.lit(ELITE)).alias("elite_order"),

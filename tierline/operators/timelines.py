@@ -80,23 +80,26 @@ class Timelines:
 
 
 def look_up_together(
-    probes: DataFrame, timelines: Sequence[Timelines], owner: str, identity: Sequence[str]
+    probes: DataFrame, timelines: Sequence[Timelines], owner: str, identity: Sequence[str], fewest_tasks: int = 1
 ) -> DataFrame:
     """Add the lookups of several timelines with one `order` to probes, in one shuffle by `owner` and `SLICE`.
 
     Each key of each timeline must belong to a single owner, as orders and accounts do to a user. The
     `identity` columns tell probes apart. A few columns of the probes are read several times. Slices
     begin at whole seconds, so all rows of an owner in one clock second stay together.
+    With `fewest_tasks` above one, Spark merges no partitions of the shuffle, whenever it runs.
     """
     events = (each.event_rows(owner) for each in timelines)
     merged = union_all([probes.withColumn("_kind", F.lit(_PROBE)), *events])
-    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = probes.sparkSession
+    fixed = [max(fewest_tasks, spark.sparkContext.defaultParallelism)] if fewest_tasks > 1 else []
+    tasks = max([*fixed, int(spark.conf.get("spark.sql.shuffle.partitions"))])
     slices, second = min(_SLICES_PER_TASK * tasks, _MOST_SLICES), period_of(timelines[0].order[0], SECOND)
     cuts = F.broadcast(_cuts(probes, owner, second, identity, slices))
     sliced = _with_slice(merged.join(cuts, owner, "left").withColumn("_second", second), slices)
 
     carried = (each.carried_rows(sliced.where(F.isnotnull("_cuts")), owner) for each in timelines)
-    together = union_all([sliced.drop("_cuts", "_second"), *carried]).repartition(owner, SLICE)
+    together = union_all([sliced.drop("_cuts", "_second"), *carried]).repartition(*fixed, owner, SLICE)
     answers = {name: answer for each in timelines for name, answer in each.answers(owner).items()}
     answered = together.withColumn("_is_own", F.isnotnull("_kind")).withColumns(answers)
     return answered.where(F.col("_kind") == _PROBE).select(*probes.columns, SLICE, *answers)

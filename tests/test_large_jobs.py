@@ -13,7 +13,7 @@ from tierline import sizing
 from tierline.plans.ingest import INGESTED_TABLES, ingest
 from tierline.plans.load import load
 from tierline.plans.reports import award_audit
-from tierline.queries import billing, billing_sql
+from tierline.queries import billing, billing_sql, payouts, payouts_sql
 from tierline.session import configured
 from tierline.sources.tables import Sources
 
@@ -77,6 +77,7 @@ def test_the_audit_shuffles_only_payments_that_trackings_name(spark, reloaded):
     ("query", "statement"),
     [
         (billing.renewal_disagreements, billing_sql.RENEWAL_DISAGREEMENTS),
+        (payouts.net_membership_fees, payouts_sql.NET_MEMBERSHIP_FEES),
     ],
     ids=lambda each: getattr(each, "__name__", "sql"),
 )

@@ -9,6 +9,7 @@ from tierline.functions.times import DAY, period_of, plus_days, plus_months
 from tierline.operators.attribution import attribute
 from tierline.operators.joins import skew_join
 from tierline.rules import ELITE_ENROLLMENT_TYPE, ELITE_RENEWAL_TYPE, ENROLLMENT_TYPE, PAYOUT_RULES, PayoutRules
+from tierline.sizing import bounded_tasks, materialize_if_large
 from tierline.sources.scratch import materialize
 from tierline.sources.tables import Sources
 
@@ -54,12 +55,13 @@ def net_fees(sources: Sources, rules: PayoutRules = PAYOUT_RULES, users: DataFra
         .withColumn("wording", F.when(F.col("fee_kind") == ENROLLMENT, wording))
         .drop("folded_type")
     )
-    attributed = materialize(
-        attribute(sources.replacing(card_transactions=relevant), users=users)
-        .where(is_fee | is_refund)
-        .select("transaction_id", "user_id", "order_id", "fee_kind", "created_ts", "amount", "wording")
-    )
-    return without_refunded(attributed.where(is_fee), attributed.where(is_refund))
+    with bounded_tasks(sources.transactions):
+        attributed = materialize(
+            attribute(sources.replacing(card_transactions=relevant), users=users)
+            .where(is_fee | is_refund)
+            .select("transaction_id", "user_id", "order_id", "fee_kind", "created_ts", "amount", "wording")
+        )
+        return materialize_if_large(without_refunded(attributed.where(is_fee), attributed.where(is_refund)))
 
 
 def without_refunded(fees: DataFrame, refunds: DataFrame) -> DataFrame:

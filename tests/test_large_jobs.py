@@ -73,6 +73,11 @@ def test_the_audit_shuffles_only_payments_that_trackings_name(spark, reloaded):
     assert work.shuffled_by("payment_id") < 2000
 
 
+def test_landed_tables_are_packed_tightly(landed):
+    files = landed[0].transactions.inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [

@@ -25,6 +25,8 @@ SUMMARY = "ingest_summary"
 
 # Unless told otherwise, there is one home for so many rows of all tables together, within these limits.
 _ROWS_PER_HOME, _FEWEST_HOMES, _MOST_HOMES = 10_000_000, 32, 16_384
+# Landed tables are large and mostly lie unread, so they are packed tightly.
+_CODEC = "zstd"
 
 
 def ingest(spark: SparkSession, extract_folder: str, location: str, homes: int | None = None) -> DataFrame:
@@ -75,7 +77,7 @@ def _land(extract: Sources, layout: Homes, draft: Draft, name: str) -> int:
 
 def _write_in_homes(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
     """Rebalancing gives each home few files, and still lets several tasks write an oversized one."""
-    return draft.replace(name, rows.hint("rebalance", HOME), partition_by=[HOME])
+    return draft.replace(name, rows.hint("rebalance", HOME), partition_by=[HOME], compression=_CODEC)
 
 
 def _orphans(extract: Sources) -> DataFrame:

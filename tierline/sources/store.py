@@ -123,10 +123,15 @@ class Draft(Snapshot):
     """
 
     def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sorted_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        sorted_by: Sequence[str] = (),
+        compression: str | None = None,
     ) -> DataFrame:
-        """Make `rows` the whole table."""
-        return self._write(name, rows, [], sorted_by, partition_by)
+        """Make `rows` the whole table. Without a `compression`, the session's applies."""
+        return self._write(name, rows, [], sorted_by, partition_by, compression=compression)
 
     def append(self, name: str, rows: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
         """Add rows that the table does not hold yet, without rewriting the others."""
@@ -176,6 +181,7 @@ class Draft(Snapshot):
         sorted_by: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         later: Sequence[str] = (),
+        compression: str | None = None,
     ) -> DataFrame:
         """Write a new folder and list it after those `kept` and before the `later` updates."""
         stored, shape = self._tables.get(name, {}), rows.drop(_LABEL) if _LABEL in partition_by else rows
@@ -188,7 +194,7 @@ class Draft(Snapshot):
         if sorted_by := list(sorted_by or stored.get("sorted_by", ())):
             ordered = rows.sortWithinPartitions(*partition_by, *sorted_by)
             writer = ordered.write.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
-        writer.partitionBy(*partition_by).parquet(f"{self.location}/{folder}")
+        writer.partitionBy(*partition_by).parquet(f"{self.location}/{folder}", compression=compression)
         labelled = Folder(self.spark, f"{self.location}/{folder}").names(f"{_LABEL}=*") if partition_by else ()
         written = [f"{folder}/{each}" for each in labelled] or [folder]
         self._tables[name] = {

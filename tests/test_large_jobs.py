@@ -13,6 +13,7 @@ from tierline import sizing
 from tierline.plans.ingest import INGESTED_TABLES, ingest
 from tierline.plans.load import load
 from tierline.plans.reports import award_audit
+from tierline.plans.standings import Standings
 from tierline.queries import billing, billing_sql, payouts, payouts_sql
 from tierline.session import configured
 from tierline.sources.tables import Sources
@@ -78,6 +79,12 @@ def test_landed_tables_are_packed_tightly(landed):
     assert files and all(name.endswith(".zstd.parquet") for name in files)
 
 
+def test_standings_rank_only_the_payments_of_participants(spark, reloaded):
+    with as_if_large(spark, 200) as work:
+        assert rows(Standings(reloaded.sources, CAMPAIGN).awards, "half") == {("FIRST",): 98, ("SECOND",): 98}
+    assert work.shuffled_by("payment_ts") < 1000
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [

@@ -5,11 +5,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tierline.operators.awards import earned_awards
+from tierline.operators.bloom import screened_if_large
 from tierline.operators.campaigns import find_campaign
 from tierline.operators.candidates import judged_candidates, participants, sponsor_cycles
 from tierline.operators.renewals import good_payments
 from tierline.operators.tiers import classify
 from tierline.rules import BONUS_RULES, BonusRules
+from tierline.sizing import bounded_tasks
 from tierline.sources.scratch import materialize
 from tierline.sources.tables import Sources
 
@@ -42,4 +44,6 @@ class Standings:
     @cached_property
     def awards(self) -> DataFrame:
         """The tiers and halves that each sponsor has earned."""
-        return earned_awards(self.tiers, good_payments(self.sources.payments), self.rules)
+        with bounded_tasks(self.sources.orders):
+            payments = screened_if_large(self.sources.payments, self.participants, "order_id")
+        return earned_awards(self.tiers, good_payments(payments), self.rules)

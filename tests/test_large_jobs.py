@@ -14,7 +14,7 @@ from tierline.plans.ingest import INGESTED_TABLES, ingest
 from tierline.plans.load import load
 from tierline.plans.reports import award_audit
 from tierline.plans.standings import Standings
-from tierline.queries import billing, billing_sql, payouts, payouts_sql
+from tierline.queries import billing, billing_sql, finance, finance_sql, payouts, payouts_sql
 from tierline.session import configured
 from tierline.sources.tables import Sources
 
@@ -90,6 +90,7 @@ def test_standings_rank_only_the_payments_of_participants(spark, reloaded):
     [
         (billing.renewal_disagreements, billing_sql.RENEWAL_DISAGREEMENTS),
         (payouts.net_membership_fees, payouts_sql.NET_MEMBERSHIP_FEES),
+        (finance.service_revenue, finance_sql.SERVICE_REVENUE),
     ],
     ids=lambda each: getattr(each, "__name__", "sql"),
 )

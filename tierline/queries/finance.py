@@ -6,6 +6,7 @@ from tierline.analytics import finance
 from tierline.operators.ledger import net_bonuses
 from tierline.plans.attribution import attributed_transactions
 from tierline.queries.period import FIRST_FULL_WEEK, FULL_WEEKS
+from tierline.sizing import bounded_tasks, materialize_if_large
 from tierline.sources.scratch import scratch_location
 from tierline.sources.tables import Sources
 
@@ -18,7 +19,9 @@ def sponsor_leaderboard(spark: SparkSession, extract: str) -> DataFrame:
 
 def service_revenue(spark: SparkSession, extract: str) -> DataFrame:
     """Monthly takings and refunds per attributed service."""
-    return finance.service_revenue(attributed_transactions(Sources.from_folder(spark, extract)))
+    sources = Sources.from_folder(spark, extract)
+    with bounded_tasks(sources.transactions):
+        return materialize_if_large(finance.service_revenue(attributed_transactions(sources)))
 
 
 def promoter_statements(spark: SparkSession, extract: str) -> DataFrame:

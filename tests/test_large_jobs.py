@@ -14,6 +14,7 @@ from tierline.plans.ingest import INGESTED_TABLES, ingest
 from tierline.plans.load import load
 from tierline.plans.reports import award_audit
 from tierline.plans.standings import Standings
+from tierline.plans.state import TRACKINGS
 from tierline.queries import billing, billing_sql, finance, finance_sql, payouts, payouts_sql
 from tierline.session import configured
 from tierline.sources.tables import Sources
@@ -85,6 +86,11 @@ def test_standings_rank_only_the_payments_of_participants(spark, reloaded):
     assert work.shuffled_by("payment_ts") < 1000
 
 
+def test_a_load_ranks_only_the_payments_of_eligible_orders(reloaded):
+    assert reloaded.state.table(TRACKINGS).where("first_payment_id IS NULL").isEmpty()
+    assert 0 < reloaded.work.shuffled_by("payment_ts") < 1000
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [

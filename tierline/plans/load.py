@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tierline.errors import StaleRun
 from tierline.functions.columns import stable_id
 from tierline.functions.times import date_of, moment
+from tierline.operators.bloom import screened_if_large
 from tierline.operators.campaigns import Campaign, find_campaign
 from tierline.operators.candidates import candidate_orders, judged_candidates, participants, sponsor_cycles
 from tierline.operators.history import merge_run, transitions
@@ -36,6 +37,7 @@ from tierline.plans.state import (
 )
 from tierline.rules import BONUS_RULES, BonusRules
 from tierline.session import background
+from tierline.sizing import bounded_tasks
 from tierline.sources.scratch import materialize
 from tierline.sources.store import Draft, Snapshot, publishing
 from tierline.sources.tables import Sources
@@ -132,17 +134,13 @@ class LoadRun:
         self.cycles = self.scope.of_sponsors(sponsor_cycles(self.sources.promoters))
 
     def write(self) -> None:
-        """Write the run's changes to all five tables, checking each while the next is being made.
-
-        A full run needs the payments of nearly any order, so it ranks them while it finds candidates.
-        """
-        with background(self.draft.spark) as meanwhile:
-            all_links = None if self.is_partial else meanwhile(self._all_links)
+        """Write the run's changes to all five tables, checking each while the next is being made."""
+        with bounded_tasks(self.sources.orders), background(self.draft.spark) as meanwhile:
             recruiting = self.scope.recruiting(self.sources)
             found = judged_candidates(recruiting, self.cycles, self.campaign.excluded_products, self.rules)
             candidates, written = self._merge(CANDIDATES, found)
             meanwhile(self._check, written)
-            trackings, written = self._merge(TRACKINGS, self._track(candidates, all_links and all_links.result()))
+            trackings, written = self._merge(TRACKINGS, self._track(candidates))
             meanwhile(self._check, written)
             meanwhile(self._log_transitions, trackings)
             for written in grant_awards(self.draft, self.scope, trackings, self.sources, self.run_time, self.rules):
@@ -186,15 +184,16 @@ class LoadRun:
             write(staying, kept=[folder for folder in draft.folders()[part] if folder not in stale])
         return draft.table(part), written
 
-    def _all_links(self) -> DataFrame:
-        return materialize(self.sources.per_order(lambda piece: payment_links(good_payments(piece.payments))))
-
-    def _track(self, candidates: DataFrame, links: DataFrame | None) -> DataFrame:
-        """Track the candidates that this run saw."""
+    def _track(self, candidates: DataFrame) -> DataFrame:
+        """Track the candidates that this run saw. Only the payments of eligible orders need to be ranked."""
         seen = candidates.where(F.col("is_current") & (F.col("last_seen_at") == moment(self.run_time)))
-        if links is None:
-            links = payment_links(self.scope.good_payments(self.sources.payments, seen))
-        return tracked(seen, links, self.rules)
+        eligible = seen.where("is_eligible")
+
+        def links(piece: Sources) -> DataFrame:
+            payments = screened_if_large(piece.payments, eligible, "order_id")
+            return payment_links(self.scope.good_payments(payments, eligible))
+
+        return tracked(seen, links(self.sources) if self.is_partial else self.sources.per_order(links), self.rules)
 
     def _log_transitions(self, trackings: DataFrame) -> None:
         log = self.scope.get(self.draft, TRANSITIONS)

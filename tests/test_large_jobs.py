@@ -14,9 +14,10 @@ from tierline.plans.ingest import INGESTED_TABLES, ingest
 from tierline.plans.load import load
 from tierline.plans.reports import award_audit
 from tierline.plans.standings import Standings
-from tierline.plans.state import TRACKINGS
+from tierline.plans.state import DETAILS, EVERYTHING, TRACKINGS, appended, require_consistent
 from tierline.queries import billing, billing_sql, finance, finance_sql, payouts, payouts_sql
 from tierline.session import configured
+from tierline.sources.store import Draft
 from tierline.sources.tables import Sources
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -91,6 +92,14 @@ def test_a_load_ranks_only_the_payments_of_eligible_orders(reloaded):
     assert 0 < reloaded.work.shuffled_by("payment_ts") < 1000
 
 
+def test_checking_a_new_detail_shuffles_only_the_rows_that_it_names(spark, reloaded):
+    draft = Draft(spark, reloaded.state.location)
+    written = appended(draft, DETAILS, draft.table(DETAILS).limit(1))
+    with as_if_large(spark, 200) as work, sizing.bounded_tasks(reloaded.sources.orders):
+        require_consistent(written, draft, reloaded.sources, EVERYTHING)
+    assert work.shuffled_by() < 50
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [

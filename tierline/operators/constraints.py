@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierline.errors import BrokenConstraint
 from tierline.functions.text import equals
+from tierline.operators.bloom import screened_if_large
 from tierline.operators.joins import skew_join, union_all
 
 OpenTable = Callable[[str], DataFrame]
@@ -62,14 +63,24 @@ def require_clean(name: str, rows: DataFrame, counted: Observation, rules: Const
     """Raise `BrokenConstraint`, with a count and an example per broken rule, unless the written rows are clean.
 
     Bad values have been `counted` by `counting_bad_values`, so only the keys of clean rows are read again.
+    Natural keys are compared in full only if two of their hashes are equal.
     """
-    broken_links = dangling(rows, rules.row_id, rules.foreign_keys, open_table)
-    if union_all([_repeated_keys(rows, rules), broken_links]).count() + counted.get["bad_rows"] == 0:
+
+    def named_rows(table: str) -> DataFrame:
+        links = {name: target for name, (other, target) in rules.foreign_keys.items() if other == table}
+        target, *further = set(links.values())
+        named = union_all(rows.select(F.col(name).alias(target)) for name in links)
+        return open_table(table) if further else screened_if_large(open_table(table), named, target)
+
+    broken_links = dangling(rows, rules.row_id, rules.foreign_keys, named_rows)
+    repeated_hashes = rows.groupBy(F.xxhash64(*rules.natural_key).alias("hash")).count().where(F.col("count") > 1)
+    if union_all([repeated_hashes, broken_links]).count() + counted.get["bad_rows"] == 0:
         return
     broken = violations(rows, rules, open_table).groupBy("violation", "column_name")
     summary = broken.agg(F.count("*").alias("rows"), F.min(rules.row_id).alias("example")).collect()
     lines = sorted(f"{r.violation} {r.column_name} in {r.rows} row(s), such as {r.example}" for r in summary)
-    raise BrokenConstraint(f"{name}: {'; '.join(lines)}")
+    if lines:
+        raise BrokenConstraint(f"{name}: {'; '.join(lines)}")
 
 
 def _value_failures(rules: Constraints) -> dict[str, Column]:

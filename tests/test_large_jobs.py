@@ -7,7 +7,7 @@ import pytest
 
 from tests.awkward import Awkward
 from tests.extracts import CAMPAIGN, Extract, at
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import assert_same_rows, plan_of, rows, run_sql
 from tests.work import measured
 from tierline import sizing
 from tierline.plans.ingest import INGESTED_TABLES, ingest
@@ -15,7 +15,16 @@ from tierline.plans.load import load
 from tierline.plans.reports import award_audit
 from tierline.plans.standings import Standings
 from tierline.plans.state import DETAILS, EVERYTHING, TRACKINGS, appended, require_consistent
-from tierline.queries import billing, billing_sql, finance, finance_sql, payouts, payouts_sql
+from tierline.queries import (
+    attribution,
+    attribution_sql,
+    billing,
+    billing_sql,
+    finance,
+    finance_sql,
+    payouts,
+    payouts_sql,
+)
 from tierline.session import configured
 from tierline.sources.store import Draft
 from tierline.sources.tables import Sources
@@ -115,3 +124,18 @@ def test_the_busiest_stage_gets_more_tasks_as_transactions_grow(spark, awkward,
         assert_same_rows(query(spark, folder).collect(), run_sql(folder, statement)[1])
     assert len(max(work.task_reads.values(), key=sum)) > 4
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (attribution.link_charges_by_type, attribution_sql.CHARGES_LINKED_BY_TYPE),
+    ],
+    ids=lambda each: getattr(each, "__name__", "sql"),
+)
+def test_lookups_keep_their_tasks_when_the_result_is_read_later(spark, awkward, query, statement):
+    folder, transactions = awkward
+    with as_if_large(spark, transactions // 10, {}):
+        result = query(spark, folder)
+    assert_same_rows(result.collect(), run_sql(folder, statement)[1])
+    assert "11), REPARTITION_BY_NUM" in plan_of(result)

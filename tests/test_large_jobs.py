@@ -109,6 +109,13 @@ def test_checking_a_new_detail_shuffles_only_the_rows_that_it_names(spark, reloa
     assert work.shuffled_by() < 50
 
 
+def test_a_refresh_merges_trackings_by_their_natural_key(reloaded):
+    assert rows(reloaded.state.table(TRACKINGS).where("NOT is_current"), "order_id", "tier") == {
+        (order, "TIER1"): 1 for order in reloaded.orders[:2]
+    }
+    assert reloaded.work.shuffled_by(" tier#") == 200 + 197
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [

@@ -1,5 +1,6 @@
 """Keeping rows across runs: overwritten while a run finds them, retired when it doesn't, never deleted."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from tierline.operators.awards import CAMPAIGN_CYCLE
 from tierline.operators.candidates import CYCLE
 from tierline.operators.joins import skew_join
 from tierline.rules import INACTIVATED, REPLACED
+from tierline.sizing import materialize_if_large
 
 CANDIDATE_KEY = (*CAMPAIGN_CYCLE, "candidate_key", "order_id")
 TRACKING_KEY = (*CANDIDATE_KEY, "tier")
@@ -22,6 +24,7 @@ def merge_run(
     found: DataFrame,
     cycles: DataFrame,
     row_id: str,
+    key: Sequence[str],
     run_time: datetime,
     archived: DataFrame | None = None,
 ) -> DataFrame:
@@ -33,32 +36,40 @@ def merge_run(
 
     Retired rows may be given apart, as `archived` rows with a `folder`. Only those that are found again
     are then in the result, where `folder` says which they came from.
+
+    Each row is shuffled once, by its natural `key`. Its `row_id` is derived from that afterwards, and
+    travels only if a stored row has another.
     """
-    now = moment(run_time)
+    now, derived_id = moment(run_time), stable_id(*key)
     if stored is None:
-        return found.withColumns(dict(zip(AUDIT_COLUMNS, (F.lit(True), now, now, moment(None)), strict=True)))
+        audit = dict(zip(AUDIT_COLUMNS, (F.lit(True), now, now, moment(None)), strict=True))
+        return found.select(derived_id.alias(row_id), "*").withColumns(audit)
 
-    payload = F.struct(*(name for name in found.columns if name != row_id))
-    examined = cycles.select(*CYCLE, F.lit(True).alias("examined"))
-    old = skew_join(stored, examined, CYCLE, "left").select(row_id, payload.alias("old"), "examined", *AUDIT_COLUMNS)
-    new, first_seen, origin = found.select(row_id, payload.alias("new")), ["first_seen_at"], []
+    # The order leads, since Spark compares the first column of a sort key without fetching rows.
+    on, values = sorted(key, key=lambda name: name != "order_id"), [name for name in found.columns if name not in key]
+    left_alone = stored.select(*CYCLE).distinct().join(cycles, list(CYCLE), "left_anti")
+    marked = skew_join(stored, materialize_if_large(left_alone.withColumn("left_alone", F.lit(True))), CYCLE, "left")
+    own_id = F.when(F.col(row_id) != derived_id, F.col(row_id)).alias("own_id")
+    old = marked.select(*on, own_id, F.struct(*values).alias("old"), "left_alone", *AUDIT_COLUMNS)
+    new, first_seen, origin = found.select(*on, F.struct(*values).alias("new")), ["first_seen_at"], []
     if archived is not None:
-        new = new.join(archived.select(row_id, F.col("first_seen_at").alias("seen_before"), "folder"), row_id, "left")
+        earlier = archived.select(*on, own_id.alias("former_id"), F.col("first_seen_at").alias("seen_before"), "folder")
+        new, derived_id = new.join(earlier, on, "left"), F.coalesce("former_id", derived_id)
         first_seen, origin = ["first_seen_at", "seen_before"], ["folder"]
     is_found = F.isnotnull("new")
-    retires = is_true("is_current") & is_true("examined")
+    retires = is_true("is_current") & ~is_true("left_alone")
     return (
-        old.join(new, row_id, "full")
+        old.join(new, on, "full")
+        .withColumn("payload", F.coalesce("new", "old"))
         .select(
-            row_id,
-            F.coalesce("new", "old").alias("payload"),
+            F.coalesce("own_id", derived_id).alias(row_id),
+            *(name if name in key else f"payload.{name}" for name in found.columns),
             (is_found | (F.col("is_current") & ~retires)).alias("is_current"),
             F.coalesce(*first_seen, now).alias("first_seen_at"),
             F.when(is_found, now).otherwise(F.col("last_seen_at")).alias("last_seen_at"),
             F.when(~is_found, F.when(retires, now).otherwise(F.col("inactivated_at"))).alias("inactivated_at"),
             *origin,
         )
-        .select(row_id, "payload.*", *AUDIT_COLUMNS, *origin)
     )
 
 

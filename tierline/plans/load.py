@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierline.errors import StaleRun
-from tierline.functions.columns import stable_id
 from tierline.functions.times import date_of, moment
 from tierline.operators.bloom import screened_if_large
 from tierline.operators.campaigns import Campaign, find_campaign
@@ -153,8 +152,8 @@ class LoadRun:
         """Merge found rows into the campaign's part of a table. Gives all rows of the scope, and what was written."""
         row_id, key = CONSTRAINTS[name].row_id, CONSTRAINTS[name].natural_key
         promotion_id = F.lit(self.campaign.promotion_id).cast("long")
-        identified = found.select(promotion_id.alias("promotion_id"), "*").select(stable_id(*key).alias(row_id), "*")
-        merge = partial(merge_run, found=identified, cycles=self.cycles, row_id=row_id, run_time=self.run_time)
+        found = found.select(promotion_id.alias("promotion_id"), "*")
+        merge = partial(merge_run, found=found, cycles=self.cycles, row_id=row_id, key=key, run_time=self.run_time)
         part = campaign_part(name, self.campaign.promotion_id)
         if part in self.draft:
             return (self._merge_some if self.is_partial else self._merge_all)(name, part, merge)

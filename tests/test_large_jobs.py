@@ -14,7 +14,7 @@ from tierline.plans.ingest import INGESTED_TABLES, ingest
 from tierline.plans.load import load
 from tierline.plans.reports import award_audit
 from tierline.plans.standings import Standings
-from tierline.plans.state import DETAILS, EVERYTHING, TRACKINGS, appended, require_consistent
+from tierline.plans.state import CANDIDATES, DETAILS, EVERYTHING, TRACKINGS, appended, require_consistent
 from tierline.queries import (
     attribution,
     attribution_sql,
@@ -116,6 +116,12 @@ def test_a_refresh_merges_trackings_by_their_natural_key(reloaded):
     assert reloaded.work.shuffled_by(" tier#") == 200 + 197
 
 
+def test_candidates_merge_without_their_ids_and_those_of_a_moved_cycle_stay(reloaded):
+    seen = rows(reloaded.state.table(CANDIDATES), "is_current", "last_seen_at")
+    assert seen == {(True, at(41)): 197, (True, at(40)): 2, (False, at(40)): 1}
+    assert reloaded.work.shuffled_by("candidate_id") == 0
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [

@@ -10,6 +10,7 @@ from tests.extracts import CAMPAIGN, Extract, at
 from tests.support import assert_same_rows, plan_of, rows, run_sql
 from tests.work import measured
 from tierline import sizing
+from tierline.operators.history import transitions
 from tierline.plans.ingest import INGESTED_TABLES, ingest
 from tierline.plans.load import load
 from tierline.plans.reports import award_audit
@@ -122,6 +123,13 @@ def test_candidates_merge_without_their_ids_and_those_of_a_moved_cycle_stay(relo
     assert reloaded.work.shuffled_by("candidate_id") == 0
 
 
+def test_logging_retirements_shuffles_only_the_trackings_of_their_orders(spark, reloaded):
+    with as_if_large(spark, 200) as work, sizing.bounded_tasks(reloaded.sources.orders):
+        log = rows(transitions(reloaded.state.table(TRACKINGS), at(41)), "order_id", "change_type")
+    assert log == {(reloaded.orders[0], "INACTIVATED"): 1, (reloaded.orders[1], "REPLACED"): 1}
+    assert work.shuffled_by() < 50
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tierline.functions.columns import is_true, stable_id
 from tierline.functions.times import moment
 from tierline.operators.awards import CAMPAIGN_CYCLE
+from tierline.operators.bloom import screened_if_large
 from tierline.operators.candidates import CYCLE
 from tierline.operators.joins import skew_join
 from tierline.rules import INACTIVATED, REPLACED
@@ -86,7 +87,8 @@ def transitions(trackings: DataFrame, run_time: datetime) -> DataFrame:
 
     now = moment(run_time)
     retired = side(trackings.where(F.col("inactivated_at") == now), "previous")
-    return retired.join(side(trackings.where("is_current"), "replacement"), list(CANDIDATE_KEY), "left").select(
+    current = screened_if_large(trackings.where("is_current"), retired, "order_id")
+    return retired.join(side(current, "replacement"), list(CANDIDATE_KEY), "left").select(
         stable_id("previous_tracking_id", now).alias("transition_id"),
         "*",
         change_type().alias("change_type"),

@@ -152,6 +152,7 @@ def test_the_busiest_stage_gets_more_tasks_as_transactions_grow(spark, awkward,
     [
         (attribution.link_charges_by_type, attribution_sql.CHARGES_LINKED_BY_TYPE),
         (attribution.link_charges_by_history, attribution_sql.CHARGES_LINKED_BY_HISTORY),
+        (attribution.link_enrollment_charges, attribution_sql.LINKED_ENROLLMENT_CHARGES),
     ],
     ids=lambda each: getattr(each, "__name__", "sql"),
 )

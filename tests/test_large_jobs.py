@@ -25,6 +25,8 @@ from tierline.queries import (
     finance_sql,
     payouts,
     payouts_sql,
+    programme,
+    programme_sql,
 )
 from tierline.session import configured
 from tierline.sources.store import Draft
@@ -153,6 +155,7 @@ def test_the_busiest_stage_gets_more_tasks_as_transactions_grow(spark, awkward,
         (attribution.link_charges_by_type, attribution_sql.CHARGES_LINKED_BY_TYPE),
         (attribution.link_charges_by_history, attribution_sql.CHARGES_LINKED_BY_HISTORY),
         (attribution.link_enrollment_charges, attribution_sql.LINKED_ENROLLMENT_CHARGES),
+        (programme.moved_charges, programme_sql.MOVED_CHARGES),
     ],
     ids=lambda each: getattr(each, "__name__", "sql"),
 )

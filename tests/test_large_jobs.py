@@ -138,6 +138,7 @@ def test_logging_retirements_shuffles_only_the_trackings_of_their_orders(spark,
         (billing.renewal_disagreements, billing_sql.RENEWAL_DISAGREEMENTS),
         (payouts.net_membership_fees, payouts_sql.NET_MEMBERSHIP_FEES),
         (finance.service_revenue, finance_sql.SERVICE_REVENUE),
+        (attribution.transaction_attribution, attribution_sql.TRANSACTION_ATTRIBUTION),
     ],
     ids=lambda each: getattr(each, "__name__", "sql"),
 )

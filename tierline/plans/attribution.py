@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tierline.operators.attribution import ORDER_FLAGS, attribute, with_order_flags
 from tierline.operators.vouchers import with_coupons, with_passes_and_tokens
+from tierline.sizing import bounded_tasks
 from tierline.sources.store import publishing
 from tierline.sources.tables import Sources
 
@@ -21,6 +22,6 @@ def attributed_transactions(sources: Sources) -> DataFrame:
 
 def publish_attribution(sources: Sources, location: str) -> DataFrame:
     """Replace the attributed table, and return it. Transactions left without order or service are kept."""
-    with publishing(sources.spark, location) as draft:
+    with publishing(sources.spark, location) as draft, bounded_tasks(sources.transactions):
         paid_with = with_passes_and_tokens(attributed_transactions(sources), sources.promotions)
         return draft.replace(ATTRIBUTED, with_coupons(paid_with, sources.promotions).select(*PUBLISHED_COLUMNS))

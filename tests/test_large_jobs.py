@@ -139,6 +139,7 @@ def test_logging_retirements_shuffles_only_the_trackings_of_their_orders(spark,
         (payouts.net_membership_fees, payouts_sql.NET_MEMBERSHIP_FEES),
         (finance.service_revenue, finance_sql.SERVICE_REVENUE),
         (attribution.transaction_attribution, attribution_sql.TRANSACTION_ATTRIBUTION),
+        (attribution.payment_references, attribution_sql.PAYMENT_VOUCHERS),
     ],
     ids=lambda each: getattr(each, "__name__", "sql"),
 )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.text import contains, equals, folded
 from tierline.operators.joins import skew_join
+from tierline.sizing import bounded_tasks, materialize_if_large
 
 # How the gateways' free-text id shows a guest pass or a token.
 GUEST_PASS_MARK = " - CODE: "
@@ -41,9 +42,9 @@ def vouchers_used(transactions: DataFrame, orders: DataFrame, promotions: DataFr
     """One row per card transaction, successful or not: its guest pass, its token and the coupon of its order."""
     distinct = transactions.select("transaction_id", "order_id", "external_id").distinct()
     coupons = with_coupons(orders.select("order_id", "coupon_code").where(F.isnotnull("coupon_code")), promotions)
-    return skew_join(with_passes_and_tokens(distinct, promotions), coupons, "order_id", "left").drop(
-        "order_id", "external_id"
-    )
+    used = skew_join(with_passes_and_tokens(distinct, promotions), coupons, "order_id", "left")
+    with bounded_tasks(transactions):
+        return materialize_if_large(used.drop("order_id", "external_id"))
 
 
 def _with_listing(rows: DataFrame, code: str, promotions: DataFrame, promo_type: str) -> DataFrame:

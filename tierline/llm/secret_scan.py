@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tierline.functions.columns import evaluated_once, record
 from tierline.llm.tables import document_key, lookup_table
 from tierline.operators.joins import skew_join
-from tierline.sources.scratch import materialize
+from tierline.sources.scratch import materialize, scratch_location
 
 _CREDENTIAL_NAME = "(?i:password|passwd|pwd|secret|token|key|credential)"
 _TOKEN = "A-Za-z0-9+/_-"
@@ -70,7 +70,10 @@ class SecretModel:
         ordered = _with_features(sample, dictionary).orderBy(*columns).limit(settings.sample_size)
         examples = materialize(ordered.select("features", F.col("is_secret").cast("double").alias("label")))
         forest = RandomForestClassifier(numTrees=settings.trees, maxDepth=settings.depth, seed=settings.seed)
-        return cls(forest.setMaxMemoryInMB(32).fit(examples), dictionary)
+        # A fresh forest holds the session in its training summary, which cannot always be sent to tasks.
+        location = scratch_location(examples.sparkSession, "forest")
+        forest.setMaxMemoryInMB(32).fit(examples).save(location)
+        return cls(RandomForestClassificationModel.load(location), dictionary)
 
 
 def frequent_words(docs: DataFrame, fewest_uses: int = 2) -> DataFrame:

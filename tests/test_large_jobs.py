@@ -120,8 +120,8 @@ def test_a_refresh_merges_trackings_by_their_natural_key(reloaded):
 
 
 def test_candidates_merge_without_their_ids_and_those_of_a_moved_cycle_stay(reloaded):
-    seen = rows(reloaded.state.table(CANDIDATES), "is_current", "last_seen_at")
-    assert seen == {(True, at(41)): 197, (True, at(40)): 2, (False, at(40)): 1}
+    seen = rows(reloaded.state.table(CANDIDATES), "is_current", "is_eligible", "last_seen_at")
+    assert seen == {(True, True, at(41)): 197, (True, False, at(41)): 1, (True, True, at(40)): 2}
     assert reloaded.work.shuffled_by("candidate_id") == 0
 
 

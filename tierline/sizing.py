@@ -2,6 +2,8 @@
 
 Spark only ever merges shuffle partitions, and does so by their compressed size. A task that holds such
 a partition several times over, uncompressed, in a chain of sorts needs many times as much memory.
+No number of partitions divides a hot join key, so its partition is split once it outgrows a task. Spark
+splits only between the tasks that wrote it, and a key's rows may lie together, so files are read in as many.
 """
 
 import re
@@ -18,13 +20,16 @@ from tierline.sources.scratch import materialize
 ROWS_PER_TASK, BYTES_PER_TASK = 250_000, 16 * 2**20
 
 _PARTITIONS, _MERGED_SIZE = "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+_SKEWED_SIZE = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+_SKEW_FACTOR, _MOST_SKEW = "spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2
 _tasks: ContextVar[int] = ContextVar("tasks", default=0)
 _LOCK = Lock()
 
 
 @contextmanager
 def bounded_tasks(*tables: DataFrame) -> Iterator[int]:
-    """Size the shuffles that run in a block for the largest of some tables, and give the tasks that it needs.
+    """Size the scans and shuffles of a block for the largest of some tables, and give the tasks that it needs.
 
     Finer settings of the session stay. A block within another has the size of that one, and counts no rows.
     """
@@ -54,14 +59,18 @@ class _Demands:
     """The tasks that the open blocks of a session need. Those of different threads may end in any order."""
 
     def __init__(self, spark: SparkSession):
-        self._conf, self._open, self._own = spark.conf, [], {}
+        self._context, self._conf, self._open, self._own = spark.sparkContext, spark.conf, [], {}
 
     def add(self, tasks: int) -> None:
         if not self._open:
-            self._own = {name: self._conf.get(name, None) for name in (_PARTITIONS, _MERGED_SIZE)}
+            changed = (_PARTITIONS, _SCAN_TASKS, _MERGED_SIZE, _SKEWED_SIZE, _SKEW_FACTOR)
+            self._own = {name: self._conf.get(name, None) for name in changed}
         self._open.append(tasks)
         self._conf.set(_PARTITIONS, max(tasks, int(self._conf.get(_PARTITIONS))))
-        self._conf.set(_MERGED_SIZE, min(BYTES_PER_TASK, _bytes(self._own[_MERGED_SIZE] or str(BYTES_PER_TASK))))
+        self._conf.set(_SCAN_TASKS, max(tasks, int(self._conf.get(_SCAN_TASKS) or self._context.defaultParallelism)))
+        self._conf.set(_SKEW_FACTOR, str(min(_MOST_SKEW, float(self._conf.get(_SKEW_FACTOR)))))
+        for name in (_MERGED_SIZE, _SKEWED_SIZE):
+            self._conf.set(name, min(BYTES_PER_TASK, _bytes(self._own[name] or str(BYTES_PER_TASK))))
 
     def remove(self, tasks: int) -> None:
         self._open.remove(tasks)

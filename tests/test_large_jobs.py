@@ -10,6 +10,7 @@ from tests.extracts import CAMPAIGN, Extract, at
 from tests.support import assert_same_rows, plan_of, rows, run_sql
 from tests.work import measured
 from tierline import sizing
+from tierline.operators.awards import award_details
 from tierline.operators.history import transitions
 from tierline.plans.ingest import INGESTED_TABLES, ingest
 from tierline.plans.load import load
@@ -125,6 +126,26 @@ def test_candidates_merge_without_their_ids_and_those_of_a_moved_cycle_stay(relo
     assert reloaded.work.shuffled_by("candidate_id") == 0
 
 
+def test_a_refresh_finds_its_stored_details_without_shuffling_their_award_ids(reloaded):
+    details = rows(reloaded.state.table(DETAILS), "half", "created_at")
+    assert details == {("FIRST", at(40)): 200, ("SECOND", at(40)): 200}
+    by_award_id = [exchange for exchange in reloaded.work.shuffled if "commission_id" in exchange]
+    assert not any("tracking_id" in exchange for exchange in by_award_id)
+
+
+def test_only_trackings_that_no_longer_support_an_award_are_looked_up_in_its_details(spark, reloaded):
+    state, sources = reloaded.state, reloaded.sources
+    with as_if_large(spark, 200) as work, sizing.bounded_tasks(sources.orders):
+        due = award_details(state.table(TRACKINGS), state.table(DETAILS), sources.orders, sources.payments)
+        assert rows(due) == rows(state.table(DETAILS), *due.columns)
+    assert 0 < work.shuffled_by("(tracking_id") < 50
+
+
+def test_state_tables_are_packed_tightly(reloaded):
+    files = [file for name in (CANDIDATES, TRACKINGS, DETAILS) for file in reloaded.state.table(name).inputFiles()]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
 def test_logging_retirements_shuffles_only_the_trackings_of_their_orders(spark, reloaded):
     with as_if_large(spark, 200) as work, sizing.bounded_tasks(reloaded.sources.orders):
         log = rows(transitions(reloaded.state.table(TRACKINGS), at(41)), "order_id", "change_type")

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.columns import ColumnOrName, column, first_match, is_true, one_row_each, record, stable_id
+from tierline.operators.bloom import screened_if_large
 from tierline.operators.candidates import CYCLE
 from tierline.operators.joins import skew_join
-from tierline.operators.renewals import linked_times, with_linked_renewal, with_order_renewal
+from tierline.operators.renewals import with_order_renewal, with_renewal_flag
 from tierline.rules import AWARD_TIERS, BONUS_RULES, FIRST, PAIR, SECOND, TIER1, TIER1_EXT, TIER2, TIER3, BonusRules
+from tierline.sizing import materialize_if_large
 from tierline.sources.scratch import materialize
 
 CAMPAIGN_CYCLE = ("promotion_id", *CYCLE)
@@ -20,6 +22,11 @@ LEVELS = (1, 2, 3)
 _SPONSOR_FIRST = (*CYCLE, "promotion_id")
 
 
+def with_commission_id(rows: DataFrame) -> DataFrame:
+    """Put the id of each row's award before its columns."""
+    return rows.select(stable_id(*AWARD_KEY).alias("commission_id"), "*")
+
+
 def level_of(tier: ColumnOrName) -> Column:
     """The number of the award that a label counts towards; null if it counts towards none."""
     label = column(tier)
@@ -88,12 +95,11 @@ def award_details(
     earn the second, after it has been retired. A second half rests on the renewed trackings of its
     own tier and of all lower ones.
     """
-    supporting = _first_half_evidence(trackings, stored_details)
-    evidence = materialize(
-        with_linked_renewal(supporting, linked_times(trackings, orders, payments), rules).select(
-            *CAMPAIGN_CYCLE, "tracking_id", "candidate_key", "level", "has_renewal"
-        )
+    placed = trackings.withColumn("level", level_of("tier")).where(F.isnotnull("level"))
+    judged = _with_support(with_renewal_flag(placed, orders, payments, rules), placed).select(
+        *CAMPAIGN_CYCLE, "tracking_id", "candidate_key", "level", "has_renewal", "supports"
     )
+    evidence = _first_half_evidence(materialize(judged), stored_details)
     level = F.col("level")
     renewed_levels = unbroken_levels([has_pair("candidate_key", level == each) for each in LEVELS])
     renewed = evidence.where("has_renewal").groupBy(*CAMPAIGN_CYCLE).agg(renewed_levels.alias("renewed_levels"))
@@ -108,21 +114,27 @@ def award_details(
     return (
         skew_join(evidence, renewed, _SPONSOR_FIRST, "left")
         .select(*CAMPAIGN_CYCLE, one_row_each([first, *seconds]), "tracking_id")
-        .select(stable_id(*AWARD_KEY).alias("commission_id"), "tracking_id", *AWARD_KEY)
+        .select("tracking_id", *AWARD_KEY)
+        .transform(with_commission_id)
     )
 
 
-def _first_half_evidence(trackings: DataFrame, stored_details: DataFrame | None) -> DataFrame:
-    """The trackings that support a first half now or did so in an earlier run, with that half's `level`."""
+def _with_support(rows: DataFrame, trackings: DataFrame) -> DataFrame:
+    """Add whether each row `supports` the first half of its `level` now, given the trackings of its cycle."""
     tier = F.col("tier")
     pairs = {label: has_pair("candidate_key", tier == label) for label in (*AWARD_TIERS, TIER1_EXT)}
     standing = trackings.where("is_current").groupBy(*CAMPAIGN_CYCLE).agg(
         levels_earned(pairs).alias("earned_levels"), F.bool_or(tier == TIER1).alias("has_regular_tier1")
     )
-    judged = skew_join(trackings.withColumn("level", level_of(tier)), standing, _SPONSOR_FIRST, "left")
     is_superseded = (tier == TIER1_EXT) & F.col("has_regular_tier1")
     supports = F.col("is_current") & (F.col("level") <= F.col("earned_levels")) & ~is_superseded
+    return skew_join(rows, standing, _SPONSOR_FIRST, "left").withColumn("supports", is_true(supports))
+
+
+def _first_half_evidence(judged: DataFrame, stored_details: DataFrame | None) -> DataFrame:
+    """The trackings that support a first half now or did so in an earlier run. Only the latter are looked up."""
+    supporting, others = judged.where("supports"), judged.where("NOT supports")
     if stored_details is None:
-        return judged.where(supports)
-    earlier = stored_details.where(F.col("half") == FIRST).select("tracking_id", F.lit(True).alias("supported"))
-    return judged.join(earlier, "tracking_id", "left").where(supports | F.col("supported"))
+        return supporting
+    earlier = screened_if_large(stored_details.where(F.col("half") == FIRST), others, "tracking_id")
+    return supporting.unionByName(materialize_if_large(others.join(earlier, "tracking_id", "left_semi")))

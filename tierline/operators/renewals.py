@@ -113,10 +113,26 @@ def linked_times(trackings: DataFrame, orders: DataFrame, payments: DataFrame) -
 
 def with_linked_renewal(rows: DataFrame, times: DataFrame, rules: BonusRules = BONUS_RULES) -> DataFrame:
     """Judge trackings by their `linked_payment_times`. A payment that is no longer good keeps only its id."""
+    return with_renewal(_join_by_links(rows, times), rules)
+
+
+def with_renewal_flag(
+    trackings: DataFrame, orders: DataFrame, payments: DataFrame, rules: BonusRules = BONUS_RULES
+) -> DataFrame:
+    """Add only the `has_renewal` of `with_linked_renewal`. Payments are judged singly, and just renewals go back."""
+    named = trackings.select("order_id", *PAYMENT_LINKS, F.explode(F.array(*PAYMENT_LINKS)).alias("payment_id"))
+    good = good_deliveries(screened_if_large(payments, named, "payment_id")).drop("order_id")
+    paid = with_order_time(skew_join(good, named, "payment_id"), screened_if_large(orders, trackings, "order_id"))
+    renewals = paid.where(is_renewal_day(calendar_days("order_ts", "payment_ts"), rules))
+    renewed = renewals.select("order_id", *PAYMENT_LINKS).distinct().withColumn("has_renewal", F.lit(True))
+    return _join_by_links(trackings, renewed).withColumn("has_renewal", is_true("has_renewal"))
+
+
+def _join_by_links(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add what is known of each row's order and pair of payments, either of which may be null."""
     theirs = {name: f"timed_{name}" for name in PAYMENT_LINKS}
     same_payments = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in theirs.items()))
-    timed = skew_join(rows, times.withColumnsRenamed(theirs), "order_id", "left", same_payments)
-    return with_renewal(timed.drop(*theirs.values()), rules)
+    return skew_join(rows, facts.withColumnsRenamed(theirs), "order_id", "left", same_payments).drop(*theirs.values())
 
 
 def with_order_time(rows: DataFrame, orders: DataFrame) -> DataFrame:

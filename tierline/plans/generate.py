@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.times import moment
-from tierline.operators.awards import AWARD_KEY, award_details
+from tierline.operators.awards import AWARD_KEY, award_details, with_commission_id
 from tierline.operators.campaigns import find_campaign
 from tierline.operators.joins import absent_from
 from tierline.plans.state import AWARDS, DETAILS, TRACKINGS, Scope, Sponsors, Written, appended, require_consistent
@@ -53,7 +53,8 @@ def grant_awards(
     """
     stored_details, stored_awards = scope.get(draft, DETAILS), scope.get(draft, AWARDS)
     due = award_details(trackings, stored_details, sources.orders, sources.payments, rules)
-    missing = absent_from(due, stored_details, ["commission_id", "tracking_id"])
+    # An award's id follows from its key, which is far shorter in a shuffle.
+    missing = with_commission_id(absent_from(due.drop("commission_id"), stored_details, ["tracking_id", *AWARD_KEY]))
     details = appended(draft, DETAILS, missing.withColumn("created_at", moment(run_time)))
     headers = details.rows.select("commission_id", *AWARD_KEY, "created_at").distinct()
     unposted = headers.withColumn("ledger_entry_id", F.lit(None).cast("long"))

@@ -33,6 +33,8 @@ logger = logging.getLogger(__name__)
 MAX_UPSERT_FOLDERS = 8
 # The rows in a Parquet page of a sorted table, which is the least that a filter on the sort key reads of a file.
 SORTED_PAGE_ROWS = 256
+# Much of a sorted table is hexadecimal ids, which Spark's usual compression cannot shorten.
+SORTED_COMPRESSION = "zstd"
 
 _LABEL = "partition"
 
@@ -130,7 +132,7 @@ class Draft(Snapshot):
         sorted_by: Sequence[str] = (),
         compression: str | None = None,
     ) -> DataFrame:
-        """Make `rows` the whole table. Without a `compression`, the session's applies."""
+        """Make `rows` the whole table. Without a `compression`, an unsorted one gets the session's."""
         return self._write(name, rows, [], sorted_by, partition_by, compression=compression)
 
     def append(self, name: str, rows: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
@@ -194,6 +196,7 @@ class Draft(Snapshot):
         if sorted_by := list(sorted_by or stored.get("sorted_by", ())):
             ordered = rows.sortWithinPartitions(*partition_by, *sorted_by)
             writer = ordered.write.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
+            compression = compression or SORTED_COMPRESSION
         writer.partitionBy(*partition_by).parquet(f"{self.location}/{folder}", compression=compression)
         labelled = Folder(self.spark, f"{self.location}/{folder}").names(f"{_LABEL}=*") if partition_by else ()
         written = [f"{folder}/{each}" for each in labelled] or [folder]

@@ -6,7 +6,7 @@ from tests.extracts import BASIC, ELITE, PRO, Extract, at, write_rows
 from tests.support import assert_same_rows, run_sql
 from tests.work import measured
 from tierline import sizing
-from tierline.queries import attribution, attribution_sql
+from tierline.queries import attribution, attribution_sql, programme, programme_sql
 from tierline.session import configured
 
 CHARGES, ROWS_PER_TASK, FILES = 24_000, 2000, 8
@@ -52,6 +52,7 @@ def small_tasks(monkeypatch):
         (attribution.link_charges_by_type, attribution_sql.CHARGES_LINKED_BY_TYPE),
         (attribution.link_charges_by_history, attribution_sql.CHARGES_LINKED_BY_HISTORY),
         (attribution.link_enrollment_charges, attribution_sql.LINKED_ENROLLMENT_CHARGES),
+        (programme.moved_charges, programme_sql.MOVED_CHARGES),
     ],
     ids=lambda each: getattr(each, "__name__", "sql"),
 )

@@ -15,6 +15,7 @@ from tierline.functions.columns import ColumnOrName
 from tierline.functions.times import SECOND, period_of
 from tierline.operators.joins import union_all
 from tierline.operators.ordered import Running
+from tierline.sizing import tasks_to_sort
 
 SLICE = "time_slice"
 
@@ -87,12 +88,13 @@ def look_up_together(
     Each key of each timeline must belong to a single owner, as orders and accounts do to a user. The
     `identity` columns tell probes apart. A few columns of the probes are read several times. Slices
     begin at whole seconds, so all rows of an owner in one clock second stay together.
-    With `fewest_tasks` above one, Spark merges no partitions of the shuffle, whenever it runs.
+    With `fewest_tasks` above one, the shuffle is sized for probes and events together, with a column for
+    each lookup, and Spark merges none of its partitions, whenever it runs.
     """
     events = (each.event_rows(owner) for each in timelines)
     merged = union_all([probes.withColumn("_kind", F.lit(_PROBE)), *events])
     spark = probes.sparkSession
-    fixed = [max(fewest_tasks, spark.sparkContext.defaultParallelism)] if fewest_tasks > 1 else []
+    fixed = [max(fewest_tasks, tasks_to_sort(merged), spark.sparkContext.defaultParallelism)] if fewest_tasks > 1 else []
     tasks = max([*fixed, int(spark.conf.get("spark.sql.shuffle.partitions"))])
     slices, second = min(_SLICES_PER_TASK * tasks, _MOST_SLICES), period_of(timelines[0].order[0], SECOND)
     cuts = F.broadcast(_cuts(probes, owner, second, identity, slices))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline.sources.scratch import materialize
 
-ROWS_PER_TASK, BYTES_PER_TASK = 250_000, 16 * 2**20
+ROWS_PER_TASK, BYTES_PER_TASK, VALUES_PER_TASK = 250_000, 16 * 2**20, 3_000_000
 
 _PARTITIONS, _MERGED_SIZE = "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _SCAN_TASKS = "spark.sql.files.minPartitionNum"
@@ -50,6 +50,11 @@ def is_large_job() -> bool:
     return _tasks.get() > 1
 
 
+def tasks_to_sort(rows: DataFrame) -> int:
+    """The tasks that wide rows need in a chain of sorts, where every column takes room in every row, null or not."""
+    return rows.count() * len(rows.columns) // VALUES_PER_TASK + 1
+
+
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """In a large job, compute rows now, while its shuffles are sized, and so that the planner knows their size."""
     return materialize(rows) if is_large_job() else rows

@@ -45,3 +45,10 @@ def test_lookups_get_tasks_for_the_width_of_their_rows(spark, folder, monkeypatc
     assert_same_rows(found, run_sql(folder, attribution_sql.CHARGES_LINKED_BY_HISTORY)[1])
     lookups = max(work.task_reads.values(), key=sum)
     assert sum(lookups) > CHARGES and max(lookups) < ROWS_PER_TASK
+
+
+def test_a_busy_billing_record_is_spread_however_well_its_charges_compress(spark, folder):
+    with configured(spark, SETTINGS), measured(spark) as work:
+        found = attribution.link_enrollment_charges(spark, folder).collect()
+    assert_same_rows(found, run_sql(folder, attribution_sql.LINKED_ENROLLMENT_CHARGES)[1])
+    assert max(map(max, work.task_reads.values())) < 2 * ROWS_PER_TASK

@@ -8,6 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
+from tierline import sizing
+from tierline.sources.scratch import materialize
+
+# Lanes are dealt to tasks by hash, so each task needs many for the shares to even out.
+_LANES_PER_TASK, _SAMPLED_PER_LANE = 64, 16
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", where: Column | None = None
@@ -40,6 +46,25 @@ def skew_join(
     return joined.drop(*theirs.values())
 
 
+def lane_join(left: DataFrame, right: DataFrame, on: Sequence[str], identity: str) -> DataFrame:
+    """An inner `skew_join` that, in a large job, deals the `left` rows of a busy key out to lanes by their `identity`.
+
+    Spark splits a partition by its compressed size, and the rows of one key compress so well that a piece
+    holds several tasks' worth of them. Lanes are sized in rows, and each gets a copy of the key's `right`
+    rows. Busy keys are found in a repeatable sample of `left`, which affects the balance and never a result.
+    """
+    if not sizing.is_large_job():
+        return skew_join(left, right, on)
+    keys, one_in = list(on), max(1, sizing.ROWS_PER_TASK // (_LANES_PER_TASK * _SAMPLED_PER_LANE))
+    sample = left.where(F.pmod(F.xxhash64(identity), one_in) == 0).dropna(subset=keys)
+    needed = sample.groupBy(keys).agg(F.floor(F.count_distinct(identity) / _SAMPLED_PER_LANE).alias("_lanes"))
+    busy, lanes = F.broadcast(materialize(needed.where("_lanes > 1"))), F.coalesce("_lanes", F.lit(1))
+    dealt = left.join(busy, keys, "left").select(*left.columns, F.pmod(F.hash(identity), lanes).alias("_lane"))
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane")
+    copies = right.join(busy, keys, "left").select(*right.columns, every_lane)
+    return skew_join(dealt, copies, [*keys, "_lane"]).drop("_lane")
+
+
 def restrict(rows: DataFrame, wanted: DataFrame | None, key: str) -> DataFrame:
     """Keep the rows whose `key` occurs in `wanted`; all rows if nothing in particular is wanted."""
     return rows if wanted is None else skew_join(rows, wanted.select(key).distinct(), key, "left_semi")

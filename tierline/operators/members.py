@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierline.functions.columns import record
 from tierline.functions.text import equals
 from tierline.operators.bloom import BloomFilter, screened
-from tierline.operators.joins import restrict, skew_join, union_all
+from tierline.operators.joins import lane_join, restrict, skew_join, union_all
 from tierline.operators.ordered import first_rows
 from tierline.rules import TENANT
 from tierline.sources.scratch import materialize
@@ -65,7 +65,7 @@ def reaching(transactions: DataFrame, routes: DataFrame) -> DataFrame:
         record(link_id="order_id", by_billing=F.lit(False)), record(link_id="promoter_id", by_billing=F.lit(True))
     )
     attempts = transactions.where("success").select("*", F.inline(ways)).drop("promoter_id", "success")
-    return skew_join(attempts, routes, ROUTE)
+    return lane_join(attempts, routes, ROUTE, "transaction_id")
 
 
 def reaching_some(sources: Sources, routes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from tests.extracts import BASIC, ELITE, PRO, Extract, at
 from tests.support import assert_same_rows, run_sql
 from tests.work import measured
 from tierline import sizing
-from tierline.queries import attribution, attribution_sql
+from tierline.queries import attribution, attribution_sql, programme, programme_sql
 from tierline.session import configured
 
 CHARGES, ROWS_PER_TASK = 12_000, 1000
@@ -52,3 +52,13 @@ def test_a_busy_billing_record_is_spread_however_well_its_charges_compress(spark
         found = attribution.link_enrollment_charges(spark, folder).collect()
     assert_same_rows(found, run_sql(folder, attribution_sql.LINKED_ENROLLMENT_CHARGES)[1])
     assert max(map(max, work.task_reads.values())) < 2 * ROWS_PER_TASK
+
+
+def test_a_result_read_later_shuffles_only_a_few_tasks_worth_of_charges_at_a_time(spark, folder):
+    with configured(spark, SETTINGS | {"spark.sql.files.minPartitionNum": "1"}):
+        result = programme.moved_charges(spark, folder)
+        with measured(spark) as work:
+            found = result.collect()
+    assert found
+    assert_same_rows(found, run_sql(folder, programme_sql.MOVED_CHARGES)[1])
+    assert sum(work.task_writes) > CHARGES and max(work.task_writes) < 4 * ROWS_PER_TASK

@@ -14,10 +14,14 @@ from tierline.sources.scratch import shared_folder
 
 
 class Work:
-    """`scanned` rows by file location, rows `shuffled` by the exchange's description, and each stage's `task_reads`."""
+    """`scanned` rows by file location, rows `shuffled` by the exchange's description, and each stage's `task_reads`.
+
+    `task_writes` are the rows that each task of any stage gave to a shuffle.
+    """
 
     def __init__(self):
         self.scanned, self.shuffled, self.task_reads = Counter(), Counter(), defaultdict(list)
+        self.task_writes = []
 
     def read_from(self, part: str = "") -> int:
         """The rows scanned from files whose location holds a text."""
@@ -39,6 +43,7 @@ class Work:
                 counters[metrics["shuffle records written"]] = self.shuffled, node["simpleString"]
         for task in (event for event in events if "Task Metrics" in event):
             self.task_reads[task["Stage ID"]].append(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+            self.task_writes.append(task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"])
             for update in task["Task Info"]["Accumulables"]:
                 if update["ID"] in counters:
                     counter, name = counters[update["ID"]]

@@ -18,7 +18,7 @@ from tierline.operators.products import is_membership, is_subscription, named_or
 from tierline.operators.timelines import SLICE, Ever, Timelines, look_up_together
 from tierline.rules import APP_FAMILY, ELITE, PRO
 from tierline.session import in_parallel
-from tierline.sizing import bounded_tasks
+from tierline.sizing import bounded_tasks, materialize_for_later
 from tierline.sources.scratch import materialize
 from tierline.sources.tables import Sources
 
@@ -57,8 +57,10 @@ def order_matches(sources: Sources, users: DataFrame | None = None) -> DataFrame
         charges, events = in_parallel(
             sources.spark,
             [
-                lambda: materialize(_charges(sources, routes.drop(*_ORDER_FACTS), of_everyone=users is None)),
-                lambda: materialize(union_all([_change_events(orders, sources), _order_events(orders, sources)])),
+                lambda: materialize_for_later(_charges(sources, routes.drop(*_ORDER_FACTS), of_everyone=users is None)),
+                lambda: materialize_for_later(
+                    union_all([_change_events(orders, sources), _order_events(orders, sources)])
+                ),
             ],
         )
     timelines = [_order_timelines(events), _customer_timelines(events)]

@@ -19,6 +19,7 @@ from tierline.sources.scratch import materialize
 
 ROWS_PER_TASK, BYTES_PER_TASK, VALUES_PER_TASK = 250_000, 16 * 2**20, 3_000_000
 
+_FILES_PER_TASK = 10
 _PARTITIONS, _MERGED_SIZE = "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _SCAN_TASKS = "spark.sql.files.minPartitionNum"
 _SKEWED_SIZE = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
@@ -60,6 +61,15 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return materialize(rows) if is_large_job() else rows
 
 
+def materialize_for_later(rows: DataFrame) -> DataFrame:
+    """`materialize` rows that may be shuffled after the enclosing `bounded_tasks` has stopped sizing their scan.
+
+    A task that writes over 200 partitions holds all its rows in memory, and 128 MB of files are millions of
+    rows. But Spark counts 4 MB for opening a file, so with short files a scan stays at a few tasks' worth.
+    """
+    return materialize(rows, ROWS_PER_TASK // _FILES_PER_TASK + 1 if is_large_job() else None)
+
+
 class _Demands:
     """The tasks that the open blocks of a session need. Those of different threads may end in any order."""
 

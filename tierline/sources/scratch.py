@@ -50,12 +50,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     """Compute rows once, for steps that read them several times or iterate on them.
 
     Unlike a cache, a written table cuts the lineage, lets each reader scan only its own columns and
     tells the planner its true size.
     """
     location = scratch_location(rows.sparkSession, "step")
-    rows.write.parquet(location)
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+    writer.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
